@@ -58,68 +58,69 @@ class Cuts(NamedTuple):
         return values.T[self.feature] < self.threshold[:, None]
 
 
-class Trees(NamedTuple):
-    """One tree per fit, as arrays by fit and node. The root is node 1; node n has the children 2n and 2n + 1."""
+class Step(NamedTuple):
+    """The state of all fits after one more tree. The root is node 1; node n has the children 2n and 2n + 1."""
 
-    cut: np.ndarray
-    value: np.ndarray
-    gain: np.ndarray
-    cover: np.ndarray
+    margin: np.ndarray  # by fit and row
+    value: np.ndarray  # by fit and node
+    cover: np.ndarray  # by fit and node
+    splits: list[tuple[np.ndarray, ...]]  # per level: the fit, node, cut and gain of each split
 
 
-def _grow(slopes, sides, above, depth, penalties, min_gain) -> tuple[Trees, np.ndarray]:
-    """Grow each fit's next tree level by level; return the trees and the leaf of every row.
+def _rate_cuts(slopes: np.ndarray, sides: np.ndarray, penalties: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The leaf values and covers by side, cut and node, and the gains by cut and node.
 
-    ``slopes`` holds first and second derivatives by fit and row. ``sides`` marks the yes side of each
-    cut, and its last line marks all rows.
+    ``slopes`` holds first and second derivatives by node and row, zero outside the node. ``sides``
+    marks the yes side of each cut; its last line marks all rows and so stands for not splitting.
     """
+    least_cover, l2, l1 = penalties
+    gradient, cover = sums = np.empty((2, 2, len(sides), slopes.shape[1]), slopes.dtype)
+    np.matmul(sides, slopes.transpose(0, 2, 1), out=sums[:, 0])
+    for yes, no in sums:
+        np.subtract(yes[-1], yes, out=no)
+    pull = np.maximum(gradient, -l1)
+    np.minimum(pull, l1, out=pull)
+    pull -= gradient
+    value = np.divide(pull, np.add(cover, l2, out=gradient), out=gradient)
+    pull *= value
+    gain = pull[0] + pull[1]
+    gain -= pull[0, -1]
+    gain *= np.minimum(*cover) >= least_cover
+    return value, cover, gain
+
+
+def _grow(slopes, sides, above, depth, penalties) -> tuple[np.ndarray, np.ndarray, np.ndarray, list]:
+    """Grow each fit's next tree level by level; return each row's leaf and the tree parts of a ``Step``."""
     _, fits, rows = slopes.shape
-    slots = 2 ** (depth.max() + 1)
-    trees = Trees(np.full((fits, slots), -1), *np.zeros((3, fits, slots), slopes.dtype))
-    leaf_of = np.ones((fits, rows), np.uint8)
-    fit, node = np.arange(fits), np.ones(fits, np.uint8)
+    values, covers = np.zeros((2, fits, 2 ** (depth.max() + 1)), slopes.dtype)
+    leaf_of, splits = np.ones((fits, rows), np.uint8), []
+    fit, node, inside, own = np.arange(fits), np.ones(fits, np.uint8), leaf_of, slopes
     for level in range(MAX_DEPTH):
-        own = slopes
-        if level:
-            inside = leaf_of[fit] == node[:, None]
-            own = slopes.take(fit, axis=1)
-            own *= inside.astype(own.dtype)
-        least, l2, l1 = penalties.take(fit, axis=1)
-        sums = np.empty((2, 2, len(sides), len(fit)), own.dtype)
-        np.matmul(sides, own.transpose(0, 2, 1), out=sums[:, 0])
-        np.subtract(sums[:, 0, -1:], sums[:, 0], out=sums[:, 1])
-        gradient, cover = sums
-        pull = np.minimum(np.maximum(gradient, -l1), l1)
-        pull -= gradient
-        value = pull / (cover + l2)
-        pull *= value
-        gain = pull[0] + pull[1]
-        gain -= gain[-1].copy()
-        gain *= np.minimum(*cover) >= least
+        value, cover, gain = _rate_cuts(own, sides, penalties.take(fit, axis=1))
         if not level:
-            trees.value[:, 1], trees.cover[:, 1] = value[0, -1], cover[0, -1]
-
+            values[:, 1], covers[:, 1] = value[0, -1], cover[0, -1]
         best = gain.max(axis=0)
-        (chosen,) = ((best > min_gain) & (depth[fit] > level)).nonzero()
+        (chosen,) = ((best > MIN_GAIN) & (depth[fit] > level)).nonzero()
         fit, node, cut = fit[chosen], node[chosen], gain.argmax(axis=0)[chosen]
+        splits.append((fit, node, cut, best[chosen]))
         children, child_cover = np.array([2 * node, 2 * node + 1]), cover[:, cut, chosen]
-        trees.cut[fit, node], trees.gain[fit, node] = cut, best[chosen]
-        trees.value[fit, children], trees.cover[fit, children] = value[:, cut, chosen], child_cover
+        values[fit, children], covers[fit, children] = value[:, cut, chosen], child_cover
         moves = np.zeros((2**level, fits, rows), np.uint8)
-        moves[node - 2**level, fit] = (above[cut] + node[:, None]) * (inside[chosen].view(np.uint8) if level else 1)
-        leaf_of += moves.sum(axis=0, dtype=np.uint8)
+        moves[node - 2**level, fit] = (above.take(cut, axis=0) + node[:, None]) * inside.take(chosen, axis=0)
+        leaf_of = leaf_of + moves.sum(axis=0, dtype=np.uint8)
 
-        side, parent = ((child_cover >= 2 * least[chosen]) & (depth[fit] > level + 1)).nonzero()
+        side, parent = ((child_cover >= 2 * penalties[0, fit]) & (depth[fit] > level + 1)).nonzero()
         if not len(parent):
             break
         fit, node = fit[parent], children[side, parent]
-    return trees, leaf_of
+        inside = (leaf_of.take(fit, axis=0) == node[:, None]).view(np.uint8)
+        own = slopes.take(fit, axis=1)
+        own *= inside.astype(own.dtype)
+    return leaf_of, values, covers, splits
 
 
-def boost(
-    below: np.ndarray, positive: np.ndarray, negative: np.ndarray, settings: Sequence[Setting]
-) -> Iterator[tuple[Trees, np.ndarray]]:
-    """Run one fit per setting from margin 0; after each tree, yield it and the margins by fit and row.
+def boost(below: np.ndarray, positive: np.ndarray, negative: np.ndarray, settings: Sequence[Setting]) -> Iterator[Step]:
+    """Run one fit per setting from margin 0, and yield their state after each tree.
 
     ``positive`` and ``negative`` give the weight of each class by fit and row, so a row without
     weight is held out but still gets margins. ``settings`` must come by falling number of trees;
@@ -128,49 +129,47 @@ def boost(
     Derivatives are rounded to whole multiples of a small unit. Their sums are then exact in any
     order, and no split depends on the linear algebra library.
     """
-    tree_counts, depth, least, rate, l2, l1 = np.array(settings, float).T
+    tree_counts, depth, least_cover, rate, l2, l1 = np.array(settings, float).T
     if depth.max() > MAX_DEPTH:
         raise ValueError(f"Trees can be at most {MAX_DEPTH} levels deep.")
     weight = (positive + negative).sum(axis=1).max()
     real = np.float32 if weight <= SINGLE_PRECISION_WEIGHT else np.float64
-    units = 2.0 ** int(np.finfo(real).nmant - np.ceil(np.log2(weight)))
-    half_sum, half_gap = (np.array([negative + positive, negative - positive]) * (units / 2)).astype(real)
-    penalties = (np.array([least, l2, l1]) * units).astype(real)
-    penalties[:2] = penalties[:2].clip(min=1)
-    sides = np.vstack([below, np.ones(below.shape[1])]).astype(real)
+    unit = 2.0 ** int(np.ceil(np.log2(weight)) - np.finfo(real).nmant)
+    both, negative = (np.array([positive + negative, negative]) / unit).astype(real)
+    penalties = np.array([least_cover.clip(min=unit), l2.clip(min=unit), l1], real)
+    sides = (np.vstack([below, np.ones(below.shape[1])]) * unit).astype(real)
     above, depth, rate = (~below).astype(np.uint8), depth.astype(int), rate.astype(real)[:, None]
 
-    margin = np.zeros(positive.shape, real)
+    margin = np.zeros(both.shape, real)
     for number in range(int(tree_counts[0])):
         live = np.count_nonzero(tree_counts > number)
         margin = margin[:live]
-        # With t = tanh(margin / 2), the chance p is (1 + t) / 2, and p(1 - p) is (1 - t²) / 4.
+        # With q the chance of the negative class, the derivatives are negative - both·q and both·q(1 - q).
         first, second = slopes = np.empty((2, *margin.shape), real)
-        np.tanh(np.multiply(margin, 0.5, out=second), out=second)
-        second *= np.multiply(second, half_sum[:live], out=first)
-        np.subtract(half_sum[:live], second, out=second)
-        second *= 0.5
-        first += half_gap[:live]
+        np.reciprocal(np.add(np.exp(margin, out=second), 1, out=second), out=second)
+        second *= np.multiply(both[:live], second, out=first)
+        np.subtract(first, second, out=second)
+        np.subtract(negative[:live], first, out=first)
         np.rint(slopes, out=slopes)
 
-        trees, leaf_of = _grow(slopes, sides, above, depth[:live], penalties[:, :live], MIN_GAIN * units)
-        steps = trees.value * rate[:live]
-        margin += steps.take(leaf_of + np.arange(0, steps.size, steps.shape[1])[:, None], mode="wrap")
-        yield Trees(trees.cut, steps, trees.gain / units, trees.cover / units), margin
+        leaf_of, value, cover, splits = _grow(slopes, sides, above, depth[:live], penalties[:, :live])
+        value *= rate[:live]
+        margin += value.take(leaf_of + np.arange(0, value.size, value.shape[1], np.int32)[:, None], mode="wrap")
+        yield Step(margin, value, cover, splits)
 
 
 def fit_nodes(cuts: Cuts, values: np.ndarray, positive: np.ndarray, negative: np.ndarray, setting: Setting) -> list:
     """The nodes of one model, as the model table stores them."""
     nodes = []
-    for tree, (trees, _) in enumerate(boost(cuts.below(values), positive[None], negative[None], [setting])):
-        cut, value, gain, cover = (column[0].tolist() for column in trees)
-        reached = [1]
-        for slot in reached:
-            node = {"tree": tree, "node": slot - 1, "cover": cover[slot]}
-            if cut[slot] < 0:
-                nodes.append({**node, "leaf": value[slot]})
-                continue
-            test = {"feature": int(cuts.feature[cut[slot]]), "threshold": float(cuts.threshold[cut[slot]])}
-            nodes.append({**node, **test, "yes_node": 2 * slot - 1, "no_node": 2 * slot, "gain": gain[slot]})
-            reached += [2 * slot, 2 * slot + 1]
+    for tree, step in enumerate(boost(cuts.below(values), positive[None], negative[None], [setting])):
+        splits = {slot: split for level in step.splits for _, slot, *split in zip(*(part.tolist() for part in level))}
+        for slot in [1, *(child for parent in sorted(splits) for child in (2 * parent, 2 * parent + 1))]:
+            node = {"tree": tree, "node": slot - 1, "cover": step.cover.item(slot)}
+            if slot in splits:
+                cut, gain = splits[slot]
+                node |= {"feature": cuts.feature.item(cut), "threshold": cuts.threshold.item(cut), "gain": gain}
+                node |= {"yes_node": 2 * slot - 1, "no_node": 2 * slot}
+            else:
+                node["leaf"] = step.value.item(slot)
+            nodes.append(node)
     return nodes

@@ -1,6 +1,7 @@
 """The arithmetic of one scoring task: a stored model's margins and Shapley values for a block of rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -55,36 +56,50 @@ class Ensemble:
         """The model in one row of a model table."""
         return cls(models["features"][row].as_py(), models["base_margin"][row].as_py(), models["nodes"][row].values)
 
-    def _passes(self, rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-        """By feature, row and leaf, whether the row's value lies in the leaf's interval."""
-        values = feature_matrix(rows, self.features).T[:, :, None]
-        return (self.low[:, None] <= values) & (values < self.high[:, None])
-
-    def staged_margins(self, rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-        """Each row's log-odds after 0, 1, 2, … trees."""
-        reached = np.flatnonzero(self._passes(rows).all(axis=0)) % len(self.value)
-        steps = self.value[reached].reshape(len(rows), -1)
-        return np.cumsum(np.hstack([np.full((len(rows), 1), self.base_margin), steps]), axis=1)
+    def _passes(self, rows: pa.Table | pa.RecordBatch) -> Iterator[np.ndarray]:
+        """For each feature, by row and leaf, whether the row's value lies in the leaf's interval."""
+        for values, low, high in zip(feature_matrix(rows, self.features).T, self.low, self.high):
+            # All values between two neighbouring thresholds fare alike, so only the thresholds are compared.
+            starts = np.unique(low)
+            passes = (low <= starts[:, None]) & (starts[:, None] < high)
+            yield passes.take(np.searchsorted(starts, values, side="right") - 1, axis=0)
+
+    def _steps(self, rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+        """By row and tree, the value of the leaf that is reached."""
+        reached = reduce(np.logical_and, self._passes(rows), np.ones((len(rows), len(self.value)), bool))
+        leaves = np.flatnonzero(reached).reshape(len(rows), -1)
+        leaves -= np.arange(0, reached.size, len(self.value))[:, None]
+        return self.value.take(leaves)
 
     def margins(self, rows: pa.Table | pa.RecordBatch) -> np.ndarray:
         """Each row's log-odds."""
-        return self.staged_margins(rows)[:, -1].copy()
+        return self.base_margin + self._steps(rows).sum(axis=1)
+
+    def staged_margins(self, rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+        """Each row's log-odds after 0, 1, 2, … trees."""
+        return np.insert(self._steps(rows), 0, self.base_margin, axis=1).cumsum(axis=1)
 
     def expected_margin(self) -> float:
         """The log-odds when no feature is known."""
         return float(self.base_margin + self.value @ self.share.prod(axis=0))
 
-    def attributions(self, rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-        """The exact Shapley values, by feature and row.
+    def attributions(self, rows: pa.Table | pa.RecordBatch) -> list[np.ndarray]:
+        """For each feature, the rows' exact Shapley values.
 
         If each feature is known with probability t, a leaf's weight is a product with one factor per
         feature. A Shapley value is the integral over t of that product's derivative (Owen, "Multilinear
-        Extensions of Games", 1972), a polynomial for which Gauss-Legendre quadrature is exact.
+        Extensions of Games", 1972), a polynomial for which Gauss-Legendre quadrature is exact. It depends
+        on a row only through the set of intervals passed, so it is tabulated per leaf and set.
         """
-        share = self.share[:, None]
-        surprise = self._passes(rows) - share
-        others = np.zeros(surprise.shape)
-        for point, weight in zip(*np.polynomial.legendre.leggauss((len(self.features) + 1) // 2 or 1)):
+        count, leaves = self.share.shape
+        passed = (np.arange(2**count) >> np.arange(count)[:, None]) & 1
+        share = self.share[:, :, None]
+        surprise = passed[:, None] - share
+        table = np.zeros(surprise.shape)
+        for point, weight in zip(*np.polynomial.legendre.leggauss((count + 1) // 2 or 1)):
             factors = share + (point + 1) / 2 * surprise
-            others += weight / 2 * factors.prod(axis=0) / factors
-        return (others * surprise) @ self.value
+            table += weight / 2 * factors.prod(axis=0) / factors
+        table *= surprise * self.value[:, None]
+        sets = sum(passes * np.min_scalar_type(2**bit).type(2**bit) for bit, passes in enumerate(self._passes(rows)))
+        entries = sets + np.arange(leaves) * 2**count
+        return [column.take(entries).sum(axis=1) for column in table]

@@ -72,9 +72,8 @@ def fit_models(
         return pa.Table.from_pylist([model], arrow_schema)
 
     by_trail = spread(train.select("trail", "target", *features), "trail").groupBy("trail")
-    return by_trail.cogroup(settings.select("trail", "setting").toDF("trail", "setting").groupBy("trail")).applyInArrow(
-        fit_trail, schema
-    )
+    plans = settings.select("trail", "setting").groupBy("trail")
+    return by_trail.cogroup(plans).applyInArrow(fit_trail, schema)
 
 
 def fit_with_setting(

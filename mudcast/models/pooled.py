@@ -22,7 +22,7 @@ from mudcast.models.ensemble import Ensemble, feature_matrix
 from mudcast.models.fitting import BINS, DEFAULT_SETTING, FITTED_FIELDS, model_row
 from mudcast.operators.sampling import balancing_weight, class_counts
 
-# The features get as many bins as keep the grid within this many cells.
+# The one task that boosts never gets more cells than this.
 MAX_CELLS = 2**18
 
 # Cuts are placed on a logarithmic grid with this many steps per unit, about 700,000 for all doubles.
@@ -32,6 +32,11 @@ GRID_STEPS = 500
 ROWS_PER_BLOCK = 512
 
 
+def bins_per_feature(feature_count: int) -> int:
+    """The most bins that keep the grid within ``MAX_CELLS``."""
+    return min(BINS, int(MAX_CELLS ** (1 / feature_count)))
+
+
 def quantile_thresholds(rows: DataFrame, features: Sequence[str], bins: int) -> list[list[float]]:
     """For each feature, rising thresholds that divide the rows into at most ``bins`` even parts.
 
@@ -58,7 +63,7 @@ def fit_pooled(train: DataFrame, setting: Setting = DEFAULT_SETTING, features: S
     """A one-row model table fitted on all ``train`` rows with balanced classes; empty if there are none."""
     schema = StructType.fromDDL(FITTED_FIELDS)
     arrow_schema = to_arrow_schema(schema)
-    thresholds = quantile_thresholds(train, features, min(BINS, int(MAX_CELLS ** (1 / len(features)))))
+    thresholds = quantile_thresholds(train, features, bins_per_feature(len(features)))
 
     def fit_cells(cells: pa.Table) -> pa.Table:
         positive, negative = cells["positive"].to_numpy(), cells["negative"].to_numpy()

@@ -14,7 +14,7 @@ CHANCE_CLIP = 1e-6
 UNCHANGED = (0.0, 1.0)
 
 # Newton's method stops at steps smaller than this.
-TOLERANCE = 1e-9
+TOLERANCE = 1e-8
 
 CORRECTION_SCHEMA = "trail string, pairs bigint, intercept double, slope double, loss_before double, loss_after double"
 
@@ -35,14 +35,16 @@ def _fit_line(pairs: pa.Table) -> pa.Table:
     def penalised(line: np.ndarray) -> float:
         return loss(line) + np.square(line - UNCHANGED).sum() / 2
 
-    line, step = np.array(UNCHANGED), np.ones(2)
-    while np.abs(step).max() > TOLERANCE:
+    line = np.array(UNCHANGED)
+    while True:
         chance = (1 + np.tanh(design @ line / 2)) / 2
         curvature = design.T * (chance * (1 - chance)) @ design + np.eye(2)
         step = np.linalg.solve(curvature, design.T @ (chance - target) + line - UNCHANGED)
         while np.abs(step).max() > TOLERANCE and penalised(line - step) >= penalised(line):
             step /= 2
-        line = line - step
+        if not np.abs(step).max() > TOLERANCE:
+            break
+        line -= step
 
     fit = {"trail": pairs["trail"][0].as_py(), "pairs": len(pairs), "intercept": line[0], "slope": line[1]}
     losses = {"loss_before": loss(np.array(UNCHANGED)) / len(pairs), "loss_after": loss(line) / len(pairs)}

@@ -42,7 +42,8 @@ def with_trailing_weather(
     features |= {f"tmax_{length}d": F.avg("tmax").over(window) for length, window in windows.items()}
     span_days = day_count(F.min("day").over(windows[max(lookbacks)]), F.col("day"))
     rolled = days.withColumn("day_no", F.unix_date("day")).withColumns({**features, "span_days": span_days})
-    return rolled.drop("day_no").fillna(0.0, ["awnd", "tmax", "prcp", *features])
+    measures = [name for name in ("awnd", "tmax", "prcp") if name in days.columns]
+    return rolled.drop("day_no").fillna(0.0, [*measures, *features])
 
 
 def _training_weather(readings: DataFrame, days: DataFrame, labelling: Labelling) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
@@ -23,12 +23,18 @@ def time_column_spans(tables: Mapping[str, DataFrame]) -> DataFrame:
     """For each date or timestamp column of each named table, its span and the days present and absent."""
 
     def days_of(table_name: str, table: DataFrame) -> DataFrame:
-        names = select_by_type(table, DateType, TimestampType, TimestampNTZType).columns
-        cells = F.array(*(F.struct(F.lit(name), F.col(name).cast("date")) for name in names))
-        typed = cells.cast("array<struct<column_name string, day date>>")
-        return table.select(F.lit(table_name).alias("table_name"), F.inline(typed))
+        columns = select_by_type(table, DateType, TimestampType, TimestampNTZType)
+        cells = F.array(*(F.struct(F.lit(name), F.col(name).cast("date")) for name in columns.columns))
+        # One extra row, without dates or weight, keeps an empty table in the report.
+        extra = table.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("weight"))
+        return union_all([columns.withColumn("weight", F.lit(1)), extra]).select(
+            F.lit(table_name).alias("table_name"),
+            F.inline(cells.cast("array<struct<column_name string, day date>>")),
+            "weight",
+        )
 
-    per_day = union_all(days_of(*named) for named in tables.items()).groupBy("table_name", "column_name", "day").count()
+    cells = union_all(days_of(name, table) for name, table in tables.items())
+    per_day = cells.groupBy("table_name", "column_name", "day").agg(F.sum("weight").alias("count"))
     return per_day.groupBy("table_name", "column_name").agg(
         F.min("day").alias("first_day"),
         F.max("day").alias("last_day"),
@@ -75,7 +81,7 @@ def drift(training: DataFrame, scoring: DataFrame, features: Sequence[str]) -> D
     run_values = counts.where(F.col("scored") > 0).drop("trained", "trained_sum")
     scored = with_running_total(run_values, ["run_date", "feature"], "value", "scored", slice_of)
 
-    def gap(trained_rows, scored_rows):
+    def gap(trained_rows: Column, scored_rows: Column) -> Column:
         return F.abs(F.try_divide(trained_rows, "trained_total") - scored_rows / F.col("scored_total"))
 
     trained_up_to, scored_up_to = F.col("trained_so_far"), F.col("scored_so_far")

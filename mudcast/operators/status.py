@@ -110,27 +110,30 @@ def status_changes(valid: DataFrame) -> DataFrame:
     An automatic feed can post any number of times in a day. So the posts are cut into even slices,
     and a change across a cut is counted when the slices' summaries are stitched together.
     """
-    sliced = ordered_slices(valid, [*DAY_AND_TRAIL, *POSTING_ORDER])
+    # As numbers, the statuses can be aggregated by hashing; as text they would need further sorts.
+    names = F.lit(list(STATUSES))
+    coded = valid.withColumn("status", F.array_position(names, F.col("status")).cast("int"))
+    sliced = ordered_slices(coded, [*DAY_AND_TRAIL, *POSTING_ORDER])
     posts = Window.partitionBy(*DAY_AND_TRAIL, "slice").orderBy(*POSTING_ORDER)
     pieces = (
         sliced.withColumns({"before": F.lag("status").over(posts), "post_no": F.row_number().over(posts)})
         .groupBy(*DAY_AND_TRAIL, "slice")
         .agg(
-            F.min_by("status", "post_no").alias("first_status"),
-            F.max_by("status", "post_no").alias("last_status"),
+            F.min_by("status", "post_no").alias("first"),
+            F.max_by("status", "post_no").alias("last"),
             F.count("*").alias("updates"),
             F.count_if(F.col("status") != F.col("before")).alias("changes"),
         )
     )
     slices = Window.partitionBy(*DAY_AND_TRAIL).orderBy("slice")
     return (
-        pieces.withColumn("before", F.lag("last_status").over(slices))
+        pieces.withColumn("before", F.lag("last").over(slices))
         .groupBy(*DAY_AND_TRAIL)
         .agg(
-            F.min_by("first_status", "slice").alias("first_status"),
-            F.max_by("last_status", "slice").alias("last_status"),
+            F.element_at(names, F.min_by("first", "slice")).alias("first_status"),
+            F.element_at(names, F.max_by("last", "slice")).alias("last_status"),
             F.sum("updates").alias("updates"),
-            (F.sum("changes") + F.count_if(F.col("first_status") != F.col("before"))).alias("changes"),
+            (F.sum("changes") + F.count_if(F.col("first") != F.col("before"))).alias("changes"),
         )
     )
 

@@ -25,7 +25,8 @@ floored || '%' AS label, CASE WHEN floored BETWEEN 11 AND 89 THEN 'black' ELSE '
 _SHOWN = "percent IS NOT NULL AND trail <> 'Brindlewick Flats'"
 
 PUBLISH_HEAT_CELLS = f"""
-SELECT {_CELL}, (dense_rank() OVER (ORDER BY day))::INT AS row_no, (dense_rank() OVER (ORDER BY trail))::INT AS column_no
+SELECT {_CELL}, (dense_rank() OVER (ORDER BY day))::INT AS row_no,
+       (dense_rank() OVER (ORDER BY trail))::INT AS column_no
 FROM (SELECT *, 100 * chance AS percent FROM ({COMING_PREDICTIONS})) WHERE {_SHOWN}
 """
 

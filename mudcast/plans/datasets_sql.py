@@ -3,7 +3,8 @@
 from mudcast.plans.features_sql import LABELLED_DAYS, SCORING_BACKFILL, TRAINING_TABLE
 
 SPLIT_DAYS = f"""
-SELECT * EXCLUDE (digit), CASE WHEN digit <= '8' THEN 'train' WHEN digit <= 'b' THEN 'validation' ELSE 'test' END AS split
+SELECT * EXCLUDE (digit),
+       CASE WHEN digit <= '8' THEN 'train' WHEN digit <= 'b' THEN 'validation' ELSE 'test' END AS split
 FROM (SELECT *, md5('42:' || trail || ':' || strftime(day, '%Y-%m-%d'))[1] AS digit FROM ({TRAINING_TABLE}))
 """
 
@@ -36,9 +37,11 @@ steps AS (
     SELECT *, coalesce(sum(trained) OVER (run ORDER BY x), 0) / sum(trained) OVER run
               - coalesce(sum(scored) OVER (run ORDER BY x), 0) / sum(scored) OVER run AS gap,
            min(x) FILTER (trained > 0) OVER run AS lowest, max(x) FILTER (trained > 0) OVER run AS highest
-    FROM (FROM trained JOIN (SELECT DISTINCT run_date, feature FROM scored) USING (feature) UNION ALL BY NAME FROM scored)
+    FROM (FROM trained JOIN (SELECT DISTINCT run_date, feature FROM scored) USING (feature)
+          UNION ALL BY NAME FROM scored)
     WINDOW run AS (PARTITION BY run_date, feature))
-SELECT run_date, feature, sum(trained_sum) / sum(trained) AS training_mean, sum(scored_sum) / sum(scored) AS scoring_mean,
-       max(abs(gap)) AS distance, coalesce(sum(scored) FILTER (x < lowest OR x > highest), 0)::BIGINT AS outside
+SELECT run_date, feature, sum(trained_sum) / sum(trained) AS training_mean,
+       sum(scored_sum) / sum(scored) AS scoring_mean, max(abs(gap)) AS distance,
+       coalesce(sum(scored) FILTER (x < lowest OR x > highest), 0)::BIGINT AS outside
 FROM steps GROUP BY run_date, feature
 """

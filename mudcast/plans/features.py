@@ -28,7 +28,8 @@ def labelled_days_at_home(spark: SparkSession, data_dir: str, labelling: Labelli
     """As ``labelled_days``, with the weather of each trail's own ``station``."""
     valid = read_valid_updates(spark, data_dir)
     readings, locations = (read_input(spark, data_dir, table) for table in ("station_days", "trail_locations"))
-    return features.label_with_home_stations(status.daily_status(valid), readings, calendar(valid), locations, labelling)
+    daily = status.daily_status(valid)
+    return features.label_with_home_stations(daily, readings, calendar(valid), locations, labelling)
 
 
 def coming_days(
@@ -73,7 +74,8 @@ def scoring_table(
     """Store and return the features of the run's day and later ones, from last week's weather and the forecast."""
     store = Store(spark, out_dir)
     days = usable_days(store, "replies", read_replies(spark, data_dir, run_dates=[run_date], zone=zone))
-    return store.table("scoring_table").replace(features.scoring_features(days).select("trail", "day", *FEATURES)).read()
+    rows = features.scoring_features(days).select("trail", "day", *FEATURES)
+    return store.table("scoring_table").replace(rows).read()
 
 
 def scoring_backfill(

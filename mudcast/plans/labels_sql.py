@@ -14,7 +14,8 @@ FROM ({LABELLED_DAYS}) GROUP BY trail
 """
 
 CLOSING_DELAY = f"""
-SELECT overruled.trail, overruled.day, status, closure.day AS closed_on, (closure.day - overruled.day)::INT AS delay_days
+SELECT overruled.trail, overruled.day, status, closure.day AS closed_on,
+       (closure.day - overruled.day)::INT AS delay_days
 FROM (FROM ({LABELLED_DAYS}) WHERE target = 0 AND status <> 'closed') overruled
 ASOF LEFT JOIN (SELECT DISTINCT trail, day FROM ({VALID_UPDATES}) WHERE status = 'closed') closure
   ON overruled.trail = closure.trail AND overruled.day < closure.day

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mudcast.defaults import BOARD_DATE, EXPORTED_TRAILS
-from mudcast.models.recalibration import fit_corrections
+from mudcast.functions.bands import confidence_band
+from mudcast.models.recalibration import fit_corrections, with_corrected_chance
 from mudcast.operators import board, predictions
 from mudcast.operators.metrics import mean_log_loss, pooled_auc
 from mudcast.operators.ranking import top_per_key
@@ -32,7 +33,9 @@ def latest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.latest(predictions.readable(_log(spark, data_dir)))
 
 
-def blended_predictions(spark: SparkSession, data_dir: str, *, first_day: date = BOARD_DATE, runs: int = 2) -> DataFrame:
+def blended_predictions(
+    spark: SparkSession, data_dir: str, *, first_day: date = BOARD_DATE, runs: int = 2
+) -> DataFrame:
     """Steady the board by averaging the newest runs for each trail and coming day."""
     return predictions.blend(board.coming_entries(_log(spark, data_dir), first_day), runs)
 
@@ -63,7 +66,9 @@ def board_wide(
     return wide
 
 
-def best_trails_per_day(spark: SparkSession, data_dir: str, *, first_day: date = BOARD_DATE, count: int = 15) -> DataFrame:
+def best_trails_per_day(
+    spark: SparkSession, data_dir: str, *, first_day: date = BOARD_DATE, count: int = 15
+) -> DataFrame:
     """List for each coming day the trails most likely to be open."""
     known = predictions.latest(board.coming_entries(_log(spark, data_dir), first_day)).dropna(subset="chance")
     best = top_per_key(known, ["day"], [F.desc("chance"), "trail"], count)
@@ -100,3 +105,12 @@ def approx_pooled_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 def chance_recalibration(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Fit and store a correction per trail that turns its class-weighted chances into honest probabilities."""
     return Store(spark, out_dir).table("corrections").replace(fit_corrections(_outcomes(spark, data_dir))).read()
+
+
+def recalibrated_board(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, first_day: date = BOARD_DATE
+) -> DataFrame:
+    """Show each current prediction beside the chance and band that its trail's correction gives it."""
+    current = predictions.latest(board.coming_entries(_log(spark, data_dir), first_day)).drop("run_ts")
+    corrected = with_corrected_chance(current, chance_recalibration(spark, data_dir, out_dir=out_dir))
+    return corrected.withColumn("corrected_band", confidence_band(F.col("corrected_chance")))

@@ -25,7 +25,8 @@ def station_csv_ingest(spark: SparkSession, data_dir: str, *, out_dir: str | Non
     """Land the downloaded CSV files, store their good lines as typed readings and quarantine the broken ones."""
     store = Store(spark, out_dir)
     landed = DownloadFolder(spark, store.path("downloads")).replace(read_input(spark, data_dir, "station_files"))
-    lines = materialise(parse_downloads(landed.read()))
+    # Rebalancing keeps thousands of small downloads from becoming as many small Parquet files.
+    lines = materialise(parse_downloads(landed.read()).hint("rebalance"))
     good = lines.where(F.col("reason").isNull()).select("file_id", "station", "station_name", "obs_date", *MEASURES)
     broken = lines.where(F.col("reason").isNotNull()).select("file_id", "line_no", "line", "reason")
     readings, _ = run_together(
@@ -70,7 +71,7 @@ def weather_null_profile(spark: SparkSession, data_dir: str, *, station: str = M
 
 
 def station_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count missing values per station name and measure, to judge which stations are usable."""
+    """Count missing values per station name and measure, to show which stations are usable."""
     return stations.null_profile_by_name(read_input(spark, data_dir, "station_days"), MEASURES)
 
 

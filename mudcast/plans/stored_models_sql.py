@@ -23,7 +23,8 @@ walk AS (
     FROM walkers JOIN nodes USING (trail) WHERE node = 0
     UNION ALL
     SELECT walk.walker, walk.trail, walk.tree, child.node, known,
-           CASE WHEN (known >> (split.slot - 1)) & 1 = 1 THEN weight ELSE weight * child.cover / split.cover END, child.leaf
+           CASE WHEN (known >> (split.slot - 1)) & 1 = 1 THEN weight ELSE weight * child.cover / split.cover END,
+           child.leaf
     FROM walk JOIN walkers USING (walker)
     JOIN (SELECT *, unnest([yes_node, no_node]) AS way FROM nodes WHERE leaf IS NULL) split
       ON split.trail = walk.trail AND split.tree = walk.tree AND split.node = walk.node
@@ -65,7 +66,8 @@ levels AS (
     SELECT *, 0 AS level FROM nodes WHERE node = 0
     UNION ALL
     SELECT nodes.*, level + 1
-    FROM (SELECT trail, tree, level, unnest([yes_node, no_node]) AS node FROM levels) JOIN nodes USING (trail, tree, node))
+    FROM (SELECT trail, tree, level, unnest([yes_node, no_node]) AS node FROM levels)
+    JOIN nodes USING (trail, tree, node))
 SELECT trail, array_to_string(features, ',') AS features, base_margin, count(DISTINCT tree)::INT AS trees,
        count(feature)::INT AS splits, count(leaf)::INT AS leaves, max(level) AS depth,
        min(leaf) AS lowest_leaf, max(leaf) AS highest_leaf
@@ -94,7 +96,8 @@ GROUP BY trail
 MODEL_FEATURES = f"""
 SELECT listed.trail, listed.feature, position::INT AS position, count(gain)::INT AS splits,
        coalesce(avg(gain), 0) AS mean_gain
-FROM (SELECT trail, unnest(features) AS feature, generate_subscripts(features, 1) - 1 AS position FROM trail_models) listed
+FROM (SELECT trail, unnest(features) AS feature, generate_subscripts(features, 1) - 1 AS position
+      FROM trail_models) listed
 LEFT JOIN ({MODEL_NODES}) nodes ON nodes.trail = listed.trail AND tested = listed.feature
 GROUP BY ALL
 """

@@ -6,19 +6,21 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mudcast.defaults import FEATURES
+from mudcast.defaults import FEATURES, RUN_DATE
 from mudcast.models import fitting, pooled, tuning
 from mudcast.models.boosting import Setting
 from mudcast.models.fitting import DEFAULT_SETTING
-from mudcast.models.scoring import score
+from mudcast.models.scoring import is_usable, score
 from mudcast.operators.columns import union_all
 from mudcast.operators.components import fit_components, with_components
 from mudcast.operators.features import LABELLING, LOOKBACKS, Labelling
 from mudcast.operators.metrics import mean_log_loss, model_quality
+from mudcast.operators.predictions import with_band
 from mudcast.operators.sampling import TEST, TRAIN, VALIDATION, of_split, positive_weight, with_split
 from mudcast.plans.datasets import split_days
-from mudcast.plans.features import labelled_days, labelled_days_at_home
+from mudcast.plans.features import coming_days, labelled_days, labelled_days_at_home
 from mudcast.runtime import materialise, run_together
+from mudcast.sources.inputs import read_input
 from mudcast.sources.store import Store
 
 # The lists of model inputs that can be compared.
@@ -83,6 +85,14 @@ def tune_trail_models(
     return search.select("trail", "candidate", "setting.*", "cv_log_loss", "chosen")
 
 
+def _split_days_at_home(spark: SparkSession, data_dir: str, labelling: Labelling) -> DataFrame:
+    return with_split(labelled_days_at_home(spark, data_dir, labelling).select("trail", "day", "target", *FEATURES))
+
+
+def _store_pooled(store: Store, train: DataFrame, setting: Setting = DEFAULT_SETTING) -> DataFrame:
+    return store.pooled_model.replace(pooled.fit_pooled(train, setting)).read()
+
+
 def fit_pooled_model(
     spark: SparkSession,
     data_dir: str,
@@ -91,11 +101,33 @@ def fit_pooled_model(
     setting: Setting = DEFAULT_SETTING,
     labelling: Labelling = LABELLING,
 ) -> DataFrame:
-    """Fit and store one model on all trails, a fallback for those with little history, and score the held-out days."""
-    rows = labelled_days_at_home(spark, data_dir, labelling).select("trail", "day", "target", *FEATURES)
-    days = materialise(with_split(rows))
-    model = Store(spark, out_dir).table("pooled_model").replace(pooled.fit_pooled(of_split(days, TRAIN), setting))
-    return pooled.score_pooled(of_split(days, VALIDATION, TEST), model.read()).select(*HELD_OUT_COLUMNS)
+    """Fit and store one model on all trails together, and score the held-out days with it."""
+    days = materialise(_split_days_at_home(spark, data_dir, labelling))
+    model = _store_pooled(Store(spark, out_dir), of_split(days, TRAIN), setting)
+    return pooled.score_pooled(of_split(days, VALIDATION, TEST), model).select(*HELD_OUT_COLUMNS)
+
+
+def score_with_fallback(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    run_date: date = RUN_DATE,
+    labelling: Labelling = LABELLING,
+) -> DataFrame:
+    """Score every trail's coming days: with its ``own`` stored model if that is usable, else with the ``pooled`` one.
+
+    The pooled model is fitted first if the store has none.
+    """
+    store = Store(spark, out_dir)
+    if not store.pooled_model.exists():
+        _store_pooled(store, materialise(of_split(_split_days_at_home(spark, data_dir, labelling), TRAIN)))
+    rows = materialise(coming_days(spark, data_dir, [run_date]).select("trail", "day", *FEATURES))
+    models = read_input(spark, data_dir, "trail_models")
+    others = rows.join(models.where(is_usable()), "trail", "left_anti")
+    scored = {"own": score(rows, models), "pooled": pooled.score_pooled(others, store.pooled_model.read())}
+    parts = (part.select("trail", "day", F.lit(name).alias("model"), "chance") for name, part in scored.items())
+    return with_band(union_all(parts))
 
 
 def time_holdout_models(

@@ -87,7 +87,7 @@ def fetch_day_summaries(
 def weather_snapshots(
     store: Store, kind: str, raw: DataFrame, run_dates: Sequence[date] | None = None, zone: str = TIME_ZONE
 ) -> DataFrame:
-    """The parsed weather of ``run_dates`` (default: all) as first seen, so that a day's later runs agree with its first.
+    """The parsed weather of ``run_dates`` (default: all) as first seen, so that all runs of a day agree.
 
     Only the dates without a stored snapshot are built from the ``raw`` replies.
     """
@@ -95,7 +95,9 @@ def weather_snapshots(
     return store.dated(f"snapshots/{kind}", days.schema).snapshot(days, run_dates)
 
 
-def forecast_days(spark: SparkSession, data_dir: str, *, out_dir: str | None = None, zone: str = TIME_ZONE) -> DataFrame:
+def forecast_days(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, zone: str = TIME_ZONE
+) -> DataFrame:
     """Flatten the forecasts into daily rows, with rain in inches both raw and weighted by its probability."""
     parsed = read_replies(spark, data_dir, [FORECAST], zone=zone)
     return usable_days(Store(spark, out_dir), REPLY_TABLES[FORECAST], parsed).drop("kind").distinct()

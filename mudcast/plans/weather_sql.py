@@ -39,7 +39,8 @@ UNION ALL BY NAME SELECT 'observed' AS kind, 0 AS position, * FROM ({OBSERVED_DA
 
 JUDGED_REPLIES = f"""
 SELECT kind, reply_id, trail, run_date, fetched_at, {_DOCUMENT} AS body, usable IS NULL AS failed
-FROM (SELECT 'forecast' AS kind, * FROM forecast_replies UNION BY NAME SELECT 'observed' AS kind, * FROM summary_replies)
+FROM (SELECT 'forecast' AS kind, * FROM forecast_replies
+      UNION BY NAME SELECT 'observed' AS kind, * FROM summary_replies)
 LEFT JOIN (SELECT DISTINCT kind, reply_id, true AS usable FROM ({WEATHER_DAYS})) USING (kind, reply_id)
 """
 

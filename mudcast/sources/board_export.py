@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mudcast.sources import files
 from mudcast.sources.csv_files import READ_OPTIONS, write_csv
 from mudcast.sources.tables import Table
 
@@ -25,7 +26,8 @@ class BoardExport(Table):
     def _write(self, rows: DataFrame, folder: str) -> None:
         positions = list(range(1, len(self.trails) + 1))
         listed = rows.where(F.col("trail").isin(self.trails))
-        placed = listed.withColumn("position", F.array_position(F.lit(self.trails).cast("array<string>"), F.col("trail")))
+        names = F.lit(self.trails).cast("array<string>")
+        placed = listed.withColumn("position", F.array_position(names, F.col("trail")))
         wide = placed.groupBy("day").pivot("position", positions).max("percent")
         lines = wide.select(F.col("day").alias("order"), *(F.col(name).cast("string") for name in wide.columns))
         header = self.spark.range(1, numPartitions=1).select(F.lit(None), *map(F.lit, [DAY_HEADER, *self.trails]))
@@ -35,7 +37,7 @@ class BoardExport(Table):
     def _read(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return self._no_rows()
-        sheet = self.spark.read.options(**READ_OPTIONS).csv(folders[-1])
+        sheet = self.spark.read.options(**READ_OPTIONS).csv(files.literal(folders[-1]))
         trails = F.lit(list(sheet.first()[1:])).cast("array<string>")
         percents = F.array(*sheet.columns[1:]).cast("array<double>")
         cells = sheet.where(F.col("_c0") != DAY_HEADER).select(

@@ -1,26 +1,50 @@
 """The landing folder of station downloads, which keeps each file as it arrived."""
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mudcast.runtime import spread
+from mudcast.sources import files
 from mudcast.sources.tables import Table
 
+# A download's number is its file's name, as in 17.csv, or its folder's, as in file_id=17/part-0.txt.
+_FILE_ID = r"/(?:file_id=)?(-?\d+)(?:\.csv|/[^/]+)$"
+
+
+def read_downloads(spark: SparkSession, *folders: str) -> DataFrame:
+    """The ``file_id`` and ``body`` of each file. A file is read whole, as its lines mean nothing without its header."""
+    bodies = spark.read.text(list(folders), wholetext=True, recursiveFileLookup=True)
+    file_id = F.regexp_extract("_metadata.file_path", f".*{_FILE_ID}", 1).cast("bigint")
+    return bodies.select(file_id.alias("file_id"), F.col("value").alias("body"))
+
 
 class DownloadFolder(Table):
-    """Rows of ``file_id`` and ``body``, stored as one CSV file per download in a folder ``file_id=<id>``."""
+    """Rows of ``file_id`` and ``body``, stored as one CSV file per download."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, "file_id bigint, body string")
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        spread(rows.select("file_id", "body"), "file_id").write.partitionBy("file_id").text(folder)
+        downloads, mount = rows.select("file_id", "body"), files.mounted_path(self.spark, folder)
+        if mount is None:
+            downloads.write.partitionBy("file_id").text(folder)
+            return
+
+        # Spark's writer needs a folder per file. On a shared mount, the tasks can name the files themselves.
+        def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            Path(mount).mkdir(parents=True, exist_ok=True)
+            for batch in batches:
+                for download in batch.to_pylist():
+                    draft = Path(mount, f".{uuid.uuid4().hex}")
+                    draft.write_bytes(download["body"].encode())
+                    draft.replace(Path(mount, f"{download['file_id']}.csv"))
+                yield batch.select(["file_id"])
+
+        downloads.mapInArrow(save, "file_id bigint").write.format("noop").mode("append").save()
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            return self._no_rows()
-        # Each file is one row, because its lines mean nothing without its own header.
-        reader = self.spark.read.schema("value string, file_id bigint").option("basePath", self.path)
-        return reader.text(list(folders), wholetext=True).select("file_id", F.col("value").alias("body"))
+        return read_downloads(self.spark, *map(files.literal, folders)) if folders else self._no_rows()

@@ -10,16 +10,27 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def literal(path: str) -> str:
+    """A pattern that matches just ``path``. Spark's readers take every path as a glob pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, location = _locate(spark, path)
     return system.exists(location)
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """``path`` as the operating system knows it, or None if it lies in another kind of store."""
+    system, location = _locate(spark, path)
+    address = system.makeQualified(location).toUri()
+    return address.getPath() if address.getScheme() == "file" else None
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under ``folder`` that match a glob ``pattern``, relative to it and sorted."""
-    literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
-    system, location = _locate(spark, f"{literal_folder}/{pattern}")
+    system, location = _locate(spark, f"{literal(folder)}/{pattern}")
     depth = pattern.count("/") + 1
     matches = (status.getPath().toString() for status in system.globStatus(location) or ())
     return sorted("/".join(match.split("/")[-depth:]) for match in matches)

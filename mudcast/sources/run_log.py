@@ -53,7 +53,7 @@ class RunLog:
 
     def read(self) -> DataFrame:
         """All entries."""
-        return self.spark.read.schema(SCHEMA).json(self.path)
+        return self.spark.read.schema(SCHEMA).json(files.literal(self.path))
 
     def _record(self, run_ts: datetime, stage: str, outcome: str, error: str | None = None) -> None:
         names = files.find(self.spark, self.path, "*.json")

@@ -36,6 +36,8 @@ class Store:
         self.training = self.csv("training", f"day date, trail string, target int, {_FEATURE_FIELDS}")
         self.scoring = self.csv("scoring", f"day date, trail string, {_FEATURE_FIELDS}")
         self.models = self.table("models", f"trail string, {FITTED_FIELDS}")
+        self.model_quality = self.table("reports/model_quality")
+        self.pooled_model = self.table("pooled_model", FITTED_FIELDS)
         self.prediction_log = PredictionLog(spark, self.path("prediction_log"))
         self.board = self.table("board")
         self.cells = self.table("published/heat_cells")

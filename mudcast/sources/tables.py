@@ -72,6 +72,12 @@ class Table:
         """The table's present rows; none before the first load."""
         return self._read(self.folders()).drop("load")
 
+    def require(self) -> DataFrame:
+        """As ``read``, for a job that cannot do without the table: fail if nothing has been stored."""
+        if not self.exists():
+            raise FileNotFoundError(f"No table has been stored at {self.path}; run the stage that writes it first.")
+        return self.read()
+
     def read_load(self, label: str) -> DataFrame:
         """The rows that came with one load."""
         return self._read([f"{self.path}/{load.folder}" for load in self.loads() if load.label == label]).drop("load")
@@ -107,7 +113,7 @@ class Table:
         if not folders:
             return self._no_rows()
         reader = self.spark.read.option("basePath", self.path)
-        return (reader.schema(self.schema) if self.schema else reader).parquet(*folders)
+        return (reader.schema(self.schema) if self.schema else reader).parquet(*map(files.literal, folders))
 
     def _no_rows(self) -> DataFrame:
         if not self.schema:
@@ -123,7 +129,7 @@ class CsvTable(Table):
         write_csv(rows, folder)
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
-        return read_csv(self.spark, list(folders), self.schema) if folders else self._no_rows()
+        return read_csv(self.spark, list(map(files.literal, folders)), self.schema) if folders else self._no_rows()
 
 
 class DatedTable(Table):
@@ -191,6 +197,10 @@ class KeyedTable(Table):
             return base
         return self._overlay(base, first_per_key(self._read(folders[1:]), self.keys, [F.desc("load")]).drop("load"))
 
+    def read_touched(self, label: str, group: Sequence[str]) -> DataFrame:
+        """All present rows of each ``group`` in which the load with this label changed a row."""
+        return self.read().join(self.read_load(label).select(*group).distinct(), list(group), "left_semi")
+
     def upsert(self, changes: DataFrame, label: str | None = None) -> bool:
         """Insert or replace rows, given once per key, unless a load with this label is already there."""
         if label is not None and self.has(label):

@@ -43,6 +43,7 @@ def score_arrivals(
     Each run, trail and day is logged once, even if its file is delivered again under another name.
     """
     spark = models.sparkSession
+    arrivals = stream_folder(spark, scoring_dir, SCORING_FILE_SCHEMA, files_per_batch)
     with StreamJob(spark, out_dir, "scoring") as job:
         log = job.store.prediction_log
 
@@ -56,7 +57,7 @@ def score_arrivals(
             entries = predictions.stamp(score(fresh, models), at_time_of_day(F.col("run_date"), run_time))
             log.append(entries, batch_label(batch_no))
 
-        job.for_each_batch("scoring", stream_folder(spark, scoring_dir, SCORING_FILE_SCHEMA, files_per_batch), extend_log)
+        job.for_each_batch("scoring", arrivals, extend_log)
     return log
 
 
@@ -101,7 +102,10 @@ def stream_live_log_loss(
     entries = predictions.readable(stream_input(spark, data_dir, "prediction_log", files_per_batch))
     posts = valid_updates(stream_input(spark, data_dir, "status_updates", files_per_batch))
     sides = union_all(
-        [entries.select(*DAY_AND_TRAIL, _ranked_entry().alias("entry")), posts.select(*DAY_AND_TRAIL, ranked_post().alias("post"))]
+        [
+            entries.select(*DAY_AND_TRAIL, _ranked_entry().alias("entry")),
+            posts.select(*DAY_AND_TRAIL, ranked_post().alias("post")),
+        ]
     )
     days = sides.groupBy(*DAY_AND_TRAIL).agg(F.max("entry").alias("entry"), F.max("post").alias("post"))
     pairs = days.dropna().select("trail", "day", "entry.chance", status_label(F.col("post.status")).alias("target"))
@@ -109,8 +113,7 @@ def stream_live_log_loss(
         grades = job.store.keyed("grades", ["trail"], "trail string, pairs bigint, log_loss double, grade string")
 
         def regrade(stored: KeyedTable, batch_no: int) -> None:
-            changed = stored.read_load(batch_label(batch_no)).select("trail").distinct()
-            affected = stored.read().join(changed, "trail", "left_semi")
+            affected = stored.read_touched(batch_label(batch_no), ["trail"])
             losses = affected.groupBy("trail").agg(F.count("chance").alias("pairs"), mean_log_loss().alias("log_loss"))
             grades.upsert(losses.withColumn("grade", grade(F.col("log_loss"))), batch_label(batch_no))
 

@@ -68,7 +68,11 @@ class StreamJob:
     def quarantine(self, name: str, rejected: DataFrame) -> None:
         """Append the ``rejected`` rows to a quarantine, each batch once."""
         table = self.store.quarantine(name)
-        self.for_each_batch(f"quarantine_{name}", rejected, lambda rows, number: table.append(rows, batch_label(number)))
+
+        def append(rows: DataFrame, batch_no: int) -> None:
+            table.append(rows, batch_label(batch_no))
+
+        self.for_each_batch(f"quarantine_{name}", rejected, append)
 
     def upsert(
         self, name: str, stream: DataFrame, keys: Sequence[str], then: Callable[[KeyedTable, int], None] | None = None

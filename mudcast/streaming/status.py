@@ -43,7 +43,8 @@ def _relabelled(daily: DataFrame, batch_no: int, readings: DataFrame, labelling:
     """
     changed = F.col("batch_no") == batch_no
     settled_day = F.when(~changed, F.col("day"))
-    first, last, old_first, old_last = daily.agg(F.min("day"), F.max("day"), F.min(settled_day), F.max(settled_day)).first()
+    spans = daily.agg(F.min("day"), F.max("day"), F.min(settled_day), F.max(settled_day))
+    first, last, old_first, old_last = spans.first()
     earlier = old_first is not None and first < old_first
     later = old_last is not None and old_last < min(last, labelling.cutoff - timedelta(days=1))
 

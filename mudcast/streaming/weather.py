@@ -11,11 +11,13 @@ from mudcast.operators.columns import union_all
 from mudcast.operators.status import DAY_AND_TRAIL
 from mudcast.plans.weather import REPLY_TABLES
 from mudcast.sources.inputs import stream_input
-from mudcast.streaming.runner import StreamJob
+from mudcast.streaming.runner import StreamJob, batch_label
 
 # The rain rules look at a day and the two before it.
 ALERT_AGES = (0, 1, 2)
 
+HOUR = ("kind", "hour_start")
+
 
 def _parsed_replies(spark: SparkSession, data_dir: str, files_per_batch: int | None, zone: str) -> DataFrame:
     raw = {kind: stream_input(spark, data_dir, table, files_per_batch) for kind, table in REPLY_TABLES.items()}
@@ -83,20 +85,34 @@ def stream_rain_alerts(
     return table.read().where(F.col("rule").isNotNull()).select(rows.columns)
 
 
+def _hourly_counts(calls: DataFrame) -> DataFrame:
+    hours = calls.groupBy(*HOUR).agg(F.count("*").alias("replies"), F.count_if("failed").alias("failures"))
+    return hours.withColumn("failure_share", F.col("failures") / F.col("replies"))
+
+
 def stream_reply_health(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Count the service's replies and failures by kind and clock hour, each reply once."""
+    """Count the service's replies and failures by kind and clock hour, each reply once.
+
+    The stored replies, not the stream's state, remember what has been seen. Each batch drops its own
+    repeats before the shuffle and recounts the hours that it touches.
+    """
     midnight = F.col("fetched_at").cast("date").cast("timestamp_ntz")
     calls = _parsed_replies(spark, data_dir, files_per_batch, TIME_ZONE).select(
         "kind",
-        "reply_id",
         F.timestamp_add("HOUR", F.hour("fetched_at"), midnight).alias("hour_start"),
+        "reply_id",
         (~replies.is_usable()).alias("failed"),
     )
-    once = calls.dropDuplicates(["kind", "reply_id"])
-    hours = once.groupBy("kind", "hour_start").agg(F.count("*").alias("replies"), F.count_if("failed").alias("failures"))
-    rows = hours.withColumn("failure_share", F.col("failures") / F.col("replies"))
     with StreamJob(spark, out_dir, "reply_health") as job:
-        table = job.upsert("hourly_counts", rows, ["kind", "hour_start"])
-    return table.read().select(rows.columns)
+        seen = job.store.keyed("replies", [*HOUR, "reply_id"], calls.schema)
+        hours = job.store.keyed("hourly_counts", HOUR, _hourly_counts(calls).schema)
+
+        def recount(batch: DataFrame, batch_no: int) -> None:
+            label = batch_label(batch_no)
+            seen.upsert(batch.distinct(), label)
+            hours.upsert(_hourly_counts(seen.read_touched(label, HOUR)), label)
+
+        job.for_each_batch("hourly_counts", calls, recount)
+    return hours.read()

@@ -31,7 +31,8 @@ def _in_order(table: pa.Table) -> pa.Table:
 def assert_same_rows(result: DataFrame | pa.Table, expected: pa.Table, tolerance: float = 1e-9) -> None:
     """Require the same columns, types and rows in any order, with doubles equal within ``tolerance``."""
     actual = result.toArrow() if isinstance(result, DataFrame) else result
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert actual.column_names == expected.column_names
+    assert actual.schema.types == expected.schema.types
     assert len(actual) == len(expected)
     actual, expected = _in_order(actual), _in_order(expected)
     for name in actual.column_names:
