@@ -1,18 +1,19 @@
 """The weather features, built the same way for the past days that train and the coming days that are scored."""
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mudcast.defaults import MAIN_STATION, TRAINING_CUTOFF
-from mudcast.functions.dates import day_count
+from mudcast.functions.dates import day_count, day_range
 from mudcast.functions.labels import RAIN_LIMITS, RainLimits, corrected_label, rain_rule
 from mudcast.operators.replies import most_trusted
 from mudcast.operators.stations import daily_weather, home_stations, of_station
-from mudcast.operators.timeseries import repeat_until_next, trailing_window
+from mudcast.operators.timeseries import calendar, repeat_until_next, trailing_window
+from mudcast.runtime import materialise, spread
 
 # The lengths of the trailing windows, in days.
 LOOKBACKS = (2, 3, 5)
@@ -57,8 +58,13 @@ def _training_weather(readings: DataFrame, days: DataFrame, labelling: Labelling
     return with_trailing_weather(in_span, ["station"]).withColumn("rain_rule", rain_rule(labelling.rain_limits))
 
 
+def _one_station_weather(readings: DataFrame, days: DataFrame, labelling: Labelling) -> DataFrame:
+    # One station has one row per calendar day.
+    return F.broadcast(_training_weather(of_station(readings, labelling.station), days, labelling))
+
+
 def _label_days(daily: DataFrame, weather: DataFrame, on: list[str], cutoff: date) -> DataFrame:
-    panel = repeat_until_next(daily, "trail", F.lit(cutoff - timedelta(days=1)))
+    panel = repeat_until_next(daily.where(F.col("day") < cutoff), "trail", F.date_sub(F.lit(cutoff), 1))
     return panel.join(weather, on).withColumn("target", corrected_label(F.col("status"), F.col("rain_rule")))
 
 
@@ -67,9 +73,19 @@ def label_with_one_station(daily: DataFrame, readings: DataFrame, days: DataFram
 
     ``daily`` holds the statuses as posted, one per trail and day at most, and ``days`` is the feed's calendar.
     """
-    weather = _training_weather(of_station(readings, labelling.station), days, labelling)
-    # One station has one row per calendar day.
-    return _label_days(daily, F.broadcast(weather), ["day"], labelling.cutoff)
+    return _label_days(daily, _one_station_weather(readings, days, labelling), ["day"], labelling.cutoff)
+
+
+def weather_of_training_days(valid: DataFrame, readings: DataFrame, labelling: Labelling) -> DataFrame:
+    """The rows of ``label_with_one_station`` without their status and target.
+
+    These follow from each trail's first day alone, so the ``valid`` updates are read once and never
+    sorted or shuffled, and the result is cheap to use several times.
+    """
+    spans = materialise(spread(valid.groupBy("trail").agg(F.array(F.min("day"), F.max("day")).alias("ends")), "trail"))
+    weather = _one_station_weather(readings, calendar(spans.select(F.explode("ends").alias("day"))), labelling)
+    days = day_range(F.col("ends")[0], F.date_sub(F.lit(labelling.cutoff), 1))
+    return spans.select("trail", F.explode(days).alias("day")).join(weather, "day")
 
 
 def label_with_home_stations(

@@ -11,6 +11,7 @@ from mudcast.functions.labels import CLOSED, STATUSES, status_label
 from mudcast.operators.columns import with_costly_column
 from mudcast.operators.ranking import first_per_key, ordered_slices
 from mudcast.operators.timeseries import calendar, day_span, repeat_until_next
+from mudcast.runtime import materialise
 
 VALID = "valid"
 POSTING_ORDER = ("posted", "update_id")
@@ -162,10 +163,8 @@ def recent_closures(valid: DataFrame, days: int) -> DataFrame:
     """
     closed = F.col("status") == CLOSED
     # Names are hashed first because a sketch ignores empty text.
-    per_day = valid.groupBy("day").agg(
-        F.count_if(closed).alias("updates"),
-        F.hll_sketch_agg(F.when(closed, F.xxhash64("trail")), SKETCH_BITS).alias("trails"),
-    )
+    sketch = F.hll_sketch_agg(F.when(closed, F.xxhash64("trail")), SKETCH_BITS)
+    per_day = materialise(valid.groupBy("day").agg(F.count_if(closed).alias("updates"), sketch.alias("trails")))
     windows = (
         per_day.withColumn("day", F.explode(day_range(F.col("day"), F.date_add("day", days - 1))))
         .groupBy("day")
@@ -174,4 +173,4 @@ def recent_closures(valid: DataFrame, days: int) -> DataFrame:
             F.hll_sketch_estimate(F.hll_union_agg("trails")).alias("closed_trails"),
         )
     )
-    return calendar(valid).join(windows, "day", "left").fillna(0)
+    return calendar(per_day).join(windows, "day", "left").fillna(0)

@@ -24,6 +24,12 @@ def labelled_days(spark: SparkSession, data_dir: str, labelling: Labelling = LAB
     return features.label_with_one_station(status.daily_status(valid), readings, calendar(valid), labelling)
 
 
+def unlabelled_days(spark: SparkSession, data_dir: str, labelling: Labelling = LABELLING) -> DataFrame:
+    """The training rows with their weather only, at a fraction of the cost of ``labelled_days``."""
+    readings = read_input(spark, data_dir, "station_days")
+    return features.weather_of_training_days(read_valid_updates(spark, data_dir), readings, labelling)
+
+
 def labelled_days_at_home(spark: SparkSession, data_dir: str, labelling: Labelling = LABELLING) -> DataFrame:
     """As ``labelled_days``, with the weather of each trail's own ``station``."""
     valid = read_valid_updates(spark, data_dir)

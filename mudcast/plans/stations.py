@@ -42,8 +42,9 @@ def stored_readings(store: Store, history: DataFrame) -> KeyedTable:
     revision = {"received_at": "timestamp_ntz", "file_id": "bigint", "line_no": "int"}
     schema = ", ".join([SCHEMAS["station_days"], *map(" ".join, revision.items())])
     readings = store.keyed("station_days", READING_KEY, schema)
-    unrevised = {name: F.lit(None).cast(kind) for name, kind in revision.items()}
-    readings.upsert(history.distinct().withColumns(unrevised), label="history")
+    if not readings.exists():
+        unrevised = {name: F.lit(None).cast(kind) for name, kind in revision.items()}
+        readings.replace(history.distinct().withColumns(unrevised))
     return readings
 
 

@@ -13,9 +13,9 @@ from mudcast.operators.features import LABELLING, Labelling
 from mudcast.operators.metrics import mean_log_loss, model_quality, validation_and_test
 from mudcast.operators.predictions import with_band
 from mudcast.operators.ranking import number_rows
-from mudcast.operators.sampling import TEST, TRAIN, VALIDATION, of_split
+from mudcast.operators.sampling import TEST, TRAIN, VALIDATION, of_split, with_split
 from mudcast.plans.datasets import split_days
-from mudcast.plans.features import coming_days
+from mudcast.plans.features import coming_days, unlabelled_days
 from mudcast.runtime import materialise
 from mudcast.sources.inputs import read_input
 from mudcast.sources.store import Store
@@ -64,7 +64,7 @@ def model_coverage(
 ) -> DataFrame:
     """Match trails with models: which can be scored, which lack a model, and which models are never tested."""
     coming = _scoring_rows(spark, data_dir, run_date).groupBy("trail").agg(F.count("*").alias("scoring_rows"))
-    days = split_days(spark, data_dir, labelling)
+    days = with_split(unlabelled_days(spark, data_dir, labelling))
     past = days.groupBy("trail").agg(F.count_if(F.col("split") == TEST).alias("test_rows"))
     trails = past.join(coming, "trail", "full").join(scoring.model_needs(_models(spark, data_dir)), "trail", "full")
     verdict = F.when(F.col("scoring_rows") == 0, "no_scoring_rows").otherwise("scored")
