@@ -9,6 +9,7 @@ from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 # A split must lower the penalised loss by more than this.
 MIN_GAIN = 1e-6
@@ -19,6 +20,9 @@ MAX_DEPTH = 7
 # Up to this total weight, single precision resolves each row's gradient to three decimals or better.
 SINGLE_PRECISION_WEIGHT = 8_192
 
+# In double precision, all fits up to this weight are rounded alike, whichever others they run with.
+COMMON_WEIGHT = 2**20
+
 
 class Setting(NamedTuple):
     """How to boost. ``min_child_weight`` is the least sum of second derivatives in a leaf."""
@@ -42,17 +46,6 @@ class Cuts(NamedTuple):
         """From one list of thresholds per feature."""
         return cls(np.repeat(np.arange(len(thresholds)), list(map(len, thresholds))), np.concatenate(thresholds))
 
-    @classmethod
-    def at_quantiles(cls, values: np.ndarray, bins: int) -> "Cuts":
-        """Halfway between neighbouring values, dividing each column into at most ``bins`` even parts."""
-        thresholds = []
-        for column in np.sort(values.round(9), axis=0).T:
-            distinct = np.unique(column)
-            ends = distinct if len(distinct) <= bins else np.unique(column[np.arange(1, bins) * len(column) // bins])
-            ends = ends[ends < distinct[-1]]
-            thresholds.append((ends + distinct[np.searchsorted(distinct, ends) + 1]) / 2)
-        return cls.of(thresholds)
-
     def below(self, values: np.ndarray) -> np.ndarray:
         """For each cut and row, whether the row takes the yes branch."""
         return values.T[self.feature] < self.threshold[:, None]
@@ -67,6 +60,12 @@ class Step(NamedTuple):
     splits: list[tuple[np.ndarray, ...]]  # per level: the fit, node, cut and gain of each split
 
 
+def merge_rows(below: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Merge the rows that no cut tells apart; return ``below`` for the merged rows, and each row's merged row."""
+    _, first, merged = np.unique(np.packbits(below, axis=0).T, axis=0, return_index=True, return_inverse=True)
+    return below[:, first], merged
+
+
 def _rate_cuts(slopes: np.ndarray, sides: np.ndarray, penalties: np.ndarray) -> tuple[np.ndarray, ...]:
     """The leaf values and covers by side, cut and node, and the gains by cut and node.
 
@@ -89,7 +88,7 @@ def _rate_cuts(slopes: np.ndarray, sides: np.ndarray, penalties: np.ndarray) ->
     return value, cover, gain
 
 
-def _grow(slopes, sides, above, depth, penalties) -> tuple[np.ndarray, np.ndarray, np.ndarray, list]:
+def _grow(slopes: np.ndarray, sides: np.ndarray, above: np.ndarray, depth: np.ndarray, penalties: np.ndarray) -> tuple:
     """Grow each fit's next tree level by level; return each row's leaf and the tree parts of a ``Step``."""
     _, fits, rows = slopes.shape
     values, covers = np.zeros((2, fits, 2 ** (depth.max() + 1)), slopes.dtype)
@@ -119,12 +118,14 @@ def _grow(slopes, sides, above, depth, penalties) -> tuple[np.ndarray, np.ndarra
     return leaf_of, values, covers, splits
 
 
-def boost(below: np.ndarray, positive: np.ndarray, negative: np.ndarray, settings: Sequence[Setting]) -> Iterator[Step]:
+def boost(
+    below: np.ndarray, weights: np.ndarray, settings: Sequence[Setting], *, fast: bool = False
+) -> Iterator[Step]:
     """Run one fit per setting from margin 0, and yield their state after each tree.
 
-    ``positive`` and ``negative`` give the weight of each class by fit and row, so a row without
-    weight is held out but still gets margins. ``settings`` must come by falling number of trees;
-    finished fits drop off the end of the arrays.
+    ``weights`` is by target, fit and row, so a row without weight takes no part in a fit but still
+    gets its margins. ``settings`` must come by falling number of trees; finished fits drop off the
+    end of the arrays. ``fast`` allows single precision.
 
     Derivatives are rounded to whole multiples of a small unit. Their sums are then exact in any
     order, and no split depends on the linear algebra library.
@@ -132,10 +133,11 @@ def boost(below: np.ndarray, positive: np.ndarray, negative: np.ndarray, setting
     tree_counts, depth, least_cover, rate, l2, l1 = np.array(settings, float).T
     if depth.max() > MAX_DEPTH:
         raise ValueError(f"Trees can be at most {MAX_DEPTH} levels deep.")
-    weight = (positive + negative).sum(axis=1).max()
-    real = np.float32 if weight <= SINGLE_PRECISION_WEIGHT else np.float64
-    unit = 2.0 ** int(np.ceil(np.log2(weight)) - np.finfo(real).nmant)
-    both, negative = (np.array([positive + negative, negative]) / unit).astype(real)
+    weight = weights.sum(axis=(0, 2)).max()
+    single = fast and weight <= SINGLE_PRECISION_WEIGHT
+    real, largest_sum = (np.float32, weight) if single else (np.float64, max(weight, COMMON_WEIGHT))
+    unit = 2.0 ** int(np.ceil(np.log2(largest_sum)) - np.finfo(real).nmant)
+    negative, both = (weights.cumsum(axis=0) / unit).astype(real)
     penalties = np.array([least_cover.clip(min=unit), l2.clip(min=unit), l1], real)
     sides = (np.vstack([below, np.ones(below.shape[1])]) * unit).astype(real)
     above, depth, rate = (~below).astype(np.uint8), depth.astype(int), rate.astype(real)[:, None]
@@ -158,18 +160,30 @@ def boost(below: np.ndarray, positive: np.ndarray, negative: np.ndarray, setting
         yield Step(margin, value, cover, splits)
 
 
-def fit_nodes(cuts: Cuts, values: np.ndarray, positive: np.ndarray, negative: np.ndarray, setting: Setting) -> list:
-    """The nodes of one model, as the model table stores them."""
-    nodes = []
-    for tree, step in enumerate(boost(cuts.below(values), positive[None], negative[None], [setting])):
-        splits = {slot: split for level in step.splits for _, slot, *split in zip(*(part.tolist() for part in level))}
-        for slot in [1, *(child for parent in sorted(splits) for child in (2 * parent, 2 * parent + 1))]:
-            node = {"tree": tree, "node": slot - 1, "cover": step.cover.item(slot)}
-            if slot in splits:
-                cut, gain = splits[slot]
-                node |= {"feature": cuts.feature.item(cut), "threshold": cuts.threshold.item(cut), "gain": gain}
-                node |= {"yes_node": 2 * slot - 1, "no_node": 2 * slot}
-            else:
-                node["leaf"] = step.value.item(slot)
-            nodes.append(node)
-    return nodes
+def fit_nodes(cuts: Cuts, below: np.ndarray, weights: np.ndarray, settings: Sequence[Setting]) -> pa.ListArray:
+    """Run ``boost`` and return each fit's list of nodes, as the model table stores them."""
+    shape = len(settings), settings[0].trees, 2 ** (max(setting.depth for setting in settings) + 1)
+    cut, (value, cover, gain), reached = np.full(shape, -1), np.zeros((3, *shape)), np.zeros(shape, bool)
+    for tree, step in enumerate(boost(below, weights, settings)):
+        live, slots = step.value.shape
+        value[:live, tree, :slots], cover[:live, tree, :slots], reached[:live, tree, 1] = step.value, step.cover, True
+        for fit, node, best_cut, best_gain in step.splits:
+            cut[fit, tree, node], gain[fit, tree, node] = best_cut, best_gain
+    reached |= cut[:, :, np.arange(shape[2]) // 2] >= 0
+
+    fit, tree, node = np.array(reached.nonzero(), np.int32)
+    is_leaf = cut[reached] < 0
+    tested = pa.array(cut[reached], mask=is_leaf)
+    fields = {
+        "tree": tree,
+        "node": node - 1,
+        "feature": pa.array(cuts.feature, pa.int32()).take(tested),
+        "threshold": pa.array(cuts.threshold).take(tested),
+        "yes_node": pa.array(2 * node - 1, mask=is_leaf),
+        "no_node": pa.array(2 * node, mask=is_leaf),
+        "leaf": pa.array(value[reached], mask=~is_leaf),
+        "gain": pa.array(gain[reached], mask=is_leaf),
+        "cover": cover[reached],
+    }
+    starts = np.searchsorted(fit, np.arange(len(settings) + 1))
+    return pa.ListArray.from_arrays(starts, pa.record_batch(fields).to_struct_array())

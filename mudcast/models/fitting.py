@@ -1,19 +1,20 @@
 """Fitting one model per trail."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from mudcast.defaults import FEATURES
-from mudcast.models.boosting import Cuts, Setting, fit_nodes
+from mudcast.models.boosting import Cuts, Setting, fit_nodes, merge_rows
 from mudcast.models.ensemble import feature_matrix
-from mudcast.operators.sampling import FOLDS, class_counts
-from mudcast.runtime import spread
-from mudcast.sources.inputs import MODEL_FIELDS
+from mudcast.operators.profiles import quantile_thresholds
+from mudcast.operators.sampling import FOLDS, class_counts, positive_weight, with_folds
+from mudcast.runtime import run_together, spread
+from mudcast.sources.inputs import MODEL_FIELDS, NODE_TYPE
 
 SETTING_TYPE = "struct<trees int, depth int, min_child_weight int, learning_rate double, l2 int, l1 int>"
 FITTED_FIELDS = f"{MODEL_FIELDS}, setting {SETTING_TYPE}"
@@ -26,58 +27,83 @@ BINS = 32
 # With this many days of each class, every fold holds both.
 MIN_CLASS_ROWS = FOLDS
 
+# A task advances this many trails in step. Trails that share a station also share their rows of features.
+TRAILS_PER_BLOCK = 32
+
 
 def _trainable() -> Column:
     return F.least("positives", "negatives") >= MIN_CLASS_ROWS
 
 
-def trainable_trails(train: DataFrame) -> DataFrame:
-    """The trails with enough ``train`` rows of each class to get a model."""
-    return train.groupBy("trail").agg(*class_counts()).where(_trainable()).select("trail")
+class TrainingSet(NamedTuple):
+    """Train rows, ready for any number of fits.
 
+    Attributes:
+        trails: One row per trail that has enough of each class, with the array ``days`` of its targets,
+            folds and features. The calendar bounds that array.
+        weight: The weight of a row with target 1, which balances the classes over all trails.
+        thresholds: Each feature's candidate splits, placed over all trails without looking at the target.
+    """
 
-def untrainable_trails(rows: DataFrame, train: DataFrame) -> DataFrame:
-    """The trails of ``rows`` that get no model, with their ``positives`` and ``negatives`` in ``train``."""
-    counts = rows.select("trail").distinct().join(train.groupBy("trail").agg(*class_counts()), "trail", "left")
-    return counts.fillna(0).where(~_trainable())
+    trails: DataFrame
+    weight: float
+    thresholds: Mapping[str, Sequence[float]]
 
+    @classmethod
+    def of(cls, train: DataFrame, features: Sequence[str] = FEATURES, bins: int = BINS) -> "TrainingSet":
+        """From one row per trail and day. ``train`` is read three times, so materialise it first."""
+        weight, thresholds = run_together(
+            train.sparkSession, lambda: positive_weight(train), lambda: quantile_thresholds(train, features, bins)
+        )
+        days = F.collect_list(F.struct("target", "fold", *features)).alias("days")
+        trails = with_folds(train).groupBy("trail").agg(days, *class_counts())
+        return cls(trails.where(_trainable()).select("trail", "days"), weight, thresholds)
 
-def with_setting(trails: DataFrame, setting: Setting) -> DataFrame:
-    """Give all ``trails`` the same ``setting``."""
-    return trails.withColumn("setting", F.struct(*map(F.lit, setting)).cast(SETTING_TYPE))
+    def cuts(self, features: Sequence[str]) -> Cuts:
+        """The candidate splits of a model with these features."""
+        return Cuts.of([self.thresholds[name] for name in features])
 
 
-def model_row(features: Sequence[str], nodes: list, setting: Setting) -> dict:
-    """The values of ``FITTED_FIELDS`` for a newly boosted model."""
-    return {"features": list(features), "base_margin": 0.0, "nodes": nodes, "setting": setting._asdict()}
+def untrainable_trails(rows: DataFrame, in_train: Column) -> DataFrame:
+    """The trails of ``rows`` that get no model, with the ``positives`` and ``negatives`` among their train rows."""
+    train_targets = rows.select("trail", F.when(in_train, F.col("target")).alias("target"))
+    return train_targets.groupBy("trail").agg(*class_counts()).where(~_trainable())
 
 
-def fit_models(
-    train: DataFrame, settings: DataFrame, weight: float, features: Sequence[str] = FEATURES, bins: int = BINS
-) -> DataFrame:
-    """A model table with one row for each ``trail`` and ``setting`` of ``settings``.
+def setting_column(setting: Setting) -> Column:
+    """``setting`` as a value of ``SETTING_TYPE``."""
+    return F.struct(*map(F.lit, setting)).cast(SETTING_TYPE)
 
-    Each model learns from its trail's ``train`` rows, of which those with target 1 weigh ``weight``.
-    """
-    schema = StructType.fromDDL(f"trail string, {FITTED_FIELDS}")
-    arrow_schema = to_arrow_schema(schema)
-
-    def fit_trail(rows: pa.Table, chosen: pa.Table) -> pa.Table:
-        if not len(rows) or not len(chosen):
-            return arrow_schema.empty_table()
-        setting = Setting(**chosen["setting"][0].as_py())
-        values, target = feature_matrix(rows, features), rows["target"].to_numpy()
-        nodes = fit_nodes(Cuts.at_quantiles(values, bins), values, weight * target, 1.0 - target, setting)
-        model = {"trail": rows["trail"][0].as_py(), **model_row(features, nodes, setting)}
-        return pa.Table.from_pylist([model], arrow_schema)
 
-    by_trail = spread(train.select("trail", "target", *features), "trail").groupBy("trail")
-    plans = settings.select("trail", "setting").groupBy("trail")
-    return by_trail.cogroup(plans).applyInArrow(fit_trail, schema)
+def model_columns(features: Sequence[str]) -> list[Column | str]:
+    """The ``FITTED_FIELDS`` of rows that have newly boosted ``nodes`` and their ``setting``."""
+    return [F.lit(list(features)).alias("features"), F.lit(0.0).alias("base_margin"), "nodes", "setting"]
 
 
-def fit_with_setting(
-    train: DataFrame, weight: float, setting: Setting = DEFAULT_SETTING, features: Sequence[str] = FEATURES
+def fit_models(
+    training: TrainingSet, settings: Setting | DataFrame = DEFAULT_SETTING, features: Sequence[str] = FEATURES
 ) -> DataFrame:
-    """A model for every trainable trail, all with one setting."""
-    return fit_models(train, with_setting(trainable_trails(train), setting), weight, features)
+    """A model table with one row per trail, fitted with one setting or a table of ``trail`` and ``setting``."""
+    cuts, class_weights = training.cuts(features), np.array([1.0, training.weight])[:, None, None]
+
+    def fit_block(trails: pa.RecordBatch) -> pa.RecordBatch:
+        trails = trails.take(np.argsort(-trails["setting"].field("trees").to_numpy()))
+        days = pa.RecordBatch.from_struct_array(trails["days"].flatten())
+        below, merged = merge_rows(cuts.below(feature_matrix(days, features)))
+        counts = np.zeros((2, len(trails), below.shape[1]))
+        np.add.at(counts, (days["target"].to_numpy(), trails["days"].value_parent_indices().to_numpy(), merged), 1)
+        chosen = [Setting(**setting) for setting in trails["setting"].to_pylist()]
+        nodes = fit_nodes(cuts, below, counts * class_weights, chosen)
+        return trails.drop_columns("days").append_column("nodes", nodes)
+
+    def fit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from (fit_block(batch.slice(at, TRAILS_PER_BLOCK)) for at in range(0, len(batch), TRAILS_PER_BLOCK))
+
+    if isinstance(settings, Setting):
+        planned = training.trails.withColumn("setting", setting_column(settings))
+    else:
+        planned = training.trails.join(settings, "trail")
+    schema = f"trail string, setting {SETTING_TYPE}, nodes array<{NODE_TYPE}>"
+    fitted = spread(planned.select("trail", "setting", "days")).mapInArrow(fit_all, schema)
+    return fitted.select("trail", *model_columns(features))

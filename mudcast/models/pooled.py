@@ -2,7 +2,7 @@
 
 Trees cannot tell apart rows that fall into the same bin of every feature. Spark therefore reduces
 the rows to class counts per cell of the bin grid, which gives exactly the model that the rows would
-give. That takes two passes over the data instead of one per tree level, and the number of cells is
+give. That takes three passes over the data instead of one per tree level, and the number of cells is
 bounded in advance, whatever the number of rows.
 """
 
@@ -10,24 +10,20 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from mudcast.defaults import FEATURES
 from mudcast.functions.probability import sigmoid
-from mudcast.models.boosting import Cuts, Setting, fit_nodes
+from mudcast.models.boosting import Setting, fit_nodes
 from mudcast.models.ensemble import Ensemble, feature_matrix
-from mudcast.models.fitting import BINS, DEFAULT_SETTING, FITTED_FIELDS, model_row
-from mudcast.operators.sampling import balancing_weight, class_counts
+from mudcast.models.fitting import BINS, DEFAULT_SETTING, TrainingSet, model_columns, setting_column
+from mudcast.operators.sampling import class_counts
+from mudcast.sources.inputs import NODE_TYPE
 
 # The one task that boosts never gets more cells than this.
 MAX_CELLS = 2**18
 
-# Cuts are placed on a logarithmic grid with this many steps per unit, about 700,000 for all doubles.
-GRID_STEPS = 500
-
 # Scoring compares every row of a block with every leaf.
 ROWS_PER_BLOCK = 512
 
@@ -37,50 +33,25 @@ def bins_per_feature(feature_count: int) -> int:
     return min(BINS, int(MAX_CELLS ** (1 / feature_count)))
 
 
-def quantile_thresholds(rows: DataFrame, features: Sequence[str], bins: int) -> list[list[float]]:
-    """For each feature, rising thresholds that divide the rows into at most ``bins`` even parts.
-
-    They come from exact counts on a fixed grid, so unlike those of a sketch they are the same in every run.
-    """
-    values = rows.unpivot([], list(features), "feature", "value").dropna()
-    steps = values.groupBy("feature", F.floor(F.asinh("value") * GRID_STEPS).alias("step")).count()
-    feature = Window.partitionBy("feature")
-    so_far, total = F.sum("count").over(feature.orderBy("step")), F.sum("count").over(feature)
-    filled = steps.withColumn("full_bins", F.floor(so_far * bins / total))
-    ends = filled.where(F.col("full_bins").between(1, bins - 1)).groupBy("feature", "full_bins")
-    cuts = ends.agg(F.sinh((F.min("step") + 1) / GRID_STEPS).alias("threshold")).collect()
-    return [sorted(cut.threshold for cut in cuts if cut.feature == name) for name in features]
-
-
 def _bin_start(name: str, thresholds: Sequence[float]) -> Column:
     """The lower end of the value's bin, which every threshold sends the same way as the value."""
-    starts = [np.finfo(float).min, *thresholds]
-    below = (F.when(F.col(name) < end, float(start)) for start, end in zip(starts, thresholds))
-    return F.coalesce(*below, F.lit(float(starts[-1]))).alias(name)
+    starts = [float(np.finfo(float).min), *thresholds]
+    bins = "".join(f"CASE WHEN `{name}` < {end!r}D THEN {start!r}D END, " for start, end in zip(starts, thresholds))
+    return F.expr(f"coalesce({bins}{starts[-1]!r}D)").alias(name)
 
 
 def fit_pooled(train: DataFrame, setting: Setting = DEFAULT_SETTING, features: Sequence[str] = FEATURES) -> DataFrame:
     """A one-row model table fitted on all ``train`` rows with balanced classes; empty if there are none."""
-    schema = StructType.fromDDL(FITTED_FIELDS)
-    arrow_schema = to_arrow_schema(schema)
-    thresholds = quantile_thresholds(train, features, bins_per_feature(len(features)))
+    training = TrainingSet.of(train, features, bins_per_feature(len(features)))
+    cuts, weight = training.cuts(features), training.weight
 
     def fit_cells(cells: pa.Table) -> pa.Table:
-        positive, negative = cells["positive"].to_numpy(), cells["negative"].to_numpy()
-        nodes = fit_nodes(Cuts.of(thresholds), feature_matrix(cells, features), positive, negative, setting)
-        return pa.Table.from_pylist([model_row(features, nodes, setting)], arrow_schema)
-
-    counts = train.groupBy(*map(_bin_start, features, thresholds)).agg(*class_counts())
-    grid = Window.partitionBy("grid")
-    totals = counts.withColumn("grid", F.lit(0)).select(
-        "grid",
-        *features,
-        F.col("positives").alias("positive"),
-        F.col("negatives").cast("double").alias("negative"),
-        *(F.sum(name).over(grid).alias(name) for name in ("positives", "negatives")),
-    )
-    weighted = totals.withColumn("positive", F.col("positive") * balancing_weight())
-    return weighted.groupBy("grid").applyInArrow(fit_cells, schema)
+        weights = np.array([[cells["negatives"].to_numpy()], [weight * cells["positives"].to_numpy()]])
+        return pa.table({"nodes": fit_nodes(cuts, cuts.below(feature_matrix(cells, features)), weights, [setting])})
+
+    grid = train.groupBy(*(_bin_start(name, training.thresholds[name]) for name in features)).agg(*class_counts())
+    fitted = grid.groupBy(F.lit("grid")).applyInArrow(fit_cells, f"nodes array<{NODE_TYPE}>")
+    return fitted.withColumn("setting", setting_column(setting)).select(*model_columns(features))
 
 
 def score_pooled(rows: DataFrame, pooled: DataFrame) -> DataFrame:

@@ -82,7 +82,7 @@ def weather_of_training_days(valid: DataFrame, readings: DataFrame, labelling: L
     These follow from each trail's first day alone, so the ``valid`` updates are read once and never
     sorted or shuffled, and the result is cheap to use several times.
     """
-    spans = materialise(spread(valid.groupBy("trail").agg(F.array(F.min("day"), F.max("day")).alias("ends")), "trail"))
+    spans = materialise(spread(valid.groupBy("trail").agg(F.array(F.min("day"), F.max("day")).alias("ends"))))
     weather = _one_station_weather(readings, calendar(spans.select(F.explode("ends").alias("day"))), labelling)
     days = day_range(F.col("ends")[0], F.date_sub(F.lit(labelling.cutoff), 1))
     return spans.select("trail", F.explode(days).alias("day")).join(weather, "day")

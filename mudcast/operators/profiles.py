@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
@@ -14,6 +14,9 @@ from mudcast.runtime import materialise
 # The rank of an estimated percentile is off by at most one part in this many.
 PERCENTILE_ACCURACY = 1_000
 
+# Thresholds lie on a grid that is even near 0 and logarithmic beyond, with 700,000 steps for all doubles.
+GRID_STEPS = 500
+
 # Drift compares values at this precision, so a slice a hundredth wide holds 10,000 of them at most.
 DRIFT_DECIMALS = 6
 DRIFT_SLICE_WIDTH = 0.01
@@ -55,6 +58,21 @@ def percentiles(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return values.select("feature", (F.col("pos") + 1).alias("percentile"), "row_count", F.col("col").alias("value"))
 
 
+def quantile_thresholds(rows: DataFrame, features: Sequence[str], bins: int) -> dict[str, list[float]]:
+    """For each feature, rising thresholds that divide the rows into at most ``bins`` even parts.
+
+    They come from exact counts on a fixed grid, so unlike those of a sketch they are the same in every run.
+    """
+    on_grid = F.array(*(F.floor(F.asinh(name) * GRID_STEPS) for name in features))
+    steps = rows.select(F.posexplode(on_grid).alias("position", "step")).dropna().groupBy("position", "step").count()
+    feature = Window.partitionBy("position")
+    so_far, total = F.sum("count").over(feature.orderBy("step")), F.sum("count").over(feature)
+    filled = steps.withColumn("full_bins", F.floor(so_far * bins / total))
+    ends = filled.where(F.col("full_bins").between(1, bins - 1)).groupBy("position", "full_bins")
+    cuts = ends.agg(F.sinh((F.min("step") + 1) / GRID_STEPS).alias("threshold")).collect()
+    return {name: sorted(cut.threshold for cut in cuts if cut.position == at) for at, name in enumerate(features)}
+
+
 def _value_counts(rows: DataFrame, keys: Sequence[str], features: Sequence[str], name: str) -> DataFrame:
     """Per key, feature and rounded value, the number of rows as ``name`` and their sum as ``<name>_sum``."""
     exact = rows.unpivot(list(keys), list(features), "feature", "exact").groupBy(*keys, "feature", "exact").count()

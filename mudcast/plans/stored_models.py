@@ -109,7 +109,7 @@ def model_scorecard(spark: SparkSession, data_dir: str, *, labelling: Labelling
     graded = validation_and_test(_scored_days(spark, data_dir, labelling, VALIDATION, TEST))
     complete = graded.dropna(subset=["validation_rows", "test_rows"])
     cards = complete.select("trail", rounded_loss(F.col("log_loss")).alias("rounded_loss"), "grade", "auc")
-    return number_rows(cards, [F.desc("rounded_loss"), "trail"], "place")
+    return number_rows(materialise(cards), [F.desc("rounded_loss"), "trail"], "place")
 
 
 def boosting_curve(spark: SparkSession, data_dir: str, *, labelling: Labelling = LABELLING) -> DataFrame:

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from mudcast.defaults import FEATURES, RUN_DATE
 from mudcast.models import fitting, pooled, tuning
 from mudcast.models.boosting import Setting
-from mudcast.models.fitting import DEFAULT_SETTING
+from mudcast.models.fitting import DEFAULT_SETTING, TrainingSet
 from mudcast.models.scoring import is_usable, score
 from mudcast.operators.columns import union_all
 from mudcast.operators.components import fit_components, with_components
 from mudcast.operators.features import LABELLING, LOOKBACKS, Labelling
 from mudcast.operators.metrics import mean_log_loss, model_quality
 from mudcast.operators.predictions import with_band
-from mudcast.operators.sampling import TEST, TRAIN, VALIDATION, of_split, positive_weight, with_split
+from mudcast.operators.sampling import TEST, TRAIN, VALIDATION, of_split, with_split
 from mudcast.plans.datasets import split_days
 from mudcast.plans.features import coming_days, labelled_days, labelled_days_at_home
 from mudcast.runtime import materialise, run_together
@@ -43,15 +43,15 @@ def train_row_counts(train: DataFrame) -> DataFrame:
 
 def report_untrainable(store: Store, days: DataFrame) -> None:
     """Report the trails of the split ``days`` that have too few train rows of a class to get a model."""
-    store.csv("reports/trails_without_model").replace(fitting.untrainable_trails(days, of_split(days, TRAIN)))
+    store.csv("reports/trails_without_model").replace(fitting.untrainable_trails(days, F.col("split") == TRAIN))
 
 
 def search_and_refit(store: Store, train: DataFrame, candidates: int) -> tuple[DataFrame, DataFrame]:
     """Run and store the search; return it and the models refitted with each trail's chosen setting."""
-    weight = positive_weight(train)
-    results = tuning.cross_validate(train, tuning.draw_candidates(candidates), weight)
+    training = TrainingSet.of(train)
+    results = tuning.cross_validate(training, tuning.draw_candidates(candidates))
     search = store.table("reports/search").replace(results).read()
-    return search, fitting.fit_models(train, search.where("chosen"), weight)
+    return search, fitting.fit_models(training, search.where("chosen"))
 
 
 def fit_trail_models(
@@ -64,8 +64,7 @@ def fit_trail_models(
 ) -> DataFrame:
     """Fit and store one model per trail with the given setting, and score the held-out days with them."""
     store, days = Store(spark, out_dir), materialise(split_days(spark, data_dir, labelling))
-    train = of_split(days, TRAIN)
-    models = fitting.fit_with_setting(train, positive_weight(train), setting)
+    models = fitting.fit_models(TrainingSet.of(of_split(days, TRAIN)), setting)
     run_together(spark, lambda: store.models.replace(models), lambda: report_untrainable(store, days))
     return score(of_split(days, VALIDATION, TEST), store.models.read()).select(*HELD_OUT_COLUMNS)
 
@@ -145,7 +144,7 @@ def time_holdout_models(
     days = materialise(labelled_days(spark, data_dir, labelling).select("trail", "day", "target", *FEATURES))
     train = days.where(F.col("day") < holdout_from)
     test = days.where(F.col("day") >= holdout_from + timedelta(days=max(LOOKBACKS) - 1))
-    quality = model_quality(score(test, fitting.fit_with_setting(train, positive_weight(train), setting)))
+    quality = model_quality(score(test, fitting.fit_models(TrainingSet.of(train), setting)))
     return quality.join(train_row_counts(train), "trail").select(
         "trail", "train_rows", F.col("row_count").alias("test_rows"), "log_loss", "auc"
     )
@@ -164,10 +163,10 @@ def feature_set_comparison(
     days = materialise(with_split(rows))
     days = with_components(days, fit_components(days))
     train, validation = of_split(days, TRAIN), of_split(days, VALIDATION)
-    weight = positive_weight(train)
+    training = TrainingSet.of(train, sorted({name for features in feature_sets.values() for name in features}))
 
     def validate(name: str, features: Sequence[str]) -> DataFrame:
-        models = fitting.fit_with_setting(train, weight, setting, features)
+        models = fitting.fit_models(training, setting, features)
         scored = score(validation.select("trail", "target", *features), models, features)
         return scored.select("trail", F.lit(name).alias("feature_set"), "target", "chance")
 

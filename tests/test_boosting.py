@@ -28,6 +28,16 @@ def as_rows(values):
     return pa.table(dict(zip(NAMES, values.T)))
 
 
+def quantile_cuts(values, bins):
+    return Cuts.of([np.unique(np.quantile(column, np.arange(1, bins) / bins)) + 0.01 for column in values.T])
+
+
+def fit(cuts, values, positive, negative, setting):
+    """One model's nodes, without their null fields."""
+    (nodes,) = fit_nodes(cuts, cuts.below(values), np.array([[negative], [positive]]), [setting]).to_pylist()
+    return [{name: value for name, value in node.items() if value is not None} for node in nodes]
+
+
 def ensemble(nodes, base_margin=0.0):
     return Ensemble(NAMES, base_margin, pa.array(nodes, NODE))
 
@@ -63,15 +73,23 @@ def boost_slowly(cuts, values, target, weight, setting):
 )
 def test_boosting_matches_the_definition(sample, setting, scale):
     values, target = sample
-    cuts, weight = Cuts.at_quantiles(values, 16), scale * np.where(target, 0.73, 1.0)
-    model = ensemble(fit_nodes(cuts, values, weight * target, weight * (1 - target), setting))
+    cuts, weight = quantile_cuts(values, 16), scale * np.where(target, 0.73, 1.0)
+    model = ensemble(fit(cuts, values, weight * target, weight * (1 - target), setting))
     expected = boost_slowly(cuts, values, target, weight, setting)
     np.testing.assert_allclose(model.margins(as_rows(values)), expected, atol=1e-3)
 
 
+def test_a_fit_does_not_depend_on_those_that_run_with_it(sample):
+    values, target = sample
+    cuts, settings = quantile_cuts(values, 16), [Setting(9, 2, 3), Setting(6, 4, 1, 0.3), Setting(2, 1, 40)]
+    weights = np.array([1 - target, target])[:, None] * np.random.default_rng(8).integers(0, [[2], [9], [2]], (3, 400))
+    alone = [fit_nodes(cuts, cuts.below(values), weights[:, [at]], [settings[at]])[0].as_py() for at in range(3)]
+    assert fit_nodes(cuts, cuts.below(values), weights, settings).to_pylist() == alone
+
+
 def test_fitted_trees_respect_their_setting(sample):
     values, target = sample
-    nodes = fit_nodes(Cuts.at_quantiles(values, 32), values, 1.0 * target, 1.0 - target, Setting(30, 2, 8))
+    nodes = fit(quantile_cuts(values, 32), values, 1.0 * target, 1.0 - target, Setting(30, 2, 8))
     by_id = {(node["tree"], node["node"]): node for node in nodes}
     assert {node["tree"] for node in nodes} == set(range(30))
     assert ensemble(nodes).depth == 2
@@ -85,7 +103,7 @@ def test_fitted_trees_respect_their_setting(sample):
 def test_rows_that_offer_no_cut_give_a_model_of_leaves(target):
     values, target = np.ones((4, 5)), np.array(target, float)
     unpenalised = Setting(50, 3, 0, 1.0, 0, 0)
-    model = ensemble(fit_nodes(Cuts.at_quantiles(values, 32), values, target, 1 - target, unpenalised))
+    model = ensemble(fit(Cuts.of(5 * [[]]), values, target, 1 - target, unpenalised))
     assert model.depth == 0
     assert 1 / (1 + np.exp(-model.margins(as_rows(values)))) == pytest.approx(4 * [target.mean()], abs=1e-4)
 
@@ -93,12 +111,12 @@ def test_rows_that_offer_no_cut_give_a_model_of_leaves(target):
 @pytest.mark.parametrize("least_weights", [(2, 9, 16), (22, 30, 38), (45, 49)])
 def test_the_short_cuts_of_the_search_give_the_losses_of_separate_fits(sample, least_weights):
     values, target = sample
-    cuts, fold = Cuts.at_quantiles(values, 16), np.arange(400) % 5
+    cuts, fold = quantile_cuts(values, 16), np.arange(400) % 5
     candidates = [Setting(trees, depth, least) for trees in (4, 9) for depth in (2, 4) for least in least_weights]
 
     def held_out_loss(setting, held_out):
         kept = target[~held_out]
-        model = ensemble(fit_nodes(cuts, values[~held_out], 0.73 * kept, 1.0 - kept, setting))
+        model = ensemble(fit(cuts, values[~held_out], 0.73 * kept, 1.0 - kept, setting))
         return mean_loss(target[held_out], 1 / (1 + np.exp(-model.margins(as_rows(values[held_out])))))
 
     expected = [np.mean([held_out_loss(setting, fold == number) for number in range(5)]) for setting in candidates]
@@ -126,7 +144,7 @@ def test_a_hand_worked_model():
 
 def test_attributions_are_the_mean_gain_over_all_orders_of_the_features(sample):
     values, target = sample
-    nodes = fit_nodes(Cuts.at_quantiles(values, 32), values, 1.0 * target, 1.0 - target, Setting(3, 6, 1, 0.5, 1, 0))
+    nodes = fit(quantile_cuts(values, 32), values, 1.0 * target, 1.0 - target, Setting(3, 6, 1, 0.5, 1, 0))
     by_id = {(node["tree"], node["node"]): node for node in nodes}
 
     def expect(row, known, tree, number=0):

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from mudcast.defaults import FEATURES
-from mudcast.models import fitting, pooled, tuning
-from mudcast.models.boosting import Cuts, Setting, fit_nodes
+from mudcast.models import pooled, tuning
+from mudcast.models.boosting import Setting, fit_nodes
+from mudcast.models.fitting import SETTING_TYPE, TrainingSet, fit_models
 from mudcast.models.scoring import score
 from mudcast.operators.sampling import with_split
 from mudcast.plans import daily, stored_models_sql, training
@@ -38,7 +39,7 @@ def planted(spark):
 
 def test_each_trail_learns_its_own_rule(planted):
     days = with_split(planted)
-    models = fitting.fit_with_setting(days.where("split = 'train'"), 1.0)
+    models = fit_models(TrainingSet.of(days.where("split = 'train'")))
     scored = score(days.where("split = 'test'"), models).toPandas()
     assert set(scored.trail) == {"Clay", "Alpine"}
     assert ((scored.chance > 0.5) == scored.target).groupby(scored.trail).mean().min() > 0.95
@@ -47,12 +48,28 @@ def test_each_trail_learns_its_own_rule(planted):
 @pytest.mark.usefixtures("many_partitions")
 def test_fits_and_searches_ignore_row_order_and_partitioning(planted):
     shuffled, candidates = planted.orderBy(F.rand(1)).repartition(5), tuning.draw_candidates(4)
-    fits = [fitting.fit_with_setting(rows, 0.7, Setting(trees=10)).orderBy("trail") for rows in (planted, shuffled)]
-    assert fits[0].collect() == fits[1].collect()
-    assert bag(tuning.cross_validate(planted, candidates, 0.7)) == bag(tuning.cross_validate(shuffled, candidates, 0.7))
+    one, other = TrainingSet.of(planted), TrainingSet.of(shuffled)
+    assert fit_models(one).orderBy("trail").collect() == fit_models(other).orderBy("trail").collect()
+    assert bag(tuning.cross_validate(one, candidates)) == bag(tuning.cross_validate(other, candidates))
     assert pooled.fit_pooled(planted).collect() == pooled.fit_pooled(shuffled).collect()
 
 
+def test_trails_that_share_a_task_keep_their_own_rows_and_settings(spark, planted):
+    copies = planted.where("trail <> 'Gravel'").withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(150))))
+    many = TrainingSet.of(copies.withColumn("trail", F.concat_ws(" ", "trail", "copy")))
+    settings = {
+        f"{name} {copy}": Setting(trees=1 + copy % 3, depth=1 + copy % 2)
+        for name in ("Clay", "Alpine")
+        for copy in range(1, 151)
+    }
+    chosen = spark.createDataFrame(list(settings.items()), f"trail string, setting {SETTING_TYPE}")
+    models = fit_models(many, chosen).collect()
+    assert {model.trail: Setting(*model.setting) for model in models} == settings
+    for model in models:
+        assert model.nodes[-1].tree + 1 == model.setting.trees
+        assert model.features[model.nodes[0].feature] == ("prcp" if model.trail.startswith("Clay") else "tmax_5d")
+
+
 def test_held_out_rows_never_influence_a_model(spark, planted):
     held_out = F.col("split") != "train"
     changes = {"target": F.when(held_out, 0).otherwise(F.col("target")), "prcp": F.col("prcp") + held_out.cast("int")}
@@ -118,12 +135,11 @@ def test_the_reloaded_models_reproduce_the_report(spark, sample_dir, out_dir, tm
 def test_pooling_into_cells_gives_the_model_that_the_rows_give(planted):
     setting = Setting(trees=5, learning_rate=0.5)
     rows, (model,) = planted.toPandas(), pooled.fit_pooled(planted, setting).collect()
-    cuts = Cuts.of(pooled.quantile_thresholds(planted, FEATURES, pooled.bins_per_feature(len(FEATURES))))
+    cuts = TrainingSet.of(planted, bins=pooled.bins_per_feature(len(FEATURES))).cuts(FEATURES)
     target = rows.target.to_numpy()
-    positive = target * (1 - target).sum() / target.sum()
-    expected = pd.DataFrame(fit_nodes(cuts, rows[list(FEATURES)].to_numpy(), positive, 1.0 - target, setting))
-    found = pd.DataFrame([node.asDict() for node in model.nodes])
-    pd.testing.assert_frame_equal(found[expected.columns], expected, rtol=0.01, atol=1e-3)
+    weights = np.array([[1 - target], [target * (1 - target).sum() / target.sum()]])
+    (expected,) = fit_nodes(cuts, cuts.below(rows[list(FEATURES)].to_numpy()), weights, [setting]).to_pylist()
+    pd.testing.assert_frame_equal(pd.DataFrame([node.asDict() for node in model.nodes]), pd.DataFrame(expected))
 
 
 def test_the_pooled_model_is_accurate_and_blind_to_the_trail(spark, sample_dir):
