@@ -2,7 +2,8 @@
 
 The method is that of Chen and Guestrin, "XGBoost: A Scalable Tree Boosting System" (2016). A trail
 has only hundreds of rows, so many fits on the same rows advance in step, and one matrix product
-gives the gradient sums of every candidate split of every open node.
+gives the gradient sums of every candidate split of every open node. The search spends nearly all
+its time here, which is why the large arrays are updated in place.
 """
 
 from collections.abc import Iterator, Sequence
@@ -66,24 +67,39 @@ def merge_rows(below: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return below[:, first], merged
 
 
+def _slopes(margin: np.ndarray, negative: np.ndarray, both: np.ndarray) -> np.ndarray:
+    """The loss's first and second derivatives, rounded to whole numbers, given the weights of class 0 and of both.
+
+    With q the chance of class 0, they are ``negative - both * q`` and ``both * q * (1 - q)``.
+    """
+    first, second = slopes = np.empty((2, *margin.shape), margin.dtype)
+    q = np.reciprocal(np.add(np.exp(margin, out=second), 1, out=second), out=second)
+    both_q = np.multiply(both, q, out=first)
+    np.subtract(both_q, np.multiply(both_q, q, out=second), out=second)
+    np.subtract(negative, both_q, out=first)
+    return np.rint(slopes, out=slopes)
+
+
 def _rate_cuts(slopes: np.ndarray, sides: np.ndarray, penalties: np.ndarray) -> tuple[np.ndarray, ...]:
     """The leaf values and covers by side, cut and node, and the gains by cut and node.
 
-    ``slopes`` holds first and second derivatives by node and row, zero outside the node. ``sides``
-    marks the yes side of each cut; its last line marks all rows and so stands for not splitting.
+    ``slopes`` is by derivative, node and row, and zero outside the node. ``sides`` marks the yes side
+    of each cut; its last line marks all rows and so stands for not splitting.
     """
     least_cover, l2, l1 = penalties
     gradient, cover = sums = np.empty((2, 2, len(sides), slopes.shape[1]), slopes.dtype)
     np.matmul(sides, slopes.transpose(0, 2, 1), out=sums[:, 0])
     for yes, no in sums:
         np.subtract(yes[-1], yes, out=no)
+
+    # The pull on a leaf is its negated gradient, shrunk towards 0 by the L1 penalty.
     pull = np.maximum(gradient, -l1)
     np.minimum(pull, l1, out=pull)
     pull -= gradient
     value = np.divide(pull, np.add(cover, l2, out=gradient), out=gradient)
-    pull *= value
-    gain = pull[0] + pull[1]
-    gain -= pull[0, -1]
+    yes_worth, no_worth = np.multiply(pull, value, out=pull)
+    gain = yes_worth + no_worth
+    gain -= yes_worth[-1]
     gain *= np.minimum(*cover) >= least_cover
     return value, cover, gain
 
@@ -93,21 +109,27 @@ def _grow(slopes: np.ndarray, sides: np.ndarray, above: np.ndarray, depth: np.nd
     _, fits, rows = slopes.shape
     values, covers = np.zeros((2, fits, 2 ** (depth.max() + 1)), slopes.dtype)
     leaf_of, splits = np.ones((fits, rows), np.uint8), []
+    # The open nodes of all fits: each one's fit, its number, the rows inside it and their slopes.
     fit, node, inside, own = np.arange(fits), np.ones(fits, np.uint8), leaf_of, slopes
     for level in range(MAX_DEPTH):
         value, cover, gain = _rate_cuts(own, sides, penalties.take(fit, axis=1))
         if not level:
             values[:, 1], covers[:, 1] = value[0, -1], cover[0, -1]
+
+        # Split the nodes whose best cut gains anything.
         best = gain.max(axis=0)
         (chosen,) = ((best > MIN_GAIN) & (depth[fit] > level)).nonzero()
         fit, node, cut = fit[chosen], node[chosen], gain.argmax(axis=0)[chosen]
         splits.append((fit, node, cut, best[chosen]))
         children, child_cover = np.array([2 * node, 2 * node + 1]), cover[:, cut, chosen]
         values[fit, children], covers[fit, children] = value[:, cut, chosen], child_cover
+
+        # Their rows move from node n to 2n, or to 2n + 1 if they lie above the cut.
         moves = np.zeros((2**level, fits, rows), np.uint8)
         moves[node - 2**level, fit] = (above.take(cut, axis=0) + node[:, None]) * inside.take(chosen, axis=0)
         leaf_of = leaf_of + moves.sum(axis=0, dtype=np.uint8)
 
+        # A child stays open if it has depth left and weight enough for two leaves.
         side, parent = ((child_cover >= 2 * penalties[0, fit]) & (depth[fit] > level + 1)).nonzero()
         if not len(parent):
             break
@@ -146,14 +168,7 @@ def boost(
     for number in range(int(tree_counts[0])):
         live = np.count_nonzero(tree_counts > number)
         margin = margin[:live]
-        # With q the chance of the negative class, the derivatives are negative - both·q and both·q(1 - q).
-        first, second = slopes = np.empty((2, *margin.shape), real)
-        np.reciprocal(np.add(np.exp(margin, out=second), 1, out=second), out=second)
-        second *= np.multiply(both[:live], second, out=first)
-        np.subtract(first, second, out=second)
-        np.subtract(negative[:live], first, out=first)
-        np.rint(slopes, out=slopes)
-
+        slopes = _slopes(margin, negative[:live], both[:live])
         leaf_of, value, cover, splits = _grow(slopes, sides, above, depth[:live], penalties[:, :live])
         value *= rate[:live]
         margin += value.take(leaf_of + np.arange(0, value.size, value.shape[1], np.int32)[:, None], mode="wrap")

@@ -19,13 +19,14 @@ REVISION = ("received_at", "file_id", "line_no")
 
 
 def _data_lines(downloads: DataFrame) -> DataFrame:
-    """Each non-blank line after a header, with the ``places`` of our columns in that header."""
+    """Each non-blank ``line`` after a header, with that header's ``width`` and the ``places`` of our columns in it."""
     header = csv_fields(F.regexp_extract("body", r"^([^\r\n]*)", 1))
     places = F.array(*(F.array_position("header", name).cast("int") - 1 for name in HEADERS.values()))
-    lines = with_costly_column(downloads, "header", header).withColumn("places", places)
-    lines = lines.select("*", F.posexplode(F.split("body", r"\r?\n")).alias("line_index", "line"))
-    lines = lines.where((F.col("line_index") > 0) & (F.col("line") != ""))
-    return lines.withColumn("line_no", F.col("line_index") + 1)
+    layouts = with_costly_column(downloads, "header", header).withColumns({"places": places, "width": F.size("header")})
+    lines = layouts.select("*", F.posexplode(F.split("body", r"\r?\n")).alias("index", "line"))
+    data = lines.where((F.col("index") > 0) & (F.col("line") != "")).withColumn("line_no", F.col("index") + 1)
+    # Rebalancing shares out the lines of a huge file, and gathers those of many small ones.
+    return data.drop("body", "header", "index").hint("rebalance")
 
 
 def parse_downloads(downloads: DataFrame) -> DataFrame:
@@ -38,7 +39,7 @@ def parse_downloads(downloads: DataFrame) -> DataFrame:
     text = {name: F.get("fields", F.col("places")[index]) for index, name in enumerate(HEADERS)}
     numbers = F.array(*(text[measure] for measure in MEASURES))
     reason = (
-        F.when(F.size("fields") != F.size("header"), "field_count")
+        F.when(F.size("fields") != F.col("width"), "field_count")
         .when(text["station"].isNull(), "no_station")
         .when(parse_date(text["obs_date"]).isNull(), "bad_date")
         .when(F.exists(numbers, lambda number: ~is_plain_number(number)), "bad_number")

@@ -3,7 +3,7 @@
 A table is a folder of numbered *loads*, each written by one Spark job::
 
     prediction_log/load=000000002/run_date=2023-04-30/part-00000.parquet
-    prediction_log/load=000000002/_appended.run-20230430T063000
+    prediction_log/load=000000002/_appended_run-20230430T063000
 
 A load counts only once its marker file exists. Nothing is ever overwritten or deleted, so readers
 are undisturbed by a running write; ``Table.superseded`` lists what a retention policy may remove.
@@ -45,8 +45,9 @@ class Table:
 
     def loads(self) -> list[Load]:
         """All finished loads, oldest first."""
-        markers = (marker.split("/") for marker in files.find(self.spark, self.path, "load=*/_{appended,replaced}.*"))
-        return [Load(folder, unquote(name.partition(".")[2]), name.startswith("_replaced")) for folder, name in markers]
+        markers = (marker.split("/") for marker in files.find(self.spark, self.path, "load=*/_{appended,replaced}_*"))
+        parsed = ((folder, *name.split("_", 2)) for folder, name in markers)
+        return [Load(folder, unquote(label), action == "replaced") for folder, _, action, label in parsed]
 
     def exists(self) -> bool:
         """Whether any load has finished."""
@@ -95,12 +96,13 @@ class Table:
         return self
 
     def _load(self, rows: DataFrame, label: str | None, *, replaces: bool) -> None:
+        """Write into a folder that no earlier attempt has used, then mark it as finished."""
         begun = files.find(self.spark, self.path, "load=*")
         number = int(begun[-1].removeprefix("load=")) + 1 if begun else 1
         folder = f"{self.path}/load={number:09d}"
         self._write(rows, folder)
         action = "replaced" if replaces else "appended"
-        files.create(self.spark, f"{folder}/_{action}.{quote(label or '', safe='')}")
+        files.create(self.spark, f"{folder}/_{action}_{quote(label or '', safe='')}")
         self.schema = self.schema or rows.schema
 
     def _write(self, rows: DataFrame, folder: str) -> None:

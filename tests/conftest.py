@@ -17,6 +17,7 @@ settings.load_profile("spark")
 
 @pytest.fixture(scope="session")
 def spark():
+    """A local session that, like a cluster, tries a failed task again."""
     config = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
@@ -24,7 +25,7 @@ def spark():
         # No result may depend on the session's zone, so the tests use one far from both UTC and the trails.
         "spark.sql.session.timeZone": "Pacific/Chatham",
     }
-    session = get_session("local[*]", config)
+    session = get_session("local[*,2]", config)
     session.sparkContext.setLogLevel("OFF")
     return session
 
