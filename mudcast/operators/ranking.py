@@ -1,5 +1,6 @@
 """Work that depends on an order, done without sending a large group to one task."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -38,11 +39,14 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     sliced = materialise(
         ordered_slices(rows, order).sortWithinPartitions(*order).withColumn("_id", F.monotonically_increasing_id())
     )
-    sizes = sliced.groupBy("slice").agg(F.count("*").alias("size"), F.max("_id").alias("last_id"))
-    # One row per shuffle partition, whatever the number of rows.
-    shifts = sizes.select("slice", (F.sum("size").over(Window.orderBy("slice")) - F.col("last_id")).alias("_shift"))
-    numbered = sliced.join(F.broadcast(shifts), "slice")
-    return numbered.select(*rows.columns, (F.col("_id") + F.col("_shift")).cast("int").alias(name))
+    # One row per shuffle partition, whatever the number of rows. Within a slice, the ids count up by 1.
+    slices = sorted(sliced.groupBy("slice").agg(F.count("*"), F.max("_id")).collect())
+    shifts, numbered = [0] * (slices[-1][0] + 1 if slices else 1), 0
+    for number, size, last_id in slices:
+        numbered += size
+        shifts[number] = numbered - last_id
+    shift = F.from_json(F.lit(json.dumps(shifts)), "array<bigint>")[F.col("slice")]
+    return sliced.select(*rows.columns, (F.col("_id") + shift).cast("int").alias(name))
 
 
 def with_running_total(rows: DataFrame, keys: Sequence[str], order: str, amount: str, slice_of: Column) -> DataFrame:

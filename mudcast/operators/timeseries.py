@@ -5,8 +5,9 @@ then bounds every window, however hot the key was in the raw data.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from mudcast.functions.dates import day_range
@@ -27,6 +28,12 @@ def calendar(rows: DataFrame) -> DataFrame:
     return day_bounds(rows).select(F.explode(day_range(F.col("first_day"), F.col("last_day"))).alias("day"))
 
 
+def days_between(spark: SparkSession, first: date | None, last: date | None) -> DataFrame:
+    """The ``calendar`` of bounds that are already known."""
+    days = day_range(F.lit(first).cast("date"), F.lit(last).cast("date"))
+    return spark.range(1, numPartitions=1).select(F.explode(days).alias("day"))
+
+
 def trailing_window(keys: Sequence[str], length: int, *, by_rows: bool = False) -> WindowSpec:
     """The ``length`` calendar days that end on the row's day, or that many rows if ``by_rows``.
 

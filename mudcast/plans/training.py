@@ -46,11 +46,16 @@ def report_untrainable(store: Store, days: DataFrame) -> None:
     store.csv("reports/trails_without_model").replace(fitting.untrainable_trails(days, F.col("split") == TRAIN))
 
 
-def search_and_refit(store: Store, train: DataFrame, candidates: int) -> tuple[DataFrame, DataFrame]:
-    """Run and store the search; return it and the models refitted with each trail's chosen setting."""
+def search_and_refit(
+    store: Store, train: DataFrame, candidates: int, version: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Run and store the search; return it and the models refitted with each trail's chosen setting.
+
+    ``version`` names the train rows. A finished search of the same version and size is not run again.
+    """
     training = TrainingSet.of(train)
     results = tuning.cross_validate(training, tuning.draw_candidates(candidates))
-    search = store.table("reports/search").replace(results).read()
+    search = store.table("reports/search").replace(results, version and f"{version}-{candidates}").read()
     return search, fitting.fit_models(training, search.where("chosen"))
 
 

@@ -23,7 +23,10 @@ SESSION_CONFIG = {
 def get_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the launcher's choice stands."""
     builder = SparkSession.builder.appName("mudcast").config(map={**SESSION_CONFIG, **(config or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if spark.sparkContext.master.startswith("local") and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -90,9 +90,13 @@ class Table:
         self._load(rows, label, replaces=False)
         return True
 
-    def replace(self, rows: DataFrame) -> "Table":
-        """Make ``rows`` the whole table. The earlier rows stay in force until the write has finished."""
-        self._load(rows, None, replaces=True)
+    def replace(self, rows: DataFrame, label: str | None = None) -> "Table":
+        """Make ``rows`` the whole table, unless its newest load has this label already.
+
+        The earlier rows stay in force until the write has finished.
+        """
+        if label is None or [load.label for load in self.loads()][-1:] != [label]:
+            self._load(rows, label, replaces=True)
         return self
 
     def _load(self, rows: DataFrame, label: str | None, *, replaces: bool) -> None:
@@ -199,6 +203,10 @@ class KeyedTable(Table):
             return base
         return self._overlay(base, first_per_key(self._read(folders[1:]), self.keys, [F.desc("load")]).drop("load"))
 
+    def read_versions(self) -> DataFrame:
+        """The present rows together with some that they replaced. Unlike ``read``, this needs no join."""
+        return super().read()
+
     def read_touched(self, label: str, group: Sequence[str]) -> DataFrame:
         """All present rows of each ``group`` in which the load with this label changed a row."""
         return self.read().join(self.read_load(label).select(*group).distinct(), list(group), "left_semi")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from mudcast.defaults import FEATURES
 from mudcast.operators.features import LABELLING, LOOKBACKS, Labelling, label_with_one_station
 from mudcast.operators.status import DAY_AND_TRAIL, POSTING_ORDER, invalid_updates, valid_updates
-from mudcast.operators.timeseries import calendar
+from mudcast.operators.timeseries import days_between
 from mudcast.sources.inputs import read_input, stream_input
 from mudcast.sources.tables import KeyedTable
 from mudcast.streaming.runner import StreamJob, batch_label
@@ -35,27 +35,28 @@ def stream_daily_status(
     return table.read().select(rows.columns)
 
 
-def _relabelled(daily: DataFrame, batch_no: int, readings: DataFrame, labelling: Labelling) -> DataFrame:
+def _relabelled(daily: KeyedTable, batch_no: int, readings: DataFrame, labelling: Labelling) -> DataFrame:
     """The training rows that one batch of changes to the ``daily`` statuses adds or alters.
 
     These are the days governed by a changed status. If the batch widens the feed's span, they are also
     the new days of every trail, and the formerly first days, whose windows now reach further back.
     """
-    changed = F.col("batch_no") == batch_no
-    settled_day = F.when(~changed, F.col("day"))
-    spans = daily.agg(F.min("day"), F.max("day"), F.min(settled_day), F.max(settled_day))
-    first, last, old_first, old_last = spans.first()
+    day, changed = F.col("day"), F.col("batch_no") == batch_no
+    bounds = [bound(days) for days in (day, F.when(~changed, day), F.when(changed, day)) for bound in (F.min, F.max)]
+    first, last, old_first, old_last, first_changed, _ = daily.read_versions().agg(*bounds).first()
     earlier = old_first is not None and first < old_first
     later = old_last is not None and old_last < min(last, labelling.cutoff - timedelta(days=1))
 
-    due, affected = changed, daily
+    due = changed
     if earlier:
-        due |= F.datediff("day", F.lit(old_first)) < max(LOOKBACKS) - 1
+        due |= F.datediff(day, F.lit(old_first)) < max(LOOKBACKS) - 1
     if later:
-        due |= F.col("day") > old_last
-    if old_first is not None and not (earlier or later):
-        affected = daily.join(daily.where(changed).select("trail").distinct(), "trail", "left_semi")
-    rows = label_with_one_station(affected, readings, calendar(daily), labelling)
+        due |= day > old_last
+    if earlier or later or old_first is None:
+        statuses = daily.read()
+    else:
+        statuses = daily.read_touched(batch_label(batch_no), ["trail"]).where(day >= first_changed)
+    rows = label_with_one_station(statuses, readings, days_between(daily.spark, first, last), labelling)
     return rows.where(due).select("trail", "day", "target", *FEATURES)
 
 
@@ -75,7 +76,7 @@ def stream_training_table(
         training = job.store.keyed("training_table", DAY_AND_TRAIL, TRAINING_SCHEMA)
 
         def relabel(daily: KeyedTable, batch_no: int) -> None:
-            training.upsert(_relabelled(daily.read(), batch_no, readings, labelling), batch_label(batch_no))
+            training.upsert(_relabelled(daily, batch_no, readings, labelling), batch_label(batch_no))
 
         job.upsert("daily_status", days, DAY_AND_TRAIL, then=relabel)
     return training.read()

@@ -112,7 +112,10 @@ def stream_reply_health(
         def recount(batch: DataFrame, batch_no: int) -> None:
             label = batch_label(batch_no)
             seen.upsert(batch.distinct(), label)
-            hours.upsert(_hourly_counts(seen.read_touched(label, HOUR)), label)
+            # As a literal, the batch's earliest hour lets the scan skip the older files.
+            (earliest,) = seen.read_load(label).select(F.min("hour_start").cast("string")).first()
+            recent = F.col("hour_start") >= F.lit(earliest).cast("timestamp_ntz")
+            hours.upsert(_hourly_counts(seen.read_touched(label, HOUR).where(recent)), label)
 
         job.for_each_batch("hourly_counts", calls, recount)
     return hours.read()

@@ -69,6 +69,9 @@ def test_the_old_models_stay_until_training_has_finished(spark, awkward_dir, out
     daily.daily_run_with_retraining(spark, awkward_dir, out_dir=out_dir, candidates=3)
     assert "Only A Model" not in column(store.models.read(), "trail")
     assert outcomes(store)[:3] == ["prepare succeeded", "train failed", "train succeeded"]
+    assert len(store.table("reports/search").loads()) == 1, "the finished search is not run again"
+    daily.model_report(spark, awkward_dir, out_dir=out_dir, candidates=3)
+    assert len(store.table("reports/search").loads()) == 2, "a new training table needs a new search"
 
 
 def test_a_first_run_needs_no_history_and_logs_what_its_saved_models_predict(spark, sample_dir, out_dir, tmp_path):
