@@ -30,10 +30,10 @@ class Setting(NamedTuple):
 
     trees: int = 100
     depth: int = 3
-    min_child_weight: int = 10
+    min_child_weight: float = 10.0
     learning_rate: float = 0.05
-    l2: int = 2
-    l1: int = 1
+    l2: float = 2.0
+    l1: float = 1.0
 
 
 class Cuts(NamedTuple):

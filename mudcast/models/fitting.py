@@ -14,10 +14,7 @@ from mudcast.models.ensemble import feature_matrix
 from mudcast.operators.profiles import quantile_thresholds
 from mudcast.operators.sampling import FOLDS, class_counts, positive_weight, with_folds
 from mudcast.runtime import run_together, spread
-from mudcast.sources.inputs import MODEL_FIELDS, NODE_TYPE
-
-SETTING_TYPE = "struct<trees int, depth int, min_child_weight int, learning_rate double, l2 int, l1 int>"
-FITTED_FIELDS = f"{MODEL_FIELDS}, setting {SETTING_TYPE}"
+from mudcast.schemas import NODE_TYPE, SETTING_TYPE
 
 DEFAULT_SETTING = Setting()
 

@@ -19,7 +19,7 @@ from mudcast.models.boosting import Setting, fit_nodes
 from mudcast.models.ensemble import Ensemble, feature_matrix
 from mudcast.models.fitting import BINS, DEFAULT_SETTING, TrainingSet, model_columns, setting_column
 from mudcast.operators.sampling import class_counts
-from mudcast.sources.inputs import NODE_TYPE
+from mudcast.schemas import NODE_TYPE
 
 # The one task that boosts never gets more cells than this.
 MAX_CELLS = 2**18

@@ -8,8 +8,8 @@ from mudcast.functions.dates import leading_date
 from mudcast.functions.labels import status_label
 from mudcast.operators.columns import with_costly_column
 from mudcast.operators.ranking import first_per_key, top_per_key
-from mudcast.operators.status import DAY_AND_TRAIL, daily_status
-from mudcast.operators.timeseries import asof_join, day_span
+from mudcast.operators.status import daily_status
+from mudcast.operators.timeseries import DAY_AND_TRAIL, asof_join, day_span
 
 
 def _newest_first() -> list[Column]:

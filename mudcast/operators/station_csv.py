@@ -7,7 +7,7 @@ from mudcast.functions.dates import parse_date
 from mudcast.functions.text import csv_fields, is_plain_number
 from mudcast.operators.columns import with_costly_column
 from mudcast.operators.ranking import first_per_key
-from mudcast.sources.inputs import MEASURES
+from mudcast.schemas import MEASURES
 
 # Our columns and the header names under which the files hold them.
 HEADERS = {"station": "STATION", "station_name": "NAME", "obs_date": "DATE", **{m: m.upper() for m in MEASURES}}

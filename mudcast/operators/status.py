@@ -10,15 +10,12 @@ from mudcast.functions.dates import day_count, day_range, leading_date
 from mudcast.functions.labels import CLOSED, STATUSES, status_label
 from mudcast.operators.columns import with_costly_column
 from mudcast.operators.ranking import first_per_key, ordered_slices
-from mudcast.operators.timeseries import calendar, day_span, repeat_until_next
+from mudcast.operators.timeseries import DAY_AND_TRAIL, calendar, day_span, repeat_until_next
 from mudcast.runtime import materialise
 
 VALID = "valid"
 POSTING_ORDER = ("posted", "update_id")
 
-# Sorts compare the leading key first, and dates are cheaper to compare than names.
-DAY_AND_TRAIL = ("day", "trail")
-
 # Sketches of 2**14 registers have a standard error of 0.8%.
 SKETCH_BITS = 14
 

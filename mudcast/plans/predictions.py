@@ -98,7 +98,10 @@ def band_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_pooled_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how well the logged chances rank open above closed days over all trails, by days ahead."""
+    """Measure how well the logged chances rank open above closed days over all trails, by days ahead.
+
+    An estimate would do, but pairing predictions with outcomes costs far more than ranking them exactly.
+    """
     return pooled_auc(_outcomes(spark, data_dir), ["lead_days"])
 
 

@@ -9,8 +9,9 @@ from mudcast.operators.features import with_trailing_weather
 from mudcast.operators.profiles import time_column_spans
 from mudcast.operators.station_csv import READING_KEY, newer_readings, parse_downloads
 from mudcast.runtime import materialise, run_together
+from mudcast.schemas import MEASURES, SCHEMAS
 from mudcast.sources.downloads import DownloadFolder
-from mudcast.sources.inputs import MEASURES, SCHEMAS, read_input
+from mudcast.sources.inputs import read_input
 from mudcast.sources.store import Store
 from mudcast.sources.tables import KeyedTable
 

@@ -1,6 +1,6 @@
 """The results of the station jobs in DuckDB SQL, against which the tests compare them."""
 
-from mudcast.sources.inputs import MEASURES
+from mudcast.schemas import MEASURES
 
 _NUMBERS = ", ".join(f"fields[list_position(header, '{name.upper()}')] AS {name}" for name in MEASURES)
 

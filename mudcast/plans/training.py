@@ -86,7 +86,9 @@ def tune_trail_models(
     store, train = Store(spark, out_dir), materialise(of_split(split_days(spark, data_dir, labelling), TRAIN))
     search, models = search_and_refit(store, train, candidates)
     store.models.replace(models)
-    return search.select("trail", "candidate", "setting.*", "cv_log_loss", "chosen")
+    # The search space has whole numbers for these.
+    whole = {name: F.col(name).cast("int") for name in ("min_child_weight", "l2", "l1")}
+    return search.select("trail", "candidate", "setting.*", "cv_log_loss", "chosen").withColumns(whole)
 
 
 def _split_days_at_home(spark: SparkSession, data_dir: str, labelling: Labelling) -> DataFrame:
@@ -176,8 +178,9 @@ def feature_set_comparison(
         return scored.select("trail", F.lit(name).alias("feature_set"), "target", "chance")
 
     scored = union_all(validate(name, features) for name, features in feature_sets.items())
+    # Lists that give the same model must tie, in whichever order their losses are added up.
     losses = scored.groupBy("trail", "feature_set").agg(
-        F.count("*").alias("validation_rows"), mean_log_loss().alias("log_loss")
+        F.count("*").alias("validation_rows"), for_ranking(mean_log_loss()).alias("log_loss")
     )
     best = F.row_number().over(Window.partitionBy("trail").orderBy("log_loss", "feature_set")) == 1
     return losses.join(train_row_counts(train), "trail").select(

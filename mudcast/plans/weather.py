@@ -10,6 +10,7 @@ from mudcast.defaults import MAIN_STATION, RUN_DATE, TIME_ZONE
 from mudcast.operators import replies, stations
 from mudcast.operators.columns import union_all
 from mudcast.operators.replies import FORECAST, OBSERVED
+from mudcast.operators.timeseries import DAY_AND_TRAIL
 from mudcast.runtime import materialise, run_together
 from mudcast.sources import weather_service
 from mudcast.sources.inputs import read_input
@@ -124,7 +125,7 @@ def scoring_input_check(
 
 
 def _best_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    observed = replies.most_trusted(replies.weather_days(read_replies(spark, data_dir, [OBSERVED])), ["day", "trail"])
+    observed = replies.most_trusted(replies.weather_days(read_replies(spark, data_dir, [OBSERVED])), DAY_AND_TRAIL)
     return observed.select("trail", "day", F.col("tmax").alias("observed_tmax"), F.col("prcp").alias("observed_prcp"))
 
 
@@ -132,7 +133,7 @@ def forecast_error_by_lead(spark: SparkSession, data_dir: str, *, zone: str = TI
     """Measure the forecasts' mean absolute errors by days ahead, for weighted and for raw rain."""
     days = replies.weather_days(read_replies(spark, data_dir, [FORECAST], zone=zone))
     forecasts = replies.most_trusted(days.where(F.col("day") >= F.col("run_date")), ["day", "run_date", "trail"])
-    pairs = forecasts.join(_best_observations(spark, data_dir), ["day", "trail"])
+    pairs = forecasts.join(_best_observations(spark, data_dir), list(DAY_AND_TRAIL))
     return pairs.groupBy(F.datediff("day", "run_date").alias("lead_days")).agg(
         F.count("*").alias("pairs"),
         F.avg(F.abs(F.col("tmax") - F.col("observed_tmax"))).alias("tmax_error"),

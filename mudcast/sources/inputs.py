@@ -2,30 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mudcast.schemas import SCHEMAS
 from mudcast.sources import files
 
-MEASURES = ("awnd", "prcp", "snow", "tavg", "tmax", "tmin")
-
-NODE_TYPE = (
-    "struct<tree int, node int, feature int, threshold double, yes_node int, no_node int,"
-    " leaf double, gain double, cover double>"
-)
-MODEL_FIELDS = f"features array<string>, base_margin double, nodes array<{NODE_TYPE}>"
-
-_REQUEST_FIELDS = "reply_id bigint, trail string, latitude double, longitude double, run_date date"
-
-SCHEMAS = {
-    "trail_locations": "trail string, latitude double, longitude double, station string",
-    "status_updates": "update_id bigint, posted string, trail string, status string, note string",
-    "station_days": "station string, station_name string, obs_date date, "
-    + ", ".join(f"{measure} double" for measure in MEASURES),
-    "station_files": "file_id bigint, received_at timestamp_ntz, body string",
-    "forecast_replies": f"{_REQUEST_FIELDS}, fetched_at timestamp_ntz, payload string",
-    "summary_replies": f"{_REQUEST_FIELDS}, asked_date date, fetched_at timestamp_ntz, payload string",
-    "prediction_log": "trail string, forecast_date string, chance double, run_ts timestamp_ntz",
-    "trail_models": f"trail string, {MODEL_FIELDS}",
-}
-
 
 def has_input(spark: SparkSession, data_dir: str, table: str) -> bool:
     """Whether ``data_dir`` holds ``table``."""

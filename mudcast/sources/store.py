@@ -5,16 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mudcast.defaults import FEATURES
-from mudcast.models.fitting import FITTED_FIELDS
 from mudcast.operators.predictions import with_band
 from mudcast.runtime import new_folder
-from mudcast.sources.inputs import SCHEMAS
+from mudcast.schemas import FEATURE_FIELDS, FITTED_FIELDS, SCHEMAS
 from mudcast.sources.run_log import RunLog
 from mudcast.sources.tables import CsvTable, DatedTable, KeyedTable, Schema, Table
 
-_FEATURE_FIELDS = ", ".join(f"{name} double" for name in FEATURES)
-
 
 class PredictionLog(Table):
     """The append-only history of all predictions, stored by run date."""
@@ -33,8 +29,8 @@ class Store:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/") if root else new_folder(spark)
-        self.training = self.csv("training", f"day date, trail string, target int, {_FEATURE_FIELDS}")
-        self.scoring = self.csv("scoring", f"day date, trail string, {_FEATURE_FIELDS}")
+        self.training = self.csv("training", f"day date, trail string, target int, {FEATURE_FIELDS}")
+        self.scoring = self.csv("scoring", f"day date, trail string, {FEATURE_FIELDS}")
         self.models = self.table("models", f"trail string, {FITTED_FIELDS}")
         self.model_quality = self.table("reports/model_quality")
         self.pooled_model = self.table("pooled_model", FITTED_FIELDS)

@@ -14,15 +14,17 @@ from mudcast.operators import predictions
 from mudcast.operators.board import coming_entries
 from mudcast.operators.columns import union_all
 from mudcast.operators.metrics import mean_log_loss
-from mudcast.operators.status import DAY_AND_TRAIL, valid_updates
+from mudcast.operators.status import valid_updates
+from mudcast.operators.timeseries import DAY_AND_TRAIL
 from mudcast.plans.features import coming_days
+from mudcast.schemas import FEATURE_FIELDS
 from mudcast.sources.inputs import read_input, stream_folder, stream_input
 from mudcast.sources.store import PredictionLog, Store
 from mudcast.sources.tables import KeyedTable
 from mudcast.streaming.runner import StreamJob, batch_label
 from mudcast.streaming.status import ranked_post
 
-SCORING_FILE_SCHEMA = "trail string, day date, " + "".join(f"{name} double, " for name in FEATURES) + "run_date date"
+SCORING_FILE_SCHEMA = f"trail string, day date, {FEATURE_FIELDS}, run_date date"
 
 
 def _ranked_entry() -> Column:

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from mudcast.defaults import FEATURES
 from mudcast.operators.features import LABELLING, LOOKBACKS, Labelling, label_with_one_station
-from mudcast.operators.status import DAY_AND_TRAIL, POSTING_ORDER, invalid_updates, valid_updates
-from mudcast.operators.timeseries import days_between
+from mudcast.operators.status import POSTING_ORDER, invalid_updates, valid_updates
+from mudcast.operators.timeseries import DAY_AND_TRAIL, days_between
+from mudcast.schemas import FEATURE_FIELDS
 from mudcast.sources.inputs import read_input, stream_input
 from mudcast.sources.tables import KeyedTable
 from mudcast.streaming.runner import StreamJob, batch_label
 
-TRAINING_SCHEMA = "trail string, day date, target int, " + ", ".join(f"{name} double" for name in FEATURES)
+TRAINING_SCHEMA = f"trail string, day date, target int, {FEATURE_FIELDS}"
 
 
 def ranked_post() -> Column:

@@ -8,7 +8,7 @@ from mudcast.functions.labels import RAIN_LIMITS, RainLimits, rain_rule
 from mudcast.functions.weather import total_precipitation
 from mudcast.operators import replies
 from mudcast.operators.columns import union_all
-from mudcast.operators.status import DAY_AND_TRAIL
+from mudcast.operators.timeseries import DAY_AND_TRAIL
 from mudcast.plans.weather import REPLY_TABLES
 from mudcast.sources.inputs import stream_input
 from mudcast.streaming.runner import StreamJob, batch_label

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from mudcast.sources.inputs import SCHEMAS
+from mudcast.schemas import SCHEMAS
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:

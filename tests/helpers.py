@@ -13,8 +13,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
+from mudcast.schemas import SCHEMAS
 from mudcast.sources import files
-from mudcast.sources.inputs import SCHEMAS
 
 _TYPES = {
     "string": pa.string(),

@@ -143,3 +143,12 @@ def test_the_recalibrated_board_applies_each_trails_own_correction(spark, awkwar
     expected = (1 / (1 + np.exp(-rows.intercept - rows.slope * log_odds(rows.chance)))).fillna(rows.chance)
     np.testing.assert_allclose(rows.corrected_chance, expected)
     assert all((rows.corrected_band == "ERROR") == rows.chance.isna())
+
+
+def test_posts_from_the_ends_of_the_calendar_do_not_upset_the_training_table(spark, tmp_path):
+    updates = [(1, "0001-01-01", "A", "open", None), (2, "9999-12-31", "A", "closed", None)]
+    updates += [(3, "1500-03-01", "A", "muddy", None), (4, "2023-01-02", "B", "closed", None)]
+    readings = [("WX0000000", "MAIN", day(number), None, 0.0, 0.0, None, 50.0, None) for number in (1, 2)]
+    data_dir = deliver(tmp_path, status_updates=updates, station_days=readings)
+    assert column(features.training_table(spark, data_dir), "target", "trail", "day") == [1, 1, 0]
+    assert datasets.standardized_features(spark, data_dir).count() == 3

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from mudcast.operators import metrics, ranking, status, timeseries
 from mudcast.operators.columns import select_existing
 from mudcast.operators.features import with_trailing_weather
-from mudcast.sources.inputs import SCHEMAS
+from mudcast.schemas import SCHEMAS
 from tests.helpers import auc_by_pairs, bag, column, day
 
 KEYS_AND_DAYS = st.tuples(st.sampled_from("abc"), st.integers(1, 12).map(day))

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from mudcast.defaults import FEATURES
 from mudcast.models import pooled, tuning
 from mudcast.models.boosting import Setting, fit_nodes
-from mudcast.models.fitting import SETTING_TYPE, TrainingSet, fit_models
+from mudcast.models.fitting import TrainingSet, fit_models
 from mudcast.models.scoring import score
 from mudcast.operators.sampling import with_split
 from mudcast.plans import daily, stored_models_sql, training
 from mudcast.plans.datasets_sql import SPLIT_DAYS
 from mudcast.plans.features_sql import SCORING_TABLE, TRAINING_TABLE
 from mudcast.plans.stages import DailyRun
+from mudcast.schemas import SETTING_TYPE
 from mudcast.sources.inputs import read_input
 from mudcast.sources.store import Store
 from tests.comparison import assert_same_rows, run_sql
