@@ -17,6 +17,11 @@ def write_csv(rows: DataFrame, path: str, *, header: bool = True) -> None:
     rows.write.options(header=header, maxRecordsPerFile=ROWS_PER_FILE, **WRITE_OPTIONS).csv(path)
 
 
+def read_header(spark: SparkSession, path: str | list[str]) -> list[str]:
+    """The column names of headed CSV files. An unnamed first column is called ``_c0``."""
+    return spark.read.options(header=True, **READ_OPTIONS).csv(path).columns
+
+
 def read_csv(spark: SparkSession, path: str | list[str], schema: str | StructType | None = None) -> DataFrame:
     """Read headed CSV files of one layout, leaving out an unnamed leading index column.
 
@@ -27,7 +32,7 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: str | StructTyp
     if schema is None:
         return reader.csv(path, inferSchema=True).drop("_c0")
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    header = reader.csv(path).columns
+    header = read_header(spark, path)
     if absent := [name for name in declared.names if name not in header]:
         raise ValueError(f"The CSV files at {path} lack the columns {absent}.")
     layout = [declared[name] if name in declared.names else StructField(name, StringType()) for name in header]

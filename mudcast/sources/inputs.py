@@ -1,9 +1,13 @@
 """The input tables, each a Parquet file or folder named ``<table>.parquet``, with declared schemas."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
+from mudcast.functions.dates import parse_date
 from mudcast.schemas import SCHEMAS
 from mudcast.sources import files
+from mudcast.sources.csv_files import read_csv, read_header
 
 
 def has_input(spark: SparkSession, data_dir: str, table: str) -> bool:
@@ -16,6 +20,28 @@ def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
 
 
+def import_csv(spark: SparkSession, path: str, data_dir: str, table: str, **headers: str) -> None:
+    """Create an input table from headed CSV files; fail if it exists.
+
+    A column comes from the header given for it, or else from the one of its own name in any case. An
+    ``update_id`` that the files lack follows the order of their lines; other absent columns are null.
+    """
+    fields, present = StructType.fromDDL(SCHEMAS[table]), read_header(spark, path)
+    found = {header.lower(): header for header in present if header.lower() in fields.names} | headers
+    rows = read_csv(spark, path, StructType([StructField(header, StringType()) for header in found.values()]))
+
+    def value(field: StructField) -> Column:
+        if field.name not in found:
+            return F.monotonically_increasing_id() if field.name == "update_id" else F.lit(None)
+        if field.dataType == StringType():
+            return F.col(field.name)
+        text = F.nullif(field.name, F.lit(""))
+        return parse_date(text, strict=True) if field.dataType == DateType() else text
+
+    typed = rows.toDF(*found).select(*(value(field).cast(field.dataType).alias(field.name) for field in fields))
+    typed.write.parquet(f"{data_dir}/{table}.parquet")
+
+
 def stream_folder(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files at ``path`` as a stream, ``files_per_batch`` at a time or all that are new."""
     reader = spark.readStream.schema(schema)

@@ -6,10 +6,12 @@ from pathlib import Path
 import pytest
 
 from mudcast.__main__ import main
-from mudcast.defaults import RUN_TS
+from mudcast.defaults import FEATURES, RUN_TS
 from mudcast.plans import daily
-from mudcast.plans.daily_sql import DAILY_RUN, PREDICT_AND_LOG
+from mudcast.plans.daily_sql import DAILY_RUN, PREDICT_AND_LOG, PREPARE_DATA
+from mudcast.plans.status_sql import STATUS_INGEST
 from mudcast.plans.stored_models_sql import SCORE_FORECASTS
+from mudcast.sources.csv_files import read_header
 from mudcast.sources.inputs import read_input
 from mudcast.sources.store import Store
 from tests.comparison import assert_same_rows, run_sql
@@ -27,6 +29,18 @@ def expected_log_rows(data_dir):
     return len(run_sql("FROM prediction_log", data_dir)) + len(run_sql(SCORE_FORECASTS, data_dir))
 
 
+def test_preparing_twice_leaves_each_row_and_each_rejected_update_once(spark, awkward_dir, out_dir):
+    for _ in range(2):
+        rows = daily.prepare_data(spark, awkward_dir, out_dir=out_dir)
+    assert_same_rows(rows, run_sql(PREPARE_DATA, awkward_dir))
+    store = Store(spark, out_dir)
+    assert read_header(spark, store.training.folders()) == ["day", "trail", "target", *FEATURES]
+    assert read_header(spark, store.scoring.folders()) == ["day", "trail", *FEATURES]
+    rejected = run_sql(f"SELECT update_id, verdict FROM ({STATUS_INGEST}) WHERE verdict <> 'valid'", awkward_dir)
+    assert_same_rows(store.quarantine("status_updates").read().select("update_id", "verdict"), rejected)
+    assert 'too many "calls"' in column(store.quarantine("replies").read(), "message")
+
+
 def test_a_run_that_stops_in_every_stage_ends_like_an_unbroken_one(spark, awkward_dir, out_dir):
     for table in ("scoring", "board", "heat_cells"):
         with stopped_before_marking(table):

@@ -7,6 +7,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from mudcast.plans.features import scoring_backfill, training_table
+from mudcast.plans.features_sql import SCORING_BACKFILL
 from mudcast.plans.stations import merge_downloads, station_csv_ingest, stored_readings
 from mudcast.plans.stations_sql import STATION_UPSERT
 from mudcast.plans.status import status_ingest
@@ -14,7 +16,7 @@ from mudcast.sources import files
 from mudcast.sources.board_export import BoardExport
 from mudcast.sources.csv_files import read_csv
 from mudcast.sources.downloads import DownloadFolder
-from mudcast.sources.inputs import read_input
+from mudcast.sources.inputs import import_csv, read_input
 from mudcast.sources.store import Store
 from mudcast.sources.tables import KeyedTable
 from tests.comparison import assert_same_rows, run_sql
@@ -72,6 +74,17 @@ def test_csv_reading_skips_an_unnamed_index_and_matches_by_name(spark, tmp_path)
         read_csv(spark, str(sheet), "day date")
 
 
+def test_imported_csv_files_become_a_training_table(spark, tmp_path):
+    posts, readings, data_dir = tmp_path / "posts.csv", tmp_path / "readings.csv", str(tmp_path / "inputs")
+    posts.write_text(",date,Trail,status\n0,2023-01-01T08:00-05:00,A,closed\n1,2023-01-01T08:00-05:00,A,open\n")
+    readings.write_text('"STATION","NAME","DATE","PRCP","SNOW","TMAX"\n"WX0000000","A, B","2023-01-01","0.25","0",""\n')
+    import_csv(spark, str(posts), data_dir, "status_updates", posted="date")
+    import_csv(spark, str(readings), data_dir, "station_days", obs_date="DATE", station_name="NAME")
+    assert list(bag(training_table(spark, data_dir))) == [("A", day(1), 1, 0.25, 0.25, 0.25, 0.0)]
+    with pytest.raises(Exception, match="already exists"):
+        import_csv(spark, str(posts), data_dir, "status_updates", posted="date")
+
+
 def test_the_exported_board_has_one_sorted_column_per_listed_trail(spark, store):
     cells = [(day(2), "b", 20.5), (day(1), "b", None), (day(1), "B", 10.0), (day(1), "unlisted", 1.0)]
     sheet = BoardExport(spark, store.path("board"), ["b", "no rows", "B"])
@@ -97,6 +110,12 @@ def test_rebuilding_one_date_leaves_the_others_untouched(spark, store):
     assert table.dates()[day(1)] == first_folder
 
 
+def test_backfilling_one_run_again_keeps_all_runs(spark, store, awkward_dir):
+    scoring_backfill(spark, awkward_dir, out_dir=store.root)
+    rebuilt = scoring_backfill(spark, awkward_dir, out_dir=store.root, run_dates=[day(119)])
+    assert_same_rows(rebuilt, run_sql(SCORING_BACKFILL, awkward_dir))
+
+
 def test_a_snapshot_is_built_once_and_only_if_whole_and_not_empty(spark, store):
     table = store.dated("snapshots", "value string, run_date date")
 
