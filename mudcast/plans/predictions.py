@@ -1,4 +1,7 @@
-"""Jobs on the prediction log: the current board, and how the past predictions fared."""
+"""Jobs on the prediction log: the current board, and how the past predictions fared.
+
+The log is the one stored under ``out_dir`` if there is one, and else the one among the inputs.
+"""
 
 from collections.abc import Sequence
 from datetime import date, timedelta
@@ -16,28 +19,28 @@ from mudcast.operators.replies import FORECAST_DAYS
 from mudcast.plans.status import read_valid_updates
 from mudcast.runtime import materialise, run_together
 from mudcast.sources.board_export import BoardExport
-from mudcast.sources.inputs import read_input
 from mudcast.sources.store import Store
 
 
-def _log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, "prediction_log")
+def _log(spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
+    return Store(spark, out_dir).current_log(data_dir)
 
 
-def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return predictions.with_outcomes(predictions.readable(_log(spark, data_dir)), read_valid_updates(spark, data_dir))
+def _outcomes(spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
+    entries = predictions.readable(_log(spark, data_dir, out_dir))
+    return predictions.with_outcomes(entries, read_valid_updates(spark, data_dir))
 
 
-def latest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_predictions(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Keep the newest logged prediction for each trail and day, with its confidence band."""
-    return predictions.latest(predictions.readable(_log(spark, data_dir)))
+    return predictions.latest(predictions.readable(_log(spark, data_dir, out_dir)))
 
 
 def blended_predictions(
-    spark: SparkSession, data_dir: str, *, first_day: date = BOARD_DATE, runs: int = 2
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, first_day: date = BOARD_DATE, runs: int = 2
 ) -> DataFrame:
     """Steady the board by averaging the newest runs for each trail and coming day."""
-    return predictions.blend(board.coming_entries(_log(spark, data_dir), first_day), runs)
+    return predictions.blend(board.coming_entries(_log(spark, data_dir, out_dir), first_day), runs)
 
 
 def board_wide(
@@ -53,7 +56,7 @@ def board_wide(
     ``exported_trails`` are also written as a spreadsheet with one column each, which is read back
     and checked cell by cell.
     """
-    current = board.current_board(_log(spark, data_dir), first_day).select("day", "trail", "percent")
+    current = board.current_board(_log(spark, data_dir, out_dir), first_day).select("day", "trail", "percent")
     cells = materialise(current.where(F.col("day") < first_day + timedelta(days=FORECAST_DAYS)))
 
     def export() -> None:
@@ -67,53 +70,54 @@ def board_wide(
 
 
 def best_trails_per_day(
-    spark: SparkSession, data_dir: str, *, first_day: date = BOARD_DATE, count: int = 15
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, first_day: date = BOARD_DATE, count: int = 15
 ) -> DataFrame:
     """List for each coming day the trails most likely to be open."""
-    known = predictions.latest(board.coming_entries(_log(spark, data_dir), first_day)).dropna(subset="chance")
+    known = predictions.latest(board.coming_entries(_log(spark, data_dir, out_dir), first_day)).dropna(subset="chance")
     best = top_per_key(known, ["day"], [F.desc("chance"), "trail"], count)
     return best.select("day", "place", "trail", "chance", "band")
 
 
-def prediction_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def prediction_revisions(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Show how the prediction for each trail and day moved from run to run."""
-    return predictions.revisions(predictions.readable(_log(spark, data_dir)))
+    return predictions.revisions(predictions.readable(_log(spark, data_dir, out_dir)))
 
 
-def backtest_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
+def backtest_by_lead(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Score the logged predictions against what stewards later posted, per trail and days ahead."""
     right = (F.col("chance") >= 0.5) == (F.col("target") == 1)
-    pairs = _outcomes(spark, data_dir)
+    pairs = _outcomes(spark, data_dir, out_dir)
     return pairs.groupBy("trail", "lead_days").agg(
         F.count("*").alias("pairs"), mean_log_loss().alias("log_loss"), F.avg(right.cast("int")).alias("accuracy")
     )
 
 
-def band_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+def band_calibration(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Check whether the published bands hold: how often trails were really open in each, by days ahead."""
-    pairs = predictions.with_band(_outcomes(spark, data_dir))
+    pairs = predictions.with_band(_outcomes(spark, data_dir, out_dir))
     return pairs.groupBy("lead_days", "band").agg(
         F.count("*").alias("pairs"), F.avg("chance").alias("mean_chance"), F.avg("target").alias("open_share")
     )
 
 
-def approx_pooled_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_pooled_auc(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Measure how well the logged chances rank open above closed days over all trails, by days ahead.
 
     An estimate would do, but pairing predictions with outcomes costs far more than ranking them exactly.
     """
-    return pooled_auc(_outcomes(spark, data_dir), ["lead_days"])
+    return pooled_auc(_outcomes(spark, data_dir, out_dir), ["lead_days"])
 
 
 def chance_recalibration(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Fit and store a correction per trail that turns its class-weighted chances into honest probabilities."""
-    return Store(spark, out_dir).table("corrections").replace(fit_corrections(_outcomes(spark, data_dir))).read()
+    corrections = fit_corrections(_outcomes(spark, data_dir, out_dir))
+    return Store(spark, out_dir).table("corrections").replace(corrections).read()
 
 
 def recalibrated_board(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, first_day: date = BOARD_DATE
 ) -> DataFrame:
     """Show each current prediction beside the chance and band that its trail's correction gives it."""
-    current = predictions.latest(board.coming_entries(_log(spark, data_dir), first_day)).drop("run_ts")
+    current = predictions.latest(board.coming_entries(_log(spark, data_dir, out_dir), first_day)).drop("run_ts")
     corrected = with_corrected_chance(current, chance_recalibration(spark, data_dir, out_dir=out_dir))
     return corrected.withColumn("corrected_band", confidence_band(F.col("corrected_chance")))

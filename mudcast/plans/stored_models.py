@@ -1,4 +1,7 @@
-"""Jobs that apply, grade and explain the stored models, without retraining."""
+"""Jobs that apply, grade and explain the existing models, without retraining.
+
+These are the models stored under ``out_dir`` if there are any, and else those among the inputs.
+"""
 
 from datetime import date
 
@@ -21,16 +24,8 @@ from mudcast.sources.inputs import read_input
 from mudcast.sources.store import Store
 
 
-def _models(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, "trail_models")
-
-
-def _scored_days(spark: SparkSession, data_dir: str, labelling: Labelling, *splits: str) -> DataFrame:
-    return scoring.score(of_split(split_days(spark, data_dir, labelling), *splits), _models(spark, data_dir))
-
-
-def _train_attributions(spark: SparkSession, data_dir: str, labelling: Labelling) -> DataFrame:
-    return scoring.attributions(of_split(split_days(spark, data_dir, labelling), TRAIN), _models(spark, data_dir))
+def _days(spark: SparkSession, data_dir: str, labelling: Labelling, *splits: str) -> DataFrame:
+    return of_split(split_days(spark, data_dir, labelling), *splits)
 
 
 def _scoring_rows(spark: SparkSession, data_dir: str, run_date: date) -> DataFrame:
@@ -38,9 +33,9 @@ def _scoring_rows(spark: SparkSession, data_dir: str, run_date: date) -> DataFra
 
 
 def model_store_reload(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Save the models to the store, load them again from storage alone, and describe each."""
+    """Save the input models to the store, load them again from storage alone, and describe each."""
     store = Store(spark, out_dir)
-    store.models.replace(_models(spark, data_dir))
+    store.models.replace(read_input(spark, data_dir, "trail_models"))
     return inspection.describe(Store(spark, store.root).models.read())
 
 
@@ -48,25 +43,35 @@ def score_forecasts(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Give each trail's coming days a chance and a band, and report the trails that lack a usable model."""
-    rows, models = materialise(_scoring_rows(spark, data_dir, run_date)), _models(spark, data_dir)
-    Store(spark, out_dir).csv("reports/skipped_trails").replace(scoring.skipped_trails(rows, models))
+    store = Store(spark, out_dir)
+    rows, models = materialise(_scoring_rows(spark, data_dir, run_date)), store.current_models(data_dir)
+    store.csv("reports/skipped_trails").replace(scoring.skipped_trails(rows, models))
     return with_band(scoring.score(rows, models).select("trail", "day", "chance"))
 
 
-def forecast_reasons(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
+def forecast_reasons(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, run_date: date = RUN_DATE
+) -> DataFrame:
     """Tell for each of the run's predictions which feature moved it most, in log-odds towards open."""
-    explained = scoring.explain(_scoring_rows(spark, data_dir, run_date), _models(spark, data_dir))
+    models = Store(spark, out_dir).current_models(data_dir)
+    explained = scoring.explain(_scoring_rows(spark, data_dir, run_date), models)
     return explained.withColumn("reason", scoring.strongest_reason()).select("trail", "day", "chance", "reason.*")
 
 
 def model_coverage(
-    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, labelling: Labelling = LABELLING
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    run_date: date = RUN_DATE,
+    labelling: Labelling = LABELLING,
 ) -> DataFrame:
     """Match trails with models: which can be scored, which lack a model, and which models are never tested."""
     coming = _scoring_rows(spark, data_dir, run_date).groupBy("trail").agg(F.count("*").alias("scoring_rows"))
     days = with_split(unlabelled_days(spark, data_dir, labelling))
     past = days.groupBy("trail").agg(F.count_if(F.col("split") == TEST).alias("test_rows"))
-    trails = past.join(coming, "trail", "full").join(scoring.model_needs(_models(spark, data_dir)), "trail", "full")
+    needs = scoring.model_needs(Store(spark, out_dir).current_models(data_dir))
+    trails = past.join(coming, "trail", "full").join(needs, "trail", "full")
     verdict = F.when(F.col("scoring_rows") == 0, "no_scoring_rows").otherwise("scored")
     return trails.fillna(0).select(
         "trail",
@@ -77,18 +82,19 @@ def model_coverage(
     )
 
 
-def missing_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_features(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """List the features that each model expects but the scoring table does not offer."""
-    return inspection.unmet_features(_models(spark, data_dir), ["trail", "day", *FEATURES])
+    return inspection.unmet_features(Store(spark, out_dir).current_models(data_dir), ["trail", "day", *FEATURES])
 
 
 def validation_log_loss(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, labelling: Labelling = LABELLING
 ) -> DataFrame:
     """Store each model's log loss on its trail's validation rows, and return it with its grade and chart colour."""
-    scored = _scored_days(spark, data_dir, labelling, VALIDATION)
+    store = Store(spark, out_dir)
+    scored = scoring.score(_days(spark, data_dir, labelling, VALIDATION), store.current_models(data_dir))
     losses = scored.groupBy("trail").agg(F.count("*").alias("validation_rows"), mean_log_loss().alias("log_loss"))
-    stored = Store(spark, out_dir).csv("reports/validation_log_loss").replace(losses).read()
+    stored = store.csv("reports/validation_log_loss").replace(losses).read()
     graded = stored.withColumns({"rounded_loss": rounded_loss(F.col("log_loss")), "grade": grade(F.col("log_loss"))})
     return graded.withColumn("colour", grade_colour(F.col("grade")))
 
@@ -97,24 +103,32 @@ def holdout_auc(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, labelling: Labelling = LABELLING
 ) -> DataFrame:
     """Compute each model's exact ROC AUC on its trail's test rows, and report the usable models that have none."""
-    quality = model_quality(_scored_days(spark, data_dir, labelling, TEST))
+    store = Store(spark, out_dir)
+    models = store.current_models(data_dir)
+    quality = model_quality(scoring.score(_days(spark, data_dir, labelling, TEST), models))
     tested = materialise(quality.select("trail", "positives", "negatives", "auc"))
-    untested = _models(spark, data_dir).where(scoring.is_usable()).select("trail").join(tested, "trail", "left_anti")
-    Store(spark, out_dir).csv("reports/models_without_test_rows").replace(untested)
+    untested = models.where(scoring.is_usable()).select("trail").join(tested, "trail", "left_anti")
+    store.csv("reports/models_without_test_rows").replace(untested)
     return tested
 
 
-def model_scorecard(spark: SparkSession, data_dir: str, *, labelling: Labelling = LABELLING) -> DataFrame:
+def model_scorecard(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, labelling: Labelling = LABELLING
+) -> DataFrame:
     """Rank the models from worst to best by validation loss, with their grade and test AUC."""
-    graded = validation_and_test(_scored_days(spark, data_dir, labelling, VALIDATION, TEST))
+    models = Store(spark, out_dir).current_models(data_dir)
+    graded = validation_and_test(scoring.score(_days(spark, data_dir, labelling, VALIDATION, TEST), models))
     complete = graded.dropna(subset=["validation_rows", "test_rows"])
     cards = complete.select("trail", rounded_loss(F.col("log_loss")).alias("rounded_loss"), "grade", "auc")
     return number_rows(materialise(cards), [F.desc("rounded_loss"), "trail"], "place")
 
 
-def boosting_curve(spark: SparkSession, data_dir: str, *, labelling: Labelling = LABELLING) -> DataFrame:
+def boosting_curve(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, labelling: Labelling = LABELLING
+) -> DataFrame:
     """Trace each model's validation loss tree by tree, and mark where boosting should have stopped."""
-    curves = scoring.loss_curves(of_split(split_days(spark, data_dir, labelling), VALIDATION), _models(spark, data_dir))
+    models = Store(spark, out_dir).current_models(data_dir)
+    curves = scoring.loss_curves(_days(spark, data_dir, labelling, VALIDATION), models)
     ranked = F.transform("losses", for_ranking)
     with_best = curves.withColumn("best_trees", F.array_position(ranked, F.array_min(ranked)) - 1)
     points = with_best.select("trail", "best_trees", F.posexplode("losses").alias("trees", "log_loss"))
@@ -123,18 +137,23 @@ def boosting_curve(spark: SparkSession, data_dir: str, *, labelling: Labelling =
 
 def feature_importance(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Store and return each model's features ranked by their mean split gain."""
-    importances = inspection.importances(_models(spark, data_dir))
-    return Store(spark, out_dir).csv("reports/feature_importance").replace(importances).read()
+    store = Store(spark, out_dir)
+    importances = inspection.importances(store.current_models(data_dir))
+    return store.csv("reports/feature_importance").replace(importances).read()
 
 
 def training_attributions(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, labelling: Labelling = LABELLING
 ) -> DataFrame:
     """Store and return each feature's Shapley contribution to the log-odds of every train row."""
-    rows = _train_attributions(spark, data_dir, labelling)
-    return Store(spark, out_dir).table("reports/attributions").replace(rows).read()
+    store = Store(spark, out_dir)
+    rows = scoring.attributions(_days(spark, data_dir, labelling, TRAIN), store.current_models(data_dir))
+    return store.table("reports/attributions").replace(rows).read()
 
 
-def attribution_summary(spark: SparkSession, data_dir: str, *, labelling: Labelling = LABELLING) -> DataFrame:
+def attribution_summary(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, labelling: Labelling = LABELLING
+) -> DataFrame:
     """Rank each trail's features by their mean absolute attribution, with its range."""
-    return scoring.summarise_attributions(_train_attributions(spark, data_dir, labelling))
+    models = Store(spark, out_dir).current_models(data_dir)
+    return scoring.summarise_attributions(scoring.attributions(_days(spark, data_dir, labelling, TRAIN), models))

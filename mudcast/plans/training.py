@@ -21,7 +21,6 @@ from mudcast.operators.sampling import TEST, TRAIN, VALIDATION, of_split, with_s
 from mudcast.plans.datasets import split_days
 from mudcast.plans.features import coming_days, labelled_days, labelled_days_at_home
 from mudcast.runtime import materialise, run_together
-from mudcast.sources.inputs import read_input
 from mudcast.sources.store import Store
 
 # The lists of model inputs that can be compared.
@@ -130,7 +129,7 @@ def score_with_fallback(
     if not store.pooled_model.exists():
         _store_pooled(store, materialise(of_split(_split_days_at_home(spark, data_dir, labelling), TRAIN)))
     rows = materialise(coming_days(spark, data_dir, [run_date]).select("trail", "day", *FEATURES))
-    models = read_input(spark, data_dir, "trail_models")
+    models = store.current_models(data_dir)
     others = rows.join(models.where(is_usable()), "trail", "left_anti")
     scored = {"own": score(rows, models), "pooled": pooled.score_pooled(others, store.pooled_model.read())}
     parts = (part.select("trail", "day", F.lit(name).alias("model"), "chance") for name, part in scored.items())

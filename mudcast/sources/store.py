@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from mudcast.operators.predictions import with_band
 from mudcast.runtime import new_folder
 from mudcast.schemas import FEATURE_FIELDS, FITTED_FIELDS, SCHEMAS
+from mudcast.sources.inputs import read_input
 from mudcast.sources.run_log import RunLog
 from mudcast.sources.tables import CsvTable, DatedTable, KeyedTable, Schema, Table
 
@@ -39,6 +40,15 @@ class Store:
         self.cells = self.table("published/heat_cells")
         self.run_log = RunLog(spark, self.path("run_log"))
 
+    def current_models(self, data_dir: str) -> DataFrame:
+        """The stored models or, until there are any, those among the inputs."""
+        return self.models.read() if self.models.exists() else read_input(self.spark, data_dir, "trail_models")
+
+    def current_log(self, data_dir: str) -> DataFrame:
+        """The stored prediction log or, until there is one, that among the inputs."""
+        log = self.prediction_log
+        return log.read() if log.exists() else read_input(self.spark, data_dir, "prediction_log")
+
     def path(self, name: str) -> str:
         """The location of ``name`` in the store."""
         return f"{self.root}/{name}"

@@ -18,7 +18,7 @@ from mudcast.operators.status import valid_updates
 from mudcast.operators.timeseries import DAY_AND_TRAIL
 from mudcast.plans.features import coming_days
 from mudcast.schemas import FEATURE_FIELDS
-from mudcast.sources.inputs import read_input, stream_folder, stream_input
+from mudcast.sources.inputs import stream_folder, stream_input
 from mudcast.sources.store import PredictionLog, Store
 from mudcast.sources.tables import KeyedTable
 from mudcast.streaming.runner import StreamJob, batch_label
@@ -70,7 +70,7 @@ def stream_scoring(
     store = Store(spark, out_dir)
     history = store.dated("scoring_history", SCORING_FILE_SCHEMA)
     history.snapshot(coming_days(spark, data_dir, None).select("run_date", "trail", "day", *FEATURES))
-    models = read_input(spark, data_dir, "trail_models")
+    models = store.current_models(data_dir)
     log = score_arrivals(models, history.path, out_dir=store.root, files_per_batch=files_per_batch)
     day = F.col("forecast_date").cast("date").alias("day")
     return log.read().select("run_date", "trail", day, "run_ts", "chance", "band")

@@ -7,7 +7,7 @@ import pytest
 
 from mudcast.__main__ import main
 from mudcast.defaults import FEATURES, RUN_TS
-from mudcast.plans import daily
+from mudcast.plans import daily, predictions, stored_models
 from mudcast.plans.daily_sql import DAILY_RUN, PREDICT_AND_LOG, PREPARE_DATA
 from mudcast.plans.status_sql import STATUS_INGEST
 from mudcast.plans.stored_models_sql import SCORE_FORECASTS
@@ -15,7 +15,7 @@ from mudcast.sources.csv_files import read_header
 from mudcast.sources.inputs import read_input
 from mudcast.sources.store import Store
 from tests.comparison import assert_same_rows, run_sql
-from tests.helpers import column, deliver, stopped_before_marking
+from tests.helpers import bag, column, deliver, stopped_before_marking
 
 RAW_INPUTS = ("status_updates", "station_days", "forecast_replies", "summary_replies")
 
@@ -97,6 +97,8 @@ def test_a_first_run_needs_no_history_and_logs_what_its_saved_models_predict(spa
     assert_same_rows(logged.drop("run_ts"), run_sql(SCORE_FORECASTS, data_dir))
     assert set(column(logged, "run_ts")) == {RUN_TS}
     assert logged.join(store.scoring.read(), ["trail", "day"]).corr("chance", "prcp_3d") < 0
+    assert bag(stored_models.score_forecasts(spark, data_dir, out_dir=out_dir)) == bag(logged.drop("run_ts"))
+    assert bag(predictions.latest_predictions(spark, data_dir, out_dir=out_dir)) == bag(logged)
 
 
 def test_the_command_line_runs_the_stages_one_by_one(spark, awkward_dir, out_dir, capsys):
