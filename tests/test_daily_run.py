@@ -9,6 +9,7 @@ from mudcast.__main__ import main
 from mudcast.defaults import FEATURES, RUN_TS
 from mudcast.plans import daily, predictions, stored_models
 from mudcast.plans.daily_sql import DAILY_RUN, PREDICT_AND_LOG, PREPARE_DATA
+from mudcast.plans.stages import DailyRun
 from mudcast.plans.status_sql import STATUS_INGEST
 from mudcast.plans.stored_models_sql import SCORE_FORECASTS
 from mudcast.sources.csv_files import read_header
@@ -56,6 +57,20 @@ def test_a_run_that_stops_in_every_stage_ends_like_an_unbroken_one(spark, awkwar
     assert sorted(Path(out_dir).rglob("*")) == written
 
 
+def test_a_run_that_stops_between_stages_leaves_the_same_folders_and_entries(spark, awkward_dir, tmp_path):
+    unbroken, resumed = (DailyRun(Store(spark, str(tmp_path / name)), awkward_dir) for name in ("unbroken", "resumed"))
+    unbroken.resume()
+    resumed.run_stage("prepare")
+    resumed.run_stage("predict")
+    resumed.resume()
+
+    def layout(run):
+        root = Path(run.store.root)
+        return {path.relative_to(root) for path in root.rglob("*") if "part-" not in path.name}
+
+    assert layout(resumed) == layout(unbroken)
+
+
 def test_a_repeated_prediction_is_logged_once_and_a_later_one_again(spark, awkward_dir, out_dir):
     store = Store(spark, out_dir)
     for _ in range(2):
