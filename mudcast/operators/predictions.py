@@ -1,13 +1,13 @@
 """The prediction log: stamping new entries, choosing among runs, and pairing entries with what happened."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mudcast.functions.bands import confidence_band, known_chance, percent
 from mudcast.functions.dates import leading_date
 from mudcast.functions.labels import status_label
 from mudcast.operators.columns import with_costly_column
-from mudcast.operators.ranking import first_per_key, top_per_key
+from mudcast.operators.ranking import first_per_key, summarise_sequences, top_per_key
 from mudcast.operators.status import daily_status
 from mudcast.operators.timeseries import DAY_AND_TRAIL, asof_join, day_span
 
@@ -52,19 +52,16 @@ def blend(entries: DataFrame, runs: int) -> DataFrame:
 
 
 def revisions(entries: DataFrame) -> DataFrame:
-    """Per trail and day, how its known chance moved from run to run.
-
-    Entries are first reduced to one per stamp, so the clock bounds each window, not the number of rows.
-    """
+    """Per trail and day, how its known chance moved from run to run."""
     runs = _one_per_run(entries.where(F.col("chance").isNotNull()))
-    chance, before = F.col("chance"), F.col("before")
-    steps = runs.withColumn("before", F.lag("chance").over(Window.partitionBy(*DAY_AND_TRAIL).orderBy("run_ts")))
-    return steps.groupBy("trail", "day").agg(
-        F.count("*").alias("runs"),
-        F.min_by("chance", "run_ts").alias("first_chance"),
-        F.max_by("chance", "run_ts").alias("last_chance"),
-        F.max(F.abs(chance - before)).alias("largest_step"),
-        F.count_if(before.isNotNull() & (confidence_band(chance) != confidence_band(before))).alias("band_changes"),
+    return summarise_sequences(runs, DAY_AND_TRAIL, ["run_ts"], "chance", kind_of=confidence_band).select(
+        "trail",
+        "day",
+        F.col("count").alias("runs"),
+        F.col("first").alias("first_chance"),
+        F.col("last").alias("last_chance"),
+        "largest_step",
+        F.col("changes").alias("band_changes"),
     )
 
 

@@ -1,7 +1,7 @@
 """Work that depends on an order, done without sending a large group to one task."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,6 +34,31 @@ def ordered_slices(rows: DataFrame, order: Order) -> DataFrame:
     return rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id())
 
 
+def summarise_sequences(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, kind_of: Callable[[Column], Column]
+) -> DataFrame:
+    """Summarise each key's numbers ``value`` in the given order, however many there are.
+
+    Gives their ``count``, the ``first`` and ``last``, the ``largest_step`` between neighbours, and how
+    often ``kind_of`` the value ``changes``. Rows merge into slices by the same rule as slices into keys.
+    """
+
+    def merge(parts: DataFrame, group: Sequence[str], by: Sequence[str]) -> DataFrame:
+        sequence, first, before = Window.partitionBy(*group).orderBy(*by), F.col("first"), F.col("before")
+        placed = parts.withColumns({"before": F.lag("last").over(sequence), "place": F.row_number().over(sequence)})
+        return placed.groupBy(*group).agg(
+            F.sum("count").alias("count"),
+            F.min_by("first", "place").alias("first"),
+            F.max_by("last", "place").alias("last"),
+            F.max(F.greatest("largest_step", F.abs(first - before))).alias("largest_step"),
+            (F.sum("changes") + F.count_if(before.isNotNull() & (kind_of(first) != kind_of(before)))).alias("changes"),
+        )
+
+    alone = {"count": 1, "first": F.col(value), "last": F.col(value), "largest_step": None, "changes": 0}
+    singles = ordered_slices(rows, [*keys, *order]).withColumns({name: F.lit(start) for name, start in alone.items()})
+    return merge(merge(singles, [*keys, "slice"], order), keys, ["slice"])
+
+
 def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     """Number all rows from 1. Each slice counts its own rows and adds the size of the slices before it."""
     sliced = materialise(

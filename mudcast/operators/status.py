@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from mudcast.functions.dates import day_count, day_range, leading_date
 from mudcast.functions.labels import CLOSED, STATUSES, status_label
 from mudcast.operators.columns import with_costly_column
-from mudcast.operators.ranking import first_per_key, ordered_slices
+from mudcast.operators.ranking import first_per_key, summarise_sequences
 from mudcast.operators.timeseries import DAY_AND_TRAIL, calendar, day_span, repeat_until_next
 from mudcast.runtime import materialise
 
@@ -103,36 +103,15 @@ def newest_values(dated: DataFrame, *columns: str) -> DataFrame:
 
 
 def status_changes(valid: DataFrame) -> DataFrame:
-    """Per trail and day, its first and last status and its numbers of ``updates`` and ``changes``.
-
-    An automatic feed can post any number of times in a day. So the posts are cut into even slices,
-    and a change across a cut is counted when the slices' summaries are stitched together.
-    """
-    # As numbers, the statuses can be aggregated by hashing; as text they would need further sorts.
+    """Per trail and day, its first and last status and its numbers of ``updates`` and ``changes``."""
     names = F.lit(list(STATUSES))
     coded = valid.withColumn("status", F.array_position(names, F.col("status")).cast("int"))
-    sliced = ordered_slices(coded, [*DAY_AND_TRAIL, *POSTING_ORDER])
-    posts = Window.partitionBy(*DAY_AND_TRAIL, "slice").orderBy(*POSTING_ORDER)
-    pieces = (
-        sliced.withColumns({"before": F.lag("status").over(posts), "post_no": F.row_number().over(posts)})
-        .groupBy(*DAY_AND_TRAIL, "slice")
-        .agg(
-            F.min_by("status", "post_no").alias("first"),
-            F.max_by("status", "post_no").alias("last"),
-            F.count("*").alias("updates"),
-            F.count_if(F.col("status") != F.col("before")).alias("changes"),
-        )
-    )
-    slices = Window.partitionBy(*DAY_AND_TRAIL).orderBy("slice")
-    return (
-        pieces.withColumn("before", F.lag("last").over(slices))
-        .groupBy(*DAY_AND_TRAIL)
-        .agg(
-            F.element_at(names, F.min_by("first", "slice")).alias("first_status"),
-            F.element_at(names, F.max_by("last", "slice")).alias("last_status"),
-            F.sum("updates").alias("updates"),
-            (F.sum("changes") + F.count_if(F.col("first") != F.col("before"))).alias("changes"),
-        )
+    return summarise_sequences(coded, DAY_AND_TRAIL, POSTING_ORDER, "status", kind_of=lambda code: code).select(
+        *DAY_AND_TRAIL,
+        F.element_at(names, F.col("first")).alias("first_status"),
+        F.element_at(names, F.col("last")).alias("last_status"),
+        F.col("count").alias("updates"),
+        "changes",
     )
 
 

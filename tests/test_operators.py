@@ -1,6 +1,7 @@
 """The general operators, against plain Python and hand-worked series."""
 
 from collections import Counter
+from datetime import datetime
 from itertools import groupby
 
 import numpy as np
@@ -9,7 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from mudcast.operators import metrics, ranking, status, timeseries
+from mudcast.operators import metrics, predictions, ranking, status, timeseries
 from mudcast.operators.columns import select_existing
 from mudcast.operators.features import with_trailing_weather
 from mudcast.schemas import SCHEMAS
@@ -84,6 +85,14 @@ class TestAcrossSlices:
         changes = len(list(groupby(statuses))) - 1
         assert list(bag(status.status_changes(valid))) == [(day(1), "Hot", statuses[0], statuses[-1], 3000, changes)]
 
+    def test_revisions_are_followed_across_cuts(self, spark):
+        chances = np.random.default_rng(9).random(16).round(3)
+        entries = [("Hot", day(1), datetime(2023, 1, 1, hour), chance) for hour, chance in enumerate(chances.tolist())]
+        rows = spark.createDataFrame(entries, "trail string, day date, run_ts timestamp_ntz, chance double")
+        band_changes = np.count_nonzero(np.diff(np.digitize(chances, [0.1, 0.25, 0.5, 0.75, 0.9])))
+        expected = ("Hot", day(1), 16, chances[0], chances[-1], np.abs(np.diff(chances)).max(), band_changes)
+        assert list(bag(predictions.revisions(rows))) == [expected]
+
     def test_pooled_auc_is_exact_for_crowded_and_tied_chances(self, spark):
         random = np.random.default_rng(2)
         target = random.integers(0, 2, 2000)
