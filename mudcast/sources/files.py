@@ -44,3 +44,16 @@ def create(spark: SparkSession, path: str, text: str = "") -> None:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file that this run wrote its final name."""
+    system, location = _locate(spark, path)
+    if not system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"Cannot rename {path} to {new_path}")
+
+
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Have a scratch folder that this run made removed when the application ends."""
+    system, location = _locate(spark, path)
+    system.deleteOnExit(location)
