@@ -24,6 +24,7 @@ from mudcast.llm.frames import (
     or_empty,
     small_batches,
     stored,
+    with_findings,
     with_results,
 )
 from mudcast.llm.words import ALPHANUMERIC, Words
@@ -132,7 +133,7 @@ def find_contamination(
     lengths = scanned.select(*KEY, "n_words").dropDuplicates(KEY)
     findings = lengths.join(merged_spans(hits), KEY, "left").join(items, KEY, "left")
     return with_results(
-        rows.join(findings.hint("shuffle_hash"), KEY),
+        with_findings(docs, findings, id_col, text_col),
         "n_words",
         spans=or_empty("spans"),
         n_hit=covered(or_empty("spans")),

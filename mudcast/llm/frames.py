@@ -33,18 +33,34 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def as_text(value: Column) -> Column:
+    """``value`` as a string, with null as the empty one."""
+    return F.coalesce(value.cast("string"), F.lit(""))
+
+
 def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """The documents as ``doc``, ``version`` and ``text``, none of them null, with the input ``row`` nested.
 
     ``version`` tells apart different texts that share an id.
     """
-    doc = F.coalesce(F.col(quoted(id_col)).cast("long"), F.lit(NO_ID))
-    text = F.coalesce(F.col(quoted(text_col)).cast("string"), F.lit(""))
+    doc, text = F.coalesce(F.col(quoted(id_col)).cast("long"), F.lit(NO_ID)), as_text(F.col(quoted(text_col)))
     return docs.select(
         doc.alias("doc"), F.xxhash64(doc, text).alias("version"), text.alias("text"), F.struct("*").alias("row")
     )
 
 
+def with_findings(docs: DataFrame, findings: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """The keyed documents with the columns of ``findings``, which has at most one row per key.
+
+    The documents' columns cross the shuffle side by side and once each, so Spark drops those that nobody uses.
+    """
+    inputs = {f"input_{number}": name for number, name in enumerate(docs.columns)}
+    flat = keyed(docs, id_col, text_col).select(*KEY, "row.*").toDF(*KEY, *inputs)
+    row = F.struct(*(F.col(alias).alias(name) for alias, name in inputs.items()))
+    joined = flat.join(findings.hint("shuffle_hash"), KEY, "left")
+    return joined.select(*findings.columns, as_text(row[text_col]).alias("text"), row.alias("row"))
+
+
 def with_results(rows: DataFrame, /, *names: str, **values: Column) -> DataFrame:
     """Unnest the input ``row`` and add result columns, which replace its columns of the same names."""
     taken = {name.lower() for name in (*names, *values)}
@@ -104,6 +120,19 @@ def small_batches(batches: Iterable[pa.RecordBatch], column: str = "text") -> It
             yield batch[part]
 
 
+def large_batches(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """Join batches until they have at least so many ``rows``, for kernels that combine what they see together."""
+    waiting, count = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        count += len(batch)
+        if count >= rows:
+            yield pa.concat_batches(waiting)
+            waiting, count = [], 0
+    if count:
+        yield pa.concat_batches(waiting)
+
+
 def map_tasks(rows: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], ddl: str) -> DataFrame:
     """Run ``task`` over the batches of each partition; it yields columns by name."""
     schema = arrow_schema(ddl)

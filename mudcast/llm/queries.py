@@ -2,21 +2,28 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mudcast.llm import warc
 from mudcast.llm.decontamination import find_contamination
 from mudcast.llm.frames import read_table, stored
+from mudcast.llm.html_templates import extract_main_text
+from mudcast.llm.masked_lm import fit_masked_model, pseudo_likelihood
+from mudcast.llm.near_duplicates import group_near_duplicates
 from mudcast.llm.packing import pack
 from mudcast.llm.search import quantise, top_inner_products
+from mudcast.llm.substrings import remove_earlier_passages
+from mudcast.llm.suffix_array import remove_repeated_bytes
 from mudcast.llm.tokenization import token_pieces
+from mudcast.llm.toxicity import fit_toxicity, score_toxicity
 from mudcast.runtime import new_folder
 from mudcast.sources import files
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 SEQUENCE_TOKENS = 4096
+TOXIC_FROM = 0.3
 
 
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -72,3 +79,53 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
 def packed_sequences(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """All documents packed into sequences of 4,096 tokens, one row per piece."""
     return pack_documents(read_table(spark, sf_dir, "documents"), tokenizer_dir)
+
+
+def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, what is left once every 200-byte string that occurs twice in the corpus is cut out."""
+    return remove_repeated_bytes(read_table(spark, sf_dir, "documents"), length=200).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, what is left once every 13 words that an earlier document also has are cut out."""
+    single_spaced = F.trim(F.regexp_replace("text", r"[ \t-\r]{2,}|[\t-\r]", " "))
+    return remove_earlier_passages(read_table(spark, sf_dir, "documents"), length=13).select(
+        "doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256")
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group, linking those whose three-word shingles are at least 85% alike."""
+    groups = group_near_duplicates(read_table(spark, sf_dir, "documents"), width=3, similarity=0.85)
+    return groups.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's pseudo-likelihood under a masked language model trained on all documents."""
+    docs = read_table(spark, sf_dir, "documents")
+    return pseudo_likelihood(docs, fit_masked_model(docs)).select("doc_id", "n_tokens", "log_likelihood", "perplexity")
+
+
+def is_held_out() -> Column:
+    """Whether a document is in the quarter whose labels are kept for testing."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, learned from the labels that are not held out."""
+    docs = read_table(spark, sf_dir, "documents")
+    model = fit_toxicity(docs, read_table(spark, sf_dir, "labels").where(~is_held_out()))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return score_toxicity(docs, model).select("doc_id", is_held_out().alias("held_out"), "score", predicted)
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = extract_main_text(read_table(spark, sf_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
