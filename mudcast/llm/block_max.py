@@ -36,9 +36,10 @@ class BlockMaxIndex:
 
     def __init__(self, vectors: SparseRows, vocabulary: int, block_size: int = 64):
         row = owners(vectors.sizes)
-        # Vectors with the same heaviest term share blocks, which keeps the bounds tight.
-        heaviest = np.lexsort((vectors.weights, row))[np.cumsum(vectors.sizes[vectors.sizes > 0]) - 1]
-        order = row[heaviest[np.lexsort((vectors.weights[heaviest], vectors.terms[heaviest]))]]
+        # Vectors that stand out on the same term share blocks, which keeps the bounds tight.
+        marked = vectors.weights / np.sqrt(np.bincount(vectors.terms)[vectors.terms])
+        leading = np.lexsort((marked, row))[np.cumsum(vectors.sizes[vectors.sizes > 0]) - 1]
+        order = row[leading[np.lexsort((marked[leading], vectors.terms[leading]))]]
         self.blocks, self.block_size = len(order) // block_size + 1, block_size
         self.rows = np.pad(order, (0, self.blocks * block_size - len(order))).reshape(self.blocks, block_size)
         place = np.zeros(len(vectors.sizes), np.int64)

@@ -1,12 +1,14 @@
 """Score documents for toxicity by the votes of their nearest labelled examples under TF-IDF cosine.
 
 A few abusive words make a long text toxic, so over all words a text's neighbours would only share its topic
-and language. The vectors are therefore built over the terms that the labels single out. Within that space
-the search is exact, and the votes are calibrated on the examples, each one left out of its own vote.
+and language. The vectors therefore have a term for each word or stem that the labels single out, and one for
+all other words together, against which one stray word weighs less than many. Within that space the search is
+exact, and the votes are calibrated on the examples, each one left out of its own vote.
 """
 
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,88 +18,114 @@ from pyspark.sql import functions as F
 from mudcast.llm.arrays import as_lists, as_structs, list_sizes, mix, owners, positions_in, ranges
 from mudcast.llm.block_max import BlockMaxIndex, SparseRows
 from mudcast.llm.frames import Columns, keyed, map_tasks, map_texts, quoted, share, stored, text_function, with_results
-from mudcast.llm.words import ALPHANUMERIC, Words
+from mudcast.llm.words import ALPHANUMERIC, FIRST_BYTES, Words
 
-# Besides itself, a longer word counts as its first so many bytes, which stand in for its stem.
-STEM_BYTES = (4, 6)
-# A term is tested if so many examples have it, and must multiply the odds of the label by so much.
+# A word counts as its most telling form: itself, or its first so many bytes, which stand in for its stem.
+STEM_BYTES = (4, 5, 6, 7, 8)
+# A form is tested if so many examples have it, and must multiply the odds of the label by so much.
 LEAST_EXAMPLES = 3
 LEAST_ODDS_RATIO = 4
+# However many forms are tested, fewer than so many should pass by chance.
+CHANCE_TERMS = 10
 # Each toxic example nominates its strongest terms only, so that a much-copied text cannot flood the vocabulary.
 NOMINATIONS = 12
-# The weight of an imagined clean neighbour, which keeps a few distant ones from deciding a vote.
-DOUBT = 1.0
+# Added to every cosine distance, so that an identical neighbour has a finite weight.
+LEAST_DISTANCE = 0.002
 
 
-def terms_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the hash of each occurrence of a word or stem."""
-    words = Words(texts, ALPHANUMERIC)
-    rows, terms = [owners(words.counts)], [words.hashes()]
+def _forms(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The number of the word, and a hash, for each word and each of its stems."""
+    numbers, hashes = [np.arange(len(words))], [words.hashes()]
+    heads = words.heads()
     for size in STEM_BYTES:
-        longer = words.sizes > size
-        rows.append(rows[0][longer])
-        terms.append(mix(words.heads(size)[longer]))
-    return np.concatenate(rows), np.concatenate(terms).view(np.int64)
+        numbers.append(np.flatnonzero(words.sizes > size))
+        hashes.append(mix(heads[numbers[-1]] & FIRST_BYTES[size]))
+    return np.concatenate(numbers), np.concatenate(hashes).view(np.int64)
 
 
 def term_counts(texts: pa.Array, vocabulary: np.ndarray) -> SparseRows:
-    """How often each text has each term of ``vocabulary``, by position in it."""
-    row, terms = terms_of(texts)
-    term = positions_in(terms, vocabulary)
-    cells, counts = np.unique_counts((row[term >= 0] << 32) + term[term >= 0])
-    return SparseRows(np.bincount(cells >> 32, minlength=len(texts)), cells & 0xFFFFFFFF, counts)
+    """How often each text has each term, by position in ``vocabulary``; the position after it is for other words.
+
+    An empty text counts as one other word.
+    """
+    words, other = Words(texts, ALPHANUMERIC), len(vocabulary)
+    number, forms = _forms(words)
+    ranks, term = positions_in(forms, vocabulary), np.full(len(words), other, np.int32)
+    np.minimum.at(term, number[ranks >= 0], ranks[ranks >= 0])
+    cells = np.append((owners(words.counts) << 32) + term, (np.flatnonzero(words.counts == 0) << 32) + other)
+    cells, counts = np.unique_counts(cells)
+    return SparseRows(np.bincount(cells >> 32), cells & 0xFFFFFFFF, counts)
+
+
+class TermSpace(NamedTuple):
+    """The hashes of the terms, strongest first, and their inverse document frequencies."""
+
+    vocabulary: np.ndarray
+    idf: np.ndarray
+
+    def vectors(self, texts: pa.Array) -> SparseRows:
+        """Unit vectors of logarithmic term frequency times inverse document frequency."""
+        counts = term_counts(texts, self.vocabulary)
+        return counts._replace(weights=(1 + np.log(counts.weights)) * self.idf[counts.terms]).normalised()
 
 
-def _fit_sigmoid(votes: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Platt's intercept and slope, by Newton's method with his smoothed targets and a slight ridge."""
-    toxic = labels.sum()
-    target = np.where(labels, (toxic + 1) / (toxic + 2), 1 / (len(labels) - toxic + 2))
+def _votes(similarity: np.ndarray, examples: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """The toxic share of each query's neighbours, weighted by inverse distance and, less, by their examples."""
+    weights = np.log1p(examples) / (1 - similarity + LEAST_DISTANCE)
+    return (weights * toxic / examples.clip(min=1)).sum(axis=1) / weights.sum(axis=1).clip(min=1e-9)
+
+
+def _fit_sigmoid(votes: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Platt's intercept and slope, by Newton's method with smoothed targets and a slight ridge."""
+    toxic = counts @ labels
+    target = np.where(labels, (toxic + 1) / (toxic + 2), 1 / (counts.sum() - toxic + 2))
     design, line, ridge = np.column_stack([np.ones(len(votes)), votes]), np.zeros(2), 1e-3
     for _ in range(30):
         chance = 1 / (1 + np.exp(-design @ line))
-        curvature = design.T * (chance * (1 - chance)) @ design + ridge * np.eye(2)
-        line -= np.linalg.solve(curvature, design.T @ (chance - target) + ridge * line).clip(-2, 2)
+        curvature = design.T * (counts * chance * (1 - chance)) @ design + ridge * np.eye(2)
+        step = np.linalg.solve(curvature, design.T @ (counts * (chance - target)) + ridge * line)
+        line -= step / max(1, np.abs(step).max() / 2)
     return line
 
 
 class ToxicityModel:
-    """Indexed examples, whose number and vocabulary are bounded, and the sigmoid that calibrates their votes."""
-
-    def __init__(self, vocabulary: np.ndarray, idf: np.ndarray, examples: pa.Table, k: int):
-        self.vocabulary, self.idf, self.k = vocabulary, idf, k
-        self.ids, self.labels = examples["doc"].to_numpy(), examples["label"].to_numpy()
-        self.index = BlockMaxIndex(self.vectors(_counts_in(examples)), len(vocabulary))
-        self.line = np.array([-np.inf, 0.0])
+    """The indexed examples, and the sigmoid that calibrates their votes.
 
-    def vectors(self, counts: SparseRows) -> SparseRows:
-        """Unit vectors of logarithmic term frequency times inverse document frequency."""
-        return counts._replace(weights=(1 + np.log(counts.weights)) * self.idf[counts.terms]).normalised()
+    Examples with the same vector are one neighbour, named after the first of them. The counts end with a zero
+    that stands for a missing neighbour.
+    """
 
-    def votes(self, neighbours: np.ndarray, similarity: np.ndarray) -> np.ndarray:
-        """The toxic share of the neighbours, each weighted by its squared cosine."""
-        weights = similarity**2
-        return (weights * np.append(self.labels, 0)[neighbours]).sum(axis=1) / (weights.sum(axis=1) + DOUBT)
+    def __init__(self, space: TermSpace, neighbours: pa.Table, k: int):
+        self.space, self.k, self.ids = space, k, neighbours["doc"].to_numpy()
+        self.examples, self.toxic = (np.append(neighbours[name].to_numpy(), 0) for name in ("examples", "toxic"))
+        self.index = BlockMaxIndex(_vectors_in(neighbours), len(space.idf))
+        self.line = np.array([-np.inf, 0.0])
 
-    def left_out_votes(self, examples: pa.RecordBatch) -> np.ndarray:
-        """The vote on each example by the others."""
-        neighbours, similarity = self.index.nearest(self.vectors(_counts_in(examples)), self.k + 1)
-        others = neighbours != np.searchsorted(self.ids, examples["doc"].to_numpy())[:, None]
-        return self.votes(neighbours, similarity * (others & (others.cumsum(axis=1) <= self.k)))
+    def left_out_votes(self, neighbours: pa.RecordBatch) -> Iterator[Columns]:
+        """For either label, the vote on an example by all others, and the ``count`` of examples that get it."""
+        nearest, similarity = self.index.nearest(_vectors_in(neighbours), self.k + 1)
+        own = np.searchsorted(self.ids, neighbours["doc"].to_numpy())
+        itself = nearest == own[:, None]
+        others = self.examples[nearest] - itself
+        others *= (others > 0).cumsum(axis=1) <= self.k
+        for label, count in enumerate([self.examples[own] - self.toxic[own], self.toxic[own]]):
+            votes = _votes(similarity, others, self.toxic[nearest] - label * itself)
+            yield {"vote": votes, "label": np.full(len(own), label), "count": count}
 
     def judge(self, texts: pa.Array) -> Columns:
         """Each text's ``score`` and ``evidence``."""
-        neighbours, similarity = self.index.nearest(self.vectors(term_counts(texts, self.vocabulary)), self.k)
-        found = neighbours >= 0
+        nearest, similarity = self.index.nearest(self.space.vectors(texts), self.k)
+        examples, toxic, found = self.examples[nearest], self.toxic[nearest], nearest >= 0
         evidence = as_structs(
-            doc_id=self.ids[neighbours[found]], similarity=similarity[found], label=self.labels[neighbours[found]]
+            doc_id=self.ids[nearest[found]], similarity=similarity[found], examples=examples[found], toxic=toxic[found]
         )
-        log_odds = self.line[0] + self.line[1] * self.votes(neighbours, similarity)
+        log_odds = self.line[0] + self.line[1] * _votes(similarity, examples, toxic)
         return {"score": (1 + np.tanh(log_odds / 2)) / 2, "evidence": as_lists(evidence, found.sum(axis=1))}
 
 
-def _counts_in(examples: pa.Table | pa.RecordBatch) -> SparseRows:
-    terms, counts = (pa.table(examples)[name].combine_chunks() for name in ("terms", "counts"))
-    return SparseRows(list_sizes(terms), terms.flatten().to_numpy(), counts.flatten().to_numpy())
+def _vectors_in(rows: pa.Table | pa.RecordBatch) -> SparseRows:
+    terms, weights = (pa.table(rows)[name].combine_chunks() for name in ("terms", "weights"))
+    return SparseRows(list_sizes(terms), terms.flatten().to_numpy(), weights.flatten().to_numpy())
 
 
 def _examples(rows: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
@@ -112,8 +140,9 @@ def _vocabulary(examples: DataFrame, max_terms: int) -> np.ndarray:
     """The terms that go with the label, by a G-test corrected for the number of terms tested; strongest first."""
 
     def presence(batch: pa.RecordBatch) -> Columns:
-        row, terms = terms_of(batch["text"])
-        coded = pa.array(terms).dictionary_encode()
+        words = Words(batch["text"], ALPHANUMERIC)
+        number, forms = _forms(words)
+        row, coded = owners(words.counts)[number], pa.array(forms).dictionary_encode()
         cells = np.unique_counts((row << 32) + coded.indices.to_numpy()).values
         term, label = cells & 0xFFFFFFFF, batch["label"].to_numpy()[cells >> 32]
         return {"term": coded.dictionary, "having": np.bincount(term), "toxic": np.bincount(term, label)}
@@ -131,12 +160,12 @@ def _vocabulary(examples: DataFrame, max_terms: int) -> np.ndarray:
     sides = (having, toxic), (total - having, positives - toxic)
     strength = sum(surprise(hits, size * rate) + surprise(size - hits, size * (1 - rate)) for size, hits in sides)
     telling = tested.where(toxic * (1 - rate) >= LEAST_ODDS_RATIO * (having - toxic) * rate)
-    significant = telling.where(strength > 2 * math.log(tested.count() or 1))
+    significant = telling.where(strength > 2 * math.log(1 + tested.count() / CHANCE_TERMS))
     ranked = significant.orderBy(strength.desc(), "term").limit(max_terms).toArrow()["term"].to_numpy()
 
     def nominate(batch: pa.RecordBatch) -> Columns:
         found = term_counts(batch["text"], ranked)
-        return {"rank": found.terms[ranges(0, found.sizes) < NOMINATIONS]}
+        return {"rank": found.terms[(ranges(0, found.sizes) < NOMINATIONS) & (found.terms < len(ranked))]}
 
     nominated = map_texts(examples.where("label = 1"), nominate, "rank long").distinct().toArrow()
     return ranked[np.sort(nominated["rank"].to_numpy())]
@@ -149,7 +178,7 @@ def _inverse_frequencies(rows: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
         return dict(zip(("term", "documents"), np.unique_counts(term_counts(batch["text"], vocabulary).terms)))
 
     counted = map_texts(rows.select("text"), frequencies, "term long, documents long")
-    totals, documents = counted.groupBy("term").sum("documents").toArrow(), np.zeros(len(vocabulary))
+    totals, documents = counted.groupBy("term").sum("documents").toArrow(), np.zeros(len(vocabulary) + 1)
     documents[totals[0].to_numpy()] = totals[1].to_numpy()
     return 1 + np.log((1 + rows.count()) / (1 + documents))
 
@@ -167,28 +196,35 @@ def fit_toxicity(
     """Index at most ``max_examples`` labelled documents over at most ``max_terms`` terms; all documents give the IDF.
 
     Labels without an id, a value or a document are ignored, and an id or text with several labels is toxic if
-    any says so. Without any example, every text scores zero.
+    any says so. Without a toxic example, every text scores zero.
     """
     spark, rows = docs.sparkSession, keyed(docs, id_col, text_col).select("doc", "text")
     marks = labels.select(F.col(quoted(id_col)).cast("long"), F.col(quoted(label_col)).cast("boolean").cast("int"))
     examples = _examples(rows, marks.toDF("doc", "label"), max_examples)
     vocabulary = _vocabulary(examples, max_terms)
+    space = TermSpace(vocabulary, _inverse_frequencies(rows, vocabulary))
 
-    def count(batch: pa.RecordBatch) -> Columns:
-        sizes, terms, counts = term_counts(batch["text"], vocabulary)
-        lists = {"terms": as_lists(terms, sizes), "counts": as_lists(counts, sizes)}
+    def embed(batch: pa.RecordBatch) -> Columns:
+        sizes, terms, weights = space.vectors(batch["text"])
+        lists = {"terms": as_lists(terms, sizes), "weights": as_lists(weights, sizes)}
         return {"doc": batch["doc"], "label": batch["label"], **lists}
 
-    counted = stored(map_texts(examples, count, "doc long, label int, terms array<long>, counts array<int>"))
-    model = ToxicityModel(vocabulary, _inverse_frequencies(rows, vocabulary), counted.toArrow().sort_by("doc"), k)
+    neighbours = stored(
+        map_texts(examples, embed, "doc long, label int, terms array<long>, weights array<double>")
+        .groupBy("terms", "weights")
+        .agg(F.min("doc").alias("doc"), F.count("*").alias("examples"), F.sum("label").alias("toxic"))
+    )
+    model = ToxicityModel(space, neighbours.toArrow().sort_by("doc"), k)
     uncalibrated = share(spark, model)
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        return ({"doc": batch["doc"], "vote": uncalibrated.value.left_out_votes(batch)} for batch in batches)
+        for batch in batches:
+            yield from uncalibrated.value.left_out_votes(batch)
 
-    if len(model.ids):
-        votes = map_tasks(counted, vote, "doc long, vote double").toArrow().sort_by("doc")
-        model.line = _fit_sigmoid(votes["vote"].to_numpy(), model.labels)
+    if model.toxic.any():
+        votes = map_tasks(neighbours, vote, "vote double, label int, count long").toArrow()
+        votes = votes.sort_by([(name, "ascending") for name in votes.column_names])
+        model.line = _fit_sigmoid(*(column.to_numpy() for column in votes.columns))
     uncalibrated.destroy()
     return model
 
@@ -196,11 +232,12 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Add the chance that a text is toxic as ``score``, and its nearest examples as ``evidence``.
 
-    A score depends on the text alone. A text with no term of the model, such as an empty one, has no evidence
-    and gets the chance that such examples have.
+    A score depends on the text alone. An empty text scores like one without any telling word. Each of the k
+    neighbours in the evidence has its first ``doc_id``, its ``similarity``, and how many ``examples`` and
+    ``toxic`` ones share its vector.
     """
     shared = share(docs.sparkSession, model)
-    ddl = "score double, evidence array<struct<doc_id: long, similarity: double, label: int>>"
+    ddl = "score double, evidence array<struct<doc_id: long, similarity: double, examples: long, toxic: long>>"
     judge = text_function(lambda texts: shared.value.judge(texts), ddl)
     judged = keyed(docs, id_col, text_col).withColumn("verdict", judge("text"))
     return with_results(judged, score=F.col("verdict.score"), evidence=F.col("verdict.evidence"))

@@ -46,9 +46,9 @@ class Words:
     def __len__(self) -> int:
         return len(self.starts)
 
-    def heads(self, size: int = 8) -> np.ndarray:
-        """The first ``size`` bytes of each word, eight at most, as an integer."""
-        return octets(self.data)[self.starts] & FIRST_BYTES[np.minimum(self.sizes, size)]
+    def heads(self) -> np.ndarray:
+        """The first eight bytes of each word, or all of a shorter one, as an integer."""
+        return octets(self.data)[self.starts] & FIRST_BYTES[np.minimum(self.sizes, 8)]
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of all the bytes of each word."""
