@@ -20,6 +20,7 @@ BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 FOLD = re.compile(r"\r?\n[ \t]+")
 UNSAFE_IN_URI = re.compile(r"[\x00-\x20\x7f]")
 READ_BYTES = 1 << 24
+INFLATE_BYTES = 1 << 13
 
 
 def digest(data: bytes) -> str:
@@ -39,6 +40,28 @@ def gzip_record(headers: dict[str, Any], block: bytes) -> bytes:
     return gzip.compress(b"".join((head, block, b"\r\n\r\n")), compresslevel=1, mtime=0)
 
 
+class _Inflated(io.RawIOBase):
+    """The bytes inside a row of gzip members. Damage raises only after all before it has been read."""
+
+    def __init__(self, content: bytes):
+        self.source, self.pending, self.member = io.BytesIO(content), b"", None
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        while (compressed := self.pending or self.source.read(INFLATE_BYTES)) or self.member:
+            member = self.member or zlib.decompressobj(wbits=31)
+            data = member.decompress(compressed, len(buffer))
+            self.pending, self.member = (member.unused_data, None) if member.eof else (member.unconsumed_tail, member)
+            if data:
+                buffer[: len(data)] = data
+                return len(data)
+            if not compressed and self.member:
+                raise EOFError("the file ends inside a gzip member")
+        return 0
+
+
 def _read_headers(stream: BinaryIO) -> dict[str, str]:
     """The headers by lower-case name; the values of a repeated one are joined by spaces."""
     lines = []
@@ -87,9 +110,7 @@ def _record(headers: dict[str, str], block: bytes) -> dict[str, Any]:
 
 def parse_records(content: bytes) -> Iterator[dict[str, Any]]:
     """The records of a plain or gzipped archive. Each damaged stretch gives one record with only an ``error``."""
-    stream = io.BytesIO(content)
-    if content.startswith(GZIP_MAGIC):
-        stream = io.BufferedReader(gzip.GzipFile(fileobj=stream), 1 << 16)
+    stream = io.BufferedReader(_Inflated(content), 1 << 16) if content.startswith(GZIP_MAGIC) else io.BytesIO(content)
     lost = False
     try:
         for line in stream:
@@ -101,5 +122,5 @@ def parse_records(content: bytes) -> Iterator[dict[str, Any]]:
             elif line.strip() and not lost:
                 lost = True
                 yield {"error": "bytes outside any record"}
-    except (EOFError, gzip.BadGzipFile, zlib.error) as error:
+    except (EOFError, zlib.error) as error:
         yield {"error": str(error)}
