@@ -49,6 +49,7 @@ MARKUP = re.compile(
     re.DOTALL,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+SELF_CLOSING = re.compile(r"""[\s"']?/""")
 LABEL_WORD = re.compile(r"\b(?:has|no|with|without|tag|category)[-_]\S*|([a-z]+)")
 INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 DIGITS = re.compile(r"\d+")
@@ -119,12 +120,12 @@ class Page:
                 self._end_block()
             elif closing:
                 self._close(tag)
-            elif tag in RAW_TEXT and not attributes.endswith("/"):
+            elif tag in RAW_TEXT and not SELF_CLOSING.fullmatch(attributes[-2:]):
                 end = re.compile(rf"</{tag}(?=[\s/>])", re.IGNORECASE).search(html, position)
                 position = end.start() if end else len(html)
             elif tag in BLOCKS:
                 self._open_block(tag, attributes)
-            elif tag and tag not in VOID and not attributes.endswith("/"):
+            elif tag and tag not in VOID and not SELF_CLOSING.fullmatch(attributes[-2:]):
                 _, linked, hidden = self._nesting[-1]
                 self._nesting.append((tag, linked or tag == "a", hidden or _describe(tag, attributes)[1]))
                 self._open_tags[tag] += 1

@@ -92,10 +92,10 @@ def _valid_classes(tokens: dict[int, Token]) -> list[list[Token]]:
     return [classes[key] for key in nested]
 
 
-def _article_slots(tokens: dict[int, Token], template: set[int], fixed: list[Token]) -> list[int]:
+def _article_slots(tokens: dict[int, Token], template: set[int]) -> list[int]:
     """Go down the template as long as one box holds most of the text that varies; keep the headings passed."""
     weight, children = {number: token.weight for number, token in tokens.items()}, defaultdict(list)
-    for text in fixed:
+    for text in (token for token in tokens.values() if token.tag == TEXT and token.pages == tokens[token.parent].pages):
         place = text.parent
         while place is not None:
             weight[place] -= text.weight
@@ -138,7 +138,7 @@ def deduce_template(frequent: pa.Table) -> dict[str, list]:
 
     fixed = [texts for members in classes if (texts := list(filter(is_fixed, members)))]
     template = {token.token for members in classes for token in members}
-    slots = _article_slots(tokens, template, [text for texts in fixed for text in texts])
+    slots = _article_slots(tokens, template)
     return {"slots": slots, "fixed": [[text.token for text in texts] for texts in fixed if slots]}
 
 
