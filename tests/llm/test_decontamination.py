@@ -13,7 +13,8 @@ ITEMS = "item_id long, text string"
 def test_hits_are_those_of_all_windows(frame, odd_documents, pick, window, gram):
     copied, passage = odd_documents[4][1].split(), odd_documents[-4][1].split()
     items = [(10, ", ".join(copied[5:40]).upper()), (9, " ".join(copied[30:40])), (9, " ".join(passage[:9]) + " zzz")]
-    items += [(2, "ONE!"), (3, "ab ab ab"), (4, prose(pick, 40, 2)), (None, " ".join(passage[50:])), (5, None), (6, "?")]
+    items += [(2, "ONE!"), (3, "ab ab ab"), (4, prose(pick, 40, 2)), (None, " ".join(passage[50:]))]
+    items += [(5, None), (6, "?")]
     found = find_contamination(frame(odd_documents), frame([*items, items[0]], ITEMS), window, gram)
     expected = [
         (doc_id, words, spans, sum(end - start for start, end in spans), bool(spans), item_ids)

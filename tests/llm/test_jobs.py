@@ -67,12 +67,13 @@ def test_empty_tables_give_empty_results(spark, frame, tmp_path, tokenizer_dir,
 def test_the_jobs_match_brute_force_on_the_sample(spark, sample_dir):
     docs, benchmark = table(sample_dir, "documents"), table(sample_dir, "benchmark")
     vectors = [(id_, [math.floor(1024 * x) for x in vector]) for id_, vector in table(sample_dir, "embeddings")]
+    asked = [row for row in vectors if row[0] % 100 == 0]
     expected = {
         queries.benchmark_contamination: (
             (doc_id, words, size(spans), len(items), sha256(",".join(items).encode()), bool(spans))
             for doc_id, words, spans, items in brute_force.contamination(docs, benchmark, 10)
         ),
-        queries.nearest_embeddings: brute_force.top_inner_products([v for v in vectors if v[0] % 100 == 0], vectors, 10),
+        queries.nearest_embeddings: brute_force.top_inner_products(asked, vectors, 10),
         queries.repeated_bytes: (
             (doc_id, length, size(spans), len(spans), sha256(kept))
             for doc_id, length, spans, kept in brute_force.repeated_bytes(docs, 200)

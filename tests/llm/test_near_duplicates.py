@@ -16,7 +16,8 @@ def families(pick):
     for _ in range(25):
         chain.append(edited(pick, chain[-1], 2))
     crowd = [edited(pick, base, pick.randrange(8)) for _ in range(250)]
-    texts = [*crowd, *(edited(pick, text, 3) for text in crowd[:60]), *chain, *(base[:-cut] for cut in range(1, 200, 9))]
+    texts = [*crowd, *(edited(pick, text, 3) for text in crowd[:60]), *chain]
+    texts += [base[:-cut] for cut in range(1, 200, 9)]
     texts += [f"{boilerplate} {prose(pick, pick.randrange(12))}" for _ in range(60)]
     texts += [None, None, "", " ", "One two", "one\tTWO", "one", "É", "é", (long := prose(pick, 200_000)), long + " x"]
     return list(zip(pick.sample(range(-900, 900), len(texts)), texts))

@@ -23,12 +23,13 @@ def record(kind, name, concurrent=None, refers_to=None):
 def test_pages_survive_the_round_trip(spark, frame, out_dir):
     # Made up for the test: a page that looks like the end of a record and the start of another.
     tricky = "é😀\0\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n"
-    pages = [(5, "http://a.example/x?y#z", tricky), (2, "http://b.example", tricky), (7, "http://c.example", "x" * 2**24)]
+    pages = [(5, "http://a.example/x?y#z", tricky), (2, "http://b.example", tricky), (7, "//c.example", "x" * 2**24)]
     warc.write_pages(frame(pages, PAGES).selectExpr("*", "1 AS payload", "2 AS serial"), out_dir)
     captures = warc.assemble_captures(warc.read_records(spark, out_dir)).collect()
 
     found = [(row.metadata[0].payload, row.target_uri, (row.original or row.response).payload) for row in captures]
-    assert in_any_order(found) == in_any_order((b"page-id: %d\r\n" % id_, url, html.encode()) for id_, url, html in pages)
+    expected = [(b"page-id: %d\r\n" % page_id, url, html.encode()) for page_id, url, html in pages]
+    assert in_any_order(found) == in_any_order(expected)
     (revisit,) = (row for row in captures if row.response.record_type == "revisit")
     assert (revisit.response.payload, revisit.original.target_uri) == (b"", "http://b.example")
     assert revisit.request.http_head == "GET /x?y HTTP/1.1\r\nHost: a.example"
@@ -45,14 +46,16 @@ def test_pages_survive_the_round_trip(spark, frame, out_dir):
 def test_null_and_repeated_pages_are_all_archived(spark, frame, tmp_path, empty):
     pages = [(4, None, None), (3, "a b\r\nc: d", ""), (None, "u", "abc"), (9, "u", "abc"), (9, "u", "abc")]
     expected = [(4, 0, EMPTY_DIGEST, "revisit", 3), (3, 0, EMPTY_DIGEST, "response", None)]
-    expected += [(page_id, 3, ABC_DIGEST, "revisit", 9) for page_id in (None, 9)] + [(9, 3, ABC_DIGEST, "response", None)]
+    expected += [(page_id, 3, ABC_DIGEST, "revisit", 9) for page_id in (None, 9)]
+    expected += [(9, 3, ABC_DIGEST, "response", None)]
     frame([] if empty else pages, PAGES).write.parquet(str(tmp_path / "pages.parquet"))
     assert in_any_order(archived_pages(spark, str(tmp_path))) == in_any_order([] if empty else expected)
 
 
 def test_records_are_assembled_across_files_whichever_way_they_point(spark, tmp_path):
     first = [record("warcinfo", "info"), record("request", "q1"), record("metadata", "m1", "q1")]
-    first += [record("request", "q2", "r2"), record("metadata", "orphan", "gone"), record("revisit", "r3", None, "gone")]
+    first += [record("request", "q2", "r2"), record("metadata", "orphan", "gone")]
+    first += [record("revisit", "r3", None, "gone")]
     second = [record("response", "r1", "q1"), record("revisit", "r2", None, "r1"), record("metadata", "m2", "r1")]
     (tmp_path / "a.warc.gz").write_bytes(b"".join(first))
     (tmp_path / "b.warc").write_bytes(gzip.decompress(b"".join(2 * second)))
