@@ -1,5 +1,8 @@
 """Turn documents into token ids and cut them into pieces that fit a training sequence."""
 
+import re
+import string
+from array import array
 from functools import cached_property
 from pathlib import Path
 
@@ -15,6 +18,9 @@ from mudcast.llm.words import VERBATIM, Words
 
 CACHED_WORDS = 800_000
 CACHED_WORD_BYTES = 32
+# The letters of Latin-1, of which most words in Western languages consist.
+LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+PLAIN_WORD = re.compile(f"[{LETTERS}]+")
 # A text whose ids show whether a tokenizer minds white space, capitals or the mark after a word.
 PROBE = " The quick,  Brown fox.\tIt's 12 o'clock,\r\n\nÉtude (No. 3) -- Done. Unheardofword, e.g. x.y, A\x0bb\x0cc \n"
 
@@ -57,32 +63,44 @@ class Encoder:
         probe = pa.array([PROBE])
         return np.array_equal(self._by_word(probe)[0], self._by_text(probe)[0])
 
+    @cached_property
+    def spelling(self) -> dict[int, str]:
+        """What the tokenizer's model sees of each letter; empty unless it gets plain words whole."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        if normalizer is None or splitter is None:
+            return {}
+
+        def seen(word: str) -> list[str]:
+            return [piece for piece, _ in splitter.pre_tokenize_str(normalizer.normalize_str(word))]
+
+        table = {ord(letter): "".join(seen(letter)) for letter in LETTERS}
+        return table if seen(LETTERS) == [LETTERS.translate(table)] else {}
+
     def _by_text(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         strings = [text.decode(errors="replace") for text in texts.cast(pa.large_binary()).fill_null(b"").to_pylist()]
         encoded = self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)
         ids = [np.array(encoding.ids, "<u4") for encoding in encoded]
         return np.concatenate(ids), offsets_of([len(text) for text in ids])
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        strings = [word.decode(errors="replace") for word in words]
-        encoding = self.tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
-        sizes = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        return as_binary(np.array(encoding.ids, "<u4"), offsets_of(sizes)).to_pylist()
+    def _learn(self, word: bytes) -> bytes:
+        """The ids of a new word. A plain one goes straight to the tokenizer's model, at a fifth of the cost."""
+        text = word.decode(errors="replace")
+        if self.spelling and PLAIN_WORD.fullmatch(text):
+            ids = [token.id for token in self.tokenizer.model.tokenize(text.translate(self.spelling))]
+        else:
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        encoded = array("I", ids).tobytes()
+        if len(word) <= CACHED_WORD_BYTES:
+            self.known[word] = encoded
+        return encoded
 
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         units, offsets = _units(texts)
         coded = units.dictionary_encode()
         words = coded.dictionary.to_numpy(zero_copy_only=False)
-        ids = list(map(self.known.get, words))
-        unknown = [place for place, found in enumerate(ids) if found is None]
-        if len(self.known) + len(unknown) > CACHED_WORDS:
+        if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        for low in range(0, len(unknown), 512):
-            places = unknown[low : low + 512]
-            for place, found in zip(places, self._encode_words(words[places])):
-                ids[place] = found
-                if len(words[place]) <= CACHED_WORD_BYTES:
-                    self.known[words[place]] = found
+        ids = [found or self._learn(word) for word, found in zip(words, map(self.known.get, words))]
         data, borders = text_bytes(pa.array(ids, pa.large_binary()).take(coded.indices))
         return data.view("<u4"), borders[offsets] // 4
 
