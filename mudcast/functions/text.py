@@ -1,10 +1,15 @@
 """Strict reading of JSON objects, CSV lines and numbers held in text columns."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
+# A key that no text can know, and so none can imitate the frame around it.
+_FRAME_KEY = f"frame_{secrets.token_hex(16)}"
+
 # A comma and the field after it. Possessive matching keeps very long fields from backtracking.
 _CSV_FIELD = r',((?:"[^"]*+")*+[^,]*+)'
 _PLAIN_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)\z"
@@ -14,19 +19,28 @@ def json_object(text: Column, fields: str) -> Column:
     """``text`` as a struct of ``fields``; null unless it is one well-formed object of those types.
 
     On its own, ``from_json`` ignores whatever follows the first value and returns partial results.
-    Parsing the text inside a frame makes it account for every character.
+    So the text is parsed as the first of two elements of an array. The second is an end mark, which lands
+    in that place only if the text closes all that it opens and nothing else.
     """
-    framed = F.concat(F.lit('{"objects":['), text, F.lit('],"closed":true}'))
-    frame = F.from_json(framed, f"objects array<struct<{fields}>>, closed boolean, broken string", _STRICT_JSON)
+    framed = F.concat(F.lit(f'{{"{_FRAME_KEY}":['), text, F.lit(f',{{"{_FRAME_KEY}":true}}]}}'))
+    schema = f"{_FRAME_KEY} array<struct<{fields}, {_FRAME_KEY} boolean>>, broken string"
+    frame = F.from_json(framed, schema, _STRICT_JSON)
 
     def only_object(parsed: Column) -> Column:
-        whole = parsed["closed"] & parsed["broken"].isNull() & (F.size(parsed["objects"]) == 1)
-        return F.when(whole, F.get(parsed["objects"], 0))
+        objects = parsed[_FRAME_KEY]
+        whole = parsed["broken"].isNull() & (F.size(objects) == 2) & F.get(objects, 1)[_FRAME_KEY]
+        return F.when(whole, F.get(objects, 0).dropFields(_FRAME_KEY))
 
     # As the argument of a lambda, the frame is parsed once however often it is used.
     return F.transform(F.array(frame), only_object)[0]
 
 
+def csv_field(text: Column) -> Column:
+    """``text`` as a field of a comma-separated line, quoted if it would not survive bare."""
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.rlike(r'[",\r\n]|\A(\s|\z)|\s\z'), quoted).otherwise(text)
+
+
 def csv_fields(line: Column) -> Column:
     """The fields of a comma-separated line, unquoted, with empty fields as null.
 
