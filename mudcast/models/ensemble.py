@@ -89,17 +89,21 @@ class Ensemble:
         If each feature is known with probability t, a leaf's weight is a product with one factor per
         feature. A Shapley value is the integral over t of that product's derivative (Owen, "Multilinear
         Extensions of Games", 1972), a polynomial for which Gauss-Legendre quadrature is exact. It depends
-        on a row only through the set of intervals passed, so it is tabulated per leaf and set.
+        on a row only through the set of intervals passed, so it is tabulated per leaf and set. Only the
+        features on a leaf's own path take part, so the table grows with the depth and not with the features.
         """
-        count, leaves = self.share.shape
+        on_path = (self.low > -np.inf) | (self.high < np.inf)
+        count, leaves = int(on_path.sum(axis=0).max()), np.arange(len(self.value))
+        path_first = np.argsort(~on_path, axis=0, kind="stable")
+        slot = np.argsort(path_first, axis=0).clip(max=count)
         passed = (np.arange(2**count) >> np.arange(count)[:, None]) & 1
-        share = self.share[:, :, None]
+        share = self.share[path_first[:count], leaves, None]
         surprise = passed[:, None] - share
-        table = np.zeros(surprise.shape)
+        table = np.zeros((count + 1, *surprise.shape[1:]))
         for point, weight in zip(*np.polynomial.legendre.leggauss((count + 1) // 2 or 1)):
             factors = share + (point + 1) / 2 * surprise
-            table += weight / 2 * factors.prod(axis=0) / factors
-        table *= surprise * self.value[:, None]
-        sets = sum(passes * np.min_scalar_type(2**bit).type(2**bit) for bit, passes in enumerate(self._passes(rows)))
-        entries = sets + np.arange(leaves) * 2**count
-        return [column.take(entries).sum(axis=1) for column in table]
+            table[:count] += weight / 2 * factors.prod(axis=0) / factors
+        table[:count] *= surprise * self.value[:, None]
+        bits = (2**slot % 2**count).astype(np.min_scalar_type(2**count))
+        entries = sum(passes * bit for bit, passes in zip(bits, self._passes(rows))) + leaves * 2**count
+        return [table[own, leaves].take(entries).sum(axis=1) for own in slot]
