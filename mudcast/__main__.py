@@ -30,10 +30,15 @@ def _parser() -> argparse.ArgumentParser:
     add("--retrain", action="store_true", help="let the daily run train new models")
     add("--candidates", type=int, default=CANDIDATES, help="settings to try per trail in training")
     add("--station", default=defaults.MAIN_STATION, help="station whose weather serves in training")
+    add("--station-name", help="choose that station by name instead, across changes of its code")
+    add("--features", nargs="+", action="append", metavar="NAME", help="model inputs; repeat to let each trail choose")
     add("--cutoff", type=date.fromisoformat, default=defaults.TRAINING_CUTOFF, help="first day left out of training")
     add("--rain-limits", type=float, nargs=3, default=RAIN_LIMITS, help="inches over 1, 2, 3 days that close a trail")
     add("--hide", nargs="*", default=defaults.HIDDEN_TRAILS, metavar="TRAIL", help="trails kept off the heat map")
+    add("--export", nargs="+", default=(), metavar="TRAIL", help="also write these trails' board as a wide CSV file")
+    add("--regional-boards", action="store_true", help="also write a wide CSV board for each home station")
     add("--fetch", metavar="MODULE:FUNCTION", help="asks the weather service (default: use the reply tables)")
+    add("--retry-failed", action="store_true", help="ask again for the day's requests that have no usable answer")
     add("--key-variable", metavar="NAME", help="environment variable that holds the service's access key")
     add("--connections", type=int, default=8, help="requests to the service at one time")
     return parser
@@ -49,9 +54,13 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         options.data_dir,
         run_ts=options.run_ts or datetime.now(ZoneInfo(options.zone)).replace(tzinfo=None, microsecond=0),
         zone=options.zone,
-        labelling=Labelling(options.station, options.cutoff, RainLimits(*options.rain_limits)),
+        labelling=Labelling(options.station, options.cutoff, RainLimits(*options.rain_limits), options.station_name),
+        feature_sets={" ".join(names): tuple(names) for names in options.features or [defaults.FEATURES]},
         candidates=options.candidates,
         hidden_trails=options.hide,
+        exported_trails=options.export,
+        regional_boards=options.regional_boards,
+        retry_failed=options.retry_failed,
         source=calling(pkgutil.resolve_name(options.fetch), access_key, options.connections) if options.fetch else None,
     )
     print(f"run: {run.run_ts.isoformat()}")
@@ -59,7 +68,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         run.resume(retrain=options.retrain)
     else:
         run.run_stage(options.command)
-    for table in (store.training, store.scoring, store.models, store.board, store.cells):
+    for table in (store.training, store.scoring, store.models, store.board, store.regional_boards, store.cells):
         for folder in table.folders():
             print(folder)
 

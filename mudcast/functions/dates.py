@@ -1,6 +1,6 @@
 """Dates from text and from epoch seconds. No result depends on the session's time zone."""
 
-from datetime import datetime, time
+from datetime import date, datetime, time
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -41,11 +41,26 @@ def day_count(first: Column, last: Column) -> Column:
     return F.datediff(last, first) + 1
 
 
+def month_of(day: Column | str) -> Column:
+    """The month of a day as a number, such as 202304."""
+    return 100 * F.year(day) + F.month(day)
+
+
+def month_number(day: date) -> int:
+    """``month_of`` a known day."""
+    return 100 * day.year + day.month
+
+
 def day_label(day: Column) -> Column:
     """A day as shown on the board, such as ``Sunday, 04-30``."""
     return F.date_format(day, "EEEE, MM-dd")
 
 
+def date_literal(day: date | None) -> Column:
+    """``day`` as a constant. Unlike ``lit``, this also takes the years before 1000, which dirty text can name."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
 def wall_clock(moment: datetime) -> Column:
     """``moment``, cut to the second, as a timestamp without zone."""
     return F.lit(moment.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")

@@ -1,9 +1,10 @@
-"""The arithmetic of one fitting task: second-order boosting with logistic loss.
+"""The arithmetic of one fitting task: exact greedy second-order boosting with logistic loss.
 
-The method is that of Chen and Guestrin, "XGBoost: A Scalable Tree Boosting System" (2016). A trail
-has only hundreds of rows, so many fits on the same rows advance in step, and one matrix product
-gives the gradient sums of every candidate split of every open node. The search spends nearly all
-its time here, which is why the large arrays are updated in place.
+The method is that of Chen and Guestrin, "XGBoost: A Scalable Tree Boosting System" (2016). A node may split
+at any value of its own rows. A trail has only hundreds of rows, so many fits on the same rows advance in
+step, and one running sum along each feature gives the gradient sums of every split of every open node.
+Derivatives are counted in whole units, so their sums are exact in any order, and a fit comes out the same
+in the search as on its own.
 """
 
 from collections.abc import Iterator, Sequence
@@ -18,11 +19,17 @@ MIN_GAIN = 1e-6
 # Nodes are numbered within a byte.
 MAX_DEPTH = 7
 
-# Up to this total weight, single precision resolves each row's gradient to three decimals or better.
-SINGLE_PRECISION_WEIGHT = 8_192
+# A fit's whole weight is at most so many units.
+UNITS = 2**30
 
-# In double precision, all fits up to this weight are rounded alike, whichever others they run with.
-COMMON_WEIGHT = 2**20
+# Values that agree to so many decimals differ only by the rounding of a window's sum, and are never split.
+DECIMALS = 6
+
+# The splits of so many nodes are rated together, which keeps their arrays in the processor's cache.
+NODES_AT_ONCE = 96
+
+# Running sums are taken in strips of so many rows, all strips at once.
+STRIP_ROWS = 16
 
 
 class Setting(NamedTuple):
@@ -36,20 +43,67 @@ class Setting(NamedTuple):
     l1: float = 1.0
 
 
+def _rounded(values: np.ndarray) -> np.ndarray:
+    return values.clip(-1e300, 1e300).round(DECIMALS)
+
+
 class Cuts(NamedTuple):
-    """The candidate splits: each one's feature, by position, and threshold."""
+    """Splits by feature and falling threshold.
+
+    Of several that divide a node's rows alike, the first is taken, which lies at one of the node's own values.
+    So a fit is the same whichever other rows have added their cuts to the list.
+    """
 
     feature: np.ndarray
     threshold: np.ndarray
 
     @classmethod
-    def of(cls, thresholds: Sequence[Sequence[float]]) -> "Cuts":
-        """From one list of thresholds per feature."""
+    def of(cls, values: np.ndarray) -> "Cuts":
+        """A cut just below every distinct value but the least, for ``values`` by row and feature."""
+        thresholds = [np.unique(column)[:0:-1] - 10.0**-DECIMALS / 2 for column in _rounded(values).T]
         return cls(np.repeat(np.arange(len(thresholds)), list(map(len, thresholds))), np.concatenate(thresholds))
 
-    def below(self, values: np.ndarray) -> np.ndarray:
-        """For each cut and row, whether the row takes the yes branch."""
-        return values.T[self.feature] < self.threshold[:, None]
+    def where(self, kept: np.ndarray) -> "Cuts":
+        return Cuts(self.feature[kept], self.threshold[kept])
+
+
+class SortedRows:
+    """Rows as some cuts see them. Those with equal values are one row, and ``merged`` says which.
+
+    ``place`` gives, by feature and row, the first cut that sends the row to its no side.
+    """
+
+    def __init__(self, cuts: Cuts, values: np.ndarray):
+        distinct, self.merged = np.unique(_rounded(values), axis=0, return_inverse=True)
+        borders = np.searchsorted(cuts.feature, np.arange(values.shape[1] + 1))
+        spans = list(map(slice, borders, borders[1:]))
+        places = [span.start + np.searchsorted(-cuts.threshold[span], -own) for span, own in zip(spans, distinct.T)]
+        self.cuts, self.place = cuts, np.array(places, np.int32)
+        orders, ends, first_strips = [], [], []
+        for span, place in zip(spans, self.place):
+            order = np.argsort(place)[: np.count_nonzero(place < span.stop)]
+            last = np.searchsorted(place[order], np.arange(span.start, span.stop), "right") - 1
+            ends.append(len(first_strips) * STRIP_ROWS + last)
+            orders.append(np.pad(order, (0, -len(order) % STRIP_ROWS)).reshape(-1, STRIP_ROWS))
+            first_strips += len(orders[-1]) * [len(first_strips)]
+        self._order, self._first_strip = np.vstack(orders).T.copy(), np.array(first_strips, int)
+        self._strip, step = np.divmod(np.concatenate(ends), STRIP_ROWS)
+        self._end = step * len(first_strips) + self._strip
+
+    def __len__(self) -> int:
+        return self.place.shape[1]
+
+    def no_sums(self, amounts: np.ndarray) -> np.ndarray:
+        """From integers by kind, node and row, their sums on the no side by kind, cut and node."""
+        running = amounts.transpose(0, 2, 1).take(self._order, axis=1, mode="clip")
+        for step in range(1, STRIP_ROWS):
+            for kind in running:
+                np.add(kind[step], kind[step - 1], out=kind[step])
+        before = np.cumsum(running[:, -1], axis=1, dtype=amounts.dtype) - running[:, -1]
+        before -= before.take(self._first_strip, axis=1)
+        sums = running.reshape(len(amounts), -1, amounts.shape[1]).take(self._end, axis=1, mode="clip")
+        sums += before.take(self._strip, axis=1, mode="clip")
+        return sums
 
 
 class Step(NamedTuple):
@@ -61,125 +115,113 @@ class Step(NamedTuple):
     splits: list[tuple[np.ndarray, ...]]  # per level: the fit, node, cut and gain of each split
 
 
-def merge_rows(below: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Merge the rows that no cut tells apart; return ``below`` for the merged rows, and each row's merged row."""
-    _, first, merged = np.unique(np.packbits(below, axis=0).T, axis=0, return_index=True, return_inverse=True)
-    return below[:, first], merged
+def _slopes(margin: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The loss's first and second derivatives in whole units, given the units that each class weighs in each row."""
+    slopes = np.empty((2, *margin.shape), np.int32)
+    for low in range(0, len(margin), NODES_AT_ONCE):
+        some = slice(low, low + NODES_AT_ONCE)
+        chance = np.tanh(margin[some].astype("f4") * 0.5) * 0.5 + 0.5
+        push, pull = weights[0, some] * chance, weights[1, some] * (1 - chance)
+        slopes[0, some] = gradient = push - pull
+        slopes[1, some] = push - gradient * chance
+    return slopes
 
 
-def _slopes(margin: np.ndarray, negative: np.ndarray, both: np.ndarray) -> np.ndarray:
-    """The loss's first and second derivatives, rounded to whole numbers, given the weights of class 0 and of both.
-
-    With q the chance of class 0, they are ``negative - both * q`` and ``both * q * (1 - q)``.
-    """
-    first, second = slopes = np.empty((2, *margin.shape), margin.dtype)
-    q = np.reciprocal(np.add(np.exp(margin, out=second), 1, out=second), out=second)
-    both_q = np.multiply(both, q, out=first)
-    np.subtract(both_q, np.multiply(both_q, q, out=second), out=second)
-    np.subtract(negative, both_q, out=first)
-    return np.rint(slopes, out=slopes)
-
-
-def _rate_cuts(slopes: np.ndarray, sides: np.ndarray, penalties: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The leaf values and covers by side, cut and node, and the gains by cut and node.
-
-    ``slopes`` is by derivative, node and row, and zero outside the node. ``sides`` marks the yes side
-    of each cut; its last line marks all rows and so stands for not splitting.
-    """
-    least_cover, l2, l1 = penalties
-    gradient, cover = sums = np.empty((2, 2, len(sides), slopes.shape[1]), slopes.dtype)
-    np.matmul(sides, slopes.transpose(0, 2, 1), out=sums[:, 0])
-    for yes, no in sums:
-        np.subtract(yes[-1], yes, out=no)
-
-    # The pull on a leaf is its negated gradient, shrunk towards 0 by the L1 penalty.
+def _pull(gradient: np.ndarray, l1: np.ndarray) -> np.ndarray:
+    """The negated gradient of a leaf, shrunk towards 0 by the L1 penalty."""
     pull = np.maximum(gradient, -l1)
     np.minimum(pull, l1, out=pull)
     pull -= gradient
-    value = np.divide(pull, np.add(cover, l2, out=gradient), out=gradient)
-    yes_worth, no_worth = np.multiply(pull, value, out=pull)
-    gain = yes_worth + no_worth
-    gain -= yes_worth[-1]
-    gain *= np.minimum(*cover) >= least_cover
-    return value, cover, gain
-
-
-def _grow(slopes: np.ndarray, sides: np.ndarray, above: np.ndarray, depth: np.ndarray, penalties: np.ndarray) -> tuple:
-    """Grow each fit's next tree level by level; return each row's leaf and the tree parts of a ``Step``."""
-    _, fits, rows = slopes.shape
-    values, covers = np.zeros((2, fits, 2 ** (depth.max() + 1)), slopes.dtype)
-    leaf_of, splits = np.ones((fits, rows), np.uint8), []
-    # The open nodes of all fits: each one's fit, its number, the rows inside it and their slopes.
-    fit, node, inside, own = np.arange(fits), np.ones(fits, np.uint8), leaf_of, slopes
-    for level in range(MAX_DEPTH):
-        value, cover, gain = _rate_cuts(own, sides, penalties.take(fit, axis=1))
-        if not level:
-            values[:, 1], covers[:, 1] = value[0, -1], cover[0, -1]
-
-        # Split the nodes whose best cut gains anything.
-        best = gain.max(axis=0)
-        (chosen,) = ((best > MIN_GAIN) & (depth[fit] > level)).nonzero()
-        fit, node, cut = fit[chosen], node[chosen], gain.argmax(axis=0)[chosen]
-        splits.append((fit, node, cut, best[chosen]))
-        children, child_cover = np.array([2 * node, 2 * node + 1]), cover[:, cut, chosen]
-        values[fit, children], covers[fit, children] = value[:, cut, chosen], child_cover
-
-        # Their rows move from node n to 2n, or to 2n + 1 if they lie above the cut.
-        moves = np.zeros((2**level, fits, rows), np.uint8)
-        moves[node - 2**level, fit] = (above.take(cut, axis=0) + node[:, None]) * inside.take(chosen, axis=0)
-        leaf_of = leaf_of + moves.sum(axis=0, dtype=np.uint8)
-
-        # A child stays open if it has depth left and weight enough for two leaves.
-        side, parent = ((child_cover >= 2 * penalties[0, fit]) & (depth[fit] > level + 1)).nonzero()
-        if not len(parent):
+    return pull
+
+
+def _worth(gradient: np.ndarray, cover: np.ndarray, l2: np.ndarray, l1: np.ndarray) -> np.ndarray:
+    """By how much a leaf lowers the penalised loss."""
+    worth = _pull(gradient, l1)
+    worth *= worth
+    worth /= cover + l2
+    return worth
+
+
+def _best_cuts(no_sums: np.ndarray, total: np.ndarray, penalties: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each node's best cut, ranked in single precision, and the sums on its no side; zero if none is allowed."""
+    least_cover, l2, l1, _ = penalties.astype("f4", order="C")
+    no = no_sums.astype("f4")
+    yes = total.astype("f4", order="C")[:, None] - no
+    worth = _worth(*no, l2, l1)
+    worth += _worth(*yes, l2, l1)
+    worth *= np.minimum(no[1], yes[1], out=no[1]) >= least_cover
+    cut, node = worth.argmax(axis=0), np.arange(worth.shape[1])
+    return cut, no_sums[:, cut, node] * (worth[cut, node] > 0)
+
+
+def _grow(slopes: np.ndarray, rows: SortedRows, depth: np.ndarray, penalties: np.ndarray) -> tuple:
+    """Grow each fit's next tree level by level; return each row's leaf, the sums by node, and the splits."""
+    sums, leaf_of, splits = np.zeros((2, len(depth), 2 ** (depth.max() + 1))), np.ones(slopes.shape[1:], "u1"), []
+    sums[:, :, 1], fit, node = slopes.sum(axis=2, dtype="i4"), np.arange(len(depth)), np.ones(len(depth), "u1")
+    for level in range(depth.max() if len(rows.cuts.feature) else 0):
+        # A node is open if it has depth left and weight enough for two leaves.
+        is_open = (sums[1, fit, node] >= 2 * penalties[0, fit]) & (depth[fit] > level)
+        if not is_open.any():
             break
-        fit, node = fit[parent], children[side, parent]
-        inside = (leaf_of.take(fit, axis=0) == node[:, None]).view(np.uint8)
-        own = slopes.take(fit, axis=1)
-        own *= inside.astype(own.dtype)
-    return leaf_of, values, covers, splits
-
-
-def boost(
-    below: np.ndarray, weights: np.ndarray, settings: Sequence[Setting], *, fast: bool = False
-) -> Iterator[Step]:
+        fit, node = fit[is_open], node[is_open]
+        total, inside, found = sums[:, fit, node], leaf_of[fit] == node[:, None], []
+        for low in range(0, len(fit), NODES_AT_ONCE):
+            some = slice(low, low + NODES_AT_ONCE)
+            own = slopes.take(fit[some], axis=1)
+            if level:
+                own *= inside[some].astype("i4")
+            found.append(_best_cuts(rows.no_sums(own), total[:, some], penalties[:, fit[some]]))
+        cut, no_side = map(np.hstack, zip(*found))
+        parts = np.stack([total - no_side, no_side, total], axis=1)
+        yes_worth, no_worth, own_worth = _worth(*parts, *penalties[1:3, fit])
+
+        # The rows of the nodes whose best cut gains anything move from node n to 2n, or on its no side to 2n + 1.
+        gain = yes_worth + no_worth - own_worth
+        chosen = gain > penalties[3, fit]
+        fit, node, cut = fit[chosen], node[chosen], cut[chosen].astype("i4")
+        splits.append((fit, node, cut, gain[chosen]))
+        on_no_side = rows.place[rows.cuts.feature[cut]] <= cut[:, None]
+        moves = np.zeros((2**level, *leaf_of.shape), "u1")
+        moves[node - 2**level, fit] = (on_no_side.view("u1") + node[:, None]) * inside[chosen].view("u1")
+        leaf_of += moves.sum(axis=0, dtype="u1")
+        fit, node = np.tile(fit, 2), np.concatenate([2 * node, 2 * node + 1])
+        sums[:, fit, node] = parts[:, :2, chosen].reshape(2, -1)
+    return leaf_of, sums, splits
+
+
+def boost(rows: SortedRows, counts: np.ndarray, weight: float, settings: Sequence[Setting]) -> Iterator[Step]:
     """Run one fit per setting from margin 0, and yield their state after each tree.
 
-    ``weights`` is by target, fit and row, so a row without weight takes no part in a fit but still
-    gets its margins. ``settings`` must come by falling number of trees; finished fits drop off the
-    end of the arrays. ``fast`` allows single precision.
-
-    Derivatives are rounded to whole multiples of a small unit. Their sums are then exact in any
-    order, and no split depends on the linear algebra library.
+    ``counts`` is by target, fit and merged row, so a row that a fit does not count takes no part in it but
+    still gets its margins. A row with target 1 has the given ``weight``. ``settings`` must come by falling
+    number of trees; finished fits drop off the end of the arrays.
     """
     tree_counts, depth, least_cover, rate, l2, l1 = np.array(settings, float).T
     if depth.max() > MAX_DEPTH:
         raise ValueError(f"Trees can be at most {MAX_DEPTH} levels deep.")
-    weight = weights.sum(axis=(0, 2)).max()
-    single = fast and weight <= SINGLE_PRECISION_WEIGHT
-    real, largest_sum = (np.float32, weight) if single else (np.float64, max(weight, COMMON_WEIGHT))
-    unit = 2.0 ** int(np.ceil(np.log2(largest_sum)) - np.finfo(real).nmant)
-    negative, both = (weights.cumsum(axis=0) / unit).astype(real)
-    penalties = np.array([least_cover.clip(min=unit), l2.clip(min=unit), l1], real)
-    sides = (np.vstack([below, np.ones(below.shape[1])]) * unit).astype(real)
-    above, depth, rate = (~below).astype(np.uint8), depth.astype(int), rate.astype(real)[:, None]
-
-    margin = np.zeros(both.shape, real)
+    negatives, positives = counts.sum(axis=2)
+    unit = 2 ** np.ceil(np.log2(negatives + weight * positives)) / UNITS
+    weights = (counts * np.array([1 / unit, weight / unit])[:, :, None]).astype("f4")
+    penalties = np.array([least_cover.clip(min=unit), l2.clip(min=unit), l1, np.full(len(unit), MIN_GAIN)]) / unit
+
+    margin = np.zeros(counts.shape[1:])
     for number in range(int(tree_counts[0])):
         live = np.count_nonzero(tree_counts > number)
-        margin = margin[:live]
-        slopes = _slopes(margin, negative[:live], both[:live])
-        leaf_of, value, cover, splits = _grow(slopes, sides, above, depth[:live], penalties[:, :live])
-        value *= rate[:live]
-        margin += value.take(leaf_of + np.arange(0, value.size, value.shape[1], np.int32)[:, None], mode="wrap")
-        yield Step(margin, value, cover, splits)
+        margin, (_, own_l2, own_l1, _) = margin[:live], penalties[:, :live, None]
+        slopes = _slopes(margin, weights[:, :live])
+        leaf_of, (gradient, cover), splits = _grow(slopes, rows, depth[:live].astype(int), penalties[:, :live])
+        value = rate[:live, None] * _pull(gradient, own_l1) / (cover + own_l2)
+        margin += value.take(leaf_of + np.arange(0, value.size, value.shape[1])[:, None], mode="clip")
+        gains = [(fit, node, cut, gain * unit[fit]) for fit, node, cut, gain in splits]
+        yield Step(margin, value, cover * unit[:live, None], gains)
 
 
-def fit_nodes(cuts: Cuts, below: np.ndarray, weights: np.ndarray, settings: Sequence[Setting]) -> pa.ListArray:
+def fit_nodes(rows: SortedRows, counts: np.ndarray, weight: float, settings: Sequence[Setting]) -> pa.ListArray:
     """Run ``boost`` and return each fit's list of nodes, as the model table stores them."""
     shape = len(settings), settings[0].trees, 2 ** (max(setting.depth for setting in settings) + 1)
     cut, (value, cover, gain), reached = np.full(shape, -1), np.zeros((3, *shape)), np.zeros(shape, bool)
-    for tree, step in enumerate(boost(below, weights, settings)):
+    for tree, step in enumerate(boost(rows, counts, weight, settings)):
         live, slots = step.value.shape
         value[:live, tree, :slots], cover[:live, tree, :slots], reached[:live, tree, 1] = step.value, step.cover, True
         for fit, node, best_cut, best_gain in step.splits:
@@ -192,8 +234,8 @@ def fit_nodes(cuts: Cuts, below: np.ndarray, weights: np.ndarray, settings: Sequ
     fields = {
         "tree": tree,
         "node": node - 1,
-        "feature": pa.array(cuts.feature, pa.int32()).take(tested),
-        "threshold": pa.array(cuts.threshold).take(tested),
+        "feature": pa.array(rows.cuts.feature, pa.int32()).take(tested),
+        "threshold": pa.array(rows.cuts.threshold).take(tested),
         "yes_node": pa.array(2 * node - 1, mask=is_leaf),
         "no_node": pa.array(2 * node, mask=is_leaf),
         "leaf": pa.array(value[reached], mask=~is_leaf),

@@ -1,6 +1,6 @@
 """Fitting one model per trail."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -9,18 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mudcast.defaults import FEATURES
-from mudcast.models.boosting import Cuts, Setting, fit_nodes, merge_rows
+from mudcast.models.boosting import Cuts, Setting, SortedRows, fit_nodes
 from mudcast.models.ensemble import feature_matrix
-from mudcast.operators.profiles import quantile_thresholds
-from mudcast.operators.sampling import FOLDS, class_counts, positive_weight, with_folds
-from mudcast.runtime import run_together, spread
+from mudcast.operators.sampling import FOLDS, balancing_weight, class_counts, with_folds
+from mudcast.runtime import materialise, spread
 from mudcast.schemas import NODE_TYPE, SETTING_TYPE
 
 DEFAULT_SETTING = Setting()
 
-# Candidate splits per feature. A leaf needs forty days or more, far coarser than these bins.
-BINS = 32
-
 # With this many days of each class, every fold holds both.
 MIN_CLASS_ROWS = FOLDS
 
@@ -28,7 +24,7 @@ MIN_CLASS_ROWS = FOLDS
 TRAILS_PER_BLOCK = 32
 
 
-def _trainable() -> Column:
+def _is_trainable() -> Column:
     return F.least("positives", "negatives") >= MIN_CLASS_ROWS
 
 
@@ -36,35 +32,43 @@ class TrainingSet(NamedTuple):
     """Train rows, ready for any number of fits.
 
     Attributes:
-        trails: One row per trail that has enough of each class, with the array ``days`` of its targets,
-            folds and features. The calendar bounds that array.
+        trails: One row per trail with its train ``positives`` and ``negatives``, and the array ``days`` of
+            their targets, folds and features. The calendar bounds that array.
         weight: The weight of a row with target 1, which balances the classes over all trails.
-        thresholds: Each feature's candidate splits, placed over all trails without looking at the target.
+        size: The number of trails.
     """
 
     trails: DataFrame
     weight: float
-    thresholds: Mapping[str, Sequence[float]]
+    size: int
 
     @classmethod
-    def of(cls, train: DataFrame, features: Sequence[str] = FEATURES, bins: int = BINS) -> "TrainingSet":
-        """From one row per trail and day. ``train`` is read three times, so materialise it first."""
-        weight, thresholds = run_together(
-            train.sparkSession, lambda: positive_weight(train), lambda: quantile_thresholds(train, features, bins)
-        )
-        days = F.collect_list(F.struct("target", "fold", *features)).alias("days")
-        trails = with_folds(train).groupBy("trail").agg(days, *class_counts())
-        return cls(trails.where(_trainable()).select("trail", "days"), weight, thresholds)
-
-    def cuts(self, features: Sequence[str]) -> Cuts:
-        """The candidate splits of a model with these features."""
-        return Cuts.of([self.thresholds[name] for name in features])
-
-
-def untrainable_trails(rows: DataFrame, in_train: Column) -> DataFrame:
-    """The trails of ``rows`` that get no model, with the ``positives`` and ``negatives`` among their train rows."""
-    train_targets = rows.select("trail", F.when(in_train, F.col("target")).alias("target"))
-    return train_targets.groupBy("trail").agg(*class_counts()).where(~_trainable())
+    def of(cls, rows: DataFrame, in_train: Column | bool = True, features: Sequence[str] = FEATURES) -> "TrainingSet":
+        """From one row per trail and day, in one pass and one shuffle. Only the rows ``in_train`` are kept."""
+        marked = rows.select("trail", "day", F.when(F.lit(in_train), F.col("target")).alias("target"), *features)
+        days = F.collect_list(F.when(F.col("target").isNotNull(), F.struct("target", "fold", *features))).alias("days")
+        trails = materialise(with_folds(spread(marked, "trail")).groupBy("trail").agg(days, *class_counts()))
+        totals = trails.agg(*(F.sum(name).alias(name) for name in ("positives", "negatives")), F.count("*").alias("n"))
+        return cls(trails, *totals.select(balancing_weight(), "n").first())
+
+    @property
+    def trainable(self) -> DataFrame:
+        """The trails that have enough rows of each class."""
+        return self.trails.where(_is_trainable())
+
+    @property
+    def untrainable(self) -> DataFrame:
+        """The trails that get no model, with their ``positives`` and ``negatives``."""
+        return self.trails.where(~_is_trainable()).drop("days")
+
+    @property
+    def row_counts(self) -> DataFrame:
+        """Each trainable trail's number of ``train_rows``."""
+        return self.trainable.select("trail", (F.col("positives") + F.col("negatives")).alias("train_rows"))
+
+    def only(self, trails: DataFrame) -> "TrainingSet":
+        """The rows of some ``trails``, with the weight of all."""
+        return self._replace(trails=self.trails.join(trails, "trail", "left_semi"))
 
 
 def setting_column(setting: Setting) -> Column:
@@ -81,16 +85,17 @@ def fit_models(
     training: TrainingSet, settings: Setting | DataFrame = DEFAULT_SETTING, features: Sequence[str] = FEATURES
 ) -> DataFrame:
     """A model table with one row per trail, fitted with one setting or a table of ``trail`` and ``setting``."""
-    cuts, class_weights = training.cuts(features), np.array([1.0, training.weight])[:, None, None]
+    weight = training.weight
 
     def fit_block(trails: pa.RecordBatch) -> pa.RecordBatch:
         trails = trails.take(np.argsort(-trails["setting"].field("trees").to_numpy()))
         days = pa.RecordBatch.from_struct_array(trails["days"].flatten())
-        below, merged = merge_rows(cuts.below(feature_matrix(days, features)))
-        counts = np.zeros((2, len(trails), below.shape[1]))
-        np.add.at(counts, (days["target"].to_numpy(), trails["days"].value_parent_indices().to_numpy(), merged), 1)
+        values, owner = feature_matrix(days, features), trails["days"].value_parent_indices().to_numpy()
+        rows = SortedRows(Cuts.of(values), values)
+        counts = np.zeros((2, len(trails), len(rows)))
+        np.add.at(counts, (days["target"].to_numpy(), owner, rows.merged), 1)
         chosen = [Setting(**setting) for setting in trails["setting"].to_pylist()]
-        nodes = fit_nodes(cuts, below, counts * class_weights, chosen)
+        nodes = fit_nodes(rows, counts, weight, chosen)
         return trails.drop_columns("days").append_column("nodes", nodes)
 
     def fit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,9 +103,9 @@ def fit_models(
             yield from (fit_block(batch.slice(at, TRAILS_PER_BLOCK)) for at in range(0, len(batch), TRAILS_PER_BLOCK))
 
     if isinstance(settings, Setting):
-        planned = training.trails.withColumn("setting", setting_column(settings))
+        planned = training.trainable.withColumn("setting", setting_column(settings))
     else:
-        planned = training.trails.join(settings, "trail")
+        planned = spread(training.trainable.join(settings, "trail"), "trail")
     schema = f"trail string, setting {SETTING_TYPE}, nodes array<{NODE_TYPE}>"
-    fitted = spread(planned.select("trail", "setting", "days")).mapInArrow(fit_all, schema)
+    fitted = planned.select("trail", "setting", "days").mapInArrow(fit_all, schema)
     return fitted.select("trail", *model_columns(features))

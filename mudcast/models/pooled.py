@@ -1,70 +1,54 @@
-"""One model for all trails together.
+"""One model for all trails together. Its rows fit no single task, so MLlib boosts it across the cluster."""
 
-Trees cannot tell apart rows that fall into the same bin of every feature. Spark therefore reduces
-the rows to class counts per cell of the bin grid, which gives exactly the model that the rows would
-give. That takes three passes over the data instead of one per tree level, and the number of cells is
-bounded in advance, whatever the number of rows.
-"""
+from collections.abc import Sequence
 
-from collections.abc import Iterator, Sequence
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mudcast.defaults import FEATURES
-from mudcast.functions.probability import sigmoid
-from mudcast.models.boosting import Setting, fit_nodes
-from mudcast.models.ensemble import Ensemble, feature_matrix
-from mudcast.models.fitting import BINS, DEFAULT_SETTING, TrainingSet, model_columns, setting_column
-from mudcast.operators.sampling import class_counts
-from mudcast.schemas import NODE_TYPE
-
-# The one task that boosts never gets more cells than this.
-MAX_CELLS = 2**18
-
-# Scoring compares every row of a block with every leaf.
-ROWS_PER_BLOCK = 512
-
-
-def bins_per_feature(feature_count: int) -> int:
-    """The most bins that keep the grid within ``MAX_CELLS``."""
-    return min(BINS, int(MAX_CELLS ** (1 / feature_count)))
-
-
-def _bin_start(name: str, thresholds: Sequence[float]) -> Column:
-    """The lower end of the value's bin, which every threshold sends the same way as the value."""
-    starts = [float(np.finfo(float).min), *thresholds]
-    bins = "".join(f"CASE WHEN `{name}` < {end!r}D THEN {start!r}D END, " for start, end in zip(starts, thresholds))
-    return F.expr(f"coalesce({bins}{starts[-1]!r}D)").alias(name)
-
-
-def fit_pooled(train: DataFrame, setting: Setting = DEFAULT_SETTING, features: Sequence[str] = FEATURES) -> DataFrame:
-    """A one-row model table fitted on all ``train`` rows with balanced classes; empty if there are none."""
-    training = TrainingSet.of(train, features, bins_per_feature(len(features)))
-    cuts, weight = training.cuts(features), training.weight
-
-    def fit_cells(cells: pa.Table) -> pa.Table:
-        weights = np.array([[cells["negatives"].to_numpy()], [weight * cells["positives"].to_numpy()]])
-        return pa.table({"nodes": fit_nodes(cuts, cuts.below(feature_matrix(cells, features)), weights, [setting])})
-
-    grid = train.groupBy(*(_bin_start(name, training.thresholds[name]) for name in features)).agg(*class_counts())
-    fitted = grid.groupBy(F.lit("grid")).applyInArrow(fit_cells, f"nodes array<{NODE_TYPE}>")
-    return fitted.withColumn("setting", setting_column(setting)).select(*model_columns(features))
-
-
-def score_pooled(rows: DataFrame, pooled: DataFrame) -> DataFrame:
-    """Add each row's ``margin`` and ``chance`` under the one model in ``pooled``, without a shuffle."""
-    stored = pooled.limit(1).toArrow()
-    if not len(stored):
-        return rows.limit(0).withColumns(dict.fromkeys(["margin", "chance"], F.lit(None).cast("double")))
-    model = Ensemble.of(stored)
-
-    @F.arrow_udf("double")
-    def margin(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in map(pa.RecordBatch.from_struct_array, batches):
-            blocks = (batch.slice(start, ROWS_PER_BLOCK) for start in range(0, len(batch), ROWS_PER_BLOCK))
-            yield pa.array(np.concatenate([model.margins(block) for block in blocks]))
-
-    return rows.withColumn("margin", margin(F.struct(*model.features))).withColumn("chance", sigmoid(F.col("margin")))
+from mudcast.defaults import FEATURES, SEED
+from mudcast.models.boosting import Setting
+from mudcast.models.fitting import DEFAULT_SETTING
+from mudcast.operators.sampling import balancing_weight, class_counts
+from mudcast.runtime import materialise, spread
+
+# MLlib splits a feature at the borders of so many bins of equal weight.
+BINS = 256
+
+
+def fit_pooled(
+    train: DataFrame, setting: Setting = DEFAULT_SETTING, features: Sequence[str] = FEATURES, bins: int = BINS
+) -> PipelineModel | None:
+    """A model fitted on all ``train`` rows with balanced classes; None if there are none.
+
+    Of ``setting``, the trees, depth and learning rate apply. Rows with equal features, such as those of trails
+    that share a station, enter as one weighted row per class.
+    """
+    cells = train.groupBy(*features).agg(*class_counts())
+    cells = materialise(spread(cells, *features).sortWithinPartitions(*features))
+    totals = cells.agg(*(F.sum(name).alias(name) for name in ("positives", "negatives")))
+    weight, positives = totals.select(balancing_weight(), "positives").first()
+    if positives is None:
+        return None
+    classes = F.posexplode(F.array("negatives", weight * F.col("positives"))).alias("label", "weight")
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+    booster = GBTClassifier(
+        maxIter=setting.trees,
+        maxDepth=setting.depth,
+        stepSize=setting.learning_rate,
+        maxBins=bins,
+        weightCol="weight",
+        seed=SEED,
+    )
+    rows = assembler.transform(cells.select(*features, classes).where("weight > 0"))
+    return PipelineModel([assembler, booster.fit(rows)])
+
+
+def score_pooled(rows: DataFrame, pooled: PipelineModel | None) -> DataFrame:
+    """Add each row's ``chance`` under the ``pooled`` model, without a shuffle. Without a model, no row is scored."""
+    if pooled is None:
+        return rows.limit(0).withColumn("chance", F.lit(None).cast("double"))
+    return pooled.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias("chance"))

@@ -4,7 +4,7 @@ One aggregation gives all the moments. Only those few numbers leave the cluster,
 as literals in plain column expressions.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import combinations
 from typing import NamedTuple
 
@@ -92,6 +92,11 @@ def fit_components(rows: DataFrame, components: Mapping[str, Sequence[str]] = CO
     return loadings
 
 
+def source_columns(features: Iterable[str]) -> list[str]:
+    """The weather columns from which ``features`` are made: a component's own, or else the feature itself."""
+    return list(dict.fromkeys(column for name in features for column in COMPONENTS.get(name, [name])))
+
+
 def loading_table(spark: SparkSession, loadings: Sequence[Loading]) -> DataFrame:
     """``loadings`` as a table to store. Its rows, read back, serve ``with_components`` as they are."""
     rows = F.array(*(F.struct(*map(F.lit, loading)) for loading in loadings))

@@ -11,8 +11,8 @@ from mudcast.defaults import MAIN_STATION, TRAINING_CUTOFF
 from mudcast.functions.dates import day_count, day_range
 from mudcast.functions.labels import RAIN_LIMITS, RainLimits, corrected_label, rain_rule
 from mudcast.operators.replies import most_trusted
-from mudcast.operators.stations import daily_weather, home_stations, of_station
-from mudcast.operators.timeseries import calendar, repeat_until_next, trailing_window
+from mudcast.operators.stations import daily_weather, of_station, of_station_name, with_home_station
+from mudcast.operators.timeseries import Span, repeat_until_next, trailing_window
 from mudcast.runtime import materialise, spread
 
 # The lengths of the trailing windows, in days.
@@ -20,11 +20,21 @@ LOOKBACKS = (2, 3, 5)
 
 
 class Labelling(NamedTuple):
-    """How past days become training rows: whose weather, up to which day (excluded), and the rain limits."""
+    """How past days become training rows.
+
+    Attributes:
+        station: The code of the station whose weather serves.
+        cutoff: The first day that is left out.
+        rain_limits: The rain that closes a trail, whatever was posted.
+        station_name: If given, the station that serves all trails is the one of this name, under any code.
+        lookbacks: The lengths of the windows, which must include those of the features and rain rules.
+    """
 
     station: str = MAIN_STATION
     cutoff: date = TRAINING_CUTOFF
     rain_limits: RainLimits = RAIN_LIMITS
+    station_name: str | None = None
+    lookbacks: Sequence[int] = LOOKBACKS
 
 
 LABELLING = Labelling()
@@ -47,33 +57,42 @@ def with_trailing_weather(
     return rolled.drop("day_no").fillna(0.0, [*measures, *features])
 
 
-def _training_weather(readings: DataFrame, days: DataFrame, labelling: Labelling) -> DataFrame:
-    """Each station's features and ``rain_rule`` on those ``days`` before the cutoff for which it has a reading.
+def _in_training(readings: DataFrame, span: Span, labelling: Labelling) -> DataFrame:
+    return readings.where(F.col("obs_date").between(*span.ends) & (F.col("obs_date") < labelling.cutoff))
 
-    The windows run once per station here, not once per trail that shares the station.
-    """
-    weather = daily_weather(readings.where(F.col("obs_date") < labelling.cutoff))
-    # One row per calendar day, whatever the number of trails and stations.
-    in_span = weather.join(F.broadcast(days), "day", "left_semi")
-    return with_trailing_weather(in_span, ["station"]).withColumn("rain_rule", rain_rule(labelling.rain_limits))
 
+def _with_features(weather: DataFrame, series: str, labelling: Labelling) -> DataFrame:
+    """Add the features and the ``rain_rule``. The windows run once per station, not once per trail that shares it."""
+    rolled = with_trailing_weather(weather, [series], labelling.lookbacks)
+    return rolled.withColumn("rain_rule", rain_rule(labelling.rain_limits))
 
-def _one_station_weather(readings: DataFrame, days: DataFrame, labelling: Labelling) -> DataFrame:
-    # One station has one row per calendar day.
-    return F.broadcast(_training_weather(of_station(readings, labelling.station), days, labelling))
 
+def _one_station_weather(readings: DataFrame, span: Span, labelling: Labelling) -> tuple[DataFrame, Span]:
+    """The weather that serves all trails, and its span, beyond which no status need be carried."""
+    name, readings = labelling.station_name, _in_training(readings, span, labelling)
+    own = of_station(readings, labelling.station) if name is None else of_station_name(readings, name)
+    series = "station" if name is None else "station_name"
+    weather = _with_features(daily_weather(own, "station_name"), series, labelling)
+    # One station has one row per day on which it really reported.
+    return F.broadcast(weather), Span.of(own, "obs_date")
 
-def _label_days(daily: DataFrame, weather: DataFrame, on: list[str], cutoff: date) -> DataFrame:
-    panel = repeat_until_next(daily.where(F.col("day") < cutoff), "trail", F.date_sub(F.lit(cutoff), 1))
-    return panel.join(weather, on).withColumn("target", corrected_label(F.col("status"), F.col("rain_rule")))
 
+def _with_target(days: DataFrame) -> DataFrame:
+    return days.withColumn("target", corrected_label(F.col("status"), F.col("rain_rule")))
 
-def label_with_one_station(daily: DataFrame, readings: DataFrame, days: DataFrame, labelling: Labelling) -> DataFrame:
+
+def label_with_one_station(
+    daily: DataFrame, readings: DataFrame, labelling: Labelling, span: Span | None = None
+) -> DataFrame:
     """A row with features and ``target`` for each trail and weather day, from the trail's first status on.
 
-    ``daily`` holds the statuses as posted, one per trail and day at most, and ``days`` is the feed's calendar.
+    ``daily`` holds the statuses as posted, one per trail and day at most. Weather days lie in the feed's
+    ``span``, which by default is that of ``daily``; the feed is then still read only once.
     """
-    return _label_days(daily, _one_station_weather(readings, days, labelling), ["day"], labelling.cutoff)
+    daily = daily if span else materialise(daily)
+    weather, with_weather = _one_station_weather(readings, span or Span.of(daily), labelling)
+    panel = repeat_until_next(daily.where(F.col("day") < labelling.cutoff), "trail", *with_weather.ends)
+    return _with_target(panel.join(weather, "day"))
 
 
 def weather_of_training_days(valid: DataFrame, readings: DataFrame, labelling: Labelling) -> DataFrame:
@@ -83,20 +102,24 @@ def weather_of_training_days(valid: DataFrame, readings: DataFrame, labelling: L
     sorted or shuffled, and the result is cheap to use several times.
     """
     spans = materialise(spread(valid.groupBy("trail").agg(F.array(F.min("day"), F.max("day")).alias("ends"))))
-    weather = _one_station_weather(readings, calendar(spans.select(F.explode("ends").alias("day"))), labelling)
-    days = day_range(F.col("ends")[0], F.date_sub(F.lit(labelling.cutoff), 1))
-    return spans.select("trail", F.explode(days).alias("day")).join(weather, "day")
+    weather, with_weather = _one_station_weather(readings, Span.of(spans, F.explode("ends")), labelling)
+    first, last = with_weather.ends
+    days = spans.select("trail", day_range(F.greatest(F.col("ends")[0], first), last).alias("days"))
+    return days.select("trail", F.explode("days").alias("day")).join(weather, "day")
 
 
 def label_with_home_stations(
-    daily: DataFrame, readings: DataFrame, days: DataFrame, locations: DataFrame, labelling: Labelling
+    daily: DataFrame, readings: DataFrame, locations: DataFrame, labelling: Labelling
 ) -> DataFrame:
     """As ``label_with_one_station``, with each trail's own station if ``locations`` lists one.
 
     The join is on station and day together, which spreads a station shared by most trails over its days.
     """
-    placed = daily.join(home_stations(locations), "trail", "left").fillna({"station": labelling.station})
-    return _label_days(placed, _training_weather(readings, days, labelling), ["station", "day"], labelling.cutoff)
+    daily = materialise(daily)
+    readings = _in_training(readings, Span.of(daily), labelling)
+    placed = with_home_station(daily.where(F.col("day") < labelling.cutoff), locations, labelling.station)
+    panel = repeat_until_next(placed, "trail", *Span.of(readings, "obs_date").ends)
+    return _with_target(panel.join(_with_features(daily_weather(readings), "station", labelling), ["station", "day"]))
 
 
 def scoring_features(days: DataFrame) -> DataFrame:

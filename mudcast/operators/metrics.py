@@ -54,6 +54,11 @@ def model_quality(scored: DataFrame, keys: Sequence[str] = ("trail",)) -> DataFr
     return totals.withColumns({"row_count": row_count, "log_loss": F.col("loss") / row_count}).drop("loss")
 
 
+def trail_auc(rows: DataFrame, keys: Sequence[str], score: Column) -> DataFrame:
+    """Per key, which must include the trail: ``positives``, ``negatives`` and the exact ``auc`` of ``score``."""
+    return _with_auc(_merge_runs(_tied_runs(rows, keys, score), keys, "score"))
+
+
 def validation_and_test(scored: DataFrame) -> DataFrame:
     """Per trail, the validation ``log_loss`` and ``grade`` beside the test ``auc``; null for a split without rows."""
 

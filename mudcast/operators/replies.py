@@ -66,11 +66,16 @@ def _summary_days(body: Column) -> Column:
     return F.when(tmax.isNotNull() & awnd.isNotNull() & inches.isNotNull(), F.array(day))
 
 
-def parse(kind: str, replies: DataFrame, zone: str) -> DataFrame:
-    """Parse raw replies of one kind, in a batch or a stream. ``zone`` turns forecast instants into days."""
+def with_days(kind: str, replies: DataFrame, zone: str) -> DataFrame:
+    """Add the ``days`` of raw replies of one kind. ``zone`` turns forecast instants into days."""
     with_body = with_costly_column(replies, "body", json_object(F.col("payload"), PAYLOADS[kind]))
     days = _forecast_days(F.col("body"), zone) if kind == FORECAST else _summary_days(F.col("body"))
-    return with_costly_column(with_body, "days", days).select(
+    return with_costly_column(with_body, "days", days).drop("body")
+
+
+def parse(kind: str, replies: DataFrame, zone: str) -> DataFrame:
+    """Parse raw replies of one kind, in a batch or a stream."""
+    return with_days(kind, replies, zone).select(
         F.lit(kind).alias("kind"),
         "reply_id",
         "trail",

@@ -19,14 +19,20 @@ def with_split(rows: DataFrame, seed: int = SEED) -> DataFrame:
     return rows.withColumn("split", F.element_at(splits, F.position(digit, F.lit("0123456789abcdef"))))
 
 
+def in_train() -> Column:
+    """Whether a row is of the train split."""
+    return F.col("split") == TRAIN
+
+
 def of_split(rows: DataFrame, *splits: str) -> DataFrame:
     """The rows of the given splits."""
     return rows.where(F.col("split").isin(*splits))
 
 
 def with_folds(rows: DataFrame, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
-    """Add ``fold``, dealing each trail's shuffled days of each class out in turn."""
-    shuffled = Window.partitionBy("trail").orderBy("target", F.xxhash64(F.lit(seed), "trail", "day"), "day")
+    """Add ``fold``, dealing each trail's shuffled days of each class out in turn; days without a target last."""
+    lot = F.xxhash64(F.lit(seed), "trail", "day")
+    shuffled = Window.partitionBy("trail").orderBy(F.asc_nulls_last("target"), lot, "day")
     return rows.withColumn("fold", (F.row_number().over(shuffled) - 1) % folds)
 
 
@@ -39,8 +45,3 @@ def balancing_weight() -> Column:
     """The weight of a positive row that balances ``class_counts``; 1 if a class is absent."""
     positives, negatives = F.col("positives"), F.col("negatives")
     return F.when((positives > 0) & (negatives > 0), negatives / positives).otherwise(1.0)
-
-
-def positive_weight(train: DataFrame) -> float:
-    """The ``balancing_weight`` of all ``train`` rows together, which every trail's model uses."""
-    return train.agg(*class_counts()).select(balancing_weight()).first()[0]

@@ -56,13 +56,6 @@ def parse_downloads(downloads: DataFrame) -> DataFrame:
     )
 
 
-def newer_readings(lines: DataFrame, stored: DataFrame) -> DataFrame:
-    """The best of the accepted ``lines`` for each reading, if it is new or a later revision than the stored row.
-
-    A stored row that came from no file has a null revision, which every line beats.
-    """
-    best = first_per_key(lines, READING_KEY, [F.desc(name) for name in REVISION])
-    revision = F.struct(*REVISION)
-    revised = stored.where(F.col("file_id").isNotNull()).select(*READING_KEY, revision.alias("stored"))
-    compared = best.join(revised, list(READING_KEY), "left")
-    return compared.where(F.col("stored").isNull() | (revision > F.col("stored"))).select(stored.columns)
+def valid_revisions(readings: DataFrame) -> DataFrame:
+    """The latest revision of each reading. A row that came from no file has a null revision, which every line beats."""
+    return first_per_key(readings, READING_KEY, [F.desc_nulls_last(name) for name in REVISION])

@@ -7,16 +7,22 @@ from pyspark.sql import functions as F
 
 from mudcast.functions.dates import day_count, day_range
 from mudcast.functions.weather import total_precipitation
+from mudcast.operators.ranking import first_per_key
+from mudcast.runtime import materialise
 
+# A station differs from the others by a number of degrees in these measures, and by a factor in the rest.
+TEMPERATURES = ("tavg", "tmax", "tmin")
 
-def daily_weather(readings: DataFrame) -> DataFrame:
-    """One row per ``station`` and ``day`` with ``awnd``, ``tmax`` and ``prcp``, which includes snow."""
+
+def daily_weather(readings: DataFrame, *others: str) -> DataFrame:
+    """One row per ``station`` and ``day`` with ``awnd``, ``tmax``, ``prcp``, which includes snow, and ``others``."""
     return readings.dropDuplicates(["station", "obs_date"]).select(
         "station",
         F.col("obs_date").alias("day"),
         "awnd",
         "tmax",
         total_precipitation(F.col("prcp"), F.col("snow")).alias("prcp"),
+        *others,
     )
 
 
@@ -25,6 +31,11 @@ def of_station(readings: DataFrame, station: str) -> DataFrame:
     return readings.where(F.col("station") == station)
 
 
+def of_station_name(readings: DataFrame, name: str) -> DataFrame:
+    """The history of a station name across its codes: on each date, the reading of the least code that bears it."""
+    return first_per_key(readings.where(F.col("station_name") == name), ["obs_date"], ["station"])
+
+
 def rain_leading_into(weather: DataFrame, days: int) -> DataFrame:
     """``prcp_<days>d`` of one station, also for the days on which it has no reading."""
     reach = weather.withColumn("day", F.explode(day_range(F.col("day"), F.date_add("day", days - 1))))
@@ -36,6 +47,11 @@ def home_stations(locations: DataFrame) -> DataFrame:
     return locations.groupBy("trail").agg(F.min("station").alias("station"))
 
 
+def with_home_station(rows: DataFrame, locations: DataFrame, default: str) -> DataFrame:
+    """Add each trail's home ``station``, or ``default`` if ``locations`` lists none."""
+    return rows.join(home_stations(locations), "trail", "left").fillna({"station": default})
+
+
 def gaps(readings: DataFrame) -> DataFrame:
     """The runs of days without a row that lie between two readings of a station."""
     before = F.lag("obs_date").over(Window.partitionBy("station").orderBy("obs_date"))
@@ -47,6 +63,41 @@ def gaps(readings: DataFrame) -> DataFrame:
     return between.withColumn("days", day_count(F.col("first_day"), F.col("last_day"))).where(F.col("days") > 0)
 
 
+def filled_gaps(readings: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Every day of each station's span, with missing measures estimated from all stations' level on that day.
+
+    An estimate is the level, corrected by how the station compares with the level on the days on which it has a
+    value. ``reported`` tells whether there was a reading, and ``estimated`` counts the row's estimates.
+    """
+    known = materialise(readings.select("station", "obs_date", *measures).dropDuplicates(["station", "obs_date"]))
+    levels = materialise(known.groupBy("obs_date").agg(F.struct(*(F.avg(m).alias(m) for m in measures)).alias("level")))
+    usual = (F.avg(F.when(F.col(name).isNotNull(), F.col("level")[name])).alias(name) for name in measures)
+    habits = (
+        known.join(levels, "obs_date")
+        .groupBy("station")
+        .agg(
+            F.struct(*(F.avg(name).alias(name) for name in measures)).alias("own"),
+            F.struct(*usual).alias("usual"),
+            day_range(F.min("obs_date"), F.max("obs_date")).alias("span"),
+        )
+    )
+
+    def estimate(name: str) -> Column:
+        level, own, usual = (F.col(part)[name] for part in ("level", "own", "usual"))
+        corrected = level + own - usual if name in TEMPERATURES else F.when(usual > 0, level * own / usual)
+        return F.coalesce(corrected, level)
+
+    days = habits.select("station", F.explode("span").alias("obs_date"), "own", "usual")
+    rows = days.join(known.withColumn("found", F.lit(True)), ["station", "obs_date"], "left")
+    return rows.join(levels, "obs_date", "left").select(
+        "station",
+        "obs_date",
+        F.col("found").isNotNull().alias("reported"),
+        *(F.coalesce(name, estimate(name)).alias(name) for name in measures),
+        sum((F.isnull(name) & F.col("level")[name].isNotNull()).cast("int") for name in measures).alias("estimated"),
+    )
+
+
 def _missing(measures: Sequence[str]) -> Column:
     return sum(F.count_if(F.col(measure).isNull()) for measure in measures)
 

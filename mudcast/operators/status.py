@@ -60,10 +60,14 @@ def valid_updates(updates: DataFrame) -> DataFrame:
     )
 
 
+def last_posts(valid: DataFrame) -> DataFrame:
+    """The last post of each trail on each day on which it posted."""
+    return first_per_key(valid, DAY_AND_TRAIL, [F.desc(name) for name in POSTING_ORDER])
+
+
 def daily_status(valid: DataFrame) -> DataFrame:
-    """The last ``status`` of each trail on each day on which it posted."""
-    newest_first = [F.desc(name) for name in POSTING_ORDER]
-    return first_per_key(valid, DAY_AND_TRAIL, newest_first).select("trail", "day", "status")
+    """The ``status`` of the ``last_posts``."""
+    return last_posts(valid).select("trail", "day", "status")
 
 
 def daily_status_with_next_closure(valid: DataFrame) -> DataFrame:
@@ -79,8 +83,9 @@ def daily_status_with_next_closure(valid: DataFrame) -> DataFrame:
 
 def dense_panel(valid: DataFrame) -> DataFrame:
     """Every trail on every day of the feed's span, with the ``status`` in force and its ``status_day``."""
-    span = day_span(valid)
-    days = repeat_until_next(daily_status(valid), "trail", span["last_day"], span["first_day"])
+    daily = materialise(daily_status(valid))
+    span = day_span(daily)
+    days = repeat_until_next(daily, "trail", span["first_day"], span["last_day"], backfill=True)
     known = F.col("since") <= F.col("day")
     return days.select(
         "trail",

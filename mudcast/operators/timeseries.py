@@ -6,11 +6,12 @@ then bounds every window, however hot the key was in the raw data.
 
 from collections.abc import Sequence
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from mudcast.functions.dates import day_range
+from mudcast.functions.dates import date_literal, day_range
 
 # Sorts compare the leading key first, and dates are cheaper to compare than names.
 DAY_AND_TRAIL = ("day", "trail")
@@ -31,10 +32,20 @@ def calendar(rows: DataFrame) -> DataFrame:
     return day_bounds(rows).select(F.explode(day_range(F.col("first_day"), F.col("last_day"))).alias("day"))
 
 
-def days_between(spark: SparkSession, first: date | None, last: date | None) -> DataFrame:
-    """The ``calendar`` of bounds that are already known."""
-    days = day_range(F.lit(first).cast("date"), F.lit(last).cast("date"))
-    return spark.range(1, numPartitions=1).select(F.explode(days).alias("day"))
+class Span(NamedTuple):
+    """The first and last day of some rows; None for both if there are no rows."""
+
+    first: date | None
+    last: date | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, day: Column | str = "day") -> "Span":
+        return cls(*day_bounds(rows.select(day).toDF("day")).first())
+
+    @property
+    def ends(self) -> tuple[Column, Column]:
+        """Both days as constants, which a filter can take down to a scan."""
+        return date_literal(self.first), date_literal(self.last)
 
 
 def trailing_window(keys: Sequence[str], length: int, *, by_rows: bool = False) -> WindowSpec:
@@ -46,16 +57,18 @@ def trailing_window(keys: Sequence[str], length: int, *, by_rows: bool = False)
     return series.rowsBetween(1 - length, 0) if by_rows else series.rangeBetween(1 - length, 0)
 
 
-def repeat_until_next(changes: DataFrame, key: str, last_day: Column, first_day: Column | None = None) -> DataFrame:
-    """Repeat each row for every day until its key's next row, or until ``last_day``.
+def repeat_until_next(
+    changes: DataFrame, key: str, first_day: Column, last_day: Column, *, backfill: bool = False
+) -> DataFrame:
+    """Repeat each row for every day from ``first_day`` to ``last_day`` until its key's next row.
 
-    ``changes`` has one row per key and day, and that day is kept as ``since``. With ``first_day``,
-    a key's first row is also repeated back to that day. This gives a dense panel without building
+    ``changes`` has one row per key and day, and that day is kept as ``since``. With ``backfill``,
+    a key's first row is also repeated back to ``first_day``. This gives a dense panel without building
     and joining a grid of keys and days.
     """
     history = Window.partitionBy(key).orderBy("since")
-    start = F.col("since")
-    if first_day is not None:
+    start = F.greatest("since", first_day)
+    if backfill:
         start = F.when(F.lag("since").over(history).isNull(), first_day).otherwise(start)
     end = F.least(F.date_sub(F.lead("since").over(history), 1), last_day)
     spans = changes.withColumnRenamed("day", "since").withColumns({"_start": start, "_end": end})

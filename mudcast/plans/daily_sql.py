@@ -31,3 +31,14 @@ FROM (SELECT *, 100 * chance AS percent FROM ({COMING_PREDICTIONS})) WHERE {_SHO
 """
 
 DAILY_RUN = f"SELECT {_CELL}, run_ts FROM ({PREDICT_AND_LOG}) WHERE {_SHOWN}"
+
+REGIONAL_BOARDS = f"""
+WITH cells AS MATERIALIZED (
+    SELECT coalesce(station, 'WX0000000') AS station, trail, day, percent
+    FROM ({PREDICT_AND_LOG}) LEFT JOIN (SELECT trail, min(station) AS station FROM trail_locations GROUP BY trail)
+    USING (trail))
+SELECT station, trail, day, (dense_rank() OVER (PARTITION BY station ORDER BY day))::INT AS row_no,
+       (dense_rank() OVER (PARTITION BY station ORDER BY trail))::INT AS column_no, percent
+FROM (SELECT DISTINCT station, trail FROM cells) JOIN (SELECT DISTINCT station, day FROM cells) USING (station)
+LEFT JOIN cells USING (station, trail, day)
+"""

@@ -6,22 +6,24 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from mudcast.defaults import FEATURES, RUN_DATE, TIME_ZONE
-from mudcast.operators import features, status
+from mudcast.operators import features, stations, status
 from mudcast.operators.features import LABELLING, Labelling
 from mudcast.operators.replies import weather_days
-from mudcast.operators.timeseries import calendar
+from mudcast.plans.stations import FEATURE_MEASURES
 from mudcast.plans.status import read_valid_updates
 from mudcast.plans.weather import read_replies, usable_days
 from mudcast.runtime import run_together
+from mudcast.schemas import FEATURE_FIELDS
 from mudcast.sources.inputs import read_input
 from mudcast.sources.store import Store
+from mudcast.sources.tables import DatedTable
 
 
 def labelled_days(spark: SparkSession, data_dir: str, labelling: Labelling = LABELLING) -> DataFrame:
     """The training rows with all that went into them: ``status``, ``rain_rule`` and every weather column."""
     valid = read_valid_updates(spark, data_dir)
     readings = read_input(spark, data_dir, "station_days")
-    return features.label_with_one_station(status.daily_status(valid), readings, calendar(valid), labelling)
+    return features.label_with_one_station(status.daily_status(valid), readings, labelling)
 
 
 def unlabelled_days(spark: SparkSession, data_dir: str, labelling: Labelling = LABELLING) -> DataFrame:
@@ -34,8 +36,7 @@ def labelled_days_at_home(spark: SparkSession, data_dir: str, labelling: Labelli
     """As ``labelled_days``, with the weather of each trail's own ``station``."""
     valid = read_valid_updates(spark, data_dir)
     readings, locations = (read_input(spark, data_dir, table) for table in ("station_days", "trail_locations"))
-    daily = status.daily_status(valid)
-    return features.label_with_home_stations(daily, readings, calendar(valid), locations, labelling)
+    return features.label_with_home_stations(status.daily_status(valid), readings, locations, labelling)
 
 
 def coming_days(
@@ -51,6 +52,14 @@ def quarantine_updates(store: Store, data_dir: str) -> None:
     store.quarantine("status_updates").replace(status.invalid_updates(updates))
 
 
+def _store_training_rows(store: Store, data_dir: str, labelling: Labelling, *others: str) -> DataFrame:
+    def write() -> DataFrame:
+        rows = labelled_days(store.spark, data_dir, labelling).select("trail", "day", *others, "target", *FEATURES)
+        return store.table("training_table").replace(rows).read()
+
+    return run_together(store.spark, write, lambda: quarantine_updates(store, data_dir))[0]
+
+
 def training_table(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, labelling: Labelling = LABELLING
 ) -> DataFrame:
@@ -58,12 +67,27 @@ def training_table(
 
     ``labelling`` names the station, the cutoff and the rain limits.
     """
-    store = Store(spark, out_dir)
-    rows = labelled_days(spark, data_dir, labelling).select("trail", "day", "target", *FEATURES)
-    table, _ = run_together(
-        spark, lambda: store.table("training_table").replace(rows), lambda: quarantine_updates(store, data_dir)
-    )
-    return table.read()
+    return _store_training_rows(Store(spark, out_dir), data_dir, labelling)
+
+
+def select_station_and_label(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    station_name: str | None = None,
+    labelling: Labelling = LABELLING,
+) -> DataFrame:
+    """Store and return the training table with the weather of a named station, across changes of its code.
+
+    Without ``station_name``, the name is taken that is most complete on the latest date.
+    """
+    if station_name is None:
+        latest = stations.on_latest_date(read_input(spark, data_dir, "station_days"))
+        best = stations.most_complete(latest, FEATURE_MEASURES).first()
+        station_name = best.station_name if best else ""
+    named = labelling._replace(station_name=station_name)
+    return _store_training_rows(Store(spark, out_dir), data_dir, named, "station_name", "station")
 
 
 def training_table_home_station(
@@ -84,6 +108,11 @@ def scoring_table(
     return store.table("scoring_table").replace(rows).read()
 
 
+def scoring_history(store: Store) -> DatedTable:
+    """The table of every run's scoring features."""
+    return store.dated("scoring_history", f"run_date date, trail string, day date, {FEATURE_FIELDS}")
+
+
 def scoring_backfill(
     spark: SparkSession,
     data_dir: str,
@@ -94,4 +123,4 @@ def scoring_backfill(
 ) -> DataFrame:
     """Rebuild the scoring features of ``run_dates`` (default: all) as each run saw them; return all stored runs."""
     rows = coming_days(spark, data_dir, run_dates, zone).select("run_date", "trail", "day", *FEATURES)
-    return Store(spark, out_dir).dated("scoring_history").replace_dates(rows).read().select(rows.columns)
+    return scoring_history(Store(spark, out_dir)).replace_dates(rows).read().select(rows.columns)

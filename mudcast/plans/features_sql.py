@@ -1,6 +1,6 @@
 """The training and scoring tables in DuckDB SQL, against which the tests compare them."""
 
-from mudcast.plans.stations_sql import CALENDAR_WINDOWS, STATION_WEATHER, TRAILING_COLUMNS
+from mudcast.plans.stations_sql import BEST_STATION_LATEST, CALENDAR_WINDOWS, STATION_WEATHER, TRAILING_COLUMNS
 from mudcast.plans.status_sql import STATUS_PANEL
 from mudcast.plans.weather_sql import WEATHER_DAYS
 
@@ -28,6 +28,14 @@ TRAINING_TABLE_HOME_STATION = f"""
 SELECT trail, day, station, target, prcp, prcp_3d, prcp_5d, tmax_5d FROM ({_LABELLED.replace("<station>", _HOME)})
 """
 
+SELECT_STATION_AND_LABEL = f"""
+WITH history AS MATERIALIZED (
+    FROM ({BEST_STATION_LATEST}) QUALIFY row_number() OVER (PARTITION BY obs_date ORDER BY station) = 1),
+as_main_station AS (SELECT * REPLACE ('WX0000000' AS station) FROM history)
+SELECT trail, day, station_name, station, target, labelled.prcp, prcp_3d, prcp_5d, tmax_5d
+FROM ({TRAINING_TABLE.replace("FROM station_days", "FROM as_main_station")}) labelled JOIN history ON obs_date = day
+"""
+
 COMING_DAYS = f"""
 SELECT run_date, trail, day, prcp, sum(prcp) OVER (run RANGE INTERVAL 2 DAYS PRECEDING) AS prcp_3d,
        sum(prcp) OVER (run RANGE INTERVAL 4 DAYS PRECEDING) AS prcp_5d,

@@ -1,17 +1,21 @@
 """Jobs that examine the labels, above all the rain rules that overrule what stewards posted."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mudcast.functions.bands import floor_to_step
 from mudcast.functions.labels import CLOSED, RAIN_DECIMALS, status_label
 from mudcast.operators.features import LABELLING, Labelling, label_with_one_station
+from mudcast.operators.metrics import trail_auc
+from mudcast.operators.sampling import in_train, with_split
 from mudcast.operators.status import daily_status_with_next_closure
-from mudcast.operators.timeseries import calendar
 from mudcast.plans.features import labelled_days
 from mudcast.plans.status import read_valid_updates
 from mudcast.sources.inputs import read_input
 
+# The sign that makes a greater value of each measure speak for an open trail: drier, and warmer.
+TOWARDS_OPEN = {"prcp": -1, "tmax": 1}
+
 
 def label_override_audit(spark: SparkSession, data_dir: str, *, labelling: Labelling = LABELLING) -> DataFrame:
     """Count per trail the days posted as open that the rain rules label closed, by the first rule met."""
@@ -31,7 +35,7 @@ def closing_delay(spark: SparkSession, data_dir: str, *, labelling: Labelling =
     """For each overruled day, measure how long the stewards took to post a closure, if they ever did."""
     valid = read_valid_updates(spark, data_dir)
     readings = read_input(spark, data_dir, "station_days")
-    days = label_with_one_station(daily_status_with_next_closure(valid), readings, calendar(valid), labelling)
+    days = label_with_one_station(daily_status_with_next_closure(valid), readings, labelling)
     overruled = days.where((F.col("status") != CLOSED) & F.col("rain_rule").isNotNull())
     return overruled.select("trail", "day", "status", "closed_on", F.datediff("closed_on", "day").alias("delay_days"))
 
@@ -48,3 +52,24 @@ def open_rate_by_rain(
         F.avg(status_label(F.col("status"))).alias("posted_open_share"),
         F.avg("target").alias("labelled_open_share"),
     )
+
+
+def lookback_screening(
+    spark: SparkSession, data_dir: str, *, longest: int = 7, labelling: Labelling = LABELLING
+) -> DataFrame:
+    """Find per trail over how many days past rain, and past warmth, best tell its open from its closed train days.
+
+    Each window is rated by the AUC of its value alone; ``best`` marks the highest, ties going to the shortest.
+    """
+    lengths = range(1, longest + 1)
+    days = labelled_days(spark, data_dir, labelling._replace(lookbacks=sorted({*lengths, *labelling.lookbacks})))
+    windows = [
+        F.struct(F.lit(measure), F.lit(length), sign * F.round(f"{measure}_{length}d", RAIN_DECIMALS))
+        for measure, sign in TOWARDS_OPEN.items()
+        for length in lengths
+    ]
+    values = F.inline(F.array(*windows)).alias("measure", "days", "value")
+    train = with_split(days).where(in_train()).select("trail", "target", values)
+    rated = trail_auc(train, ["trail", "measure", "days"], F.col("value")).dropna(subset="auc")
+    ranking = Window.partitionBy("trail", "measure").orderBy(F.desc("auc"), "days")
+    return rated.withColumn("best", F.row_number().over(ranking) == 1)

@@ -111,13 +111,19 @@ def approx_pooled_auc(spark: SparkSession, data_dir: str, *, out_dir: str | None
 def chance_recalibration(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Fit and store a correction per trail that turns its class-weighted chances into honest probabilities."""
     corrections = fit_corrections(_outcomes(spark, data_dir, out_dir))
-    return Store(spark, out_dir).table("corrections").replace(corrections).read()
+    return Store(spark, out_dir).corrections.replace(corrections).read()
 
 
 def recalibrated_board(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, first_day: date = BOARD_DATE
 ) -> DataFrame:
-    """Show each current prediction beside the chance and band that its trail's correction gives it."""
-    current = predictions.latest(board.coming_entries(_log(spark, data_dir, out_dir), first_day)).drop("run_ts")
-    corrected = with_corrected_chance(current, chance_recalibration(spark, data_dir, out_dir=out_dir))
+    """Show each current prediction beside the chance and band that its trail's stored correction gives it.
+
+    The corrections are fitted first if the store has none.
+    """
+    store = Store(spark, out_dir)
+    if not store.corrections.exists():
+        chance_recalibration(spark, data_dir, out_dir=store.root)
+    current = predictions.latest(board.coming_entries(store.current_log(data_dir), first_day)).drop("run_ts")
+    corrected = with_corrected_chance(current, store.corrections.read())
     return corrected.withColumn("corrected_band", confidence_band(F.col("corrected_chance")))

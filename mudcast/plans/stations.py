@@ -4,16 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mudcast.defaults import MAIN_STATION
+from mudcast.functions.dates import month_of
 from mudcast.operators import stations
 from mudcast.operators.features import with_trailing_weather
 from mudcast.operators.profiles import time_column_spans
-from mudcast.operators.station_csv import READING_KEY, newer_readings, parse_downloads
-from mudcast.runtime import materialise, run_together
+from mudcast.operators.station_csv import parse_downloads, valid_revisions
+from mudcast.runtime import materialise
 from mudcast.schemas import MEASURES, SCHEMAS
 from mudcast.sources.downloads import DownloadFolder
 from mudcast.sources.inputs import read_input
 from mudcast.sources.store import Store
-from mudcast.sources.tables import KeyedTable
+from mudcast.sources.tables import MergedTable
 
 # The measures that the features are made from.
 FEATURE_MEASURES = ("awnd", "prcp", "snow", "tmax")
@@ -23,35 +24,37 @@ DATED_INPUTS = ("station_days", "station_files", "forecast_replies", "summary_re
 
 
 def station_csv_ingest(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Land the downloaded CSV files, store their good lines as typed readings and quarantine the broken ones."""
+    """Land the downloaded CSV files, store their good lines as typed readings and quarantine the broken ones.
+
+    Only the downloads that ``out_dir`` does not hold yet are landed and parsed.
+    """
     store = Store(spark, out_dir)
-    landed = DownloadFolder(spark, store.path("downloads")).replace(read_input(spark, data_dir, "station_files"))
-    lines = materialise(parse_downloads(landed.read()))
-    good = lines.where(F.col("reason").isNull()).select("file_id", "station", "station_name", "obs_date", *MEASURES)
-    broken = lines.where(F.col("reason").isNotNull()).select("file_id", "line_no", "line", "reason")
-    readings, _ = run_together(
-        spark,
-        lambda: store.table("downloaded_readings").replace(good),
-        lambda: store.quarantine("station_files").replace(broken),
-    )
+    landed = DownloadFolder(spark, store.path("downloads")).land(read_input(spark, data_dir, "station_files"))
+    readings = store.table("downloaded_readings", f"file_id bigint, {SCHEMAS['station_days']}")
+    for delivery in landed.loads()[len(readings.loads()) :]:
+        lines = materialise(parse_downloads(landed.read_load(delivery.label)))
+        broken = lines.where(F.col("reason").isNotNull()).select("file_id", "line_no", "line", "reason")
+        store.quarantine("station_files").append(broken, delivery.label)
+        good = lines.where(F.col("reason").isNull()).select("file_id", "station", "station_name", "obs_date", *MEASURES)
+        readings.append(good, delivery.label)
     return readings.read()
 
 
-def stored_readings(store: Store, history: DataFrame) -> KeyedTable:
+def stored_readings(store: Store, history: DataFrame) -> MergedTable:
     """The store's table of readings, which starts as ``history`` without its repeats."""
     revision = {"received_at": "timestamp_ntz", "file_id": "bigint", "line_no": "int"}
     schema = ", ".join([SCHEMAS["station_days"], *map(" ".join, revision.items())])
-    readings = store.keyed("station_days", READING_KEY, schema)
+    readings = store.merged("station_days", schema, month_of("obs_date"))
     if not readings.exists():
         unrevised = {name: F.lit(None).cast(kind) for name, kind in revision.items()}
-        readings.replace(history.distinct().withColumns(unrevised))
+        readings.upsert(history.withColumns(unrevised), valid_revisions)
     return readings
 
 
-def merge_downloads(readings: KeyedTable, downloads: DataFrame) -> None:
+def merge_downloads(readings: MergedTable, downloads: DataFrame) -> None:
     """Insert new and replace revised readings. Files may come in any order or grouping, and more than once."""
     accepted = parse_downloads(downloads).where(F.col("reason").isNull())
-    readings.upsert(newer_readings(accepted, readings.read()))
+    readings.upsert(accepted.drop("reason", "line"), valid_revisions)
 
 
 def station_upsert(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
@@ -95,6 +98,12 @@ def station_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.gaps(read_input(spark, data_dir, "station_days"))
 
 
+def station_gap_fill(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+    """Store and return the readings with every missing day and measure estimated from the other stations."""
+    repaired = stations.filled_gaps(read_input(spark, data_dir, "station_days"), MEASURES)
+    return Store(spark, out_dir).table("repaired_station_days").replace(repaired).read()
+
+
 def _rolling(spark: SparkSession, data_dir: str, *, by_rows: bool) -> DataFrame:
     weather = stations.daily_weather(read_input(spark, data_dir, "station_days"))
     return with_trailing_weather(weather, ["station"], by_rows=by_rows).drop("awnd", "tmax")

@@ -110,3 +110,26 @@ SELECT station, day, {TRAILING_COLUMNS}, (day - min(day) OVER last_5 + 1)::INT A
 FROM ({STATION_WEATHER})
 WINDOW {", ".join(f"last_{n} AS (PARTITION BY station ORDER BY day ROWS {n - 1} PRECEDING)" for n in (2, 3, 5))}
 """
+
+_EACH_MEASURE = " UNION ALL ".join(
+    f"SELECT station, obs_date, reported, '{name}' AS measure, {name} AS value FROM days" for name in MEASURES
+)
+
+STATION_GAP_FILL = f"""
+WITH days AS (
+    FROM (SELECT station, min(obs_date) + unnest(range(max(obs_date) - min(obs_date) + 1))::INT AS obs_date
+          FROM station_days GROUP BY station)
+    LEFT JOIN (SELECT DISTINCT *, true AS reported FROM station_days) USING (station, obs_date)),
+levels AS (SELECT *, avg(value) OVER (PARTITION BY measure, obs_date) AS level FROM ({_EACH_MEASURE})),
+habits AS (
+    SELECT *, avg(value) OVER own AS a, avg(level) FILTER (value IS NOT NULL) OVER own AS b
+    FROM levels WINDOW own AS (PARTITION BY measure, station)),
+filled AS (
+    SELECT *, CASE WHEN value IS NOT NULL THEN value WHEN a IS NULL THEN level WHEN measure LIKE 't%' THEN level + a - b
+                   WHEN b > 0 THEN level * a / b ELSE level END AS result
+    FROM habits)
+SELECT station, obs_date, count(reported) > 0 AS reported,
+       {", ".join(f"max(result) FILTER (measure = '{name}') AS {name}" for name in MEASURES)},
+       (count(result) - count(value))::INT AS estimated
+FROM filled GROUP BY station, obs_date
+"""

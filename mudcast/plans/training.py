@@ -1,28 +1,33 @@
 """Jobs that fit new models."""
 
 from collections.abc import Mapping, Sequence
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mudcast.defaults import FEATURES, RUN_DATE
+from mudcast.defaults import FEATURES, RUN_DATE, RUN_TS
+from mudcast.functions.dates import wall_clock
 from mudcast.functions.probability import for_ranking
 from mudcast.models import fitting, pooled, tuning
 from mudcast.models.boosting import Setting
 from mudcast.models.fitting import DEFAULT_SETTING, TrainingSet
-from mudcast.models.scoring import is_usable, score
+from mudcast.models.scoring import is_usable, model_needs, score
+from mudcast.operators import components
 from mudcast.operators.columns import union_all
-from mudcast.operators.components import fit_components, with_components
-from mudcast.operators.features import LABELLING, LOOKBACKS, Labelling
+from mudcast.operators.components import COMPONENTS, Loading, source_columns, with_components
+from mudcast.operators.features import LABELLING, Labelling
 from mudcast.operators.metrics import mean_log_loss, model_quality
-from mudcast.operators.predictions import with_band
-from mudcast.operators.sampling import TEST, TRAIN, VALIDATION, of_split, with_split
+from mudcast.operators.predictions import readable, stamp, with_band
+from mudcast.operators.sampling import TEST, TRAIN, VALIDATION, in_train, of_split, with_split
 from mudcast.plans.datasets import split_days
 from mudcast.plans.features import coming_days, labelled_days, labelled_days_at_home
 from mudcast.runtime import materialise, run_together
+from mudcast.sources.run_log import run_name
 from mudcast.sources.store import Store
 
+FeatureSets = Mapping[str, Sequence[str]]
+
 # The lists of model inputs that can be compared.
 FEATURE_SETS = {
     "current": FEATURES,
@@ -36,27 +41,56 @@ HOLDOUT_FROM = date(2022, 9, 1)
 HELD_OUT_COLUMNS = ("trail", "day", "split", "target", "chance")
 
 
-def train_row_counts(train: DataFrame) -> DataFrame:
-    """Each trail's number of ``train_rows``."""
-    return train.groupBy("trail").agg(F.count("*").alias("train_rows"))
+def report_untrainable(store: Store, training: TrainingSet) -> None:
+    """Report the trails that have too few train rows of a class to get a model."""
+    store.csv("reports/trails_without_model").replace(training.untrainable)
+
+
+def all_features(feature_sets: FeatureSets) -> list[str]:
+    """The features that any of the lists has."""
+    return list(dict.fromkeys(name for features in feature_sets.values() for name in features))
 
 
-def report_untrainable(store: Store, days: DataFrame) -> None:
-    """Report the trails of the split ``days`` that have too few train rows of a class to get a model."""
-    store.csv("reports/trails_without_model").replace(fitting.untrainable_trails(days, F.col("split") == TRAIN))
+def fit_needed_components(days: DataFrame, features: Sequence[str]) -> list[Loading]:
+    """The loadings of those components that are among ``features``."""
+    needed = {name: columns for name, columns in COMPONENTS.items() if name in features}
+    return components.fit_components(days, needed) if needed else []
+
+
+def compare_feature_sets(
+    training: TrainingSet, validation: DataFrame, feature_sets: FeatureSets, setting: Setting = DEFAULT_SETTING
+) -> DataFrame:
+    """Each trail's model for every ``feature_set``, with its validation loss and whether that is the ``best``.
+
+    A trail without validation rows has no losses, and its best list is the first by name.
+    """
+
+    def validate(name: str, features: Sequence[str]) -> DataFrame:
+        models = materialise(fitting.fit_models(training, setting, features))
+        scored = score(validation.select("trail", "target", *features), models, features)
+        # Lists that give the same model must tie, in whichever order their losses are added up.
+        losses = scored.groupBy("trail").agg(
+            F.count("*").alias("validation_rows"), for_ranking(mean_log_loss()).alias("log_loss")
+        )
+        return models.join(losses, "trail", "left").withColumn("feature_set", F.lit(name))
+
+    best = F.row_number().over(Window.partitionBy("trail").orderBy("log_loss", "feature_set")) == 1
+    return union_all(validate(name, features) for name, features in feature_sets.items()).withColumn("best", best)
 
 
 def search_and_refit(
-    store: Store, train: DataFrame, candidates: int, version: str | None = None
+    store: Store, parts: Sequence[tuple[TrainingSet, Sequence[str]]], candidates: int, version: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Run and store the search; return it and the models refitted with each trail's chosen setting.
 
-    ``version`` names the train rows. A finished search of the same version and size is not run again.
+    Each of the ``parts`` holds some trails and their features. ``version`` names the train rows and features.
+    A finished search of the same version and size is not run again.
     """
-    training = TrainingSet.of(train)
-    results = tuning.cross_validate(training, tuning.draw_candidates(candidates))
+    settings = tuning.draw_candidates(candidates)
+    results = union_all(tuning.cross_validate(training, settings, features) for training, features in parts)
     search = store.table("reports/search").replace(results, version and f"{version}-{candidates}").read()
-    return search, fitting.fit_models(training, search.where("chosen"))
+    chosen = search.where("chosen")
+    return search, union_all(fitting.fit_models(training, chosen, features) for training, features in parts)
 
 
 def fit_trail_models(
@@ -69,8 +103,9 @@ def fit_trail_models(
 ) -> DataFrame:
     """Fit and store one model per trail with the given setting, and score the held-out days with them."""
     store, days = Store(spark, out_dir), materialise(split_days(spark, data_dir, labelling))
-    models = fitting.fit_models(TrainingSet.of(of_split(days, TRAIN)), setting)
-    run_together(spark, lambda: store.models.replace(models), lambda: report_untrainable(store, days))
+    training = TrainingSet.of(days, in_train())
+    models = fitting.fit_models(training, setting)
+    run_together(spark, lambda: store.models.replace(models), lambda: report_untrainable(store, training))
     return score(of_split(days, VALIDATION, TEST), store.models.read()).select(*HELD_OUT_COLUMNS)
 
 
@@ -83,8 +118,8 @@ def tune_trail_models(
     labelling: Labelling = LABELLING,
 ) -> DataFrame:
     """Cross-validate randomly drawn settings for every trail, and store the model refitted with its best."""
-    store, train = Store(spark, out_dir), materialise(of_split(split_days(spark, data_dir, labelling), TRAIN))
-    search, models = search_and_refit(store, train, candidates)
+    store, training = Store(spark, out_dir), TrainingSet.of(split_days(spark, data_dir, labelling), in_train())
+    search, models = search_and_refit(store, [(training, FEATURES)], candidates)
     store.models.replace(models)
     # The search space has whole numbers for these.
     whole = {name: F.col(name).cast("int") for name in ("min_child_weight", "l2", "l1")}
@@ -95,8 +130,9 @@ def _split_days_at_home(spark: SparkSession, data_dir: str, labelling: Labelling
     return with_split(labelled_days_at_home(spark, data_dir, labelling).select("trail", "day", "target", *FEATURES))
 
 
-def _store_pooled(store: Store, train: DataFrame, setting: Setting = DEFAULT_SETTING) -> DataFrame:
-    return store.pooled_model.replace(pooled.fit_pooled(train, setting)).read()
+def _store_pooled(store: Store, days: DataFrame, setting: Setting = DEFAULT_SETTING, bins: int = pooled.BINS) -> None:
+    if model := pooled.fit_pooled(of_split(days, TRAIN), setting, bins=bins):
+        store.pooled_model.save(model)
 
 
 def fit_pooled_model(
@@ -105,12 +141,13 @@ def fit_pooled_model(
     *,
     out_dir: str | None = None,
     setting: Setting = DEFAULT_SETTING,
+    bins: int = pooled.BINS,
     labelling: Labelling = LABELLING,
 ) -> DataFrame:
-    """Fit and store one model on all trails together, and score the held-out days with it."""
-    days = materialise(_split_days_at_home(spark, data_dir, labelling))
-    model = _store_pooled(Store(spark, out_dir), of_split(days, TRAIN), setting)
-    return pooled.score_pooled(of_split(days, VALIDATION, TEST), model).select(*HELD_OUT_COLUMNS)
+    """Fit and store one model on all trails together, and score the held-out days with it as reloaded."""
+    store, days = Store(spark, out_dir), materialise(_split_days_at_home(spark, data_dir, labelling))
+    _store_pooled(store, days, setting, bins)
+    return pooled.score_pooled(of_split(days, VALIDATION, TEST), store.pooled_model.load()).select(*HELD_OUT_COLUMNS)
 
 
 def score_with_fallback(
@@ -127,11 +164,11 @@ def score_with_fallback(
     """
     store = Store(spark, out_dir)
     if not store.pooled_model.exists():
-        _store_pooled(store, materialise(of_split(_split_days_at_home(spark, data_dir, labelling), TRAIN)))
+        _store_pooled(store, _split_days_at_home(spark, data_dir, labelling))
     rows = materialise(coming_days(spark, data_dir, [run_date]).select("trail", "day", *FEATURES))
     models = store.current_models(data_dir)
     others = rows.join(models.where(is_usable()), "trail", "left_anti")
-    scored = {"own": score(rows, models), "pooled": pooled.score_pooled(others, store.pooled_model.read())}
+    scored = {"own": score(rows, models), "pooled": pooled.score_pooled(others, store.pooled_model.load())}
     parts = (part.select("trail", "day", F.lit(name).alias("model"), "chance") for name, part in scored.items())
     return with_band(union_all(parts))
 
@@ -149,40 +186,118 @@ def time_holdout_models(
     A random split flatters the models, because neighbouring days share most of their weather.
     """
     days = materialise(labelled_days(spark, data_dir, labelling).select("trail", "day", "target", *FEATURES))
-    train = days.where(F.col("day") < holdout_from)
-    test = days.where(F.col("day") >= holdout_from + timedelta(days=max(LOOKBACKS) - 1))
-    quality = model_quality(score(test, fitting.fit_models(TrainingSet.of(train), setting)))
-    return quality.join(train_row_counts(train), "trail").select(
+    training = TrainingSet.of(days, F.col("day") < holdout_from)
+    test = days.where(F.col("day") >= holdout_from + timedelta(days=max(labelling.lookbacks) - 1))
+    quality = model_quality(score(test, fitting.fit_models(training, setting)))
+    return quality.join(training.row_counts, "trail").select(
         "trail", "train_rows", F.col("row_count").alias("test_rows"), "log_loss", "auc"
     )
 
 
+def _compare(
+    spark: SparkSession, data_dir: str, feature_sets: FeatureSets, setting: Setting, labelling: Labelling
+) -> tuple[list[Loading], TrainingSet, DataFrame]:
+    features = all_features(feature_sets)
+    rows = labelled_days(spark, data_dir, labelling).select("trail", "day", "target", *source_columns(features))
+    days = materialise(with_split(rows))
+    loadings = fit_needed_components(days, features)
+    days = with_components(days, loadings)
+    training = TrainingSet.of(days, in_train(), features)
+    compared = compare_feature_sets(training, of_split(days, VALIDATION), feature_sets, setting)
+    return loadings, training, compared.dropna(subset="log_loss")
+
+
 def feature_set_comparison(
     spark: SparkSession,
     data_dir: str,
     *,
-    feature_sets: Mapping[str, Sequence[str]] = FEATURE_SETS,
+    feature_sets: FeatureSets = FEATURE_SETS,
     setting: Setting = DEFAULT_SETTING,
     labelling: Labelling = LABELLING,
 ) -> DataFrame:
     """Fit each trail once per list of features and mark the list with the lowest validation loss."""
-    rows = labelled_days(spark, data_dir, labelling).select("trail", "day", "target", *FEATURE_SETS["wide"])
-    days = materialise(with_split(rows))
-    days = with_components(days, fit_components(days))
-    train, validation = of_split(days, TRAIN), of_split(days, VALIDATION)
-    training = TrainingSet.of(train, sorted({name for features in feature_sets.values() for name in features}))
+    _, training, compared = _compare(spark, data_dir, feature_sets, setting, labelling)
+    return compared.join(training.row_counts, "trail").select(
+        "trail", "feature_set", "train_rows", "validation_rows", "log_loss", "best"
+    )
 
-    def validate(name: str, features: Sequence[str]) -> DataFrame:
-        models = fitting.fit_models(training, setting, features)
-        scored = score(validation.select("trail", "target", *features), models, features)
-        return scored.select("trail", F.lit(name).alias("feature_set"), "target", "chance")
 
-    scored = union_all(validate(name, features) for name, features in feature_sets.items())
-    # Lists that give the same model must tie, in whichever order their losses are added up.
-    losses = scored.groupBy("trail", "feature_set").agg(
-        F.count("*").alias("validation_rows"), for_ranking(mean_log_loss()).alias("log_loss")
-    )
-    best = F.row_number().over(Window.partitionBy("trail").orderBy("log_loss", "feature_set")) == 1
-    return losses.join(train_row_counts(train), "trail").select(
-        "trail", "feature_set", "train_rows", "validation_rows", "log_loss", best.alias("best")
+def select_features_and_predict(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    run_ts: datetime = RUN_TS,
+    feature_sets: FeatureSets = FEATURE_SETS,
+    setting: Setting = DEFAULT_SETTING,
+    labelling: Labelling = LABELLING,
+) -> DataFrame:
+    """Store each trail's model with its best list of features, log its predictions, and return them.
+
+    The coming days are scored from the stored models and loadings alone. Once the run is logged, calling
+    again returns the same rows and fits nothing.
+    """
+    store, run = Store(spark, out_dir), run_name(run_ts)
+    choices = store.table("reports/chosen_features")
+    if not choices.has(run):
+        store.prediction_log.require_unused(run_ts)
+        loadings, training, compared = _compare(spark, data_dir, feature_sets, setting, labelling)
+        best = materialise(compared.where("best"))
+        left_out = training.trails.join(best, "trail", "left_anti").drop("days")
+        run_together(
+            spark,
+            lambda: store.loadings.replace(components.loading_table(spark, loadings)),
+            lambda: store.models.replace(best.drop("feature_set", "validation_rows", "log_loss", "best")),
+            lambda: store.csv("reports/trails_without_model").replace(left_out),
+        )
+        choices.replace(best.select("trail", "feature_set", "log_loss"), run)
+    rows = with_components(coming_days(spark, data_dir, [run_ts.date()]), store.loadings.read().collect())
+    features = all_features(feature_sets)
+    scored = score(rows.select("trail", "day", *features), store.models.read(), features)
+    store.prediction_log.append(stamp(scored, wall_clock(run_ts)), run)
+    logged = with_band(readable(store.prediction_log.read_load(run))).join(choices.read_load(run), "trail")
+    return logged.select("trail", "day", "run_ts", "feature_set", "log_loss", "chance", "band")
+
+
+def model_promotion(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    setting: Setting = DEFAULT_SETTING,
+    labelling: Labelling = LABELLING,
+) -> DataFrame:
+    """Fit new models, and store only those that beat the trail's stored model on the same validation rows.
+
+    A new model is also promoted if the trail has no usable one. The store starts from the input models and
+    changes in one step, after the comparison; ``final_loss`` is measured on the store as reloaded.
+    """
+    store, days = Store(spark, out_dir), materialise(split_days(spark, data_dir, labelling))
+    store.adopt_models(data_dir)
+    old, validation = store.models.read(), of_split(days, VALIDATION)
+    new = materialise(fitting.fit_models(TrainingSet.of(days, in_train()), setting))
+
+    def losses(models: DataFrame, name: str) -> DataFrame:
+        return score(validation, models).groupBy("trail").agg(mean_log_loss().alias(name))
+
+    has_new = F.col("setting").isNotNull()
+    outdone = ~F.col("usable").eqNullSafe(True) | (F.col("stored_loss") > F.col("new_loss")).eqNullSafe(True)
+    compared = materialise(
+        model_needs(old)
+        .join(new.select("trail", "setting"), "trail", "full")
+        .join(validation.groupBy("trail").count(), "trail", "left")
+        .join(losses(old, "stored_loss"), "trail", "left")
+        .join(losses(new, "new_loss"), "trail", "left")
+        .select(
+            "trail",
+            F.col("usable").isNotNull().alias("has_stored"),
+            has_new.alias("has_new"),
+            F.coalesce("count", F.lit(0)).alias("validation_rows"),
+            "stored_loss",
+            "new_loss",
+            (has_new & outdone).alias("promoted"),
+        )
     )
+    promoted = compared.where("promoted")
+    store.models.replace(union_all([old.join(promoted, "trail", "anti"), new.join(promoted, "trail", "semi")]))
+    return compared.join(losses(store.models.read(), "final_loss"), "trail", "left")

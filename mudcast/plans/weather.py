@@ -1,12 +1,14 @@
 """Jobs on the weather service: asking it, reading its replies and judging them."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mudcast.defaults import MAIN_STATION, RUN_DATE, TIME_ZONE
+from mudcast.defaults import MAIN_STATION, RUN_DATE, RUN_TIME_OF_DAY, RUN_TS, TIME_ZONE
 from mudcast.operators import replies, stations
 from mudcast.operators.columns import union_all
 from mudcast.operators.replies import FORECAST, OBSERVED
@@ -41,10 +43,44 @@ def usable_days(store: Store, name: str, parsed: DataFrame) -> DataFrame:
     return replies.weather_days(parsed)
 
 
-def land_replies(store: Store, source: Source, kind: str, locations: DataFrame, run_date: date) -> DataFrame:
-    """The stored raw replies of a run. The source is asked only if there are none yet for that date."""
-    answers = weather_service.ask_service(source, kind, weather_service.build_requests(locations, kind, run_date))
-    return store.dated(f"raw/{REPLY_TABLES[kind]}", answers.schema).snapshot(answers, [run_date])
+class Landing(NamedTuple):
+    """The stored replies of a run date, and how many requests were just ``asked`` and ``failed``."""
+
+    replies: DataFrame
+    asked: int = 0
+    failed: int = 0
+
+
+def _land(store: Store, source: Source, kind: str, locations: DataFrame, run_date: date, retry: bool) -> Landing:
+    table, keys = store.dated(f"raw/{REPLY_TABLES[kind]}"), ["trail", *weather_service.REQUEST_KEYS[kind]]
+    requests, earlier, attempt, last_id = weather_service.build_requests(locations, kind, run_date), [], 0, -1
+    if run_date in table.dates():
+        earlier = [table.read([run_date])]
+        requests = requests.join(earlier[0].where("usable"), keys, "left_anti")
+        if not retry or requests.isEmpty():
+            return Landing(earlier[0])
+        attempt, last_id = earlier[0].agg(F.max("attempt"), F.max("reply_id")).first()
+    answers = replies.with_days(kind, weather_service.ask_service(source, kind, requests, last_id + 1), TIME_ZONE)
+    judged = answers.withColumns({"attempt": F.lit(attempt + 1), "usable": replies.is_usable()}).drop("days")
+    landed = table.replace_dates(union_all([judged, *earlier])).read([run_date])
+    counts = landed.where(F.col("attempt") > attempt).agg(F.count("*"), F.count_if(~F.col("usable"))).first()
+    return Landing(landed, *counts)
+
+
+def land_replies(
+    store: Store, source: Source, kinds: Sequence[str], locations: DataFrame, run_ts: datetime, *, retry: bool = False
+) -> dict[str, DataFrame]:
+    """By kind, the stored raw replies of the run's date, each with its ``attempt`` and whether it is ``usable``.
+
+    The source is asked only if nothing is stored for that date. With ``retry``, it is also asked again for the
+    requests that have no usable answer yet. The numbers of asked and failed requests go to the run log.
+    """
+    jobs = (partial(_land, store, source, kind, locations, run_ts.date(), retry) for kind in kinds)
+    landings = dict(zip(kinds, run_together(store.spark, *jobs)))
+    for kind, (_, asked, failed) in landings.items():
+        if asked or retry:
+            store.run_log.record_requests(run_ts, kind, asked, failed)
+    return {kind: landing.replies for kind, landing in landings.items()}
 
 
 def _fetch(
@@ -54,7 +90,7 @@ def _fetch(
     source = source or weather_service.replaying({kind: read_input(spark, data_dir, REPLY_TABLES[kind])}, run_date)
     landed, _ = run_together(
         spark,
-        lambda: land_replies(store, source, kind, locations, run_date),
+        lambda: land_replies(store, source, [kind], locations, datetime.combine(run_date, RUN_TIME_OF_DAY))[kind],
         lambda: store.csv("reports/trails_without_coordinates").replace(weather_service.unlocated_trails(locations)),
     )
     answered = F.col("error").isNull().alias("answered")
@@ -85,6 +121,33 @@ def fetch_day_summaries(
     return _fetch(spark, data_dir, OBSERVED, out_dir, run_date, source)
 
 
+def retry_failed_requests(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    run_ts: datetime = RUN_TS,
+    runs: int = 3,
+    source: Source | None = None,
+) -> DataFrame:
+    """Ask ``runs`` times for what still has no usable answer on the run's date, and list how each request fared.
+
+    The default source replays the archive, in each run with the next reply that the service gave.
+    """
+    store, locations = Store(spark, out_dir), read_input(spark, data_dir, "trail_locations")
+    archives = {kind: read_input(spark, data_dir, table) for kind, table in REPLY_TABLES.items()}
+    for run in range(1, max(runs, 1) + 1):
+        asked = source or weather_service.replaying(archives, run_ts.date(), run)
+        landed = land_replies(store, asked, list(REPLY_TABLES), locations, run_ts, retry=True)
+    attempts = union_all(rows.withColumn("kind", F.lit(kind)) for kind, rows in landed.items())
+    day = F.coalesce("asked_date", "run_date").alias("asked_date")
+    return attempts.groupBy("kind", "trail", "latitude", "longitude", day).agg(
+        F.count("*").cast("int").alias("attempts"),
+        F.bool_or("usable").alias("usable"),
+        F.max(F.when(F.col("usable"), F.col("payload"))).alias("payload"),
+    )
+
+
 def weather_snapshots(
     store: Store, kind: str, raw: DataFrame, run_dates: Sequence[date] | None = None, zone: str = TIME_ZONE
 ) -> DataFrame:

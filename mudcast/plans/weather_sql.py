@@ -103,3 +103,21 @@ JOIN (SELECT DISTINCT * FROM station_days WHERE station = 'WX0000000' AND prcp +
   ON obs_date = day
 GROUP BY trail
 """
+
+RETRY_FAILED_REQUESTS = f"""
+WITH requests AS (
+    SELECT 'forecast' AS kind, *, DATE '2023-04-30' AS asked_date FROM ({_PLACES})
+    UNION ALL SELECT 'observed', *, DATE '2023-04-30' - unnest(range(1, 8))::INT FROM ({_PLACES})),
+archive AS (
+    SELECT *, row_number() OVER (PARTITION BY kind, latitude, longitude, asked_date ORDER BY reply_id) AS attempt
+    FROM (SELECT 'forecast' AS kind, run_date AS asked_date, * FROM forecast_replies
+          UNION BY NAME SELECT 'observed' AS kind, * FROM summary_replies)
+    WHERE run_date = DATE '2023-04-30'),
+answers AS (
+    SELECT kind, latitude, longitude, asked_date, min(attempt) AS attempt, arg_min(payload, attempt) AS payload
+    FROM archive JOIN (SELECT DISTINCT kind, reply_id FROM ({WEATHER_DAYS})) USING (kind, reply_id)
+    WHERE attempt <= 3 GROUP BY ALL)
+SELECT kind, trail, latitude, longitude, asked_date, coalesce(attempt, 3)::INT AS attempts,
+       attempt IS NOT NULL AS usable, payload
+FROM requests LEFT JOIN answers USING (kind, latitude, longitude, asked_date)
+"""

@@ -71,15 +71,15 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spread(rows: DataFrame, tasks_per_core: int = 1) -> DataFrame:
-    """Deal the rows out evenly for a stage whose cost lies in computing rather than in bytes.
+def spread(rows: DataFrame, *keys: str, at_least: int = 1) -> DataFrame:
+    """Deal the rows out, evenly or by ``keys``, for a stage whose cost lies in computing rather than in bytes.
 
     Adaptive execution sizes partitions by bytes and would merge such a stage into too few tasks;
     it leaves an explicit partition count alone.
     """
     spark = rows.sparkSession
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(configured, tasks_per_core * spark.sparkContext.defaultParallelism))
+    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism, at_least), *keys)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -1,15 +1,21 @@
-"""The board as a spreadsheet: one row per day and one column for each of a given list of trails."""
+"""The board as spreadsheets with a row per day and a column per trail: for listed trails, or by home station."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mudcast.functions.text import csv_field, csv_fields
+from mudcast.operators.columns import with_costly_column
 from mudcast.sources import files
 from mudcast.sources.csv_files import READ_OPTIONS, write_csv
 from mudcast.sources.tables import Table
 
 DAY_HEADER = "day"
+DATE_HEADER = "Date"
+
+# A file's first line, in which a quoted name may hold line breaks.
+_HEADER_LINE = r'^(?:"[^"]*+"|[^"\n]++)*+'
 
 
 class BoardExport(Table):
@@ -45,3 +51,52 @@ class BoardExport(Table):
             F.inline(F.arrays_zip(trails, percents)).alias("trail", "percent"),
         )
         return cells.where(F.col("percent").isNotNull())
+
+
+class RegionalBoards(Table):
+    """Takes cells of ``station``, ``trail``, ``day`` and ``percent``, and stores one wide CSV file per station.
+
+    Reading gives every cell of each file, empty ones as null, with its ``row_no`` and ``column_no``. The lines
+    are put together as text, so no trail ever becomes a column of a plan, and a task holds no more than the
+    file that it writes.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        schema = "station string, trail string, day date, row_no int, column_no int, percent double"
+        super().__init__(spark, path, schema)
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        percents = F.map_from_entries(F.collect_list(F.struct("day", "percent"))).alias("percents")
+        trails = rows.groupBy("station", "trail").agg(percents)
+        days = rows.groupBy("station").agg(F.array_sort(F.collect_set("day")).alias("days"))
+        cells = F.transform("days", lambda day: F.coalesce(F.col("percents")[day].cast("string"), F.lit("")))
+        column = F.struct("trail", F.array_prepend(cells, csv_field(F.col("trail"))).alias("cells"))
+        sheets = trails.join(days, "station").groupBy("station", "days").agg(F.sort_array(F.collect_list(column)))
+
+        def line(first: Column, number: Column) -> Column:
+            return F.concat_ws(",", first, F.transform("columns", lambda column: column["cells"][number]))
+
+        lines = F.transform(F.array_prepend(F.col("days").cast("array<string>"), DATE_HEADER), line)
+        texts = sheets.toDF("station", "days", "columns").select("station", F.array_join(lines, "\n").alias("text"))
+        texts.write.partitionBy("station").text(folder)
+        for name in files.find(self.spark, folder, "station=*/part-*.txt"):
+            files.rename(self.spark, f"{folder}/{name}", f"{folder}/{name.partition('/')[0]}/board.csv")
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        if not folders or not files.find(self.spark, folders[-1], "station=*"):
+            return self._no_rows()
+        texts = self.spark.read.schema("value string, station string").text(files.literal(folders[-1]), wholetext=True)
+        sheets = with_costly_column(texts, "header", F.regexp_extract("value", _HEADER_LINE, 0))
+        body = F.array_remove(F.split(F.substr("value", F.length("header") + 2), "\n"), "")
+        lines = sheets.select("station", csv_fields(F.col("header")).alias("trail"), F.posexplode(body))
+        fields = lines.select("station", "trail", F.col("pos").alias("line"), F.split("col", ",").alias("cell"))
+        day = F.col("cell")[0].alias("day")
+        cells = fields.select("station", "line", day, F.posexplode(F.arrays_zip("trail", "cell")))
+        return cells.where("pos > 0").select(
+            F.coalesce("station", F.lit("")).alias("station"),
+            F.coalesce("col.trail", F.lit("")).alias("trail"),
+            F.col("day").cast("date"),
+            (F.col("line") + 1).alias("row_no"),
+            F.col("pos").alias("column_no"),
+            F.nullif("col.cell", F.lit("")).cast("double").alias("percent"),
+        )

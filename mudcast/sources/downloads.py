@@ -1,13 +1,11 @@
-"""The landing folder of station downloads, which keeps each file as it arrived."""
+"""The landing folder of station downloads, which keeps each one as a file of its own."""
 
-import uuid
-from collections.abc import Iterator, Sequence
-from pathlib import Path
+from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mudcast.runtime import materialise, spread
 from mudcast.sources import files
 from mudcast.sources.tables import Table
 
@@ -15,36 +13,32 @@ from mudcast.sources.tables import Table
 _FILE_ID = r"/(?:file_id=)?(-?\d+)(?:\.csv|/[^/]+)$"
 
 
+def _file_id() -> Column:
+    return F.regexp_extract("_metadata.file_path", f".*{_FILE_ID}", 1).cast("bigint").alias("file_id")
+
+
 def read_downloads(spark: SparkSession, *folders: str) -> DataFrame:
     """The ``file_id`` and ``body`` of each file. A file is read whole, as its lines mean nothing without its header."""
     bodies = spark.read.text(list(folders), wholetext=True, recursiveFileLookup=True)
-    file_id = F.regexp_extract("_metadata.file_path", f".*{_FILE_ID}", 1).cast("bigint")
-    return bodies.select(file_id.alias("file_id"), F.col("value").alias("body"))
+    return bodies.select(_file_id(), F.col("value").alias("body"))
 
 
 class DownloadFolder(Table):
-    """Rows of ``file_id`` and ``body``, stored as one CSV file per download."""
+    """Rows of ``file_id`` and ``body``, stored as one text file per download, which ends with a line break."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, "file_id bigint, body string")
 
+    def land(self, downloads: DataFrame) -> "DownloadFolder":
+        """Add the downloads that are not there yet, as one load labelled with its number."""
+        landed = self.read().select("file_id")
+        new = materialise(spread(downloads.select("file_id", "body").join(landed, "file_id", "left_anti")))
+        if not new.isEmpty():
+            self.append(new, f"delivery-{len(self.loads()) + 1}")
+        return self
+
     def _write(self, rows: DataFrame, folder: str) -> None:
-        downloads, mount = rows.select("file_id", "body"), files.mounted_path(self.spark, folder)
-        if mount is None:
-            downloads.write.partitionBy("file_id").text(folder)
-            return
-
-        # Spark's writer needs a folder per file. On a shared mount, the tasks can name the files themselves.
-        def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            Path(mount).mkdir(parents=True, exist_ok=True)
-            for batch in batches:
-                for download in batch.to_pylist():
-                    draft = Path(mount, f".{uuid.uuid4().hex}")
-                    draft.write_bytes(download["body"].encode())
-                    draft.replace(Path(mount, f"{download['file_id']}.csv"))
-                yield batch.select(["file_id"])
-
-        downloads.mapInArrow(save, "file_id bigint").write.format("noop").mode("append").save()
+        rows.select("file_id", "body").write.partitionBy("file_id").text(folder)
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
         return read_downloads(self.spark, *map(files.literal, folders)) if folders else self._no_rows()

@@ -1,6 +1,7 @@
 """Listings and small marker files, on whichever file system a path's scheme names."""
 
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -21,13 +22,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def mounted_path(spark: SparkSession, path: str) -> str | None:
-    """``path`` as the operating system knows it, or None if it lies in another kind of store."""
-    system, location = _locate(spark, path)
-    address = system.makeQualified(location).toUri()
-    return address.getPath() if address.getScheme() == "file" else None
-
-
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under ``folder`` that match a glob ``pattern``, relative to it and sorted."""
     system, location = _locate(spark, f"{literal(folder)}/{pattern}")
@@ -37,13 +31,27 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 
 
 def create(spark: SparkSession, path: str, text: str = "") -> None:
-    """Write a new small file; fail if it exists."""
-    system, location = _locate(spark, path)
+    """Write a new small file, which appears with all its text or not at all; fail if it exists."""
+    if exists(spark, path):
+        raise FileExistsError(path)
+    draft = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}"
+    system, location = _locate(spark, draft)
     stream = system.create(location, False)
     try:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
+    rename(spark, draft, path)
+
+
+def read(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:

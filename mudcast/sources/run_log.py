@@ -9,9 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mudcast.sources import files
 
-STARTED, SUCCEEDED, FAILED = "started", "succeeded", "failed"
+STARTED, SUCCEEDED, INCOMPLETE, FAILED = "started", "succeeded", "incomplete", "failed"
 
-SCHEMA = "entry_no bigint, run_ts timestamp_ntz, stage string, outcome string, error string, logged_at timestamp"
+SCHEMA = (
+    "entry_no bigint, run_ts timestamp_ntz, stage string, outcome string, error string, asked bigint, failed bigint,"
+    " logged_at timestamp"
+)
 
 
 def run_name(run_ts: datetime) -> str:
@@ -33,10 +36,15 @@ class RunLog:
         try:
             yield
         except BaseException as error:
-            self._record(run_ts, stage, FAILED, f"{type(error).__name__}: {error}")
+            self._record(run_ts, stage, FAILED, error=f"{type(error).__name__}: {error}")
             raise
         self._record(run_ts, stage, SUCCEEDED)
 
+    def record_requests(self, run_ts: datetime, kind: str, asked: int, failed: int) -> None:
+        """Record how many requests of one kind a run made, and how many of them got no usable answer."""
+        outcome = SUCCEEDED if not failed else INCOMPLETE if failed < asked else FAILED
+        self._record(run_ts, f"fetch_{kind}", outcome, asked=asked, failed=failed)
+
     def remaining_stages(self, run_ts: datetime, stages: list[str]) -> list[str]:
         """The end of ``stages`` that this run has yet to do.
 
@@ -55,7 +63,7 @@ class RunLog:
         """All entries."""
         return self.spark.read.schema(SCHEMA).json(files.literal(self.path))
 
-    def _record(self, run_ts: datetime, stage: str, outcome: str, error: str | None = None) -> None:
+    def _record(self, run_ts: datetime, stage: str, outcome: str, **details: str | int) -> None:
         names = files.find(self.spark, self.path, "*.json")
         number = int(names[-1].partition(".")[0]) + 1 if names else 1
         entry = {
@@ -63,7 +71,7 @@ class RunLog:
             "run_ts": run_ts.isoformat(timespec="seconds"),
             "stage": stage,
             "outcome": outcome,
-            "error": error,
+            **details,
             "logged_at": datetime.now(timezone.utc).isoformat(),
         }
         name = f"{number:09d}.{run_name(run_ts)}.{stage}.{outcome}.json"

@@ -1,16 +1,18 @@
 """The tables that the jobs keep under one output folder."""
 
-from collections.abc import Sequence
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mudcast.operators.components import LOADING_FIELDS
 from mudcast.operators.predictions import with_band
 from mudcast.runtime import new_folder
 from mudcast.schemas import FEATURE_FIELDS, FITTED_FIELDS, SCHEMAS
-from mudcast.sources.inputs import read_input
-from mudcast.sources.run_log import RunLog
-from mudcast.sources.tables import CsvTable, DatedTable, KeyedTable, Schema, Table
+from mudcast.sources.board_export import RegionalBoards
+from mudcast.sources.inputs import has_input, read_input
+from mudcast.sources.run_log import RunLog, run_name
+from mudcast.sources.tables import CsvTable, DatedTable, MergedTable, ModelFolder, Schema, Table
 
 
 class PredictionLog(Table):
@@ -23,6 +25,11 @@ class PredictionLog(Table):
         """Add log entries with their ``band`` and ``run_date``, once per label."""
         return super().append(with_band(rows).withColumn("run_date", F.col("run_ts").cast("date")), label)
 
+    def require_unused(self, run_ts: datetime) -> None:
+        """Fail if a run with this stamp is logged, since new models could then never log their predictions."""
+        if self.has(run_name(run_ts)):
+            raise ValueError(f"The run of {run_ts} is already logged with the present models; give a later run time.")
+
 
 class Store:
     """An output folder; without ``root``, a new one in the cluster's shared folder."""
@@ -34,12 +41,25 @@ class Store:
         self.scoring = self.csv("scoring", f"day date, trail string, {FEATURE_FIELDS}")
         self.models = self.table("models", f"trail string, {FITTED_FIELDS}")
         self.model_quality = self.table("reports/model_quality")
-        self.pooled_model = self.table("pooled_model", FITTED_FIELDS)
+        self.pooled_model = ModelFolder(spark, self.path("pooled_model"))
+        self.loadings = self.table("component_loadings", LOADING_FIELDS)
+        self.corrections = self.table("corrections")
         self.prediction_log = PredictionLog(spark, self.path("prediction_log"))
         self.board = self.table("board")
         self.cells = self.table("published/heat_cells")
+        self.regional_boards = RegionalBoards(spark, self.path("published/regional_boards"))
         self.run_log = RunLog(spark, self.path("run_log"))
 
+    def adopt_models(self, data_dir: str) -> None:
+        """Start an empty model store from the models among the inputs, if there are any."""
+        if not self.models.exists() and has_input(self.spark, data_dir, "trail_models"):
+            self.models.replace(read_input(self.spark, data_dir, "trail_models"))
+
+    def adopt_log(self, data_dir: str) -> None:
+        """Start the stored log from the one among the inputs, if there is one."""
+        if has_input(self.spark, data_dir, "prediction_log"):
+            self.prediction_log.append(read_input(self.spark, data_dir, "prediction_log"), "history")
+
     def current_models(self, data_dir: str) -> DataFrame:
         """The stored models or, until there are any, those among the inputs."""
         return self.models.read() if self.models.exists() else read_input(self.spark, data_dir, "trail_models")
@@ -65,9 +85,9 @@ class Store:
         """A table kept by run date."""
         return DatedTable(self.spark, self.path(name), schema)
 
-    def keyed(self, name: str, keys: Sequence[str], schema: Schema | None = None) -> KeyedTable:
-        """A table that takes upserts."""
-        return KeyedTable(self.spark, self.path(name), keys, schema)
+    def merged(self, name: str, schema: Schema, part: Column) -> MergedTable:
+        """A partitioned table that takes upserts."""
+        return MergedTable(self.spark, self.path(name), schema, part)
 
     def quarantine(self, name: str) -> Table:
         """The rows of an input that could not be used, with the reason."""

@@ -10,21 +10,25 @@ are undisturbed by a running write; ``Table.superseded`` lists what a retention
 A table has one writer at a time.
 """
 
-from collections.abc import Iterable, Sequence
+import json
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import PipelineModel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from mudcast.operators.ranking import first_per_key
+from mudcast.runtime import materialise
 from mudcast.sources import files
 from mudcast.sources.csv_files import read_csv, write_csv
 
 Schema = str | StructType
 
+TRAIL_BUCKETS = 16
+
 
 class Load(NamedTuple):
     """A finished load: its folder within the table, its label, and whether it hides earlier loads."""
@@ -43,6 +47,11 @@ class Table:
         self.schema = schema
         self.partition_by = partition_by
 
+    @property
+    def fields(self) -> StructType:
+        """The declared schema."""
+        return StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
+
     def loads(self) -> list[Load]:
         """All finished loads, oldest first."""
         markers = (marker.split("/") for marker in files.find(self.spark, self.path, "load=*/_{appended,replaced}_*"))
@@ -83,6 +92,10 @@ class Table:
         """The rows that came with one load."""
         return self._read([f"{self.path}/{load.folder}" for load in self.loads() if load.label == label]).drop("load")
 
+    def read_after(self, folder: str) -> DataFrame:
+        """The present rows that came with the loads after the one in ``folder``."""
+        return self._read([path for path in self.folders() if path > f"{self.path}/{folder}"]).drop("load")
+
     def append(self, rows: DataFrame, label: str) -> bool:
         """Add ``rows`` unless a load with this label is already there; tell whether they were added."""
         if self.has(label):
@@ -100,14 +113,24 @@ class Table:
         return self
 
     def _load(self, rows: DataFrame, label: str | None, *, replaces: bool) -> None:
-        """Write into a folder that no earlier attempt has used, then mark it as finished."""
+        self._mark(self._write_next(rows), label, "replaced" if replaces else "appended")
+
+    def _next_folder(self) -> str:
+        """The name of a load that no earlier attempt has used."""
         begun = files.find(self.spark, self.path, "load=*")
-        number = int(begun[-1].removeprefix("load=")) + 1 if begun else 1
-        folder = f"{self.path}/load={number:09d}"
-        self._write(rows, folder)
-        action = "replaced" if replaces else "appended"
-        files.create(self.spark, f"{folder}/_{action}_{quote(label or '', safe='')}")
+        return f"load={int(begun[-1].removeprefix('load=')) + 1 if begun else 1:09d}"
+
+    def _write_next(self, rows: DataFrame) -> str:
+        folder = self._next_folder()
+        self._write(rows, f"{self.path}/{folder}")
         self.schema = self.schema or rows.schema
+        return folder
+
+    def _marker(self, folder: str, label: str | None, action: str) -> str:
+        return f"{self.path}/{folder}/_{action}_{quote(label or '', safe='')}"
+
+    def _mark(self, folder: str, label: str | None, action: str, text: str = "") -> None:
+        files.create(self.spark, self._marker(folder, label, action), text)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         if self.partition_by:
@@ -124,8 +147,7 @@ class Table:
     def _no_rows(self) -> DataFrame:
         if not self.schema:
             raise FileNotFoundError(f"No table has been stored at {self.path}.")
-        fields = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
-        return self.spark.range(0).limit(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in fields))
+        return self.spark.range(0).limit(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in self.fields))
 
 
 class CsvTable(Table):
@@ -163,6 +185,11 @@ class DatedTable(Table):
         wanted = stored.keys() if run_dates is None else stored.keys() & set(run_dates)
         return self._read([stored[run_date] for run_date in sorted(wanted)]).drop("load")
 
+    def is_current(self, load: Column) -> Column:
+        """Whether a row's ``run_date`` is now supplied by the load with this number."""
+        present = [folder.removeprefix(f"{self.path}/") for folder in self.folders()]
+        return F.format_string("load=%09d/run_date=%s", load, F.col("run_date").cast("string")).isin(present)
+
     def replace_dates(self, rows: DataFrame) -> "DatedTable":
         """Replace the run dates that occur in ``rows`` and leave the others untouched."""
         self._load(rows, None, replaces=False)
@@ -182,43 +209,98 @@ class DatedTable(Table):
         return self.read(run_dates)
 
 
-class KeyedTable(Table):
-    """A table with one row per key, in which an upsert writes only the rows that change.
+def trail_bucket() -> Column:
+    """The partition of a row in a table that has one row per trail."""
+    return F.pmod(F.hash("trail"), F.lit(TRAIL_BUCKETS))
+
+
+class MergedTable(Table):
+    """A table that takes upserts, each of which reads and rewrites only the partitions that its rows fall into.
 
-    Readers lay the changes over the first load. Every ``max_loads`` upserts the table is written
-    out whole, which bounds their work.
+    ``part`` gives a row's partition as an integer, such as its month; all rows of a key must share one. Each
+    load's marker lists the load that holds each partition from then on, so readers need neither join nor listing.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], schema: Schema | None = None, max_loads: int = 24
-    ):
-        super().__init__(spark, path, schema)
-        self.keys = list(keys)
-        self.max_loads = max_loads
+    def __init__(self, spark: SparkSession, path: str, schema: Schema, part: Column):
+        super().__init__(spark, path, schema, partition_by=["part"])
+        self.part = part
 
-    def read(self) -> DataFrame:
-        folders = self.folders()
-        base = self._read(folders[:1]).drop("load")
-        if len(folders) < 2:
-            return base
-        return self._overlay(base, first_per_key(self._read(folders[1:]), self.keys, [F.desc("load")]).drop("load"))
-
-    def read_versions(self) -> DataFrame:
-        """The present rows together with some that they replaced. Unlike ``read``, this needs no join."""
-        return super().read()
-
-    def read_touched(self, label: str, group: Sequence[str]) -> DataFrame:
-        """All present rows of each ``group`` in which the load with this label changed a row."""
-        return self.read().join(self.read_load(label).select(*group).distinct(), list(group), "left_semi")
-
-    def upsert(self, changes: DataFrame, label: str | None = None) -> bool:
-        """Insert or replace rows, given once per key, unless a load with this label is already there."""
+    def parts(self) -> dict[int, str]:
+        """The stored partitions, each with the load that holds it."""
+        return self._parts_after(self.loads())
+
+    def folders(self) -> list[str]:
+        return self._folders(self.parts())
+
+    def read(self, parts: Iterable[int] | None = None) -> DataFrame:
+        """The rows of the given partitions, or of all."""
+        return self._read_parts(self.parts(), parts)
+
+    def upsert(self, rows: DataFrame, merge: Callable[[DataFrame], DataFrame], label: str | None = None) -> None:
+        """Bring ``rows`` in, unless a load with this label is already there.
+
+        ``merge`` reduces any mix of new and stored rows to one row per key.
+        """
         if label is not None and self.has(label):
-            return False
-        if len(self.folders()) >= self.max_loads:
-            self.replace(self.read())
-        self._load(changes, label, replaces=False)
-        return True
+            return
+        rows, touched = merge(rows), []
+        if self.exists():
+            rows = materialise(rows)
+            # The calendar or the number of buckets bounds the partitions.
+            touched = [part for (part,) in rows.select(self.part).distinct().collect()]
+            rows = merge(self.read(touched).unionByName(rows))
+        self._replace_parts(rows, touched, label)
+
+    def rewritten_by(self, label: str) -> tuple[DataFrame, DataFrame]:
+        """The rows of the partitions that one load rewrote, before and after it."""
+        before, after, touched = self._change(label)
+        return self._read_parts(before, touched), self._read_parts(after, touched)
+
+    def follow(self, build: Callable[[DataFrame], DataFrame]) -> Callable[["MergedTable", str], None]:
+        """A step for after each load of a like-partitioned table, which builds the same partitions here from it."""
+
+        def step(source: MergedTable, label: str) -> None:
+            if not self.has(label):
+                _, after, touched = source._change(label)
+                self._replace_parts(build(source._read_parts(after, touched)), touched, label)
+
+        return step
+
+    def _parts_after(self, loads: Sequence[Load]) -> dict[int, str]:
+        if not loads:
+            return {}
+        return dict(json.loads(files.read(self.spark, self._marker(loads[-1].folder, loads[-1].label, "appended"))))
+
+    def _change(self, label: str) -> tuple[dict[int, str], dict[int, str], list[int]]:
+        loads = self.loads()
+        at = [load.label for load in loads].index(label)
+        before, after = self._parts_after(loads[:at]), self._parts_after(loads[: at + 1])
+        return before, after, [part for part in before | after if before.get(part) != after.get(part)]
+
+    def _folders(self, parts: dict[int, str], wanted: Iterable[int] | None = None) -> list[str]:
+        chosen = parts.keys() if wanted is None else parts.keys() & set(wanted)
+        return [f"{self.path}/{parts[part]}/part={part}" for part in sorted(chosen)]
+
+    def _read_parts(self, parts: dict[int, str], wanted: Iterable[int] | None) -> DataFrame:
+        return self._read(self._folders(parts, wanted)).drop("load", "part")
+
+    def _replace_parts(self, rows: DataFrame, replaced: Sequence[int], label: str | None) -> None:
+        parts = {part: load for part, load in self.parts().items() if part not in replaced}
+        folder = self._write_next(rows.withColumn("part", self.part))
+        written = files.find(self.spark, f"{self.path}/{folder}", "part=*")
+        parts |= {int(name.removeprefix("part=")): folder for name in written}
+        self._mark(folder, label, "appended", json.dumps(sorted(parts.items())))
+
+
+class ModelFolder(Table):
+    """Loads that each hold one saved MLlib model."""
+
+    def save(self, model: PipelineModel) -> None:
+        """Make ``model`` the stored one."""
+        folder = self._next_folder()
+        model.write().session(self.spark).save(f"{self.path}/{folder}")
+        self._mark(folder, None, "replaced")
 
-    def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        return base.join(changes, self.keys, "left_anti").unionByName(changes).select(base.columns)
+    def load(self) -> PipelineModel | None:
+        """The stored model, if there is one."""
+        return PipelineModel.read().session(self.spark).load(self.folders()[-1]) if self.exists() else None

@@ -1,6 +1,7 @@
 """Jobs that keep stored tables current as input files arrive.
 
 Each call works through the files that are new since the last call with the same ``out_dir``, then
-returns the table. No job has a watermark, because no row may be dropped for being late; every
-result is decided by the rows' own stamps, so order, batching and restarts change nothing.
+returns the table. The streams keep no state: a batch is merged with the stored rows of the partitions
+that it touches. So no watermark is needed and no row is dropped for being late. Every result is
+decided by the rows' own stamps, so order, batching and restarts change nothing.
 """

@@ -5,26 +5,31 @@ from datetime import date, time
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mudcast.defaults import BOARD_DATE, FEATURES, RUN_TIME_OF_DAY
+from mudcast.defaults import BOARD_DATE, RUN_TIME_OF_DAY
 from mudcast.functions.bands import grade
-from mudcast.functions.dates import at_time_of_day
+from mudcast.functions.dates import at_time_of_day, month_of
 from mudcast.functions.labels import status_label
+from mudcast.functions.probability import log_loss
 from mudcast.models.scoring import score
 from mudcast.operators import predictions
 from mudcast.operators.board import coming_entries
 from mudcast.operators.columns import union_all
-from mudcast.operators.metrics import mean_log_loss
 from mudcast.operators.status import valid_updates
 from mudcast.operators.timeseries import DAY_AND_TRAIL
-from mudcast.plans.features import coming_days
+from mudcast.plans.features import scoring_backfill, scoring_history
+from mudcast.plans.weather import REPLY_TABLES
 from mudcast.schemas import FEATURE_FIELDS
 from mudcast.sources.inputs import stream_folder, stream_input
 from mudcast.sources.store import PredictionLog, Store
-from mudcast.sources.tables import KeyedTable
-from mudcast.streaming.runner import StreamJob, batch_label
+from mudcast.sources.tables import MergedTable, Table, trail_bucket
+from mudcast.streaming.runner import StreamJob
 from mudcast.streaming.status import ranked_post
 
 SCORING_FILE_SCHEMA = f"trail string, day date, {FEATURE_FIELDS}, run_date date"
+SCORED_RUN_SCHEMA = "run_date date, trail string, day date, run_ts timestamp_ntz, chance double, band string"
+
+# Losses are added and taken back as decimals, so that no rounding builds up over the batches.
+LOSS_TYPE = "decimal(30, 20)"
 
 
 def _ranked_entry() -> Column:
@@ -49,7 +54,7 @@ def score_arrivals(
     with StreamJob(spark, out_dir, "scoring") as job:
         log = job.store.prediction_log
 
-        def extend_log(rows: DataFrame, batch_no: int) -> None:
+        def extend_log(rows: DataFrame, label: str) -> None:
             fresh = rows.dropDuplicates(["run_date", "trail", "day"])
             if log.exists():
                 first, last = rows.agg(F.min("run_date"), F.max("run_date")).first()
@@ -57,23 +62,46 @@ def score_arrivals(
                 done = logged.select("run_date", "trail", F.col("forecast_date").cast("date").alias("day"))
                 fresh = fresh.join(done, ["run_date", "trail", "day"], "left_anti")
             entries = predictions.stamp(score(fresh, models), at_time_of_day(F.col("run_date"), run_time))
-            log.append(entries, batch_label(batch_no))
+            log.append(entries, label)
 
         job.for_each_batch("scoring", arrivals, extend_log)
     return log
 
 
+def _rebuild_runs_with_new_replies(store: Store, data_dir: str) -> None:
+    def rebuild(dates: DataFrame, label: str) -> None:
+        # The calendar bounds the run dates.
+        run_dates = [run_date for (run_date,) in dates.distinct().collect()]
+        scoring_backfill(store.spark, data_dir, out_dir=store.root, run_dates=run_dates)
+
+    arrivals = (stream_input(store.spark, data_dir, table).select("run_date") for table in REPLY_TABLES.values())
+    with StreamJob(store.spark, store.root, "scored_runs") as job:
+        job.for_each_batch("replies", union_all(arrivals), rebuild)
+
+
 def stream_scoring(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Store the scoring features of every run not yet stored, score those files as they arrive, and return the log."""
+    """Rebuild the scoring features of the runs that have new replies, score their files, and return the log.
+
+    Only the files of the finished load that holds a run are scored. Each entry names that load as its
+    ``version``, so when a run is rebuilt, its new entries take the place of the old ones.
+    """
     store = Store(spark, out_dir)
-    history = store.dated("scoring_history", SCORING_FILE_SCHEMA)
-    history.snapshot(coming_days(spark, data_dir, None).select("run_date", "trail", "day", *FEATURES))
-    models = store.current_models(data_dir)
-    log = score_arrivals(models, history.path, out_dir=store.root, files_per_batch=files_per_batch)
-    day = F.col("forecast_date").cast("date").alias("day")
-    return log.read().select("run_date", "trail", day, "run_ts", "chance", "band")
+    _rebuild_runs_with_new_replies(store, data_dir)
+    history, models = scoring_history(store), store.current_models(data_dir)
+    arrivals = stream_folder(spark, history.path, f"{SCORING_FILE_SCHEMA}, load int", files_per_batch)
+    current = history.is_current(F.col("version"))
+    with StreamJob(spark, store.root, "scored_runs") as job:
+        log = Table(spark, job.store.path("prediction_log"), f"{SCORED_RUN_SCHEMA}, version int", ["run_date"])
+
+        def extend_log(rows: DataFrame, label: str) -> None:
+            scored = predictions.with_band(score(rows.withColumnRenamed("load", "version").where(current), models))
+            stamped = scored.withColumn("run_ts", at_time_of_day(F.col("run_date"), RUN_TIME_OF_DAY))
+            log.append(stamped.select(log.fields.names), label)
+
+        job.for_each_batch("scoring", arrivals, extend_log)
+    return log.read().where(current).select(log.fields.names).drop("version")
 
 
 def stream_latest_predictions(
@@ -86,11 +114,26 @@ def stream_latest_predictions(
 ) -> DataFrame:
     """Keep the newest prediction of each trail and coming day current as runs arrive."""
     entries = coming_entries(stream_input(spark, data_dir, "prediction_log", files_per_batch), first_day)
-    newest = entries.groupBy(*DAY_AND_TRAIL).agg(F.max(_ranked_entry()).alias("newest"))
-    rows = predictions.with_band(newest.select("trail", "day", "newest.*"))
     with StreamJob(spark, out_dir, "latest_predictions") as job:
-        table = job.upsert("current", rows, DAY_AND_TRAIL)
-    return table.read().where(F.col("day") >= first_day).select(rows.columns)
+        table = job.upsert("current", predictions.with_band(entries), F.unix_date("day"), predictions.latest)
+    return table.read().where(F.col("day") >= first_day)
+
+
+def _newest_sides(sides: DataFrame) -> DataFrame:
+    return sides.groupBy(*DAY_AND_TRAIL).agg(F.max("entry").alias("entry"), F.max("post").alias("post"))
+
+
+def _contributions(days: DataFrame, sign: int) -> DataFrame:
+    """What the days with both a chance and a post add to their trail's ``pairs`` and ``loss``."""
+    pairs = days.where(F.col("entry.chance").isNotNull() & F.col("post").isNotNull())
+    loss = log_loss(status_label(F.col("post.status")), F.col("entry.chance"))
+    return pairs.select("trail", F.lit(sign).alias("pairs"), (sign * loss).cast(LOSS_TYPE).alias("loss"))
+
+
+def _graded_totals(parts: DataFrame) -> DataFrame:
+    totals = parts.groupBy("trail").agg(F.sum("pairs").alias("pairs"), F.sum("loss").cast(LOSS_TYPE).alias("loss"))
+    means = totals.withColumn("log_loss", F.try_divide(F.col("loss").cast("double"), "pairs"))
+    return means.withColumn("grade", grade(F.col("log_loss")))
 
 
 def stream_live_log_loss(
@@ -98,8 +141,9 @@ def stream_live_log_loss(
 ) -> DataFrame:
     """Keep a live log loss and grade per trail, from the days that have both a prediction and a post.
 
-    A stream-to-stream join would keep every row of both sides and could not take back a pair. Here the
-    state holds just the newest of each side per trail and day, and a change regrades its trail.
+    A stream-to-stream join would keep every row of both sides and could not take back a pair. Here a
+    table holds just the newest of each side per trail and day. A batch takes back what the months that it
+    touches had contributed to the grades, and adds what they contribute now.
     """
     entries = predictions.readable(stream_input(spark, data_dir, "prediction_log", files_per_batch))
     posts = valid_updates(stream_input(spark, data_dir, "status_updates", files_per_batch))
@@ -109,16 +153,13 @@ def stream_live_log_loss(
             posts.select(*DAY_AND_TRAIL, ranked_post().alias("post")),
         ]
     )
-    days = sides.groupBy(*DAY_AND_TRAIL).agg(F.max("entry").alias("entry"), F.max("post").alias("post"))
-    pairs = days.dropna().select("trail", "day", "entry.chance", status_label(F.col("post.status")).alias("target"))
     with StreamJob(spark, out_dir, "live_log_loss") as job:
-        grades = job.store.keyed("grades", ["trail"], "trail string, pairs bigint, log_loss double, grade string")
+        grades = job.store.merged("grades", _graded_totals(_contributions(sides, 1)).schema, trail_bucket())
 
-        def regrade(stored: KeyedTable, batch_no: int) -> None:
-            affected = stored.read_touched(batch_label(batch_no), ["trail"])
-            losses = affected.groupBy("trail").agg(F.count("chance").alias("pairs"), mean_log_loss().alias("log_loss"))
-            grades.upsert(losses.withColumn("grade", grade(F.col("log_loss"))), batch_label(batch_no))
+        def regrade(days: MergedTable, label: str) -> None:
+            before, after = days.rewritten_by(label)
+            grades.upsert(_contributions(after, 1).union(_contributions(before, -1)), _graded_totals, label)
 
-        job.upsert("pairs", pairs, DAY_AND_TRAIL, then=regrade)
+        job.upsert("days", sides, month_of("day"), _newest_sides, regrade)
     # A newer prediction without a chance can leave a trail without pairs.
-    return grades.read().where(F.col("pairs") > 0)
+    return grades.read().where(F.col("pairs") > 0).drop("loss")

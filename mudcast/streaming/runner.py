@@ -1,41 +1,12 @@
 """Running the streaming queries of one job against a store."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from mudcast.sources.store import Store
-from mudcast.sources.tables import KeyedTable
-
-# State that is never evicted belongs on disk, and only its changes in the checkpoint.
-STATE_CONFIG = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
-
-def batch_label(batch_no: int) -> str:
-    """The label of a batch's load, by which a table recognises a batch that is delivered again."""
-    return f"batch-{batch_no}"
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Apply the parts of ``STATE_CONFIG`` that the session leaves open, while a query starts."""
-    unset = [key for key in STATE_CONFIG if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, STATE_CONFIG[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+from mudcast.sources.tables import MergedTable
 
 
 class StreamJob:
@@ -59,33 +30,34 @@ class StreamJob:
             for query in self._queries:
                 query.stop()
 
-    def for_each_batch(self, name: str, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
-        """Hand the new and changed rows of each batch to ``handle``. After a stop, the last batch may come again."""
-        writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(availableNow=True)
-        with _state_defaults(self.store.spark):
-            self._queries.append(writer.option("checkpointLocation", self.store.path(f"checkpoints/{name}")).start())
+    def for_each_batch(self, name: str, stream: DataFrame, handle: Callable[[DataFrame, str], object]) -> None:
+        """Hand each batch to ``handle`` with a label. After a stop, the last batch may come again under its label."""
 
-    def quarantine(self, name: str, rejected: DataFrame) -> None:
-        """Append the ``rejected`` rows to a quarantine, each batch once."""
-        table = self.store.quarantine(name)
+        def labelled(rows: DataFrame, batch_no: int) -> None:
+            handle(rows, f"batch-{batch_no}")
 
-        def append(rows: DataFrame, batch_no: int) -> None:
-            table.append(rows, batch_label(batch_no))
+        writer = stream.writeStream.foreachBatch(labelled).trigger(availableNow=True)
+        self._queries.append(writer.option("checkpointLocation", self.store.path(f"checkpoints/{name}")).start())
 
-        self.for_each_batch(f"quarantine_{name}", rejected, append)
+    def quarantine(self, name: str, rejected: DataFrame) -> None:
+        """Append the ``rejected`` rows to a quarantine, each batch once."""
+        self.for_each_batch(f"quarantine_{name}", rejected, self.store.quarantine(name).append)
 
     def upsert(
-        self, name: str, stream: DataFrame, keys: Sequence[str], then: Callable[[KeyedTable, int], None] | None = None
-    ) -> KeyedTable:
-        """Upsert each batch's changed rows, marked with their ``batch_no``, and pass the table on to ``then``."""
-        table = self.store.keyed(name, keys, stream.withColumn("batch_no", F.lit(0).cast("bigint")).schema)
-
-        def handle(changes: DataFrame, batch_no: int) -> None:
-            if not table.upsert(changes.withColumn("batch_no", F.lit(batch_no).cast("bigint")), batch_label(batch_no)):
-                # The table has this batch already, but Spark saves its state only when a batch is computed.
-                changes.write.format("noop").mode("append").save()
+        self,
+        name: str,
+        stream: DataFrame,
+        part: Column,
+        merge: Callable[[DataFrame], DataFrame],
+        then: Callable[[MergedTable, str], object] | None = None,
+    ) -> MergedTable:
+        """Merge each batch into a stored table, and pass the table and the batch's label on to ``then``."""
+        table = self.store.merged(name, stream.schema, part)
+
+        def handle(rows: DataFrame, label: str) -> None:
+            table.upsert(rows, merge, label)
             if then:
-                then(table, batch_no)
+                then(table, label)
 
         self.for_each_batch(name, stream, handle)
         return table

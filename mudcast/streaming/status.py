@@ -6,19 +6,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mudcast.defaults import FEATURES
-from mudcast.operators.features import LABELLING, LOOKBACKS, Labelling, label_with_one_station
-from mudcast.operators.status import POSTING_ORDER, invalid_updates, valid_updates
-from mudcast.operators.timeseries import DAY_AND_TRAIL, days_between
+from mudcast.functions.dates import month_number, month_of
+from mudcast.operators.features import LABELLING, Labelling, label_with_one_station
+from mudcast.operators.ranking import first_per_key
+from mudcast.operators.status import POSTING_ORDER, invalid_updates, last_posts, valid_updates
+from mudcast.operators.timeseries import DAY_AND_TRAIL, Span
+from mudcast.runtime import materialise
 from mudcast.schemas import FEATURE_FIELDS
 from mudcast.sources.inputs import read_input, stream_input
-from mudcast.sources.tables import KeyedTable
-from mudcast.streaming.runner import StreamJob, batch_label
+from mudcast.sources.tables import MergedTable, trail_bucket
+from mudcast.streaming.runner import StreamJob
 
-TRAINING_SCHEMA = f"trail string, day date, target int, {FEATURE_FIELDS}"
+DAILY_SCHEMA = "trail string, day date, status string, update_id bigint, updates bigint"
+TRAINING_SCHEMA = f"trail string, day date, target int, {FEATURE_FIELDS}, version int"
 
 
 def ranked_post() -> Column:
-    """A valid update as a struct whose greatest value is the day's last post."""
+    """A valid update as a struct whose greatest value is the last post."""
     return F.struct(*POSTING_ORDER, "status")
 
 
@@ -27,37 +31,55 @@ def stream_daily_status(
 ) -> DataFrame:
     """Keep each trail's last status of every day, and the day's number of updates, current as stewards post."""
     updates = stream_input(spark, data_dir, "status_updates", files_per_batch)
-    once = valid_updates(updates).dropDuplicates(["update_id"])
-    days = once.groupBy(*DAY_AND_TRAIL).agg(F.max(ranked_post()).alias("last"), F.count("*").alias("updates"))
-    rows = days.select("trail", "day", "last.status", "last.update_id", "updates")
+
+    def by_day(posts: DataFrame) -> DataFrame:
+        days = posts.groupBy(*DAY_AND_TRAIL).agg(F.max(ranked_post()).alias("last"), F.count("*").alias("updates"))
+        return days.select("trail", "day", "last.status", "last.update_id", "updates")
+
     with StreamJob(spark, out_dir, "daily_status") as job:
-        table = job.upsert("daily_status", rows, DAY_AND_TRAIL)
+        daily = job.store.merged("daily_status", DAILY_SCHEMA, month_of("day"))
+        job.upsert("posts", valid_updates(updates), daily.part, lambda posts: posts.distinct(), daily.follow(by_day))
         job.quarantine("status_updates", invalid_updates(updates))
-    return table.read().select(rows.columns)
+    return daily.read()
+
+
+def _trail_ends(posts: DataFrame) -> DataFrame:
+    """Posts as candidates for their trail's ``first_day`` and ``last`` post."""
+    return posts.select("trail", "day", F.struct("day", *POSTING_ORDER, "status")).toDF("trail", "first_day", "last")
+
 
+def _outermost(ends: DataFrame) -> DataFrame:
+    return ends.groupBy("trail").agg(F.min("first_day").alias("first_day"), F.max("last").alias("last"))
 
-def _relabelled(daily: KeyedTable, batch_no: int, readings: DataFrame, labelling: Labelling) -> DataFrame:
-    """The training rows that one batch of changes to the ``daily`` statuses adds or alters.
 
-    These are the days governed by a changed status. If the batch widens the feed's span, they are also
-    the new days of every trail, and the formerly first days, whose windows now reach further back.
+def _relabelled(
+    daily: MergedTable, changes: DataFrame, ends: DataFrame, readings: DataFrame, labelling: Labelling
+) -> DataFrame:
+    """The training rows that ``changes`` to the ``daily`` statuses add or alter, given the trails' former ``ends``.
+
+    These are the days governed by a changed status. If the changes widen the feed's span, they are also
+    the new days of every trail, and the formerly first days, whose windows now reach further back. No month
+    before the first change is read.
     """
-    day, changed = F.col("day"), F.col("batch_no") == batch_no
-    bounds = [bound(days) for days in (day, F.when(~changed, day), F.when(changed, day)) for bound in (F.min, F.max)]
-    first, last, old_first, old_last, first_changed, _ = daily.read_versions().agg(*bounds).first()
-    earlier = old_first is not None and first < old_first
-    later = old_last is not None and old_last < min(last, labelling.cutoff - timedelta(days=1))
-
-    due = changed
-    if earlier:
-        due |= F.datediff(day, F.lit(old_first)) < max(LOOKBACKS) - 1
-    if later:
-        due |= day > old_last
-    if earlier or later or old_first is None:
-        statuses = daily.read()
-    else:
-        statuses = daily.read_touched(batch_label(batch_no), ["trail"]).where(day >= first_changed)
-    rows = label_with_one_station(statuses, readings, days_between(daily.spark, first, last), labelling)
+    new, old = Span.of(changes), Span.of(ends, F.explode(F.array("first_day", "last.day")))
+    day, due, statuses = F.col("day"), F.col("changed"), changes.withColumn("changed", F.lit(True))
+    span = Span(min(new.first, old.first), max(new.last, old.last)) if new.first and old.first else new
+    if new.first and old.first:
+        earlier, later = span.first < old.first, old.last < min(span.last, labelling.cutoff - timedelta(days=1))
+        (first_changed, _), (old_first, old_last) = new.ends, old.ends
+        onward = daily.read(part for part in daily.parts() if part >= month_number(new.first))
+        onward = onward.where(day >= first_changed)
+        if not (earlier or later):
+            onward = onward.join(changes, "trail", "left_semi")
+        statuses = onward.join(statuses.select(*DAY_AND_TRAIL, "changed"), list(DAY_AND_TRAIL), "left")
+        if earlier:
+            due |= F.datediff(day, old_first) < max(labelling.lookbacks) - 1
+        if later:
+            due |= day > old_last
+            still_in_force = F.least(old_last, F.date_sub(first_changed, 1)).alias("day")
+            silent = ends.where(F.col("last.day") < first_changed).select("trail", still_in_force, "last.status")
+            statuses = statuses.unionByName(silent, allowMissingColumns=True)
+    rows = label_with_one_station(statuses.drop(*POSTING_ORDER), readings, labelling, span)
     return rows.where(due).select("trail", "day", "target", *FEATURES)
 
 
@@ -69,15 +91,23 @@ def stream_training_table(
     files_per_batch: int | None = None,
     labelling: Labelling = LABELLING,
 ) -> DataFrame:
-    """Keep the training table current as updates arrive, rewriting only the days that they add or relabel."""
+    """Keep the training table current as updates arrive, labelling only the days that they add or change."""
     readings = read_input(spark, data_dir, "station_days")
     valid = valid_updates(stream_input(spark, data_dir, "status_updates", files_per_batch))
-    days = valid.groupBy(*DAY_AND_TRAIL).agg(F.max(ranked_post())["status"].alias("status"))
-    with StreamJob(spark, out_dir, "training_table") as job:
-        training = job.store.keyed("training_table", DAY_AND_TRAIL, TRAINING_SCHEMA)
 
-        def relabel(daily: KeyedTable, batch_no: int) -> None:
-            training.upsert(_relabelled(daily, batch_no, readings, labelling), batch_label(batch_no))
+    def newest(rows: DataFrame) -> DataFrame:
+        return first_per_key(rows, DAY_AND_TRAIL, [F.desc("version")])
 
-        job.upsert("daily_status", days, DAY_AND_TRAIL, then=relabel)
-    return training.read()
+    with StreamJob(spark, out_dir, "training_table") as job:
+        training = job.store.merged("training_table", TRAINING_SCHEMA, month_of("day"))
+        ends = job.store.merged("trail_ends", _trail_ends(valid).schema, trail_bucket())
+
+        def relabel(daily: MergedTable, label: str) -> None:
+            before, after = daily.rewritten_by(label)
+            changes = materialise(after.join(before, ["day", "update_id"], "left_anti"))
+            rows = _relabelled(daily, changes, ends.read(), readings, labelling)
+            training.upsert(rows.withColumn("version", F.lit(len(training.loads()))), newest, label)
+            ends.upsert(_trail_ends(changes), _outermost, label)
+
+        job.upsert("daily_status", valid, month_of("day"), last_posts, relabel)
+    return training.read().drop("version")

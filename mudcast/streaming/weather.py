@@ -1,9 +1,10 @@
 """Streams of weather: the best-known row per trail and day, rain alerts, and the service's health."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mudcast.defaults import TIME_ZONE
+from mudcast.functions.dates import month_of
 from mudcast.functions.labels import RAIN_LIMITS, RainLimits, rain_rule
 from mudcast.functions.weather import total_precipitation
 from mudcast.operators import replies
@@ -11,7 +12,7 @@ from mudcast.operators.columns import union_all
 from mudcast.operators.timeseries import DAY_AND_TRAIL
 from mudcast.plans.weather import REPLY_TABLES
 from mudcast.sources.inputs import stream_input
-from mudcast.streaming.runner import StreamJob, batch_label
+from mudcast.streaming.runner import StreamJob
 
 # The rain rules look at a day and the two before it.
 ALERT_AGES = (0, 1, 2)
@@ -34,13 +35,11 @@ def stream_weather_merge(
 ) -> DataFrame:
     """Merge forecasts and observations into the most trusted weather of each trail and day."""
     parsed = _parsed_replies(spark, data_dir, files_per_batch, zone)
-    weather = F.struct("kind", "run_date", "tmax", "awnd", "prcp")
-    best = F.min_by(weather, F.struct(*replies.trust_order())).alias("best")
-    rows = replies.weather_days(parsed).groupBy(*DAY_AND_TRAIL).agg(best).select("trail", "day", "best.*")
+    days = replies.weather_days(parsed).drop("pop", "prcp_raw")
     with StreamJob(spark, out_dir, "weather_merge") as job:
-        table = job.upsert("weather", rows, DAY_AND_TRAIL)
+        table = job.upsert("weather", days, month_of("day"), lambda rows: replies.most_trusted(rows, DAY_AND_TRAIL))
         job.quarantine("replies", replies.unusable_replies(parsed))
-    return table.read().select(rows.columns)
+    return table.read().select("trail", "day", "kind", "run_date", "tmax", "awnd", "prcp")
 
 
 def stream_rain_alerts(
@@ -53,36 +52,31 @@ def stream_rain_alerts(
 ) -> DataFrame:
     """Raise an alert for each station and day whose readings meet a rain rule.
 
-    Each reading is sent to its own day and the next two, where it fills a slot of the state. A late
+    Each reading is sent to its own day and the next two, where it fills a stored slot. A late
     reading thus revises all three days, and a repeated one fills its slots with the same value.
     """
     readings = stream_input(spark, data_dir, "station_days", files_per_batch)
+    amount, slots = total_precipitation(F.col("prcp"), F.col("snow")), [f"amount_{age}" for age in ALERT_AGES]
     sent = readings.withColumn("age", F.explode(F.lit(list(ALERT_AGES)))).select(
         "station",
         F.date_add("obs_date", "age").alias("day"),
-        "age",
-        total_precipitation(F.col("prcp"), F.col("snow")).alias("amount"),
+        (F.col("age") == 0).alias("has_reading"),
+        *(F.when(F.col("age") == age, amount).alias(slot) for age, slot in zip(ALERT_AGES, slots)),
     )
 
-    def slot(age: int) -> Column:
-        return F.coalesce(F.max(F.when(F.col("age") == age, F.col("amount"))), F.lit(0.0))
+    def filled(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("station", "day").agg(*(F.max(name).alias(name) for name in ("has_reading", *slots)))
+
+    def judged(days: DataFrame) -> DataFrame:
+        today, yesterday, day_before = (F.coalesce(slot, F.lit(0.0)) for slot in slots)
+        totals = {"prcp": today, "prcp_2d": yesterday + today, "prcp_3d": day_before + yesterday + today}
+        ruled = days.where("has_reading").withColumns(totals).withColumn("rule", rain_rule(rain_limits))
+        return ruled.dropna(subset="rule").select("station", "day", "rule", *totals)
 
-    today, yesterday, day_before = map(slot, ALERT_AGES)
-    days = sent.groupBy("station", "day").agg(
-        today.alias("prcp"),
-        (yesterday + today).alias("prcp_2d"),
-        (day_before + yesterday + today).alias("prcp_3d"),
-        (F.min("age") == 0).alias("has_reading"),
-        (F.min("amount") < 0).alias("may_withdraw"),
-    )
-    # Only a negative amount can undo an alert. It is withdrawn by storing the day without a rule.
-    judged = days.where("has_reading").withColumn("rule", rain_rule(rain_limits))
-    rows = judged.where(F.col("rule").isNotNull() | F.col("may_withdraw")).select(
-        "station", "day", "rule", "prcp", "prcp_2d", "prcp_3d"
-    )
     with StreamJob(spark, out_dir, "rain_alerts") as job:
-        table = job.upsert("alerts", rows, ["station", "day"])
-    return table.read().where(F.col("rule").isNotNull()).select(rows.columns)
+        alerts = job.store.merged("alerts", judged(sent).schema, month_of("day"))
+        job.upsert("rain", sent, alerts.part, filled, alerts.follow(judged))
+    return alerts.read()
 
 
 def _hourly_counts(calls: DataFrame) -> DataFrame:
@@ -95,8 +89,7 @@ def stream_reply_health(
 ) -> DataFrame:
     """Count the service's replies and failures by kind and clock hour, each reply once.
 
-    The stored replies, not the stream's state, remember what has been seen. Each batch drops its own
-    repeats before the shuffle and recounts the hours that it touches.
+    The stored replies remember what has been seen, and each batch recounts the days that it touches.
     """
     midnight = F.col("fetched_at").cast("date").cast("timestamp_ntz")
     calls = _parsed_replies(spark, data_dir, files_per_batch, TIME_ZONE).select(
@@ -106,16 +99,7 @@ def stream_reply_health(
         (~replies.is_usable()).alias("failed"),
     )
     with StreamJob(spark, out_dir, "reply_health") as job:
-        seen = job.store.keyed("replies", [*HOUR, "reply_id"], calls.schema)
-        hours = job.store.keyed("hourly_counts", HOUR, _hourly_counts(calls).schema)
-
-        def recount(batch: DataFrame, batch_no: int) -> None:
-            label = batch_label(batch_no)
-            seen.upsert(batch.distinct(), label)
-            # As a literal, the batch's earliest hour lets the scan skip the older files.
-            (earliest,) = seen.read_load(label).select(F.min("hour_start").cast("string")).first()
-            recent = F.col("hour_start") >= F.lit(earliest).cast("timestamp_ntz")
-            hours.upsert(_hourly_counts(seen.read_touched(label, HOUR).where(recent)), label)
-
-        job.for_each_batch("hourly_counts", calls, recount)
+        day = F.unix_date(F.col("hour_start").cast("date"))
+        hours = job.store.merged("hourly_counts", _hourly_counts(calls).schema, day)
+        job.upsert("replies", calls, day, lambda rows: rows.distinct(), hours.follow(_hourly_counts))
     return hours.read()

@@ -32,7 +32,9 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample_dir():
-    """The smallest of the sample data sets."""
+    """The smallest of the sample data sets. Without them, the tests on made-up rows still run."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder that holds sf0.001")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 

@@ -95,3 +95,15 @@ def stopped_before_marking(table_name: str) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
         patch.setattr(files, "create", failing)
         yield
+
+
+@contextmanager
+def unreadable(folders: Sequence[str]) -> Iterator[None]:
+    """Corrupt the Parquet files in ``folders`` for the length of a block, so that reading any of them fails."""
+    saved = {file: file.read_bytes() for folder in folders for file in Path(folder).glob("*.parquet")}
+    assert saved
+    for file, content in saved.items():
+        file.write_bytes(bytes(len(content)))
+    yield
+    for file, content in saved.items():
+        file.write_bytes(content)

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from mudcast.models.boosting import Cuts, Setting, fit_nodes
+from mudcast.models.boosting import Cuts, Setting, SortedRows, fit_nodes
 from mudcast.models.ensemble import Ensemble
 from mudcast.models.tuning import SEARCH_SPACE, draw_candidates, held_out_losses
 from tests.helpers import NODE, leaf_node, mean_loss, split_node
@@ -28,13 +28,16 @@ def as_rows(values):
     return pa.table(dict(zip(NAMES, values.T)))
 
 
-def quantile_cuts(values, bins):
-    return Cuts.of([np.unique(np.quantile(column, np.arange(1, bins) / bins)) + 0.01 for column in values.T])
+def fit_together(values, target, counts, weight, settings):
+    """The nodes of one model per setting, each with its own ``counts`` of the rows."""
+    rows = SortedRows(Cuts.of(values), values)
+    merged = [[np.bincount(rows.merged, own * (target == label)) for own in counts] for label in (0, 1)]
+    return fit_nodes(rows, np.array(merged), weight, settings).to_pylist()
 
 
-def fit(cuts, values, positive, negative, setting):
+def fit(values, target, setting, weight=1.0, count=1):
     """One model's nodes, without their null fields."""
-    (nodes,) = fit_nodes(cuts, cuts.below(values), np.array([[negative], [positive]]), [setting]).to_pylist()
+    (nodes,) = fit_together(values, target, [count], weight, [setting])
     return [{name: value for name, value in node.items() if value is not None} for node in nodes]
 
 
@@ -42,8 +45,13 @@ def ensemble(nodes, base_margin=0.0):
     return Ensemble(NAMES, base_margin, pa.array(nodes, NODE))
 
 
-def boost_slowly(cuts, values, target, weight, setting):
-    """The margins after boosting one node and one cut at a time."""
+def boost_slowly(values, target, weight, setting, nodes):
+    """The margins after boosting one node and one cut at a time, with every value of every feature as a cut.
+
+    Small nodes often have several equally good cuts. Among those, the one that ``nodes`` took is followed.
+    """
+    taken = {(node["tree"], node["node"]): node for node in nodes}
+    cuts = [column < value for column in values.T for value in np.unique(column.round(6))[::-1] - 1e-7]
 
     def pull(rows):
         return -np.sign(first[rows].sum()) * max(abs(first[rows].sum()) - setting.l1, 0)
@@ -51,45 +59,60 @@ def boost_slowly(cuts, values, target, weight, setting):
     def worth(rows):
         return pull(rows) ** 2 / (second[rows].sum() + setting.l2)
 
-    def grow(rows, depth):
-        sides = [(rows & below, rows & ~below) for below in cuts.below(values)] if depth else []
+    def grow(rows, depth, node):
+        sides = [(rows & below, rows & ~below) for below in cuts] if depth else []
         allowed = [pair for pair in sides if all(second[side].sum() >= setting.min_child_weight for side in pair)]
-        best = max(allowed, key=lambda pair: worth(pair[0]) + worth(pair[1]), default=None)
-        if best and worth(best[0]) + worth(best[1]) - worth(rows) > 1e-6:
-            return grow(best[0], depth - 1) + grow(best[1], depth - 1)
+        best = max([worth(rows), *(worth(yes) + worth(no) for yes, no in allowed)])
+        if "feature" in node:
+            below = values[:, node["feature"]] < node["threshold"]
+            yes, no = next(pair for pair in allowed if (pair[0] == rows & below).all())
+            assert worth(yes) + worth(no) == pytest.approx(best, rel=1e-5)
+            children = (taken[node["tree"], node[side]] for side in ("yes_node", "no_node"))
+            return sum(map(grow, (yes, no), 2 * [depth - 1], children))
+        assert worth(rows) == pytest.approx(best, rel=1e-5, abs=1e-5)
         return rows * pull(rows) / (second[rows].sum() + setting.l2)
 
     margin = np.zeros(len(target))
-    for _ in range(setting.trees):
+    for tree in range(setting.trees):
         chance = 1 / (1 + np.exp(-margin))
         first, second = weight * (chance - target), weight * chance * (1 - chance)
-        margin += setting.learning_rate * grow(np.ones(len(target), bool), setting.depth)
+        margin += setting.learning_rate * grow(np.ones(len(target), bool), setting.depth, taken[tree, 0])
     return margin
 
 
-@pytest.mark.parametrize("scale", [1.01, 1000.0], ids=["single precision", "double precision"])
+@pytest.mark.parametrize("count", [1, 1000], ids=["light", "heavy"])
 @pytest.mark.parametrize(
     "setting", [Setting(12, 3, 5, 0.3, 2, 1), Setting(8, 4, 2, 0.05, 3, 3), Setting(5, 2, 49, 0.5, 2, 0)]
 )
-def test_boosting_matches_the_definition(sample, setting, scale):
+def test_boosting_matches_the_definition(sample, setting, count):
     values, target = sample
-    cuts, weight = quantile_cuts(values, 16), scale * np.where(target, 0.73, 1.0)
-    model = ensemble(fit(cuts, values, weight * target, weight * (1 - target), setting))
-    expected = boost_slowly(cuts, values, target, weight, setting)
-    np.testing.assert_allclose(model.margins(as_rows(values)), expected, atol=1e-3)
+    nodes = fit(values, target, setting, 0.73, count)
+    expected = boost_slowly(values, target, count * np.where(target, 0.73, 1.0), setting, nodes)
+    np.testing.assert_allclose(ensemble(nodes).margins(as_rows(values)), expected, atol=1e-4)
 
 
-def test_a_fit_does_not_depend_on_those_that_run_with_it(sample):
+def test_a_fit_depends_neither_on_the_fits_nor_on_the_rows_that_run_with_it(sample):
     values, target = sample
-    cuts, settings = quantile_cuts(values, 16), [Setting(9, 2, 3), Setting(6, 4, 1, 0.3), Setting(2, 1, 40)]
-    weights = np.array([1 - target, target])[:, None] * np.random.default_rng(8).integers(0, [[2], [9], [2]], (3, 400))
-    alone = [fit_nodes(cuts, cuts.below(values), weights[:, [at]], [settings[at]])[0].as_py() for at in range(3)]
-    assert fit_nodes(cuts, cuts.below(values), weights, settings).to_pylist() == alone
+    settings = [Setting(9, 2, 3), Setting(6, 4, 1, 0.3), Setting(2, 1, 40)]
+    counts = np.random.default_rng(8).integers(0, [[2], [9], [2]], (3, 400))
+    alone = [
+        fit_together(values[own > 0], target[own > 0], [own[own > 0]], 0.73, [setting])[0]
+        for own, setting in zip(counts, settings)
+    ]
+    assert fit_together(values, target, counts, 0.73, settings) == alone
+
+
+def test_a_planted_half_inch_rule_is_learned_to_the_hundredth():
+    values = np.random.default_rng(2).normal(size=(600, 5))
+    values[:, 0] = np.append(np.zeros(450), np.arange(1, 151) / 100)
+    model = ensemble(fit(values, (values[:, 0] < 0.5).astype(int), Setting()))
+    dry, wet = model.margins(as_rows(np.array([[0.49, 0, 0, 0, 0], [0.5, 0, 0, 0, 0]])))
+    assert dry > 1 and wet < -1
 
 
 def test_fitted_trees_respect_their_setting(sample):
     values, target = sample
-    nodes = fit(quantile_cuts(values, 32), values, 1.0 * target, 1.0 - target, Setting(30, 2, 8))
+    nodes = fit(values, target, Setting(30, 2, 8))
     by_id = {(node["tree"], node["node"]): node for node in nodes}
     assert {node["tree"] for node in nodes} == set(range(30))
     assert ensemble(nodes).depth == 2
@@ -103,7 +126,7 @@ def test_fitted_trees_respect_their_setting(sample):
 def test_rows_that_offer_no_cut_give_a_model_of_leaves(target):
     values, target = np.ones((4, 5)), np.array(target, float)
     unpenalised = Setting(50, 3, 0, 1.0, 0, 0)
-    model = ensemble(fit(Cuts.of(5 * [[]]), values, target, 1 - target, unpenalised))
+    model = ensemble(fit(values, target, unpenalised))
     assert model.depth == 0
     assert 1 / (1 + np.exp(-model.margins(as_rows(values)))) == pytest.approx(4 * [target.mean()], abs=1e-4)
 
@@ -111,16 +134,15 @@ def test_rows_that_offer_no_cut_give_a_model_of_leaves(target):
 @pytest.mark.parametrize("least_weights", [(2, 9, 16), (22, 30, 38), (45, 49)])
 def test_the_short_cuts_of_the_search_give_the_losses_of_separate_fits(sample, least_weights):
     values, target = sample
-    cuts, fold = quantile_cuts(values, 16), np.arange(400) % 5
-    candidates = [Setting(trees, depth, least) for trees in (4, 9) for depth in (2, 4) for least in least_weights]
+    values, fold = values + np.random.default_rng(4).random((400, 5)).round(2) * [0.1, 0, 0, 0, 0], np.arange(400) % 5
+    candidates = [Setting(trees, depth, least) for trees in (4, 50) for depth in (2, 4) for least in least_weights]
 
     def held_out_loss(setting, held_out):
-        kept = target[~held_out]
-        model = ensemble(fit(cuts, values[~held_out], 0.73 * kept, 1.0 - kept, setting))
+        model = ensemble(fit(values[~held_out], target[~held_out], setting, 0.73))
         return mean_loss(target[held_out], 1 / (1 + np.exp(-model.margins(as_rows(values[held_out])))))
 
     expected = [np.mean([held_out_loss(setting, fold == number) for number in range(5)]) for setting in candidates]
-    assert held_out_losses(cuts.below(values), target, fold, 0.73, candidates) == pytest.approx(expected, abs=1e-4)
+    assert held_out_losses(values, target, fold, 0.73, candidates) == pytest.approx(expected, abs=1e-11)
 
 
 def test_candidates_are_distinct_repeatable_and_cover_the_space():
@@ -144,7 +166,7 @@ def test_a_hand_worked_model():
 
 def test_attributions_are_the_mean_gain_over_all_orders_of_the_features(sample):
     values, target = sample
-    nodes = fit(quantile_cuts(values, 32), values, 1.0 * target, 1.0 - target, Setting(3, 6, 1, 0.5, 1, 0))
+    nodes = fit(values, target, Setting(3, 6, 1, 0.5, 1, 0))
     by_id = {(node["tree"], node["node"]): node for node in nodes}
 
     def expect(row, known, tree, number=0):
@@ -167,3 +189,10 @@ def test_attributions_are_the_mean_gain_over_all_orders_of_the_features(sample):
     found = np.array(model.attributions(as_rows(rows)))
     np.testing.assert_allclose(found, [[shapley(row, feature) for row in rows] for feature in range(5)], atol=1e-12)
     np.testing.assert_allclose(model.expected_margin() + found.sum(axis=0), model.margins(as_rows(rows)), atol=1e-12)
+
+
+def test_a_model_of_forty_features_is_explained():
+    values = np.random.default_rng(9).normal(size=(300, 40)).round(1)
+    names, nodes = [f"x{number}" for number in range(40)], fit(values, values.sum(axis=1) > 0, Setting(20, 4, 2))
+    model, rows = Ensemble(names, 0.0, pa.array(nodes, NODE)), pa.table(dict(zip(names, values.T)))
+    np.testing.assert_allclose(model.expected_margin() + sum(model.attributions(rows)), model.margins(rows), atol=1e-12)

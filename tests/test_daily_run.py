@@ -7,16 +7,18 @@ import pytest
 
 from mudcast.__main__ import main
 from mudcast.defaults import FEATURES, RUN_TS
-from mudcast.plans import daily, predictions, stored_models
+from mudcast.operators.board import current_board
+from mudcast.plans import daily, features, predictions, stored_models
 from mudcast.plans.daily_sql import DAILY_RUN, PREDICT_AND_LOG, PREPARE_DATA
 from mudcast.plans.stages import DailyRun
 from mudcast.plans.status_sql import STATUS_INGEST
 from mudcast.plans.stored_models_sql import SCORE_FORECASTS
+from mudcast.sources.board_export import BoardExport
 from mudcast.sources.csv_files import read_header
 from mudcast.sources.inputs import read_input
 from mudcast.sources.store import Store
 from tests.comparison import assert_same_rows, run_sql
-from tests.helpers import bag, column, deliver, stopped_before_marking
+from tests.helpers import bag, column, day, deliver, leaf_node, stopped_before_marking, unreadable
 
 RAW_INPUTS = ("status_updates", "station_days", "forecast_replies", "summary_replies")
 
@@ -121,3 +123,49 @@ def test_the_command_line_runs_the_stages_one_by_one(spark, awkward_dir, out_dir
         main([command, "--data-dir", awkward_dir, "--out-dir", out_dir, "--run-ts", "2023-04-30T06:30"], spark)
     published = spark.read.parquet(capsys.readouterr().out.splitlines()[-1])
     assert_same_rows(published.drop("row_no", "column_no"), run_sql(DAILY_RUN, awkward_dir))
+
+
+def test_retraining_under_a_logged_stamp_fails_before_it_changes_anything(spark, awkward_dir, out_dir):
+    daily.daily_run(spark, awkward_dir, out_dir=out_dir)
+    written = sorted(Path(out_dir).rglob("*"))
+    with pytest.raises(ValueError, match="already logged"):
+        daily.daily_run_with_retraining(spark, awkward_dir, out_dir=out_dir, candidates=3)
+    assert sorted(Path(out_dir).rglob("*")) == written
+
+
+def test_the_next_board_is_made_from_the_last_one_and_the_new_loads_alone(spark, awkward_dir, out_dir):
+    store, eve = Store(spark, out_dir), datetime(2023, 4, 29, 7)
+    daily.predict_and_log(spark, awkward_dir, out_dir=out_dir, run_ts=eve)
+    with unreadable(list(Path(store.prediction_log.path).glob("load=*/run_date=*"))):
+        daily.predict_and_log(spark, awkward_dir, out_dir=out_dir)
+    assert bag(store.board.read()) == bag(current_board(store.prediction_log.read(), RUN_TS.date()))
+    daily.predict_and_log(spark, awkward_dir, out_dir=out_dir, run_ts=eve)
+    assert bag(store.board.read()) == bag(current_board(store.prediction_log.read(), eve.date()))
+
+
+def test_the_zone_decides_the_days_and_hidden_trails_stay_off_the_map(spark, tmp_path):
+    late_evening = '{"daily": [{"dt": 1682906400, "temp": {"max": 60}, "wind_speed": 1, "pop": 0}]}'
+    replies = [(number, trail, 0.0, 0.0, RUN_TS.date(), RUN_TS, late_evening) for number, trail in enumerate("AB")]
+    models = [(trail, ["prcp"], 0.0, [leaf_node(0, 0, 0.0, 1.0)]) for trail in "AB"]
+    data_dir = deliver(tmp_path, **dict.fromkeys(RAW_INPUTS, ()) | {"forecast_replies": replies}, trail_models=models)
+    for zone, hidden, shown in [("America/New_York", "A", ("B", day(120))), ("UTC", "B", ("A", day(121)))]:
+        cells = daily.daily_run(spark, data_dir, zone=zone, hidden_trails=[hidden])
+        assert list(bag(cells.select("trail", "day", "label"))) == [(*shown, "50%")]
+
+
+def test_the_command_line_takes_features_a_station_name_and_boards_to_export(spark, awkward_dir, out_dir):
+    lists, exported = [["awnd", "prcp_2d"], ["pc1_5d", "prcp"]], ["ridge", "Quillfern Hollow"]
+    options = ["--retrain", "--candidates", "2", "--station-name", "TWIN", "--regional-boards", "--export", *exported]
+    options += ["--features", *lists[0], "--features", *lists[1]]
+    main(["daily", "--data-dir", awkward_dir, "--out-dir", out_dir, "--run-ts", "2023-04-30T06:30", *options], spark)
+
+    store = Store(spark, out_dir)
+    by_name = features.select_station_and_label(spark, awkward_dir, station_name="TWIN")
+    assert set(column(by_name, "station")) == {"WX1", "WX2"}
+    assert bag(store.training.read()) == bag(by_name.select(store.training.read().columns))
+    models = store.models.read().join(store.table("reports/chosen_features").read(), "trail").collect()
+    assert models and all(model.features == model.feature_set.split() in lists for model in models)
+    assert "unusable_model" not in column(store.csv("reports/skipped_trails").read(), "reason")
+    board = store.board.read().select("day", "trail", "percent").dropna()
+    assert bag(BoardExport(spark, store.path("published/board")).read()) == bag(board.where(board.trail.isin(exported)))
+    assert bag(store.regional_boards.read().select(board.columns).dropna()) == bag(board)

@@ -7,7 +7,8 @@ import pytest
 
 from mudcast import runtime
 from mudcast.defaults import RUN_DATE
-from mudcast.plans import features, predictions, stored_models
+from mudcast.operators.status import daily_status
+from mudcast.plans import features, predictions, status, stored_models
 
 
 @pytest.fixture
@@ -27,17 +28,22 @@ def steps(text, name):
     return len(re.findall(rf"^\(\d+\) {name}$", text, re.MULTILINE))
 
 
-def test_training_rows_push_filters_down_and_reduce_hot_trails_before_the_shuffle(spark, sample_dir, plan):
+def test_daily_statuses_push_filters_down_and_reduce_hot_trails_before_the_shuffle(spark, sample_dir, plan):
+    text = plan(daily_status(status.read_valid_updates(spark, sample_dir)))
+    assert "In(status" in text and "note" not in text
+    assert "row_number(), 1, Partial" in text and steps(text, "Window") == 1
+
+
+def test_training_rows_read_the_updates_only_for_the_daily_statuses(spark, sample_dir, plan):
     text = plan(features.labelled_days(spark, sample_dir))
-    assert "EqualTo(station,WX0000000)" in text and "LessThan(obs_date,2023-03-17)" in text and "In(status" in text
-    assert "note" not in text and "tmin" not in text
-    assert "row_number(), 1, Partial" in text
-    assert steps(text, "Window") == 3, "the daily winner, the next post, and all weather windows together"
+    assert "status_updates" not in text and "status_updates" not in plan(status.status_panel(spark, sample_dir))
+    assert "EqualTo(station,WX0000000)" in text and "LessThan(obs_date,2023-03-17)" in text and "tmin" not in text
+    assert steps(text, "Window") == 2, "the next post, and all weather windows together"
 
 
-def test_only_the_calendar_is_broadcast_when_every_trail_has_its_own_station(spark, sample_dir, plan):
+def test_nothing_is_broadcast_when_every_trail_has_its_own_station(spark, sample_dir, plan):
     text = plan(features.labelled_days_at_home(spark, sample_dir))
-    assert steps(text, "BroadcastExchange") == 1
+    assert "Broadcast" not in text
     assert "Cartesian" not in text and "NestedLoop" not in text
 
 

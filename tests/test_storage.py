@@ -1,5 +1,6 @@
 """Stored tables: nothing is lost on the way back, counted twice, or visible before it is finished."""
 
+import csv
 from collections import Counter
 from datetime import datetime
 from pathlib import Path
@@ -12,15 +13,13 @@ from mudcast.plans.features_sql import SCORING_BACKFILL
 from mudcast.plans.stations import merge_downloads, station_csv_ingest, stored_readings
 from mudcast.plans.stations_sql import STATION_UPSERT
 from mudcast.plans.status import status_ingest
-from mudcast.sources import files
 from mudcast.sources.board_export import BoardExport
 from mudcast.sources.csv_files import read_csv
 from mudcast.sources.downloads import DownloadFolder
 from mudcast.sources.inputs import import_csv, read_input
 from mudcast.sources.store import Store
-from mudcast.sources.tables import KeyedTable
 from tests.comparison import assert_same_rows, run_sql
-from tests.helpers import bag, column, day, stopped_before_marking
+from tests.helpers import bag, column, day, deliver, stopped_before_marking, unreadable
 
 NAMES = ["", " padded ", 'a "quote"', "a,b", "two\nlines", "two\r\nlines", "back\\", "#1", "é😀", "null"]
 NAMES += ["A", "a", "a.`b"]
@@ -101,6 +100,17 @@ def test_the_exported_board_reads_back_from_storage_alone(spark, store, trails):
     assert bag(BoardExport(spark, sheet.path).read()) == Counter(cells)
 
 
+def test_regional_boards_are_plain_csv_with_a_sorted_column_per_trail(spark, store):
+    cells = [("A/b=%", name, day(1 + at % 2), at / 3) for at, name in enumerate(NAMES)] + [("", "alone", day(5), None)]
+    rows = spark.createDataFrame(cells, "station string, trail string, day date, percent double")
+    boards = store.regional_boards.replace(rows)
+    sheets = sorted((list(csv.reader(file.open(newline=""))) for file in Path(boards.path).rglob("board.csv")), key=len)
+    assert sheets[0] == [["Date", "alone"], ["2023-01-05", ""]]
+    assert sheets[1][0] == ["Date", *sorted(NAMES)] and sheets[1][1][:2] == ["2023-01-01", "0.0"]
+    read = boards.read().drop("row_no", "column_no")
+    assert bag(read) >= Counter(cells) and read.count() == 2 * len(NAMES) + 1
+
+
 def test_rebuilding_one_date_leaves_the_others_untouched(spark, store):
     table = store.dated("features", "value string, run_date date")
     table.replace_dates(spark.createDataFrame([("old", day(1)), ("old", day(2)), ("older", day(2))], table.schema))
@@ -130,15 +140,22 @@ def test_a_snapshot_is_built_once_and_only_if_whole_and_not_empty(spark, store):
     assert column(table.snapshot(never_computed, [day(1)]), "value") == ["early"]
 
 
-def test_upserts_replace_by_key_and_are_compacted(spark, store):
-    table, expected = KeyedTable(spark, store.path("keyed"), ["key"], "value int, key int", max_loads=3), {}
-    for number in range(7):
-        changes = {number: number, number // 2: None if number % 3 else -number}
-        table.upsert(spark.createDataFrame(list(changes.items()), "key int, value int"), f"change {number}")
-        expected |= changes
-        assert bag(table.read().select("key", "value")) == Counter(expected.items())
-        assert len(table.folders()) <= 3
-    assert not table.upsert(spark.createDataFrame([(9, 0)], table.schema), "change 0")
+def test_an_upsert_reads_and_writes_only_the_partitions_of_its_rows(spark, store):
+    table = store.merged("totals", "key int, value bigint", F.floor(F.col("key") / 10))
+
+    def add(label, *records):
+        rows = spark.createDataFrame(records, table.schema)
+        table.upsert(rows, lambda both: both.groupBy("key").agg(F.sum("value").alias("value")), label)
+
+    add("first", (-1, 1), (1, 1), (1, 1), (11, 1), (12, 1))
+    untouched = table.folders()[:2]
+    with unreadable(untouched):
+        add("second", (11, 5), (21, 7))
+        add("second", (11, 5))
+        add("empty")
+    assert bag(table.read()) == Counter([(-1, 1), (1, 2), (11, 6), (12, 1), (21, 7)])
+    assert table.folders() == [*untouched, *(f"{table.path}/load=000000002/part={part}" for part in (1, 2))]
+    assert [column(rows, "value", "key") for rows in table.rewritten_by("second")] == [[1, 1], [6, 1, 7]]
 
 
 def test_the_prediction_log_keeps_every_row_by_run_date(spark, store, awkward_dir):
@@ -157,19 +174,20 @@ def test_strict_ingest_fails_on_an_unknown_status_and_keeps_the_stored_updates(s
     assert store.table("status_updates").read().count() == valid
 
 
-@pytest.mark.parametrize("mounted", [True, False])
-def test_downloads_are_landed_one_file_each(spark, store, awkward_dir, monkeypatch, mounted):
-    if not mounted:
-        monkeypatch.setattr(files, "mounted_path", lambda *_: None)
-    downloads = read_input(spark, awkward_dir, "station_files")
-    landed = DownloadFolder(spark, store.path("downloads")).replace(downloads).read()
+def test_downloads_are_landed_one_file_each_and_only_once(spark, store, awkward_dir):
+    downloads, folder = read_input(spark, awkward_dir, "station_files"), DownloadFolder(spark, store.path("downloads"))
+    landed = folder.land(downloads.where("file_id < 4")).land(downloads).land(downloads).read()
+    assert len(folder.loads()) == 2
     assert len(landed.inputFiles()) == downloads.count()
     bodies = [{row.file_id: row.body.rstrip("\n") for row in rows.collect()} for rows in (landed, downloads)]
     assert bodies[0] == bodies[1]
 
 
-def test_every_data_line_is_accepted_or_quarantined(spark, store, awkward_dir):
-    accepted = station_csv_ingest(spark, awkward_dir, out_dir=store.root)
+def test_every_data_line_is_accepted_or_quarantined_once(spark, store, awkward_dir, tmp_path):
+    downloads = read_input(spark, awkward_dir, "station_files").toArrow()
+    with stopped_before_marking("downloaded_readings"):
+        station_csv_ingest(spark, deliver(tmp_path, station_files=downloads[:4]), out_dir=store.root)
+    accepted = station_csv_ingest(spark, deliver(tmp_path, station_files=downloads[4:]), out_dir=store.root)
     reasons = Counter(column(store.quarantine("station_files").read(), "reason"))
     assert accepted.count() == 7
     assert reasons == {"field_count": 3, "no_station": 2, "bad_date": 2, "bad_number": 4}

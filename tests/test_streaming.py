@@ -1,19 +1,23 @@
 """Every stream must end like its batch query, whatever the order, batching and restarts."""
 
 from datetime import datetime
+from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from mudcast.functions.dates import month_of
+from mudcast.plans.features import scoring_backfill
 from mudcast.plans.features_sql import SCORING_BACKFILL, TRAINING_TABLE
 from mudcast.plans.predictions_sql import COMING_PREDICTIONS
 from mudcast.plans.status_sql import DAILY_STATUS, STATUS_INGEST
+from mudcast.plans.weather_sql import JUDGED_REPLIES
 from mudcast.sources.inputs import read_input
 from mudcast.sources.store import Store
 from mudcast.streaming import predictions, results_sql, status, weather
 from tests.comparison import assert_same_rows, run_sql
-from tests.helpers import column, day, deliver, stopped_before_marking
+from tests.helpers import bag, column, day, deliver, stopped_before_marking, unreadable
 
 REPLIES = ["forecast_replies", "summary_replies"]
 
@@ -26,21 +30,21 @@ STREAMS = {
     weather.stream_reply_health: (results_sql.REPLY_HEALTH, REPLIES, "hourly_counts"),
     predictions.stream_latest_predictions: (COMING_PREDICTIONS, ["prediction_log"], "current"),
     predictions.stream_live_log_loss: (results_sql.LIVE_LOG_LOSS, ["prediction_log", "status_updates"], "grades"),
+    predictions.stream_scoring: (results_sql.SCORED_RUNS, REPLIES, "prediction_log"),
 }
 
 
-@pytest.mark.parametrize("job", [*STREAMS, predictions.stream_scoring], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
 def test_one_batch_matches_the_batch_query(spark, sample_dir, job):
-    sql = STREAMS[job][0] if job in STREAMS else results_sql.SCORED_RUNS
-    assert_same_rows(job(spark, sample_dir), run_sql(sql, sample_dir))
+    assert_same_rows(job(spark, sample_dir), run_sql(STREAMS[job][0], sample_dir))
 
 
 @pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
 def test_shuffled_repeated_and_interrupted_deliveries_change_nothing(spark, awkward_dir, tmp_path, out_dir, job):
     sql, streamed, last_table = STREAMS[job]
     data_dir = str(tmp_path / "inputs")
-    if "station_days" not in streamed:
-        deliver(data_dir, station_days=pq.read_table(f"{awkward_dir}/station_days.parquet"))
+    for name in {"station_days", "trail_models"} - set(streamed):
+        deliver(data_dir, **{name: pq.read_table(f"{awkward_dir}/{name}.parquet")})
 
     def deliver_third(number):
         for name in streamed:
@@ -65,17 +69,17 @@ def test_invalid_updates_are_quarantined_once(spark, awkward_dir, out_dir):
     assert_same_rows(quarantined.select("update_id", "verdict"), expected)
 
 
-def test_a_late_update_rewrites_only_the_days_that_it_changes(spark, tmp_path, out_dir):
+def test_a_late_update_relabels_only_the_days_that_it_changes(spark, tmp_path, out_dir):
     readings = [("WX0000000", "MAIN", day(number), 1.0, 0.3, 0.0, None, 1.0 * number, None) for number in range(1, 41)]
     data_dir = deliver(tmp_path / "inputs", station_days=readings)
-    table = Store(spark, f"{out_dir}/streams/training_table").table("training_table")
+    table = Store(spark, f"{out_dir}/streams/training_table").merged("training_table", None, month_of("day"))
 
     def rows_written_for(*posts):
         updates = [(10 * number + len(trail), str(day(number)), trail, name, None) for trail, number, name in posts]
         deliver(data_dir, status_updates=updates)
         current = status.stream_training_table(spark, data_dir, out_dir=out_dir)
         assert_same_rows(current, run_sql(TRAINING_TABLE, data_dir))
-        return table.read_load(table.loads()[-1].label).count()
+        return table.read().where(f"version = {len(table.loads()) - 1}").count()
 
     assert rows_written_for(("A", 10, "open"), ("A", 20, "open"), ("BB", 10, "open"), ("BB", 30, "closed")) == 42
     assert rows_written_for(("A", 17, "closed")) == 3
@@ -84,6 +88,35 @@ def test_a_late_update_rewrites_only_the_days_that_it_changes(spark, tmp_path, o
     assert rows_written_for(("BB", 8, "closed")) == 2 + 4 + 4
 
 
+def test_a_new_day_of_updates_touches_no_earlier_month(spark, tmp_path, out_dir):
+    readings = [("WX0000000", "MAIN", day(number), 1.0, 0.1, 0.0, None, 50.0, None) for number in range(1, 71)]
+    posts = [(number, str(day(number)), trail, "closed", None) for number, trail in [(5, "A"), (40, "B"), (62, "B")]]
+    data_dir = deliver(tmp_path / "inputs", station_days=readings, status_updates=posts)
+    jobs = status.stream_daily_status, status.stream_training_table
+    for job in jobs:
+        job(spark, data_dir, out_dir=out_dir)
+    earlier_months = sorted(Path(out_dir).rglob("part=20230[12]"))
+    deliver(data_dir, status_updates=[(63, str(day(63)), "B", "open", None)])
+    with unreadable(earlier_months):
+        results = [job(spark, data_dir, out_dir=out_dir) for job in jobs]
+    assert sorted(Path(out_dir).rglob("part=20230[12]")) == earlier_months
+    assert not list(Path(out_dir).rglob("state")), "the streams keep no state"
+    for job, result in zip(jobs, results):
+        assert_same_rows(result, run_sql(STREAMS[job][0], data_dir))
+
+
+def test_unusable_replies_are_quarantined_once(spark, awkward_dir, out_dir):
+    for _ in range(2):
+        weather.stream_weather_merge(spark, awkward_dir, out_dir=out_dir)
+    quarantined = Store(spark, f"{out_dir}/streams/weather_merge").quarantine("replies").read()
+    delivered = "SELECT 'forecast' AS kind, reply_id FROM forecast_replies UNION ALL SELECT 'observed', reply_id"
+    expected = f"""
+    SELECT kind, reply_id FROM ({delivered} FROM summary_replies) JOIN ({JUDGED_REPLIES}) USING (kind, reply_id)
+    WHERE failed
+    """
+    assert_same_rows(quarantined.select("kind", "reply_id"), run_sql(expected, awkward_dir))
+
+
 def test_a_late_reading_raises_and_withdraws_alerts_of_later_days(spark, tmp_path, out_dir):
     def alerts_after(*readings):
         rows = [("WX1", "ONE", day(number), None, rain, 0.0, None, None, None) for number, rain in readings]
@@ -118,3 +151,25 @@ def test_scoring_the_stored_runs_again_adds_nothing(spark, awkward_dir, out_dir)
     for _ in range(2):
         log = predictions.stream_scoring(spark, awkward_dir, out_dir=out_dir, files_per_batch=2)
     assert_same_rows(log, run_sql(results_sql.SCORED_RUNS, awkward_dir))
+
+
+@pytest.mark.parametrize("files_per_batch", [None, 4])
+def test_scoring_ignores_unfinished_loads_and_follows_rebuilt_runs(
+    spark, awkward_dir, tmp_path, out_dir, files_per_batch
+):
+    tables = {name: pq.read_table(f"{awkward_dir}/{name}.parquet") for name in REPLIES}
+    data_dir = deliver(tmp_path / "inputs", trail_models=pq.read_table(f"{awkward_dir}/trail_models.parquet"))
+
+    def run():
+        return predictions.stream_scoring(spark, data_dir, out_dir=out_dir, files_per_batch=files_per_batch)
+
+    deliver(data_dir, **{name: table[::2] for name, table in tables.items()})
+    with stopped_before_marking("scoring_history"):
+        run()
+    deliver(data_dir, **{name: table[1::2] for name, table in tables.items()})
+    fresh = run()
+    assert_same_rows(fresh, run_sql(results_sql.SCORED_RUNS, awkward_dir))
+    scoring_backfill(spark, data_dir, out_dir=out_dir, zone="Asia/Tokyo")
+    assert bag(run()) != bag(fresh)
+    scoring_backfill(spark, data_dir, out_dir=out_dir)
+    assert bag(run()) == bag(fresh)

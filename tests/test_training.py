@@ -1,18 +1,19 @@
 """The jobs that fit models: held-out accuracy, no leaks, and the same result in every run."""
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from mudcast.defaults import FEATURES
+from mudcast.defaults import FEATURES, RUN_DATE
 from mudcast.models import pooled, tuning
-from mudcast.models.boosting import Setting, fit_nodes
+from mudcast.models.boosting import Setting
 from mudcast.models.fitting import TrainingSet, fit_models
 from mudcast.models.scoring import score
-from mudcast.operators.sampling import with_split
+from mudcast.operators.components import with_components
+from mudcast.operators.sampling import in_train, with_folds, with_split
 from mudcast.plans import daily, stored_models_sql, training
 from mudcast.plans.datasets_sql import SPLIT_DAYS
+from mudcast.plans.features import coming_days
 from mudcast.plans.features_sql import SCORING_TABLE, TRAINING_TABLE
 from mudcast.plans.stages import DailyRun
 from mudcast.schemas import SETTING_TYPE
@@ -52,7 +53,20 @@ def test_fits_and_searches_ignore_row_order_and_partitioning(planted):
     one, other = TrainingSet.of(planted), TrainingSet.of(shuffled)
     assert fit_models(one).orderBy("trail").collect() == fit_models(other).orderBy("trail").collect()
     assert bag(tuning.cross_validate(one, candidates)) == bag(tuning.cross_validate(other, candidates))
-    assert pooled.fit_pooled(planted).collect() == pooled.fit_pooled(shuffled).collect()
+    first, second = (pooled.score_pooled(planted, pooled.fit_pooled(rows, Setting(5))) for rows in (planted, shuffled))
+    assert column(first, "chance", "trail", "day") == pytest.approx(column(second, "chance", "trail", "day"), abs=1e-12)
+
+
+def test_the_search_loss_is_that_of_five_separate_fits(planted):
+    days, setting = with_split(planted), tuning.draw_candidates(1)[0]._replace(min_child_weight=10)
+    whole, folded = TrainingSet.of(days, in_train()), with_folds(days.where(in_train())).cache()
+    losses = []
+    for fold in range(5):
+        models = fit_models(TrainingSet.of(folded, F.col("fold") != fold)._replace(weight=whole.weight), setting)
+        scored = score(folded.where(F.col("fold") == fold), models).toPandas()
+        losses.append([mean_loss(rows.target, rows.chance) for _, rows in scored.groupby("trail")])
+    found = column(tuning.cross_validate(whole, [setting]), "cv_log_loss", "trail")
+    assert found == pytest.approx(np.mean(losses, axis=0), abs=1e-9)
 
 
 def test_trails_that_share_a_task_keep_their_own_rows_and_settings(spark, planted):
@@ -133,14 +147,23 @@ def test_the_reloaded_models_reproduce_the_report(spark, sample_dir, out_dir, tm
     assert store.table("reports/attributions").read().count() == len(FEATURES) * train_rows
 
 
-def test_pooling_into_cells_gives_the_model_that_the_rows_give(planted):
-    setting = Setting(trees=5, learning_rate=0.5)
-    rows, (model,) = planted.toPandas(), pooled.fit_pooled(planted, setting).collect()
-    cuts = TrainingSet.of(planted, bins=pooled.bins_per_feature(len(FEATURES))).cuts(FEATURES)
-    target = rows.target.to_numpy()
-    weights = np.array([[1 - target], [target * (1 - target).sum() / target.sum()]])
-    (expected,) = fit_nodes(cuts, cuts.below(rows[list(FEATURES)].to_numpy()), weights, [setting]).to_pylist()
-    pd.testing.assert_frame_equal(pd.DataFrame([node.asDict() for node in model.nodes]), pd.DataFrame(expected))
+def test_the_pooled_model_learns_a_half_inch_rule_and_scores_alike_when_reloaded(spark, planted, out_dir):
+    rows = planted.withColumn("target", (F.col("prcp") < 0.5).cast("int"))
+    model, folder = pooled.fit_pooled(rows, Setting(trees=5)), Store(spark, out_dir).pooled_model
+    scored = pooled.score_pooled(rows, model)
+    assert scored.where("(chance > 0.5) <> (target = 1)").isEmpty()
+    folder.save(model)
+    assert bag(pooled.score_pooled(rows, folder.load())) == bag(scored)
+
+
+def test_the_pooled_model_weighs_the_classes_evenly(spark):
+    cells = {(0.0, 1): 8, (0.0, 0): 1, (1.0, 1): 2, (1.0, 0): 1}
+    records = [cell for cell, count in cells.items() for _ in range(count)]
+    rows = spark.createDataFrame(records, "prcp double, target int")
+    chances = column(pooled.score_pooled(rows, pooled.fit_pooled(rows, Setting(trees=1), ["prcp"])), "chance", "prcp")
+    # Open days weigh a fifth, and the first tree gives each side twice its mean of the labels 1 and -1.
+    margins = 2 * np.array([(1.6 - 1) / (1.6 + 1), (0.4 - 1) / (0.4 + 1)])
+    assert [chances[0], chances[-1]] == pytest.approx(1 / (1 + np.exp(-margins)))
 
 
 def test_the_pooled_model_is_accurate_and_blind_to_the_trail(spark, sample_dir):
@@ -152,13 +175,18 @@ def test_the_pooled_model_is_accurate_and_blind_to_the_trail(spark, sample_dir):
     assert scored.merge(homes.to_pandas()).groupby(["station", "day"]).chance.nunique().max() == 1
 
 
-def test_the_pooled_model_scores_exactly_the_trails_without_their_own(spark, awkward_dir):
-    scored = training.score_with_fallback(spark, awkward_dir)
+def test_the_pooled_model_scores_exactly_the_trails_without_their_own(spark, awkward_dir, out_dir):
+    dry_is_open = spark.createDataFrame([(0.0, 1), (1.0, 0)], "prcp double, target int")
+    Store(spark, out_dir).pooled_model.save(pooled.fit_pooled(dry_is_open, Setting(trees=1), ["prcp"]))
+    scored = training.score_with_fallback(spark, awkward_dir, out_dir=out_dir)
     assert_same_rows(scored.select("trail", "day"), run_sql(f"SELECT trail, day FROM ({SCORING_TABLE})", awkward_dir))
     own = scored.where("model = 'own'").drop("model")
     assert_same_rows(own, run_sql(stored_models_sql.SCORE_FORECASTS, awkward_dir))
-    fallen_back = scored.where("model = 'pooled' AND chance > 0 AND chance < 1")
-    assert set(column(fallen_back, "trail")) == {"ridge", "RIDGE", "￮ Loop"}
+    expected = f"""
+    SELECT trail, day, 1 / (1 + exp(CASE WHEN prcp <= 0.5 THEN -2 ELSE 2 END)) AS chance
+    FROM ({SCORING_TABLE}) WHERE trail IN ('ridge', 'RIDGE', '￮ Loop')
+    """
+    assert_same_rows(scored.where("model = 'pooled'").drop("model", "band"), run_sql(expected, awkward_dir))
 
 
 @pytest.mark.parametrize(("inputs", "least_auc"), [("sample_dir", 0.72), ("awkward_dir", 0.5)])
@@ -184,3 +212,39 @@ def test_feature_sets_are_compared_on_the_same_rows(spark, sample_dir):
     validation = training.fit_trail_models(spark, sample_dir).where("split = 'validation'").toPandas()
     current = {trail: mean_loss(days.target, days.chance) for trail, days in validation.groupby("trail")}
     assert losses.current.to_dict() == pytest.approx(current)
+
+
+def test_each_trail_predicts_with_the_stored_model_of_its_best_features(spark, sample_dir, out_dir):
+    logged, store = training.select_features_and_predict(spark, sample_dir, out_dir=out_dir), Store(spark, out_dir)
+    best = training.feature_set_comparison(spark, sample_dir).where("best").join(logged, "trail", "left_semi")
+    choice = ["trail", "feature_set", "log_loss"]
+    assert bag(logged.select(choice).distinct()) == bag(best.select(choice))
+    for model in store.models.read().join(best, "trail").collect():
+        assert tuple(model.features) == training.FEATURE_SETS[model.feature_set]
+    rows = with_components(coming_days(spark, sample_dir, [RUN_DATE]), store.loadings.read().collect())
+    again = score(rows, store.models.read(), training.all_features(training.FEATURE_SETS)).cache()
+    assert_same_rows(logged.select("trail", "day", "chance"), again.select("trail", "day", "chance").toArrow())
+    assert again.corr("chance", "prcp_3d") < -0.3
+    assert bag(training.select_features_and_predict(spark, sample_dir, out_dir=out_dir)) == bag(logged)
+    assert len(store.models.loads()) == len(store.prediction_log.loads()) == 1
+
+
+def test_only_better_or_needed_models_are_promoted(spark, awkward_dir, out_dir):
+    report = training.model_promotion(spark, awkward_dir, out_dir=out_dir, setting=Setting(min_child_weight=1)).cache()
+    expected = run_sql(f"SELECT trail, log_loss AS loss FROM ({stored_models_sql.VALIDATION_LOG_LOSS})", awkward_dir)
+    assert_same_rows(report.selectExpr("trail", "stored_loss AS loss").dropna(), expected)
+    old = {model.trail: model for model in read_input(spark, awkward_dir, "trail_models").collect()}
+    now = Store(spark, out_dir).models.read().join(report, "trail").collect()
+    assert len(now) == report.count() and {row.promoted for row in now} == {True, False}
+    for row in now:
+        usable = row.has_stored and set(old[row.trail].features) <= set(FEATURES)
+        assert row.promoted == (row.has_new and (not usable or row.stored_loss > row.new_loss))
+        assert row.final_loss == pytest.approx(row.new_loss if row.promoted else row.stored_loss)
+        assert row.setting is not None if row.promoted else row.nodes == old[row.trail].nodes
+
+
+def test_a_model_without_test_rows_is_reported(spark, planted):
+    store = Store(spark)
+    store.training.replace(with_split(planted).where("trail <> 'Clay' OR split <> 'test'").drop("split"))
+    DailyRun(store, "no inputs", candidates=1).train()
+    assert column(store.csv("reports/models_without_test_rows").read(), "trail") == ["Clay"]
