@@ -1,8 +1,7 @@
 """Write web pages to WARC archives, read archives, and assemble their records into captures."""
 
-import gzip
+import hashlib
 import re
-import uuid
 from collections.abc import Iterator
 from datetime import datetime, timezone
 
@@ -11,18 +10,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mudcast.llm.frames import BATCH_BYTES, Columns, arrow_schema, map_tasks, quoted, small_batches, stored
-from mudcast.llm.warc_format import RECORD, digest, gzip_record, parse_records, safe_uri
+from mudcast.llm.warc_format import RECORD, digest, gzip_member, gzip_record, parse_records, safe_uri
 from mudcast.sources import files
 
 # The profile by which the standard marks a revisit with an identical payload.
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HOST_AND_PATH = re.compile(r"(?:[^:/?#]+:)?(?://(?:[^/?#@]*@)?([^/?#]*))?([^#]*)")
 CAPTURE_TYPES = ("response", "revisit", "resource")
-LINK_HOPS = 2
 
 
 def _record_id(*parts: object) -> str:
-    return f"<{uuid.uuid5(uuid.NAMESPACE_URL, repr(parts)).urn}>"
+    """A UUID of version 8 that follows from ``parts``, so that a task that runs again writes the same ids."""
+    name = hashlib.sha1(repr(parts).encode()).hexdigest()
+    return f"<urn:uuid:{name[:8]}-{name[8:12]}-8{name[12:15]}-8{name[15:18]}-{name[18:30]}>"
 
 
 def _transaction(page: dict, archive: str, date: str) -> bytes:
@@ -78,7 +78,7 @@ def write_pages(pages: DataFrame, folder: str, captured_at: datetime | None = No
         # The text writer ends each row with a separator. A gzip member of under 16 MiB ends with a zero
         # byte, so the separator supplies that byte; a larger member is followed by an empty one.
         members = _transaction(page, folder, date)
-        return (members + gzip.compress(b"", mtime=0) if members[-1] else members)[:-1]
+        return (members + gzip_member(b"") if members[-1] else members)[:-1]
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         return ({"value": [line(page) for page in batch.to_pylist()]} for batch in small_batches(batches, "payload"))
@@ -119,15 +119,21 @@ def _companions(records: DataFrame, is_capture: Column) -> DataFrame:
     Either record may name the other, or they may be linked through one more record that is no capture. A
     record with several captures belongs to the nearest one, and then to that with the least id.
     """
-    named = records.select("id", F.explode("concurrent_to").alias("other"))
-    links = named.union(named.select("other", "id"))
-    reached = records.where(is_capture).select("id", F.lit(0).alias("hops"), F.col("id").alias("capture_id"))
-    for hops in range(1, LINK_HOPS + 1):
-        frontier = reached.where(F.col("hops") == hops - 1).join(links, "id")
-        onward = frontier.select(F.col("other").alias("id"), F.lit(hops).alias("hops"), "capture_id")
-        nearest = F.min(F.struct("hops", "capture_id")).alias("nearest")
-        reached = reached.union(onward).groupBy("id").agg(nearest).select("id", "nearest.*")
-    return reached.where("hops > 0").drop("hops")
+    named = records.select(F.struct("id", is_capture.alias("captures")).alias("one"), F.explode("concurrent_to"))
+    ends = named.join(records.select(F.col("id").alias("col"), is_capture.alias("captures")), "col")
+    one, other = F.col("one"), F.struct(F.col("col").alias("id"), "captures")
+    both_ways = F.inline(F.array(*(F.struct(a.alias("near"), b.alias("far")) for a, b in [(one, other), (other, one)])))
+    links = stored(ends.select(both_ways).where(~F.col("near.captures")).select("near.id", "far"))
+    direct = links.where("far.captures").select("id", F.lit(1).alias("hops"), F.col("far.id").alias("capture_id"))
+
+    def nearest(pairs: DataFrame) -> DataFrame:
+        return pairs.groupBy("id").agg(F.min(F.struct("hops", "capture_id"))["capture_id"].alias("capture_id"))
+
+    onward = links.where(~F.col("far.captures")).select("id", F.col("far.id").alias("via"))
+    if onward.isEmpty():
+        return nearest(direct)
+    indirect = onward.join(nearest(direct).toDF("via", "capture_id"), "via").select("id", F.lit(2), "capture_id")
+    return nearest(direct.union(indirect))
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:

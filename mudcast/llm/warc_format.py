@@ -1,7 +1,6 @@
 """The bytes of single WARC records (ISO 28500), as tasks write and read them."""
 
 import base64
-import gzip
 import hashlib
 import io
 import re
@@ -17,7 +16,6 @@ RECORD = (
 )
 GZIP_MAGIC = b"\x1f\x8b"
 BLANK_LINE = re.compile(rb"\r?\n\r?\n")
-FOLD = re.compile(r"\r?\n[ \t]+")
 UNSAFE_IN_URI = re.compile(r"[\x00-\x20\x7f]")
 READ_BYTES = 1 << 24
 INFLATE_BYTES = 1 << 13
@@ -33,11 +31,17 @@ def safe_uri(url: str) -> str:
     return UNSAFE_IN_URI.sub(lambda found: quote(found[0]), url)
 
 
+def gzip_member(data: bytes) -> bytes:
+    """``data`` as one gzip member. Most records are tiny, and setting up large tables would be their main cost."""
+    stream = zlib.compressobj(1, wbits=31, memLevel=min(max(len(data).bit_length() - 6, 1), 8))
+    return stream.compress(data) + stream.flush()
+
+
 def gzip_record(headers: dict[str, Any], block: bytes) -> bytes:
     """One record as a gzip member of its own. Headers whose value is None are left out."""
     lines = "".join(f"{name}: {value}\r\n" for name, value in headers.items() if value is not None)
     head = f"WARC/1.1\r\n{lines}Content-Length: {len(block)}\r\n\r\n".encode()
-    return gzip.compress(b"".join((head, block, b"\r\n\r\n")), compresslevel=1, mtime=0)
+    return gzip_member(b"".join((head, block, b"\r\n\r\n")))
 
 
 class _Inflated(io.RawIOBase):
@@ -63,18 +67,18 @@ class _Inflated(io.RawIOBase):
 
 
 def _read_headers(stream: BinaryIO) -> dict[str, str]:
-    """The headers by lower-case name; the values of a repeated one are joined by spaces."""
-    lines = []
-    while (line := stream.readline()) not in (b"\r\n", b"\n"):
+    """The headers by lower-case name; the values of a repeated or folded one are joined by spaces."""
+    headers, name = {}, ""
+    for raw in stream:
+        line = raw.decode(errors="replace").rstrip("\r\n")
         if not line:
-            raise EOFError("the file ends inside a header")
-        lines.append(line)
-    headers = {}
-    for line in FOLD.sub(" ", b"".join(lines).decode(errors="replace")).split("\n")[:-1]:
-        name, _, value = line.partition(":")
-        name, value = name.lower(), value.strip(" \t\r")
-        headers[name] = f"{headers[name]} {value}" if name in headers else value
-    return headers
+            return headers
+        if line[0] not in " \t":
+            name, _, line = line.partition(":")
+            name = name.lower()
+        value = line.strip(" \t")
+        headers[name] = f"{headers[name]} {value}" if headers.get(name) else value
+    raise EOFError("the file ends inside a header")
 
 
 def _read_block(stream: BinaryIO, length: int) -> bytes:
