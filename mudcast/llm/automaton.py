@@ -1,6 +1,7 @@
 """The suffix automaton of one shard of passages, built by a task and frozen into arrays."""
 
 from array import array
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -9,14 +10,26 @@ from mudcast.llm.arrays import positions_in
 from mudcast.llm.words import VERBATIM, Words
 
 
-class SuffixAutomaton:
-    """Accepts every run of words of some passages, and knows the smallest document in which each occurs.
+class SuffixAutomaton(NamedTuple):
+    """Accepts every run of words of some passages, and knows the ``first`` document in which each occurs.
 
-    This is the online construction of Blumer et al. (1985) for several strings. Passages are added by rising
-    document id, so a state's first document is the one that created it or the state that it was split from.
+    ``edges`` are sorted, each a state in the high half of a long and a word of the ``vocabulary`` in the low.
     """
 
-    def __init__(self, passages: pa.Array, docs: np.ndarray):
+    vocabulary: pa.Array
+    edges: np.ndarray
+    targets: np.ndarray
+    link: np.ndarray
+    length: np.ndarray
+    first: np.ndarray
+
+    @classmethod
+    def of(cls, passages: pa.Array, docs: np.ndarray) -> "SuffixAutomaton":
+        """The online construction of Blumer et al. (1985), for several strings.
+
+        Passages are added by rising document id, so a state's first document is the one that created it or the
+        state that it was split from.
+        """
         words = Words(passages, VERBATIM)
         coded = words.strings().dictionary_encode()
         symbols, offsets = coded.indices.to_numpy().tolist(), words.offsets.tolist()
@@ -59,9 +72,8 @@ class SuffixAutomaton:
             targets.extend(own.values())
         edges = np.repeat(np.arange(len(moves)) << 32, list(map(len, moves))) + np.asarray(labels)
         by_edge = np.argsort(edges)
-        self.vocabulary, self.edges, self.targets = coded.dictionary, edges[by_edge], np.asarray(targets)[by_edge]
-        self.link, self.length = np.array(link, np.int32).clip(min=0), np.array(length, np.int32)
-        self.first = docs[first]
+        links, lengths = np.array([link, length], np.int32).clip(min=0)
+        return cls(coded.dictionary, edges[by_edge], np.asarray(targets)[by_edge], links, lengths, docs[first])
 
     def matching_statistics(self, words: Words, docs: np.ndarray) -> np.ndarray:
         """For each word, the longest run ending there that occurs in a smaller document than its passage's.

@@ -13,7 +13,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -86,7 +85,7 @@ def _cut_passages(batch: pa.RecordBatch, length: int, crowd: int) -> Columns:
 
 
 def _build(reference: pa.Table) -> SuffixAutomaton:
-    return SuffixAutomaton(reference["passage"].combine_chunks(), reference["doc"].to_numpy())
+    return SuffixAutomaton.of(reference["passage"].combine_chunks(), reference["doc"].to_numpy())
 
 
 def _long_matches(automaton: SuffixAutomaton, passages: pa.RecordBatch, length: int) -> Columns:
@@ -102,10 +101,10 @@ def _match_by_broadcast(passages: DataFrame, reference: DataFrame, length: int)
     """Build the automata in tasks, broadcast them, and stream the passages where they lie."""
 
     def build(shard: pa.Table) -> pa.Table:
-        return pa.table({"shard": shard["shard"][:1], "automaton": [cloudpickle.dumps(_build(shard))]})
+        return pa.table({"shard": shard["shard"][:1], "automaton": [pickle.dumps(tuple(_build(shard)))]})
 
     built = reference.groupBy("shard").applyInArrow(build, "shard long, automaton binary").collect()
-    automata = share(passages.sparkSession, {shard: pickle.loads(automaton) for shard, automaton in built})
+    automata = share(passages.sparkSession, {shard: SuffixAutomaton(*pickle.loads(arrays)) for shard, arrays in built})
 
     def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:

@@ -56,7 +56,7 @@ def test_matching_statistics_are_the_longest_runs_in_smaller_documents(reference
         return sum(any(prefix[start:] in text for text in earlier) for start in range(len(prefix)))
 
     texts, docs = columns(streamed)
-    found = SuffixAutomaton(*columns(reference)).matching_statistics(Words(texts, VERBATIM), docs)
+    found = SuffixAutomaton.of(*columns(reference)).matching_statistics(Words(texts, VERBATIM), docs)
     assert found.tolist() == [longest(doc, text[: end + 1]) for doc, text in streamed for end in range(len(text))]
 
 
