@@ -24,21 +24,29 @@ def read_downloads(spark: SparkSession, *folders: str) -> DataFrame:
 
 
 class DownloadFolder(Table):
-    """Rows of ``file_id`` and ``body``, stored as one text file per download, which ends with a line break."""
+    """Rows of ``file_id`` and ``body``, stored as one text file per download, with a line break added.
+
+    Each load also lists its ids in a table, so that no file need be opened to tell which downloads are new.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, "file_id bigint, body string")
 
     def land(self, downloads: DataFrame) -> "DownloadFolder":
         """Add the downloads that are not there yet, as one load labelled with its number."""
-        landed = self.read().select("file_id")
+        lists = [files.literal(f"{folder}/ids") for folder in self.folders()]
+        landed = self.spark.read.schema("file_id bigint").parquet(*lists) if lists else self._no_rows()
         new = materialise(spread(downloads.select("file_id", "body").join(landed, "file_id", "left_anti")))
         if not new.isEmpty():
             self.append(new, f"delivery-{len(self.loads()) + 1}")
         return self
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        rows.select("file_id", "body").write.partitionBy("file_id").text(folder)
+        rows.select("file_id", "body").write.partitionBy("file_id").text(f"{folder}/files")
+        rows.select("file_id").write.parquet(f"{folder}/ids")
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
-        return read_downloads(self.spark, *map(files.literal, folders)) if folders else self._no_rows()
+        if not folders:
+            return self._no_rows()
+        landed = read_downloads(self.spark, *(files.literal(f"{folder}/files") for folder in folders))
+        return landed.withColumn("body", F.left("body", F.length("body") - 1))
