@@ -19,6 +19,7 @@ from mudcast.sources import files
 KEY = ["doc", "version"]
 NO_ID = 2**63 - 1
 BATCH_BYTES = 1 << 20
+ARROW_BYTES = 8 << 20
 
 Columns = dict[str, Any]
 
@@ -73,11 +74,15 @@ def stored(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to a new table in the shared folder and read them back.
 
     The table survives lost executors, tells the optimiser its size, and goes when the application ends.
-    The shuffle files that led to it are released at once.
+    The shuffle files that led to it are released at once. Rows go to Python in small batches on the way, since
+    neither Arrow's buffers nor the workers count against an executor's heap.
     """
     spark = rows.sparkSession
     path = new_folder(spark)
-    with setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+    with (
+        setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"),
+        setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(ARROW_BYTES)),
+    ):
         rows.write.option("parquet.block.size", 16 << 20).parquet(path, compression="zstd")
     files.remove_at_exit(spark, path)
     return spark.read.schema(rows.schema).parquet(files.literal(path))
@@ -133,10 +138,21 @@ def large_batches(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.R
         yield pa.concat_batches(waiting)
 
 
+def _release_memory() -> None:
+    """Give freed memory back to the system. Workers outlive their tasks, and would otherwise stay at their peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_tasks(rows: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], ddl: str) -> DataFrame:
     """Run ``task`` over the batches of each partition; it yields columns by name."""
     schema = arrow_schema(ddl)
-    return rows.mapInArrow(lambda batches: (conform(columns, schema) for columns in task(batches)), ddl)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (conform(columns, schema) for columns in task(batches))
+        _release_memory()
+
+    return rows.mapInArrow(run, ddl)
 
 
 def map_texts(rows: DataFrame, kernel: Callable[[pa.RecordBatch], Columns], ddl: str) -> DataFrame:
@@ -151,6 +167,7 @@ def text_function(kernel: Callable[..., Columns], ddl: str) -> Callable[..., Col
     def apply(*arrays: pa.Array) -> pa.Array:
         parts = slices(byte_sizes(arrays[0]), BATCH_BYTES)
         results = [conform(kernel(*(array[part] for array in arrays)), schema).to_struct_array() for part in parts]
+        _release_memory()
         return pa.concat_arrays(results) if results else pa.array([], pa.struct(schema))
 
     return F.arrow_udf(apply, StructType.fromDDL(ddl))

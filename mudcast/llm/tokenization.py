@@ -3,11 +3,13 @@
 import re
 import string
 from array import array
+from collections.abc import Callable
 from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -16,8 +18,7 @@ from mudcast.llm.arrays import as_binary, offsets_of, owners, ranges, text_bytes
 from mudcast.llm.frames import Columns, map_texts, quoted, share
 from mudcast.llm.words import VERBATIM, Words
 
-CACHED_WORDS = 800_000
-CACHED_WORD_BYTES = 32
+CACHED_WORDS = 1 << 20
 # The letters of Latin-1, of which most words in Western languages consist.
 LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 PLAIN_WORD = re.compile(f"[{LETTERS}]+")
@@ -38,15 +39,54 @@ def _units(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return units, offsets_of(1 + marked)[words.offsets]
 
 
+class WordCache:
+    """Words and their ids, side by side in arrays of a fixed size, which start afresh when they are full.
+
+    A word's hash picks the one slot that may name it, and the word found there is compared in full.
+    """
+
+    def __init__(self, words: int):
+        self.data, self.offsets = np.zeros(32 * words, np.uint8), np.zeros(2 * words + 3, np.int32)
+        # The first two strings are empty, and stand for no word.
+        self.slots, self.count = np.zeros(4 * words, np.int32), 2
+
+    def _fits(self, strings: pa.Array) -> bool:
+        room = len(self.data) - self.offsets[self.count]
+        return self.count + len(strings) < len(self.offsets) and strings.total_values_length <= room
+
+    def _add(self, slots: np.ndarray, strings: pa.Array) -> None:
+        if not self._fits(strings):
+            self.slots[:], self.count = 0, 2
+        if self._fits(strings):
+            (data, offsets), start, end = text_bytes(strings), self.offsets[self.count], self.count + len(strings)
+            self.data[start : start + len(data)], self.offsets[self.count : end + 1] = data, start + offsets
+            self.slots[slots], self.count = np.arange(self.count, end, 2), end
+
+    def ids_of(self, words: pa.Array, encode: Callable[[bytes], bytes]) -> pa.Array:
+        """The ids of distinct ``words``; ``encode`` is asked for those that are not known."""
+        slots = Words(words, VERBATIM).hashes() % len(self.slots)
+        known = pa.Array.from_buffers(pa.binary(), self.count, [None, *map(pa.py_buffer, (self.offsets, self.data))])
+        entries = self.slots[slots]
+        new = pc.not_equal(known.take(entries), words.cast(pa.binary()))
+        pairs = ((word, encode(word)) for word in words.filter(new).to_numpy(zero_copy_only=False))
+        learned = pa.array([part for pair in pairs for part in pair], pa.binary())
+        ids = pc.replace_with_mask(known.take(entries + 1), new, learned[1::2])
+        self._add(slots[new.to_numpy(zero_copy_only=False)], learned)
+        return ids
+
+
 class Encoder:
     """A tokenizer that encodes each distinct word only once, if it drops white space and case anyway.
 
     Any other tokenizer is given whole texts. The ids are the tokenizer's own either way.
     """
 
-    def __init__(self, definition: str):
-        self.definition = definition
-        self.known: dict[bytes, bytes] = {}
+    def __init__(self, definition: str, cached_words: int = CACHED_WORDS):
+        self.definition, self.cached_words = definition, cached_words
+
+    @cached_property
+    def cache(self) -> WordCache:
+        return WordCache(self.cached_words)
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
@@ -82,26 +122,19 @@ class Encoder:
         ids = [np.array(encoding.ids, "<u4") for encoding in encoded]
         return np.concatenate(ids), offsets_of([len(text) for text in ids])
 
-    def _learn(self, word: bytes) -> bytes:
+    def _encode_word(self, word: bytes) -> bytes:
         """The ids of a new word. A plain one goes straight to the tokenizer's model, at a fifth of the cost."""
         text = word.decode(errors="replace")
         if self.spelling and PLAIN_WORD.fullmatch(text):
             ids = [token.id for token in self.tokenizer.model.tokenize(text.translate(self.spelling))]
         else:
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        encoded = array("I", ids).tobytes()
-        if len(word) <= CACHED_WORD_BYTES:
-            self.known[word] = encoded
-        return encoded
+        return array("I", ids).tobytes()
 
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         units, offsets = _units(texts)
         coded = units.dictionary_encode()
-        words = coded.dictionary.to_numpy(zero_copy_only=False)
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        ids = [found or self._learn(word) for word, found in zip(words, map(self.known.get, words))]
-        data, borders = text_bytes(pa.array(ids, pa.large_binary()).take(coded.indices))
+        data, borders = text_bytes(self.cache.ids_of(coded.dictionary, self._encode_word).take(coded.indices))
         return data.view("<u4"), borders[offsets] // 4
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

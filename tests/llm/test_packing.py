@@ -41,13 +41,14 @@ def test_a_typical_corpus_is_packed_almost_without_waste():
 
 @pytest.mark.parametrize(("name", "wordwise"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
 def test_the_encoder_gives_the_ids_of_the_tokenizer(tokenizer_dir, pick, name, wordwise):
-    encoder = Encoder(Path(tokenizer_dir, name).read_text(encoding="utf-8"))
+    encoder = Encoder(Path(tokenizer_dir, name).read_text(encoding="utf-8"), cached_words=1000)
     parts = [*"aB.,'sT 1\n\t\0ÉßİΣǰ😀̌́  \x1f\x85", "J", "The", "'ll", " ", "<|endoftext|>"]
     texts = [None, "", *("".join(pick.choices(parts, k=pick.randrange(25))) for _ in range(3000))]
     expected = [encoder.tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
-    for _ in range(2):
-        ids, offsets = encoder.encode(pa.array(texts))
-        assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == expected
+    # The cache is hit by the overlapping batches, fills up several times, and cannot hold the last batch.
+    for batch in [*(slice(start, start + 100) for start in range(0, 3000, 50)), slice(None)]:
+        ids, offsets = encoder.encode(pa.array(texts[batch]))
+        assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == expected[batch]
     assert encoder.wordwise == wordwise and encoder.encode(pa.array([""]))[1].tolist() == [0, 0]
 
 
