@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from mudcast.llm.frames import Columns, arrow_schema, as_text, map_texts, quoted, stored, text_function, with_results
 from mudcast.llm.html_pages import HEADINGS, LAYOUT, Block, Element, Page
+from mudcast.operators.columns import with_costly_column
 
 ROOT = 0
 TEXT = "#text"
@@ -237,4 +238,4 @@ def extract_main_text(
     known = stored(host_templates(pages, url_col, html_col) if templates is None else templates)
     rows = pages.select(F.struct("*").alias("row"), _host(F.col(quoted(url_col))).alias("host"))
     text = text_function(extract, "text string")(as_text(F.col("row")[html_col]), "slots", "fixed")["text"]
-    return with_results(rows.join(known, "host", "left"), text=text)
+    return with_results(with_costly_column(rows.join(known, "host", "left"), "text", text), "text")

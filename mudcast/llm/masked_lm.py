@@ -27,6 +27,7 @@ from mudcast.llm.frames import (
 )
 from mudcast.llm.window_network import WindowNetwork
 from mudcast.llm.words import LOWER_CASE, Words
+from mudcast.operators.columns import with_costly_column
 
 # A word outside the vocabulary is known by its last two bytes, hashed into so many tokens.
 ENDINGS = 1 << 10
@@ -195,6 +196,6 @@ def pseudo_likelihood(docs: DataFrame, model: MaskedModel, id_col: str = "doc_id
     """
     shared = share(docs.sparkSession, model)
     score = text_function(lambda texts: shared.value.score(texts), "n_tokens long, log_likelihood double")
-    scored = keyed(docs, id_col, text_col).select("row", score("text").alias("score")).select("row", "score.*")
+    scored = with_costly_column(keyed(docs, id_col, text_col), "score", score("text")).select("row", "score.*")
     perplexity = F.exp(-F.try_divide("log_likelihood", "n_tokens"))
     return with_results(scored, "n_tokens", "log_likelihood", perplexity=perplexity)

@@ -38,6 +38,7 @@ from mudcast.llm.frames import (
 )
 from mudcast.llm.repeats import flat_spans, look_up, with_repeated_anchors, without_bytes
 from mudcast.llm.words import VERBATIM, Words
+from mudcast.operators.columns import with_costly_column
 
 ANCHOR_WORDS = 6
 WINDOWS_PER_PASSAGE = 512
@@ -191,7 +192,7 @@ def remove_earlier_passages(
     marked = with_findings(docs, spans, id_col, text_col)
     rest = text_function(_remainder, "n_words long, text binary")("text", "spans")
     return with_results(
-        marked.withColumn("rest", rest),
+        with_costly_column(marked, "rest", rest),
         **{text_col: F.col("rest.text").cast("string")},
         n_words=F.col("rest.n_words"),
         spans=or_empty("spans"),

@@ -45,6 +45,7 @@ from mudcast.llm.frames import (
     with_results,
 )
 from mudcast.llm.repeats import flat_spans, look_up, with_repeated_anchors, without_bytes
+from mudcast.operators.columns import with_costly_column
 
 LEAD_BYTES = 32
 ANCHORS_AT_ONCE = 1 << 13
@@ -208,7 +209,7 @@ def remove_repeated_bytes(
     marked = with_findings(docs, _repeated_spans(keyed(docs, id_col, text_col), length, bucket_size), id_col, text_col)
     kept = text_function(_remainder, "kept binary")("text", "spans")["kept"]
     return with_results(
-        marked.withColumn("kept", kept),
+        with_costly_column(marked, "kept", kept),
         **{text_col: F.make_valid_utf8(F.col("kept").cast("string"))},
         n_bytes=F.octet_length("text").cast("long"),
         spans=or_empty("spans"),

@@ -19,6 +19,7 @@ from mudcast.llm.arrays import as_lists, as_structs, list_sizes, mix, owners, po
 from mudcast.llm.block_max import BlockMaxIndex, SparseRows
 from mudcast.llm.frames import Columns, keyed, map_tasks, map_texts, quoted, share, stored, text_function, with_results
 from mudcast.llm.words import ALPHANUMERIC, FIRST_BYTES, Words
+from mudcast.operators.columns import with_costly_column
 
 # A word counts as its most telling form: itself, or its first so many bytes, which stand in for its stem.
 STEM_BYTES = (4, 5, 6, 7, 8)
@@ -239,5 +240,5 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
     shared = share(docs.sparkSession, model)
     ddl = "score double, evidence array<struct<doc_id: long, similarity: double, examples: long, toxic: long>>"
     judge = text_function(lambda texts: shared.value.judge(texts), ddl)
-    judged = keyed(docs, id_col, text_col).withColumn("verdict", judge("text"))
+    judged = with_costly_column(keyed(docs, id_col, text_col), "verdict", judge("text"))
     return with_results(judged, score=F.col("verdict.score"), evidence=F.col("verdict.evidence"))

@@ -47,11 +47,14 @@ def size(spans):
 
 
 @pytest.mark.parametrize("result", OPERATORS)
-def test_other_columns_pass_through_whatever_their_names(frame, result):
+def test_other_columns_pass_through_whatever_their_names_and_results_are_computed_once(frame, capsys, result):
     others = ["doc", "version", "text", "row", "count", "node", "input_0", "a.`b"]
     docs = frame([(1, "two words"), (2, None)]).toDF(*NAMES.values())
     docs = docs.select("*", *(F.lit("mine").alias(name) for name in (*others, result.upper())))
-    rows = [row.asDict() for row in OPERATORS[result](docs).collect()]
+    found = OPERATORS[result](docs)
+    found.dropna(subset=[name for name in found.columns if name not in docs.columns]).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") <= 1
+    rows = [row.asDict() for row in found.collect()]
     assert sorted(row["key.no"] for row in rows) == [1, 2]
     assert all(row[name] == "mine" != row[result] and result.upper() not in row for row in rows for name in others)
 
