@@ -1,6 +1,7 @@
 """Write web pages to WARC archives, read archives, and assemble their records into captures."""
 
 import hashlib
+import math
 import re
 from collections.abc import Iterator
 from datetime import datetime, timezone
@@ -17,6 +18,8 @@ from mudcast.sources import files
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HOST_AND_PATH = re.compile(r"(?:[^:/?#]+:)?(?://(?:[^/?#@]*@)?([^/?#]*))?([^#]*)")
 CAPTURE_TYPES = ("response", "revisit", "resource")
+# The three records of a page take about so much besides its payload.
+HEADER_BYTES = 1 << 10
 
 
 def _record_id(*parts: object) -> str:
@@ -52,13 +55,18 @@ def _transaction(page: dict, archive: str, date: str) -> bytes:
     return request + answer + companion("metadata", "application/warc-fields", fields)
 
 
-def write_pages(pages: DataFrame, folder: str, captured_at: datetime | None = None) -> None:
+def write_pages(pages: DataFrame, folder: str, captured_at: datetime | None = None, file_bytes: int = 64 << 20) -> None:
     """Archive ``pages(page_id, url, html)`` as ``*.warc.gz`` files in a new ``folder``, one gzip member per record.
 
     Every row, repeated or not, becomes a request, a response and a metadata record that holds its ``page-id``.
     Of the pages with equal payloads, that with the smallest id is the response, null ids coming last, and the
     others are revisits of it. Null html is an empty payload, and a missing URL is ``about:blank``.
+
+    However large a partition is, a file ends after as many pages as fill ``file_bytes`` on average before
+    compression, since a reading task holds a file in memory.
     """
+    if file_bytes < 1:
+        raise ValueError("file_bytes must be positive")
     spark = pages.sparkSession
     date = (captured_at or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
@@ -67,6 +75,7 @@ def write_pages(pages: DataFrame, folder: str, captured_at: datetime | None = No
             F.col("page_id").cast("long"),
             F.col("url").cast("string"),
             payload.alias("payload"),
+            F.length(payload).alias("bytes"),
             F.unhex(F.sha2(payload, 256)).alias("content"),
             F.monotonically_increasing_id().alias("serial"),
         )
@@ -83,8 +92,10 @@ def write_pages(pages: DataFrame, folder: str, captured_at: datetime | None = No
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         return ({"value": [line(page) for page in batch.to_pylist()]} for batch in small_batches(batches, "payload"))
 
-    lines = map_tasks(rows.join(stored(repeated), "content", "left").drop("content"), task, "value binary")
-    lines.select(F.col("value").cast("string")).write.text(folder, compression="none", lineSep="\0")
+    lines = map_tasks(rows.join(stored(repeated), "content", "left").drop("content", "bytes"), task, "value binary")
+    pages_per_file = math.ceil(file_bytes / (HEADER_BYTES + (rows.agg(F.avg("bytes")).first()[0] or 0)))
+    writer = lines.select(F.col("value").cast("string")).write.option("maxRecordsPerFile", pages_per_file)
+    writer.text(folder, compression="none", lineSep="\0")
     for name in files.find(spark, folder, "part-*.txt"):
         files.rename(spark, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.warc.gz")
 

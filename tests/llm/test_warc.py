@@ -42,6 +42,16 @@ def test_pages_survive_the_round_trip(spark, frame, out_dir):
     assert [member[:10] for member in members if member] == 9 * [b"WARC/1.1\r\n"]
 
 
+def test_a_large_partition_is_cut_into_files_between_pages(spark, frame, out_dir):
+    pages = [(number, "http://a.example", f"{number:05}" * 2000) for number in range(40)]
+    warc.write_pages(frame(pages, PAGES).coalesce(1), out_dir, file_bytes=55_000)
+    archives = [list(parse_records(file.read_bytes())) for file in Path(out_dir).glob("*.warc.gz")]
+    kinds = [[found["record_type"] for found in archive] for archive in archives]
+    assert kinds == 8 * [5 * ["request", "response", "metadata"]]
+    payloads = sorted(found["payload"].decode() for archive in archives for found in archive[1::3])
+    assert payloads == [html for _, _, html in pages]
+
+
 @pytest.mark.parametrize("empty", [False, True])
 def test_null_and_repeated_pages_are_all_archived(spark, frame, tmp_path, empty):
     pages = [(4, None, None), (3, "a b\r\nc: d", ""), (None, "u", "abc"), (9, "u", "abc"), (9, "u", "abc")]
