@@ -48,23 +48,34 @@ class BlockMaxIndex:
         cell = vectors.terms * self.blocks + block
         by_cell = np.argsort(cell, kind="stable")
         self.slots, self.weights = slot[by_cell].astype(np.int32), vectors.weights[by_cell]
-        self.postings = offsets_of(np.bincount(cell, minlength=vocabulary * self.blocks))
-        self.maxima = np.zeros((vocabulary, self.blocks))
-        np.maximum.at(self.maxima, (vectors.terms, block), vectors.weights)
+        # Only the cells with postings are held, so the index grows with the vectors and not with terms times blocks.
+        self.cells, counts = np.unique_counts(cell)
+        self.postings = offsets_of(counts)
+        self.maxima = np.maximum.reduceat(self.weights, self.postings[:-1])
+        self.term_cells = offsets_of(np.bincount(self.cells // self.blocks, minlength=vocabulary))
+
+    def _block_maxima(self, terms: np.ndarray) -> np.ndarray:
+        """The greatest weight of each of the terms in each block."""
+        distinct, inverse = np.unique_inverse(terms)
+        counts = self.term_cells[distinct + 1] - self.term_cells[distinct]
+        held, maxima = ranges(self.term_cells[distinct], counts), np.zeros((len(distinct), self.blocks))
+        maxima[owners(counts), self.cells[held] % self.blocks] = self.maxima[held]
+        return maxima[inverse]
 
     def _similarities(self, queries: SparseRows, blocks: np.ndarray) -> np.ndarray:
         """By query and slot, the similarity to the vectors in one block per query."""
         query = owners(queries.sizes)
         cell = queries.terms * self.blocks + blocks[query]
-        counts = self.postings[cell + 1] - self.postings[cell]
-        posting = ranges(self.postings[cell], counts)
+        starts, ends = self.postings[np.searchsorted(self.cells, [cell, cell + 1])]
+        counts = ends - starts
+        posting = ranges(starts, counts)
         products = np.repeat(queries.weights, counts) * self.weights[posting]
         target = np.repeat(query, counts) * self.block_size + self.slots[posting]
         return np.bincount(target, products, len(blocks) * self.block_size).reshape(len(blocks), -1).round(DECIMALS)
 
     def _search(self, queries: SparseRows, k: int) -> tuple[np.ndarray, np.ndarray]:
-        bounds = np.add.reduceat(self.maxima[queries.terms] * queries.weights[:, None], offsets_of(queries.sizes)[:-1])
-        bounds = bounds.round(DECIMALS)
+        products = self._block_maxima(queries.terms) * queries.weights[:, None]
+        bounds = np.add.reduceat(products, offsets_of(queries.sizes)[:-1]).round(DECIMALS)
         best, similarity, asking = np.full((len(bounds), k), -1), np.zeros((len(bounds), k)), np.arange(len(bounds))
         for blocks in np.argsort(-bounds, axis=1).T:
             bound = bounds[asking, blocks[asking]]

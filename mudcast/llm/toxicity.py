@@ -12,10 +12,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mudcast.llm.arrays import as_lists, as_structs, list_sizes, mix, owners, positions_in, ranges
+from mudcast.llm.arrays import as_lists, as_structs, list_sizes, mix, owners, positions_in
 from mudcast.llm.block_max import BlockMaxIndex, SparseRows
 from mudcast.llm.frames import Columns, keyed, map_tasks, map_texts, quoted, share, stored, text_function, with_results
 from mudcast.llm.words import ALPHANUMERIC, FIRST_BYTES, Words
@@ -137,7 +137,25 @@ def _examples(rows: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     return stored(texts.groupBy("text").agg(F.min("doc").alias("doc"), F.max("label").alias("label")))
 
 
-def _vocabulary(examples: DataFrame, max_terms: int) -> np.ndarray:
+def _nominated(examples: DataFrame, significant: DataFrame) -> np.ndarray:
+    """The terms that are among the strongest of any example, each word as its strongest form; strongest first."""
+
+    def word_forms(batch: pa.RecordBatch) -> Columns:
+        words = Words(batch["text"], ALPHANUMERIC)
+        number, forms = _forms(words)
+        row, coded = owners(words.counts), pa.array(forms[: len(words)]).dictionary_encode()
+        first = np.isin(number, np.unique((row << 32) + coded.indices.to_numpy(), return_index=True)[1])
+        return {"doc": batch["doc"].take(row[number[first]]), "word": number[first], "term": forms[first]}
+
+    found = map_texts(examples, word_forms, "doc long, word long, term long").join(significant, "term")
+    rank = F.struct((-F.col("strength")).alias("weakness"), "term")
+    terms = found.repartition("doc").groupBy("doc", "word").agg(F.min(rank).alias("rank"))
+    placed = terms.withColumn("place", F.dense_rank().over(Window.partitionBy("doc").orderBy("rank")))
+    nominated = placed.where(F.col("place") <= NOMINATIONS).select("rank.*").distinct().toArrow()
+    return nominated.sort_by([("weakness", "ascending"), ("term", "ascending")])["term"].to_numpy()
+
+
+def _vocabulary(examples: DataFrame) -> np.ndarray:
     """The terms that go with the label, by a G-test corrected for the number of terms tested; strongest first."""
 
     def presence(batch: pa.RecordBatch) -> Columns:
@@ -162,14 +180,7 @@ def _vocabulary(examples: DataFrame, max_terms: int) -> np.ndarray:
     strength = sum(surprise(hits, size * rate) + surprise(size - hits, size * (1 - rate)) for size, hits in sides)
     telling = tested.where(toxic * (1 - rate) >= LEAST_ODDS_RATIO * (having - toxic) * rate)
     significant = telling.where(strength > 2 * math.log(1 + tested.count() / CHANCE_TERMS))
-    ranked = significant.orderBy(strength.desc(), "term").limit(max_terms).toArrow()["term"].to_numpy()
-
-    def nominate(batch: pa.RecordBatch) -> Columns:
-        found = term_counts(batch["text"], ranked)
-        return {"rank": found.terms[(ranges(0, found.sizes) < NOMINATIONS) & (found.terms < len(ranked))]}
-
-    nominated = map_texts(examples.where("label = 1"), nominate, "rank long").distinct().toArrow()
-    return ranked[np.sort(nominated["rank"].to_numpy())]
+    return _nominated(examples.where("label = 1"), stored(significant.select("term", strength.alias("strength"))))
 
 
 def _inverse_frequencies(rows: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
@@ -190,11 +201,10 @@ def fit_toxicity(
     label_col: str = "toxic",
     k: int = 10,
     max_examples: int = 50_000,
-    max_terms: int = 2_000,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> ToxicityModel:
-    """Index at most ``max_examples`` labelled documents over at most ``max_terms`` terms; all documents give the IDF.
+    """Index at most ``max_examples`` labelled documents over the terms that they nominate; all documents give the IDF.
 
     Labels without an id, a value or a document are ignored, and an id or text with several labels is toxic if
     any says so. Without a toxic example, every text scores zero.
@@ -202,7 +212,7 @@ def fit_toxicity(
     spark, rows = docs.sparkSession, keyed(docs, id_col, text_col).select("doc", "text")
     marks = labels.select(F.col(quoted(id_col)).cast("long"), F.col(quoted(label_col)).cast("boolean").cast("int"))
     examples = _examples(rows, marks.toDF("doc", "label"), max_examples)
-    vocabulary = _vocabulary(examples, max_terms)
+    vocabulary = _vocabulary(examples)
     space = TermSpace(vocabulary, _inverse_frequencies(rows, vocabulary))
 
     def embed(batch: pa.RecordBatch) -> Columns:

@@ -9,7 +9,7 @@ import pytest
 from mudcast.llm.masked_lm import fit_masked_model, pseudo_likelihood
 from mudcast.llm.toxicity import fit_toxicity, score_toxicity
 from mudcast.llm.window_network import WindowNetwork
-from tests.llm.texts import prose
+from tests.llm.texts import edited, prose
 
 LABELS = "doc_id long, toxic int"
 INSULTS = ["grumblewort", "grumblesnout", "grumbleguts", "snark", "blighter"]
@@ -78,6 +78,18 @@ def test_toxicity_is_accurate_calibrated_and_backed_by_the_nearest_examples(fram
     np.testing.assert_allclose(found, -np.sort(-cosines)[:, :10], atol=1e-9)
 
 
+def test_near_copies_of_a_long_toxic_text_do_not_crowd_out_the_insults_of_other_texts(frame, pick):
+    rant = " ".join(f"r{number}" for number in range(2500))
+    texts = [edited(pick, rant, 3) for _ in range(300)]
+    texts += [prose(pick, 60, 800) + 3 * f" {insult}" for insult in 12 * INSULTS]
+    texts += [prose(pick, 60, 800) for _ in range(900)]
+    labels = [(number, int(number < 360)) for number in range(len(texts))]
+    model = fit_toxicity(frame(list(enumerate(texts))), frame(labels, LABELS))
+    unseen = [prose(pick, 60, 800), edited(pick, rant, 3), *(prose(pick, 60, 800) + 3 * f" {word}" for word in INSULTS)]
+    clean, *toxic = (row.score for row in sorted(score_toxicity(frame(list(enumerate(unseen))), model).collect()))
+    assert min(toxic) > 0.9 and clean < 0.05
+
+
 @pytest.mark.parametrize(("labels", "toxic"), [([], False), ([(1, 0)], False), ([(1, 1), (2, 1)], True)])
 def test_labels_of_one_class_or_none_give_every_text_the_same_verdict(frame, labels, toxic):
     docs = frame([(1, "some words"), (2, None)])
