@@ -3,6 +3,8 @@
 A window network predicts every token from its neighbours on both sides. Its softmax is over classes of words
 that keep similar company, and a word's share of its class comes from the corpus counts. Each task trains a
 replica on its own documents, and the replicas are averaged after every round.
+
+Only the network is of bounded size. The counts of all words stay in a table, to which the documents are joined.
 """
 
 from collections.abc import Callable, Iterator
@@ -13,29 +15,32 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mudcast.llm.arrays import offsets_of, owners, positions_in, segment_sums
+from mudcast.llm.arrays import as_lists, as_structs, offsets_of, owners, positions_in, segment_sums
 from mudcast.llm.frames import (
+    KEY,
     Columns,
     keyed,
     large_batches,
     map_tasks,
+    map_texts,
     share,
     small_batches,
     stored,
-    text_function,
+    with_findings,
     with_results,
 )
 from mudcast.llm.window_network import WindowNetwork
 from mudcast.llm.words import LOWER_CASE, Words
-from mudcast.operators.columns import with_costly_column
 
-# A word outside the vocabulary is known by its last two bytes, hashed into so many tokens.
+# The network knows a word without a token of its own by its last two bytes, hashed into so many tokens.
 ENDINGS = 1 << 10
 # Words are grouped by how often they stand next to each of so many of the commonest tokens.
 LANDMARKS = 48
 WORDS_PER_COUNT = 1 << 22
 VALUES_PER_ROW = 1 << 14
 SUMMING_LANES = 8
+# Logarithms are added up in whole steps, so that the order of a sum cannot change a score.
+STEPS_PER_NAT = 1 << 24
 
 
 def _word_keys(words: Words) -> np.ndarray:
@@ -45,52 +50,76 @@ def _word_keys(words: Words) -> np.ndarray:
 
 
 class Vocabulary(NamedTuple):
-    """The commonest words, followed by one token per ending; ``kinds`` counts the words behind each token."""
+    """The network's tokens: the commonest words, followed by one per ending.
+
+    A token's chance is split into ``kinds`` equal shares. A common word has the only share of its token, and any
+    other word has a share of its ending for each time that it occurs in the corpus.
+    """
 
     keys: np.ndarray
     counts: np.ndarray
     kinds: np.ndarray
 
+    def tokens(self, keys: np.ndarray) -> np.ndarray:
+        """The token of each word."""
+        known = positions_in(keys, self.keys)
+        return np.where(known >= 0, known, len(self.keys) + (keys & (ENDINGS - 1)))
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of all texts in a row, and how many each text has."""
         words = Words(texts, LOWER_CASE)
-        keys = _word_keys(words)
-        known = positions_in(keys, self.keys)
-        return np.where(known >= 0, known, len(self.keys) + (keys & (ENDINGS - 1))), words.counts
+        return self.tokens(_word_keys(words)), words.counts
 
 
 class MaskedModel(NamedTuple):
-    """A vocabulary and the network that predicts its classes."""
+    """A vocabulary, the network that predicts its classes, and the table of every word's ``key`` and ``count``."""
 
     vocabulary: Vocabulary
     network: WindowNetwork
+    words: DataFrame | None
+
+    def for_tasks(self) -> "MaskedModel":
+        """The part of bounded size, which can be broadcast."""
+        return self._replace(words=None)
 
     def log_shares(self) -> np.ndarray:
-        """By token, the log-probability of one of its words within their class."""
+        """By token, the log-probability of one of its shares within their class."""
         counts, classes = self.vocabulary.counts, self.network.classes
         return np.log(counts / np.bincount(classes, counts)[classes] / self.vocabulary.kinds)
 
-    def score(self, texts: pa.Array) -> Columns:
-        """Each text's number of tokens and the sum of their conditional log-probabilities."""
-        tokens, counts = self.vocabulary.encode(texts)
+    def score_shares(self, texts: pa.Array) -> Columns:
+        """Each text's number of tokens, its log-likelihood at one share a word, and the words that may have more."""
+        words = Words(texts, LOWER_CASE)
+        keys = _word_keys(words)
+        tokens, counts = self.vocabulary.tokens(keys), words.counts
         logs = self.network.log_chances(self.network.contexts(tokens, counts), tokens) + self.log_shares()[tokens]
-        return {"n_tokens": counts, "log_likelihood": segment_sums(logs, offsets_of(counts))}
-
-
-def _vocabulary(texts: DataFrame, size: int) -> Vocabulary:
+        by_ending = tokens >= len(self.vocabulary.keys)
+        coded = pa.array(keys[by_ending]).dictionary_encode()
+        cells, times = np.unique_counts((owners(counts)[by_ending] << 32) + coded.indices.to_numpy())
+        rare = as_structs(key=coded.dictionary.take(cells & 0xFFFFFFFF), times=times)
+        return {
+            "n_tokens": counts,
+            "at_one_share": segment_sums(logs, offsets_of(counts)),
+            "rare": as_lists(rare, np.bincount(cells >> 32, minlength=len(counts))),
+        }
+
+
+def _word_counts(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         keys = (_word_keys(Words(batch["text"], LOWER_CASE)) for batch in small_batches(batches))
         for together in large_batches((pa.record_batch({"key": some}) for some in keys), WORDS_PER_COUNT):
             yield dict(zip(("key", "count"), np.unique_counts(together["key"].to_numpy())))
 
-    words = stored(map_tasks(texts, count, "key long, count long").groupBy("key").agg(F.sum("count").alias("count")))
+    return stored(map_tasks(texts, count, "key long, count long").groupBy("key").agg(F.sum("count").alias("count")))
+
+
+def _vocabulary(words: DataFrame, size: int) -> Vocabulary:
     common = words.where("count > 1").orderBy(F.desc("count"), "key").limit(size).toArrow()
-    endings = words.groupBy(F.pmod("key", F.lit(ENDINGS))).agg(F.sum("count"), F.count("*")).toArrow()
-    keys, counts, ending, total, distinct = (column.to_numpy() for column in (*common.columns, *endings.columns))
+    endings = words.groupBy(F.pmod("key", F.lit(ENDINGS))).agg(F.sum("count")).toArrow()
+    keys, counts, ending, total = (column.to_numpy() for column in (*common.columns, *endings.columns))
     # Each ending keeps room for one word that the corpus lacks.
     rare_counts = np.bincount(ending, total, ENDINGS) - np.bincount(keys % ENDINGS, counts, ENDINGS) + 1
-    rare_kinds = np.bincount(ending, distinct, ENDINGS) - np.bincount(keys % ENDINGS, None, ENDINGS) + 1
-    return Vocabulary(keys, np.append(counts, rare_counts), np.append(np.ones(len(keys)), rare_kinds))
+    return Vocabulary(keys, np.append(counts, rare_counts), np.append(np.ones(len(keys)), rare_counts))
 
 
 def _summed(texts: DataFrame, task: Callable[[Iterator[pa.Array]], np.ndarray], size: int) -> np.ndarray:
@@ -146,10 +175,10 @@ def _word_classes(texts: DataFrame, vocabulary: Vocabulary, count: int) -> np.nd
 
 def _train_round(texts: DataFrame, model: MaskedModel, seed: int) -> None:
     """Move the weights by the mean change of the replicas, each weighted by the tokens that it saw."""
-    shared = share(texts.sparkSession, model)
+    shared = share(texts.sparkSession, model.for_tasks())
 
     def train(batches: Iterator[pa.Array]) -> np.ndarray:
-        vocabulary, network = shared.value
+        vocabulary, network, _ = shared.value
         replica = network.replica(seed)
         for tokens, counts in map(vocabulary.encode, batches):
             replica.learn(network.contexts(tokens, counts), tokens)
@@ -176,14 +205,16 @@ def fit_masked_model(
     """Train on every token of every row, ``epochs`` times, each epoch dealt into so many ``rounds``.
 
     Tokens are words between ASCII white space, with A-Z in lower case, and ``radius`` of them on either side
-    predict each. The sizes bound the model. Its weights depend a little on how the rows are partitioned.
+    predict each. The sizes bound the network, which knows the words after the ``vocabulary_size`` commonest by their
+    endings; every word keeps its own count. The weights depend a little on how the rows are partitioned.
     """
     if min(vocabulary_size, classes, radius, embedding, hidden, rounds) < 1:
         raise ValueError("the sizes of the model and the number of rounds must be positive")
     texts = keyed(docs, id_col, text_col).select("version", "text")
-    vocabulary = _vocabulary(texts.select("text"), vocabulary_size)
+    words = _word_counts(texts.select("text"))
+    vocabulary = _vocabulary(words, vocabulary_size)
     grouping = _word_classes(texts, vocabulary, classes)
-    model = MaskedModel(vocabulary, WindowNetwork(vocabulary.counts, grouping, radius, embedding, hidden, seed))
+    model = MaskedModel(vocabulary, WindowNetwork(vocabulary.counts, grouping, radius, embedding, hidden, seed), words)
     for number in range(epochs * rounds):
         _train_round(texts.where(F.pmod("version", F.lit(rounds)) == number % rounds), model, seed + number)
     return model
@@ -192,10 +223,24 @@ def fit_masked_model(
 def pseudo_likelihood(docs: DataFrame, model: MaskedModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Add ``n_tokens``, their summed conditional ``log_likelihood`` in nats, and the ``perplexity`` per token.
 
-    A text without words has a log-likelihood of zero and no perplexity. Equal texts get equal scores.
+    A text without words has a log-likelihood of zero and no perplexity. Equal texts get equal scores. A word that
+    the corpus lacks counts as if it occurred once.
     """
-    shared = share(docs.sparkSession, model)
-    score = text_function(lambda texts: shared.value.score(texts), "n_tokens long, log_likelihood double")
-    scored = with_costly_column(keyed(docs, id_col, text_col), "score", score("text")).select("row", "score.*")
+    shared = share(docs.sparkSession, model.for_tasks())
+
+    def score(batch: pa.RecordBatch) -> Columns:
+        return {"doc": batch["doc"], "version": batch["version"], **shared.value.score_shares(batch["text"])}
+
+    ddl = "doc long, version long, n_tokens long, at_one_share double, rare array<struct<key: long, times: long>>"
+    parts = map_texts(keyed(docs, id_col, text_col).drop("row"), score, ddl)
+    parts = stored(parts.withColumn("serial", F.monotonically_increasing_id()))
+    # A word that occurs once has just the one share, and would add log(1).
+    steps = F.round(F.log("count") * STEPS_PER_NAT).cast("long").alias("steps")
+    repeated = model.words.where("count > 1").select("key", steps)
+    found = parts.select("serial", F.inline("rare")).join(repeated.hint("shuffle_hash"), "key")
+    gains = found.groupBy("serial").agg((F.sum(F.col("times") * F.col("steps")) / STEPS_PER_NAT).alias("gain"))
+    log_likelihood = (F.col("at_one_share") + F.coalesce("gain", F.lit(0))).alias("log_likelihood")
+    totals = parts.join(gains, "serial", "left").select(*KEY, "n_tokens", log_likelihood).dropDuplicates(KEY)
+    scored = with_findings(docs, stored(totals), id_col, text_col)
     perplexity = F.exp(-F.try_divide("log_likelihood", "n_tokens"))
     return with_results(scored, "n_tokens", "log_likelihood", perplexity=perplexity)
