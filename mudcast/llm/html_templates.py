@@ -4,10 +4,13 @@ The method is that of Arasu and Garcia-Molina, "Extracting Structured Data from
 an element's role or a block of text in its role, and its occurrence vector counts it on every page of the
 host. Frequent tokens with the same vector come from the same part of the template. The classes that nest
 properly form the template, what they leave open are its slots, and the slot with the most text is the article.
+
+The pages that this template does not explain are grouped by their rarer elements, and each group is treated like
+a host of its own, until no group is left. So a layout gets a template however small its share of the host is.
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -16,18 +19,21 @@ from pyspark.sql import functions as F
 
 from mudcast.llm.frames import Columns, arrow_schema, as_text, map_texts, quoted, stored, text_function, with_results
 from mudcast.llm.html_pages import HEADINGS, LAYOUT, Block, Element, Page
-from mudcast.operators.columns import with_costly_column
+from mudcast.operators.columns import union_all, with_costly_column
 
 ROOT = 0
 TEXT = "#text"
-OCCURRENCE = "host long, page int, token long, parent long, tag string, labelled boolean, position long, count long"
-TEMPLATE = "host long, slots array<long>, fixed array<array<long>>"
+OCCURRENCE = "group long, page int, token long, parent long, tag string, labelled boolean, position long, count long"
+TEMPLATE = "group long, slots array<long>, fixed array<array<long>>, settled array<long>"
 # Text in a box that repeats on a page, like a comment or a teaser, counts only so much towards the article.
 REPEATED_BOX_SHARE = 0.1
 
 
 class Token(NamedTuple):
-    """A frequent token over all pages of a host. ``vector`` is a hash of its occurrence vector."""
+    """A frequent token over all pages of a group. ``vector`` is a hash of its occurrence vector.
+
+    ``rare_weight`` is the part of its weight that lies in child boxes that are not frequent.
+    """
 
     token: int
     parent: int
@@ -38,6 +44,7 @@ class Token(NamedTuple):
     most: int
     position: float
     weight: float
+    rare_weight: float
 
     @property
     def equivalence(self) -> tuple[int, int]:
@@ -127,7 +134,10 @@ def _article_slots(tokens: dict[int, Token], template: set[int]) -> list[int]:
 
 
 def deduce_template(frequent: pa.Table) -> dict[str, list]:
-    """From a host's frequent tokens, the roles of its article ``slots`` and its ``fixed`` texts by class."""
+    """From a group's frequent tokens, the roles of its article ``slots`` and its ``fixed`` texts by class.
+
+    A page with one of the ``settled`` slots needs no other template; the other slots may hold whole layouts.
+    """
     tokens = {row["token"]: Token(**row) for row in frequent.select(Token._fields).to_pylist()}
     classes = _valid_classes(tokens)
 
@@ -137,10 +147,17 @@ def deduce_template(frequent: pa.Table) -> dict[str, list]:
             return False
         return token.labelled or token.pages == tokens[tokens[token.parent].parent].pages
 
+    def is_settled(slot: Token) -> bool:
+        return slot.tag == "article" or slot.tag in LAYOUT - {"html", "body"} and 2 * slot.rare_weight <= slot.weight
+
     fixed = [texts for members in classes if (texts := list(filter(is_fixed, members)))]
     template = {token.token for members in classes for token in members}
     slots = _article_slots(tokens, template)
-    return {"slots": slots, "fixed": [[text.token for text in texts] for texts in fixed if slots]}
+    return {
+        "slots": slots,
+        "fixed": [[text.token for text in texts] for texts in fixed if slots],
+        "settled": [slot for slot in slots if is_settled(tokens[slot])],
+    }
 
 
 def _without_fixed(blocks: list[Block], fixed: list[list[int]]) -> list[Block]:
@@ -155,9 +172,28 @@ def _without_fixed(blocks: list[Block], fixed: list[list[int]]) -> list[Block]:
     return [block for block, token in zip(blocks, tokens) if token not in dropped] if dropped else blocks
 
 
-def main_text(html: str, slots: list[int] | None, fixed: list[list[int]] | None) -> str:
+def _own_layout(page: Page, layouts: Iterable[dict]) -> dict | None:
+    """The innermost of a host's layouts that the page's elements lead to and that has a slot on it."""
+    roles, path, found = {element.role for element in page.elements}, None, None
+    for layout in layouts:
+        markers = layout["markers"]
+        if not markers or markers[:-1] == path and markers[-1] in roles:
+            path = markers
+            if not roles.isdisjoint(layout["slots"]):
+                found = layout
+            if not roles.isdisjoint(layout["settled"]):
+                break
+    return found
+
+
+def main_text(
+    html: str, slots: list[int] | None, fixed: list[list[int]] | None, layouts: list[dict] | None = None
+) -> str:
     """The blocks in the page's article slots. What the template leaves open, the page's own markup decides."""
-    page, roles = Page(html), set(slots or ())
+    page = Page(html)
+    if layouts and (layout := _own_layout(page, layouts)):
+        slots, fixed = layout["slots"], layout["fixed"]
+    roles = set(slots or ())
     region = page.within(lambda element: element.role in roles)
     framed = any(element.tag in LAYOUT for element in region)
     blocks = [block for block in _without_fixed(page.blocks, fixed or []) if not block.element.furniture]
@@ -183,31 +219,19 @@ def _host(url: Column) -> Column:
     return F.xxhash64(F.lower(F.regexp_extract(as_text(url), r"^(?:(?:[^:/?#]+:)?//)?(?:[^/?#@]*@)?([^/?#:]*)", 1)))
 
 
-def host_templates(
-    pages: DataFrame, url_col: str = "url", html_col: str = "html", least_pages: int = 3, least_share: float = 0.1
-) -> DataFrame:
-    """The template of every host with at least ``least_pages`` pages, from all of them.
-
-    A token is frequent if it is on that many pages and on ``least_share`` of its host's. So however many pages
-    a host has, its template is deduced from at most ``1 / least_share`` pages' worth of tokens.
-    """
+def _tokens(sources: DataFrame, least_pages: int) -> DataFrame:
+    """The tokens that are on at least so many pages of a group."""
     ddl = f"{OCCURRENCE}, weight double"
-    names, template_schema = arrow_schema(ddl).names, arrow_schema(TEMPLATE)
+    names = arrow_schema(ddl).names
 
     def tokenise(batch: pa.RecordBatch) -> Columns:
-        sources = zip(batch["host"].to_pylist(), batch["page"].to_pylist(), _decoded(batch["text"]))
-        rows = [(host, page, *entry) for host, page, html in sources for entry in _occurrences(Page(html))]
+        pages = zip(batch["group"].to_pylist(), batch["page"].to_pylist(), _decoded(batch["text"]))
+        rows = [(group, page, *entry) for group, page, html in pages for entry in _occurrences(Page(html))]
         return dict(zip(names, zip(*rows)))
 
-    def deduce(frequent: pa.Table) -> pa.Table:
-        template = {"host": frequent["host"][0].as_py(), **deduce_template(frequent)}
-        return pa.Table.from_pylist([template], template_schema)
-
-    url, html = F.col(quoted(url_col)), as_text(F.col(quoted(html_col)))
-    sources = pages.where(url.isNotNull() & (html != "")).select(_host(url), F.hash(html), html)
-    tokens = stored(
-        map_texts(sources.toDF("host", "page", "text"), tokenise, ddl)
-        .groupBy("host", "token", "parent", "tag", "labelled")
+    return stored(
+        map_texts(sources.select("group", F.hash("text").alias("page"), "text"), tokenise, ddl)
+        .groupBy("group", "token", "parent", "tag", "labelled")
         .agg(
             F.count("*").alias("pages"),
             F.sum(F.hash("page", "count")).alias("vector"),
@@ -217,9 +241,75 @@ def host_templates(
         )
         .where(F.col("pages") >= least_pages)
     )
-    sizes = tokens.where(F.col("token") == ROOT).select("host", F.col("pages").alias("host_pages"))
-    frequent = tokens.join(sizes, "host").where(F.col("pages") >= least_share * F.col("host_pages"))
-    return stored(frequent).groupBy("host").applyInArrow(deduce, TEMPLATE)
+
+
+def _templates(tokens: DataFrame, least_share: float) -> tuple[DataFrame, DataFrame]:
+    """The template of each group, and the elements that were too rare to be part of it."""
+    schema = arrow_schema(TEMPLATE)
+
+    def deduce(frequent: pa.Table) -> pa.Table:
+        return pa.Table.from_pylist([{"group": frequent["group"][0].as_py(), **deduce_template(frequent)}], schema)
+
+    sizes = tokens.where(F.col("token") == ROOT).select("group", F.col("pages").alias("group_pages"))
+    sized, is_frequent = tokens.join(sizes, "group"), F.col("pages") >= least_share * F.col("group_pages")
+    rare = stored(sized.where(~is_frequent & (F.col("tag") != TEXT)))
+    boxes = rare.where(F.col("tag").isin(*sorted(LAYOUT))).groupBy("group", F.col("parent").alias("token"))
+    weights = boxes.agg(F.sum("weight").alias("rare_weight"))
+    frequent = stored(sized.where(is_frequent).join(weights, ["group", "token"], "left").fillna(0, "rare_weight"))
+    return stored(frequent.groupBy("group").applyInArrow(deduce, TEMPLATE)), rare
+
+
+def _regrouped(sources: DataFrame, templates: DataFrame, rare: DataFrame, least_pages: int) -> DataFrame:
+    """The pages without a settled slot, each in the new group of its rare element that most such pages have."""
+
+    def unsettled_roles(html: pa.Array, settled: pa.Array) -> Columns:
+        found = ({element.role for element in Page(page).elements} for page in _decoded(html))
+        return {"roles": [list(roles) * roles.isdisjoint(slots) for roles, slots in zip(found, settled.to_pylist())]}
+
+    candidates = sources.join(templates.join(rare.select("group").distinct(), "group"), "group")
+    roles = text_function(unsettled_roles, "roles array<long>")("text", "settled")["roles"]
+    left = with_costly_column(candidates, "roles", roles).where(F.size("roles") > 0)
+    left = stored(left.select("host", "group", "markers", "text", "roles", F.monotonically_increasing_id().alias("id")))
+    held = left.select("id", "group", F.explode("roles").alias("token"))
+    counts = held.groupBy("group", "token").count().where(F.col("count") >= least_pages)
+    choices = held.join(stored(counts.join(rare, ["group", "token"], "left_semi")), ["group", "token"])
+    chosen = choices.groupBy("id").agg(F.max(F.struct("count", "token")).alias("marker"))
+    return stored(
+        left.join(chosen, "id").select(
+            "host",
+            F.xxhash64("group", "marker.token").alias("group"),
+            F.array_append("markers", F.col("marker.token")).alias("markers"),
+            "marker",
+            "text",
+        )
+    )
+
+
+def host_templates(
+    pages: DataFrame, url_col: str = "url", html_col: str = "html", least_pages: int = 3, least_share: float = 0.1
+) -> DataFrame:
+    """The template of every host with at least ``least_pages`` pages, and of its rarer ``layouts`` with as many.
+
+    A token is frequent if it is on that many pages and on ``least_share`` of its group's. So however many pages
+    a group has, its template is deduced from at most ``1 / least_share`` pages' worth of tokens. The first groups
+    are the hosts. A later one has less than that share of the pages of the group that it came from, and is named by
+    the ``markers``, the rare elements, that led to it. ``layouts`` is null for a host with just the one template.
+    """
+    url, html = F.col(quoted(url_col)), as_text(F.col(quoted(html_col)))
+    sources = pages.where(url.isNotNull() & (html != "")).select(_host(url).alias("host"), html.alias("text"))
+    no_markers = F.array().cast("array<long>")
+    sources = sources.withColumns({"group": F.col("host"), "markers": no_markers})
+    templates, rare = _templates(_tokens(sources, least_pages), least_share)
+    found = [templates.withColumns({"host": F.col("group"), "markers": no_markers, "marker": F.lit(None)})]
+    while not rare.isEmpty() and not (sources := _regrouped(sources, templates, rare, least_pages)).isEmpty():
+        templates, rare = _templates(_tokens(sources, least_pages), least_share)
+        found.append(templates.join(sources.drop("text").distinct(), "group"))
+    # Outer layouts come first, and those of one depth in the order in which their pages chose among them.
+    layout = F.struct("markers", "slots", "fixed", "settled").alias("layout")
+    ranked = F.sort_array(F.collect_list(F.struct(-F.size("markers"), "marker", layout)), asc=False)["layout"]
+    hosts, layouts = union_all(found).groupBy("host").agg(ranked.alias("layouts")), F.col("layouts")
+    outermost = (layouts[0][name].alias(name) for name in ("slots", "fixed"))
+    return hosts.select("host", *outermost, F.when(F.size(layouts) > 1, layouts).alias("layouts"))
 
 
 def extract_main_text(
@@ -232,10 +322,11 @@ def extract_main_text(
     without a URL or a template is judged by its markup alone. Null or empty html gives the empty text.
     """
 
-    def extract(html: pa.Array, slots: pa.Array, fixed: pa.Array) -> Columns:
-        return {"text": list(map(main_text, _decoded(html), slots.to_pylist(), fixed.to_pylist()))}
+    def extract(html: pa.Array, *template: pa.Array) -> Columns:
+        rows = zip(_decoded(html), *template)
+        return {"text": [main_text(page, *(part.as_py() for part in parts)) for page, *parts in rows]}
 
     known = stored(host_templates(pages, url_col, html_col) if templates is None else templates)
     rows = pages.select(F.struct("*").alias("row"), _host(F.col(quoted(url_col))).alias("host"))
-    text = text_function(extract, "text string")(as_text(F.col("row")[html_col]), "slots", "fixed")["text"]
+    text = text_function(extract, "text string")(as_text(F.col("row")[html_col]), "slots", "fixed", "layouts")["text"]
     return with_results(with_costly_column(rows.join(known, "host", "left"), "text", text), "text")

@@ -39,6 +39,23 @@ def test_each_hosts_template_leaves_just_the_articles(frame, pick):
     assert extract_main_text(pages.limit(0)).collect() == []
 
 
+def test_a_layout_gets_its_template_however_small_its_share_of_the_host(frame, pick):
+    def themed(theme, wrapper=""):
+        html, text = page(pick, "labelled")
+        return html.replace("class=", f"class={theme}-").replace("<body>", f"<body>{wrapper}"), text
+
+    layouts = 500 * ["labelled"] + 40 * ["table"] + 3 * ["bare"]
+    sites = [("http://large.example", *page(pick, layout)) for layout in layouts]
+    sites += [("http://themes.example", *themed(theme)) for theme in 3 * "abcdefghijkl"]
+    sites += [("http://wrapped.example", *themed(theme, "<div class=page>")) for theme in 3 * "abcdefghijkl"]
+    sites += [("http://nested.example", *themed("a")) for _ in range(500)]
+    sites += [("http://nested.example", *themed(theme, "<div class=blog>")) for theme in 40 * "b" + 3 * "c"]
+    pages = frame([(number, url, html) for number, (url, html, _) in enumerate(sites)], PAGES)
+    found = dict(extract_main_text(pages).select("page_id", "text").collect())
+    wrong = [url for number, (url, _, text) in enumerate(sites) if found[number] != text]
+    assert len(wrong) == 0
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
