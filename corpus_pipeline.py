@@ -58,7 +58,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a sequence of 4,096 tokens."""
+    """Place every piece of every document in a sequence of 4,096 tokens.
+
+    A sequence is the ``ids`` of its pieces, little-endian unsigned 32-bit integers, in the order of their ``offset``.
+    """
     return pack_documents(docs)
 
 

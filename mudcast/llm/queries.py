@@ -69,16 +69,19 @@ def archived_pages(spark: SparkSession, sf_dir: str, out_dir: str | None = None)
     )
 
 
-def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The place of every piece of ``docs`` in training sequences, with a checksum in place of its ids."""
+def _checksummed_pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = token_pieces(docs, tokenizer_file, END_ID, SEQUENCE_TOKENS)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return token_pieces(docs, tokenizer_file, END_ID, SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("ids"))
+
+
+def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every piece of ``docs`` with its token ``ids``, their checksum, and its place in a training sequence."""
+    return pack(_checksummed_pieces(docs, tokenizer_dir), SEQUENCE_TOKENS)
 
 
 def packed_sequences(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """All documents packed into sequences of 4,096 tokens, one row per piece."""
-    return pack_documents(read_table(spark, sf_dir, "documents"), tokenizer_dir)
+    """All documents packed into sequences of 4,096 tokens, one row per piece, with a checksum in place of its ids."""
+    return pack(_checksummed_pieces(read_table(spark, sf_dir, "documents"), tokenizer_dir).drop("ids"), SEQUENCE_TOKENS)
 
 
 def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:

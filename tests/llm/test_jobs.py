@@ -4,9 +4,11 @@ import hashlib
 import math
 import zlib
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from mudcast.llm import queries
@@ -112,3 +114,16 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, fram
         assert docs.dtypes == frame([], DOCUMENTS).dtypes and in_any_order(docs) == in_any_order(expected), name
     pieces = {row.doc_id: row for row in corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).collect()}
     assert pieces.keys() == rows.keys() and pieces[205].ids_crc32 == zlib.crc32(b"\1\0\0\0")
+
+
+def test_the_training_sequences_can_be_built_from_the_last_stage_alone(spark, frame, pick, tokenizer_dir):
+    texts = [prose(pick, count) for count in (0, 5, 300, 700, 4000)]
+    pieces, sequences = corpus_pipeline.pack_sequences(spark, frame(list(enumerate(texts))), "").collect(), {}
+    for piece in sorted(pieces, key=lambda piece: piece.offset):
+        sequences.setdefault(piece.sequence_id, []).extend(np.frombuffer(piece.ids, "<u4").tolist())
+    found = [[] for _ in texts]
+    for piece in sorted(pieces, key=lambda piece: piece.start):
+        found[piece.doc_id] += sequences[piece.sequence_id][piece.offset : piece.offset + piece.length]
+    tokenizer = Tokenizer.from_file(f"{tokenizer_dir}/{queries.TOKENIZER_FILE}")
+    assert found == [[*tokenizer.encode(text, add_special_tokens=False).ids, queries.END_ID] for text in texts]
+    assert max(map(len, sequences.values())) == queries.SEQUENCE_TOKENS
