@@ -6,11 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mudcast.llm import warc
+from mudcast.llm.collocations import frequent_phrases, rank_collocations
 from mudcast.llm.decontamination import find_contamination
-from mudcast.llm.frames import read_table, stored
+from mudcast.llm.filter_audit import audit_filters, with_copy_marks
+from mudcast.llm.frames import as_text, read_table, stored
 from mudcast.llm.html_templates import extract_main_text
 from mudcast.llm.masked_lm import fit_masked_model, pseudo_likelihood
 from mudcast.llm.near_duplicates import group_near_duplicates
+from mudcast.llm.neighbours import NeighbourIndex
 from mudcast.llm.packing import pack
 from mudcast.llm.search import quantise, top_inner_products
 from mudcast.llm.substrings import remove_earlier_passages
@@ -132,3 +135,39 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main text of every page."""
     pages = extract_main_text(read_table(spark, sf_dir, "pages"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per language, what five quality filters remove at each step of each order, and which labelled documents.
+
+    They fail a text that is short (A), repeats its words (B), shouts (C), holds symbols (D) or is a copy (E).
+    """
+    text = as_text(F.col("text"))
+    words = F.regexp_extract_all(text, F.lit(r"[^ \t-\r]+"), 0)
+    judged = read_table(spark, sf_dir, "documents").select(
+        "doc_id",
+        "lang",
+        (F.size(words) < 100).alias("A"),
+        (100 * F.size(F.array_distinct(words)).cast("long") < 80 * F.size(words).cast("long")).alias("B"),
+        (100 * F.regexp_count(text, F.lit("[A-Z]")).cast("long") > 10 * F.length(text).cast("long")).alias("C"),
+        text.rlike("[#$%&*|]").alias("D"),
+        F.unhex(F.sha2(text, 256)).alias("digest"),
+    )
+    marks = {"good": F.bool_or(F.col("quality") == 1), "toxic": F.bool_or(F.col("toxic") == 1)}
+    labels = read_table(spark, sf_dir, "labels").groupBy("doc_id").agg(*(marks[name].alias(name) for name in marks))
+    docs = with_copy_marks(judged, "digest").withColumnRenamed("is_copy", "E").join(labels, "doc_id", "left")
+    filters, labelled = ({name: F.col(name) for name in names} for names in ("ABCDE", marks))
+    return audit_filters(docs, filters, F.col("lang"), labelled).drop("filter")
+
+
+def approximate_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every twentieth embedding, the twenty others with the highest inner products that hashing finds."""
+    vectors = read_table(spark, sf_dir, "embeddings")
+    return NeighbourIndex(vectors, k=20).search(vectors.where(F.col("vec_id") % 20 == 0))
+
+
+def top_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two to five words, among those that occur 100 times."""
+    lang = F.coalesce("lang", F.lit("und"))
+    phrases = frequent_phrases(read_table(spark, sf_dir, "documents"), lang, least=100, longest=5)
+    return rank_collocations(phrases, top=2000).toDF("lang", "rank", "phrase", "a", "l", "r", "n", "score")

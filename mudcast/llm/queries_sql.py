@@ -110,3 +110,62 @@ SELECT doc_id, n_shingles, min(reached) AS component_id, doc_id = min(reached) A
 FROM sizes JOIN reach USING (doc_id)
 GROUP BY doc_id, n_shingles
 """
+
+FILTER_INTERACTIONS = f"""
+WITH RECURSIVE orders(filter_order) AS (
+    SELECT '' UNION ALL
+    SELECT filter_order || letter FROM orders, unnest(['A', 'B', 'C', 'D', 'E']) letters(letter)
+    WHERE NOT contains(filter_order, letter)),
+docs AS (
+    SELECT doc_id, coalesce(lang, '') AS part, {_TEXT} AS body, regexp_extract_all(body, {_WORD}) AS words
+    FROM documents),
+judged AS (
+    SELECT part, doc_id IN (SELECT doc_id FROM labels WHERE quality = 1) AS good,
+        doc_id IN (SELECT doc_id FROM labels WHERE toxic = 1) AS toxic,
+        concat(
+            if(len(words) < 100, 'A', ''), if(100 * list_unique(words) < 80 * len(words), 'B', ''),
+            if(100 * len(regexp_extract_all(body, '[A-Z]')) > 10 * length(body), 'C', ''),
+            if(regexp_matches(body, '[#$%&*|]'), 'D', ''), if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '')
+        ) AS fails
+    FROM docs),
+walked AS (
+    SELECT *, contains(fails, filter_order[step]) AS failing,
+        coalesce(list_min([n FOR n IN range(1, 6) IF contains(fails, filter_order[n])]), 6) AS leaves
+    FROM (SELECT *, count(*) AS docs FROM judged GROUP BY ALL), orders, range(1, 6) steps(step)
+    WHERE length(filter_order) = 5),
+counted AS (
+    SELECT part, filter_order, step::INT AS step, sum(if(leaves > step, docs, 0))::BIGINT AS kept,
+        sum(if(leaves = step, docs, 0))::BIGINT AS removed,
+        sum(if(failing AND leaves < step, docs, 0))::BIGINT AS redundant,
+        sum(if(fails = filter_order[step], docs, 0))::BIGINT AS unique_fails,
+        sum(if(leaves = step AND good, docs, 0))::BIGINT AS good_lost,
+        sum(if(leaves = step AND toxic, docs, 0))::BIGINT AS toxic_lost
+    FROM walked GROUP BY part, filter_order, step)
+SELECT *, (sum(removed) OVER (PARTITION BY part, filter_order[step]))::BIGINT AS shapley FROM counted
+"""
+
+TOP_COLLOCATIONS = rf"""
+WITH clauses AS (
+    SELECT coalesce(lang, 'und') AS lang,
+        regexp_extract_all(unnest(regexp_split_to_array({_LOWERED}, '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+') AS words
+    FROM documents),
+starts AS (SELECT lang, unnest([words[start:start + 4] FOR start IN range(1, len(words) + 1)]) AS onward FROM clauses),
+counts AS MATERIALIZED (
+    SELECT lang, onward[:size] AS words, array_to_string(words, ' ') AS phrase, count(*) AS f
+    FROM starts, range(1, 6) sizes(size) WHERE size <= len(onward) GROUP BY lang, onward[:size] HAVING f >= 100),
+candidates AS (FROM counts WHERE len(words) > 1),
+free AS (
+    SELECT *, unnest(range(1, len(words))) AS k FROM candidates own
+    WHERE NOT EXISTS (
+        FROM candidates longer WHERE longer.lang = own.lang AND len(longer.words) > len(own.words)
+            AND longer.f >= own.f AND contains(' ' || longer.phrase || ' ', ' ' || own.phrase || ' '))),
+cuts AS (
+    SELECT free.lang, free.phrase, free.f AS a, head.f AS l, rest.f AS r, n,
+        (1000::HUGEINT * a * n // (l::HUGEINT * r))::BIGINT AS score
+    FROM free JOIN (SELECT lang, count(*) AS n FROM starts GROUP BY lang) USING (lang)
+    JOIN counts head ON head.lang = free.lang AND head.words = free.words[:k]
+    JOIN counts rest ON rest.lang = free.lang AND rest.words = free.words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY free.lang, free.phrase ORDER BY score, k) = 1)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, * EXCLUDE (lang)
+FROM cuts QUALIFY rank <= 2000
+"""

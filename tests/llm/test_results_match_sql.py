@@ -12,6 +12,8 @@ STATED = {
     queries.repeated_bytes: queries_sql.REPEATED_BYTES,
     queries.repeated_passages: queries_sql.REPEATED_PASSAGES,
     queries.near_duplicate_groups: queries_sql.NEAR_DUPLICATE_GROUPS,
+    queries.filter_interactions: queries_sql.FILTER_INTERACTIONS,
+    queries.top_collocations: queries_sql.TOP_COLLOCATIONS,
 }
 
 
