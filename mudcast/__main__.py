@@ -4,7 +4,7 @@ import argparse
 import os
 import pkgutil
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import SparkSession
@@ -15,19 +15,22 @@ from mudcast.models.tuning import CANDIDATES
 from mudcast.operators.features import Labelling
 from mudcast.plans.stages import STAGES, DailyRun
 from mudcast.runtime import get_session
+from mudcast.sources.csv_import import CsvInputs
 from mudcast.sources.store import Store
-from mudcast.sources.weather_service import calling
+from mudcast.sources.weather_service import REQUESTS_PER_COMMIT, calling
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("mudcast", description="Forecast which trails will be open.")
     add = parser.add_argument
-    add("command", choices=["daily", *STAGES], help="the whole daily run, or one of its stages")
-    add("--data-dir", required=True, help="folder of the input tables")
+    add("command", choices=["daily", *STAGES, "compact"], help="the daily run, one stage, or merging old log loads")
+    add("--data-dir", help="folder of the input tables (default: inputs within the output folder)")
+    add("--csv", nargs=3, metavar=("UPDATES", "READINGS", "TRAILS"), help="import these inputs from CSV files instead")
     add("--out-dir", required=True, help="folder of the stored tables")
     add("--run-ts", type=datetime.fromisoformat, help="wall-clock time of the run (default: now); reuse it to resume")
     add("--zone", default=defaults.TIME_ZONE, help="time zone of the trails")
     add("--retrain", action="store_true", help="let the daily run train new models")
+    add("--adopt-models", action="store_true", help="prepare whichever features the models among the inputs need")
     add("--candidates", type=int, default=CANDIDATES, help="settings to try per trail in training")
     add("--station", default=defaults.MAIN_STATION, help="station whose weather serves in training")
     add("--station-name", help="choose that station by name instead, across changes of its code")
@@ -37,10 +40,14 @@ def _parser() -> argparse.ArgumentParser:
     add("--hide", nargs="*", default=defaults.HIDDEN_TRAILS, metavar="TRAIL", help="trails kept off the heat map")
     add("--export", nargs="+", default=(), metavar="TRAIL", help="also write these trails' board as a wide CSV file")
     add("--regional-boards", action="store_true", help="also write a wide CSV board for each home station")
+    add("--history-csv", action="store_true", help="also keep the whole prediction log as CSV")
+    add("--attributions-csv", action="store_true", help="let training also export its attributions as CSV")
+    add("--before", type=date.fromisoformat, help="compact the log's loads before this day (default: a week ago)")
     add("--fetch", metavar="MODULE:FUNCTION", help="asks the weather service (default: use the reply tables)")
     add("--retry-failed", action="store_true", help="ask again for the day's requests that have no usable answer")
     add("--key-variable", metavar="NAME", help="environment variable that holds the service's access key")
     add("--connections", type=int, default=8, help="requests to the service at one time")
+    add("--requests-per-commit", type=int, default=REQUESTS_PER_COMMIT, help="the most requests that a stop repeats")
     return parser
 
 
@@ -51,7 +58,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     store = Store(spark or get_session(), options.out_dir)
     run = DailyRun(
         store,
-        options.data_dir,
+        options.data_dir or store.path("inputs"),
         run_ts=options.run_ts or datetime.now(ZoneInfo(options.zone)).replace(tzinfo=None, microsecond=0),
         zone=options.zone,
         labelling=Labelling(options.station, options.cutoff, RainLimits(*options.rain_limits), options.station_name),
@@ -62,13 +69,24 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         regional_boards=options.regional_boards,
         retry_failed=options.retry_failed,
         source=calling(pkgutil.resolve_name(options.fetch), access_key, options.connections) if options.fetch else None,
+        requests_per_commit=options.requests_per_commit,
+        csv_inputs=CsvInputs(*options.csv) if options.csv else None,
+        history_csv=options.history_csv,
+        attributions_csv=options.attributions_csv,
     )
+    if options.command == "compact":
+        done = store.prediction_log.compact(options.before or run.run_ts.date() - timedelta(weeks=1))
+        print(f"merged {done.loads} loads; data files: {done.files_before} before, {done.files_after} after")
+        return
     print(f"run: {run.run_ts.isoformat()}")
+    if options.adopt_models:
+        run.adopt_models()
     if options.command == "daily":
         run.resume(retrain=options.retrain)
     else:
         run.run_stage(options.command)
-    for table in (store.training, store.scoring, store.models, store.board, store.regional_boards, store.cells):
+    exports = store.csv("published/attributions"), store.prediction_history, store.regional_boards
+    for table in (store.training, store.scoring, store.models, store.board, *exports, store.cells):
         for folder in table.folders():
             print(folder)
 

@@ -1,5 +1,7 @@
 """Precipitation in inches."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,8 +28,22 @@ def observed_inches(millimetres: Column) -> Column:
     return millimetres * INCHES_PER_MILLIMETRE
 
 
+def without_trace(inches: Column, trace: float = TRACE_INCHES) -> Column:
+    """Forecast rain, with less than a ``trace`` as none."""
+    return F.when(inches < trace, 0.0).otherwise(inches)
+
+
 def expected_rain(inches: Column, probability: Column, scale: float = 1.0, trace: float = TRACE_INCHES) -> Column:
     """Forecast rain weighted by its probability, which is first scaled and held to 1 at most."""
     scaled = probability * scale
-    expected = inches * F.when(scaled > 1, 1.0).otherwise(scaled)
-    return F.when(expected < trace, 0.0).otherwise(expected)
+    return without_trace(inches * F.when(scaled > 1, 1.0).otherwise(scaled), trace)
+
+
+RainWeighting = Callable[[Column, Column], Column]
+
+# The ways to turn forecast inches and their probability into the rain that a model sees. The daily run's is linear.
+RAIN_WEIGHTINGS: dict[str, RainWeighting] = {
+    "raw": lambda inches, probability: without_trace(inches),
+    "linear": expected_rain,
+    "squared": lambda inches, probability: without_trace(inches * (probability * probability)),
+}

@@ -66,6 +66,11 @@ class TrainingSet(NamedTuple):
         """Each trainable trail's number of ``train_rows``."""
         return self.trainable.select("trail", (F.col("positives") + F.col("negatives")).alias("train_rows"))
 
+    def fingerprint(self) -> tuple:
+        """A few numbers that change with any train row, but not with their order."""
+        digest = F.bit_xor(F.xxhash64("trail", F.sort_array("days")))
+        return self.weight, *self.trainable.agg(F.count("*"), digest).first()
+
     def only(self, trails: DataFrame) -> "TrainingSet":
         """The rows of some ``trails``, with the weight of all."""
         return self._replace(trails=self.trails.join(trails, "trail", "left_semi"))

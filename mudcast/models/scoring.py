@@ -76,25 +76,33 @@ def score(rows: DataFrame, models: DataFrame, features: Sequence[str] = FEATURES
     return scored.withColumn("chance", sigmoid(F.col("margin")))
 
 
-def explain(rows: DataFrame, models: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """As ``score``, also adding ``base`` and the array ``reasons``, which together make up the margin.
+def _part(feature: str) -> str:
+    return f"_attribution_{feature}"
 
-    A reason holds one ``feature`` of the row's model, its ``value`` and its Shapley ``attribution``.
-    """
-    parts = {name: f"_attribution_{name}" for name in features}
+
+def _with_parts(rows: DataFrame, models: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add ``margin``, ``base`` and each feature's ``_part`` of the margin, which is null if the model lacks it."""
 
     def add_attributions(model: Ensemble, trail_rows: pa.Table) -> list:
         by_name = dict(zip(model.features, model.attributions(trail_rows)))
-        unused = pa.nulls(len(trail_rows), pa.float64())
+        parts = (by_name.get(name, pa.nulls(len(trail_rows), pa.float64())) for name in features)
         base = np.full(len(trail_rows), model.expected_margin())
-        return [*trail_rows.columns, model.margins(trail_rows), base, *(by_name.get(name, unused) for name in parts)]
+        return [*trail_rows.columns, model.margins(trail_rows), base, *parts]
+
+    schema = _with_doubles(rows, "margin", "base", *map(_part, features))
+    return _apply_models(rows, models, features, add_attributions, schema)
+
+
+def explain(rows: DataFrame, models: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """As ``score``, also adding ``base`` and the array ``reasons``, which together make up the margin.
 
-    schema = _with_doubles(rows, "margin", "base", *parts.values())
+    A reason holds one ``feature`` of the row's model, its ``value`` and its Shapley ``attribution``.
+    """
     reasons = [
-        F.struct(F.lit(name).alias("feature"), F.col(name).alias("value"), F.col(part).alias("attribution"))
-        for name, part in parts.items()
+        F.struct(F.lit(name).alias("feature"), F.col(name).alias("value"), F.col(_part(name)).alias("attribution"))
+        for name in features
     ]
-    return _apply_models(rows, models, features, add_attributions, schema).select(
+    return _with_parts(rows, models, features).select(
         *rows.columns,
         "margin",
         sigmoid(F.col("margin")).alias("chance"),
@@ -103,6 +111,15 @@ def explain(rows: DataFrame, models: DataFrame, features: Sequence[str] = FEATUR
     )
 
 
+def attribution_sheet(rows: DataFrame, models: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """One row per trail and day with ``base``, and under each feature's name its attribution.
+
+    That is 0 if the trail's model lists the feature but never tests it, and null if it does not list it.
+    """
+    explained = _with_parts(rows.select("trail", "day", *features), models, features)
+    return explained.select("trail", "day", "base", *(F.col(_part(name)).alias(name) for name in features))
+
+
 def attributions(rows: DataFrame, models: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """The reasons of ``explain`` as one row per trail, day and feature."""
     explained = explain(rows.select("trail", "day", *features), models, features)

@@ -1,6 +1,6 @@
 """The weather features, built the same way for the past days that train and the coming days that are scored."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from typing import NamedTuple
 
@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from mudcast.defaults import MAIN_STATION, TRAINING_CUTOFF
 from mudcast.functions.dates import day_count, day_range
 from mudcast.functions.labels import RAIN_LIMITS, RainLimits, corrected_label, rain_rule
-from mudcast.operators.replies import most_trusted
+from mudcast.functions.weather import RainWeighting
+from mudcast.operators.replies import FORECAST, most_trusted
 from mudcast.operators.stations import daily_weather, of_station, of_station_name, with_home_station
 from mudcast.operators.timeseries import Span, repeat_until_next, trailing_window
 from mudcast.runtime import materialise, spread
@@ -18,6 +19,9 @@ from mudcast.runtime import materialise, spread
 # The lengths of the trailing windows, in days.
 LOOKBACKS = (2, 3, 5)
 
+# The columns that both past and coming days have, and that a model may therefore use.
+WEATHER_FEATURES = ("awnd", "prcp", "tmax", *(f"{name}_{length}d" for name in ("prcp", "tmax") for length in LOOKBACKS))
+
 
 class Labelling(NamedTuple):
     """How past days become training rows.
@@ -126,3 +130,14 @@ def scoring_features(days: DataFrame) -> DataFrame:
     """Each run's features for its own day and later ones, from that run's ``weather_days`` alone."""
     kept = most_trusted(days, ["day", "run_date", "trail"])
     return with_trailing_weather(kept, ["run_date", "trail"]).where(F.col("day") >= F.col("run_date"))
+
+
+def reweighted_scoring_features(days: DataFrame, weightings: Mapping[str, RainWeighting]) -> DataFrame:
+    """The ``scoring_features`` once for each named ``weighting`` of forecast rain. Observed rain never changes."""
+    inches, pop, is_forecast = F.col("prcp_raw"), F.col("pop"), F.col("kind") == FORECAST
+    rain = {name: F.when(is_forecast, weigh(inches, pop)).otherwise(inches) for name, weigh in weightings.items()}
+    variants = (F.struct(F.lit(name).alias("weighting"), value.alias("prcp")) for name, value in rain.items())
+    # The rows are chosen and brought together once, and only then repeated.
+    kept = most_trusted(days, ["day", "run_date", "trail"]).repartition("trail")
+    repeated = kept.select("run_date", "trail", "day", "awnd", "tmax", F.inline(F.array(*variants)))
+    return with_trailing_weather(repeated, ["trail", "run_date", "weighting"]).where(F.col("day") >= F.col("run_date"))

@@ -74,7 +74,12 @@ def with_outcomes(entries: DataFrame, valid: DataFrame) -> DataFrame:
     ahead = entries.withColumn("lead_days", F.datediff("day", F.col("run_ts").cast("date")))
     newest = first_per_key(ahead.where(F.col("lead_days") >= 0), [*DAY_AND_TRAIL, "lead_days"], _newest_first())
     known = newest.where(F.col("chance").isNotNull()).select("trail", "day", "lead_days", "chance")
-    paired = asof_join(known, daily_status(valid), ["trail"])
+    return with_posted_target(known, valid)
+
+
+def with_posted_target(rows: DataFrame, valid: DataFrame) -> DataFrame:
+    """The rows on whose trail and day the ``valid`` updates put a status in force, with that as ``target``."""
+    paired = asof_join(rows, daily_status(valid), ["trail"])
     past = paired.where(F.col("status").isNotNull() & (F.col("day") <= day_span(valid)["last_day"]))
     return past.withColumn("target", status_label(F.col("status"))).drop("status")
 
@@ -86,3 +91,14 @@ def log_summary(log: DataFrame) -> DataFrame:
         F.count_distinct("trail").alias("trails"),
         F.count_distinct("run_ts").alias("runs"),
     )
+
+
+def log_by_trail(log: DataFrame) -> DataFrame:
+    """What a stored log holds for each run date and trail: rows, runs, unknown chances, the sum of the known."""
+    chance = known_chance(F.col("chance"))
+    return log.groupBy("run_date", "trail").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("run_ts").alias("runs"),
+        F.count_if(chance.isNull()).alias("errors"),
+        F.coalesce(F.sum(chance), F.lit(0.0)).alias("chance_total"),
+    )

@@ -18,35 +18,34 @@ READING_KEY = ("station", "obs_date")
 REVISION = ("received_at", "file_id", "line_no")
 
 
-def _data_lines(downloads: DataFrame) -> DataFrame:
-    """Each non-blank ``line`` after a header, with that header's ``width`` and the ``places`` of our columns in it."""
+def data_lines(downloads: DataFrame) -> DataFrame:
+    """Each non-blank ``line`` after the ``header`` of a ``body``, with its ``line_no`` and the other columns."""
     header = csv_fields(F.regexp_extract("body", r"^([^\r\n]*)", 1))
-    places = F.array(*(F.array_position("header", name).cast("int") - 1 for name in HEADERS.values()))
-    layouts = with_costly_column(downloads, "header", header).withColumns({"places": places, "width": F.size("header")})
-    lines = layouts.select("*", F.posexplode(F.split("body", r"\r?\n")).alias("index", "line"))
+    headed = with_costly_column(downloads, "header", header)
+    lines = headed.select("*", F.posexplode(F.split("body", r"\r?\n")).alias("index", "line"))
     data = lines.where((F.col("index") > 0) & (F.col("line") != "")).withColumn("line_no", F.col("index") + 1)
     # Rebalancing shares out the lines of a huge file, and gathers those of many small ones.
-    return data.drop("body", "header", "index").hint("rebalance")
+    return data.drop("body", "index").hint("rebalance")
 
 
-def parse_downloads(downloads: DataFrame) -> DataFrame:
-    """One row per data line of each ``body``, keeping the download's other columns.
+def parse_lines(headed: DataFrame) -> DataFrame:
+    """Read each ``line`` by the names in its ``header``, keeping the other columns.
 
     An accepted line has its typed values and a null ``reason``. A rejected one has the reason and
     its ``line`` as it was written.
     """
-    lines = with_costly_column(_data_lines(downloads), "fields", csv_fields(F.col("line")))
+    places = F.array(*(F.array_position("header", name).cast("int") - 1 for name in HEADERS.values()))
+    lines = with_costly_column(headed.withColumn("places", places), "fields", csv_fields(F.col("line")))
     text = {name: F.get("fields", F.col("places")[index]) for index, name in enumerate(HEADERS)}
     numbers = F.array(*(text[measure] for measure in MEASURES))
     reason = (
-        F.when(F.size("fields") != F.col("width"), "field_count")
+        F.when(F.size("fields") != F.size("header"), "field_count")
         .when(text["station"].isNull(), "no_station")
         .when(parse_date(text["obs_date"]).isNull(), "bad_date")
         .when(F.exists(numbers, lambda number: ~is_plain_number(number)), "bad_number")
     )
     return with_costly_column(lines, "reason", reason).select(
-        *(name for name in downloads.columns if name != "body"),
-        "line_no",
+        *headed.drop("header", "line").columns,
         text["station"].alias("station"),
         text["station_name"].alias("station_name"),
         parse_date(text["obs_date"]).alias("obs_date"),

@@ -1,6 +1,7 @@
 """The results of the daily stages in DuckDB SQL, against which the tests compare them."""
 
-from mudcast.plans.features_sql import SCORING_TABLE, TRAINING_TABLE
+from mudcast.plans.datasets_sql import COMPONENT_COLUMNS
+from mudcast.plans.features_sql import COMING_DAYS, FETCHED_SCORING_TABLE, SCORING_TABLE, TRAINING_TABLE
 from mudcast.plans.predictions_sql import BAND, COMING_PREDICTIONS, KEEP_NEWEST, READABLE_ENTRIES
 from mudcast.plans.stored_models_sql import SCORE_FORECASTS
 
@@ -9,6 +10,8 @@ SELECT 'training' AS dataset, * FROM ({TRAINING_TABLE})
 UNION ALL BY NAME SELECT 'scoring' AS dataset, * FROM ({SCORING_TABLE})
 """
 
+PREPARE_FROM_CSV = PREPARE_DATA.replace(SCORING_TABLE, FETCHED_SCORING_TABLE)
+
 PREDICT_AND_LOG = f"""
 SELECT trail, day, 100 * chance AS percent, {BAND} AS band, run_ts, strftime(day, '%A, %m-%d') AS day_label
 FROM (FROM ({READABLE_ENTRIES})
@@ -42,3 +45,29 @@ SELECT station, trail, day, (dense_rank() OVER (PARTITION BY station ORDER BY da
 FROM (SELECT DISTINCT station, trail FROM cells) JOIN (SELECT DISTINCT station, day FROM cells) USING (station)
 LEFT JOIN cells USING (station, trail, day)
 """
+
+PREDICTION_HISTORY = f"""
+SELECT nullif(forecast_date, '') AS forecast_date, trail, nullif(chance, 'NaN') AS chance, {BAND} AS band,
+       date_trunc('second', run_ts) AS run_ts, run_ts::DATE AS run_date
+FROM (FROM prediction_log
+      UNION ALL SELECT trail, day::VARCHAR, chance, TIMESTAMP '2023-04-30 06:30:00' FROM ({SCORE_FORECASTS}))
+"""
+
+_OBTAINABLE = "awnd prcp tmax pc1_1d pc1_5d prcp_2d prcp_3d prcp_5d tmax_2d tmax_3d tmax_5d".split()
+
+MODEL_DRIVEN_RUN = f"""
+WITH RECURSIVE models AS MATERIALIZED (FROM trail_models WHERE list_has_all({_OBTAINABLE}, features)),
+splits AS MATERIALIZED (SELECT trail, features, unnest(nodes, recursive := true) FROM models),
+days AS MATERIALIZED (SELECT *, {COMPONENT_COLUMNS} FROM ({COMING_DAYS}) WHERE run_date = DATE '2023-04-30'),
+walk AS (
+    SELECT trail, day, [{", ".join(_OBTAINABLE)}] AS inputs, tree, node FROM days JOIN splits USING (trail)
+    WHERE node = 0
+    UNION ALL
+    SELECT trail, day, inputs, tree,
+           if(inputs[list_position({_OBTAINABLE}, features[feature + 1])] < threshold, yes_node, no_node)
+    FROM walk JOIN splits USING (trail, tree, node) WHERE leaf IS NULL)
+SELECT trail, day, TIMESTAMP '2023-04-30 06:30:00' AS run_ts, if('pc1_1d' IN features, pc1_1d, NULL) AS pc1_1d,
+       if('pc1_5d' IN features, pc1_5d, NULL) AS pc1_5d, 1 / (1 + exp(-base_margin - leaves)) AS chance, {BAND} AS band
+FROM (SELECT trail, day, sum(leaf) AS leaves FROM walk JOIN splits USING (trail, tree, node) GROUP BY ALL)
+JOIN days USING (trail, day) JOIN models USING (trail)
+"""

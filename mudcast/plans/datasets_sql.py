@@ -24,6 +24,42 @@ _Z_SCORES = ", ".join(
 
 STANDARDIZED_FEATURES = f"SELECT trail, day, {_Z_SCORES} FROM ({LABELLED_DAYS})"
 
+
+def _component(x: str, y: str, z: str) -> str:
+    """The first component of three columns as lists of ``means`` and ``factors``.
+
+    Their correlation matrix is squared until nothing but the leading direction is left of it.
+    """
+    pairs = zip("abcdef", [(x, x), (x, y), (x, z), (y, y), (y, z), (z, z)])
+    correlations = (f"coalesce(nullif(corr({one}, {other}), 'NaN'), 0) AS {name}" for name, (one, other) in pairs)
+    return f"""
+    WITH RECURSIVE moments AS MATERIALIZED (
+        SELECT [avg({x}), avg({y}), avg({z})] AS means, [stddev_pop({x}), stddev_pop({y}), stddev_pop({z})] AS spreads,
+               {", ".join(correlations)}
+        FROM ({LABELLED_DAYS})),
+    powers AS (
+        SELECT 0 AS step, a, b, c, d, e, f FROM moments
+        UNION ALL
+        SELECT step + 1, (a * a + b * b + c * c) / t, (a * b + b * d + c * e) / t, (a * c + b * e + c * f) / t,
+               (b * b + d * d + e * e) / t, (b * c + d * e + e * f) / t, (c * c + e * e + f * f) / t
+        FROM (SELECT *, a * a + d * d + f * f + 2 * (b * b + c * c + e * e) AS t FROM powers) WHERE step < 20)
+    SELECT means, [coalesce(direction[n] / nullif(spreads[n], 0), 0) FOR n IN [1, 2, 3]] AS factors
+    FROM moments, (
+        SELECT CASE WHEN a > 0 THEN [sqrt(a), b / sqrt(a), c / sqrt(a)] WHEN d > 0 THEN [0, sqrt(d), e / sqrt(d)]
+                    ELSE [0, 0, 1] END AS direction
+        FROM powers WHERE step = 20)"""
+
+
+def _projection(*columns: str) -> str:
+    terms = (f"({column} - means[{number}]) * factors[{number}]" for number, column in enumerate(columns, 1))
+    return f"(SELECT {' + '.join(terms)} FROM ({_component(*columns)}))"
+
+
+# The components of a row that has the weather columns.
+COMPONENT_COLUMNS = f"""
+{_projection("awnd", "tmax", "prcp")} AS pc1_1d, {_projection("tmax_5d", "prcp_5d", "0")} AS pc1_5d
+"""
+
 _AS_VALUES = "UNPIVOT (exact FOR feature IN (prcp, prcp_3d, prcp_5d, tmax_5d))"
 
 FEATURE_DRIFT = f"""

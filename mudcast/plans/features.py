@@ -7,13 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mudcast.defaults import FEATURES, RUN_DATE, TIME_ZONE
 from mudcast.operators import features, stations, status
-from mudcast.operators.features import LABELLING, Labelling
+from mudcast.operators.features import LABELLING, WEATHER_FEATURES, Labelling
 from mudcast.operators.replies import weather_days
 from mudcast.plans.stations import FEATURE_MEASURES
 from mudcast.plans.status import read_valid_updates
 from mudcast.plans.weather import read_replies, usable_days
 from mudcast.runtime import run_together
-from mudcast.schemas import FEATURE_FIELDS
 from mudcast.sources.inputs import read_input
 from mudcast.sources.store import Store
 from mudcast.sources.tables import DatedTable
@@ -109,8 +108,9 @@ def scoring_table(
 
 
 def scoring_history(store: Store) -> DatedTable:
-    """The table of every run's scoring features."""
-    return store.dated("scoring_history", f"run_date date, trail string, day date, {FEATURE_FIELDS}")
+    """The table of every run's scoring rows, with all the columns that a model may use."""
+    fields = ", ".join(f"{name} double" for name in WEATHER_FEATURES)
+    return store.dated("scoring_history", f"trail string, day date, {fields}, run_date date")
 
 
 def scoring_backfill(
@@ -122,5 +122,6 @@ def scoring_backfill(
     zone: str = TIME_ZONE,
 ) -> DataFrame:
     """Rebuild the scoring features of ``run_dates`` (default: all) as each run saw them; return all stored runs."""
-    rows = coming_days(spark, data_dir, run_dates, zone).select("run_date", "trail", "day", *FEATURES)
-    return scoring_history(Store(spark, out_dir)).replace_dates(rows).read().select(rows.columns)
+    rows = coming_days(spark, data_dir, run_dates, zone).select("run_date", "trail", "day", *WEATHER_FEATURES)
+    stored = scoring_history(Store(spark, out_dir)).replace_dates(rows)
+    return stored.read().select("run_date", "trail", "day", *FEATURES)

@@ -2,7 +2,7 @@
 
 from mudcast.plans.stations_sql import BEST_STATION_LATEST, CALENDAR_WINDOWS, STATION_WEATHER, TRAILING_COLUMNS
 from mudcast.plans.status_sql import STATUS_PANEL
-from mudcast.plans.weather_sql import WEATHER_DAYS
+from mudcast.plans.weather_sql import FETCH_DAY_SUMMARIES, FETCH_FORECASTS, WEATHER_DAYS
 
 # The labelled days, given the trail's station in place of <station>.
 _LABELLED = f"""
@@ -39,13 +39,24 @@ FROM ({TRAINING_TABLE.replace("FROM station_days", "FROM as_main_station")}) lab
 COMING_DAYS = f"""
 SELECT run_date, trail, day, prcp, sum(prcp) OVER (run RANGE INTERVAL 2 DAYS PRECEDING) AS prcp_3d,
        sum(prcp) OVER (run RANGE INTERVAL 4 DAYS PRECEDING) AS prcp_5d,
-       avg(tmax) OVER (run RANGE INTERVAL 4 DAYS PRECEDING) AS tmax_5d, awnd, tmax
+       avg(tmax) OVER (run RANGE INTERVAL 4 DAYS PRECEDING) AS tmax_5d, awnd, tmax,
+       sum(prcp) OVER (run RANGE INTERVAL 1 DAY PRECEDING) AS prcp_2d,
+       avg(tmax) OVER (run RANGE INTERVAL 1 DAY PRECEDING) AS tmax_2d,
+       avg(tmax) OVER (run RANGE INTERVAL 2 DAYS PRECEDING) AS tmax_3d
 FROM (FROM ({WEATHER_DAYS})
       QUALIFY row_number() OVER (PARTITION BY run_date, trail, day ORDER BY kind DESC, reply_id, position) = 1)
 WINDOW run AS (PARTITION BY run_date, trail ORDER BY day)
 QUALIFY day >= run_date
 """
 
-SCORING_BACKFILL = f"SELECT * EXCLUDE (awnd, tmax) FROM ({COMING_DAYS})"
+SCORING_BACKFILL = f"SELECT * EXCLUDE (awnd, tmax, prcp_2d, tmax_2d, tmax_3d) FROM ({COMING_DAYS})"
 
 SCORING_TABLE = f"SELECT * EXCLUDE (run_date) FROM ({SCORING_BACKFILL}) WHERE run_date = DATE '2023-04-30'"
+
+_AS_REPLIES = "SELECT *, row_number() OVER (ORDER BY latitude, longitude) AS reply_id, DATE '2023-04-30' AS run_date"
+
+FETCHED_SCORING_TABLE = f"""
+WITH forecast_answers AS MATERIALIZED ({_AS_REPLIES} FROM ({FETCH_FORECASTS})),
+summary_answers AS MATERIALIZED ({_AS_REPLIES} FROM ({FETCH_DAY_SUMMARIES}))
+{SCORING_TABLE.replace("_replies", "_answers")}
+"""

@@ -3,22 +3,28 @@
 The log is the one stored under ``out_dir`` if there is one, and else the one among the inputs.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mudcast.defaults import BOARD_DATE, EXPORTED_TRAILS
+from mudcast.defaults import BOARD_DATE, EXPORTED_TRAILS, TIME_ZONE
 from mudcast.functions.bands import confidence_band
+from mudcast.functions.probability import for_ranking
+from mudcast.functions.weather import RAIN_WEIGHTINGS, RainWeighting
 from mudcast.models.recalibration import fit_corrections, with_corrected_chance
+from mudcast.models.scoring import score
 from mudcast.operators import board, predictions
+from mudcast.operators.features import reweighted_scoring_features
 from mudcast.operators.metrics import mean_log_loss, pooled_auc
 from mudcast.operators.ranking import top_per_key
-from mudcast.operators.replies import FORECAST_DAYS
+from mudcast.operators.replies import FORECAST_DAYS, weather_days
 from mudcast.plans.status import read_valid_updates
+from mudcast.plans.weather import read_replies
 from mudcast.runtime import materialise, run_together
 from mudcast.sources.board_export import BoardExport
+from mudcast.sources.compaction import FILE_BYTES
 from mudcast.sources.store import Store
 
 
@@ -83,13 +89,46 @@ def prediction_revisions(spark: SparkSession, data_dir: str, *, out_dir: str | N
     return predictions.revisions(predictions.readable(_log(spark, data_dir, out_dir)))
 
 
+def _track_record() -> list[Column]:
+    right = (F.col("chance") >= 0.5) == (F.col("target") == 1)
+    return [F.count("*").alias("pairs"), mean_log_loss().alias("log_loss"), F.avg(right.cast("int")).alias("accuracy")]
+
+
 def backtest_by_lead(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Score the logged predictions against what stewards later posted, per trail and days ahead."""
-    right = (F.col("chance") >= 0.5) == (F.col("target") == 1)
-    pairs = _outcomes(spark, data_dir, out_dir)
-    return pairs.groupBy("trail", "lead_days").agg(
-        F.count("*").alias("pairs"), mean_log_loss().alias("log_loss"), F.avg(right.cast("int")).alias("accuracy")
-    )
+    return _outcomes(spark, data_dir, out_dir).groupBy("trail", "lead_days").agg(*_track_record())
+
+
+def rain_weighting_replay(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    weightings: Mapping[str, RainWeighting] = RAIN_WEIGHTINGS,
+    zone: str = TIME_ZONE,
+) -> DataFrame:
+    """Replay all archived runs with each weighting of forecast rain, and grade them by what stewards later posted.
+
+    Every weighting is judged on the same days with the same models. For each number of days ahead, the one with the
+    lowest loss is marked ``best``; ties go to the first name.
+    """
+    models, manifest = Store(spark, out_dir).current_models(data_dir)
+    days = reweighted_scoring_features(weather_days(read_replies(spark, data_dir, zone=zone)), weightings)
+    rows = manifest.inputs(days.withColumn("lead_days", F.datediff("day", "run_date")), "weighting", "lead_days")
+    pairs = score(predictions.with_posted_target(rows, read_valid_updates(spark, data_dir)), models, manifest.features)
+    ranking = Window.partitionBy("lead_days").orderBy(for_ranking(F.col("log_loss")), "weighting")
+    graded = pairs.groupBy("weighting", "lead_days").agg(*_track_record())
+    return graded.withColumn("best", F.row_number().over(ranking) == 1)
+
+
+def compact_prediction_log(spark: SparkSession, out_dir: str, before: date, file_bytes: int = FILE_BYTES) -> DataFrame:
+    """Merge the stored log's loads from ``before`` a day into few files; return what it holds by run date and trail.
+
+    No row changes, and ``Store.prediction_log.compactions`` tells the numbers of files before and after.
+    """
+    log = Store(spark, out_dir).prediction_log
+    log.compact(before, file_bytes)
+    return predictions.log_by_trail(log.read())
 
 
 def band_calibration(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:

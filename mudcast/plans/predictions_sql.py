@@ -83,3 +83,9 @@ FROM (SELECT *, (rank() OVER ranking + count(*) OVER ranking) / 2 AS mid_rank FR
       WINDOW ranking AS (PARTITION BY lead_days ORDER BY chance))
 GROUP BY lead_days
 """
+
+LOG_BY_TRAIL = f"""
+SELECT run_ts::DATE AS run_date, trail, count(*) AS row_count, count(DISTINCT run_ts) AS runs,
+       count(*) FILTER (band = 'ERROR') AS errors, coalesce(sum(chance) FILTER (band <> 'ERROR'), 0) AS chance_total
+FROM (SELECT *, {BAND} AS band FROM prediction_log) GROUP BY ALL
+"""

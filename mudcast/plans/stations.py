@@ -8,7 +8,7 @@ from mudcast.functions.dates import month_of
 from mudcast.operators import stations
 from mudcast.operators.features import with_trailing_weather
 from mudcast.operators.profiles import time_column_spans
-from mudcast.operators.station_csv import parse_downloads, valid_revisions
+from mudcast.operators.station_csv import data_lines, parse_lines, valid_revisions
 from mudcast.runtime import materialise
 from mudcast.schemas import MEASURES, SCHEMAS
 from mudcast.sources.downloads import DownloadFolder
@@ -32,7 +32,7 @@ def station_csv_ingest(spark: SparkSession, data_dir: str, *, out_dir: str | Non
     landed = DownloadFolder(spark, store.path("downloads")).land(read_input(spark, data_dir, "station_files"))
     readings = store.table("downloaded_readings", f"file_id bigint, {SCHEMAS['station_days']}")
     for delivery in landed.loads()[len(readings.loads()) :]:
-        lines = materialise(parse_downloads(landed.read_load(delivery.label)))
+        lines = materialise(parse_lines(landed.read_load(delivery.label)))
         broken = lines.where(F.col("reason").isNotNull()).select("file_id", "line_no", "line", "reason")
         store.quarantine("station_files").append(broken, delivery.label)
         good = lines.where(F.col("reason").isNull()).select("file_id", "station", "station_name", "obs_date", *MEASURES)
@@ -53,7 +53,7 @@ def stored_readings(store: Store, history: DataFrame) -> MergedTable:
 
 def merge_downloads(readings: MergedTable, downloads: DataFrame) -> None:
     """Insert new and replace revised readings. Files may come in any order or grouping, and more than once."""
-    accepted = parse_downloads(downloads).where(F.col("reason").isNull())
+    accepted = parse_lines(data_lines(downloads)).where(F.col("reason").isNull())
     readings.upsert(accepted.drop("reason", "line"), valid_revisions)
 
 

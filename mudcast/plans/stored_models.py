@@ -1,14 +1,17 @@
 """Jobs that apply, grade and explain the existing models, without retraining.
 
-These are the models stored under ``out_dir`` if there are any, and else those among the inputs.
+These are the models stored under ``out_dir`` if there are any, with the features of their manifest, and else those
+among the inputs, with the usual features.
 """
 
+from collections.abc import Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mudcast.defaults import FEATURES, RUN_DATE
+from mudcast.defaults import RUN_DATE
 from mudcast.functions.bands import grade, grade_colour, rounded_loss
 from mudcast.functions.probability import for_ranking
 from mudcast.models import inspection, scoring
@@ -17,19 +20,30 @@ from mudcast.operators.metrics import mean_log_loss, model_quality, validation_a
 from mudcast.operators.predictions import with_band
 from mudcast.operators.ranking import number_rows
 from mudcast.operators.sampling import TEST, TRAIN, VALIDATION, of_split, with_split
-from mudcast.plans.datasets import split_days
-from mudcast.plans.features import coming_days, unlabelled_days
+from mudcast.plans.features import coming_days, labelled_days, unlabelled_days
 from mudcast.runtime import materialise
 from mudcast.sources.inputs import read_input
+from mudcast.sources.model_store import ModelSet
 from mudcast.sources.store import Store
 
 
-def _days(spark: SparkSession, data_dir: str, labelling: Labelling, *splits: str) -> DataFrame:
-    return of_split(split_days(spark, data_dir, labelling), *splits)
+class _Work(NamedTuple):
+    """The arguments of the functions in ``scoring``."""
 
+    rows: DataFrame
+    models: DataFrame
+    features: Sequence[str]
 
-def _scoring_rows(spark: SparkSession, data_dir: str, run_date: date) -> DataFrame:
-    return coming_days(spark, data_dir, [run_date]).select("trail", "day", *FEATURES)
+
+def _past(models: ModelSet, data_dir: str, labelling: Labelling, *splits: str) -> _Work:
+    table, manifest = models
+    days = manifest.inputs(labelled_days(table.sparkSession, data_dir, labelling), "target")
+    return _Work(of_split(with_split(days), *splits), table, manifest.features)
+
+
+def _coming(models: ModelSet, data_dir: str, run_date: date) -> _Work:
+    table, manifest = models
+    return _Work(manifest.inputs(coming_days(table.sparkSession, data_dir, [run_date])), table, manifest.features)
 
 
 def model_store_reload(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
@@ -44,9 +58,10 @@ def score_forecasts(
 ) -> DataFrame:
     """Give each trail's coming days a chance and a band, and report the trails that lack a usable model."""
     store = Store(spark, out_dir)
-    rows, models = materialise(_scoring_rows(spark, data_dir, run_date)), store.current_models(data_dir)
-    store.csv("reports/skipped_trails").replace(scoring.skipped_trails(rows, models))
-    return with_band(scoring.score(rows, models).select("trail", "day", "chance"))
+    rows, *models = _coming(store.current_models(data_dir), data_dir, run_date)
+    rows = materialise(rows)
+    store.csv("reports/skipped_trails").replace(scoring.skipped_trails(rows, *models))
+    return with_band(scoring.score(rows, *models).select("trail", "day", "chance"))
 
 
 def forecast_reasons(
@@ -54,7 +69,7 @@ def forecast_reasons(
 ) -> DataFrame:
     """Tell for each of the run's predictions which feature moved it most, in log-odds towards open."""
     models = Store(spark, out_dir).current_models(data_dir)
-    explained = scoring.explain(_scoring_rows(spark, data_dir, run_date), models)
+    explained = scoring.explain(*_coming(models, data_dir, run_date))
     return explained.withColumn("reason", scoring.strongest_reason()).select("trail", "day", "chance", "reason.*")
 
 
@@ -67,11 +82,11 @@ def model_coverage(
     labelling: Labelling = LABELLING,
 ) -> DataFrame:
     """Match trails with models: which can be scored, which lack a model, and which models are never tested."""
-    coming = _scoring_rows(spark, data_dir, run_date).groupBy("trail").agg(F.count("*").alias("scoring_rows"))
+    rows, *models = _coming(Store(spark, out_dir).current_models(data_dir), data_dir, run_date)
+    coming = rows.groupBy("trail").agg(F.count("*").alias("scoring_rows"))
     days = with_split(unlabelled_days(spark, data_dir, labelling))
     past = days.groupBy("trail").agg(F.count_if(F.col("split") == TEST).alias("test_rows"))
-    needs = scoring.model_needs(Store(spark, out_dir).current_models(data_dir))
-    trails = past.join(coming, "trail", "full").join(needs, "trail", "full")
+    trails = past.join(coming, "trail", "full").join(scoring.model_needs(*models), "trail", "full")
     verdict = F.when(F.col("scoring_rows") == 0, "no_scoring_rows").otherwise("scored")
     return trails.fillna(0).select(
         "trail",
@@ -84,7 +99,8 @@ def model_coverage(
 
 def missing_features(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """List the features that each model expects but the scoring table does not offer."""
-    return inspection.unmet_features(Store(spark, out_dir).current_models(data_dir), ["trail", "day", *FEATURES])
+    models, manifest = Store(spark, out_dir).current_models(data_dir)
+    return inspection.unmet_features(models, ["trail", "day", *manifest.features])
 
 
 def validation_log_loss(
@@ -92,7 +108,7 @@ def validation_log_loss(
 ) -> DataFrame:
     """Store each model's log loss on its trail's validation rows, and return it with its grade and chart colour."""
     store = Store(spark, out_dir)
-    scored = scoring.score(_days(spark, data_dir, labelling, VALIDATION), store.current_models(data_dir))
+    scored = scoring.score(*_past(store.current_models(data_dir), data_dir, labelling, VALIDATION))
     losses = scored.groupBy("trail").agg(F.count("*").alias("validation_rows"), mean_log_loss().alias("log_loss"))
     stored = store.csv("reports/validation_log_loss").replace(losses).read()
     graded = stored.withColumns({"rounded_loss": rounded_loss(F.col("log_loss")), "grade": grade(F.col("log_loss"))})
@@ -104,10 +120,10 @@ def holdout_auc(
 ) -> DataFrame:
     """Compute each model's exact ROC AUC on its trail's test rows, and report the usable models that have none."""
     store = Store(spark, out_dir)
-    models = store.current_models(data_dir)
-    quality = model_quality(scoring.score(_days(spark, data_dir, labelling, TEST), models))
+    rows, models, features = _past(store.current_models(data_dir), data_dir, labelling, TEST)
+    quality = model_quality(scoring.score(rows, models, features))
     tested = materialise(quality.select("trail", "positives", "negatives", "auc"))
-    untested = models.where(scoring.is_usable()).select("trail").join(tested, "trail", "left_anti")
+    untested = models.where(scoring.is_usable(features)).select("trail").join(tested, "trail", "left_anti")
     store.csv("reports/models_without_test_rows").replace(untested)
     return tested
 
@@ -117,7 +133,7 @@ def model_scorecard(
 ) -> DataFrame:
     """Rank the models from worst to best by validation loss, with their grade and test AUC."""
     models = Store(spark, out_dir).current_models(data_dir)
-    graded = validation_and_test(scoring.score(_days(spark, data_dir, labelling, VALIDATION, TEST), models))
+    graded = validation_and_test(scoring.score(*_past(models, data_dir, labelling, VALIDATION, TEST)))
     complete = graded.dropna(subset=["validation_rows", "test_rows"])
     cards = complete.select("trail", rounded_loss(F.col("log_loss")).alias("rounded_loss"), "grade", "auc")
     return number_rows(materialise(cards), [F.desc("rounded_loss"), "trail"], "place")
@@ -128,7 +144,7 @@ def boosting_curve(
 ) -> DataFrame:
     """Trace each model's validation loss tree by tree, and mark where boosting should have stopped."""
     models = Store(spark, out_dir).current_models(data_dir)
-    curves = scoring.loss_curves(_days(spark, data_dir, labelling, VALIDATION), models)
+    curves = scoring.loss_curves(*_past(models, data_dir, labelling, VALIDATION))
     ranked = F.transform("losses", for_ranking)
     with_best = curves.withColumn("best_trees", F.array_position(ranked, F.array_min(ranked)) - 1)
     points = with_best.select("trail", "best_trees", F.posexplode("losses").alias("trees", "log_loss"))
@@ -138,7 +154,7 @@ def boosting_curve(
 def feature_importance(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Store and return each model's features ranked by their mean split gain."""
     store = Store(spark, out_dir)
-    importances = inspection.importances(store.current_models(data_dir))
+    importances = inspection.importances(store.current_models(data_dir).table)
     return store.csv("reports/feature_importance").replace(importances).read()
 
 
@@ -147,13 +163,22 @@ def training_attributions(
 ) -> DataFrame:
     """Store and return each feature's Shapley contribution to the log-odds of every train row."""
     store = Store(spark, out_dir)
-    rows = scoring.attributions(_days(spark, data_dir, labelling, TRAIN), store.current_models(data_dir))
+    rows = scoring.attributions(*_past(store.current_models(data_dir), data_dir, labelling, TRAIN))
     return store.table("reports/attributions").replace(rows).read()
 
 
+def attributions_csv(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, labelling: Labelling = LABELLING
+) -> DataFrame:
+    """Export the explanation of every train row as CSV with a column per feature, and return it as read back."""
+    store = Store(spark, out_dir)
+    sheet = scoring.attribution_sheet(*_past(store.current_models(data_dir), data_dir, labelling, TRAIN))
+    return store.csv("published/attributions").replace(sheet).read()
+
+
 def attribution_summary(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, labelling: Labelling = LABELLING
 ) -> DataFrame:
     """Rank each trail's features by their mean absolute attribution, with its range."""
     models = Store(spark, out_dir).current_models(data_dir)
-    return scoring.summarise_attributions(scoring.attributions(_days(spark, data_dir, labelling, TRAIN), models))
+    return scoring.summarise_attributions(scoring.attributions(*_past(models, data_dir, labelling, TRAIN)))

@@ -1,8 +1,9 @@
 """The results of the stored-model jobs in DuckDB SQL, against which the tests compare them."""
 
 from mudcast.plans.datasets_sql import SPLIT_DAYS
-from mudcast.plans.features_sql import SCORING_TABLE
+from mudcast.plans.features_sql import SCORING_BACKFILL, SCORING_TABLE
 from mudcast.plans.predictions_sql import BAND, CLASSES_AND_AUC, MEAN_LOG_LOSS
+from mudcast.plans.status_sql import STATUS_PANEL
 
 _FEATURES = "['prcp', 'prcp_3d', 'prcp_5d', 'tmax_5d']"
 _USABLE = f"list_has_all({_FEATURES}, features)"
@@ -156,3 +157,27 @@ SELECT trail, feature, count(*) AS row_count, avg(abs(attribution)) AS mean_abs,
        (row_number() OVER (PARTITION BY trail ORDER BY round(mean_abs, 9) DESC, feature))::INT AS place
 FROM ({TRAINING_ATTRIBUTIONS}) GROUP BY trail, feature
 """
+
+ATTRIBUTIONS_CSV = f"""
+SELECT trail, day, any_value(base) AS base, max(attribution) FILTER (feature = 'prcp') AS prcp,
+       max(attribution) FILTER (feature = 'prcp_3d') AS prcp_3d,
+       max(attribution) FILTER (feature = 'prcp_5d') AS prcp_5d,
+       max(attribution) FILTER (feature = 'tmax_5d') AS tmax_5d
+FROM ({TRAINING_ATTRIBUTIONS}) GROUP BY trail, day
+"""
+
+_REWEIGHTED = " UNION ALL ".join(
+    f"SELECT '{name}' AS weighting, * FROM ({SCORING_BACKFILL.replace('least(pop, 1)', factor)})"
+    for name, factor in {"raw": "1", "linear": "least(pop, 1)", "squared": "(pop * pop)"}.items()
+)
+
+RAIN_WEIGHTING_REPLAY = f"""
+WITH pairs AS (
+    SELECT weighting, (day - run_date)::INT AS lead_days, chance, (status <> 'closed')::INT AS target
+    FROM ({SCORED_ROWS.replace("<rows>", _REWEIGHTED)}) JOIN ({STATUS_PANEL}) USING (trail, day)
+    WHERE status IS NOT NULL)
+SELECT *, row_number() OVER (PARTITION BY lead_days ORDER BY round(log_loss, 9), weighting) = 1 AS best
+FROM (SELECT weighting, lead_days, count(*) AS pairs, {MEAN_LOG_LOSS} AS log_loss,
+             avg(((chance >= 0.5) = (target = 1))::INT) AS accuracy
+      FROM pairs GROUP BY ALL)
+"""

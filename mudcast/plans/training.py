@@ -1,5 +1,6 @@
 """Jobs that fit new models."""
 
+import hashlib
 from collections.abc import Mapping, Sequence
 from datetime import date, datetime, timedelta
 
@@ -79,16 +80,17 @@ def compare_feature_sets(
 
 
 def search_and_refit(
-    store: Store, parts: Sequence[tuple[TrainingSet, Sequence[str]]], candidates: int, version: str | None = None
+    store: Store, parts: Sequence[tuple[TrainingSet, Sequence[str]]], candidates: int
 ) -> tuple[DataFrame, DataFrame]:
     """Run and store the search; return it and the models refitted with each trail's chosen setting.
 
-    Each of the ``parts`` holds some trails and their features. ``version`` names the train rows and features.
-    A finished search of the same version and size is not run again.
+    Each of the ``parts`` holds some trails and their features. Whatever the store has of a search on the same rows,
+    finished or stopped, is not done again.
     """
-    settings = tuning.draw_candidates(candidates)
-    results = union_all(tuning.cross_validate(training, settings, features) for training, features in parts)
-    search = store.table("reports/search").replace(results, version and f"{version}-{candidates}").read()
+    searches = [tuning.Search(training, tuning.draw_candidates(candidates), features) for training, features in parts]
+    results = union_all(one.resume(store.path("search_ledgers")) for one in searches)
+    version = hashlib.sha256(" ".join(one.version for one in searches).encode()).hexdigest()
+    search = store.table("reports/search").replace(results, version).read()
     chosen = search.where("chosen")
     return search, union_all(fitting.fit_models(training, chosen, features) for training, features in parts)
 
@@ -165,10 +167,13 @@ def score_with_fallback(
     store = Store(spark, out_dir)
     if not store.pooled_model.exists():
         _store_pooled(store, _split_days_at_home(spark, data_dir, labelling))
-    rows = materialise(coming_days(spark, data_dir, [run_date]).select("trail", "day", *FEATURES))
-    models = store.current_models(data_dir)
-    others = rows.join(models.where(is_usable()), "trail", "left_anti")
-    scored = {"own": score(rows, models), "pooled": pooled.score_pooled(others, store.pooled_model.load())}
+    models, manifest = store.current_models(data_dir)
+    rows = materialise(manifest.inputs(coming_days(spark, data_dir, [run_date])))
+    others = rows.join(models.where(is_usable(manifest.features)), "trail", "left_anti")
+    scored = {
+        "own": score(rows, models, manifest.features),
+        "pooled": pooled.score_pooled(others, store.pooled_model.load()),
+    }
     parts = (part.select("trail", "day", F.lit(name).alias("model"), "chance") for name, part in scored.items())
     return with_band(union_all(parts))
 
@@ -246,14 +251,12 @@ def select_features_and_predict(
         left_out = training.trails.join(best, "trail", "left_anti").drop("days")
         run_together(
             spark,
-            lambda: store.loadings.replace(components.loading_table(spark, loadings)),
-            lambda: store.models.replace(best.drop("feature_set", "validation_rows", "log_loss", "best")),
+            lambda: store.models.save(best.drop("feature_set", "validation_rows", "log_loss", "best"), loadings),
             lambda: store.csv("reports/trails_without_model").replace(left_out),
         )
         choices.replace(best.select("trail", "feature_set", "log_loss"), run)
-    rows = with_components(coming_days(spark, data_dir, [run_ts.date()]), store.loadings.read().collect())
-    features = all_features(feature_sets)
-    scored = score(rows.select("trail", "day", *features), store.models.read(), features)
+    models, manifest = store.models.current()
+    scored = score(manifest.inputs(coming_days(spark, data_dir, [run_ts.date()])), models, manifest.features)
     store.prediction_log.append(stamp(scored, wall_clock(run_ts)), run)
     logged = with_band(readable(store.prediction_log.read_load(run))).join(choices.read_load(run), "trail")
     return logged.select("trail", "day", "run_ts", "feature_set", "log_loss", "chance", "band")
@@ -269,21 +272,24 @@ def model_promotion(
 ) -> DataFrame:
     """Fit new models, and store only those that beat the trail's stored model on the same validation rows.
 
-    A new model is also promoted if the trail has no usable one. The store starts from the input models and
-    changes in one step, after the comparison; ``final_loss`` is measured on the store as reloaded.
+    Each stored model is measured on its own features, as its manifest offers them. A new model is also promoted if
+    the trail has no usable one. The store starts from the input models and changes in one step, after the
+    comparison; ``final_loss`` is measured on the store as reloaded.
     """
-    store, days = Store(spark, out_dir), materialise(split_days(spark, data_dir, labelling))
+    store = Store(spark, out_dir)
     store.adopt_models(data_dir)
-    old, validation = store.models.read(), of_split(days, VALIDATION)
+    old, manifest = store.models.read(), store.models.manifest()
+    days = materialise(with_split(manifest.inputs(labelled_days(spark, data_dir, labelling), "target")))
+    validation = of_split(days, VALIDATION)
     new = materialise(fitting.fit_models(TrainingSet.of(days, in_train()), setting))
 
     def losses(models: DataFrame, name: str) -> DataFrame:
-        return score(validation, models).groupBy("trail").agg(mean_log_loss().alias(name))
+        return score(validation, models, manifest.features).groupBy("trail").agg(mean_log_loss().alias(name))
 
     has_new = F.col("setting").isNotNull()
     outdone = ~F.col("usable").eqNullSafe(True) | (F.col("stored_loss") > F.col("new_loss")).eqNullSafe(True)
     compared = materialise(
-        model_needs(old)
+        model_needs(old, manifest.features)
         .join(new.select("trail", "setting"), "trail", "full")
         .join(validation.groupBy("trail").count(), "trail", "left")
         .join(losses(old, "stored_loss"), "trail", "left")
@@ -299,5 +305,6 @@ def model_promotion(
         )
     )
     promoted = compared.where("promoted")
-    store.models.replace(union_all([old.join(promoted, "trail", "anti"), new.join(promoted, "trail", "semi")]))
-    return compared.join(losses(store.models.read(), "final_loss"), "trail", "left")
+    best = union_all([old.join(promoted, "trail", "anti"), new.join(promoted, "trail", "semi")])
+    reloaded = store.models.save(best, manifest.loadings, offered=manifest.features)
+    return compared.join(losses(reloaded.table, "final_loss"), "trail", "left")

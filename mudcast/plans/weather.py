@@ -17,7 +17,7 @@ from mudcast.runtime import materialise, run_together
 from mudcast.sources import weather_service
 from mudcast.sources.inputs import read_input
 from mudcast.sources.store import Store
-from mudcast.sources.weather_service import Source
+from mudcast.sources.weather_service import REQUESTS_PER_COMMIT, Source
 
 # The input table that holds each kind of reply.
 REPLY_TABLES = {FORECAST: "forecast_replies", OBSERVED: "summary_replies"}
@@ -36,6 +36,16 @@ def read_replies(
     return union_all(replies.parse(kind, rows, zone) for kind, rows in raw.items())
 
 
+def archived_service(spark: SparkSession, data_dir: str, run_date: date, attempt: int = 1) -> Source:
+    """A source that answers from the reply tables among the inputs, as the service did at that attempt."""
+
+    def source(kind: str, requests: DataFrame) -> DataFrame:
+        archive = {kind: read_input(spark, data_dir, REPLY_TABLES[kind])}
+        return weather_service.replaying(archive, run_date, attempt)(kind, requests)
+
+    return source
+
+
 def usable_days(store: Store, name: str, parsed: DataFrame) -> DataFrame:
     """Quarantine the unusable replies under ``name`` and return the days of the others, parsing each reply once."""
     parsed = materialise(parsed)
@@ -51,31 +61,50 @@ class Landing(NamedTuple):
     failed: int = 0
 
 
-def _land(store: Store, source: Source, kind: str, locations: DataFrame, run_date: date, retry: bool) -> Landing:
-    table, keys = store.dated(f"raw/{REPLY_TABLES[kind]}"), ["trail", *weather_service.REQUEST_KEYS[kind]]
-    requests, earlier, attempt, last_id = weather_service.build_requests(locations, kind, run_date), [], 0, -1
-    if run_date in table.dates():
-        earlier = [table.read([run_date])]
-        requests = requests.join(earlier[0].where("usable"), keys, "left_anti")
-        if not retry or requests.isEmpty():
-            return Landing(earlier[0])
-        attempt, last_id = earlier[0].agg(F.max("attempt"), F.max("reply_id")).first()
-    answers = replies.with_days(kind, weather_service.ask_service(source, kind, requests, last_id + 1), TIME_ZONE)
-    judged = answers.withColumns({"attempt": F.lit(attempt + 1), "usable": replies.is_usable()}).drop("days")
-    landed = table.replace_dates(union_all([judged, *earlier])).read([run_date])
-    counts = landed.where(F.col("attempt") > attempt).agg(F.count("*"), F.count_if(~F.col("usable"))).first()
+def _land(
+    store: Store, source: Source, kind: str, locations: DataFrame, run_date: date, retry: bool, chunk_size: int
+) -> Landing:
+    ledger, keys = store.raw_replies(REPLY_TABLES[kind], run_date), ["trail", *weather_service.REQUEST_KEYS[kind]]
+    labels = [load.label for load in ledger.loads()]
+    if labels and labels[-1] and not retry:
+        return Landing(ledger.read())
+    # Only the load that ends an attempt has a label, so a stopped attempt goes on under its own number.
+    attempt = 1 + sum(map(bool, labels))
+    requests, last_id = weather_service.build_requests(locations, kind, run_date), 0
+    if labels:
+        earlier = ledger.read()
+        requests = requests.join(earlier.where(F.col("usable") | (F.col("attempt") == attempt)), keys, "left_anti")
+        last_id = earlier.agg(F.max("reply_id")).first()[0] or 0
+
+    def ask(chunk: DataFrame) -> DataFrame:
+        answers = weather_service.ask_service(source, kind, chunk, last_id + F.col("unit_no").cast("bigint"))
+        verdicts = {"attempt": F.lit(attempt), "usable": replies.is_usable()}
+        return replies.with_days(kind, answers, TIME_ZONE).withColumns(verdicts).drop("days", "unit_no")
+
+    ledger.work_off(requests, keys, ask, chunk_size, f"attempt-{attempt}")
+    landed = ledger.read()
+    counts = landed.where(F.col("attempt") == attempt).agg(F.count("*"), F.count_if(~F.col("usable"))).first()
     return Landing(landed, *counts)
 
 
 def land_replies(
-    store: Store, source: Source, kinds: Sequence[str], locations: DataFrame, run_ts: datetime, *, retry: bool = False
+    store: Store,
+    source: Source,
+    kinds: Sequence[str],
+    locations: DataFrame,
+    run_ts: datetime,
+    *,
+    retry: bool = False,
+    requests_per_commit: int = REQUESTS_PER_COMMIT,
 ) -> dict[str, DataFrame]:
     """By kind, the stored raw replies of the run's date, each with its ``attempt`` and whether it is ``usable``.
 
-    The source is asked only if nothing is stored for that date. With ``retry``, it is also asked again for the
-    requests that have no usable answer yet. The numbers of asked and failed requests go to the run log.
+    The source is asked once for each request of that date. With ``retry``, it is asked again for those that have no
+    usable answer yet. Replies are only ever appended, in chunks, and a stopped attempt goes on after its last chunk.
+    Their ids rise with the coordinates, so a trail with several places is always served by the same one. The numbers
+    of asked and failed requests go to the run log.
     """
-    jobs = (partial(_land, store, source, kind, locations, run_ts.date(), retry) for kind in kinds)
+    jobs = (partial(_land, store, source, kind, locations, run_ts.date(), retry, requests_per_commit) for kind in kinds)
     landings = dict(zip(kinds, run_together(store.spark, *jobs)))
     for kind, (_, asked, failed) in landings.items():
         if asked or retry:
@@ -83,15 +112,21 @@ def land_replies(
     return {kind: landing.replies for kind, landing in landings.items()}
 
 
+def report_unlocated(store: Store, locations: DataFrame) -> None:
+    """Report the listed trails that the service cannot be asked about."""
+    store.csv("reports/trails_without_coordinates").replace(weather_service.unlocated_trails(locations))
+
+
 def _fetch(
-    spark: SparkSession, data_dir: str, kind: str, out_dir: str | None, run_date: date, source: Source | None
+    store: Store, data_dir: str, kind: str, run_date: date, source: Source | None, requests_per_commit: int
 ) -> DataFrame:
-    store, locations = Store(spark, out_dir), read_input(spark, data_dir, "trail_locations")
-    source = source or weather_service.replaying({kind: read_input(spark, data_dir, REPLY_TABLES[kind])}, run_date)
+    spark, run_ts = store.spark, datetime.combine(run_date, RUN_TIME_OF_DAY)
+    locations = read_input(spark, data_dir, "trail_locations")
+    source = source or archived_service(spark, data_dir, run_date)
     landed, _ = run_together(
         spark,
-        lambda: land_replies(store, source, [kind], locations, datetime.combine(run_date, RUN_TIME_OF_DAY))[kind],
-        lambda: store.csv("reports/trails_without_coordinates").replace(weather_service.unlocated_trails(locations)),
+        lambda: land_replies(store, source, [kind], locations, run_ts, requests_per_commit=requests_per_commit)[kind],
+        lambda: report_unlocated(store, locations),
     )
     answered = F.col("error").isNull().alias("answered")
     return landed.select("trail", *weather_service.REQUEST_KEYS[kind], answered, "payload", "error")
@@ -104,9 +139,10 @@ def fetch_forecasts(
     out_dir: str | None = None,
     run_date: date = RUN_DATE,
     source: Source | None = None,
+    requests_per_commit: int = REQUESTS_PER_COMMIT,
 ) -> DataFrame:
     """Ask ``source`` for every trail's forecast and land the raw replies. The default source replays the archive."""
-    return _fetch(spark, data_dir, FORECAST, out_dir, run_date, source)
+    return _fetch(Store(spark, out_dir), data_dir, FORECAST, run_date, source, requests_per_commit)
 
 
 def fetch_day_summaries(
@@ -116,9 +152,10 @@ def fetch_day_summaries(
     out_dir: str | None = None,
     run_date: date = RUN_DATE,
     source: Source | None = None,
+    requests_per_commit: int = REQUESTS_PER_COMMIT,
 ) -> DataFrame:
     """As ``fetch_forecasts``, for the observed weather of the seven days before the run."""
-    return _fetch(spark, data_dir, OBSERVED, out_dir, run_date, source)
+    return _fetch(Store(spark, out_dir), data_dir, OBSERVED, run_date, source, requests_per_commit)
 
 
 def retry_failed_requests(
@@ -135,9 +172,8 @@ def retry_failed_requests(
     The default source replays the archive, in each run with the next reply that the service gave.
     """
     store, locations = Store(spark, out_dir), read_input(spark, data_dir, "trail_locations")
-    archives = {kind: read_input(spark, data_dir, table) for kind, table in REPLY_TABLES.items()}
     for run in range(1, max(runs, 1) + 1):
-        asked = source or weather_service.replaying(archives, run_ts.date(), run)
+        asked = source or archived_service(spark, data_dir, run_ts.date(), run)
         landed = land_replies(store, asked, list(REPLY_TABLES), locations, run_ts, retry=True)
     attempts = union_all(rows.withColumn("kind", F.lit(kind)) for kind, rows in landed.items())
     day = F.coalesce("asked_date", "run_date").alias("asked_date")

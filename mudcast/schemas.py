@@ -31,3 +31,16 @@ SCHEMAS = {
     "prediction_log": "trail string, forecast_date string, chance double, run_ts timestamp_ntz",
     "trail_models": f"trail string, {MODEL_FIELDS}",
 }
+
+# The columns of each input that are never null.
+_REQUEST = ("reply_id", "trail", "latitude", "longitude", "run_date", "fetched_at")
+FILLED = {
+    "trail_locations": ("trail",),
+    "status_updates": ("update_id",),
+    "station_days": ("station", "station_name", "obs_date"),
+    "station_files": ("file_id", "received_at", "body"),
+    "forecast_replies": _REQUEST,
+    "summary_replies": (*_REQUEST, "asked_date"),
+    "prediction_log": ("trail", "run_ts"),
+    "trail_models": ("trail", "features", "base_margin", "nodes"),
+}

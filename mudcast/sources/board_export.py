@@ -2,21 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mudcast.functions.text import csv_field, csv_fields
-from mudcast.operators.columns import with_costly_column
 from mudcast.sources import files
 from mudcast.sources.csv_files import READ_OPTIONS, write_csv
+from mudcast.sources.named_files import write_named_files
 from mudcast.sources.tables import Table
 
 DAY_HEADER = "day"
 DATE_HEADER = "Date"
 
-# A file's first line, in which a quoted name may hold line breaks.
-_HEADER_LINE = r'^(?:"[^"]*+"|[^"\n]++)*+'
-
 
 class BoardExport(Table):
     """Takes and returns cells of ``day``, ``trail`` and ``percent``, and stores them as one wide CSV file.
@@ -56,9 +53,9 @@ class BoardExport(Table):
 class RegionalBoards(Table):
     """Takes cells of ``station``, ``trail``, ``day`` and ``percent``, and stores one wide CSV file per station.
 
-    Reading gives every cell of each file, empty ones as null, with its ``row_no`` and ``column_no``. The lines
-    are put together as text, so no trail ever becomes a column of a plan, and a task holds no more than the
-    file that it writes.
+    Reading gives every cell of each file, empty ones as null, with its ``row_no`` and ``column_no``. Both ways a
+    file is a stream of fields in a sort that can spill. No row holds more than the days of one trail, and no trail
+    becomes a column of a plan, so a station may have any number of trails.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -70,33 +67,53 @@ class RegionalBoards(Table):
         trails = rows.groupBy("station", "trail").agg(percents)
         days = rows.groupBy("station").agg(F.array_sort(F.collect_set("day")).alias("days"))
         cells = F.transform("days", lambda day: F.coalesce(F.col("percents")[day].cast("string"), F.lit("")))
-        column = F.struct("trail", F.array_prepend(cells, csv_field(F.col("trail"))).alias("cells"))
-        sheets = trails.join(days, "station").groupBy("station", "days").agg(F.sort_array(F.collect_list(column)))
-
-        def line(first: Column, number: Column) -> Column:
-            return F.concat_ws(",", first, F.transform("columns", lambda column: column["cells"][number]))
-
-        lines = F.transform(F.array_prepend(F.col("days").cast("array<string>"), DATE_HEADER), line)
-        texts = sheets.toDF("station", "days", "columns").select("station", F.array_join(lines, "\n").alias("text"))
-        texts.write.partitionBy("station").text(folder)
-        for name in files.find(self.spark, folder, "station=*/part-*.txt"):
-            files.rename(self.spark, f"{folder}/{name}", f"{folder}/{name.partition('/')[0]}/board.csv")
+        column = F.posexplode(F.array_prepend(cells, csv_field(F.col("trail")))).alias("line", "field")
+        fields = trails.join(days, "station").select("station", "trail", column)
+        # The first field of a line has no trail, and so sorts first. An empty last line ends the file.
+        margin = F.concat(F.lit([DATE_HEADER]), F.col("days").cast("array<string>"), F.lit([""]))
+        firsts = days.select("station", F.lit(None).alias("trail"), F.posexplode(margin).alias("line", "field"))
+        separator = F.when(F.col("trail").isNotNull(), ",").when(F.col("line") > 0, "\n").otherwise("")
+        name = F.concat(F.lit("station="), F.url_encode("station"), F.lit("/board.csv"))
+        pieces = fields.union(firsts).withColumns({"name": name, "text": F.concat(separator, "field")})
+        write_named_files(pieces, folder, ["line", "trail"])
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
         if not folders or not files.find(self.spark, folders[-1], "station=*"):
             return self._no_rows()
-        texts = self.spark.read.schema("value string, station string").text(files.literal(folders[-1]), wholetext=True)
-        sheets = with_costly_column(texts, "header", F.regexp_extract("value", _HEADER_LINE, 0))
-        body = F.array_remove(F.split(F.substr("value", F.length("header") + 2), "\n"), "")
-        lines = sheets.select("station", csv_fields(F.col("header")).alias("trail"), F.posexplode(body))
-        fields = lines.select("station", "trail", F.col("pos").alias("line"), F.split("col", ",").alias("cell"))
-        day = F.col("cell")[0].alias("day")
-        cells = fields.select("station", "line", day, F.posexplode(F.arrays_zip("trail", "cell")))
-        return cells.where("pos > 0").select(
-            F.coalesce("station", F.lit("")).alias("station"),
-            F.coalesce("col.trail", F.lit("")).alias("trail"),
-            F.col("day").cast("date"),
-            (F.col("line") + 1).alias("row_no"),
-            F.col("pos").alias("column_no"),
-            F.nullif("col.cell", F.lit("")).cast("double").alias("percent"),
+        pieces = self._pieces(folders[-1]).where(F.col("column_no") > 0)
+        in_header, piece = F.col("row_no") == 0, F.col("piece")
+        name_parts = F.sort_array(F.collect_list(F.when(in_header, F.struct("place", piece))))["piece"]
+        cell = F.struct("day", "row_no", F.nullif(piece, F.lit("")).cast("double").alias("percent"))
+        columns = pieces.groupBy("file", "column_no").agg(
+            F.array_join(name_parts, "").alias("name"), F.collect_list(F.when(~in_header, cell)).alias("cells")
+        )
+        # The path is a URI, which encodes the folder's encoded name once more.
+        station = F.url_decode(F.url_decode(F.regexp_extract("file", r"/station=([^/]*)/board\.csv$", 1)))
+        named = columns.withColumns({"station": station, "trail": F.coalesce(csv_fields(F.col("name"))[0], F.lit(""))})
+        return named.select("station", "trail", "column_no", F.inline("cells")).to(self.fields)
+
+    def _pieces(self, folder: str) -> DataFrame:
+        """What lies between the commas and line ends of the files, each ``piece`` with the position of its field.
+
+        A quoted name may fall into several pieces, of which the later ones start with their separator.
+        """
+        texts = self.spark.read.text(files.literal(folder), lineSep=",", recursiveFileLookup=True)
+        origin = "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
+        numbered = texts.select(*origin, "value").toDF("file", "start", "serial", "value")
+        split = numbered.select("*", F.posexplode(F.split("value", "\n")))
+        pieces = split.select("file", F.struct("start", "serial", "pos").alias("place"), F.col("col").alias("piece"))
+        so_far = Window.partitionBy("file").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+        quotes, after_line_end = F.regexp_count("piece", F.lit('"')), F.col("place.pos") > 0
+        marked = pieces.withColumn("opens", (F.sum(quotes).over(so_far) - quotes) % 2 == 0)
+        opens, opens_line = F.col("opens"), F.col("opens") & after_line_end
+        counted = marked.withColumn("field_no", F.count_if(opens).over(so_far))
+        first = F.last(F.when(opens_line, F.struct("field_no", "piece")), ignorenulls=True).over(so_far)
+        separator = F.when(opens, "").when(after_line_end, "\n").otherwise(",")
+        return counted.withColumns({"first": first, "row_no": F.count_if(opens_line).over(so_far)}).select(
+            "file",
+            "place",
+            "row_no",
+            (F.col("field_no") - F.coalesce("first.field_no", F.lit(1))).alias("column_no"),
+            F.col("first.piece").try_cast("date").alias("day"),
+            F.concat(separator, "piece").alias("piece"),
         )

@@ -1,8 +1,12 @@
 """Headed CSV that loses nothing: outer spaces, quotes, line breaks and empty text all survive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from mudcast.functions.text import csv_fields
+from mudcast.runtime import materialise
+
 WRITE_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 # A bare empty field is read as null. Naming another null value keeps a quoted one as empty text.
@@ -37,3 +41,24 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: str | StructTyp
         raise ValueError(f"The CSV files at {path} lack the columns {absent}.")
     layout = [declared[name] if name in declared.names else StructField(name, StringType()) for name in header]
     return reader.schema(StructType(layout)).csv(path).select(*declared.names)
+
+
+def read_headed_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """The non-blank data lines of CSV files with layouts of their own, whose fields hold no line breaks.
+
+    Each ``line`` has its file's ``path``, its ``line_no`` there, and the fields of that file's ``header``. A large
+    file is read in splits by many tasks. Only one row per split is then put in order, to find the header and the
+    number of lines before each split.
+    """
+    split = {"path": F.col("_metadata.file_path"), "start": F.col("_metadata.file_block_start")}
+    texts = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).withColumns(split)
+    # Within a split, the serials count up by 1.
+    line, serial = F.regexp_replace("value", r"\r\z", "").alias("line"), F.monotonically_increasing_id().alias("serial")
+    lines = materialise(texts.select(*split, line, serial))
+    splits = lines.groupBy(*split).agg(F.count("*").alias("lines"), F.min(F.struct("serial", "line")).alias("first"))
+    so_far = Window.partitionBy("path").orderBy("start")
+    shift = F.sum("lines").over(so_far) - F.col("lines") - F.col("first.serial") + 1
+    headers = splits.select(*split, shift.alias("shift"), F.first("first.line").over(so_far).alias("header"))
+    headed = lines.join(headers.withColumn("header", csv_fields(F.col("header"))), list(split))
+    numbered = headed.select("path", (F.col("serial") + F.col("shift")).alias("line_no"), "line", "header")
+    return numbered.where((F.col("line_no") > 1) & (F.col("line") != ""))

@@ -2,51 +2,46 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mudcast.runtime import materialise, spread
+from mudcast.runtime import materialise
 from mudcast.sources import files
+from mudcast.sources.csv_files import read_headed_lines
+from mudcast.sources.named_files import write_named_files
 from mudcast.sources.tables import Table
 
-# A download's number is its file's name, as in 17.csv, or its folder's, as in file_id=17/part-0.txt.
-_FILE_ID = r"/(?:file_id=)?(-?\d+)(?:\.csv|/[^/]+)$"
-
-
-def _file_id() -> Column:
-    return F.regexp_extract("_metadata.file_path", f".*{_FILE_ID}", 1).cast("bigint").alias("file_id")
-
 
 def read_downloads(spark: SparkSession, *folders: str) -> DataFrame:
-    """The ``file_id`` and ``body`` of each file. A file is read whole, as its lines mean nothing without its header."""
-    bodies = spark.read.text(list(folders), wholetext=True, recursiveFileLookup=True)
-    return bodies.select(_file_id(), F.col("value").alias("body"))
+    """The data lines of files that are named by their ``file_id``, as in 17.csv, each with its file's ``header``."""
+    file_id = F.regexp_extract("path", r"/(-?\d+)\.csv$", 1).cast("bigint").alias("file_id")
+    return read_headed_lines(spark, list(folders)).select(file_id, "line_no", "line", "header")
 
 
 class DownloadFolder(Table):
-    """Rows of ``file_id`` and ``body``, stored as one text file per download, with a line break added.
+    """Takes rows of ``file_id`` and ``body``, stores each byte for byte as a CSV file, and returns their data lines.
 
     Each load also lists its ids in a table, so that no file need be opened to tell which downloads are new.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, "file_id bigint, body string")
+        super().__init__(spark, path, "file_id bigint, line_no bigint, line string, header array<string>")
 
     def land(self, downloads: DataFrame) -> "DownloadFolder":
         """Add the downloads that are not there yet, as one load labelled with its number."""
         lists = [files.literal(f"{folder}/ids") for folder in self.folders()]
         landed = self.spark.read.schema("file_id bigint").parquet(*lists) if lists else self._no_rows()
-        new = materialise(spread(downloads.select("file_id", "body").join(landed, "file_id", "left_anti")))
+        new = materialise(downloads.select("file_id", "body").join(landed, "file_id", "left_anti"))
         if not new.isEmpty():
             self.append(new, f"delivery-{len(self.loads()) + 1}")
         return self
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        rows.select("file_id", "body").write.partitionBy("file_id").text(f"{folder}/files")
+        named = rows.select(F.format_string("%d.csv", "file_id").alias("name"), F.col("body").alias("text"))
+        write_named_files(named, f"{folder}/csv")
         rows.select("file_id").write.parquet(f"{folder}/ids")
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return self._no_rows()
-        landed = read_downloads(self.spark, *(files.literal(f"{folder}/files") for folder in folders))
-        return landed.withColumn("body", F.left("body", F.length("body") - 1))
+        return read_downloads(self.spark, *(files.literal(f"{folder}/csv") for folder in folders))

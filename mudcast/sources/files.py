@@ -22,12 +22,26 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def as_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme, which means the same on every machine."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
+def _matches(spark: SparkSession, folder: str, pattern: str) -> dict:
+    system, location = _locate(spark, f"{literal(folder)}/{pattern}")
+    depth, statuses = pattern.count("/") + 1, system.globStatus(location) or ()
+    return {"/".join(status.getPath().toString().split("/")[-depth:]): status for status in statuses}
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under ``folder`` that match a glob ``pattern``, relative to it and sorted."""
-    system, location = _locate(spark, f"{literal(folder)}/{pattern}")
-    depth = pattern.count("/") + 1
-    matches = (status.getPath().toString() for status in system.globStatus(location) or ())
-    return sorted("/".join(match.split("/")[-depth:]) for match in matches)
+    return sorted(_matches(spark, folder, pattern))
+
+
+def sizes(spark: SparkSession, folder: str, pattern: str) -> dict[str, int]:
+    """As ``find``, with the bytes of each file."""
+    return {path: status.getLen() for path, status in _matches(spark, folder, pattern).items()}
 
 
 def create(spark: SparkSession, path: str, text: str = "") -> None:

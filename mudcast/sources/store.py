@@ -1,57 +1,43 @@
 """The tables that the jobs keep under one output folder."""
 
-from datetime import datetime
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from mudcast.operators.components import LOADING_FIELDS
-from mudcast.operators.predictions import with_band
 from mudcast.runtime import new_folder
-from mudcast.schemas import FEATURE_FIELDS, FITTED_FIELDS, SCHEMAS
+from mudcast.schemas import FEATURE_FIELDS, SCHEMAS
 from mudcast.sources.board_export import RegionalBoards
+from mudcast.sources.csv_import import ImportedInputs
 from mudcast.sources.inputs import has_input, read_input
-from mudcast.sources.run_log import RunLog, run_name
+from mudcast.sources.ledger import Ledger
+from mudcast.sources.model_store import ModelSet, ModelStore
+from mudcast.sources.prediction_log import PredictionHistory, PredictionLog
+from mudcast.sources.run_log import RunLog
 from mudcast.sources.tables import CsvTable, DatedTable, MergedTable, ModelFolder, Schema, Table
 
 
-class PredictionLog(Table):
-    """The append-only history of all predictions, stored by run date."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, f"{SCHEMAS['prediction_log']}, band string, run_date date", ["run_date"])
-
-    def append(self, rows: DataFrame, label: str) -> bool:
-        """Add log entries with their ``band`` and ``run_date``, once per label."""
-        return super().append(with_band(rows).withColumn("run_date", F.col("run_ts").cast("date")), label)
-
-    def require_unused(self, run_ts: datetime) -> None:
-        """Fail if a run with this stamp is logged, since new models could then never log their predictions."""
-        if self.has(run_name(run_ts)):
-            raise ValueError(f"The run of {run_ts} is already logged with the present models; give a later run time.")
-
-
 class Store:
     """An output folder; without ``root``, a new one in the cluster's shared folder."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/") if root else new_folder(spark)
+        self.imported = ImportedInputs(spark, self.path("imported"))
         self.training = self.csv("training", f"day date, trail string, target int, {FEATURE_FIELDS}")
         self.scoring = self.csv("scoring", f"day date, trail string, {FEATURE_FIELDS}")
-        self.models = self.table("models", f"trail string, {FITTED_FIELDS}")
+        self.models = ModelStore(spark, self.path("models"))
         self.model_quality = self.table("reports/model_quality")
         self.pooled_model = ModelFolder(spark, self.path("pooled_model"))
-        self.loadings = self.table("component_loadings", LOADING_FIELDS)
         self.corrections = self.table("corrections")
         self.prediction_log = PredictionLog(spark, self.path("prediction_log"))
+        self.prediction_history = PredictionHistory(spark, self.path("published/prediction_history"))
         self.board = self.table("board")
         self.cells = self.table("published/heat_cells")
         self.regional_boards = RegionalBoards(spark, self.path("published/regional_boards"))
         self.run_log = RunLog(spark, self.path("run_log"))
 
     def adopt_models(self, data_dir: str) -> None:
-        """Start an empty model store from the models among the inputs, if there are any."""
+        """Start an empty model store from the models among the inputs, if any. They get the usual features."""
         if not self.models.exists() and has_input(self.spark, data_dir, "trail_models"):
             self.models.replace(read_input(self.spark, data_dir, "trail_models"))
 
@@ -60,9 +46,11 @@ class Store:
         if has_input(self.spark, data_dir, "prediction_log"):
             self.prediction_log.append(read_input(self.spark, data_dir, "prediction_log"), "history")
 
-    def current_models(self, data_dir: str) -> DataFrame:
+    def current_models(self, data_dir: str) -> ModelSet:
         """The stored models or, until there are any, those among the inputs."""
-        return self.models.read() if self.models.exists() else read_input(self.spark, data_dir, "trail_models")
+        if self.models.exists():
+            return self.models.current()
+        return ModelSet(read_input(self.spark, data_dir, "trail_models"))
 
     def current_log(self, data_dir: str) -> DataFrame:
         """The stored prediction log or, until there is one, that among the inputs."""
@@ -89,6 +77,11 @@ class Store:
         """A partitioned table that takes upserts."""
         return MergedTable(self.spark, self.path(name), schema, part)
 
+    def raw_replies(self, table: str, run_date: date) -> Ledger:
+        """What the weather service answered on one day, with the columns of the named reply table."""
+        schema = f"{SCHEMAS[table]}, error string, attempt int, usable boolean"
+        return Ledger(self.spark, self.path(f"raw/{table}/run_date={run_date}"), schema)
+
     def quarantine(self, name: str) -> Table:
         """The rows of an input that could not be used, with the reason."""
         return self.table(f"quarantine/{name}")

@@ -13,7 +13,7 @@ A table has one writer at a time.
 import json
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
-from typing import NamedTuple
+from typing import Any, NamedTuple
 from urllib.parse import quote, unquote
 
 from pyspark.ml import PipelineModel
@@ -29,6 +29,8 @@ Schema = str | StructType
 
 TRAIL_BUCKETS = 16
 
+_EXPIRY = "expired-before-"
+
 
 class Load(NamedTuple):
     """A finished load: its folder within the table, its label, and whether it hides earlier loads."""
@@ -38,6 +40,16 @@ class Load(NamedTuple):
     replaces: bool
 
 
+def load_folder(number: int) -> str:
+    """The name of a load's folder. Such names sort like their numbers."""
+    return f"load={number:09d}"
+
+
+def load_number(folder: str) -> int:
+    """The number of the load in ``folder``."""
+    return int(folder.removeprefix("load="))
+
+
 class Table:
     """A Parquet table whose loads either add to the earlier ones or replace them."""
 
@@ -54,9 +66,11 @@ class Table:
 
     def loads(self) -> list[Load]:
         """All finished loads, oldest first."""
-        markers = (marker.split("/") for marker in files.find(self.spark, self.path, "load=*/_{appended,replaced}_*"))
-        parsed = ((folder, *name.split("_", 2)) for folder, name in markers)
-        return [Load(folder, unquote(label), action == "replaced") for folder, _, action, label in parsed]
+        return self._finished("load=*")
+
+    def newest(self) -> str:
+        """The folder of the last finished load; empty if there is none."""
+        return max((load.folder for load in self.loads()), default="")
 
     def exists(self) -> bool:
         """Whether any load has finished."""
@@ -84,8 +98,7 @@ class Table:
 
     def require(self) -> DataFrame:
         """As ``read``, for a job that cannot do without the table: fail if nothing has been stored."""
-        if not self.exists():
-            raise FileNotFoundError(f"No table has been stored at {self.path}; run the stage that writes it first.")
+        self._fail_if_absent()
         return self.read()
 
     def read_load(self, label: str) -> DataFrame:
@@ -112,13 +125,22 @@ class Table:
             self._load(rows, label, replaces=True)
         return self
 
+    def _finished(self, folders: str) -> list[Load]:
+        markers = files.find(self.spark, self.path, folders + "/_{appended,replaced}_*")
+        parsed = ((folder, *name.split("_", 2)) for folder, name in (marker.split("/") for marker in markers))
+        return [Load(folder, unquote(label), action == "replaced") for folder, _, action, label in parsed]
+
+    def _fail_if_absent(self) -> None:
+        if not self.exists():
+            raise FileNotFoundError(f"No table has been stored at {self.path}; run the stage that writes it first.")
+
     def _load(self, rows: DataFrame, label: str | None, *, replaces: bool) -> None:
         self._mark(self._write_next(rows), label, "replaced" if replaces else "appended")
 
     def _next_folder(self) -> str:
         """The name of a load that no earlier attempt has used."""
         begun = files.find(self.spark, self.path, "load=*")
-        return f"load={int(begun[-1].removeprefix('load=')) + 1 if begun else 1:09d}"
+        return load_folder(load_number(begun[-1]) + 1 if begun else 1)
 
     def _write_next(self, rows: DataFrame) -> str:
         folder = self._next_folder()
@@ -132,6 +154,11 @@ class Table:
     def _mark(self, folder: str, label: str | None, action: str, text: str = "") -> None:
         files.create(self.spark, self._marker(folder, label, action), text)
 
+    def _note_of(self, load: Load) -> Any:
+        """What a load's marker says as JSON, if anything."""
+        marker = self._marker(load.folder, load.label, "replaced" if load.replaces else "appended")
+        return json.loads(files.read(self.spark, marker) or "null")
+
     def _write(self, rows: DataFrame, folder: str) -> None:
         if self.partition_by:
             # Gathers each partition into few files, but still splits a large one over many tasks.
@@ -251,6 +278,24 @@ class MergedTable(Table):
             rows = merge(self.read(touched).unionByName(rows))
         self._replace_parts(rows, touched, label)
 
+    def horizon(self) -> int | None:
+        """The first partition that has not expired, if any has."""
+        labels = (load.label for load in self.loads() if load.label.startswith(_EXPIRY))
+        return max((int(label.removeprefix(_EXPIRY)) for label in labels), default=None)
+
+    def expire_before(self, first: int) -> None:
+        """Take the earlier partitions out of the table. Only a marker is written, and no row is read."""
+        parts, horizon = self.parts(), self.horizon()
+        kept = sorted((part, load) for part, load in parts.items() if part >= first)
+        if len(kept) < len(parts) or horizon is None or horizon < first:
+            self._mark(self._next_folder(), f"{_EXPIRY}{first}", "appended", json.dumps(kept))
+
+    def superseded(self) -> list[str]:
+        """The folders of the rewritten and the expired partitions. The markers beside them are still needed."""
+        used, newest = set(self.folders()), self.newest()
+        written = (name for name in files.find(self.spark, self.path, "load=*/part=*") if name.split("/")[0] <= newest)
+        return [folder for name in written if (folder := f"{self.path}/{name}") not in used]
+
     def rewritten_by(self, label: str) -> tuple[DataFrame, DataFrame]:
         """The rows of the partitions that one load rewrote, before and after it."""
         before, after, touched = self._change(label)
@@ -267,9 +312,7 @@ class MergedTable(Table):
         return step
 
     def _parts_after(self, loads: Sequence[Load]) -> dict[int, str]:
-        if not loads:
-            return {}
-        return dict(json.loads(files.read(self.spark, self._marker(loads[-1].folder, loads[-1].label, "appended"))))
+        return dict(self._note_of(loads[-1])) if loads else {}
 
     def _change(self, label: str) -> tuple[dict[int, str], dict[int, str], list[int]]:
         loads = self.loads()

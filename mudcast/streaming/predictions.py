@@ -89,14 +89,15 @@ def stream_scoring(
     """
     store = Store(spark, out_dir)
     _rebuild_runs_with_new_replies(store, data_dir)
-    history, models = scoring_history(store), store.current_models(data_dir)
-    arrivals = stream_folder(spark, history.path, f"{SCORING_FILE_SCHEMA}, load int", files_per_batch)
+    history, (models, manifest) = scoring_history(store), store.current_models(data_dir)
+    arrivals = stream_folder(spark, history.path, f"{history.schema}, load int", files_per_batch)
     current = history.is_current(F.col("version"))
     with StreamJob(spark, store.root, "scored_runs") as job:
         log = Table(spark, job.store.path("prediction_log"), f"{SCORED_RUN_SCHEMA}, version int", ["run_date"])
 
         def extend_log(rows: DataFrame, label: str) -> None:
-            scored = predictions.with_band(score(rows.withColumnRenamed("load", "version").where(current), models))
+            inputs = manifest.inputs(rows.withColumnRenamed("load", "version").where(current), "run_date", "version")
+            scored = predictions.with_band(score(inputs, models, manifest.features))
             stamped = scored.withColumn("run_ts", at_time_of_day(F.col("run_date"), RUN_TIME_OF_DAY))
             log.append(stamped.select(log.fields.names), label)
 
@@ -112,11 +113,20 @@ def stream_latest_predictions(
     files_per_batch: int | None = None,
     first_day: date = BOARD_DATE,
 ) -> DataFrame:
-    """Keep the newest prediction of each trail and coming day current as runs arrive."""
-    entries = coming_entries(stream_input(spark, data_dir, "prediction_log", files_per_batch), first_day)
+    """Keep the newest prediction of each trail and coming day current as runs arrive.
+
+    The days before ``first_day`` leave the stored table for good, so it stays as small as the forecast is long. A
+    late entry for a coming day is never lost. To go back to an earlier day, start anew in another ``out_dir``.
+    """
+    log = stream_input(spark, data_dir, "prediction_log", files_per_batch)
+    entries, first_part = predictions.with_band(coming_entries(log, first_day)), (first_day - date(1970, 1, 1)).days
     with StreamJob(spark, out_dir, "latest_predictions") as job:
-        table = job.upsert("current", predictions.with_band(entries), F.unix_date("day"), predictions.latest)
-    return table.read().where(F.col("day") >= first_day)
+        horizon = job.store.merged("current", entries.schema, F.unix_date("day")).horizon()
+        if horizon is not None and first_part < horizon:
+            raise ValueError(f"The predictions for {first_day} have already expired from {job.store.root}.")
+        table = job.upsert("current", entries, F.unix_date("day"), predictions.latest)
+    table.expire_before(first_part)
+    return table.read()
 
 
 def _newest_sides(sides: DataFrame) -> DataFrame:

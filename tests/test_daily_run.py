@@ -8,6 +8,7 @@ import pytest
 from mudcast.__main__ import main
 from mudcast.defaults import FEATURES, RUN_TS
 from mudcast.operators.board import current_board
+from mudcast.operators.features import Labelling
 from mudcast.plans import daily, features, predictions, stored_models
 from mudcast.plans.daily_sql import DAILY_RUN, PREDICT_AND_LOG, PREPARE_DATA
 from mudcast.plans.stages import DailyRun
@@ -101,8 +102,8 @@ def test_the_old_models_stay_until_training_has_finished(spark, awkward_dir, out
     assert "Only A Model" not in column(store.models.read(), "trail")
     assert outcomes(store)[:3] == ["prepare succeeded", "train failed", "train succeeded"]
     assert len(store.table("reports/search").loads()) == 1, "the finished search is not run again"
-    daily.model_report(spark, awkward_dir, out_dir=out_dir, candidates=3)
-    assert len(store.table("reports/search").loads()) == 2, "a new training table needs a new search"
+    daily.model_report(spark, awkward_dir, out_dir=out_dir, candidates=3, labelling=Labelling(cutoff=day(70)))
+    assert len(store.table("reports/search").loads()) == 2, "other training rows need a new search"
 
 
 def test_a_first_run_needs_no_history_and_logs_what_its_saved_models_predict(spark, sample_dir, out_dir, tmp_path):
@@ -156,7 +157,7 @@ def test_the_zone_decides_the_days_and_hidden_trails_stay_off_the_map(spark, tmp
 def test_the_command_line_takes_features_a_station_name_and_boards_to_export(spark, awkward_dir, out_dir):
     lists, exported = [["awnd", "prcp_2d"], ["pc1_5d", "prcp"]], ["ridge", "Quillfern Hollow"]
     options = ["--retrain", "--candidates", "2", "--station-name", "TWIN", "--regional-boards", "--export", *exported]
-    options += ["--features", *lists[0], "--features", *lists[1]]
+    options += ["--features", *lists[0], "--features", *lists[1], "--history-csv", "--attributions-csv"]
     main(["daily", "--data-dir", awkward_dir, "--out-dir", out_dir, "--run-ts", "2023-04-30T06:30", *options], spark)
 
     store = Store(spark, out_dir)
@@ -169,3 +170,9 @@ def test_the_command_line_takes_features_a_station_name_and_boards_to_export(spa
     board = store.board.read().select("day", "trail", "percent").dropna()
     assert bag(BoardExport(spark, store.path("published/board")).read()) == bag(board.where(board.trail.isin(exported)))
     assert bag(store.regional_boards.read().select(board.columns).dropna()) == bag(board)
+    history = store.prediction_history.read()
+    assert bag(history) == bag(store.prediction_log.read().select(history.columns))
+    sheet = store.csv("published/attributions").read()
+    assert sheet.columns == ["trail", "day", "base", *lists[0], *lists[1]]
+    cells = sheet.unpivot(sheet.columns[:3], None, "feature", "attribution").dropna(subset="attribution")
+    assert bag(cells) == bag(store.table("reports/attributions").read().select(cells.columns))

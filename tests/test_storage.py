@@ -13,10 +13,13 @@ from mudcast.plans.features_sql import SCORING_BACKFILL
 from mudcast.plans.stations import merge_downloads, station_csv_ingest, stored_readings
 from mudcast.plans.stations_sql import STATION_UPSERT
 from mudcast.plans.status import status_ingest
+from mudcast.runtime import setting
+from mudcast.sources import board_export, csv_files
 from mudcast.sources.board_export import BoardExport
 from mudcast.sources.csv_files import read_csv
-from mudcast.sources.downloads import DownloadFolder
-from mudcast.sources.inputs import import_csv, read_input
+from mudcast.sources.csv_import import import_csv
+from mudcast.sources.downloads import DownloadFolder, read_downloads
+from mudcast.sources.inputs import read_input
 from mudcast.sources.store import Store
 from tests.comparison import assert_same_rows, run_sql
 from tests.helpers import bag, column, day, deliver, stopped_before_marking, unreadable
@@ -111,6 +114,29 @@ def test_regional_boards_are_plain_csv_with_a_sorted_column_per_trail(spark, sto
     assert bag(read) >= Counter(cells) and read.count() == 2 * len(NAMES) + 1
 
 
+def test_a_station_with_100_000_trails_is_written_and_read_field_by_field(spark, store, monkeypatch):
+    trails = spark.range(100_000).withColumn("trail", F.format_string("Trail, %06d", "id"))
+    cells = trails.select("*", F.explode(F.lit([0, 1, 2]))).where("(id + col) % 5 > 0").selectExpr(
+        "'Å +1' AS station", "trail", "date_add('2023-01-01', col) AS day", "id / 1000 + col AS percent"
+    )
+    longest, write = [], board_export.write_named_files
+
+    def measuring(pieces, *arguments):
+        longest.extend(pieces.agg(F.max(F.length("text"))).first())
+        write(pieces, *arguments)
+
+    monkeypatch.setattr(board_export, "write_named_files", measuring)
+    boards = store.regional_boards.replace(cells)
+    ((header, *lines),) = (list(csv.reader(file.open(newline=""))) for file in Path(boards.path).rglob("board.csv"))
+    assert header == ["Date", *(f"Trail, {number:06d}" for number in range(100_000))] and longest[0] < 30
+    assert [len(line) for line in lines] == 3 * [100_001] and lines[0][:3] == ["2023-01-01", "", "0.001"]
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "500000"):
+        read = boards.read().toArrow()
+    assert len(read) == 300_000
+    placed = cells.selectExpr("*", "day(day) AS row_no", "int(right(trail, 6)) + 1 AS column_no")
+    assert_same_rows(read.drop_null(), placed.select(read.column_names).toArrow())
+
+
 def test_rebuilding_one_date_leaves_the_others_untouched(spark, store):
     table = store.dated("features", "value string, run_date date")
     table.replace_dates(spark.createDataFrame([("old", day(1)), ("old", day(2)), ("older", day(2))], table.schema))
@@ -176,11 +202,29 @@ def test_strict_ingest_fails_on_an_unknown_status_and_keeps_the_stored_updates(s
 
 def test_downloads_are_landed_one_file_each_and_only_once(spark, store, awkward_dir):
     downloads, folder = read_input(spark, awkward_dir, "station_files"), DownloadFolder(spark, store.path("downloads"))
-    landed = folder.land(downloads.where("file_id < 4")).land(downloads).land(downloads).read()
-    assert len(folder.loads()) == 2
-    assert len(landed.inputFiles()) == downloads.count()
-    bodies = [{row.file_id: row.body.rstrip("\n") for row in rows.collect()} for rows in (landed, downloads)]
-    assert bodies[0] == bodies[1]
+    folder.land(downloads.where("file_id < 4")).land(downloads).land(downloads)
+    landed = list(Path(folder.path).rglob("*.csv"))
+    assert len(folder.loads()) == len({file.parent for file in landed}) == 2 and len(landed) == downloads.count()
+    bodies = {int(file.stem): file.read_bytes().decode() for file in landed}
+    assert bodies == dict(downloads.select("file_id", "body").collect())
+
+
+def test_a_large_download_is_read_by_many_tasks_with_its_own_header_and_line_numbers(spark, tmp_path, monkeypatch):
+    lines = ["" if number % 7 == 0 else f"{number},é{'x' * (number % 50)}" for number in range(2, 5000)]
+    lines[100] += 30_000 * "x"
+    Path(tmp_path, "1.csv").write_bytes("\r\n".join(['"A,a",B', *lines]).encode())
+    Path(tmp_path, "2.csv").write_text("C\nsmall\n")
+    tasks, materialise = [], csv_files.materialise
+
+    def counting_tasks(rows):
+        tasks.append(rows.select(F.spark_partition_id()).distinct().count())
+        return materialise(rows)
+
+    monkeypatch.setattr(csv_files, "materialise", counting_tasks)
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "10000"):
+        found = sorted(map(tuple, read_downloads(spark, str(tmp_path)).collect()))
+    expected = [(1, number, line, ["A,a", "B"]) for number, line in enumerate(lines, 2) if line]
+    assert found == [*expected, (2, 2, "small", ["C"])] and tasks[0] > 10
 
 
 def test_every_data_line_is_accepted_or_quarantined_once(spark, store, awkward_dir, tmp_path):

@@ -135,6 +135,29 @@ def test_a_newer_prediction_without_a_chance_takes_back_its_pair(spark, tmp_path
         assert column(predictions.stream_live_log_loss(spark, data_dir, out_dir=out_dir), "grade") == grades
 
 
+def test_past_days_expire_from_the_stored_table_and_late_entries_for_coming_days_still_count(spark, tmp_path, out_dir):
+    table = Store(spark, f"{out_dir}/streams/latest_predictions").merged("current", None, None)
+
+    def current_from(first, *entries):
+        log = [(trail, str(day(number)), chance, datetime(2023, 1, 1, hour)) for trail, number, chance, hour in entries]
+        data_dir = deliver(tmp_path / "inputs", prediction_log=log)
+        rows = predictions.stream_latest_predictions(spark, data_dir, out_dir=out_dir, first_day=day(first))
+        assert bag(rows) == bag(table.read())
+        return {(row.trail, row.day.day): row.chance for row in rows.collect()}
+
+    assert len(current_from(1, *(("A", number, 0.5, 8) for number in (1, 2, 3, 4)))) == 4
+    past = table.folders()[:2]
+    with unreadable(past):
+        late = [("A", 2, 0.9, 9), ("A", 3, 0.1, 7), ("B", 3, 0.2, 0), ("A", 4, 0.3, 9)]
+        assert current_from(3, *late) == {("A", 3): 0.5, ("B", 3): 0.2, ("A", 4): 0.3}
+    assert len(table.folders()) == 2 and set(past) < set(table.superseded())
+    with stopped_before_marking("current"):
+        current_from(4)
+    assert current_from(4) == {("A", 4): 0.3}
+    with pytest.raises(ValueError, match="expired"):
+        current_from(3)
+
+
 def test_scoring_files_are_logged_once_despite_stops_and_second_deliveries(spark, awkward_dir, tmp_path, out_dir):
     rows, models = run_sql(SCORING_BACKFILL, awkward_dir), read_input(spark, awkward_dir, "trail_models")
     inbox = str(tmp_path / "scoring.parquet")

@@ -5,9 +5,11 @@ from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql.classic.dataframe import DataFrame
 
 from mudcast.operators.ranking import number_rows
 from mudcast.sources.downloads import DownloadFolder
+from mudcast.sources.named_files import write_named_files
 from mudcast.sources.store import Store
 from tests.helpers import bag, column
 
@@ -33,8 +35,26 @@ def test_a_stored_table_holds_each_row_once(spark, flaky_ids, out_dir):
 
 
 def test_each_download_is_landed_once(spark, flaky_ids, out_dir):
-    landed = DownloadFolder(spark, out_dir).replace(flaky_ids.selectExpr("id AS file_id", "string(id) AS body"))
-    assert bag(landed.read()) == Counter((number, str(number)) for number in range(400))
+    landed = DownloadFolder(spark, out_dir).replace(flaky_ids.selectExpr("id AS file_id", "'n\\n' || id AS body"))
+    assert bag(landed.read().select("file_id", "line")) == Counter((number, str(number)) for number in range(400))
+
+
+def test_a_task_that_dies_within_a_file_leaves_no_part_of_it(spark, tmp_path, monkeypatch):
+    map_in_arrow = DataFrame.mapInArrow
+
+    def first_batch_only(batches):
+        for number, batch in enumerate(batches):
+            if number and not TaskContext.get().attemptNumber():
+                raise RuntimeError("lost for the test")
+            yield batch
+
+    def map_unreliably(rows, task, schema):
+        return map_in_arrow(rows, lambda batches: task(first_batch_only(batches)), schema)
+
+    monkeypatch.setattr(DataFrame, "mapInArrow", map_unreliably)
+    write_named_files(spark.range(30_000).selectExpr("id", "'a' AS name", "id || ',' AS text"), str(tmp_path), ["id"])
+    assert Path(tmp_path, "a").read_text() == "".join(f"{number}," for number in range(30_000))
+    assert len(list(tmp_path.iterdir())) == 2 and len(spark.read.text(str(tmp_path)).inputFiles()) == 1
 
 
 @pytest.mark.usefixtures("many_partitions")

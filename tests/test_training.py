@@ -221,7 +221,7 @@ def test_each_trail_predicts_with_the_stored_model_of_its_best_features(spark, s
     assert bag(logged.select(choice).distinct()) == bag(best.select(choice))
     for model in store.models.read().join(best, "trail").collect():
         assert tuple(model.features) == training.FEATURE_SETS[model.feature_set]
-    rows = with_components(coming_days(spark, sample_dir, [RUN_DATE]), store.loadings.read().collect())
+    rows = with_components(coming_days(spark, sample_dir, [RUN_DATE]), store.models.manifest().loadings)
     again = score(rows, store.models.read(), training.all_features(training.FEATURE_SETS)).cache()
     assert_same_rows(logged.select("trail", "day", "chance"), again.select("trail", "day", "chance").toArrow())
     assert again.corr("chance", "prcp_3d") < -0.3
