@@ -75,6 +75,12 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"Cannot rename {path} to {new_path}")
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a scratch folder that this run made."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)
+
+
 def remove_at_exit(spark: SparkSession, path: str) -> None:
     """Have a scratch folder that this run made removed when the application ends."""
     system, location = _locate(spark, path)
