@@ -1,14 +1,20 @@
-"""Exact nearest neighbours by cosine among sparse vectors, with a block-max inverted index (Ding and Suel, 2011)."""
+"""Exact nearest neighbours by cosine among sparse vectors, with a block-max inverted index (Ding and Suel, 2011).
 
+Weights are held in fixed point, so fine that a similarity is right to six decimals, and so coarse that every sum of
+their products is exact in double precision. So the order of a sum decides no tie.
+"""
+
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 
 from mudcast.llm.arrays import offsets_of, owners, ranges, segment_sums, slices
 
-# Similarities are compared to so many decimals, so that the order of a sum decides no tie.
-DECIMALS = 12
-TERMS_AT_ONCE = 1 << 12
+INDEXED_STEPS, QUERY_STEPS = 2.0**24, 2.0**28
+# A posting list with at least this share of its block's vectors is stored as a full row.
+DENSE_SHARE = 1 / 16
+POSTINGS_AT_ONCE = 1 << 15
 
 
 class SparseRows(NamedTuple):
@@ -18,83 +24,95 @@ class SparseRows(NamedTuple):
     terms: np.ndarray
     weights: np.ndarray
 
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """By row, the sum of one value per entry."""
+        return segment_sums(values, offsets_of(self.sizes))
+
     def normalised(self) -> "SparseRows":
-        norms = np.sqrt(segment_sums(self.weights**2, offsets_of(self.sizes)))
-        return self._replace(weights=self.weights / np.repeat(norms, self.sizes))
+        return self._replace(weights=self.weights / np.repeat(np.sqrt(self.sums(self.weights**2)), self.sizes))
 
     def take(self, rows: np.ndarray) -> "SparseRows":
         entries = ranges(offsets_of(self.sizes)[rows], self.sizes[rows])
         return SparseRows(self.sizes[rows], self.terms[entries], self.weights[entries])
 
+    def where(self, kept: np.ndarray) -> "SparseRows":
+        """The same rows with some of their entries."""
+        entries = np.flatnonzero(kept)
+        sizes = np.diff(np.searchsorted(entries, offsets_of(self.sizes)))
+        return SparseRows(sizes, self.terms[entries], self.weights[entries])
 
-class BlockMaxIndex:
-    """Posting lists over non-negative unit vectors, cut into aligned blocks that know their greatest weight.
 
-    A query's dot product with those maxima bounds its similarity to everything in a block. It opens blocks by
-    falling bound, and stops when the bound falls below its k-th best similarity.
+class Block(NamedTuple):
+    """The posting lists of some non-negative unit vectors: one for each of the ``terms``, with its greatest weight.
+
+    The first lists are the rows of ``dense``. Each other has the ``slots`` and ``weights`` between its ``offsets``.
     """
 
-    def __init__(self, vectors: SparseRows, vocabulary: int, block_size: int = 64):
-        row = owners(vectors.sizes)
-        # Vectors that stand out on the same term share blocks, which keeps the bounds tight.
-        marked = vectors.weights / np.sqrt(np.bincount(vectors.terms)[vectors.terms])
-        leading = np.lexsort((marked, row))[np.cumsum(vectors.sizes[vectors.sizes > 0]) - 1]
-        order = row[leading[np.lexsort((marked[leading], vectors.terms[leading]))]]
-        self.blocks, self.block_size = len(order) // block_size + 1, block_size
-        self.rows = np.pad(order, (0, self.blocks * block_size - len(order))).reshape(self.blocks, block_size)
-        place = np.zeros(len(vectors.sizes), np.int64)
-        place[order] = np.arange(len(order))
-        block, slot = np.divmod(place[row], block_size)
-        cell = vectors.terms * self.blocks + block
-        by_cell = np.argsort(cell, kind="stable")
-        self.slots, self.weights = slot[by_cell].astype(np.int32), vectors.weights[by_cell]
-        # Only the cells with postings are held, so the index grows with the vectors and not with terms times blocks.
-        self.cells, counts = np.unique_counts(cell)
-        self.postings = offsets_of(counts)
-        self.maxima = np.maximum.reduceat(self.weights, self.postings[:-1])
-        self.term_cells = offsets_of(np.bincount(self.cells // self.blocks, minlength=vocabulary))
-
-    def _block_maxima(self, terms: np.ndarray) -> np.ndarray:
-        """The greatest weight of each of the terms in each block."""
-        distinct, inverse = np.unique_inverse(terms)
-        counts = self.term_cells[distinct + 1] - self.term_cells[distinct]
-        held, maxima = ranges(self.term_cells[distinct], counts), np.zeros((len(distinct), self.blocks))
-        maxima[owners(counts), self.cells[held] % self.blocks] = self.maxima[held]
-        return maxima[inverse]
-
-    def _similarities(self, queries: SparseRows, blocks: np.ndarray) -> np.ndarray:
-        """By query and slot, the similarity to the vectors in one block per query."""
-        query = owners(queries.sizes)
-        cell = queries.terms * self.blocks + blocks[query]
-        starts, ends = self.postings[np.searchsorted(self.cells, [cell, cell + 1])]
-        counts = ends - starts
-        posting = ranges(starts, counts)
-        products = np.repeat(queries.weights, counts) * self.weights[posting]
-        target = np.repeat(query, counts) * self.block_size + self.slots[posting]
-        return np.bincount(target, products, len(blocks) * self.block_size).reshape(len(blocks), -1).round(DECIMALS)
-
-    def _search(self, queries: SparseRows, k: int) -> tuple[np.ndarray, np.ndarray]:
-        products = self._block_maxima(queries.terms) * queries.weights[:, None]
-        bounds = np.add.reduceat(products, offsets_of(queries.sizes)[:-1]).round(DECIMALS)
-        best, similarity, asking = np.full((len(bounds), k), -1), np.zeros((len(bounds), k)), np.arange(len(bounds))
-        for blocks in np.argsort(-bounds, axis=1).T:
-            bound = bounds[asking, blocks[asking]]
-            asking = asking[(bound > 0) & (bound >= similarity[asking, -1])]
-            if not len(asking):
-                break
-            rows = np.hstack([best[asking], self.rows[blocks[asking]]])
-            scores = np.hstack([similarity[asking], self._similarities(queries.take(asking), blocks[asking])])
-            top = np.lexsort((rows, -scores))[:, :k]
-            best[asking], similarity[asking] = np.take_along_axis(rows, top, 1), np.take_along_axis(scores, top, 1)
-        return best, similarity
-
-    def nearest(self, queries: SparseRows, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """By query, the k most similar rows and their similarities, ties to the lower row.
-
-        Where fewer rows share a term with the query, the rest is row -1 with similarity zero.
-        """
-        best, similarity = np.full((len(queries.sizes), k), -1), np.zeros((len(queries.sizes), k))
-        filled = np.flatnonzero(queries.sizes)
-        for part in slices(queries.sizes[filled], TERMS_AT_ONCE):
-            best[filled[part]], similarity[filled[part]] = self._search(queries.take(filled[part]), k)
-        return best, similarity
+    ids: np.ndarray
+    terms: np.ndarray
+    maxima: np.ndarray
+    dense: np.ndarray
+    offsets: np.ndarray
+    slots: np.ndarray
+    weights: np.ndarray
+
+    @classmethod
+    def of(cls, ids: np.ndarray, vectors: SparseRows) -> "Block":
+        terms, term, counts = np.unique(vectors.terms, return_inverse=True, return_counts=True)
+        longest_first = np.argsort(-counts, kind="stable")
+        order, counts = np.argsort(np.argsort(longest_first)[term], kind="stable"), counts[longest_first]
+        slots = owners(vectors.sizes)[order].astype(np.min_scalar_type(len(ids)))
+        weights = (np.rint(vectors.weights[order] * INDEXED_STEPS).clip(min=1) / INDEXED_STEPS).astype(np.float32)
+        offsets, long = offsets_of(counts), np.count_nonzero(counts >= max(2, DENSE_SHARE * len(ids)))
+        dense, held = np.zeros((long, len(ids)), np.float32), offsets[long]
+        dense[owners(counts[:long]), slots[:held]] = weights[:held]
+        rest = (offsets - held).clip(min=0).astype(np.int32), slots[held:], weights[held:]
+        return cls(ids, terms[longest_first], np.maximum.reduceat(weights, offsets[:-1]), dense, *rest)
+
+    def similarities(self, queries: SparseRows) -> np.ndarray:
+        """By query and slot, for queries whose terms are numbers of this block's lists, or -1."""
+        long = queries.where((queries.terms >= 0) & (queries.terms < len(self.dense)))
+        matrix = np.zeros((len(long.sizes), len(self.dense)))
+        matrix[owners(long.sizes), long.terms] = long.weights
+        found, short = matrix @ self.dense.astype(float), queries.where(queries.terms >= len(self.dense))
+        starts, row = self.offsets[short.terms], owners(short.sizes) * len(self.ids)
+        counts = self.offsets[short.terms + 1] - starts
+        for some in slices(counts, POSTINGS_AT_ONCE):
+            entry = owners(counts[some])
+            posting = (starts[some] - offsets_of(counts[some])[:-1]).take(entry) + np.arange(len(entry))
+            products = short.weights[some].take(entry) * self.weights.take(posting)
+            np.add.at(found.ravel(), row[some].take(entry) + self.slots.take(posting), products)
+        return found
+
+
+def nearest(blocks: Sequence[Block], queries: SparseRows, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query, id and similarity of each unit query's k most similar vectors that share a term with it, ties by id.
+
+    A query's dot product with a block's maxima bounds its similarity to everything in the block. It opens the block
+    with the highest bound first, and another only if the bound reaches its k-th best similarity.
+    """
+    terms, entry_terms = np.unique_inverse(queries.terms)
+    queries = SparseRows(queries.sizes, entry_terms, np.rint(queries.weights * QUERY_STEPS).clip(min=1) / QUERY_STEPS)
+    place = np.full(1 + max(part.max(initial=0) for part in (terms, *(block.terms for block in blocks))), -1, np.int32)
+    place[terms] = np.arange(len(terms))
+    lists, bounds = np.full((len(blocks), len(terms) + 1), -1, np.int32), np.zeros((len(blocks), len(queries.sizes)))
+    for block, own, bound in zip(blocks, lists, bounds):
+        own[place[block.terms]] = np.arange(len(block.terms))
+        bound[:] = queries.sums(np.append(block.maxima, 0.0)[own].take(queries.terms) * queries.weights)
+
+    best, floor = (np.zeros(0, int), np.zeros(0, int), np.zeros(0)), np.full(len(queries.sizes), np.finfo(float).tiny)
+    highest = bounds == bounds.max(axis=0, initial=0)
+    for turn in highest, ~highest:
+        for block, own, bound, due in zip(blocks, lists, bounds, turn):
+            if not len(asking := np.flatnonzero(due & (bound >= floor))):
+                continue
+            asked = queries.take(asking)
+            found = block.similarities(asked._replace(terms=own.take(asked.terms)))
+            if turn is highest and len(block.ids) > k:
+                floor[asking] = np.maximum(floor[asking], np.partition(found, -k, axis=1)[:, -k])
+            row, slot = np.divmod(np.flatnonzero(found >= floor[asking, None]), len(block.ids))
+            query, ids, similarity = map(np.concatenate, zip(best, (asking[row], block.ids[slot], found[row, slot])))
+            order, rank = np.lexsort((ids, -similarity, query)), ranges(1, np.bincount(query))
+            floor[query[order[rank == k]]] = similarity[order[rank == k]]
+            best = tuple(column[order[rank <= k]] for column in (query, ids, similarity))
+    return best

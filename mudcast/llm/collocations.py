@@ -32,7 +32,7 @@ from mudcast.llm.arrays import (
     slices,
     text_bytes,
 )
-from mudcast.llm.frames import Columns, as_text, map_tasks, quoted, share, stored, task_count
+from mudcast.llm.frames import Columns, as_text, map_partitions, map_tasks, quoted, share, stored, task_count
 from mudcast.llm.sieve import Sieve
 from mudcast.llm.words import Words, alphabet
 from mudcast.operators.columns import union_all
@@ -129,10 +129,7 @@ def _count(texts: DataFrame, size: float, marks: Callable[[Clauses], Iterator[np
     """
     buckets = task_count(texts.sparkSession, size, BUCKET_BYTES)
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        if not (batches := list(batches)):
-            return
-        rows = pa.concat_batches(batches)
+    def add_up(rows: pa.RecordBatch) -> Iterator[Columns]:
         parts, lines = rows["part"].dictionary_encode(), pc.split_pattern(rows["lines"], b"\n")
         part, counts = np.repeat(parts.indices.to_numpy(), list_sizes(lines)), rows["counts"].flatten().to_numpy()
         single = np.repeat(~pc.match_substring(rows["lines"], " ").to_numpy(zero_copy_only=False), list_sizes(lines))
@@ -146,7 +143,7 @@ def _count(texts: DataFrame, size: float, marks: Callable[[Clauses], Iterator[np
 
     ddl = "part string, bucket int, lines binary, counts array<int>"
     tallies = _map_clauses(texts, lambda clauses: clauses.tallies(marks(clauses), buckets), ddl)
-    found = map_tasks(tallies.repartitionById(buckets, "bucket"), add_up, "part string, phrase binary, count long")
+    found = map_partitions(tallies.repartitionById(buckets, "bucket"), add_up, "part string, phrase binary, count long")
     return stored(found.withColumn("phrase", F.col("phrase").cast("string")))
 
 

@@ -2,7 +2,9 @@
 
 import math
 import pickle
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from itertools import chain
 from typing import Any
 
 import pyarrow as pa
@@ -62,6 +64,14 @@ def with_findings(docs: DataFrame, findings: DataFrame, id_col: str, text_col: s
     return joined.select(*findings.columns, as_text(row[text_col]).alias("text"), row.alias("row"))
 
 
+def without(docs: DataFrame, unwanted: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """The rows of ``docs`` whose keys are not ``unwanted``.
+
+    The keys are stored first. So Spark knows their size, and leaves the texts where they are if the keys are few.
+    """
+    return keyed(docs, id_col, text_col).join(stored(unwanted.select(KEY)), KEY, "left_anti").select("row.*")
+
+
 def with_results(rows: DataFrame, /, *names: str, **values: Column) -> DataFrame:
     """Unnest the input ``row`` and add result columns, which replace its columns of the same names."""
     taken = {name.lower() for name in (*names, *values)}
@@ -70,24 +80,35 @@ def with_results(rows: DataFrame, /, *names: str, **values: Column) -> DataFrame
     return rows.select(*inputs, *names, *(value.alias(name) for name, value in values.items()))
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to a new table in the shared folder and read them back.
-
-    The table survives lost executors, tells the optimiser its size, and goes when the application ends.
-    The shuffle files that led to it are released at once. Rows go to Python in small batches on the way, since
-    neither Arrow's buffers nor the workers count against an executor's heap.
-    """
+def _written(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     spark = rows.sparkSession
-    path = new_folder(spark)
     with (
         setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"),
         setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(ARROW_BYTES)),
     ):
-        rows.write.option("parquet.block.size", 16 << 20).parquet(path, compression="zstd")
+        rows.write.option("parquet.block.size", 16 << 20).partitionBy(*partition_by).parquet(path, compression="zstd")
     files.remove_at_exit(spark, path)
     return spark.read.schema(rows.schema).parquet(files.literal(path))
 
 
+def stored(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Write ``rows`` to a new table in the shared folder and read them back.
+
+    The table survives lost executors, tells the optimiser its size, and goes when the application ends.
+    The shuffle files that led to it are released at once. Rows go to Python in small batches on the way, since
+    neither Arrow's buffers nor the workers count against an executor's heap.
+    """
+    return _written(rows, new_folder(rows.sparkSession), partition_by)
+
+
+@contextmanager
+def scratch(rows: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
+    """As ``stored``, for a large table that goes at the end of a block. Store what is made from it within the block."""
+    path = new_folder(rows.sparkSession)
+    yield _written(rows, path, partition_by)
+    files.remove(rows.sparkSession, path)
+
+
 def task_count(spark: SparkSession, units: int, per_task: int) -> int:
     """Enough tasks to give each at most about ``per_task`` units of work, and every core one."""
     return max(math.ceil(units / per_task), spark.sparkContext.defaultParallelism)
@@ -125,7 +146,7 @@ def small_batches(batches: Iterable[pa.RecordBatch], column: str = "text") -> It
             yield batch[part]
 
 
-def large_batches(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+def large_batches(batches: Iterable[pa.RecordBatch], rows: float) -> Iterator[pa.RecordBatch]:
     """Join batches until they have at least so many ``rows``, for kernels that combine what they see together."""
     waiting, count = [], 0
     for batch in batches:
@@ -155,6 +176,11 @@ def map_tasks(rows: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterab
     return rows.mapInArrow(run, ddl)
 
 
+def map_partitions(rows: DataFrame, kernel: Callable[[pa.RecordBatch], Iterable[Columns]], ddl: str) -> DataFrame:
+    """Run ``kernel`` on each partition that has rows, as one batch. The caller bounds the partitions."""
+    return map_tasks(rows, lambda batches: chain.from_iterable(map(kernel, large_batches(batches, math.inf))), ddl)
+
+
 def map_texts(rows: DataFrame, kernel: Callable[[pa.RecordBatch], Columns], ddl: str) -> DataFrame:
     """Turn each small batch of rows with a ``text`` into any number of rows."""
     return map_tasks(rows, lambda batches: map(kernel, small_batches(batches)), ddl)

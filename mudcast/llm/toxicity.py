@@ -1,9 +1,11 @@
 """Score documents for toxicity by the votes of their nearest labelled examples under TF-IDF cosine.
 
-A few abusive words make a long text toxic, so over all words a text's neighbours would only share its topic
-and language. The vectors therefore have a term for each word or stem that the labels single out, and one for
-all other words together, against which one stray word weighs less than many. Within that space the search is
-exact, and the votes are calibrated on the examples, each one left out of its own vote.
+Every word is a term. A few abusive words make a long text toxic, so by plain TF-IDF its neighbours would only share
+its topic and language; the labels therefore raise the weight of the words that go with them. The votes are calibrated
+on examples that are each left out of their own vote.
+
+The weights of all words stay in a table. The examples are indexed in blocks of similar texts, which are broadcast in
+waves of bounded size, and the few words of a document that a wave lacks are joined to that table for its norm.
 """
 
 import math
@@ -12,187 +14,235 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mudcast.llm.arrays import as_lists, as_structs, list_sizes, mix, owners, positions_in
-from mudcast.llm.block_max import BlockMaxIndex, SparseRows
-from mudcast.llm.frames import Columns, keyed, map_tasks, map_texts, quoted, share, stored, text_function, with_results
-from mudcast.llm.words import ALPHANUMERIC, FIRST_BYTES, Words
-from mudcast.operators.columns import with_costly_column
-
-# A word counts as its most telling form: itself, or its first so many bytes, which stand in for its stem.
-STEM_BYTES = (4, 5, 6, 7, 8)
-# A form is tested if so many examples have it, and must multiply the odds of the label by so much.
-LEAST_EXAMPLES = 3
-LEAST_ODDS_RATIO = 4
-# However many forms are tested, fewer than so many should pass by chance.
-CHANCE_TERMS = 10
-# Each toxic example nominates its strongest terms only, so that a much-copied text cannot flood the vocabulary.
-NOMINATIONS = 12
+from mudcast.llm.arrays import as_lists, as_structs, owners, positions_in
+from mudcast.llm.block_max import Block, SparseRows, nearest
+from mudcast.llm.frames import (
+    KEY,
+    Columns,
+    keyed,
+    large_batches,
+    map_tasks,
+    map_texts,
+    quoted,
+    scratch,
+    small_batches,
+    stored,
+    task_count,
+    with_findings,
+    with_results,
+    without,
+)
+from mudcast.llm.waves import SHARD, broadcast_waves, packed_shard, unpacked
+from mudcast.llm.words import ALPHANUMERIC, Words
+from mudcast.operators.columns import union_all
+
+# A word that is surely found only in toxic texts weighs so many times its inverse document frequency.
+MOST_BOOST = 30
+# A word's share of toxic examples is taken at its lower bound of so many standard errors.
+STANDARD_ERRORS = 3
 # Added to every cosine distance, so that an identical neighbour has a finite weight.
 LEAST_DISTANCE = 0.002
+# Examples share a block if they agree in the first of so many commonest words that they have, as a language does.
+LANDMARKS = 256
+# A block has the examples of about so much text, each of which counts for at least so much.
+BLOCK_BYTES, LEAST_BYTES = 4 << 20, 1 << 10
+TERMS_PER_COUNT = 1 << 21
+
+
+def term_frequencies(texts: pa.Array) -> tuple[np.ndarray, SparseRows]:
+    """The hashes of the distinct words of some texts, and each text's logarithmic frequencies of them by position."""
+    words = Words(texts, ALPHANUMERIC)
+    coded = pa.array(words.hashes().view(np.int64)).dictionary_encode()
+    cells, counts = np.unique_counts((owners(words.counts) << 32) + coded.indices.to_numpy())
+    rows = SparseRows(np.bincount(cells >> 32, minlength=len(texts)), cells & 0xFFFFFFFF, 1 + np.log(counts))
+    return coded.dictionary.to_numpy(), rows
+
+
+class ToxicityModel(NamedTuple):
+    """Tables of each ``term`` with its ``weight`` and of the index blocks, and the ``line`` that calibrates a vote."""
+
+    terms: DataFrame
+    unseen_weight: float
+    blocks: DataFrame
+    k: int
+    wave_bytes: int
+    line: tuple[float, float] = (-math.inf, 0.0)
+
+
+class _Wave:
+    """Some blocks of the index with their common vocabulary."""
+
+    def __init__(self, shards: dict[int, bytes]):
+        parts = [(Block(*block), weights, toxic) for *block, weights, toxic in map(unpacked, shards.values())]
+        blocks, weights, toxic = zip(*parts)
+        self.vocabulary, first = np.unique(np.concatenate([block.terms for block in blocks]), return_index=True)
+        self.weights, self.toxic = np.concatenate(weights)[first], np.concatenate(toxic)
+        self.blocks = [block._replace(terms=self.vocabulary.searchsorted(block.terms).astype("i4")) for block in blocks]
+
+    def search(self, texts: pa.Array, k: int) -> Columns:
+        """Each text's greatest ``products`` with examples, the ``mass`` of its known terms, and the ``unknown``."""
+        hashes, rows = term_frequencies(texts)
+        place = self.vocabulary.searchsorted(hashes)
+        is_known = (place < self.vocabulary.searchsorted(hashes, "right"))[rows.terms]
+        known, unknown = rows.where(is_known), rows.where(~is_known)
+        vectors = SparseRows(known.sizes, place[known.terms], known.weights * self.weights[place[known.terms]])
+        mass, (row, ids, similarity) = vectors.sums(vectors.weights**2), nearest(self.blocks, vectors.normalised(), k)
+        products = as_structs(product=similarity * np.sqrt(mass[row]), doc_id=ids, toxic=np.isin(ids, self.toxic))
+        return {
+            "products": as_lists(products, np.bincount(row, minlength=len(texts))),
+            "mass": mass,
+            "unknown": as_lists(as_structs(term=hashes[unknown.terms], frequency=unknown.weights), unknown.sizes),
+        }
+
+
+def _search_wave(rows: DataFrame, wave: Broadcast, k: int) -> DataFrame:
+    def search(batch: pa.RecordBatch) -> Columns:
+        return {**{name: batch[name] for name in KEY}, **wave.value.search(batch["text"], k)}
+
+    return map_texts(
+        rows.select(*KEY, "text"),
+        search,
+        "doc long, version long, products array<struct<product: double, doc_id: long, toxic: boolean>>,"
+        " mass double, unknown array<struct<term: long, frequency: double>>",
+    )
 
 
-def _forms(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The number of the word, and a hash, for each word and each of its stems."""
-    numbers, hashes = [np.arange(len(words))], [words.hashes()]
-    heads = words.heads()
-    for size in STEM_BYTES:
-        numbers.append(np.flatnonzero(words.sizes > size))
-        hashes.append(mix(heads[numbers[-1]] & FIRST_BYTES[size]))
-    return np.concatenate(numbers), np.concatenate(hashes).view(np.int64)
-
-
-def term_counts(texts: pa.Array, vocabulary: np.ndarray) -> SparseRows:
-    """How often each text has each term, by position in ``vocabulary``; the position after it is for other words.
-
-    An empty text counts as one other word.
-    """
-    words, other = Words(texts, ALPHANUMERIC), len(vocabulary)
-    number, forms = _forms(words)
-    ranks, term = positions_in(forms, vocabulary), np.full(len(words), other, np.int32)
-    np.minimum.at(term, number[ranks >= 0], ranks[ranks >= 0])
-    cells = np.append((owners(words.counts) << 32) + term, (np.flatnonzero(words.counts == 0) << 32) + other)
-    cells, counts = np.unique_counts(cells)
-    return SparseRows(np.bincount(cells >> 32), cells & 0xFFFFFFFF, counts)
+def _evidence(rows: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The k nearest examples of each distinct keyed text."""
+    found = []
+    for _, _, wave in broadcast_waves(model.blocks, model.wave_bytes, _Wave):
+        searched = _search_wave(rows, wave, model.k)
+        found.append(stored(searched.drop("mass", "unknown") if found else searched))
+    if not found:
+        nothing = F.array().cast("array<struct<doc_id: long, similarity: double, toxic: boolean>>")
+        return rows.select(KEY).distinct().withColumn("evidence", nothing)
+    unknown = found[0].select(*KEY, F.inline("unknown")).join(model.terms, "term", "left")
+    square = (F.col("frequency") * F.coalesce("weight", F.lit(model.unseen_weight))) ** 2
+    # Decimals add up alike in any order, and the rows of a repeated document count once.
+    squares = unknown.select(*KEY, "term", square.cast("decimal(28, 9)").alias("rest")).repartition(*KEY).distinct()
+    rests = squares.groupBy(KEY).agg(F.sum("rest").cast("double").alias("rest"))
+    merged = union_all([rests, *(part.drop("unknown") for part in found)]).repartition(*KEY).groupBy(KEY)
+    totals = merged.agg(
+        F.array_distinct(F.flatten(F.collect_set("products"))).alias("products"),
+        F.sqrt(F.max("mass") + F.coalesce(F.max("rest"), F.lit(0.0))).alias("norm"),
+    )
 
+    def ranked(near: Column) -> Column:
+        similarity = F.least(near["product"] / F.col("norm"), F.lit(1.0)).alias("similarity")
+        neighbour = F.struct(near["doc_id"].alias("doc_id"), similarity, near["toxic"].alias("toxic"))
+        return F.struct(-near["product"], neighbour.alias("neighbour"))
 
-class TermSpace(NamedTuple):
-    """The hashes of the terms, strongest first, and their inverse document frequencies."""
+    closest = F.slice(F.sort_array(F.transform("products", ranked)), 1, model.k)
+    return totals.select(*KEY, closest["neighbour"].alias("evidence"))
 
-    vocabulary: np.ndarray
-    idf: np.ndarray
 
-    def vectors(self, texts: pa.Array) -> SparseRows:
-        """Unit vectors of logarithmic term frequency times inverse document frequency."""
-        counts = term_counts(texts, self.vocabulary)
-        return counts._replace(weights=(1 + np.log(counts.weights)) * self.idf[counts.terms]).normalised()
+def _vote(evidence: Column) -> Column:
+    """The toxic share of some neighbours, each weighted by its similarity over its distance; zero without any."""
 
+    def weight(neighbours: Column) -> Column:
+        return F.aggregate(neighbours["similarity"], F.lit(0.0), lambda total, s: total + s / (1 - s + LEAST_DISTANCE))
 
-def _votes(similarity: np.ndarray, examples: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """The toxic share of each query's neighbours, weighted by inverse distance and, less, by their examples."""
-    weights = np.log1p(examples) / (1 - similarity + LEAST_DISTANCE)
-    return (weights * toxic / examples.clip(min=1)).sum(axis=1) / weights.sum(axis=1).clip(min=1e-9)
+    return F.coalesce(F.try_divide(weight(F.filter(evidence, lambda near: near["toxic"])), weight(evidence)), F.lit(0))
 
 
-def _fit_sigmoid(votes: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def _fit_sigmoid(votes: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     """Platt's intercept and slope, by Newton's method with smoothed targets and a slight ridge."""
-    toxic = counts @ labels
-    target = np.where(labels, (toxic + 1) / (toxic + 2), 1 / (counts.sum() - toxic + 2))
+    toxic = labels.sum()
+    target = np.where(labels, (toxic + 1) / (toxic + 2), 1 / (len(labels) - toxic + 2))
     design, line, ridge = np.column_stack([np.ones(len(votes)), votes]), np.zeros(2), 1e-3
     for _ in range(30):
         chance = 1 / (1 + np.exp(-design @ line))
-        curvature = design.T * (counts * chance * (1 - chance)) @ design + ridge * np.eye(2)
-        step = np.linalg.solve(curvature, design.T @ (counts * (chance - target)) + ridge * line)
+        curvature = design.T * (chance * (1 - chance)) @ design + ridge * np.eye(2)
+        step = np.linalg.solve(curvature, design.T @ (chance - target) + ridge * line)
         line -= step / max(1, np.abs(step).max() / 2)
-    return line
-
-
-class ToxicityModel:
-    """The indexed examples, and the sigmoid that calibrates their votes.
+    return tuple(line.tolist())
 
-    Examples with the same vector are one neighbour, named after the first of them. The counts end with a zero
-    that stands for a missing neighbour.
-    """
 
-    def __init__(self, space: TermSpace, neighbours: pa.Table, k: int):
-        self.space, self.k, self.ids = space, k, neighbours["doc"].to_numpy()
-        self.examples, self.toxic = (np.append(neighbours[name].to_numpy(), 0) for name in ("examples", "toxic"))
-        self.index = BlockMaxIndex(_vectors_in(neighbours), len(space.idf))
-        self.line = np.array([-np.inf, 0.0])
-
-    def left_out_votes(self, neighbours: pa.RecordBatch) -> Iterator[Columns]:
-        """For either label, the vote on an example by all others, and the ``count`` of examples that get it."""
-        nearest, similarity = self.index.nearest(_vectors_in(neighbours), self.k + 1)
-        own = np.searchsorted(self.ids, neighbours["doc"].to_numpy())
-        itself = nearest == own[:, None]
-        others = self.examples[nearest] - itself
-        others *= (others > 0).cumsum(axis=1) <= self.k
-        for label, count in enumerate([self.examples[own] - self.toxic[own], self.toxic[own]]):
-            votes = _votes(similarity, others, self.toxic[nearest] - label * itself)
-            yield {"vote": votes, "label": np.full(len(own), label), "count": count}
-
-    def judge(self, texts: pa.Array) -> Columns:
-        """Each text's ``score`` and ``evidence``."""
-        nearest, similarity = self.index.nearest(self.space.vectors(texts), self.k)
-        examples, toxic, found = self.examples[nearest], self.toxic[nearest], nearest >= 0
-        evidence = as_structs(
-            doc_id=self.ids[nearest[found]], similarity=similarity[found], examples=examples[found], toxic=toxic[found]
-        )
-        log_odds = self.line[0] + self.line[1] * _votes(similarity, examples, toxic)
-        return {"score": (1 + np.tanh(log_odds / 2)) / 2, "evidence": as_lists(evidence, found.sum(axis=1))}
-
-
-def _vectors_in(rows: pa.Table | pa.RecordBatch) -> SparseRows:
-    terms, weights = (pa.table(rows)[name].combine_chunks() for name in ("terms", "weights"))
-    return SparseRows(list_sizes(terms), terms.flatten().to_numpy(), weights.flatten().to_numpy())
+def _first_by_hash(rows: DataFrame, count: int) -> DataFrame:
+    return F.broadcast(stored(rows.orderBy(F.xxhash64("doc"), "doc").limit(count)))
 
 
 def _examples(rows: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """A sample by hash of the labelled documents, with one row per id and per text."""
     known = labels.dropna().groupBy("doc").agg(F.max("label").alias("label")).join(rows, "doc", "left_semi")
-    drawn = stored(known.orderBy(F.xxhash64("doc"), "doc").limit(max_examples))
-    texts = rows.join(F.broadcast(drawn), "doc").groupBy("doc", "label").agg(F.min("text").alias("text"))
-    return stored(texts.groupBy("text").agg(F.min("doc").alias("doc"), F.max("label").alias("label")))
+    drawn = rows.join(_first_by_hash(known, max_examples), "doc")
+    texts = drawn.groupBy("doc", "label").agg(F.min("text").alias("text"))
+    return texts.groupBy("text").agg(F.min("doc").alias("doc"), F.max("label").alias("label"))
+
+
+def _document_frequencies(rows: DataFrame) -> DataFrame:
+    def present(batch: pa.RecordBatch) -> pa.RecordBatch:
+        hashes, frequencies = term_frequencies(batch["text"])
+        return pa.record_batch({"term": hashes, "documents": np.bincount(frequencies.terms)})
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for together in large_batches(map(present, small_batches(batches)), TERMS_PER_COUNT):
+            coded = together["term"].dictionary_encode()
+            yield {"term": coded.dictionary, "documents": np.bincount(coded.indices, together["documents"])}
 
-def _nominated(examples: DataFrame, significant: DataFrame) -> np.ndarray:
-    """The terms that are among the strongest of any example, each word as its strongest form; strongest first."""
+    counted = map_tasks(rows.select("text"), count, "term long, documents double")
+    return counted.groupBy("term").agg(F.sum("documents").alias("documents"))
 
-    def word_forms(batch: pa.RecordBatch) -> Columns:
-        words = Words(batch["text"], ALPHANUMERIC)
-        number, forms = _forms(words)
-        row, coded = owners(words.counts), pa.array(forms[: len(words)]).dictionary_encode()
-        first = np.isin(number, np.unique((row << 32) + coded.indices.to_numpy(), return_index=True)[1])
-        return {"doc": batch["doc"].take(row[number[first]]), "word": number[first], "term": forms[first]}
 
-    found = map_texts(examples, word_forms, "doc long, word long, term long").join(significant, "term")
-    rank = F.struct((-F.col("strength")).alias("weakness"), "term")
-    terms = found.repartition("doc").groupBy("doc", "word").agg(F.min(rank).alias("rank"))
-    placed = terms.withColumn("place", F.dense_rank().over(Window.partitionBy("doc").orderBy("rank")))
-    nominated = placed.where(F.col("place") <= NOMINATIONS).select("rank.*").distinct().toArrow()
-    return nominated.sort_by([("weakness", "ascending"), ("term", "ascending")])["term"].to_numpy()
+def _in_blocks(examples: DataFrame, frequencies: DataFrame) -> DataFrame:
+    """Deal the examples into blocks, each a ``shard``, of one label, language and length where there are enough."""
+    landmarks = frequencies.orderBy(F.desc("documents"), "term").limit(LANDMARKS).toArrow()["term"].to_numpy()
 
+    def place(batch: pa.RecordBatch) -> Columns:
+        (hashes, rows), first = term_frequencies(batch["text"]), np.full(len(batch), LANDMARKS, np.int32)
+        np.minimum.at(first, owners(rows.sizes), (positions_in(hashes, landmarks) % (LANDMARKS + 1))[rows.terms])
+        return {**{name: batch[name] for name in batch.column_names}, "landmark": first}
 
-def _vocabulary(examples: DataFrame) -> np.ndarray:
-    """The terms that go with the label, by a G-test corrected for the number of terms tested; strongest first."""
+    size, kind = F.greatest(F.octet_length("text"), F.lit(LEAST_BYTES)), ["label", "landmark", "length"]
+    placed = map_texts(examples, place, "doc long, label int, text string, landmark int")
+    with scratch(placed.withColumns({"size": size, "length": -F.floor(F.log2(size))})) as sized:
+        kinds = sized.groupBy(kind).agg(F.sum("size").alias("room"))
+        # The labels, landmarks and powers of two bound the kinds.
+        ends = kinds.withColumn("end", F.sum("room").over(Window.orderBy(*kind)))
+        shard = F.floor((F.col("end") - 1 - F.pmod(F.xxhash64("doc"), "room")) / BLOCK_BYTES).alias("shard")
+        dealt = sized.join(F.broadcast(ends), kind).select("doc", "label", "text", shard)
+        return stored(dealt.repartitionById(_block_tasks(sized), F.col("shard").cast("int")))
 
-    def presence(batch: pa.RecordBatch) -> Columns:
-        words = Words(batch["text"], ALPHANUMERIC)
-        number, forms = _forms(words)
-        row, coded = owners(words.counts)[number], pa.array(forms).dictionary_encode()
-        cells = np.unique_counts((row << 32) + coded.indices.to_numpy()).values
-        term, label = cells & 0xFFFFFFFF, batch["label"].to_numpy()[cells >> 32]
-        return {"term": coded.dictionary, "having": np.bincount(term), "toxic": np.bincount(term, label)}
 
-    def surprise(seen: Column, expected: Column) -> Column:
-        return F.when(seen > 0, 2 * seen * F.log(seen / expected)).otherwise(0)
+def _block_tasks(examples: DataFrame) -> int:
+    return task_count(examples.sparkSession, examples.agg(F.sum(F.octet_length("text"))).first()[0] or 0, BLOCK_BYTES)
 
-    total, positives = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    if not 0 < positives < total:
-        return np.zeros(0, np.int64)
-    counted = map_texts(examples, presence, "term long, having long, toxic double").groupBy("term")
-    having, toxic, rate = F.col("having"), F.col("toxic"), positives / total
-    totals = counted.agg(F.sum(having).alias("having"), F.sum(toxic).alias("toxic"))
-    tested = stored(totals.where(having >= LEAST_EXAMPLES))
-    sides = (having, toxic), (total - having, positives - toxic)
-    strength = sum(surprise(hits, size * rate) + surprise(size - hits, size * (1 - rate)) for size, hits in sides)
-    telling = tested.where(toxic * (1 - rate) >= LEAST_ODDS_RATIO * (having - toxic) * rate)
-    significant = telling.where(strength > 2 * math.log(1 + tested.count() / CHANCE_TERMS))
-    return _nominated(examples.where("label = 1"), stored(significant.select("term", strength.alias("strength"))))
 
+def _presence(examples: DataFrame) -> DataFrame:
+    """By block and term, the examples ``having`` it and the ``toxic`` ones among them."""
 
-def _inverse_frequencies(rows: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
-    """The smoothed inverse document frequency of each term, over all documents."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            for shard in np.unique(batch["shard"]).tolist():
+                own = batch.filter(batch["shard"].to_numpy() == shard)
+                hashes, rows = term_frequencies(own["text"])
+                toxic = np.bincount(rows.terms, np.repeat(own["label"].to_numpy(), rows.sizes))
+                having = np.bincount(rows.terms)
+                yield {"shard": np.full_like(having, shard), "term": hashes, "having": having, "toxic": toxic}
+
+    return map_tasks(examples, count, "shard long, term long, having double, toxic double")
+
+
+def _boost(rate: float) -> Column:
+    """One, and the more the farther Wilson's lower bound of a term's toxic share lies above the ``rate`` of all."""
+    having, toxic, z = F.col("having"), F.col("toxic"), STANDARD_ERRORS
+    least = (toxic + z**2 / 2 - z * F.sqrt(toxic * (having - toxic) / having + z**2 / 4)) / (having + z**2)
+    return 1 + (MOST_BOOST - 1) * F.greatest(F.try_divide(least - rate, F.lit(1 - rate)), F.lit(0.0)) ** 2
+
+
+def _index_block(examples: pa.Table, terms: pa.Table) -> pa.Table:
+    (hashes, rows), ids = term_frequencies(examples["text"].combine_chunks()), examples["doc"].to_numpy()
 
-    def frequencies(batch: pa.RecordBatch) -> Columns:
-        return dict(zip(("term", "documents"), np.unique_counts(term_counts(batch["text"], vocabulary).terms)))
+    def weights(wanted: np.ndarray) -> np.ndarray:
+        return terms["weight"].to_numpy()[positions_in(wanted, terms["term"].combine_chunks())]
 
-    counted = map_texts(rows.select("text"), frequencies, "term long, documents long")
-    totals, documents = counted.groupBy("term").sum("documents").toArrow(), np.zeros(len(vocabulary) + 1)
-    documents[totals[0].to_numpy()] = totals[1].to_numpy()
-    return 1 + np.log((1 + rows.count()) / (1 + documents))
+    vectors = SparseRows(rows.sizes, hashes[rows.terms], rows.weights * weights(hashes)[rows.terms])
+    block, toxic = Block.of(ids, vectors.normalised()), ids[examples["label"].to_numpy() == 1]
+    return pa.table(packed_shard(examples["shard"][0].as_py(), (*block, weights(block.terms), toxic)))
 
 
 def fit_toxicity(
@@ -203,52 +253,55 @@ def fit_toxicity(
     max_examples: int = 50_000,
     id_col: str = "doc_id",
     text_col: str = "text",
+    calibration_examples: int = 5_000,
+    wave_bytes: int = 64 << 20,
 ) -> ToxicityModel:
-    """Index at most ``max_examples`` labelled documents over the terms that they nominate; all documents give the IDF.
+    """Index a sample of at most ``max_examples`` labelled documents over all their words; all documents give the IDF.
 
-    Labels without an id, a value or a document are ignored, and an id or text with several labels is toxic if
-    any says so. Without a toxic example, every text scores zero.
+    At most ``calibration_examples`` of them fit the sigmoid. The index is broadcast ``wave_bytes`` at a time. Labels
+    without an id, a value or a document are ignored, and an id or text with several labels is toxic if any says so.
+    Equal texts are one example, under their least id. Without a toxic example, every text scores zero.
     """
-    spark, rows = docs.sparkSession, keyed(docs, id_col, text_col).select("doc", "text")
+    rows = keyed(docs, id_col, text_col).select("doc", "text")
     marks = labels.select(F.col(quoted(id_col)).cast("long"), F.col(quoted(label_col)).cast("boolean").cast("int"))
-    examples = _examples(rows, marks.toDF("doc", "label"), max_examples)
-    vocabulary = _vocabulary(examples)
-    space = TermSpace(vocabulary, _inverse_frequencies(rows, vocabulary))
-
-    def embed(batch: pa.RecordBatch) -> Columns:
-        sizes, terms, weights = space.vectors(batch["text"])
-        lists = {"terms": as_lists(terms, sizes), "weights": as_lists(weights, sizes)}
-        return {"doc": batch["doc"], "label": batch["label"], **lists}
-
-    neighbours = stored(
-        map_texts(examples, embed, "doc long, label int, terms array<long>, weights array<double>")
-        .groupBy("terms", "weights")
-        .agg(F.min("doc").alias("doc"), F.count("*").alias("examples"), F.sum("label").alias("toxic"))
-    )
-    model = ToxicityModel(space, neighbours.toArrow().sort_by("doc"), k)
-    uncalibrated = share(spark, model)
-
-    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            yield from uncalibrated.value.left_out_votes(batch)
-
-    if model.toxic.any():
-        votes = map_tasks(neighbours, vote, "vote double, label int, count long").toArrow()
-        votes = votes.sort_by([(name, "ascending") for name in votes.column_names])
-        model.line = _fit_sigmoid(*(column.to_numpy() for column in votes.columns))
-    uncalibrated.destroy()
-    return model
+    frequencies, unseen_weight = stored(_document_frequencies(rows)), 1 + math.log(1 + rows.count())
+    examples = _in_blocks(_examples(rows, marks.toDF("doc", "label"), max_examples), frequencies)
+    rate, tasks = examples.agg(F.avg("label")).first()[0] or 0.0, _block_tasks(examples)
+    with scratch(_presence(examples)) as presence:
+        labelled = presence.groupBy("term").agg(F.sum("having").alias("having"), F.sum("toxic").alias("toxic"))
+        weight = ((unseen_weight - F.log1p("documents")) * _boost(rate)).alias("weight")
+        terms = stored(frequencies.join(labelled, "term", "left").select("term", weight))
+        lexicon = presence.select("shard", "term").join(terms.hint("shuffle_hash"), "term")
+        texts, weights = (side.repartition(tasks, "shard").groupBy("shard") for side in (examples, lexicon))
+        blocks = stored(texts.cogroup(weights).applyInArrow(_index_block, SHARD))
+    model = ToxicityModel(terms.hint("shuffle_hash"), unseen_weight, blocks, k, wave_bytes)
+    if not rate:
+        return model
+    drawn = _first_by_hash(examples.select("doc", "label"), calibration_examples)
+    found = _evidence(keyed(examples.join(drawn, "doc", "left_semi"), "doc", "text"), model._replace(k=k + 1))
+    others = F.slice(F.filter("evidence", lambda near: near["doc_id"] != F.col("doc")), 1, k)
+    votes = found.join(drawn, "doc").select("doc", _vote(others).alias("vote"), "label").toArrow().sort_by("doc")
+    return model._replace(line=_fit_sigmoid(votes["vote"].to_numpy(), votes["label"].to_numpy()))
+
+
+def _scores(docs: DataFrame, model: ToxicityModel, id_col: str, text_col: str) -> DataFrame:
+    log_odds = model.line[0] + model.line[1] * _vote(F.col("evidence"))
+    return _evidence(keyed(docs, id_col, text_col), model).withColumn("score", (1 + F.tanh(log_odds / 2)) / 2)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Add the chance that a text is toxic as ``score``, and its nearest examples as ``evidence``.
+    """Add the chance that a text is toxic as ``score``, and its k nearest examples as ``evidence``.
 
-    A score depends on the text alone. An empty text scores like one without any telling word. Each of the k
-    neighbours in the evidence has its first ``doc_id``, its ``similarity``, and how many ``examples`` and
-    ``toxic`` ones share its vector.
+    A score depends on the whole text and on nothing else. Each neighbour has its ``doc_id``, its ``similarity`` and
+    whether it is ``toxic``; the most similar comes first, and ties go to the smaller id. Examples that share no word
+    with a text are not its neighbours, so an empty text has none, and scores as if all were clean.
     """
-    shared = share(docs.sparkSession, model)
-    ddl = "score double, evidence array<struct<doc_id: long, similarity: double, examples: long, toxic: long>>"
-    judge = text_function(lambda texts: shared.value.judge(texts), ddl)
-    judged = with_costly_column(keyed(docs, id_col, text_col), "verdict", judge("text"))
-    return with_results(judged, score=F.col("verdict.score"), evidence=F.col("verdict.evidence"))
+    scores = stored(_scores(docs, model, id_col, text_col))
+    return with_results(with_findings(docs, scores, id_col, text_col), "score", "evidence")
+
+
+def without_toxic(
+    docs: DataFrame, model: ToxicityModel, threshold: float, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """The rows that ``score_toxicity`` scores below the ``threshold``, unchanged."""
+    return without(docs, _scores(docs, model, id_col, text_col).where(F.col("score") >= threshold), id_col, text_col)

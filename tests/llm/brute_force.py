@@ -1,5 +1,6 @@
 """The corpus operators restated from their definitions, as slowly and plainly as possible."""
 
+import math
 import re
 import string
 from collections import Counter, defaultdict
@@ -109,3 +110,28 @@ def top_inner_products(queries, candidates, k):
         scored = [(-sum(a * b for a, b in zip(query, vector)), id_) for id_, vector in candidates if id_ != query_id]
         for rank, (score, vec_id) in enumerate(sorted(scored)[:k], 1):
             yield query_id, rank, vec_id, -score
+
+
+def nearest_examples(docs, labels, texts, k, most_boost=30, z=3):
+    """For each of ``texts``, the ids and cosines of the k most similar labelled ``docs``, which are all different."""
+    holders = Counter(word for _, text in docs for word in set(plain_words_of(text)))
+    examples = {doc_id: set(plain_words_of(text)) for doc_id, text in docs if doc_id in labels}
+    having = Counter(word for words in examples.values() for word in words)
+    toxic = Counter(word for doc_id, words in examples.items() for word in words if labels[doc_id])
+    rate = sum(labels[doc_id] for doc_id in examples) / len(examples)
+
+    def weight(word):
+        n, share = having[word] or 1, toxic[word] / (having[word] or 1)
+        least = (share + z * z / 2 / n - z * math.sqrt(share * (1 - share) / n + (z / 2 / n) ** 2)) / (1 + z * z / n)
+        boost = 1 + (most_boost - 1) * max((least - rate) / (1 - rate), 0) ** 2
+        return boost * (1 + math.log((1 + len(docs)) / (1 + holders[word])))
+
+    def vector(text):
+        weights = {word: (1 + math.log(n)) * weight(word) for word, n in Counter(plain_words_of(text)).items()}
+        return {word: value / math.hypot(*weights.values()) for word, value in weights.items()}
+
+    indexed = {doc_id: vector(text) for doc_id, text in docs if doc_id in labels}
+    for own in map(vector, texts):
+        cosines = {id_: sum(own[w] * other[w] for w in own.keys() & other.keys()) for id_, other in indexed.items()}
+        ranked = sorted(cosines, key=lambda doc_id: (-round(cosines[doc_id], 12), doc_id))
+        yield [(doc_id, cosines[doc_id]) for doc_id in ranked[:k] if cosines[doc_id]]

@@ -1,14 +1,19 @@
 """The two learned scores, judged on held-out documents. The languages and insults are made up for the tests."""
 
 import math
+import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from mudcast.llm import queries
 from mudcast.llm.masked_lm import fit_masked_model, pseudo_likelihood
 from mudcast.llm.toxicity import fit_toxicity, score_toxicity
 from mudcast.llm.window_network import WindowNetwork
+from tests.llm import brute_force
 from tests.llm.texts import edited, prose
 
 LABELS = "doc_id long, toxic int"
@@ -51,31 +56,75 @@ def test_the_language_model_learns_word_order_from_both_sides(frame, pick):
     assert np.exp(logs) @ model.vocabulary.kinds == pytest.approx(1, abs=1e-5)
 
 
-def test_toxicity_is_accurate_calibrated_and_backed_by_the_nearest_examples(frame, pick):
+def test_the_language_model_ignores_the_partitioning_and_scores_token_by_token(frame, pick):
+    texts = [prose(pick, pick.randrange(60), 90) for _ in range(300)]
+    docs = frame(list(enumerate(texts)))
+    model, *others = (fit_masked_model(docs.repartition(count), 50, rounds=2) for count in (1, 4, 32))
+    assert all((other.network.weights == model.network.weights).all() for other in others)
+
+    counts, classes = Counter(" ".join(texts).split()), model.network.classes
+    token_of = dict(zip(counts, model.vocabulary.decode(model.vocabulary.encode(pa.array(list(counts))))[0]))
+    table, inner, inner_bias, outer, outer_bias = model.network._parts(model.network.weights.astype(float))
+
+    def log_likelihood(words):
+        padded, total = [*3 * [len(classes)], *map(token_of.get, words), *3 * [len(classes)]], 0.0
+        for at, word in enumerate(words):
+            around = table[padded[at : at + 3] + padded[at + 4 : at + 7]].ravel()
+            odds, own = np.exp(np.tanh(around @ inner + inner_bias) @ outer + outer_bias), classes[token_of[word]]
+            total += math.log(odds[own] / odds.sum() * counts[word] / model.vocabulary.counts[classes == own].sum())
+        return total
+
+    found = [row.log_likelihood for row in sorted(pseudo_likelihood(docs.repartition(5), model).collect())]
+    assert found == pytest.approx([log_likelihood(text.split()) for text in texts], rel=1e-5)
+
+
+def test_toxicity_is_accurate_calibrated_and_defined_for_odd_rows(frame, pick):
     def text(toxic):
         insults = pick.randrange(2, 7) if toxic else pick.random() < 0.03
         return " ".join([prose(pick, pick.randrange(20, 300), 800), *pick.choices(INSULTS, k=insults)])
 
     truth = np.array([pick.random() < 0.15 for _ in range(1500)])
     docs = [(number, text(toxic)) for number, toxic in enumerate(truth)]
-    odd = [(1500, None), (1501, ""), (1502, prose(pick, 200_000, 800)), (1503, docs[0][1]), (1504, "GRUMBLEFOOT snark")]
+    odd = [(1500, None), (1501, ""), (1502, prose(pick, 200_000, 800)), (1503, docs[0][1]), (1504, "GRUMBLEGUTS snark")]
+    odd += [(1505, " ".join([prose(pick, 200_000, 800), *100 * INSULTS]))]
     labels = [(number, int(truth[number])) for number in range(1000)] + [(None, 1), (1001, None), (9999, 1)]
     model = fit_toxicity(frame([*docs, *odd, docs[0]]), frame(2 * labels, LABELS), max_examples=900)
     scored = sorted(score_toxicity(frame(docs + odd), model).collect())
     scores = np.array([row.score for row in scored])
     assert ((scores[1000:1500] >= 0.3) == truth[1000:]).mean() > 0.98
     assert abs(scores[1000:1500].mean() - truth[1000:].mean()) < 0.02
-    assert scores[1500] == scores[1501] == scores[1502] < 0.05 and scores[1503] == scores[0] and scores[1504] > 0.3
-
-    def dense(texts):
-        vectors, matrix = model.space.vectors(pa.array(texts)), np.zeros((len(texts), len(model.space.idf)))
-        matrix[np.repeat(range(len(texts)), vectors.sizes), vectors.terms] = vectors.weights
-        return matrix
-
-    assert model.examples.sum() == 900 and model.ids.max() < 1000
-    cosines = dense([text for _, text in docs[1000:]]) @ dense([docs[number][1] for number in model.ids]).T
-    found = [[neighbour.similarity for neighbour in row.evidence] for row in scored[1000:1500]]
-    np.testing.assert_allclose(found, -np.sort(-cosines)[:, :10], atol=1e-9)
+    assert scores[1500] == scores[1501] < 0.05 and scores[1502] < 0.05 and scores[1503] == scores[0]
+    assert min(scores[1504:]) > 0.3 and scored[1500].evidence == []
+
+
+def test_the_evidence_is_that_of_comparing_all_words_of_all_examples(frame, pick):
+    texts = [prose(pick, pick.randrange(1, 80), 3000) + (n % 7 == 0) * f" {pick.choice(INSULTS)}" for n in range(400)]
+    docs = list(enumerate([*texts, *(f"tied{marks * '!'}" for marks in range(9))]))
+    labels = {number: int(number % 7 == 0) for number, _ in docs[100:]}
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("mudcast.llm.toxicity.BLOCK_BYTES", 50_000)
+        model = fit_toxicity(frame(docs), frame(list(labels.items()), LABELS), k=4, wave_bytes=130_000)
+    assert 130_000 < model.blocks.agg(F.sum("bytes")).first()[0] and model.blocks.count() > 5
+    asked = [*texts[:110], "tied", "unseen words alone", f"{texts[0]} unseen Unseen"]
+    rows = sorted(score_toxicity(frame([*enumerate(asked), (0, asked[0])]), model).collect())[1:]
+    for row, expected in zip(rows, brute_force.nearest_examples(docs, labels, asked, 4), strict=True):
+        assert [(near.doc_id, near.toxic) for near in row.evidence] == [(id_, labels[id_]) for id_, _ in expected]
+        assert [near.similarity for near in row.evidence] == pytest.approx([value for _, value in expected], abs=1e-6)
+
+
+def test_weaker_insults_beside_twelve_strong_ones_count_and_held_out_labels_do_not(spark, frame, pick, tmp_path):
+    strong, weaker = " ".join(f"curse{number}" for number in range(12)), INSULTS[2:]
+    texts = [f"{prose(pick, 60, 800)} {strong} {weaker[number % 3]}" for number in range(150)]
+    texts += [*(prose(pick, 60, 800) for _ in range(600)), " ".join(weaker), None]
+    held_out, results = [zlib.crc32(str(number).encode()) % 4 == 2 for number in range(len(texts))], []
+    for flipped in False, True:
+        labels = [(number, int((number < 150) != (flipped and held_out[number]))) for number in range(750)]
+        frame(list(enumerate(texts))).write.parquet(f"{tmp_path}/{flipped}/documents.parquet")
+        frame(labels, LABELS).write.parquet(f"{tmp_path}/{flipped}/labels.parquet")
+        results.append(sorted(queries.toxicity_scores(spark, f"{tmp_path}/{flipped}").collect()))
+    assert results[0] == results[1] and [row.held_out for row in results[0]] == held_out
+    assert [row.predicted for row in results[0]] == [int(row.score >= 0.3) for row in results[0]]
+    assert [row.doc_id for row in results[0] if row.predicted] == [*range(150), 750]
 
 
 def test_near_copies_of_a_long_toxic_text_do_not_crowd_out_the_insults_of_other_texts(frame, pick):
