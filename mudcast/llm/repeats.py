@@ -1,14 +1,25 @@
 """What the two removers of repeated passages share: finding repeated anchors, and cutting spans out of texts."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mudcast.llm.arrays import Anchors, as_binary, list_sizes, mix, offsets_of, owners, positions_in
-from mudcast.llm.frames import Columns, map_texts, stored
+from mudcast.llm.arrays import (
+    Anchors,
+    as_binary,
+    as_lists,
+    as_structs,
+    list_sizes,
+    mix,
+    offsets_of,
+    owners,
+    positions_in,
+)
+from mudcast.llm.frames import Columns, map_tasks, map_texts, scratch, share, stored
+from mudcast.llm.sieve import Sieve
 
 # Anchors within so many positions of a text share their home.
 HOME_POSITIONS = 256
@@ -21,29 +32,38 @@ def with_repeated_anchors(
 
     ``find`` returns a batch's anchors, their hashes and the offsets of its texts. A repeat has the ``hash``, its
     ``count`` and its ``home``: one of the stretches of text in which it occurs, the same wherever it is asked
-    for. Only hashes are shuffled to find this out, and a collision merely lets an anchor through in vain.
+    for. The texts are searched once. Their hashes are then shuffled to be counted, and a second time only if they
+    pass a sieve of the repeated ones. A collision merely lets an anchor through in vain.
     """
 
-    def count(batch: pa.RecordBatch) -> Columns:
+    def distinct(batch: pa.RecordBatch) -> Columns:
         anchors, hashes, offsets = find(batch["text"])
         _, first, counts = np.unique(hashes + mix(anchors.row.view(np.uint64)), return_index=True, return_counts=True)
-        row, version = anchors.row[first], batch["version"].to_numpy()[anchors.row[first]]
-        stretch = (anchors.at[first] - offsets[row]) // HOME_POSITIONS
-        columns = {
-            "version": version,
-            "hash": hashes[first].view(np.int64),
-            "count": np.ones_like(counts) if once_per_text else counts,
-            "home": mix((version + stretch).view(np.uint64)).view(np.int64),
-        }
-        # In text order, neighbouring rows repeat their version and home, which the shuffle compresses away.
         in_order = np.argsort(first)
-        return {name: values[in_order] for name, values in columns.items()}
+        row, at, _, _ = anchors.where(first[in_order])
+        found = as_structs(
+            hash=hashes[first[in_order]].view(np.int64),
+            count=np.ones_like(counts) if once_per_text else counts[in_order],
+            stretch=(at - offsets[row]) // HOME_POSITIONS,
+        )
+        return {"version": batch["version"], "anchors": as_lists(found, np.bincount(row, minlength=len(batch)))}
 
-    anchors = map_texts(rows.select("version", "text"), count, "version long, hash long, count long, home long")
-    totals = anchors.groupBy("hash").agg(F.sum("count").alias("count"), F.min("home").alias("home"))
-    repeated = stored(totals.where(F.col("count") > 1))
-    found = anchors.select("version", "hash").join(repeated.hint("shuffle_hash"), "hash")
-    by_text = stored(found.groupBy("version").agg(F.collect_set(F.struct("hash", "count", "home")).alias("repeats")))
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            hashes, row = batch["hash"].flatten().to_numpy(), owners(list_sizes(batch["hash"]))
+            passing = sieve.value.holds(hashes)
+            yield {"version": batch["version"].take(row[passing]), "hash": hashes[passing]}
+
+    ddl = "version long, anchors array<struct<hash: long, count: long, stretch: long>>"
+    with scratch(map_texts(rows.select("version", "text"), distinct, ddl)) as listed:
+        count, home = F.sum("count").alias("count"), F.min(F.xxhash64("version", "stretch")).alias("home")
+        totals = listed.select("version", F.inline("anchors")).groupBy("hash").agg(count, home)
+        repeated = stored(totals.where("count > 1"))
+        sieve = share(rows.sparkSession, Sieve.of(repeated.select("hash")))
+        likely = map_tasks(listed.select("version", "anchors.hash"), sift, "version long, hash long")
+        repeats = F.collect_set(F.struct("hash", "count", "home")).alias("repeats")
+        by_text = stored(likely.join(repeated.hint("shuffle_hash"), "hash").groupBy("version").agg(repeats))
+    sieve.destroy()
     return rows.drop("row").join(by_text.hint("shuffle_hash"), "version")
 
 

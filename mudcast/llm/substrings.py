@@ -3,17 +3,18 @@
 Streaming every document through the automaton of every shard would cost the square of the corpus. So each
 window of words is first given a route by its content, which sends all its occurrences to one shard, and
 windows that cannot occur in another document get none. A shard's reference is the distinct passages routed
-to it. Documents are streamed, passage by passage, through the automata for their matching statistics, and
-the maximal matches of at least the threshold length are removed.
+to it. Tasks build the automata, which are then broadcast in waves of bounded size. Each passage is streamed
+through its automaton once, in that wave, for its matching statistics, and the maximal matches of at least the
+threshold length are removed. A shard in great demand is thus built once and read by any number of tasks.
 """
 
 import math
-import pickle
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mudcast.llm.arrays import Anchors, gram_hashes, owners, ranges, run_starts, text_bytes, winnow
@@ -21,15 +22,14 @@ from mudcast.llm.automaton import SuffixAutomaton
 from mudcast.llm.frames import (
     KEY,
     Columns,
-    arrow_schema,
-    conform,
     covered,
     keyed,
+    map_partitions,
     map_tasks,
     map_texts,
     merged_spans,
     or_empty,
-    share,
+    scratch,
     stored,
     task_count,
     text_function,
@@ -37,15 +37,16 @@ from mudcast.llm.frames import (
     with_results,
 )
 from mudcast.llm.repeats import flat_spans, look_up, with_repeated_anchors, without_bytes
+from mudcast.llm.waves import SHARD, broadcast_waves, packed_shard, unpacked
 from mudcast.llm.words import VERBATIM, Words
-from mudcast.operators.columns import with_costly_column
+from mudcast.operators.columns import union_all, with_costly_column
 
 ANCHOR_WORDS = 6
 WINDOWS_PER_PASSAGE = 512
 # An anchor of up to so many documents is routed together with its neighbours.
 FEW_DOCUMENTS = 64
-# A task streams about so many times a shard's words through one automaton.
-STREAM_FACTOR = 4
+# A task builds so many shards, or streams about as many words.
+SHARDS_PER_TASK = 4
 SPAN = "doc long, version long, start long, end long"
 
 
@@ -85,8 +86,14 @@ def _cut_passages(batch: pa.RecordBatch, length: int, crowd: int) -> Columns:
     }
 
 
-def _build(reference: pa.Table) -> SuffixAutomaton:
-    return SuffixAutomaton.of(reference["passage"].combine_chunks(), reference["doc"].to_numpy())
+def _by_shard(rows: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
+    shards = rows["shard"].to_numpy()
+    return ((shard, rows.filter(shards == shard)) for shard in np.unique(shards).tolist())
+
+
+def _build(reference: pa.RecordBatch) -> Iterator[Columns]:
+    for shard, own in _by_shard(reference):
+        yield packed_shard(shard, SuffixAutomaton.of(own["passage"], own["doc"].to_numpy()))
 
 
 def _long_matches(automaton: SuffixAutomaton, passages: pa.RecordBatch, length: int) -> Columns:
@@ -98,63 +105,45 @@ def _long_matches(automaton: SuffixAutomaton, passages: pa.RecordBatch, length:
     return {**{name: passages[name].take(row) for name in KEY}, "start": end - matched[last], "end": end}
 
 
-def _match_by_broadcast(passages: DataFrame, reference: DataFrame, length: int) -> DataFrame:
-    """Build the automata in tasks, broadcast them, and stream the passages where they lie."""
-
-    def build(shard: pa.Table) -> pa.Table:
-        return pa.table({"shard": shard["shard"][:1], "automaton": [pickle.dumps(tuple(_build(shard)))]})
-
-    built = reference.groupBy("shard").applyInArrow(build, "shard long, automaton binary").collect()
-    automata = share(passages.sparkSession, {shard: SuffixAutomaton(*pickle.loads(arrays)) for shard, arrays in built})
-
+def _streamed(passages: DataFrame, automata: Broadcast, length: int) -> DataFrame:
     def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            shards = batch["shard"].to_numpy()
-            for shard in np.unique(shards).tolist():
-                yield _long_matches(automata.value[shard], batch.filter(shards == shard), length)
+        for shard, own in (part for batch in batches for part in _by_shard(batch)):
+            yield _long_matches(SuffixAutomaton(*unpacked(automata.value[shard])), own, length)
 
     return map_tasks(passages, stream, SPAN)
 
 
-def _match_by_shuffle(passages: DataFrame, reference: DataFrame, length: int, part_words: int) -> DataFrame:
-    """Send the passages to the tasks that build their automata; a shard in great demand is built by several."""
-    loads = stored(passages.groupBy("shard").agg(F.ceil(F.sum("words") / part_words).alias("parts")))
-    tasks = task_count(passages.sparkSession, loads.agg(F.sum("parts")).first()[0], STREAM_FACTOR)
-    split, parts, schema = stored(loads.where("parts > 1")), F.coalesce("parts", F.lit(1)), arrow_schema(SPAN)
-
-    def grouped(side: DataFrame, part: Column):
-        dealt = side.join(split, "shard", "left").withColumn("part", part).drop("parts", "words")
-        return dealt.repartition(tasks, "shard", "part").groupBy("shard", "part")
-
-    def stream(own: pa.Table, shard: pa.Table) -> pa.Table:
-        if not len(own):
-            return schema.empty_table()
-        return pa.table(conform(_long_matches(_build(shard), pa.concat_batches(own.to_batches()), length), schema))
-
-    streamed = grouped(passages, F.pmod(F.xxhash64("version", "start"), parts))
-    return streamed.cogroup(grouped(reference, F.explode(F.sequence(F.lit(0), parts - 1)))).applyInArrow(stream, SPAN)
-
-
-def _earlier_spans(rows: DataFrame, length: int, shard_words: int, broadcast_words: int) -> DataFrame:
+def _earlier_spans(rows: DataFrame, length: int, shard_words: int, wave_bytes: int) -> DataFrame:
     def find(texts: pa.Array) -> tuple[Anchors, np.ndarray, np.ndarray]:
         words = Words(texts, VERBATIM)
         return *_anchors(words.hashes(), words.offsets, length), words.offsets
 
-    passages = stored(
-        map_texts(
-            with_repeated_anchors(rows, find, once_per_text=True),
-            lambda batch: _cut_passages(batch, length, crowd=shard_words // length),
-            "doc long, version long, route long, start long, words long, passage binary",
-        )
+    cut = map_texts(
+        with_repeated_anchors(rows, find, once_per_text=True),
+        lambda batch: _cut_passages(batch, length, crowd=shard_words // length),
+        "doc long, version long, route long, start long, words long, passage binary",
     )
-    reference = stored(passages.groupBy("route", "words", "passage").agg(F.min("doc").alias("doc")))
-    size = reference.agg(F.sum("words")).first()[0] or 0
-    shard = F.pmod("route", F.lit(math.ceil(size / shard_words) or 1))
-    passages, reference = (side.withColumn("shard", shard).drop("route") for side in (passages, reference))
-    if size <= broadcast_words:
-        spread = reference.repartition(task_count(rows.sparkSession, size, shard_words), "shard")
-        return stored(merged_spans(_match_by_broadcast(passages, spread, length)))
-    return stored(merged_spans(_match_by_shuffle(passages, reference, length, STREAM_FACTOR * shard_words)))
+
+    def size(passages: DataFrame) -> tuple[int, int]:
+        words = passages.agg(F.sum("words")).first()[0] or 1
+        return math.ceil(words / shard_words), task_count(rows.sparkSession, words, SHARDS_PER_TASK * shard_words)
+
+    with scratch(cut) as passages:
+        with scratch(passages.groupBy("route", "words", "passage").agg(F.min("doc").alias("doc"))) as reference:
+            shards, tasks = size(reference)
+            shard = F.pmod("route", F.lit(shards)).alias("shard")
+            task = (F.col("shard") * tasks / shards).cast("int")
+            dealt = reference.select("passage", "doc", shard).repartitionById(tasks, task)
+            automata = stored(map_partitions(dealt, _build, SHARD))
+        # In the order of their shards, so that a wave reads only its own files; a shard may fill many.
+        waiting = passages.select(*KEY, "start", "passage", shard)
+        waiting = stored(waiting.repartitionByRange(size(passages)[1], "shard", *KEY).sortWithinPartitions("shard"))
+    matches = [
+        stored(_streamed(waiting.where(F.col("shard").between(first, last)), wave, length))
+        for first, last, wave in broadcast_waves(automata, wave_bytes)
+    ]
+    none = waiting.select(*KEY, "start", F.col("start").alias("end")).limit(0)
+    return stored(merged_spans(union_all([none, *matches])))
 
 
 def _remainder(texts: pa.Array, spans: pa.Array) -> Columns:
@@ -174,21 +163,20 @@ def remove_earlier_passages(
     id_col: str = "doc_id",
     text_col: str = "text",
     shard_words: int = 100_000,
-    broadcast_words: int = 1_000_000,
+    wave_bytes: int = 128 << 20,
 ) -> DataFrame:
     """Cut out every word in a run of ``length`` words that also occurs in a document with a smaller id.
 
     Words are separated by ASCII white space and compared exactly, and runs are judged on the input. Rows that
     share an id, or have none, take nothing from each other. The automata, of about ``shard_words`` words each,
-    are broadcast if they hold at most ``broadcast_words`` in all; beyond that the passages travel to them.
-    Neither size changes the result.
+    are broadcast ``wave_bytes`` at a time. Neither size changes the result.
 
     Adds ``n_words``, the removed ``spans`` of words and ``n_removed``. The text loses each span with the white
     space after it, and is otherwise unchanged.
     """
-    if min(length, shard_words) < 1:
-        raise ValueError("length and shard_words must be positive")
-    spans = _earlier_spans(keyed(docs, id_col, text_col), length, shard_words, broadcast_words)
+    if min(length, shard_words, wave_bytes) < 1:
+        raise ValueError("length, shard_words and wave_bytes must be positive")
+    spans = _earlier_spans(keyed(docs, id_col, text_col), length, shard_words, wave_bytes)
     marked = with_findings(docs, spans, id_col, text_col)
     rest = text_function(_remainder, "n_words long, text binary")("text", "spans")
     return with_results(

@@ -22,8 +22,8 @@ def test_repeated_bytes_go_however_the_buckets_are_cut(frame, odd_documents, len
 
 @pytest.mark.parametrize(
     ("length", "sizes"),
-    [(13, {}), (13, {"shard_words": 300, "broadcast_words": 0}), (4, {"shard_words": 2000})],
-    ids=["broadcast", "shuffled and split", "short"],
+    [(13, {}), (13, {"shard_words": 300, "wave_bytes": 100_000}), (4, {"shard_words": 2000})],
+    ids=["one wave", "small shards in several waves", "short"],
 )
 def test_earlier_passages_go_however_the_shards_travel(frame, odd_documents, length, sizes):
     found = remove_earlier_passages(frame(odd_documents), length, **sizes).collect()
