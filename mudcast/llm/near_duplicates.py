@@ -5,8 +5,9 @@ signatures, and a region of that order is taken as deep as it must be to hold on
 then candidates. Every link is confirmed on the full sets.
 
 Where thousands of near copies share a prefix, neighbours in order and the region's most central node
-connect most of them at linear cost. An exact prefix filter over the nodes of such crowded regions then
-finds any link that is still missing between different groups.
+connect most of them at linear cost. Links that are still missing join different groups within such a crowded
+root. A prefix filter names the nodes that could have one, and their bitmaps are compared inside tiles, which
+give out only the pairs that could reach the threshold. Both filters are exact.
 """
 
 import math
@@ -14,30 +15,41 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mudcast.llm.arrays import as_lists, list_sizes, offsets_of, ranges, run_starts
+from mudcast.llm.arrays import as_lists, list_sizes, offsets_of, ranges, run_starts, slices
 from mudcast.llm.components import connected_components
 from mudcast.llm.frames import (
     KEY,
     NO_ID,
     Columns,
     keyed,
-    map_tasks,
+    map_partitions,
     map_texts,
+    scratch,
     stored,
     task_count,
     with_findings,
     with_results,
+    without,
 )
-from mudcast.llm.shingles import HASHES_PER_WORD, PARITY_WORDS, ShingleSets, Threshold
+from mudcast.llm.shingles import HASHES_PER_WORD, Parities, ShingleSets, Threshold
+from mudcast.llm.tiles import map_tiles
 
 DIGEST = ["digest", "check"]
 # Below its root of one signature word, a tree sorts by so many more.
 TAIL_WORDS = 3
 NODES_PER_PART = 1 << 10
-ENTRIES_PER_TASK = 1 << 17
+# A part of a root, or one side of a tile, has sets of about so many shingles at most.
+SHINGLES_PER_PART = 1 << 20
+# A task scans entries of so many longs, of which each has these besides its bitmap.
+WORDS_PER_TASK, ENTRY_WORDS = 1 << 22, 8
+# The centre of a crowd is judged by bitmaps of at most so many longs.
+CENTRE_WORDS = 64
+PAIRS_AT_ONCE = 1 << 19
+# The nodes of all candidates of one tile have sets that fit in a task.
+CANDIDATES = "a long, b long, a_size long, b_size long, tile long"
 
 
 def _sketches(rows: DataFrame, width: int, trees: int) -> DataFrame:
@@ -46,25 +58,33 @@ def _sketches(rows: DataFrame, width: int, trees: int) -> DataFrame:
 
     def sketch(batch: pa.RecordBatch) -> Columns:
         sets = ShingleSets(batch["text"], width)
-        sketches = {"size": sets.sizes, "signature": nested(sets.signatures(trees)), "parity": nested(sets.parities())}
+        sketches = {"size": sets.sizes, "signature": nested(sets.signatures(trees)), "parity": sets.parities()}
         return {"doc": batch["doc"], "version": batch["version"], **dict(zip(DIGEST, sets.digests())), **sketches}
 
     ddl = "doc long, version long, digest long, check long, size long, signature array<long>, parity array<long>"
     return map_texts(rows.drop("row"), sketch, ddl)
 
 
-def _forest(nodes: DataFrame, trees: int) -> DataFrame:
-    """An entry per tree and node that shares its root there. Very large roots are dealt into parts."""
-    roots = nodes.select("node", F.posexplode("signature").alias("tree", "root"))
-    shared = roots.groupBy("tree", "root").count().where(F.col("count") > 1)
-    part = F.pmod(F.xxhash64("tree", *DIGEST), F.ceil(F.col("count") / NODES_PER_PART))
+def _forest(nodes: DataFrame, trees: int, region_size: int) -> DataFrame:
+    """An entry per tree and node that shares its ``root`` there. Very large roots are dealt into parts."""
+    roots = nodes.select("node", "size", F.posexplode("signature").alias("tree", "root"))
+    parts = F.ceil(F.greatest(F.count("*") / NODES_PER_PART, F.sum("size") / SHINGLES_PER_PART)).alias("parts")
+    shared = roots.groupBy("tree", "root").agg(F.count("*").alias("count"), parts).where(F.col("count") > 1)
     tail = F.array(*(F.get("signature", (F.col("tree") + step) % trees) for step in range(1, TAIL_WORDS + 1)))
-    entries = roots.join(shared.hint("shuffle_hash"), ["tree", "root"]).join(nodes, "node")
-    return entries.select(F.xxhash64("tree", "root", part).alias("root"), tail.alias("tail"), "node", "size", "parity")
+    entries = roots.drop("size").join(shared.hint("shuffle_hash"), ["tree", "root"]).join(nodes, "node")
+    return entries.select(
+        F.xxhash64("tree", "root").alias("root"),
+        F.xxhash64("tree", "root", F.pmod(F.xxhash64("tree", *DIGEST), "parts")).alias("tile"),
+        ((F.col("count") > region_size) | (F.col("parts") > 1)).alias("crowded"),
+        tail.alias("tail"),
+        "node",
+        "size",
+        "parity",
+    )
 
 
-def _neighbours(common: np.ndarray, parities: np.ndarray, region_size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Candidate pairs of positions in sorted order, and each entry of a crowded root paired with itself.
+def _neighbours(common: np.ndarray, parities: Parities, region_size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Candidate pairs of positions in sorted order.
 
     ``common`` counts the hashes below the root that an entry shares with the one before; -1 starts a root.
     """
@@ -80,29 +100,39 @@ def _neighbours(common: np.ndarray, parities: np.ndarray, region_size: int) -> I
     sizes = np.diff(starts, append=len(common))
     for start, size in zip(starts[sizes > region_size], sizes[sizes > region_size]):
         members = np.arange(start, start + size)
-        bits = np.unpackbits(parities[members].view(np.uint8), axis=1)
+        bitmaps = parities.folded(members, min(CENTRE_WORDS, parities.widths[members].min()))
+        bits = np.unpackbits(bitmaps.view(np.uint8), axis=1)
         centre = members[(bits != (bits.mean(axis=0) > 0.5)).sum(axis=1).argmin()]
-        yield np.tile(members, 3)[:-1], np.concatenate([members, np.full(size, centre), members[1:]])
+        yield np.tile(members, 2)[:-1], np.concatenate([np.full(size, centre), members[1:]])
+
+
+def _plausible(
+    entries: pa.RecordBatch, parities: Parities, one: np.ndarray, other: np.ndarray, threshold: Threshold
+) -> Columns:
+    """Those pairs of entries whose sizes and bitmaps allow a link, as ``CANDIDATES``."""
+    nodes, sizes = entries["node"].to_numpy(), entries["size"].to_numpy()
+    difference = np.maximum(parities.flips(one, other), np.abs(sizes[one] - sizes[other]))
+    hopeful = threshold.allows_difference(difference, sizes[one] + sizes[other]) & (one != other)
+    pairs = np.stack([one[hopeful], other[hopeful]])
+    a, b = np.where(nodes[pairs[0]] < nodes[pairs[1]], pairs, pairs[::-1])
+    tiles = entries["tile"].to_numpy()[pairs[0]]
+    return {"a": nodes[a], "b": nodes[b], "a_size": sizes[a], "b_size": sizes[b], "tile": tiles}
+
+
+def _once_each(candidates: DataFrame) -> DataFrame:
+    return stored(candidates.groupBy("a", "b", "a_size", "b_size").agg(F.min("tile").alias("tile")))
 
 
 def _forest_candidates(entries: DataFrame, threshold: Threshold, region_size: int) -> DataFrame:
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        if not (batches := list(batches)):
-            return
-        order = pa.concat_batches(batches)
-        tails, parities = (order[name].flatten().to_numpy().reshape(len(order), -1) for name in ("tail", "parity"))
-        hashes, nodes, sizes = tails.astype(">i8").view(">u2"), order["node"].to_numpy(), order["size"].to_numpy()
+    def scan(order: pa.RecordBatch) -> Iterator[Columns]:
+        hashes = order["tail"].flatten().to_numpy().reshape(len(order), -1).astype(">i8").view(">u2")
         agreeing = np.logical_and.accumulate(hashes == np.roll(hashes, 1, axis=0), axis=1).sum(axis=1)
-        common = np.where(run_starts(order["root"].to_numpy()), -1, agreeing)
-        for one, other in _neighbours(common, parities, region_size):
-            flips = np.bitwise_count((parities[one] ^ parities[other]).view(np.uint64)).sum(axis=1, dtype=np.int64)
-            difference = np.maximum(flips, np.abs(sizes[one] - sizes[other]))
-            pairs = nodes[np.stack([one, other])[:, threshold.allows_difference(difference, sizes[one] + sizes[other])]]
-            yield {"a": pairs.min(axis=0), "b": pairs.max(axis=0)}
+        common, parities = np.where(run_starts(order["tile"].to_numpy()), -1, agreeing), Parities(order["parity"])
+        return (_plausible(order, parities, *pairs, threshold) for pairs in _neighbours(common, parities, region_size))
 
-    tasks = task_count(entries.sparkSession, entries.count(), ENTRIES_PER_TASK)
-    orders = entries.repartition(tasks, "root").sortWithinPartitions("root", "tail", "parity", "node")
-    return map_tasks(orders, scan, "a long, b long").distinct()
+    words = entries.agg(F.sum(F.size("parity") + ENTRY_WORDS)).first()[0] or 0
+    dealt = entries.drop("root", "crowded").repartition(task_count(entries.sparkSession, words, WORDS_PER_TASK), "tile")
+    return _once_each(map_partitions(dealt.sortWithinPartitions("tile", "tail", "parity", "node"), scan, CANDIDATES))
 
 
 def _full_sets(rows: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
@@ -110,25 +140,33 @@ def _full_sets(rows: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
         sets = ShingleSets(batch["text"], width)
         return {"node": batch["node"], "shingles": as_lists(sets.hashes.view(np.int64), sets.sizes)}
 
-    texts = rows.join(nodes.hint("shuffle_hash"), KEY).select("node", "text").dropDuplicates(["node"])
+    texts = rows.join(stored(nodes.select(*KEY, "node")), KEY).select("node", "text").dropDuplicates(["node"])
     return map_texts(texts, shingle, "node long, shingles array<long>")
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFrame:
+def _confirmed(candidates: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFrame:
+    """The candidates that their full sets link. A set travels once to each task that needs it, not with each pair."""
+
+    def confirm(rows: pa.RecordBatch) -> Iterator[Columns]:
+        rows = rows.sort_by("node")
+        held = np.split(rows["shingles"].flatten().to_numpy(), offsets_of(list_sizes(rows["shingles"]))[1:-1])
+        nodes, b = rows["node"].to_numpy(), rows["partners"].flatten().to_numpy()
+        a = np.repeat(nodes, list_sizes(rows["partners"]))
+        pairs = ((held[one], held[other]) for one, other in nodes.searchsorted([a, b]).T.tolist())
+        linked = np.fromiter((is_linked(*pair) for pair in pairs), bool)
+        yield {"a": a[linked], "b": b[linked]}
+
     def is_linked(one: np.ndarray, other: np.ndarray) -> bool:
         overlap = np.count_nonzero(other.take(np.searchsorted(other, one), mode="clip") == one)
         return threshold.met_by_overlap(overlap, len(one) + len(other))
 
-    def unnested(lists: pa.Array) -> list[np.ndarray]:
-        return np.split(lists.flatten().to_numpy(), offsets_of(list_sizes(lists))[1:-1])
-
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            linked = map(is_linked, unnested(batch["ours"]), unnested(batch["theirs"]))
-            yield batch.select(["a", "b"]).filter(np.fromiter(linked, bool))
-
-    both = pairs.join(sets.toDF("a", "ours"), "a").join(sets.toDF("b", "theirs"), "b")
-    return both.mapInArrow(confirm, "a long, b long")
+    sides = (candidates.select("tile", *side) for side in [("a", "a_size", "b"), ("b", "b_size", F.lit(None))])
+    ends = next(sides).union(next(sides)).toDF("tile", "node", "size", "partner")
+    shingles = ends.drop("partner").distinct().agg(F.sum("size")).first()[0] or 0
+    tasks = task_count(sets.sparkSession, shingles, 2 * SHINGLES_PER_PART)
+    task = F.pmod("tile", F.lit(tasks)).cast("int").alias("task")
+    needed = ends.groupBy(task, "node").agg(F.collect_list("partner").alias("partners"))
+    return map_partitions(needed.join(sets, "node").repartitionById(tasks, "task"), confirm, "a long, b long")
 
 
 def _labelled(rows: DataFrame, labels: DataFrame, column: str) -> DataFrame:
@@ -137,38 +175,50 @@ def _labelled(rows: DataFrame, labels: DataFrame, column: str) -> DataFrame:
     return joined.withColumn(column, F.coalesce("component", column)).drop("component")
 
 
-def _crowd_candidates(crowd: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFrame:
-    """All pairs of ``crowd(node, group, size, parity)`` from different groups that could be linked.
+def _suspects(crowd: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFrame:
+    """The rows of ``crowd(node, group)`` that could be linked with a node of another group.
 
     With shingles ordered from rare to common, two sets share at most those from their first common shingle on.
-    So only the first few of each are joined, and never within the group that is commonest on a shingle.
+    So one of the first few shingles of such a node is also among the first few in another group.
     """
-    members = sets.join(crowd, "node", "left_semi")
-    shingles = members.select("node", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
-    counts = shingles.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("size").alias("smallest"))
-    commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "shingle")
-    ranked = shingles.join(counts.where("holders > 1"), "shingle").withColumn(
-        "left", F.row_number().over(commonest_first).cast("long")
-    )
+    members = sets.join(crowd, "node").select("node", "group", F.size("shingles").alias("size"), "shingles")
+    shingles = members.withColumn("shingle", F.explode("shingles")).drop("shingles")
+    is_mixed = (F.min("group") < F.max("group")).alias("mixed")
+    counts = shingles.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("size").alias("smallest"), is_mixed)
+    left = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), "shingle")).cast("long")
+    ranked = shingles.join(counts.where("mixed"), "shingle").withColumn("left", left)
     hopeful = threshold.met_by_overlap(F.col("left"), F.col("size") + F.greatest("left", "smallest"))
-    prefixes = stored(ranked.where(hopeful).select("node", "shingle", "left").join(crowd, "node"))
-    groups = prefixes.groupBy("shingle", "group").count()
-    commonest = groups.groupBy("shingle").agg(F.max(F.struct("count", "group"))["group"].alias("commonest"))
-    strays = stored(prefixes.join(commonest, "shingle").where(F.col("group") != F.col("commonest")))
-
-    def both(name: str) -> tuple[Column, Column]:
-        return F.col(f"stray.{name}"), F.col(f"other.{name}")
-
-    (group, other_group), (parity, other_parity), sizes = both("group"), both("parity"), sum(both("size"))
-    flips = sum(F.bit_count(parity[word].bitwiseXOR(other_parity[word])) for word in range(PARITY_WORDS))
-    return (
-        strays.alias("stray")
-        .join(prefixes.alias("other"), "shingle")
-        .where((other_group == F.col("commonest")) | (group < other_group))
-        .where(threshold.met_by_overlap(F.least(*both("left")), sizes) & threshold.allows_difference(flips, sizes))
-        .select(F.least(*both("node")).alias("a"), F.greatest(*both("node")).alias("b"))
-        .distinct()
-    )
+    prefixes = stored(ranked.where(hopeful).select("node", "group", "shingle"))
+    shared = prefixes.groupBy("shingle").agg(is_mixed).where("mixed")
+    return prefixes.join(shared, "shingle").select("node", "group").distinct()
+
+
+def _crowd_candidates(entries: DataFrame, threshold: Threshold) -> DataFrame:
+    """The candidates among entries of one root and different groups; its largest group is not compared with itself."""
+
+    def compare(strays: pa.Table, members: pa.Table) -> Columns:
+        both = pa.concat_batches([*strays.to_batches(), *members.sort_by("root").cast(strays.schema).to_batches()])
+        roots, groups, parities = both["root"].to_numpy(), both["group"].to_numpy(), Parities(both["parity"])
+        low, high = (roots[len(strays) :].searchsorted(roots[: len(strays)], side) for side in ("left", "right"))
+        found = []
+        for some in slices(high - low, PAIRS_AT_ONCE):
+            counts = high[some] - low[some]
+            one, other = np.repeat(np.arange(some.start, some.stop), counts), ranges(len(strays) + low[some], counts)
+            apart = groups[one] < groups[other]
+            found.append(_plausible(both, parities, one[apart], other[apart], threshold))
+        return {name: np.concatenate([part[name] for part in found]) for name in found[0]}
+
+    sizes = entries.groupBy("root", "group").count()
+    largest = sizes.groupBy("root").agg(F.max(F.struct("count", "group"))["group"].alias("largest"), F.count("*"))
+    mixed = entries.join(largest.toDF("root", "largest", "groups").where("groups > 1"), "root")
+    # Within its root, the largest group comes after all others.
+    group = F.when(F.col("group") == F.col("largest"), NO_ID).otherwise(F.col("group")).alias("group")
+    members = stored(mixed.select("root", "node", "size", "parity", group, F.col("node").alias("id")))
+    weight = F.greatest("size", F.lit(SHINGLES_PER_PART // (4 * NODES_PER_PART)))
+    bins = task_count(entries.sparkSession, members.agg(F.sum(weight)).first()[0] or 0, SHINGLES_PER_PART // 2)
+    members = members.withColumn("bin", F.pmod("root", F.lit(bins)))
+    strays = members.where(F.col("group") != NO_ID)
+    return _once_each(map_tiles(strays, members, "bin", SHINGLES_PER_PART, compare, CANDIDATES, weight))
 
 
 def _memberships(rows: DataFrame, width: int, similarity: float, miss_rate: float, region_size: int) -> DataFrame:
@@ -182,14 +232,16 @@ def _memberships(rows: DataFrame, width: int, similarity: float, miss_rate: floa
     distinct = sketches.where("size > 0").groupBy(DIGEST).agg(first, *alike)
     nodes = stored(distinct.select("*", "first.*", F.monotonically_increasing_id().alias("node")).drop("first"))
 
-    pairs = stored(_forest_candidates(stored(_forest(nodes, trees)), threshold, region_size))
-    paired = nodes.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node")
-    sets = stored(_full_sets(rows, paired.select(*KEY, "node"), width))
-    labels = connected_components(_confirmed(pairs.where("a != b"), sets, threshold))
-    grouped = stored(_labelled(nodes.drop("signature").withColumn("group", F.col("node")), labels, "group"))
-
-    crowd = grouped.join(pairs.where("a = b").select(F.col("a").alias("node")), "node").drop(*KEY, *DIGEST)
-    missed = stored(_confirmed(_crowd_candidates(crowd, sets, threshold), sets, threshold))
+    with scratch(_forest(nodes, trees, region_size)) as entries:
+        pairs, crowded = _forest_candidates(entries, threshold, region_size), entries.where("crowded")
+        paired = pairs.select(F.explode(F.array("a", "b")).alias("node")).union(crowded.select("node")).distinct()
+        with scratch(_full_sets(rows, nodes.join(paired, "node"), width)) as sets:
+            labels = connected_components(_confirmed(pairs, sets, threshold))
+            own_groups = nodes.select(*KEY, *DIGEST, "node", F.col("node").alias("group"))
+            grouped = stored(_labelled(own_groups, labels, "group"))
+            crowd = stored(grouped.join(crowded.select("node").distinct(), "node").select("node", "group"))
+            doubtful = crowded.join(stored(_suspects(crowd, sets, threshold)), "node")
+            missed = stored(_confirmed(_crowd_candidates(doubtful, threshold), sets, threshold))
     merges = connected_components(_labelled(_labelled(missed, labels, "a"), labels, "b"))
     groups = stored(_labelled(grouped.select(*KEY, *DIGEST, "group"), merges, "group"))
     firsts = groups.join(groups.groupBy("group").agg(first), "group").select(*DIGEST, "first")
@@ -229,3 +281,23 @@ def group_near_duplicates(
         component_id=F.nullif(F.col("first.doc"), F.lit(NO_ID)),
         kept=F.col("first") == F.struct(*KEY),
     )
+
+
+def without_near_duplicates(
+    docs: DataFrame,
+    width: int = 5,
+    similarity: float = 0.8,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    miss_rate: float = 1e-6,
+    region_size: int = 8,
+) -> DataFrame:
+    """One row, unchanged, of each document that ``group_near_duplicates`` marks as kept."""
+    rows = keyed(docs, id_col, text_col)
+    memberships = _memberships(rows, width, similarity, miss_rate, region_size)
+    is_first, is_repeated = F.col("first") == F.struct(*KEY), F.col("count") > 1
+    single = without(docs, memberships.where(~is_first | is_repeated), id_col, text_col)
+    if (repeated := stored(memberships.where(is_first & is_repeated).select(KEY))).isEmpty():
+        return single
+    once = rows.join(repeated, KEY).groupBy(F.struct(*KEY)).agg(F.first("row").alias("row"))
+    return single.union(once.select("row.*"))

@@ -6,11 +6,24 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from mudcast.llm.arrays import GOLDEN, gram_hashes, mix, offsets_of, owners, ranges, run_starts, segment_sums
+from mudcast.llm.arrays import (
+    GOLDEN,
+    as_lists,
+    gram_hashes,
+    list_sizes,
+    mix,
+    offsets_of,
+    owners,
+    ranges,
+    run_starts,
+    segment_sums,
+)
 from mudcast.llm.words import LOWER_CASE, Words
 
-PARITY_WORDS = 16
 HASHES_PER_WORD = 4
+# A set's bitmap has at least so many bits per shingle, and so many in all.
+BITS_PER_SHINGLE, LEAST_BITS = 2, 256
+WORDS_AT_ONCE = 1 << 17
 
 
 class ShingleSets:
@@ -42,14 +55,40 @@ class ShingleSets:
             least[filled, number] = np.minimum.reduceat(values * factor, starts) >> 1
         return least.view(np.int64)
 
-    def parities(self) -> np.ndarray:
-        """By set, a bitmap in which each shingle flips one bit.
-
-        Two bitmaps differ in no more bits than their sets differ in shingles.
-        """
-        bits = 64 * PARITY_WORDS
-        flips = np.bincount(owners(self.sizes) * bits + self.hashes.view(np.int64) % bits, None, len(self.sizes) * bits)
-        return np.packbits(flips.astype(np.uint8) & 1).view(np.int64).reshape(-1, PARITY_WORDS)
+    def parities(self) -> pa.Array:
+        """By set, a bitmap of longs in which each shingle flips one bit. Its size is a power of two to suit the set."""
+        bits = 1 << np.ceil(np.log2(np.maximum(BITS_PER_SHINGLE * self.sizes, LEAST_BITS))).astype(np.int64)
+        row, starts = owners(self.sizes), offsets_of(bits)
+        flips = np.bincount(starts[row] + (self.hashes.view(np.int64) & (bits[row] - 1)), minlength=starts[-1])
+        return as_lists(np.packbits(flips.astype(np.uint8) & 1).view(np.int64), bits // 64)
+
+
+class Parities:
+    """The bitmaps of some sets. Two differ in no more bits than their sets differ in shingles."""
+
+    def __init__(self, bitmaps: pa.Array):
+        self.words, self.widths = bitmaps.flatten().to_numpy().view(np.uint64), list_sizes(bitmaps)
+        self.starts = offsets_of(self.widths)
+
+    def folded(self, rows: np.ndarray, width: int) -> np.ndarray:
+        """The bitmaps that some sets would have at a ``width`` that is no greater than their own."""
+        matrix = np.empty((len(rows), width), np.uint64)
+        for own_width in np.unique(self.widths[rows]).tolist():
+            alike = self.widths[rows] == own_width
+            words = self.words[self.starts[rows[alike], None] + np.arange(own_width)]
+            matrix[alike] = np.bitwise_xor.reduce(words.reshape(len(words), -1, width), axis=1)
+        return matrix
+
+    def flips(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """In how many bits the bitmaps of each pair differ, at the width of the narrower."""
+        widths, flips = np.minimum(self.widths[one], self.widths[other]), np.zeros(len(one), np.int64)
+        for width in np.unique(widths).tolist():
+            pairs, needed = np.flatnonzero(widths == width), np.zeros(len(self.widths), bool)
+            needed[one[pairs]] = needed[other[pairs]] = True
+            matrix, place = self.folded(np.flatnonzero(needed), width), np.cumsum(needed) - 1
+            for some in np.array_split(pairs, len(pairs) * width // WORDS_AT_ONCE + 1):
+                flips[some] = np.bitwise_count(matrix[place[one[some]]] ^ matrix[place[other[some]]]).sum(axis=1)
+        return flips
 
 
 class Threshold(NamedTuple):

@@ -18,7 +18,7 @@ def map_tiles(
     ddl: str,
     weight: Column | None = None,
 ) -> DataFrame:
-    """Call ``kernel`` on tiles, so that each left row meets each right row of its ``key`` in exactly one.
+    """Call ``kernel`` so that each left row meets each right row of its ``key`` in exactly one ``tile``.
 
     Both sides have an ``id``, by which the rows of a key are dealt into parts whose ``weight``, by default one for
     each row, adds up to about ``limit``. Each side is computed twice, first to weigh its keys.
@@ -34,8 +34,9 @@ def map_tiles(
         sized = side.join(split, key, "left").fillna(1, ["rows", "columns"])
         dealt = sized.withColumn(own, F.pmod(F.xxhash64("id"), F.col(own)))
         repeated = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-        tile = key, "rows", "columns"
-        return repeated.repartition(task_count(side.sparkSession, shipped, limit), *tile).groupBy(*tile)
+        # Named anew, since both sides may come from one table.
+        tiles = repeated.select(*side.columns, F.xxhash64(key, "rows", "columns")).toDF(*side.columns, "tile")
+        return tiles.repartition(task_count(side.sparkSession, shipped, limit), key, "tile").groupBy(key, "tile")
 
     def run(ours: pa.Table, theirs: pa.Table) -> pa.Table:
         return pa.table(conform(kernel(ours, theirs), schema)) if len(ours) and len(theirs) else schema.empty_table()

@@ -7,8 +7,8 @@ from hypothesis import strategies as st
 
 from mudcast.llm.arrays import gram_hashes, mix, offsets_of, winnow
 from mudcast.llm.automaton import SuffixAutomaton
-from mudcast.llm.block_max import BlockMaxIndex, SparseRows
-from mudcast.llm.shingles import ShingleSets
+from mudcast.llm.block_max import Block, SparseRows, nearest
+from mudcast.llm.shingles import Parities, ShingleSets
 from mudcast.llm.suffix_array import multikey_quicksort
 from mudcast.llm.words import ALPHANUMERIC, VERBATIM, Words
 from tests.llm import brute_force
@@ -64,9 +64,17 @@ def test_sketches_estimate_and_bound_the_difference_of_two_sets(pick):
     text = prose(pick, 400)
     sets = ShingleSets(pa.array([text, None, edited(pick, text, 20)]), 3)
     one, _, other = map(set, np.split(sets.hashes, sets.offsets[1:-1]))
-    hashes, parities = sets.signatures(500).view(np.uint16), sets.parities().view(np.uint64)
+    hashes, (flips,) = sets.signatures(500).view(np.uint16), Parities(sets.parities()).flips(*np.array([[0], [2]]))
     assert abs((hashes[0] == hashes[2]).mean() - len(one & other) / len(one | other)) < 0.03
-    assert 0.7 * len(one ^ other) < np.bitwise_count(parities[0] ^ parities[2]).sum() <= len(one ^ other)
+    assert 0.7 * len(one ^ other) < flips <= len(one ^ other)
+
+
+def test_bitmaps_of_different_widths_still_bound_the_difference(pick):
+    words = prose(pick, 4150).split()
+    sets = ShingleSets(pa.array([" ".join(words[:count]) for count in (4150, 4050, 60)]), 3)
+    parities = Parities(sets.parities())
+    near, far = parities.flips(np.array([0, 2]), np.array([1, 0]))
+    assert parities.widths.tolist() == [256, 128, 4] and 90 < near <= 100 and 100 < far < 156
 
 
 def test_the_block_max_index_finds_the_exact_neighbours_without_opening_every_block(monkeypatch):
@@ -75,14 +83,13 @@ def test_the_block_max_index_finds_the_exact_neighbours_without_opening_every_bl
 
     random = np.random.default_rng(2)
     dense = random.integers(1, 3, (700, 30)) * (random.random((700, 30)) < 0.07)
-    dense = dense / np.linalg.norm(dense, axis=1, keepdims=True).clip(min=1)
-    examples, queries, opened = dense[:600], dense[600:], []
-    index = BlockMaxIndex(sparse(examples), 30, block_size=8)
-    score = index._similarities
-    monkeypatch.setattr(index, "_similarities", lambda rows, blocks: opened.extend(blocks) or score(rows, blocks))
-    nearest, similarity = index.nearest(sparse(queries), 5)
-    cosines = (queries @ examples.T).round(12)
-    expected = np.argsort(-cosines, axis=1, kind="stable")[:, :5]
-    np.testing.assert_allclose(similarity, np.take_along_axis(cosines, expected, 1))
-    assert (nearest == np.where(similarity > 0, expected, -1)).all()
-    assert len(opened) < len(queries) * index.blocks / 3
+    dense = np.floor(dense / np.linalg.norm(dense, axis=1, keepdims=True).clip(min=1) * 2**20) / 2**20
+    examples, queries, opened, score = dense[:600], dense[600:], [], Block.similarities
+    order = [row for row in np.lexsort((examples.max(axis=1), examples.argmax(axis=1))) if examples[row].any()]
+    blocks = [Block.of(rows, sparse(examples[rows])) for rows in np.array_split(np.array(order), 66)]
+    monkeypatch.setattr(Block, "similarities", lambda block, rows: opened.extend(rows.sizes) or score(block, rows))
+    cosines = queries @ examples.T
+    best = enumerate(np.argsort(-cosines, axis=1, kind="stable")[:, :5])
+    expected = [(query, row, cosines[query, row]) for query, rows in best for row in rows if cosines[query, row]]
+    assert list(zip(*nearest(blocks, sparse(queries), 5))) == expected
+    assert len(opened) < len(queries) * len(blocks) / 3

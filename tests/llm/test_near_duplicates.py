@@ -30,6 +30,30 @@ def test_groups_are_those_of_all_pairs(frame, families, monkeypatch, width, simi
     assert in_any_order(found) == in_any_order(brute_force.near_duplicates(families, width, similarity))
 
 
+def test_long_templated_texts_are_not_compared_pair_by_pair_and_lose_no_link(frame, pick, monkeypatch):
+    template, compared, confirmed = prose(pick, 3000, 10**6).split(), [], near_duplicates._confirmed
+
+    def filled():
+        return " ".join(f"s{pick.randrange(20)}" if at % 19 == 9 else word for at, word in enumerate(template))
+
+    texts = [filled() for _ in range(1000)]
+    texts += [edited(pick, text, 80) for text in texts[:20]]
+    one, other = (set(zip(words, words[1:], words[2:])) for words in map(str.split, texts[:2]))
+    assert len(one & other) / len(one | other) == pytest.approx(0.74, abs=0.01)
+    monkeypatch.setattr(near_duplicates, "_confirmed", lambda *given: compared.append(given[0]) or confirmed(*given))
+    groups = dict(group_near_duplicates(frame(list(enumerate(texts))), 3, 0.85)["doc_id", "component_id"].collect())
+    assert groups == {number: number % 1000 for number in range(1020)}
+    assert sum(pairs.count() for pairs in compared) < 0.01 * 499_500
+
+
+def test_the_crowds_links_are_found_even_if_no_neighbours_in_order_are(frame, families, monkeypatch):
+    docs = [(doc_id, text) for doc_id, text in families if len(text or "") < 10_000]
+    monkeypatch.setattr(near_duplicates, "_neighbours", lambda *_: iter(()))
+    monkeypatch.setattr(near_duplicates, "SHINGLES_PER_PART", 20_000)
+    found = group_near_duplicates(frame(docs), 3, 0.85, region_size=1).drop("text")
+    assert in_any_order(found) == in_any_order(brute_force.near_duplicates(docs, 3, 0.85))
+
+
 def test_the_threshold_is_inclusive_and_rows_without_or_with_the_same_id_have_their_place(frame):
     def letters(start, end):
         return " ".join("abcdefghijklmnopqrstuvwxyz"[start:end])
