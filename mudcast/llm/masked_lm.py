@@ -1,12 +1,14 @@
 """Score documents by masked pseudo-likelihood under a language model trained on the corpus itself.
 
 A window network predicts every token from its neighbours on both sides. Its softmax is over classes of words
-that keep similar company, and a word's share of its class comes from the corpus counts. Each task trains a
-replica on its own documents, and the replicas are averaged after every round.
+that keep similar company, and a word's share of its class comes from the corpus counts. The documents are dealt to
+rounds and replicas by their hashes and learned in that order. The replicas are averaged after every round, in whole
+numbers, so the model follows from the corpus alone and not from its partitions or the cluster.
 
 Only the network is of bounded size. The counts of all words stay in a table, to which the documents are joined.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -15,7 +17,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mudcast.llm.arrays import as_lists, as_structs, offsets_of, owners, positions_in, segment_sums
+from mudcast.llm.arrays import (
+    as_binary,
+    as_lists,
+    as_structs,
+    offsets_of,
+    owners,
+    positions_in,
+    segment_sums,
+    text_bytes,
+)
 from mudcast.llm.frames import (
     KEY,
     Columns,
@@ -23,6 +34,7 @@ from mudcast.llm.frames import (
     large_batches,
     map_tasks,
     map_texts,
+    scratch,
     share,
     small_batches,
     stored,
@@ -39,9 +51,17 @@ LANDMARKS = 48
 WORDS_PER_COUNT = 1 << 22
 VALUES_PER_ROW = 1 << 14
 SUMMING_LANES = 8
+# In a round, a replica learns at most about so many tokens.
+TOKENS_PER_REPLICA = 1 << 20
+LEAST_REPLICAS = 4
+# A change of a weight, times the tokens behind it, is added up in so many steps to the unit.
+STEPS_PER_UNIT = 1 << 10
 # Logarithms are added up in whole steps, so that the order of a sum cannot change a score.
 STEPS_PER_NAT = 1 << 24
 
+# The tokens of some texts in a row, and how many each text has.
+Tokens = tuple[np.ndarray, np.ndarray]
+
 
 def _word_keys(words: Words) -> np.ndarray:
     """A hash of each word, with its ending in the lowest bits."""
@@ -65,10 +85,14 @@ class Vocabulary(NamedTuple):
         known = positions_in(keys, self.keys)
         return np.where(known >= 0, known, len(self.keys) + (keys & (ENDINGS - 1)))
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The tokens of all texts in a row, and how many each text has."""
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The tokens of each text, as bytes."""
         words = Words(texts, LOWER_CASE)
-        return self.tokens(_word_keys(words)), words.counts
+        return as_binary(self.tokens(_word_keys(words)).astype(np.min_scalar_type(len(self.counts))), words.offsets)
+
+    def decode(self, encoded: pa.Array) -> Tokens:
+        (data, offsets), kind = text_bytes(encoded), np.min_scalar_type(len(self.counts))
+        return data.view(kind).astype(np.int64), np.diff(offsets) // kind.itemsize
 
 
 class MaskedModel(NamedTuple):
@@ -122,12 +146,14 @@ def _vocabulary(words: DataFrame, size: int) -> Vocabulary:
     return Vocabulary(keys, np.append(counts, rare_counts), np.append(np.ones(len(keys)), rare_counts))
 
 
-def _summed(texts: DataFrame, task: Callable[[Iterator[pa.Array]], np.ndarray], size: int) -> np.ndarray:
-    """The sum of the vectors that ``task`` makes from the texts of each partition, added up by Spark in two levels."""
+def _summed(
+    texts: DataFrame, vocabulary: Vocabulary, task: Callable[[Iterator[Tokens]], np.ndarray], size: int
+) -> np.ndarray:
+    """The exact sum of the whole numbers that ``task`` makes from each partition, added up by Spark in two levels."""
     ddl = "start long, values binary"
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        vector = task(batch["text"] for batch in small_batches(batches)).astype(np.float32)
+        vector = task(vocabulary.decode(batch["tokens"]) for batch in small_batches(batches, "tokens")).astype(np.int64)
         starts = [start for start in range(0, size, VALUES_PER_ROW) if vector[start : start + VALUES_PER_ROW].any()]
         yield {"start": starts, "values": [vector[start : start + VALUES_PER_ROW].tobytes() for start in starts]}
 
@@ -135,14 +161,14 @@ def _summed(texts: DataFrame, task: Callable[[Iterator[pa.Array]], np.ndarray],
         sums = {}
         for batch in batches:
             for start, values in zip(batch["start"].to_pylist(), batch["values"]):
-                sums[start] = sums.get(start, 0) + np.frombuffer(values.as_buffer(), np.float32).astype(float)
+                sums[start] = sums.get(start, 0) + np.frombuffer(values.as_buffer(), np.int64)
         return sums
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         sums = added(batches)
-        yield {"start": list(sums), "values": [values.astype(np.float32).tobytes() for values in sums.values()]}
+        yield {"start": list(sums), "values": [values.tobytes() for values in sums.values()]}
 
-    parts = map_tasks(texts.select("text"), emit, ddl).withColumn("lane", F.spark_partition_id() % SUMMING_LANES)
+    parts = map_tasks(texts.select("tokens"), emit, ddl).withColumn("lane", F.spark_partition_id() % SUMMING_LANES)
     lanes, total = map_tasks(parts.repartition("start", "lane"), add, ddl), np.zeros(size)
     for start, values in added(map_tasks(lanes.repartition("start"), add, ddl).toArrow().to_batches()).items():
         total[start : start + len(values)] = values
@@ -154,15 +180,15 @@ def _word_classes(texts: DataFrame, vocabulary: Vocabulary, count: int) -> np.nd
     by_count = np.argsort(-vocabulary.counts, kind="stable")
     landmark, shape = np.argsort(by_count), (len(by_count), LANDMARKS)
 
-    def profile(batches: Iterator[pa.Array]) -> np.ndarray:
+    def profile(batches: Iterator[Tokens]) -> np.ndarray:
         company = np.zeros(shape).ravel()
-        for tokens, counts in map(vocabulary.encode, batches):
+        for tokens, counts in batches:
             same_text = np.diff(owners(counts)) == 0
             for token, beside in (tokens[1:], landmark[tokens[:-1]]), (tokens[:-1], landmark[tokens[1:]]):
                 np.add.at(company, (token * LANDMARKS + beside)[same_text & (beside < LANDMARKS)], 1.0)
         return company
 
-    company = _summed(texts, profile, shape[0] * shape[1]).reshape(shape)
+    company = _summed(texts, vocabulary, profile, shape[0] * shape[1]).reshape(shape)
     seen = company.sum(axis=1, keepdims=True)
     points = np.sqrt(company / seen.clip(min=1))
     centres = points[by_count[:count]]
@@ -173,18 +199,19 @@ def _word_classes(texts: DataFrame, vocabulary: Vocabulary, count: int) -> np.nd
     return np.unique_inverse(classes).inverse_indices
 
 
-def _train_round(texts: DataFrame, model: MaskedModel, seed: int) -> None:
+def _train_round(texts: DataFrame, model: MaskedModel, replicas: int, seed: int) -> None:
     """Move the weights by the mean change of the replicas, each weighted by the tokens that it saw."""
-    shared = share(texts.sparkSession, model.for_tasks())
+    shared = share(texts.sparkSession, model.network)
 
-    def train(batches: Iterator[pa.Array]) -> np.ndarray:
-        vocabulary, network, _ = shared.value
+    def train(batches: Iterator[Tokens]) -> np.ndarray:
+        network = shared.value
         replica = network.replica(seed)
-        for tokens, counts in map(vocabulary.encode, batches):
+        for tokens, counts in batches:
             replica.learn(network.contexts(tokens, counts), tokens)
-        return np.append(replica.weights - network.weights, 1) * replica.tokens
+        return np.rint(np.append(replica.weights - network.weights, 1) * replica.tokens * STEPS_PER_UNIT)
 
-    total = _summed(texts, train, len(model.network.weights) + 1)
+    dealt = texts.repartitionById(replicas, F.pmod(F.hash("version"), F.lit(replicas)))
+    total = _summed(dealt.sortWithinPartitions("version"), model.vocabulary, train, len(model.network.weights) + 1)
     model.network.weights += total[:-1] / max(total[-1], 1)
     shared.destroy()
 
@@ -197,7 +224,7 @@ def fit_masked_model(
     embedding: int = 8,
     hidden: int = 32,
     epochs: int = 1,
-    rounds: int = 3,
+    rounds: int = 6,
     seed: int = 0,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -206,17 +233,25 @@ def fit_masked_model(
 
     Tokens are words between ASCII white space, with A-Z in lower case, and ``radius`` of them on either side
     predict each. The sizes bound the network, which knows the words after the ``vocabulary_size`` commonest by their
-    endings; every word keeps its own count. The weights depend a little on how the rows are partitioned.
+    endings; every word keeps its own count. The order and the partitioning of the rows change no weight.
     """
     if min(vocabulary_size, classes, radius, embedding, hidden, rounds) < 1:
         raise ValueError("the sizes of the model and the number of rounds must be positive")
     texts = keyed(docs, id_col, text_col).select("version", "text")
     words = _word_counts(texts.select("text"))
     vocabulary = _vocabulary(words, vocabulary_size)
-    grouping = _word_classes(texts, vocabulary, classes)
-    model = MaskedModel(vocabulary, WindowNetwork(vocabulary.counts, grouping, radius, embedding, hidden, seed), words)
-    for number in range(epochs * rounds):
-        _train_round(texts.where(F.pmod("version", F.lit(rounds)) == number % rounds), model, seed + number)
+    replicas = max(math.ceil(vocabulary.counts.sum() / rounds / TOKENS_PER_REPLICA), LEAST_REPLICAS)
+
+    def encode(batch: pa.RecordBatch) -> Columns:
+        return {"version": batch["version"], "tokens": vocabulary.encode(batch["text"])}
+
+    tokens = map_texts(texts, encode, "version long, tokens binary")
+    with scratch(tokens.withColumn("round", F.pmod("version", F.lit(rounds))), "round") as encoded:
+        grouping = _word_classes(encoded, vocabulary, classes)
+        network = WindowNetwork(vocabulary.counts, grouping, radius, embedding, hidden, seed)
+        model = MaskedModel(vocabulary, network, words)
+        for number in range(epochs * rounds):
+            _train_round(encoded.where(F.col("round") == number % rounds), model, replicas, seed + number)
     return model
 
 
