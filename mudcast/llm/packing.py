@@ -3,11 +3,16 @@
 Pieces of equal length are interchangeable, so the plan is made from the count of pieces per length. Its
 size depends on the capacity and not on the corpus. Spark then numbers the pieces of each length, and every
 piece looks up its place.
+
+An exact fill can use up short pieces that later sequences need. So the fills are tried with complements of up to one,
+two and three pieces, the later ones are undone again in steps, and the plan with the fewest sequences is kept.
 """
 
+import math
 from bisect import bisect_left, insort
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +25,8 @@ from mudcast.llm.frames import quoted, share, stored, with_results
 
 LEAST_SALTS = 64
 PIECES_PER_SORT = 1 << 20
+# Exact fills are undone in so many steps.
+UNDO_STEPS = 4
 
 
 class Pattern(NamedTuple):
@@ -61,8 +68,8 @@ class Stock:
         for length in shorter[self.singles[shorter] * self.singles[total - shorter] > 0].tolist():
             yield total - length, length
 
-    def complements(self, gap: int) -> Iterator[tuple[int, ...]]:
-        """Singles, pairs and triples of lengths in stock that add up to ``gap``.
+    def complements(self, gap: int, most: int) -> Iterator[tuple[int, ...]]:
+        """Singles, pairs and triples of lengths in stock that add up to ``gap``, up to the ``most`` pieces.
 
         Even splits come first, which saves the short pieces for the gaps that nothing else can fill.
         """
@@ -70,18 +77,18 @@ class Stock:
             yield ()
         if self.singles[gap]:
             yield (gap,)
-        if self.pairs[gap]:
+        if most > 1 and self.pairs[gap]:
             yield from self._pairs_of(gap, 1)
-        shortest = np.arange(gap // 3, 0, -1)
+        shortest = np.arange(gap // 3 if most > 2 else 0, 0, -1)
         for length in shortest[self.singles[shortest] * self.pairs[gap - shortest] > 0].tolist():
             yield from ((*pair, length) for pair in self._pairs_of(gap - length, length))
 
 
-def _exact_fill(stock: Stock, longest: int, capacity: int) -> Counter | None:
-    """A full sequence around a piece: the next longest pieces join it until up to three more close the gap."""
+def _exact_fill(stock: Stock, longest: int, capacity: int, most: int) -> Counter | None:
+    """A full sequence around a piece: the next longest pieces join it until up to ``most`` more close the gap."""
     pieces, gap, length = Counter({longest: 1}), capacity - longest, longest
     while True:
-        for complement in stock.complements(gap):
+        for complement in stock.complements(gap, most):
             if stock.repeats(filled := pieces + Counter(complement)):
                 return filled
         length = stock.longest(min(gap, length if stock.counts[length] > pieces[length] else length - 1))
@@ -94,35 +101,64 @@ def _exact_fill(stock: Stock, longest: int, capacity: int) -> Counter | None:
 
 def _best_fit(counts: Counter, capacity: int) -> list[Pattern]:
     """Best fit decreasing, with equal pieces and equal sequences handled in bulk."""
-
-    def room(pattern: Pattern) -> int:
-        return capacity - pattern.used
-
-    patterns = [Pattern(Counter(), counts.total())]
+    open_ones, room_of = [(capacity, Pattern(Counter(), counts.total()))], itemgetter(0)
     for length, left in sorted(counts.items(), reverse=True):
         while left:
-            tightest = patterns.pop(bisect_left(patterns, length, key=room))
-            each = min(room(tightest) // length, left)
-            sequences = min(tightest.sequences, left // each)
-            insort(patterns, Pattern(tightest.pieces + Counter({length: each}), sequences), key=room)
-            if sequences < tightest.sequences:
-                insort(patterns, Pattern(tightest.pieces, tightest.sequences - sequences), key=room)
+            room, (pieces, available) = open_ones.pop(bisect_left(open_ones, length, key=room_of))
+            each = min(room // length, left)
+            sequences = min(available, left // each)
+            fuller = Pattern(pieces + Counter({length: each}), sequences)
+            insort(open_ones, (room - each * length, fuller), key=room_of)
+            if sequences < available:
+                insort(open_ones, (room, Pattern(pieces, available - sequences)), key=room_of)
             left -= each * sequences
-    return [pattern for pattern in patterns if pattern.pieces]
+    return [pattern for _, pattern in open_ones if pattern.pieces]
 
 
-def plan_sequences(counts: np.ndarray) -> list[Pattern]:
-    """Patterns that hold ``counts[n]`` pieces of each length ``n`` in sequences of ``len(counts) - 1`` tokens."""
-    capacity, stock, full, residual = len(counts) - 1, Stock(counts), [], Counter()
+def _exact_fills(counts: np.ndarray, most: int) -> list[Pattern]:
+    """Full sequences, around the longest pieces first."""
+    capacity, stock, full = len(counts) - 1, Stock(counts), []
     while longest := stock.longest(capacity):
-        if pieces := _exact_fill(stock, longest, capacity):
+        if pieces := _exact_fill(stock, longest, capacity, most):
             full.append(Pattern(pieces, stock.repeats(pieces)))
             for length, count in pieces.items():
                 stock.take(length, count * full[-1].sequences)
         else:
-            residual[longest] = int(stock.counts[longest])
-            stock.take(longest, residual[longest])
-    return full + _best_fit(residual, capacity)
+            stock.take(longest, stock.counts[longest])
+    return full
+
+
+def _plans(counts: np.ndarray) -> Iterator[list[Pattern]]:
+    """Exact fills, with ever more of them undone, and best fit for the rest; at last, best fit alone."""
+
+    def completed(full: list[Pattern]) -> list[Pattern]:
+        rest = Counter(dict(enumerate(counts.tolist()[1:], 1)))
+        for pieces, sequences in full:
+            rest.subtract({length: count * sequences for length, count in pieces.items()})
+        return full + _best_fit(+rest, len(counts) - 1)
+
+    for most in 3, 2, 1:
+        full = _exact_fills(counts, most)
+        for kept in range(len(full), 0, -math.ceil(len(full) / UNDO_STEPS) or -1):
+            yield completed(full[:kept])
+    yield completed([])
+
+
+def plan_sequences(counts: np.ndarray) -> list[Pattern]:
+    """Patterns that hold ``counts[n]`` pieces of each length ``n`` in sequences of ``len(counts) - 1`` tokens.
+
+    They never take more sequences than best fit decreasing does.
+    """
+
+    def size(plan: list[Pattern]) -> int:
+        return sum(pattern.sequences for pattern in plan)
+
+    tokens, plans = sum(length * count for length, count in enumerate(counts.tolist())), []
+    for plan in _plans(counts):
+        if (size(plan) - 1) * (len(counts) - 1) < tokens:
+            return plan
+        plans.append(plan)
+    return min(plans, key=size)
 
 
 class Places:
@@ -150,24 +186,27 @@ class Places:
 def _numbered_by_length(pieces: DataFrame, commonest: int) -> DataFrame:
     """Number the pieces of each length from zero, with even the commonest length sorted in many tasks."""
     salts = max(LEAST_SALTS, commonest // PIECES_PER_SORT)
-    salted = pieces.withColumn("salt", F.pmod(F.xxhash64("serial"), F.lit(salts)))
+    salted = pieces.withColumn("salt", F.pmod(F.xxhash64("identity"), F.lit(salts)))
     cells = salted.groupBy("length", "salt").count()
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("salt")) - F.col("count")
-    within = F.row_number().over(Window.partitionBy("length", "salt").orderBy("serial")) - 1
+    within = F.row_number().over(Window.partitionBy("length", "salt").orderBy("identity")) - 1
     starts = cells.select("length", "salt", earlier.alias("earlier"))
     return salted.join(starts, ["length", "salt"]).withColumn("number", F.col("earlier") + within)
 
 
-def pack(pieces: DataFrame, capacity: int, length_col: str = "length") -> DataFrame:
+def pack(pieces: DataFrame, capacity: int, length_col: str = "length", ties: Sequence[str] | None = None) -> DataFrame:
     """Give every row a ``sequence_id`` and an ``offset``, so that each sequence is filled gaplessly from zero.
 
-    All other columns are carried along, and repeated rows get places of their own. A row whose length is
-    null or not from 1 to ``capacity`` fits nowhere and gets nulls.
+    Rows of equal length take their places by the columns ``ties``, by default by all, so the partitioning of the
+    input changes nothing. The two results replace any columns of their names, and all others are carried along.
+    Repeated rows get places of their own. A row whose length is null or not from 1 to ``capacity`` fits nowhere and
+    gets nulls, and an empty table gives an empty one.
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
     length = F.col(quoted(length_col)).cast("long").alias("length")
-    rows = stored(pieces.select(F.struct("*").alias("row"), length, F.monotonically_increasing_id().alias("serial")))
+    identity = F.struct(*(F.col("row")[name] for name in ties or pieces.columns))
+    rows = stored(pieces.select(F.struct("*").alias("row"), length)).withColumn("identity", identity)
     fits = F.coalesce(F.col("length").between(1, capacity), F.lit(False))
     histogram = rows.where(fits).groupBy("length").count().toArrow()
     counts = np.zeros(capacity + 1, np.int64)

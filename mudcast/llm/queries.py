@@ -26,6 +26,7 @@ from mudcast.sources import files
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 SEQUENCE_TOKENS = 4096
+PIECE_KEY = ("doc_id", "piece", "ids_crc32")
 TOXIC_FROM = 0.3
 
 
@@ -79,12 +80,13 @@ def _checksummed_pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Every piece of ``docs`` with its token ``ids``, their checksum, and its place in a training sequence."""
-    return pack(_checksummed_pieces(docs, tokenizer_dir), SEQUENCE_TOKENS)
+    return pack(_checksummed_pieces(docs, tokenizer_dir), SEQUENCE_TOKENS, ties=PIECE_KEY)
 
 
 def packed_sequences(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """All documents packed into sequences of 4,096 tokens, one row per piece, with a checksum in place of its ids."""
-    return pack(_checksummed_pieces(read_table(spark, sf_dir, "documents"), tokenizer_dir).drop("ids"), SEQUENCE_TOKENS)
+    pieces = _checksummed_pieces(read_table(spark, sf_dir, "documents"), tokenizer_dir)
+    return pack(pieces.drop("ids"), SEQUENCE_TOKENS, ties=PIECE_KEY)
 
 
 def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,6 +1,9 @@
 """Pieces must hold the tokenizer's own ids, and sequences must be few, gapless and never too long."""
 
+import zlib
+from bisect import bisect_left, insort
 from collections import Counter, defaultdict
+from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -10,6 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from mudcast.llm import queries
 from mudcast.llm.packing import pack, plan_sequences
 from mudcast.llm.tokenization import Encoder, token_pieces
 from tests.llm.texts import in_any_order
@@ -20,6 +24,22 @@ def plan_for(lengths, capacity):
     return [sorted(pattern.pieces.elements()) for pattern in plan for _ in range(pattern.sequences)]
 
 
+def best_fit_decreasing(lengths, capacity):
+    rooms = []
+    for length in sorted(lengths, reverse=True):
+        tightest = bisect_left(rooms, length)
+        insort(rooms, (rooms.pop(tightest) if tightest < len(rooms) else capacity) - length)
+    return len(rooms)
+
+
+@cache
+def fewest(lengths, capacity, room=0):
+    """The optimum, from trying every piece as the next one."""
+    options = ((lengths[:at] + lengths[at + 1 :], length) for at, length in enumerate(lengths))
+    sizes = ((n > room) + fewest(rest, capacity, (room if n <= room else capacity) - n) for rest, n in options)
+    return min(sizes, default=0)
+
+
 @settings(max_examples=300)
 @given(st.lists(st.integers(1, 24), max_size=80))
 def test_a_plan_places_every_piece_once(lengths):
@@ -27,6 +47,19 @@ def test_a_plan_places_every_piece_once(lengths):
     assert Counter(length for pieces in sequences for length in pieces) == Counter(lengths)
     assert all(0 < sum(pieces) <= 24 for pieces in sequences)
     assert sum(sum(pieces) <= 12 for pieces in sequences) <= 1
+    assert len(sequences) <= best_fit_decreasing(lengths, 24)
+
+
+@pytest.mark.parametrize(("shape", "sizes"), [("uniform", (1, 4097)), ("normal", (1500, 300)), ("lognormal", (7, 0.5))])
+def test_a_plan_is_never_worse_than_best_fit(shape, sizes):
+    lengths = getattr(np.random.default_rng(4), shape)(*sizes, 20_000).astype(int).clip(1, 4096).tolist()
+    assert len(plan_for(lengths, 4096)) <= best_fit_decreasing(lengths, 4096)
+
+
+def test_small_cases_nearly_always_reach_the_optimum(pick):
+    cases = [tuple(sorted(pick.choices(range(3, 16), k=9))) for _ in range(150)]
+    excess = Counter(len(plan_for(lengths, 24)) - fewest(lengths, 24) for lengths in cases)
+    assert set(excess) <= {0, 1} and excess[0] >= 148
 
 
 def test_exact_complements_save_a_sequence_where_best_fit_alone_needs_three():
@@ -71,3 +104,13 @@ def test_lengths_that_fit_nowhere_get_no_place_and_other_columns_stay(frame):
     rows = frame([(None, 1, 1), (0, 2, 2), (9, 3, 3), (8, 4, 4)], "length int, salt int, offset int")
     expected = [(None, 1, None, None), (0, 2, None, None), (9, 3, None, None), (8, 4, 0, 0)]
     assert in_any_order(pack(rows, 8)) == in_any_order(expected)
+
+
+def test_pieces_keep_their_places_however_the_documents_are_partitioned(spark, frame, pick, tmp_path, tokenizer_dir):
+    docs, results = frame([(number, "word " * pick.choice([0, 900, 5000])) for number in range(120)]), []
+    for count in 1, 7:
+        docs.repartition(count).write.parquet(f"{tmp_path}/{count}/documents.parquet")
+        results.append(sorted(queries.packed_sequences(spark, f"{tmp_path}/{count}", tokenizer_dir).collect()))
+    assert results[0] == results[1]
+    assert {row.ids_crc32 for row in results[0] if row.length == 1} == {zlib.crc32(b"\1\0\0\0")}
+    assert len({row.sequence_id for row in results[0]}) <= best_fit_decreasing([row.length for row in results[0]], 4096)
