@@ -3,7 +3,8 @@
 Spark cuts the work into tiles of one block of queries and one shard of candidates. A task lays its shard
 out by dimension and adds up the scores a few dimensions at a time. What the remaining dimensions can still
 add is at most the product of the two remaining norms, so candidates that cannot reach the k-th best score
-drop out, and only the survivors' further columns are read.
+drop out, and only the survivors' further columns are read. The bound tightens towards the end, so the blocks
+get narrower. Candidates are taken in runs, each of which must beat the best scores of all runs before it.
 """
 
 import math
@@ -15,11 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from mudcast.llm.arrays import list_sizes, owners, ranges
-from mudcast.llm.frames import arrow_schema, conform, quoted, stored, task_count
+from mudcast.llm.frames import arrow_schema, conform, quoted, stored
 
 QUERIES_AT_ONCE = 64
-# Picking out a pair's columns costs about this many times its share of a matrix product.
-GATHER_COST = 16
+CANDIDATES_AT_ONCE = 1 << 11
+# The surviving pairs are compacted once they are no more than this share of a run's.
+COMPACTED_SHARE = 1 / 4
 ROUNDING_MARGIN = 1e-9
 
 
@@ -40,55 +42,66 @@ def _by_dimension(vectors: pa.Array, dimensions: int) -> np.ndarray:
     return columns
 
 
-def _remaining_norms(columns: np.ndarray, width: int) -> np.ndarray:
-    """Row ``b`` holds each vector's norm from block ``b`` of dimensions on; the last row is zero."""
-    mass = np.square(columns, dtype=float).reshape(-1, width, columns.shape[1]).sum(axis=1)
-    return np.sqrt(np.cumsum(np.pad(mass, ((0, 1), (0, 0)))[::-1], axis=0)[::-1])
+def _remaining_norms(columns: np.ndarray, blocks: list[slice]) -> np.ndarray:
+    """Row ``b`` holds each vector's norm after block ``b`` of dimensions; the last row is zero."""
+    mass = [np.square(columns[block], dtype=float).sum(axis=0) for block in blocks]
+    return np.sqrt(np.cumsum([0 * mass[0], *mass[:0:-1]], axis=0)[::-1])
 
 
 class ColumnShard:
-    """Candidates in vertical layout: one row per dimension, taken in blocks of ``width`` rows."""
+    """Candidates in vertical layout: one row per dimension. Each block has half of the rows left, or ``width``.
+
+    ``products`` counts the multiplications of components, and ``compacted`` the blocks read for survivors only.
+    """
 
     def __init__(self, ids: np.ndarray, columns: np.ndarray, width: int):
-        self.ids, self.columns, self.width = ids, columns, width
-        self.remaining = _remaining_norms(columns, width)
-
-    def _floor(self, queries: np.ndarray, partial: np.ndarray, alive: np.ndarray, k: int) -> np.ndarray:
-        """A score that k candidates reach for each query, from scoring the most promising ones in full."""
-        tried = min(4 * k, len(self.ids))
-        if tried < k:
-            return np.full(len(partial), -np.inf)
-        best = np.argpartition(np.where(alive, partial, -np.inf), -tried, axis=1)[:, -tried:]
-        scores = np.einsum("dq,dqc->qc", queries, self.columns[:, best])
-        return np.sort(np.where(np.take_along_axis(alive, best, axis=1), scores, -np.inf), axis=1)[:, -k]
+        self.ids, self.columns, self.blocks, low = ids, columns, [], 0
+        while low < len(columns):
+            self.blocks.append(slice(low, low := min(low + max(width, (len(columns) - low) // 2), len(columns))))
+        self.remaining = _remaining_norms(columns, self.blocks)
+        self.greatest_norm = math.sqrt(np.square(columns, dtype=float).sum(axis=0).max())
+        self.products = self.compacted = 0
+
+    def _survivors(
+        self, query_ids: np.ndarray, queries: np.ndarray, run: slice, floor: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query, candidate and score of the pairs in a run of candidates that reach their query's ``floor``."""
+        steps = zip(self.blocks, _remaining_norms(queries, self.blocks), self.remaining[:, run])
+        columns, alive, partial = self.columns[:, run], query_ids[:, None] != self.ids[run], 0
+        for block, ours, theirs in steps:
+            partial += queries[block].T @ columns[block]
+            alive &= partial + np.outer(ours, theirs) >= floor[:, None]
+            self.products += alive.size * (block.stop - block.start)
+            if np.count_nonzero(alive) <= COMPACTED_SHARE * alive.size:
+                break
+        query, candidate = np.divmod(np.flatnonzero(alive), alive.shape[1])
+        score = partial[query, candidate]
+        for block, ours, theirs in steps:
+            score += np.einsum("dp,dp->p", queries[block][:, query], columns[block][:, candidate])
+            self.products += len(score) * (block.stop - block.start)
+            self.compacted += 1
+            hopeful = score + ours[query] * theirs[candidate] >= floor[query]
+            query, candidate, score = query[hopeful], candidate[hopeful], score[hopeful]
+        return query, self.ids[run][candidate], score
 
     def top(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Query id, candidate id and score of each query's k best candidates."""
-        blocks = [slice(low, low + self.width) for low in range(0, len(queries), self.width)]
-        remaining = _remaining_norms(queries, self.width)
-        margin = ROUNDING_MARGIN * remaining[0] * self.remaining[0].max()
-        alive = query_ids[:, None] != self.ids
-        partial, floor, done = np.zeros(alive.shape, queries.dtype), np.full(len(alive), -np.inf), 0
-        while done < len(blocks) and np.count_nonzero(alive) * GATHER_COST > alive.size:
-            partial += queries[blocks[done]].T @ self.columns[blocks[done]]
-            done += 1
-            floor = np.maximum(floor, self._floor(queries, partial, alive, k) - margin)
-            alive &= partial + np.outer(remaining[done], self.remaining[done]) >= floor[:, None]
-        query, candidate = np.nonzero(alive)
-        score = partial[query, candidate]
-        for done, block in enumerate(blocks[done:], done + 1):
-            score += np.einsum("dp,dp->p", queries[block][:, query], self.columns[block][:, candidate])
-            hopeful = score + remaining[done, query] * self.remaining[done, candidate] >= floor[query]
-            query, candidate, score = query[hopeful], candidate[hopeful], score[hopeful]
-        order = np.lexsort((self.ids[candidate], -score, query))[ranges(0, np.bincount(query)) < k]
-        return query_ids[query[order]], self.ids[candidate[order]], score[order]
+        margin = ROUNDING_MARGIN * self.greatest_norm * np.sqrt(np.square(queries, dtype=float).sum(axis=0))
+        best, floor, low = [], np.full(len(query_ids), -np.inf), 0
+        while low < len(self.ids):
+            run = slice(low, low := low + max(4 * k, min(low, CANDIDATES_AT_ONCE)))
+            query, ids, score = map(np.concatenate, zip(*best, self._survivors(query_ids, queries, run, floor)))
+            order, rank = np.lexsort((ids, -score, query)), ranges(1, np.bincount(query))
+            best, last = [[column[order[rank <= k]] for column in (query, ids, score)]], order[rank == k]
+            floor[query[last]] = score[last] - margin[query[last]]
+        return query_ids[best[0][0]], *best[0][1:]
 
 
 def _search_tile(queries: pa.Table, shard: pa.Table, k: int, width: int, schema: pa.Schema) -> pa.Table:
     if not len(queries) or not len(shard):
         return schema.empty_table()
     vectors = [side["vector"].combine_chunks() for side in (queries, shard)]
-    dimensions = width * math.ceil(max(1, *(list_sizes(side).max() for side in vectors)) / width)
+    dimensions = max(1, *(list_sizes(side).max() for side in vectors))
     asked, columns = (_by_dimension(side, dimensions) for side in vectors)
     squares = [np.square(side, dtype=float) for side in (asked, columns)]
     # Doubles multiply faster than longs, and are just as exact while no sum can pass 2 ** 52.
@@ -116,7 +129,7 @@ def top_inner_products(
     k: int = 10,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
-    block_dimensions: int = 16,
+    block_dimensions: int = 4,
     tile_values: int = 1 << 21,
 ) -> DataFrame:
     """Each query's k highest-scoring candidates with another id, as ``query_id, rank, vec_id, score``.
@@ -125,7 +138,8 @@ def top_inner_products(
     Shorter vectors are padded with zeros. A row takes no part if its id, its vector or a component is null
     or not finite, or if its product with itself overflows. A repeated candidate is ranked as often as it
     occurs, and of the queries that share an id the least vector is asked. Either side of a tile holds about
-    ``tile_values`` components, so neither has to fit in memory.
+    ``tile_values`` components, so neither has to fit in memory, and the last blocks have ``block_dimensions``.
+    If either table is empty, so is the result. Other columns are ignored, whatever they are called.
     """
     if min(k, block_dimensions, tile_values) < 1:
         raise ValueError("k, block_dimensions and tile_values must be positive")
@@ -137,8 +151,9 @@ def top_inner_products(
     def values(side: DataFrame) -> int:
         return side.agg(F.sum(F.greatest(F.size("vector"), F.lit(QUERIES_AT_ONCE)))).first()[0] or 1
 
-    blocks = math.ceil(values(asked) / tile_values)
-    shards = task_count(candidates.sparkSession, values(offered), tile_values)
+    # The larger a shard, the higher its floors rise, so idle cores get blocks of queries and not smaller shards.
+    shards, cores = math.ceil(values(offered) / tile_values), candidates.sparkSession.sparkContext.defaultParallelism
+    blocks = max(math.ceil(values(asked) / tile_values), cores // shards)
 
     def tiled(side: DataFrame, block: Column, shard: Column):
         placed = side.select("id", "vector", block.alias("block"), shard.alias("shard"))

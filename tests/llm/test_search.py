@@ -3,9 +3,10 @@
 import math
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
-from mudcast.llm.search import quantise, top_inner_products
+from mudcast.llm.search import ColumnShard, quantise, top_inner_products
 from tests.llm import brute_force
 from tests.llm.texts import in_any_order
 
@@ -22,6 +23,16 @@ def test_clustered_vectors_with_ties_across_many_tiles(frame, scale):
     assert in_any_order(found) == in_any_order(brute_force.top_inner_products(rows[::20], rows, 3))
 
 
+def test_the_bounds_save_products_on_the_sample(sample_dir):
+    table = pq.read_table(f"{sample_dir}/embeddings.parquet")
+    ids, columns = table["vec_id"].to_numpy(), np.floor(1024 * np.array(table["embedding"].to_pylist())).T
+    shard, rows = ColumnShard(ids, columns, 4), list(zip(ids.tolist(), columns.T.tolist()))
+    found = zip(*shard.top(ids[::100], columns[:, ::100], 10))
+    expected = brute_force.top_inner_products(rows[::100], rows, 10)
+    assert sorted(found) == sorted((query, other, score) for query, _, other, score in expected)
+    assert shard.compacted > 0 and shard.products < 0.95 * len(ids[::100]) * columns.size
+
+
 def test_unusable_vectors_take_no_part_and_short_ones_are_padded(frame):
     usable = [(1, [1.0, 2.0]), (2, [0.5]), (2, [0.5]), (3, []), (4, [-1.0, 0.25, 9.0])]
     unusable = [(5, None), (6, [1.0, None]), (7, [math.nan]), (8, [math.inf, 0.0]), (None, [1.0])]
