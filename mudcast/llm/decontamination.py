@@ -26,6 +26,7 @@ from mudcast.llm.frames import (
     stored,
     with_findings,
     with_results,
+    without,
 )
 from mudcast.llm.words import ALPHANUMERIC, Words
 
@@ -84,23 +85,8 @@ def _agreement(side: str) -> Column:
     return F.array_position(F.array_append(equal, False), False) - 1
 
 
-def find_contamination(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    window: int = 10,
-    gram: int = 7,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-) -> DataFrame:
-    """Mark the words of ``docs`` that lie in a run of ``window`` words of an item of ``benchmark(item_id, text)``.
-
-    Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case. A shorter item
-    is one window, and an item without words has none. ``gram`` trades fingerprints against false hits and
-    never changes the result.
-
-    Adds ``n_words``, the hit ``spans`` in words, ``n_hit``, ``contaminated``, and the distinct ``item_ids`` as
-    sorted strings. An item without an id contaminates, but is not listed.
-    """
+def _scan(rows: DataFrame, benchmark: DataFrame, window: int, gram: int) -> tuple[DataFrame, DataFrame]:
+    """The ``n_words`` of the keyed texts, and their hits of an ``item_id`` from ``start`` to ``end``."""
     if min(window, gram) < 1:
         raise ValueError("window and gram must be positive")
     tests = stored(_item_fingerprints(benchmark, window, gram))
@@ -116,7 +102,6 @@ def find_contamination(
         fingerprints = as_lists(by_text, np.bincount(rows, minlength=len(batch)))
         return {"doc": batch["doc"], "version": batch["version"], "n_words": words.counts, "found": fingerprints}
 
-    rows = keyed(docs, id_col, text_col)
     scanned = stored(
         map_texts(rows.drop("row"), scan, f"doc long, version long, n_words long, found array<{FINGERPRINT}>")
     )
@@ -129,6 +114,27 @@ def find_contamination(
         .where(F.col("end") - F.col("start") >= F.col("test.window"))
         .select(*KEY, "item_id", "start", "end")
     )
+    return scanned, hits
+
+
+def find_contamination(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int = 10,
+    gram: int = 7,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """Mark the words of ``docs`` that lie in a run of ``window`` words of an item of ``benchmark(item_id, text)``.
+
+    Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case. A shorter item
+    is one window, and an item without words has none. ``gram`` trades fingerprints against false hits and
+    never changes the result.
+
+    Adds ``n_words``, the hit ``spans`` in words, ``n_hit``, ``contaminated``, and the distinct ``item_ids`` as
+    sorted strings. An item without an id contaminates, but is not listed.
+    """
+    scanned, hits = _scan(keyed(docs, id_col, text_col), benchmark, window, gram)
     items = hits.groupBy(KEY).agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     lengths = scanned.select(*KEY, "n_words").dropDuplicates(KEY)
     findings = lengths.join(merged_spans(hits), KEY, "left").join(items, KEY, "left")
@@ -140,3 +146,16 @@ def find_contamination(
         contaminated=F.col("spans").isNotNull(),
         item_ids=or_empty("item_ids"),
     )
+
+
+def without_contaminated(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int = 10,
+    gram: int = 7,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """The rows that ``find_contamination`` finds clean, unchanged."""
+    _, hits = _scan(keyed(docs, id_col, text_col), benchmark, window, gram)
+    return without(docs, hits.select(KEY).distinct(), id_col, text_col)
