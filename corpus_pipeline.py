@@ -1,19 +1,21 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage is a function of a session, the documents that the stage before it kept, and the folder of the other
-tables. All but the last return the columns that they were given. Null and empty texts pass every stage, an empty
-table gives an empty result, and of rows with the same id and text one outlives the second stage.
+tables. All but the last return the columns that they were given, whatever these are called. Null and empty texts
+pass every stage, and an empty table gives an empty result. A text of any length is judged whole, and only packing
+cuts it. Where texts tie, the smaller id stays, and of rows with the same id and text one outlives the second stage.
+The stages that only drop rows look up the keys to drop, and move no text if those are few.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mudcast.llm.decontamination import find_contamination
+from mudcast.llm.decontamination import without_contaminated
 from mudcast.llm.frames import read_table, stored
-from mudcast.llm.near_duplicates import group_near_duplicates
+from mudcast.llm.near_duplicates import without_near_duplicates
 from mudcast.llm.queries import TOXIC_FROM, is_held_out, pack_documents
 from mudcast.llm.substrings import remove_earlier_passages
-from mudcast.llm.toxicity import fit_toxicity, score_toxicity
+from mudcast.llm.toxicity import fit_toxicity, without_toxic
 
 OWN_COLUMNS = ("doc_id", "text")
 
@@ -30,13 +32,12 @@ def _restored(rows: DataFrame, docs: DataFrame) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose nearest labelled examples give them a toxicity of 0.3 or more."""
     model = fit_toxicity(docs, read_table(spark, sf_dir, "labels").where(~is_held_out()))
-    return _restored(score_toxicity(_stowed(docs), model).where(F.col("score") < TOXIC_FROM), docs)
+    return without_toxic(docs, model, TOXIC_FROM)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each group of documents whose five-word shingles are at least 80% alike."""
-    kept = group_near_duplicates(_stowed(docs), width=5, similarity=0.8, repeats=False).where("kept")
-    return _restored(kept, docs)
+    return without_near_duplicates(docs, width=5, similarity=0.8)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,14 +54,14 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that share ten words in a row with a benchmark item."""
-    found = find_contamination(_stowed(docs), read_table(spark, sf_dir, "benchmark"))
-    return _restored(found.where(~F.col("contaminated")), docs)
+    return without_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every piece of every document in a sequence of 4,096 tokens.
 
     A sequence is the ``ids`` of its pieces, little-endian unsigned 32-bit integers, in the order of their ``offset``.
+    Pieces of equal length take their places by document and number, however the rows are partitioned.
     """
     return pack_documents(docs)
 
