@@ -2,9 +2,11 @@
 
 import re
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Set
 from dataclasses import dataclass
+from enum import IntEnum
 from html import unescape
+from operator import attrgetter
 from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
@@ -16,17 +18,22 @@ def _names(names: str) -> frozenset[str]:
 
 # Kinds of HTML elements.
 HEADINGS = _names("h1 h2 h3 h4 h5 h6")
-LAYOUT = _names("article body center div html main section table tbody td tr")
+LAYOUT = _names("article body center div form html main section table tbody td tr")
 BLOCKS = (
     HEADINGS
     | LAYOUT
-    | _names("address aside blockquote caption dd details dialog dl dt fieldset figcaption figure footer form")
+    | _names("address aside blockquote caption dd details dialog dl dt fieldset figcaption figure footer")
     | _names("header hgroup legend li menu nav ol p pre summary tfoot th thead ul")
 )
 BREAKS = _names("br hr")
 VOID = _names("area base col embed img input link meta param source track wbr")
 RAW_TEXT = _names("iframe noembed noframes noscript script style textarea title")
-FURNITURE_TAGS = _names("aside button dialog footer form header menu nav object select svg template")
+FURNITURE_TAGS = _names("aside button dialog footer header menu nav object select svg template")
+TABLE_PARTS = _names("caption tbody td tfoot th thead tr")
+CODE = _names("code kbd pre samp")
+CONTROLS = _names("button iframe input ins select textarea")
+# The ARIA roles of those parts of a page.
+FURNITURE_ROLES = _names("alertdialog banner complementary contentinfo dialog menu menubar navigation search")
 # The elements that an opening tag closes when they are the innermost blocks, besides a paragraph.
 IMPLIED_ENDS = {
     "li": _names("li"),
@@ -36,13 +43,21 @@ IMPLIED_ENDS = {
     "th": _names("td th"),
     "tr": _names("td th tr"),
 }
-# Words by which a class, an id or a role names a part of the page that is not the article.
+# Words by which a class or an id may name a part of the page that is not the article.
 FURNITURE_WORDS = _names(
     "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment "
     "comments complementary consent contentinfo cookie cookies footer header masthead menu modal nav navbar "
     "navigation newsletter notice pagination popup promo related replies share sharing sidebar social sponsor "
     "sponsored subscribe widget"
 )
+# Words that say only where such a part lies or what shape it has.
+BOX_WORDS = _names(
+    "area articles bar block body bottom box btn button buttons container form global icons inner item items left link "
+    "links list main outer page panel posts primary reader right secondary section site slot stories thread top unit "
+    "user wrap wrapper"
+)
+# Text that is probably not the article, as in a box that repeats or has a telling name, counts only so much.
+DOUBTFUL_SHARE = 0.1
 
 MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:-->|\Z))|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?|<[!?/][^>]*>?""",
@@ -50,7 +65,8 @@ MARKUP = re.compile(
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 SELF_CLOSING = re.compile(r"""[\s"']?/""")
-LABEL_WORD = re.compile(r"\b(?:has|no|with|without|tag|category)[-_]\S*|([a-z]+)")
+STATE_NAME = re.compile(r"(?:has|no|with|without|tag|category)[-_]")
+NAME_WORD = re.compile(r"[a-z]+")
 INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 DIGITS = re.compile(r"\d+")
 
@@ -60,16 +76,37 @@ def token_of(context: int, text: str) -> int:
     return xxh3_64_intdigest(text.encode(), context) >> 1
 
 
+class Sign(IntEnum):
+    """How plainly an element's markup says that it is not the article."""
+
+    NONE = 0
+    HINTED = 1  # by one word of a longer name
+    NAMED = 2  # by a whole name, or by being a form
+    DECLARED = 3  # by its tag or role, or by being hidden
+
+
+WEIGHED = frozenset({Sign.HINTED, Sign.NAMED})
+
+
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element; its ``role`` hashes the tags and labels on the path to it, so it recurs on similar pages."""
+    """An element; its ``role`` hashes the tags and labels on the path to it, so it recurs on similar pages.
+
+    It is ``furniture`` if it lies in a declared element, and ``doubtful`` if in one that its name seems to give away.
+    """
 
     tag: str
     parent: "Element | None"
     role: int
     position: int
     labelled: bool = False
+    sign: Sign = Sign.NONE
     furniture: bool = False
+    doubtful: bool = False
+
+    @property
+    def is_content(self) -> bool:
+        return not (self.furniture or self.doubtful)
 
 
 class Block(NamedTuple):
@@ -85,22 +122,42 @@ class Block(NamedTuple):
         return token_of(self.element.role + 1, self.text)
 
     @property
-    def weight(self) -> int:
+    def plain(self) -> int:
         """The characters that could belong to an article."""
         return 0 if self.element.furniture else max(len(self.text) - self.linked, 0)
 
+    @property
+    def weight(self) -> float:
+        return self.plain * (DOUBTFUL_SHARE if self.element.doubtful else 1)
+
+
+def _sign_of(name: str) -> Sign:
+    words = set(NAME_WORD.findall(name))
+    if words.isdisjoint(FURNITURE_WORDS) or STATE_NAME.match(name):
+        return Sign.NONE
+    return Sign.HINTED if words - FURNITURE_WORDS - BOX_WORDS else Sign.NAMED
 
-def _describe(tag: str, attributes: str) -> tuple[str, bool]:
-    """An element's label, from its class and id without numbers, and whether it declares itself furniture."""
-    if not attributes:
-        return "", tag in FURNITURE_TAGS
+
+def _describe(tag: str, attributes: str) -> tuple[str, Sign]:
+    """An element's label, from its class and id without numbers, and its sign."""
+    if tag in ("html", "body", "main") or not attributes and tag != "form" and tag not in FURNITURE_TAGS:
+        return "", Sign.NONE
     values = {name: value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes.lower())}
-    label = " ".join(filter(None, (values.get("class"), values.get("id"), values.get("role"))))
-    if tag in ("html", "body", "main"):
-        return "", False
-    hidden = "hidden" in values or INVISIBLE.search(values.get("style", ""))
-    named = tag not in HEADINGS and not FURNITURE_WORDS.isdisjoint(LABEL_WORD.findall(label))
-    return DIGITS.sub("", label.partition(" ")[0]), bool(tag in FURNITURE_TAGS or hidden or named)
+    names = f"{values.get('class', '')} {values.get('id', '')} {values.get('role', '')}".split()
+    label, hidden = DIGITS.sub("", "".join(names[:1])), "hidden" in values or INVISIBLE.search(values.get("style", ""))
+    if tag in FURNITURE_TAGS or hidden or values.get("role") in FURNITURE_ROLES:
+        return label, Sign.DECLARED
+    most = Sign.NONE if tag in HEADINGS else Sign.HINTED if tag in TABLE_PARTS or tag in CODE else Sign.NAMED
+    return label, Sign.NAMED if tag == "form" else min(max(map(_sign_of, names), default=Sign.NONE), most)
+
+
+def _with_ancestors(elements: Iterable[Element]) -> set[Element]:
+    found = set()
+    for element in elements:
+        while element and element not in found:
+            found.add(element)
+            element = element.parent
+    return found
 
 
 class Page:
@@ -108,14 +165,16 @@ class Page:
 
     def __init__(self, html: str):
         self.elements, self.blocks = [Element("", None, 0, 0)], []
-        # The open block elements; and of all open elements, the tag and whether text there is linked or hidden.
-        self._open, self._nesting, self._open_tags = [self.elements[0]], [("", False, False)], Counter()
-        self._pieces, self._linked, self._siblings = [], 0, Counter()
+        # The open block elements; and of all open elements, the tag, whether text there is linked, and its sign.
+        self._open, self._nesting, self._open_tags = [self.elements[0]], [("", False, Sign.NONE)], Counter()
+        self._pieces, self._linked, self._siblings, self._controlled = [], 0, Counter(), set()
         position = 0
         while found := MARKUP.search(html, position):
             self._text(html[position : found.start()])
             (closing, tag, attributes), position = found.groups(""), found.end()
             tag = tag.lower()
+            if tag in CONTROLS:
+                self._controlled.add(self._open[-1])
             if tag in BREAKS:
                 self._end_block()
             elif closing:
@@ -126,16 +185,15 @@ class Page:
             elif tag in BLOCKS:
                 self._open_block(tag, attributes)
             elif tag and tag not in VOID and not SELF_CLOSING.fullmatch(attributes[-2:]):
-                _, linked, hidden = self._nesting[-1]
-                self._nesting.append((tag, linked or tag == "a", hidden or _describe(tag, attributes)[1]))
-                self._open_tags[tag] += 1
+                self._open_inline(tag, attributes)
         self._text(html[position:])
         self._end_block()
         self._spread_furniture()
+        self.weigh_names()
 
     def _text(self, text: str) -> None:
-        _, linked, hidden = self._nesting[-1]
-        if text and not hidden:
+        _, linked, sign = self._nesting[-1]
+        if text and sign < Sign.NAMED:
             self._pieces.append(unescape(text))
             self._linked += linked * len(self._pieces[-1])
 
@@ -145,20 +203,30 @@ class Page:
                 self.blocks.append(Block(self._open[-1], len(self.elements) + len(self.blocks), text, self._linked))
             self._pieces, self._linked = [], 0
 
+    def _open_inline(self, tag: str, attributes: str) -> None:
+        (_, linked, outer), (_, sign) = self._nesting[-1], _describe(tag, attributes)
+        # In source code, names are those of its syntax.
+        if sign == Sign.NAMED and any(self._open_tags[code] for code in CODE):
+            sign = Sign.NONE
+        self._nesting.append((tag, linked or tag == "a", max(outer, sign)))
+        self._open_tags[tag] += 1
+
     def _open_block(self, tag: str, attributes: str) -> None:
         self._end_block()
         while (inner := self._open[-1].tag) == "p" or inner in IMPLIED_ENDS.get(tag, ()):
             self._close(inner)
-        (label, furniture), parent = _describe(tag, attributes), self._open[-1]
+        (label, sign), parent = _describe(tag, attributes), self._open[-1]
         role = token_of(parent.role, f"{tag} {label}")
         if tag in LAYOUT and not label:
             # Nothing but their order tells such siblings apart.
             self._siblings[parent, role] += 1
             role = token_of(role, str(self._siblings[parent, role]))
-        _, linked, hidden = self._nesting[-1]
-        self.elements.append(Element(tag, parent, role, len(self.elements) + len(self.blocks), bool(label), furniture))
+        _, linked, outer = self._nesting[-1]
+        self.elements.append(Element(tag, parent, role, len(self.elements) + len(self.blocks), bool(label), sign))
         self._open.append(self.elements[-1])
-        self._nesting.append((tag, linked, hidden))
+        # The name of an inline element passes to the blocks in it, where it is weighed like their own.
+        self.elements[-1].sign = max(sign, outer)
+        self._nesting.append((tag, linked, outer if outer == Sign.DECLARED else Sign.NONE))
         self._open_tags[tag] += 1
 
     def _close(self, tag: str) -> None:
@@ -172,19 +240,60 @@ class Page:
                 self._open.pop()
 
     def _spread_furniture(self) -> None:
-        """Make furniture of all inside furniture, but not of a wrapper of the main text or an article's heading."""
-        inside, titled, wrappers = self.within(lambda element: element.tag == "article"), set(), set()
-        for element in reversed(self.elements[1:]):
-            if element.tag == "h1" or element in titled:
-                titled.add(element.parent)
-            if element in wrappers or element.tag == "main" or element.tag == "article" and element in titled:
-                wrappers.update((element, element.parent))
-        headers = set()
+        """Make furniture of all in a declared element, except wrappers of the main text and article headings."""
+        inside = self.within(lambda element: element.tag == "article")
+        titled = _with_ancestors(element for element in self.elements if element.tag == "h1")
+        marked = (box for box in self.elements if box.tag == "main" or box.tag == "article" and box in titled)
+        self._wrappers, headers = _with_ancestors(marked), set()
         for element in self.elements[1:]:
             if element.parent in headers or element.tag == "header" and not element.parent.furniture:
                 headers.add(element)
-            spared = element in wrappers or element.tag in HEADINGS and element in inside and element in headers
-            element.furniture = (element.furniture or element.parent.furniture) and not spared
+            spared = element in self._wrappers or element.tag in HEADINGS and element in inside and element in headers
+            element.furniture = (element.sign == Sign.DECLARED or element.parent.furniture) and not spared
+
+    def weigh_names(self, slots: Set[Element] = frozenset()) -> None:
+        """Decide which elements are ``doubtful``. No name casts doubt on one of the ``slots`` or on what holds them.
+
+        A whole name does, unless its element opens the text and holds most of it. A hint needs a second reason: the
+        element consists of links, has controls, repeats with boxes of its own, or lies outside the main text.
+        """
+        if not any(element.sign in WEIGHED and not element.furniture for element in self.elements):
+            return
+        plain, linked, roles = Counter(), Counter(), Counter(element.role for element in self.elements)
+        blocks = [block for block in self.blocks if not block.element.furniture]
+        for block in blocks:
+            plain[block.element] += block.plain
+            linked[block.element] += block.linked
+        for element in reversed(self.elements[1:]):
+            plain[element.parent] += plain[element]
+            linked[element.parent] += linked[element]
+        headings = sorted((block.element for block in blocks if block.element.tag in HEADINGS), key=attrgetter("tag"))
+        titled, controlled = _with_ancestors(headings[:1]), _with_ancestors(self._controlled)
+        major = {element for element in self.elements if 2 * plain[element] > plain[self.elements[0]]}
+        holders = {box for box in major if box.tag != "p" and (box in titled or not headings)}
+        # The main text is that of the slots, or of the innermost box with the title and most of the text.
+        frames = slots or set(sorted(holders, key=attrgetter("position"))[-1:])
+        main = self.within(lambda element: element in frames or element.tag == "article")
+        named = self.within(lambda element: element.sign == Sign.NAMED)
+        composite = {element.parent for element in self.elements if element.labelled}
+
+        def is_given_away(element: Element) -> bool:
+            if element.sign == Sign.HINTED:
+                repeats = element in composite and roles[element.role] > roles[element.parent.role]
+                apart = element not in main or any(element.position < title.position for title in headings[:1])
+                odd = linked[element] >= plain[element] or element in controlled or repeats or apart
+                return odd and element not in titled and element not in major
+            if element not in holders or not headings and element.tag != "form":
+                return True
+            earlier = (block for block in blocks if block.position < element.position and block.element not in named)
+            return 2 * sum(block.plain for block in earlier) > plain[element]
+
+        spared = self._wrappers | _with_ancestors(slots)
+        for element in self.elements[1:]:
+            doubted = element.parent.doubtful or element.sign in WEIGHED and is_given_away(element)
+            element.doubtful = doubted and element not in spared
+        for title in headings[:1]:
+            title.doubtful &= title.tag != "h1" or not any(box.tag == "article" or box in slots for box in titled)
 
     def within(self, chosen: Callable[[Element], bool]) -> set[Element]:
         """The chosen elements and all inside them."""

@@ -18,15 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mudcast.llm.frames import Columns, arrow_schema, as_text, map_texts, quoted, stored, text_function, with_results
-from mudcast.llm.html_pages import HEADINGS, LAYOUT, Block, Element, Page
+from mudcast.llm.html_pages import DOUBTFUL_SHARE, HEADINGS, LAYOUT, Block, Element, Page
 from mudcast.operators.columns import union_all, with_costly_column
 
 ROOT = 0
 TEXT = "#text"
 OCCURRENCE = "group long, page int, token long, parent long, tag string, labelled boolean, position long, count long"
 TEMPLATE = "group long, slots array<long>, fixed array<array<long>>, settled array<long>"
-# Text in a box that repeats on a page, like a comment or a teaser, counts only so much towards the article.
-REPEATED_BOX_SHARE = 0.1
 
 
 class Token(NamedTuple):
@@ -58,7 +56,7 @@ def _weights(page: Page) -> Counter:
         weights[block.element] += block.weight
     for element in reversed(page.elements[1:]):
         repeated_box = element.labelled and element.tag != "p" and roles[element.role] > roles[element.parent.role]
-        weights[element] *= REPEATED_BOX_SHARE if repeated_box else 1
+        weights[element] *= DOUBTFUL_SHARE if repeated_box else 1
         weights[element.parent] += weights[element]
     return weights
 
@@ -194,15 +192,21 @@ def main_text(
     if layouts and (layout := _own_layout(page, layouts)):
         slots, fixed = layout["slots"], layout["fixed"]
     roles = set(slots or ())
+    if any(element.tag in ("article", "main") and element.is_content for element in page.elements):
+        # Where a host's articles are copies of each other, all that varies may be an advert beside them.
+        roles -= {element.role for element in page.elements if element.doubtful}
     region = page.within(lambda element: element.role in roles)
     framed = any(element.tag in LAYOUT for element in region)
-    blocks = [block for block in _without_fixed(page.blocks, fixed or []) if not block.element.furniture]
+    boxes = {element for element in region if element.role in roles and element.tag not in ("", "html", "body")}
+    if boxes and any(element.doubtful for element in region):
+        page.weigh_names(boxes)
+    blocks = [block for block in _without_fixed(page.blocks, fixed if roles else []) if block.element.is_content]
     if framed:
         blocks = [block for block in blocks if block.element in region]
     weights, total = _weights(page), sum(block.weight for block in blocks)
     for tag in "article", "main":
         marked = [element for element in page.elements if element.tag == tag and (element in region or not framed)]
-        best = max((element for element in marked if not element.furniture), key=weights.__getitem__, default=None)
+        best = max((element for element in marked if element.is_content), key=weights.__getitem__, default=None)
         if best:
             inside = page.within(lambda element: element is best or element.role in roles and element.tag in HEADINGS)
             if 3 * sum(block.weight for block in blocks if block.element in inside) >= total:
@@ -260,7 +264,10 @@ def _templates(tokens: DataFrame, least_share: float) -> tuple[DataFrame, DataFr
 
 
 def _regrouped(sources: DataFrame, templates: DataFrame, rare: DataFrame, least_pages: int) -> DataFrame:
-    """The pages without a settled slot, each in the new group of its rare element that most such pages have."""
+    """The pages without a settled slot, each in the new group of its rare element that most such pages have.
+
+    Only the choices are stored, by the hash of the page, and never a page itself.
+    """
 
     def unsettled_roles(html: pa.Array, settled: pa.Array) -> Columns:
         found = ({element.role for element in Page(page).elements} for page in _decoded(html))
@@ -269,19 +276,12 @@ def _regrouped(sources: DataFrame, templates: DataFrame, rare: DataFrame, least_
     candidates = sources.join(templates.join(rare.select("group").distinct(), "group"), "group")
     roles = text_function(unsettled_roles, "roles array<long>")("text", "settled")["roles"]
     left = with_costly_column(candidates, "roles", roles).where(F.size("roles") > 0)
-    left = stored(left.select("host", "group", "markers", "text", "roles", F.monotonically_increasing_id().alias("id")))
-    held = left.select("id", "group", F.explode("roles").alias("token"))
+    held = stored(left.select("group", "id", "roles")).select("group", "id", F.explode("roles").alias("token"))
     counts = held.groupBy("group", "token").count().where(F.col("count") >= least_pages)
     choices = held.join(stored(counts.join(rare, ["group", "token"], "left_semi")), ["group", "token"])
-    chosen = choices.groupBy("id").agg(F.max(F.struct("count", "token")).alias("marker"))
-    return stored(
-        left.join(chosen, "id").select(
-            "host",
-            F.xxhash64("group", "marker.token").alias("group"),
-            F.array_append("markers", F.col("marker.token")).alias("markers"),
-            "marker",
-            "text",
-        )
+    chosen = stored(choices.groupBy("group", "id").agg(F.max(F.struct("count", "token")).alias("marker")))
+    return sources.drop("marker").join(chosen, ["group", "id"]).withColumns(
+        {"group": F.xxhash64("group", "marker.token"), "markers": F.array_append("markers", F.col("marker.token"))}
     )
 
 
@@ -298,12 +298,12 @@ def host_templates(
     url, html = F.col(quoted(url_col)), as_text(F.col(quoted(html_col)))
     sources = pages.where(url.isNotNull() & (html != "")).select(_host(url).alias("host"), html.alias("text"))
     no_markers = F.array().cast("array<long>")
-    sources = sources.withColumns({"group": F.col("host"), "markers": no_markers})
+    sources = sources.withColumns({"group": F.col("host"), "markers": no_markers, "id": F.xxhash64("text")})
     templates, rare = _templates(_tokens(sources, least_pages), least_share)
     found = [templates.withColumns({"host": F.col("group"), "markers": no_markers, "marker": F.lit(None)})]
     while not rare.isEmpty() and not (sources := _regrouped(sources, templates, rare, least_pages)).isEmpty():
         templates, rare = _templates(_tokens(sources, least_pages), least_share)
-        found.append(templates.join(sources.drop("text").distinct(), "group"))
+        found.append(templates.join(sources.drop("text", "id").distinct(), "group"))
     # Outer layouts come first, and those of one depth in the order in which their pages chose among them.
     layout = F.struct("markers", "slots", "fixed", "settled").alias("layout")
     ranked = F.sort_array(F.collect_list(F.struct(-F.size("markers"), "marker", layout)), asc=False)["layout"]
@@ -318,8 +318,12 @@ def extract_main_text(
     """Add each row's article as ``text``, one block per line, with references decoded and white space collapsed.
 
     ``templates`` come from ``host_templates``, by default of these pages. Template text and all outside the article's
-    slot is dropped, and so are menus, adverts, forms, comments and the like where their markup names them. A page
-    without a URL or a template is judged by its markup alone. Null or empty html gives the empty text.
+    slot is dropped, and so are the menus, adverts, forms and comments in it that their markup gives away. No class
+    or id removes the slot itself. A page without a URL or a template is judged by its markup alone.
+
+    Null or empty html gives the empty text, and html of any length is read whole. Repeated rows get the same text,
+    and of equally heavy slots always the same is taken. ``text`` replaces a column of that name, no other column is
+    touched, and an empty table gives an empty one.
     """
 
     def extract(html: pa.Array, *template: pa.Array) -> Columns:

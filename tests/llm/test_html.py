@@ -2,6 +2,7 @@
 
 import pytest
 
+from mudcast.llm import queries
 from mudcast.llm.html_templates import extract_main_text, main_text
 from tests.llm.texts import in_any_order, prose
 
@@ -17,6 +18,19 @@ LAYOUTS = {
     "table": "<table><tr><td>Banner</td></tr><tr><td><a href=/>{junk}</a><td><h3>{title}</h3>{body}<td>{junk}</table>",
 }
 
+# Articles whose own markup has a word that also names page furniture. {last} is their last line.
+MISLEADING = [
+    "<div class=content-sidebar-wrap><div class=q><h1>{title}</h1>{body}<p>{last}</div><div class=sidebar>{junk}</div>",
+    "<article class='post comments-open'><h2>{title}</h2>{body}<p>{last}</p>{comments}</article>",
+    "<form><div class=menu>{junk}</div><div><h1>{title}</h1>{body}{advert}<p>{last}</div><input name=q></form>",
+    "<article><h1>{title}</h1>{body}{advert}<section id=related-work><p>{last}</section>{comments}</article>",
+    "<article><div class=entry-header><h1>{title}</h1></div>{body}<p>{last}<form>{junk}<input></form></article>",
+    "<article><h1>{title}</h1>{body}<table><tr class=header><th>{last}</table>{advert}</article>",
+    "<h1>{title}</h1>{body}<pre><span class=hljs-comment><span class=comment>{last}</span></span></pre>{comments}",
+    "<div class=cookie-bar>{junk}</div><div class=widget><h2>{title}</h2>{body}<p>{last}</p>{advert}</div>{comments}",
+    "<article><div class=header><h1>{title}</h1>{junk}</div>{body}<p>{last}<div class=x-share-y><a>{junk}</article>",
+]
+
 
 def page(pick, layout, *last_lines):
     title, lines = prose(pick, 4), [*(prose(pick, 40) for _ in range(pick.randrange(2, 6))), *last_lines]
@@ -31,6 +45,8 @@ def test_each_hosts_template_leaves_just_the_articles(frame, pick):
     sites += [("http://Mixed.example:80/", *page(pick, layout)) for layout in 10 * ["labelled", "table"]]
     sites += [("http://lines.example", *page(pick, "bare", "A line that every article has.")) for _ in range(5)]
     sites += 4 * [("http://copies.example", *page(pick, "semantic"))]
+    html, text = page(pick, "semantic")
+    sites += [("http://ads.example", html.replace("'ad'>", f"'ad'>{prose(pick, 30)}"), text) for _ in range(4)]
     sites += [("http://alone.example", *page(pick, "semantic")), (None, *page(pick, "semantic", prose(pick, 300_000)))]
     sites += [("https://bare.example", None, ""), ("https://bare.example", "", ""), ("https://bare.example", "x", "x")]
     pages = frame([(number, url, html) for number, (url, html, _) in enumerate(sites)], PAGES)
@@ -56,6 +72,22 @@ def test_a_layout_gets_its_template_however_small_its_share_of_the_host(frame, p
     assert len(wrong) == 0
 
 
+def test_a_misleading_name_removes_no_part_of_an_article_with_or_without_a_template(spark, frame, pick, tmp_path):
+    pages, expected = [], []
+    for kind, layout in enumerate(MISLEADING):
+        for url in [None, *20 * [f"https://site{kind}.example"]]:
+            title, last = prose(pick, 4), f"é😀 {prose(pick, 9)}"
+            lines, advert = [prose(pick, 40) for _ in range(pick.randrange(4, 7))], prose(pick, 9)
+            comments = "".join(f"<div class=comment>{prose(pick, 60)}</div>" for _ in range(pick.randrange(3)))
+            parts = {"comments": f"<div id=comments>{comments}</div>", "advert": f"<p class=ad-slot>{advert}</p>"}
+            body, text = "".join(f"<p>{line}</p>" for line in lines), "\n".join([title, *lines, last])
+            html = layout.format(title=title, body=body, last=last, junk=prose(pick, 15), **parts)
+            expected.append((len(pages), url, text, len(text)))
+            pages.append((len(pages), url, f"<html><body>{html}"))
+    frame(pages, PAGES).write.parquet(f"{tmp_path}/pages.parquet")
+    assert sorted(map(tuple, queries.page_texts(spark, str(tmp_path)).collect())) == expected
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
