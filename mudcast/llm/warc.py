@@ -3,7 +3,7 @@
 import hashlib
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from datetime import datetime, timezone
 
 import pyarrow as pa
@@ -60,7 +60,8 @@ def write_pages(pages: DataFrame, folder: str, captured_at: datetime | None = No
 
     Every row, repeated or not, becomes a request, a response and a metadata record that holds its ``page-id``.
     Of the pages with equal payloads, that with the smallest id is the response, null ids coming last, and the
-    others are revisits of it. Null html is an empty payload, and a missing URL is ``about:blank``.
+    others are revisits of it. Null html is an empty payload, and a missing URL is ``about:blank``. Other columns are
+    ignored, and an empty table gives an archive without records.
 
     However large a partition is, a file ends after as many pages as fill ``file_bytes`` on average before
     compression, since a reading task holds a file in memory.
@@ -100,10 +101,11 @@ def write_pages(pages: DataFrame, folder: str, captured_at: datetime | None = No
         files.rename(spark, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.warc.gz")
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
+def read_records(spark: SparkSession, path: str, payloads_of: Collection[str] | None = None) -> DataFrame:
     """One row per record of the plain or gzipped archives at ``path``, with its ``file`` and ``position``.
 
     ``payload`` is the block after any HTTP head, and its length and digest are computed from the bytes read.
+    It is null unless the record's type is among ``payloads_of``, if that is given.
     Damage gives a row with an ``error`` and no type. A task holds one compressed file in memory at a time.
     """
     ddl = f"file string, position long, {RECORD}"
@@ -115,6 +117,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
             for file, content in zip(batch["path"].to_pylist(), batch["content"]):
                 for position, record in enumerate(parse_records(content.as_py())):
                     records.append({"file": file, "position": position, **record})
+                    if payloads_of is not None and record.get("record_type") not in payloads_of:
+                        records[-1]["payload"] = None
                     size += record.get("payload_bytes", 0) + 256
                     if size >= BATCH_BYTES:
                         yield pa.RecordBatch.from_pylist(records, schema)
@@ -154,7 +158,8 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     list of its metadata records, and ``original`` the record that a revisit refers to; what is missing is null
     or empty. Each of these is a struct of the input's columns, so drop ``payload`` first if it is not needed.
     Of the records that share an id, the first by file and position counts. Records that belong to no
-    capture are left out.
+    capture are left out. Further columns stay within the structs, whatever they are called, and an empty table
+    has no captures.
     """
     place = F.struct("file", "position")
     identified = records.where(F.col("record_type").isNotNull()).select(

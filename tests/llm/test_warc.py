@@ -1,6 +1,8 @@
 """Archives must give back what was written, and foreign or damaged ones must be read as far as they go."""
 
+import base64
 import gzip
+import hashlib
 import zlib
 from pathlib import Path
 
@@ -62,6 +64,17 @@ def test_null_and_repeated_pages_are_all_archived(spark, frame, tmp_path, empty)
     assert in_any_order(archived_pages(spark, str(tmp_path))) == in_any_order([] if empty else expected)
 
 
+def test_random_pages_are_listed_as_hashing_and_comparing_all_of_them_says(spark, frame, pick, tmp_path):
+    bodies = [None, "", *("".join(pick.choices("a\r\n\0é😀", k=pick.randrange(9))) for _ in range(150))]
+    pages, expected = [(page_id, None, pick.choice(bodies)) for page_id in pick.sample(range(-999, 999), 400)], []
+    for page_id, _, html in pages:
+        payload, first = (html or "").encode(), min(other for other, _, body in pages if (body or "") == (html or ""))
+        kind = ("response", None) if first == page_id else ("revisit", first)
+        expected.append((page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *kind))
+    frame(pages, PAGES).write.parquet(str(tmp_path / "pages.parquet"))
+    assert in_any_order(archived_pages(spark, str(tmp_path))) == in_any_order(expected)
+
+
 def test_records_are_assembled_across_files_whichever_way_they_point(spark, tmp_path):
     first = [record("warcinfo", "info"), record("request", "q1"), record("metadata", "m1", "q1")]
     first += [record("request", "q2", "r2"), record("metadata", "orphan", "gone")]
@@ -69,7 +82,10 @@ def test_records_are_assembled_across_files_whichever_way_they_point(spark, tmp_
     second = [record("response", "r1", "q1"), record("revisit", "r2", None, "r1"), record("metadata", "m2", "r1")]
     (tmp_path / "a.warc.gz").write_bytes(b"".join(first))
     (tmp_path / "b.warc").write_bytes(gzip.decompress(b"".join(2 * second)))
-    captures = warc.assemble_captures(warc.read_records(spark, str(tmp_path)))
+    clashing = ["id", "record", "place", "capture_id", "response", "col"]
+    records = warc.read_records(spark, str(tmp_path)).selectExpr("*", *(f"'mine' AS {name}" for name in clashing))
+    captures = warc.assemble_captures(records)
+    assert {row.response[name] for row in captures.collect() for name in clashing} == {"mine"}
     found = captures.select("capture_id", "request.record_id", "metadata.record_id", "original.record_id")
     assert in_any_order(found) == [("r1", "q1", ("m1", "m2"), None), ("r2", "q2", (), "r1"), ("r3", None, (), None)]
 
