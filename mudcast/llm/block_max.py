@@ -1,7 +1,7 @@
 """Exact nearest neighbours by cosine among sparse vectors, with a block-max inverted index (Ding and Suel, 2011).
 
-Weights are held in fixed point, so fine that a similarity is right to six decimals, and so coarse that every sum of
-their products is exact in double precision. So the order of a sum decides no tie.
+Weights are held in fixed point, so fine that a similarity is right to six decimals, and so coarse that sums of
+their products up to 2,048 are exact in double precision. So the order of a sum decides no tie.
 """
 
 from collections.abc import Sequence
@@ -11,10 +11,10 @@ import numpy as np
 
 from mudcast.llm.arrays import offsets_of, owners, ranges, segment_sums, slices
 
-INDEXED_STEPS, QUERY_STEPS = 2.0**24, 2.0**28
-# A posting list with at least this share of its block's vectors is stored as a full row.
-DENSE_SHARE = 1 / 16
-POSTINGS_AT_ONCE = 1 << 15
+INDEXED_STEPS, QUERY_STEPS = 2.0**24, 2.0**18
+# A posting list with at least so many of its block's vectors, and this share of them, is stored as a full row.
+LEAST_DENSE, DENSE_SHARE = 128, 1 / 12
+POSTINGS_AT_ONCE = 1 << 14
 
 
 class SparseRows(NamedTuple):
@@ -63,7 +63,7 @@ class Block(NamedTuple):
         order, counts = np.argsort(np.argsort(longest_first)[term], kind="stable"), counts[longest_first]
         slots = owners(vectors.sizes)[order].astype(np.min_scalar_type(len(ids)))
         weights = (np.rint(vectors.weights[order] * INDEXED_STEPS).clip(min=1) / INDEXED_STEPS).astype(np.float32)
-        offsets, long = offsets_of(counts), np.count_nonzero(counts >= max(2, DENSE_SHARE * len(ids)))
+        offsets, long = offsets_of(counts), np.count_nonzero(counts >= max(LEAST_DENSE, DENSE_SHARE * len(ids)))
         dense, held = np.zeros((long, len(ids)), np.float32), offsets[long]
         dense[owners(counts[:long]), slots[:held]] = weights[:held]
         rest = (offsets - held).clip(min=0).astype(np.int32), slots[held:], weights[held:]
@@ -78,15 +78,18 @@ class Block(NamedTuple):
         starts, row = self.offsets[short.terms], owners(short.sizes) * len(self.ids)
         counts = self.offsets[short.terms + 1] - starts
         for some in slices(counts, POSTINGS_AT_ONCE):
-            entry = owners(counts[some])
-            posting = (starts[some] - offsets_of(counts[some])[:-1]).take(entry) + np.arange(len(entry))
-            products = short.weights[some].take(entry) * self.weights.take(posting)
-            np.add.at(found.ravel(), row[some].take(entry) + self.slots.take(posting), products)
+            postings = ranges(starts[some], counts[some])
+            cells, products = np.repeat(row[some], counts[some]), np.repeat(short.weights[some], counts[some])
+            cells += self.slots.take(postings, mode="clip")
+            products *= self.weights.take(postings, mode="clip")
+            np.add.at(found.ravel(), cells, products)
         return found
 
 
-def nearest(blocks: Sequence[Block], queries: SparseRows, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query, id and similarity of each unit query's k most similar vectors that share a term with it, ties by id.
+def nearest(
+    blocks: Sequence[Block], queries: SparseRows, k: int, floor: np.ndarray | float = 0.0
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query, id and dot product of each query's k greatest positive ones that reach its ``floor``, ties by id.
 
     A query's dot product with a block's maxima bounds its similarity to everything in the block. It opens the block
     with the highest bound first, and another only if the bound reaches its k-th best similarity.
@@ -100,7 +103,8 @@ def nearest(blocks: Sequence[Block], queries: SparseRows, k: int) -> tuple[np.nd
         own[place[block.terms]] = np.arange(len(block.terms))
         bound[:] = queries.sums(np.append(block.maxima, 0.0)[own].take(queries.terms) * queries.weights)
 
-    best, floor = (np.zeros(0, int), np.zeros(0, int), np.zeros(0)), np.full(len(queries.sizes), np.finfo(float).tiny)
+    best = np.zeros(0, int), np.zeros(0, int), np.zeros(0)
+    floor = np.maximum(floor, np.full(len(queries.sizes), np.finfo(float).tiny))
     highest = bounds == bounds.max(axis=0, initial=0)
     for turn in highest, ~highest:
         for block, own, bound, due in zip(blocks, lists, bounds, turn):

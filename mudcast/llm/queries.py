@@ -53,9 +53,8 @@ def archived_pages(spark: SparkSession, sf_dir: str, out_dir: str | None = None)
     """Archive the pages as WARC files, and list per page what the archives hold when they are read back."""
     folder = out_dir or new_folder(spark)
     warc.write_pages(read_table(spark, sf_dir, "pages"), folder)
-    fields = F.when(F.col("record_type") == "metadata", F.col("payload").cast("string"))
-    page_id = F.regexp_extract(fields, r"^page-id: (-?\d+)", 1).try_cast("long")
-    records = warc.read_records(spark, files.literal(folder)).withColumn("page_id", page_id)
+    page_id = F.regexp_extract(F.col("payload").cast("string"), r"^page-id: (-?\d+)", 1).try_cast("long")
+    records = warc.read_records(spark, files.literal(folder), payloads_of=["metadata"]).withColumn("page_id", page_id)
     captures = stored(
         warc.assemble_captures(records.drop("payload", "headers", "http_head")).select(
             "capture_id",
@@ -130,7 +129,8 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
     model = fit_toxicity(docs, read_table(spark, sf_dir, "labels").where(~is_held_out()))
     predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
-    return score_toxicity(docs, model).select("doc_id", is_held_out().alias("held_out"), "score", predicted)
+    scored = score_toxicity(docs, model, all_evidence=False)
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
 
 
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:

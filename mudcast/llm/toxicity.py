@@ -6,19 +6,25 @@ on examples that are each left out of their own vote.
 
 The weights of all words stay in a table. The examples are indexed in blocks of similar texts, which are broadcast in
 waves of bounded size, and the few words of a document that a wave lacks are joined to that table for its norm.
+
+More clean examples can only push toxic ones out of a text's neighbours. So a text whose nearest among the toxic and
+a few clean examples are all clean has no toxic vote, and the search can end there with the very same score.
 """
 
 import math
 from collections.abc import Iterator
+from functools import cached_property
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mudcast.llm.arrays import as_lists, as_structs, owners, positions_in
+from mudcast.llm.arrays import as_lists, as_structs, byte_sizes, list_sizes, owners, positions_in
 from mudcast.llm.block_max import Block, SparseRows, nearest
 from mudcast.llm.frames import (
     KEY,
@@ -41,25 +47,27 @@ from mudcast.llm.words import ALPHANUMERIC, Words
 from mudcast.operators.columns import union_all
 
 # A word that is surely found only in toxic texts weighs so many times its inverse document frequency.
-MOST_BOOST = 30
+MOST_BOOST = 100
 # A word's share of toxic examples is taken at its lower bound of so many standard errors.
 STANDARD_ERRORS = 3
 # Added to every cosine distance, so that an identical neighbour has a finite weight.
 LEAST_DISTANCE = 0.002
-# Examples share a block if they agree in the first of so many commonest words that they have, as a language does.
-LANDMARKS = 256
+# Examples share a block if they agree in the first of so many most boosted words that they have.
+LANDMARKS, LANDMARK_BOOST = 1024, 2
+# The first blocks hold the toxic examples and about so many clean ones.
+FIRST_CLEAN = 1_000
 # A block has the examples of about so much text, each of which counts for at least so much.
 BLOCK_BYTES, LEAST_BYTES = 4 << 20, 1 << 10
 TERMS_PER_COUNT = 1 << 21
 
 
 def term_frequencies(texts: pa.Array) -> tuple[np.ndarray, SparseRows]:
-    """The hashes of the distinct words of some texts, and each text's logarithmic frequencies of them by position."""
+    """The sorted hashes of the words of some texts, and each text's logarithmic frequencies of them by position."""
     words = Words(texts, ALPHANUMERIC)
     coded = pa.array(words.hashes().view(np.int64)).dictionary_encode()
-    cells, counts = np.unique_counts((owners(words.counts) << 32) + coded.indices.to_numpy())
-    rows = SparseRows(np.bincount(cells >> 32, minlength=len(texts)), cells & 0xFFFFFFFF, 1 + np.log(counts))
-    return coded.dictionary.to_numpy(), rows
+    hashes, place = np.unique_inverse(coded.dictionary.to_numpy())
+    cells, counts = np.unique_counts((owners(words.counts) << 32) + place[coded.indices.to_numpy()])
+    return hashes, SparseRows(np.bincount(cells >> 32, minlength=len(texts)), cells & 0xFFFFFFFF, 1 + np.log(counts))
 
 
 class ToxicityModel(NamedTuple):
@@ -68,49 +76,71 @@ class ToxicityModel(NamedTuple):
     terms: DataFrame
     unseen_weight: float
     blocks: DataFrame
+    last_toxic_block: int
     k: int
     wave_bytes: int
     line: tuple[float, float] = (-math.inf, 0.0)
 
 
 class _Wave:
-    """Some blocks of the index with their common vocabulary."""
+    """Some blocks of the index, which each worker unpacks once."""
 
     def __init__(self, shards: dict[int, bytes]):
-        parts = [(Block(*block), weights, toxic) for *block, weights, toxic in map(unpacked, shards.values())]
-        blocks, weights, toxic = zip(*parts)
-        self.vocabulary, first = np.unique(np.concatenate([block.terms for block in blocks]), return_index=True)
-        self.weights, self.toxic = np.concatenate(weights)[first], np.concatenate(toxic)
-        self.blocks = [block._replace(terms=self.vocabulary.searchsorted(block.terms).astype("i4")) for block in blocks]
+        self.shards = shards
 
-    def search(self, texts: pa.Array, k: int) -> Columns:
+    @cached_property
+    def index(self) -> tuple[list[Block], pd.Index, np.ndarray, np.ndarray]:
+        """The blocks, whose terms are now places in the common vocabulary; that, its weights, and the toxic ids."""
+        parts = ((Block(*block), weights, toxic) for *block, weights, toxic in map(unpacked, self.shards.values()))
+        blocks, weights, toxic = zip(*parts)
+        coded = pa.array(np.concatenate([block.terms for block in blocks])).dictionary_encode()
+        places, common = coded.indices.to_numpy(), np.zeros(len(coded.dictionary))
+        common[places] = np.concatenate(weights)
+        terms = np.split(places, np.cumsum([len(block.terms) for block in blocks]))
+        renumbered = [block._replace(terms=own) for block, own in zip(blocks, terms)]
+        return renumbered, pd.Index(coded.dictionary.to_numpy()), common, np.concatenate(toxic)
+
+    def search(self, batch: pa.RecordBatch, k: int) -> Columns:
         """Each text's greatest ``products`` with examples, the ``mass`` of its known terms, and the ``unknown``."""
-        hashes, rows = term_frequencies(texts)
-        place = self.vocabulary.searchsorted(hashes)
-        is_known = (place < self.vocabulary.searchsorted(hashes, "right"))[rows.terms]
-        known, unknown = rows.where(is_known), rows.where(~is_known)
-        vectors = SparseRows(known.sizes, place[known.terms], known.weights * self.weights[place[known.terms]])
-        mass, (row, ids, similarity) = vectors.sums(vectors.weights**2), nearest(self.blocks, vectors.normalised(), k)
-        products = as_structs(product=similarity * np.sqrt(mass[row]), doc_id=ids, toxic=np.isin(ids, self.toxic))
+        (hashes, rows), (blocks, vocabulary, weights, toxic) = term_frequencies(batch["text"]), self.index
+        place = vocabulary.get_indexer(hashes)
+        known, unknown = rows.where(is_known := place[rows.terms] >= 0), rows.where(~is_known)
+        vectors = SparseRows(known.sizes, place[known.terms], known.weights * weights[place[known.terms]])
+        row, ids, product = nearest(blocks, vectors, k, batch["floor"].to_numpy())
+        products = as_structs(product=product, doc_id=ids, toxic=np.isin(ids, toxic))
         return {
-            "products": as_lists(products, np.bincount(row, minlength=len(texts))),
-            "mass": mass,
+            "products": as_lists(products, np.bincount(row, minlength=len(batch))),
+            "mass": vectors.sums(vectors.weights**2),
             "unknown": as_lists(as_structs(term=hashes[unknown.terms], frequency=unknown.weights), unknown.sizes),
         }
 
 
 def _search_wave(rows: DataFrame, wave: Broadcast, k: int) -> DataFrame:
-    def search(batch: pa.RecordBatch) -> Columns:
-        return {**{name: batch[name] for name in KEY}, **wave.value.search(batch["text"], k)}
-
     return map_texts(
-        rows.select(*KEY, "text"),
-        search,
+        rows,
+        lambda batch: {**{name: batch[name] for name in KEY}, **wave.value.search(batch, k)},
         "doc long, version long, products array<struct<product: double, doc_id: long, toxic: boolean>>,"
         " mass double, unknown array<struct<term: long, frequency: double>>",
     )
 
 
+def _screen_wave(rows: DataFrame, wave: Broadcast, k: int) -> DataFrame:
+    def screen(batch: pa.RecordBatch) -> Columns:
+        products = wave.value.search(batch, k)["products"]
+        near, sizes = products.flatten(), list_sizes(products)
+        suspects = np.unique(owners(sizes)[near.field("toxic").to_numpy(zero_copy_only=False)])
+        last = near.field("product").to_numpy()[np.cumsum(sizes)[suspects] - 1]
+        return {**{name: batch[name].take(suspects) for name in (*KEY, "text")}, "floor": last * (sizes[suspects] == k)}
+
+    return map_texts(rows, screen, "doc long, version long, text string, floor double")
+
+
+def _suspects(rows: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The texts that may have a toxic neighbour, each with a ``floor`` that its k-th greatest product reaches."""
+    waves = broadcast_waves(model.blocks.where(F.col("shard") <= model.last_toxic_block), model.wave_bytes, _Wave)
+    return union_all([rows.limit(0), *(stored(_screen_wave(rows, wave, model.k)) for _, _, wave in waves)])
+
+
 def _evidence(rows: DataFrame, model: ToxicityModel) -> DataFrame:
     """The k nearest examples of each distinct keyed text."""
     found = []
@@ -140,6 +170,11 @@ def _evidence(rows: DataFrame, model: ToxicityModel) -> DataFrame:
     return totals.select(*KEY, closest["neighbour"].alias("evidence"))
 
 
+def _neighbours(docs: DataFrame, model: ToxicityModel, id_col: str, text_col: str, all_evidence: bool) -> DataFrame:
+    rows = keyed(docs, id_col, text_col).select(*KEY, "text", F.lit(0.0).alias("floor"))
+    return _evidence(rows if all_evidence else _suspects(rows, model), model)
+
+
 def _vote(evidence: Column) -> Column:
     """The toxic share of some neighbours, each weighted by its similarity over its distance; zero without any."""
 
@@ -163,73 +198,68 @@ def _fit_sigmoid(votes: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
 
 
 def _first_by_hash(rows: DataFrame, count: int) -> DataFrame:
-    return F.broadcast(stored(rows.orderBy(F.xxhash64("doc"), "doc").limit(count)))
+    return stored(rows.orderBy(F.xxhash64("doc"), "doc").limit(count))
 
 
 def _examples(rows: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """A sample by hash of the labelled documents, with one row per id and per text."""
     known = labels.dropna().groupBy("doc").agg(F.max("label").alias("label")).join(rows, "doc", "left_semi")
-    drawn = rows.join(_first_by_hash(known, max_examples), "doc")
+    drawn = rows.join(F.broadcast(_first_by_hash(known, max_examples)), "doc")
     texts = drawn.groupBy("doc", "label").agg(F.min("text").alias("text"))
     return texts.groupBy("text").agg(F.min("doc").alias("doc"), F.max("label").alias("label"))
 
 
-def _document_frequencies(rows: DataFrame) -> DataFrame:
-    def present(batch: pa.RecordBatch) -> pa.RecordBatch:
-        hashes, frequencies = term_frequencies(batch["text"])
-        return pa.record_batch({"term": hashes, "documents": np.bincount(frequencies.terms)})
+def _document_frequencies(rows: DataFrame, group: Column) -> DataFrame:
+    """By ``group`` and ``term``, the number of ``documents`` that have it."""
+
+    def present(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for own in np.unique(batch["group"]):
+            hashes, frequencies = term_frequencies(batch["text"].filter(batch["group"].to_numpy() == own))
+            counts = {"group": np.full(len(hashes), own), "term": hashes, "documents": np.bincount(frequencies.terms)}
+            yield pa.record_batch(counts)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for together in large_batches(map(present, small_batches(batches)), TERMS_PER_COUNT):
-            coded = together["term"].dictionary_encode()
-            yield {"term": coded.dictionary, "documents": np.bincount(coded.indices, together["documents"])}
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for together in large_batches(chain.from_iterable(map(present, small_batches(batches))), TERMS_PER_COUNT):
+            combined = pa.table(together).group_by(["group", "term"], use_threads=False)
+            yield from combined.aggregate([("documents", "sum")]).to_batches()
 
-    counted = map_tasks(rows.select("text"), count, "term long, documents double")
-    return counted.groupBy("term").agg(F.sum("documents").alias("documents"))
+    counted = map_tasks(rows.select("text", group.alias("group")), count, "group long, term long, documents_sum long")
+    return counted.groupBy("group", "term").agg(F.sum("documents_sum").alias("documents"))
 
 
-def _in_blocks(examples: DataFrame, frequencies: DataFrame) -> DataFrame:
-    """Deal the examples into blocks, each a ``shard``, of one label, language and length where there are enough."""
-    landmarks = frequencies.orderBy(F.desc("documents"), "term").limit(LANDMARKS).toArrow()["term"].to_numpy()
+def _in_blocks(examples: DataFrame, terms: DataFrame, clean: int) -> DataFrame:
+    """Give each example the ``shard`` of its block, in which the others stand out on the same word and are as long."""
+    boosted = terms.where(F.col("boost") >= LANDMARK_BOOST).orderBy(F.desc("boost"), "term")
+    landmarks = boosted.limit(LANDMARKS).toArrow()["term"].to_numpy()
 
     def place(batch: pa.RecordBatch) -> Columns:
         (hashes, rows), first = term_frequencies(batch["text"]), np.full(len(batch), LANDMARKS, np.int32)
         np.minimum.at(first, owners(rows.sizes), (positions_in(hashes, landmarks) % (LANDMARKS + 1))[rows.terms])
-        return {**{name: batch[name] for name in batch.column_names}, "landmark": first}
-
-    size, kind = F.greatest(F.octet_length("text"), F.lit(LEAST_BYTES)), ["label", "landmark", "length"]
-    placed = map_texts(examples, place, "doc long, label int, text string, landmark int")
-    with scratch(placed.withColumns({"size": size, "length": -F.floor(F.log2(size))})) as sized:
-        kinds = sized.groupBy(kind).agg(F.sum("size").alias("room"))
-        # The labels, landmarks and powers of two bound the kinds.
-        ends = kinds.withColumn("end", F.sum("room").over(Window.orderBy(*kind)))
-        shard = F.floor((F.col("end") - 1 - F.pmod(F.xxhash64("doc"), "room")) / BLOCK_BYTES).alias("shard")
-        dealt = sized.join(F.broadcast(ends), kind).select("doc", "label", "text", shard)
-        return stored(dealt.repartitionById(_block_tasks(sized), F.col("shard").cast("int")))
-
-
-def _block_tasks(examples: DataFrame) -> int:
-    return task_count(examples.sparkSession, examples.agg(F.sum(F.octet_length("text"))).first()[0] or 0, BLOCK_BYTES)
+        size = np.maximum(byte_sizes(batch["text"]), LEAST_BYTES)
+        return {"doc": batch["doc"], "label": batch["label"], "landmark": first, "size": size}
 
+    comes_first = F.pmod(F.hash("doc"), F.lit(max(clean, 1))) < FIRST_CLEAN
+    kind = {
+        "tier": F.when(F.col("label") == 1, 1).when(comes_first, 0).otherwise(2),
+        "landmark": F.col("landmark"),
+        "length": F.floor(F.log2("size")),
+    }
+    sized = stored(map_texts(examples, place, "doc long, label int, landmark int, size long").withColumns(kind))
+    # The tiers, landmarks and powers of two bound the kinds.
+    kinds = sized.groupBy(*kind).agg(F.sum("size").alias("room"))
+    ends = F.broadcast(kinds.withColumn("end", F.sum("room").over(Window.orderBy(*kind))))
+    shard = F.floor((F.col("end") - 1 - F.pmod(F.xxhash64("doc"), "room")) / BLOCK_BYTES).alias("shard")
+    return examples.join(F.broadcast(sized.join(ends, list(kind)).select("doc", shard)), "doc")
 
-def _presence(examples: DataFrame) -> DataFrame:
-    """By block and term, the examples ``having`` it and the ``toxic`` ones among them."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            for shard in np.unique(batch["shard"]).tolist():
-                own = batch.filter(batch["shard"].to_numpy() == shard)
-                hashes, rows = term_frequencies(own["text"])
-                toxic = np.bincount(rows.terms, np.repeat(own["label"].to_numpy(), rows.sizes))
-                having = np.bincount(rows.terms)
-                yield {"shard": np.full_like(having, shard), "term": hashes, "having": having, "toxic": toxic}
-
-    return map_tasks(examples, count, "shard long, term long, having double, toxic double")
+def _class_counts(amount: Column) -> list[Column]:
+    sums = (F.sum(amount * (F.col("label") == label).cast("int")) for label in (0, 1))
+    return [F.coalesce(total, F.lit(0)).alias(name) for total, name in zip(sums, ("clean", "toxic"))]
 
 
 def _boost(rate: float) -> Column:
     """One, and the more the farther Wilson's lower bound of a term's toxic share lies above the ``rate`` of all."""
-    having, toxic, z = F.col("having"), F.col("toxic"), STANDARD_ERRORS
+    having, toxic, z = F.col("clean") + F.col("toxic"), F.col("toxic"), STANDARD_ERRORS
     least = (toxic + z**2 / 2 - z * F.sqrt(toxic * (having - toxic) / having + z**2 / 4)) / (having + z**2)
     return 1 + (MOST_BOOST - 1) * F.greatest(F.try_divide(least - rate, F.lit(1 - rate)), F.lit(0.0)) ** 2
 
@@ -245,6 +275,14 @@ def _index_block(examples: pa.Table, terms: pa.Table) -> pa.Table:
     return pa.table(packed_shard(examples["shard"][0].as_py(), (*block, weights(block.terms), toxic)))
 
 
+def _calibrated(model: ToxicityModel, examples: DataFrame, count: int) -> ToxicityModel:
+    drawn, wider = _first_by_hash(examples.select("doc", "label"), count), model._replace(k=model.k + 1)
+    found = _neighbours(examples.join(drawn, "doc", "left_semi"), wider, "doc", "text", all_evidence=False)
+    others = F.slice(F.filter("evidence", lambda near: near["doc_id"] != F.col("doc")), 1, model.k)
+    votes = drawn.join(found, "doc", "left").select(_vote(others), "label", "doc").toArrow().sort_by("doc")
+    return model._replace(line=_fit_sigmoid(votes[0].to_numpy(), votes["label"].to_numpy()))
+
+
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
@@ -254,7 +292,7 @@ def fit_toxicity(
     id_col: str = "doc_id",
     text_col: str = "text",
     calibration_examples: int = 5_000,
-    wave_bytes: int = 64 << 20,
+    wave_bytes: int = 40 << 20,
 ) -> ToxicityModel:
     """Index a sample of at most ``max_examples`` labelled documents over all their words; all documents give the IDF.
 
@@ -264,44 +302,49 @@ def fit_toxicity(
     """
     rows = keyed(docs, id_col, text_col).select("doc", "text")
     marks = labels.select(F.col(quoted(id_col)).cast("long"), F.col(quoted(label_col)).cast("boolean").cast("int"))
-    frequencies, unseen_weight = stored(_document_frequencies(rows)), 1 + math.log(1 + rows.count())
-    examples = _in_blocks(_examples(rows, marks.toDF("doc", "label"), max_examples), frequencies)
-    rate, tasks = examples.agg(F.avg("label")).first()[0] or 0.0, _block_tasks(examples)
-    with scratch(_presence(examples)) as presence:
-        labelled = presence.groupBy("term").agg(F.sum("having").alias("having"), F.sum("toxic").alias("toxic"))
-        weight = ((unseen_weight - F.log1p("documents")) * _boost(rate)).alias("weight")
-        terms = stored(frequencies.join(labelled, "term", "left").select("term", weight))
-        lexicon = presence.select("shard", "term").join(terms.hint("shuffle_hash"), "term")
-        texts, weights = (side.repartition(tasks, "shard").groupBy("shard") for side in (examples, lexicon))
-        blocks = stored(texts.cogroup(weights).applyInArrow(_index_block, SHARD))
-    model = ToxicityModel(terms.hint("shuffle_hash"), unseen_weight, blocks, k, wave_bytes)
-    if not rate:
-        return model
-    drawn = _first_by_hash(examples.select("doc", "label"), calibration_examples)
-    found = _evidence(keyed(examples.join(drawn, "doc", "left_semi"), "doc", "text"), model._replace(k=k + 1))
-    others = F.slice(F.filter("evidence", lambda near: near["doc_id"] != F.col("doc")), 1, k)
-    votes = found.join(drawn, "doc").select("doc", _vote(others).alias("vote"), "label").toArrow().sort_by("doc")
-    return model._replace(line=_fit_sigmoid(votes["vote"].to_numpy(), votes["label"].to_numpy()))
-
-
-def _scores(docs: DataFrame, model: ToxicityModel, id_col: str, text_col: str) -> DataFrame:
-    log_odds = model.line[0] + model.line[1] * _vote(F.col("evidence"))
-    return _evidence(keyed(docs, id_col, text_col), model).withColumn("score", (1 + F.tanh(log_odds / 2)) / 2)
-
-
-def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    with scratch(_examples(rows, marks.toDF("doc", "label"), max_examples)) as examples:
+        clean, toxic, size = examples.agg(*_class_counts(F.lit(1)), F.sum(F.octet_length("text"))).first()
+        by_label = _document_frequencies(examples, F.col("label")).withColumnRenamed("group", "label")
+        labelled = by_label.groupBy("term").agg(*_class_counts(F.col("documents")))
+        unseen_weight, boost = 1 + math.log(1 + rows.count()), _boost(toxic / max(clean + toxic, 1)).alias("boost")
+        weight = ((unseen_weight - F.log1p("documents")) * boost).alias("weight")
+        counted = _document_frequencies(rows, F.lit(0)).join(labelled, "term", "left")
+        terms = stored(counted.select("term", weight, boost))
+        tasks = task_count(docs.sparkSession, size or 0, BLOCK_BYTES)
+        examples = stored(_in_blocks(examples, terms, clean).repartitionById(tasks, F.col("shard").cast("int")))
+    terms = terms.drop("boost").hint("shuffle_hash")
+    lexicon = _document_frequencies(examples, F.col("shard")).withColumnRenamed("group", "shard").join(terms, "term")
+    texts, weights = (side.repartition(tasks, "shard").groupBy("shard") for side in (examples, lexicon))
+    blocks = stored(texts.cogroup(weights).applyInArrow(_index_block, SHARD))
+    last_toxic_block = examples.where("label = 1").agg(F.max("shard")).first()[0] if toxic else -1
+    model = ToxicityModel(terms, unseen_weight, blocks, last_toxic_block, k, wave_bytes)
+    return _calibrated(model, examples, calibration_examples) if toxic else model
+
+
+def _score(model: ToxicityModel) -> Column:
+    intercept, slope = model.line
+    return (1 + F.tanh((intercept + slope * _vote(F.col("evidence"))) / 2)) / 2
+
+
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text", all_evidence: bool = True
+) -> DataFrame:
     """Add the chance that a text is toxic as ``score``, and its k nearest examples as ``evidence``.
 
     A score depends on the whole text and on nothing else. Each neighbour has its ``doc_id``, its ``similarity`` and
     whether it is ``toxic``; the most similar comes first, and ties go to the smaller id. Examples that share no word
-    with a text are not its neighbours, so an empty text has none, and scores as if all were clean.
+    with a text are not its neighbours, so an empty text has none, and scores as if all were clean. Without
+    ``all_evidence`` the scores are the same and come far sooner, but a text with only clean neighbours may get null.
     """
-    scores = stored(_scores(docs, model, id_col, text_col))
-    return with_results(with_findings(docs, scores, id_col, text_col), "score", "evidence")
+    found = with_findings(docs, stored(_neighbours(docs, model, id_col, text_col, all_evidence)), id_col, text_col)
+    return with_results(found, score=_score(model), evidence=F.col("evidence"))
 
 
 def without_toxic(
     docs: DataFrame, model: ToxicityModel, threshold: float, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """The rows that ``score_toxicity`` scores below the ``threshold``, unchanged."""
-    return without(docs, _scores(docs, model, id_col, text_col).where(F.col("score") >= threshold), id_col, text_col)
+    # Where most examples are toxic, even a text without a toxic neighbour may have to go.
+    drops_any = (1 + math.tanh(model.line[0] / 2)) / 2 >= threshold
+    found = _neighbours(docs, model, id_col, text_col, all_evidence=drops_any)
+    return without(docs, found.where(_score(model) >= threshold), id_col, text_col)

@@ -112,7 +112,7 @@ def top_inner_products(queries, candidates, k):
             yield query_id, rank, vec_id, -score
 
 
-def nearest_examples(docs, labels, texts, k, most_boost=30, z=3):
+def nearest_examples(docs, labels, texts, k, most_boost=100, z=3):
     """For each of ``texts``, the ids and cosines of the k most similar labelled ``docs``, which are all different."""
     holders = Counter(word for _, text in docs for word in set(plain_words_of(text)))
     examples = {doc_id: set(plain_words_of(text)) for doc_id, text in docs if doc_id in labels}

@@ -103,6 +103,7 @@ def test_the_evidence_is_that_of_comparing_all_words_of_all_examples(frame, pick
     labels = {number: int(number % 7 == 0) for number, _ in docs[100:]}
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr("mudcast.llm.toxicity.BLOCK_BYTES", 50_000)
+        patch.setattr("mudcast.llm.toxicity.FIRST_CLEAN", 40)
         model = fit_toxicity(frame(docs), frame(list(labels.items()), LABELS), k=4, wave_bytes=130_000)
     assert 130_000 < model.blocks.agg(F.sum("bytes")).first()[0] and model.blocks.count() > 5
     asked = [*texts[:110], "tied", "unseen words alone", f"{texts[0]} unseen Unseen"]
@@ -110,6 +111,9 @@ def test_the_evidence_is_that_of_comparing_all_words_of_all_examples(frame, pick
     for row, expected in zip(rows, brute_force.nearest_examples(docs, labels, asked, 4), strict=True):
         assert [(near.doc_id, near.toxic) for near in row.evidence] == [(id_, labels[id_]) for id_, _ in expected]
         assert [near.similarity for near in row.evidence] == pytest.approx([value for _, value in expected], abs=1e-6)
+    quick = sorted(score_toxicity(frame(list(enumerate(asked))), model, all_evidence=False).collect())
+    assert [row.score for row in quick] == [row.score for row in rows] and None in (row.evidence for row in quick)
+    assert all(row.evidence in (None, full.evidence) for row, full in zip(quick, rows))
 
 
 def test_weaker_insults_beside_twelve_strong_ones_count_and_held_out_labels_do_not(spark, frame, pick, tmp_path):
