@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mudcast.defaults import FEATURES
-from mudcast.models.boosting import Cuts, Setting, SortedRows, fit_nodes
+from mudcast.models.boosting import DECIMALS, Cuts, Setting, SortedRows, fit_nodes
 from mudcast.models.ensemble import feature_matrix
 from mudcast.operators.sampling import FOLDS, balancing_weight, class_counts, with_folds
 from mudcast.runtime import materialise, spread
@@ -67,8 +67,10 @@ class TrainingSet(NamedTuple):
         return self.trainable.select("trail", (F.col("positives") + F.col("negatives")).alias("train_rows"))
 
     def fingerprint(self) -> tuple:
-        """A few numbers that change with any train row, but not with their order."""
-        digest = F.bit_xor(F.xxhash64("trail", F.sort_array("days")))
+        """A few numbers that change with any train row, but not with their order or with digits that no tree sees."""
+        names = self.trails.schema["days"].dataType.elementType.names
+        days = F.transform("days", lambda day: F.xxhash64(*(F.rint(day[name] * 10**DECIMALS) for name in names)))
+        digest = F.bit_xor(F.xxhash64("trail", F.sort_array(days)))
         return self.weight, *self.trainable.agg(F.count("*"), digest).first()
 
     def only(self, trails: DataFrame) -> "TrainingSet":

@@ -1,7 +1,7 @@
 """The results of the daily stages in DuckDB SQL, against which the tests compare them."""
 
-from mudcast.plans.datasets_sql import COMPONENT_COLUMNS
-from mudcast.plans.features_sql import COMING_DAYS, FETCHED_SCORING_TABLE, SCORING_TABLE, TRAINING_TABLE
+from mudcast.plans.datasets_sql import COMING_DAYS_WITH_COMPONENTS
+from mudcast.plans.features_sql import FETCHED_SCORING_TABLE, SCORING_TABLE, TRAINING_TABLE
 from mudcast.plans.predictions_sql import BAND, COMING_PREDICTIONS, KEEP_NEWEST, READABLE_ENTRIES
 from mudcast.plans.stored_models_sql import SCORE_FORECASTS
 
@@ -58,7 +58,7 @@ _OBTAINABLE = "awnd prcp tmax pc1_1d pc1_5d prcp_2d prcp_3d prcp_5d tmax_2d tmax
 MODEL_DRIVEN_RUN = f"""
 WITH RECURSIVE models AS MATERIALIZED (FROM trail_models WHERE list_has_all({_OBTAINABLE}, features)),
 splits AS MATERIALIZED (SELECT trail, features, unnest(nodes, recursive := true) FROM models),
-days AS MATERIALIZED (SELECT *, {COMPONENT_COLUMNS} FROM ({COMING_DAYS}) WHERE run_date = DATE '2023-04-30'),
+days AS MATERIALIZED (FROM ({COMING_DAYS_WITH_COMPONENTS}) WHERE run_date = DATE '2023-04-30'),
 walk AS (
     SELECT trail, day, [{", ".join(_OBTAINABLE)}] AS inputs, tree, node FROM days JOIN splits USING (trail)
     WHERE node = 0

@@ -1,6 +1,6 @@
 """The results of the dataset jobs in DuckDB SQL, against which the tests compare them."""
 
-from mudcast.plans.features_sql import LABELLED_DAYS, SCORING_BACKFILL, TRAINING_TABLE
+from mudcast.plans.features_sql import COMING_DAYS, LABELLED_DAYS, SCORING_BACKFILL, TRAINING_TABLE
 
 SPLIT_DAYS = f"""
 SELECT * EXCLUDE (digit),
@@ -50,14 +50,15 @@ def _component(x: str, y: str, z: str) -> str:
         FROM powers WHERE step = 20)"""
 
 
-def _projection(*columns: str) -> str:
-    terms = (f"({column} - means[{number}]) * factors[{number}]" for number, column in enumerate(columns, 1))
-    return f"(SELECT {' + '.join(terms)} FROM ({_component(*columns)}))"
+def _projection(fitted: str, *columns: str) -> str:
+    return " + ".join(f"({name} - {fitted}.means[{n}]) * {fitted}.factors[{n}]" for n, name in enumerate(columns, 1))
 
 
-# The components of a row that has the weather columns.
-COMPONENT_COLUMNS = f"""
-{_projection("awnd", "tmax", "prcp")} AS pc1_1d, {_projection("tmax_5d", "prcp_5d", "0")} AS pc1_5d
+COMING_DAYS_WITH_COMPONENTS = f"""
+SELECT days.*, {_projection("daily", "awnd", "tmax", "prcp")} AS pc1_1d,
+       {_projection("lasting", "tmax_5d", "prcp_5d")} AS pc1_5d
+FROM ({COMING_DAYS}) days, ({_component("awnd", "tmax", "prcp")}) daily,
+     ({_component("tmax_5d", "prcp_5d", "0")}) lasting
 """
 
 _AS_VALUES = "UNPIVOT (exact FOR feature IN (prcp, prcp_3d, prcp_5d, tmax_5d))"

@@ -170,8 +170,8 @@ def test_the_command_line_takes_features_a_station_name_and_boards_to_export(spa
     board = store.board.read().select("day", "trail", "percent").dropna()
     assert bag(BoardExport(spark, store.path("published/board")).read()) == bag(board.where(board.trail.isin(exported)))
     assert bag(store.regional_boards.read().select(board.columns).dropna()) == bag(board)
-    history = store.prediction_history.read()
-    assert bag(history) == bag(store.prediction_log.read().select(history.columns))
+    as_text = "nullif(forecast_date, '')", "trail", "nanvl(chance, NULL)", "band", "run_ts", "run_date"
+    assert bag(store.prediction_history.read()) == bag(store.prediction_log.read().selectExpr(*as_text))
     sheet = store.csv("published/attributions").read()
     assert sheet.columns == ["trail", "day", "base", *lists[0], *lists[1]]
     cells = sheet.unpivot(sheet.columns[:3], None, "feature", "attribution").dropna(subset="attribution")

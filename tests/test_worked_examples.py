@@ -7,7 +7,7 @@ import pytest
 
 from mudcast.plans import datasets, labels, predictions, stations, status, stored_models
 from mudcast.sources.store import Store
-from tests.helpers import day, deliver, leaf_node
+from tests.helpers import day, deliver, leaf_node, split_node
 
 
 def rows_of(result, *order):
@@ -31,6 +31,34 @@ def test_closure_spells(spark, tmp_path):
     ]
 
 
+def test_lookback_screening(spark, tmp_path):
+    # Days 1, 4 and 8 are the train rows. Day 4 is closed: dry itself, but the wettest over two days and over three.
+    updates = posts((1, "open"), (4, "closed"), (5, "open"), (8, "open"))
+    data_dir = deliver(tmp_path, status_updates=updates, station_days=main_station(0.1, 0, 0.3, 0, 0.4, 0, 0.2, 0))
+    found = rows_of(labels.lookback_screening(spark, data_dir, longest=4), "measure", "days")
+    assert found[:4] == [("A", "prcp", n, 2, 1, auc, n == 2) for n, auc in enumerate([0.25, 1.0, 1.0, 0.5], 1)]
+    assert found[4:] == [("A", "tmax", n, 2, 1, 0.5, n == 1) for n in range(1, 5)]
+
+
+def test_rain_weighting_replay(spark, tmp_path):
+    # An inch at one chance in two counts as 1, 0.5 or 0.25. The model closes from 0.4 on, and the trail stayed open.
+    forecast = '{"daily": [{"dt": 1672678800, "temp": {"max": 60}, "wind_speed": 1, "pop": 0.5, "rain": 25.4}]}'
+    nodes = [split_node(0, 0, 0, 0.4, 1, 2, 1.0, 2.0), leaf_node(0, 1, 1.0, 1.0), leaf_node(0, 2, -1.0, 1.0)]
+    data_dir = deliver(
+        tmp_path,
+        forecast_replies=[(1, "A", 0.0, 0.0, day(1), datetime(2023, 1, 1), forecast)],
+        summary_replies=[],
+        trail_models=[("A", ["prcp"], 0.0, nodes)],
+        status_updates=posts((1, "closed"), (2, "open")),
+    )
+    wrong, right = (pytest.approx(math.log(1 + math.exp(margin))) for margin in (1, -1))
+    assert rows_of(predictions.rain_weighting_replay(spark, data_dir), "weighting") == [
+        ("linear", 1, 1, wrong, 0.0, False),
+        ("raw", 1, 1, wrong, 0.0, False),
+        ("squared", 1, 1, right, 1.0, True),
+    ]
+
+
 def test_closing_delay(spark, tmp_path):
     updates = posts((1, "open"), (4, "closed"), (4, "caution"), (6, "open"))
     data_dir = deliver(tmp_path, status_updates=updates, station_days=main_station(0.0, 0.5, 0.0, 0.0, 0.49, 0.6))
