@@ -116,6 +116,27 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, fram
     assert pieces.keys() == rows.keys() and pieces[205].ids_crc32 == zlib.crc32(b"\1\0\0\0")
 
 
+def test_the_stages_read_long_texts_to_their_ends_break_ties_by_id_and_keep_clashing_columns(
+    spark, frame, pick, tmp_path, tokenizer_dir
+):
+    # The insult is made up for the test.
+    texts = {number: prose(pick, 50, 300) + 3 * " grumblewort" * (number < 30) for number in range(90)}
+    item, long = prose(pick, 30), [prose(pick, 60_000, 300) for _ in range(4)]
+    texts |= {100: long[0] + 50 * " grumblewort", 103: long[1], 101: long[1], 102: long[1]}
+    texts |= {104: f"{long[2]} end {long[1][-400:].partition(' ')[2]}", 105: f"{long[3]} {item}"}
+    frame([(n, int(n < 30)) for n in range(90)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    frame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    clashing = "doc version row floor evidence count first kept has_text n_removed spans contaminated length ids offset"
+    docs = frame(list(texts.items())).withColumns(dict.fromkeys(clashing.split(), F.lit("mine")))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stored(stage(spark, docs, str(tmp_path)))
+    kept = {number: texts[number] for number in (*range(30, 90), 101)} | {104: f"{long[2]} end "}
+    assert sorted(map(tuple, docs.collect())) == [(*row, *15 * ["mine"]) for row in kept.items()]
+    pieces = corpus_pipeline.pack_sequences(spark, docs, str(tmp_path)).where("doc_id = 101").collect()
+    tokens = Tokenizer.from_file(f"{tokenizer_dir}/{queries.TOKENIZER_FILE}").encode(long[1], add_special_tokens=False)
+    assert sum(piece.length for piece in pieces) == len(tokens) + 1
+
+
 def test_the_training_sequences_can_be_built_from_the_last_stage_alone(spark, frame, pick, tokenizer_dir):
     texts = [prose(pick, count) for count in (0, 5, 300, 700, 4000)]
     pieces, sequences = corpus_pipeline.pack_sequences(spark, frame(list(enumerate(texts))), "").collect(), {}
