@@ -238,12 +238,12 @@ def _memberships(rows: DataFrame, width: int, similarity: float, miss_rate: floa
         with scratch(_full_sets(rows, nodes.join(paired, "node"), width)) as sets:
             labels = connected_components(_confirmed(pairs, sets, threshold))
             own_groups = nodes.select(*KEY, *DIGEST, "node", F.col("node").alias("group"))
-            grouped = stored(_labelled(own_groups, labels, "group"))
-            crowd = stored(grouped.join(crowded.select("node").distinct(), "node").select("node", "group"))
-            doubtful = crowded.join(stored(_suspects(crowd, sets, threshold)), "node")
-            missed = stored(_confirmed(_crowd_candidates(doubtful, threshold), sets, threshold))
-    merges = connected_components(_labelled(_labelled(missed, labels, "a"), labels, "b"))
-    groups = stored(_labelled(grouped.select(*KEY, *DIGEST, "group"), merges, "group"))
+            groups = stored(_labelled(own_groups, labels, "group"))
+            crowd = stored(groups.join(crowded.select("node").distinct(), "node").select("node", "group"))
+            if not crowd.isEmpty() and not (suspects := stored(_suspects(crowd, sets, threshold))).isEmpty():
+                missed = _confirmed(_crowd_candidates(crowded.join(suspects, "node"), threshold), sets, threshold)
+                merges = connected_components(_labelled(_labelled(missed, labels, "a"), labels, "b"))
+                groups = stored(_labelled(groups, merges, "group"))
     firsts = groups.join(groups.groupBy("group").agg(first), "group").select(*DIGEST, "first")
     documents = sketches.groupBy(*KEY, *DIGEST, "size").count().join(firsts, DIGEST, "left")
     return stored(documents.select(*KEY, "size", "count", F.coalesce("first", F.struct(*KEY)).alias("first")))
