@@ -65,6 +65,9 @@ class CompactableTable(Table):
     def read_after(self, folder: str) -> DataFrame:
         return self._read([f"{self.path}/{load.folder}" for load in self.loads() if load.folder > folder]).drop("load")
 
+    def replace(self, rows: DataFrame, label: str | None = None) -> Table:
+        raise TypeError(f"The table at {self.path} can only be appended to.")
+
     def compactions(self) -> list[Compaction]:
         """The record of all finished compactions, oldest first."""
         return [Compaction(**self._archive._note_of(load)["counts"]) for load in self._archive.loads()]

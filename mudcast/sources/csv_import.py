@@ -12,10 +12,15 @@ from mudcast.functions.text import csv_field
 from mudcast.operators.columns import union_all
 from mudcast.operators.station_csv import HEADERS
 from mudcast.runtime import materialise, run_together
-from mudcast.schemas import FILLED, SCHEMAS
+from mudcast.schemas import FILLED, MEASURES, SCHEMAS
 from mudcast.sources.csv_files import READ_OPTIONS, read_header
 from mudcast.sources.tables import Table
 
+# The columns that a file may lack.
+OPTIONAL = {"status_updates": ("update_id", "note"), "station_days": MEASURES, "trail_locations": ("station",)}
+
+# How a number or a date may be written as missing.
+_MISSING = ("", "NaN")
 _DAMAGED = "_damaged record"
 
 
@@ -35,21 +40,21 @@ def _typed(text: Column, field: StructField) -> Column:
     if field.dataType == StringType():
         return text
     value = parse_date(text) if field.dataType == DateType() else text.try_cast(field.dataType)
-    return F.when(F.abs(value) != float("inf"), value) if field.dataType == DoubleType() else value
+    return F.when(F.abs(value) < float("inf"), value) if field.dataType == DoubleType() else value
 
 
 def import_csv(spark: SparkSession, path: str, data_dir: str, table: str, **headers: str) -> DataFrame:
     """Create an input table from headed CSV files of one layout, and return the records that could not be read.
 
     A column comes from the header given for it, or else from the one of its own name in any case. An ``update_id``
-    that the files lack follows the order of their lines, and other absent columns are null unless they must be
-    filled. Text is kept as it is. A record is unreadable if it has too few or too many fields, a value that is not of
-    its column's type, or none where one is needed. Fails if the table exists.
+    that the files lack follows the order of their lines, and the other ``OPTIONAL`` columns are then null. Text is
+    kept as it is. A record is unreadable if it has too few or too many fields, a value that is not of its column's
+    type, or none where one is needed. Fails if the table exists.
     """
     fields, present = StructType.fromDDL(SCHEMAS[table]), read_header(spark, path)
     places = {header.lower(): place for place, header in enumerate(present)}
     places |= {name: present.index(header) for name, header in headers.items() if header in present}
-    if absent := [name for name in FILLED[table] if name not in places and name != "update_id"]:
+    if absent := [name for name in fields.names if name not in places and name not in OPTIONAL.get(table, ())]:
         raise ValueError(f"The CSV files at {path} have no header for {absent}.")
     layout = StructType([StructField(header, StringType()) for header in (*present, _DAMAGED)])
     # Spark refuses a file with other headers than the first, but can compare only those that have names.
@@ -63,7 +68,8 @@ def import_csv(spark: SparkSession, path: str, data_dir: str, table: str, **head
         if field.name in places:
             text = F.col(texts[places[field.name]])
             value = _typed(text, field)
-            reason = reason.when(value.isNull() & ((text != "") | (field.name in FILLED[table])), f"bad_{field.name}")
+            is_wanted = ~text.isin(*_MISSING) | (field.name in FILLED[table])
+            reason = reason.when(value.isNull() & is_wanted, f"bad_{field.name}")
         else:
             value = F.monotonically_increasing_id() if field.name == "update_id" else F.lit(None).cast(field.dataType)
         values.append(value.alias(field.name))

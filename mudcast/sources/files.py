@@ -3,6 +3,7 @@
 import re
 import uuid
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -28,6 +29,11 @@ def as_uri(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toASCIIString()
 
 
+def in_arrow(uri: str) -> tuple[FileSystem, str]:
+    """The file system and the path by which Python reaches a URI without the JVM. Only one scheme differs."""
+    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+
+
 def _matches(spark: SparkSession, folder: str, pattern: str) -> dict:
     system, location = _locate(spark, f"{literal(folder)}/{pattern}")
     depth, statuses = pattern.count("/") + 1, system.globStatus(location) or ()

@@ -1,14 +1,13 @@
 """Files whose names and exact bytes matter, which Spark's own writers would number and cut into lines."""
 
-import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mudcast.runtime import spread
@@ -17,18 +16,25 @@ from mudcast.sources import files
 BUFFER_BYTES = 1 << 16
 
 
+def _in_tasks(rows: DataFrame, folder: str, action: Callable[[FileSystem, str, Iterator[tuple]], None]) -> None:
+    """Hand the rows of each partition to ``action``, with the file system of ``folder`` and its path there."""
+    location = files.as_uri(rows.sparkSession, folder)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        action(*files.in_arrow(location), (row for batch in batches for row in zip(*batch.to_pydict().values())))
+        return iter(())
+
+    rows.mapInArrow(run, "name string").write.format("noop").mode("append").save()
+
+
 def write_named_files(pieces: DataFrame, folder: str, order: Sequence[str] = ()) -> None:
     """Write one file per ``name`` into a new ``folder``, holding the ``text`` of its pieces in the given order.
 
     The shuffle sorts the pieces and may spill them, and tasks stream them to the files, so a file need not fit in
     memory. A task gives a file its name only when it is whole; until then it is hidden from readers.
     """
-    # Arrow knows Hadoop's file systems by the same schemes, but for this one.
-    location = re.sub(r"^s3[an]:", "s3:", files.as_uri(pieces.sparkSession, folder))
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = FileSystem.from_uri(location)
-        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+    def write(system: FileSystem, root: str, rows: Iterator[tuple]) -> None:
         for name, own in groupby(rows, itemgetter(0)):
             parent = f"{root}/{name}".rpartition("/")[0]
             system.create_dir(parent)
@@ -36,7 +42,19 @@ def write_named_files(pieces: DataFrame, folder: str, order: Sequence[str] = ())
                 for _, text in own:
                     stream.write(text)
             system.move(draft, f"{root}/{name}")
-        return iter(())
 
-    in_order = spread(pieces, "name").sortWithinPartitions("name", *order).select("name", F.col("text").cast("binary"))
-    in_order.mapInArrow(write, "name string").write.format("noop").mode("append").save()
+    in_order = spread(pieces, "name").sortWithinPartitions("name", *order)
+    _in_tasks(in_order.select("name", F.col("text").cast("binary")), folder, write)
+
+
+def rename_files(spark: SparkSession, folder: str, new_names: Mapping[str, str]) -> None:
+    """Give files that this run wrote their final names. Tasks do it, since on an object store each is a copy."""
+
+    def rename(system: FileSystem, root: str, pairs: Iterator[tuple]) -> None:
+        for old, new in pairs:
+            if system.get_file_info(f"{root}/{old}").is_file:
+                system.move(f"{root}/{old}", f"{root}/{new}")
+
+    if new_names:
+        pairs = pa.table({"old": list(new_names), "new": list(new_names.values())})
+        _in_tasks(spark.createDataFrame(pairs), folder, rename)
