@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from mudcast.llm.frames import BATCH_BYTES, Columns, arrow_schema, map_tasks, quoted, small_batches, stored
 from mudcast.llm.warc_format import RECORD, digest, gzip_member, gzip_record, parse_records, safe_uri
 from mudcast.sources import files
+from mudcast.sources.named_files import rename_files
 
 # The profile by which the standard marks a revisit with an identical payload.
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -97,8 +98,8 @@ def write_pages(pages: DataFrame, folder: str, captured_at: datetime | None = No
     pages_per_file = math.ceil(file_bytes / (HEADER_BYTES + (rows.agg(F.avg("bytes")).first()[0] or 0)))
     writer = lines.select(F.col("value").cast("string")).write.option("maxRecordsPerFile", pages_per_file)
     writer.text(folder, compression="none", lineSep="\0")
-    for name in files.find(spark, folder, "part-*.txt"):
-        files.rename(spark, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.warc.gz")
+    written = files.find(spark, folder, "part-*.txt")
+    rename_files(spark, folder, {name: f"{name.removesuffix('.txt')}.warc.gz" for name in written})
 
 
 def read_records(spark: SparkSession, path: str, payloads_of: Collection[str] | None = None) -> DataFrame:
