@@ -161,20 +161,23 @@ def _with_ancestors(elements: Iterable[Element]) -> set[Element]:
 
 
 class Page:
-    """The block ``elements`` of a page, the root first, and its ``blocks`` of text, both in page order."""
+    """The block ``elements`` of a page, the root first, and its ``blocks`` of text, both in page order.
+
+    ``controlled`` are the elements that directly hold a control or a frame.
+    """
 
     def __init__(self, html: str):
         self.elements, self.blocks = [Element("", None, 0, 0)], []
         # The open block elements; and of all open elements, the tag, whether text there is linked, and its sign.
         self._open, self._nesting, self._open_tags = [self.elements[0]], [("", False, Sign.NONE)], Counter()
-        self._pieces, self._linked, self._siblings, self._controlled = [], 0, Counter(), set()
+        self._pieces, self._linked, self._siblings, self.controlled = [], 0, Counter(), set()
         position = 0
         while found := MARKUP.search(html, position):
             self._text(html[position : found.start()])
             (closing, tag, attributes), position = found.groups(""), found.end()
             tag = tag.lower()
             if tag in CONTROLS:
-                self._controlled.add(self._open[-1])
+                self.controlled.add(self._open[-1])
             if tag in BREAKS:
                 self._end_block()
             elif closing:
@@ -222,10 +225,10 @@ class Page:
             self._siblings[parent, role] += 1
             role = token_of(role, str(self._siblings[parent, role]))
         _, linked, outer = self._nesting[-1]
+        # The name of an inline element passes to the blocks in it, where it is weighed like their own.
+        sign = max(sign, outer)
         self.elements.append(Element(tag, parent, role, len(self.elements) + len(self.blocks), bool(label), sign))
         self._open.append(self.elements[-1])
-        # The name of an inline element passes to the blocks in it, where it is weighed like their own.
-        self.elements[-1].sign = max(sign, outer)
         self._nesting.append((tag, linked, outer if outer == Sign.DECLARED else Sign.NONE))
         self._open_tags[tag] += 1
 
@@ -252,48 +255,16 @@ class Page:
             element.furniture = (element.sign == Sign.DECLARED or element.parent.furniture) and not spared
 
     def weigh_names(self, slots: Set[Element] = frozenset()) -> None:
-        """Decide which elements are ``doubtful``. No name casts doubt on one of the ``slots`` or on what holds them.
-
-        A whole name does, unless its element opens the text and holds most of it. A hint needs a second reason: the
-        element consists of links, has controls, repeats with boxes of its own, or lies outside the main text.
-        """
+        """Decide which elements are ``doubtful``: never one of the ``slots``, what holds them, or their title."""
         if not any(element.sign in WEIGHED and not element.furniture for element in self.elements):
             return
-        plain, linked, roles = Counter(), Counter(), Counter(element.role for element in self.elements)
-        blocks = [block for block in self.blocks if not block.element.furniture]
-        for block in blocks:
-            plain[block.element] += block.plain
-            linked[block.element] += block.linked
-        for element in reversed(self.elements[1:]):
-            plain[element.parent] += plain[element]
-            linked[element.parent] += linked[element]
-        headings = sorted((block.element for block in blocks if block.element.tag in HEADINGS), key=attrgetter("tag"))
-        titled, controlled = _with_ancestors(headings[:1]), _with_ancestors(self._controlled)
-        major = {element for element in self.elements if 2 * plain[element] > plain[self.elements[0]]}
-        holders = {box for box in major if box.tag != "p" and (box in titled or not headings)}
-        # The main text is that of the slots, or of the innermost box with the title and most of the text.
-        frames = slots or set(sorted(holders, key=attrgetter("position"))[-1:])
-        main = self.within(lambda element: element in frames or element.tag == "article")
-        named = self.within(lambda element: element.sign == Sign.NAMED)
-        composite = {element.parent for element in self.elements if element.labelled}
-
-        def is_given_away(element: Element) -> bool:
-            if element.sign == Sign.HINTED:
-                repeats = element in composite and roles[element.role] > roles[element.parent.role]
-                apart = element not in main or any(element.position < title.position for title in headings[:1])
-                odd = linked[element] >= plain[element] or element in controlled or repeats or apart
-                return odd and element not in titled and element not in major
-            if element not in holders or not headings and element.tag != "form":
-                return True
-            earlier = (block for block in blocks if block.position < element.position and block.element not in named)
-            return 2 * sum(block.plain for block in earlier) > plain[element]
-
-        spared = self._wrappers | _with_ancestors(slots)
+        judge, spared = _NameJudge(self, slots), self._wrappers | _with_ancestors(slots)
         for element in self.elements[1:]:
-            doubted = element.parent.doubtful or element.sign in WEIGHED and is_given_away(element)
+            doubted = element.parent.doubtful or element.sign in WEIGHED and judge.gives_away(element)
             element.doubtful = doubted and element not in spared
-        for title in headings[:1]:
-            title.doubtful &= title.tag != "h1" or not any(box.tag == "article" or box in slots for box in titled)
+        for heading in judge.headings[:1]:
+            in_article = any(box.tag == "article" or box in slots for box in _with_ancestors([heading]))
+            heading.doubtful &= not (heading.tag == "h1" and in_article)
 
     def within(self, chosen: Callable[[Element], bool]) -> set[Element]:
         """The chosen elements and all inside them."""
@@ -302,3 +273,46 @@ class Page:
             if element.parent in found or chosen(element):
                 found.add(element)
         return found
+
+
+class _NameJudge:
+    """Where a page's text lies, against which the names of its elements are weighed."""
+
+    def __init__(self, page: Page, slots: Set[Element]):
+        self.blocks = [block for block in page.blocks if not block.element.furniture]
+        self.plain, self.linked, roles = Counter(), Counter(), Counter(element.role for element in page.elements)
+        for block in self.blocks:
+            self.plain[block.element] += block.plain
+            self.linked[block.element] += block.linked
+        for element in reversed(page.elements[1:]):
+            self.plain[element.parent] += self.plain[element]
+            self.linked[element.parent] += self.linked[element]
+        self.major = {element for element in page.elements if 2 * self.plain[element] > self.plain[page.elements[0]]}
+        self.aside = page.within(lambda element: element.sign == Sign.NAMED and element not in self.major)
+        headings = (block.element for block in self.blocks if block.element.tag in HEADINGS)
+        self.headings = sorted(headings, key=attrgetter("tag"))
+        self.title = next((heading for heading in self.headings if heading not in self.aside), None)
+        self.titled, self.controlled = _with_ancestors([self.title]), _with_ancestors(page.controlled)
+        repeated = {box for box in page.elements[1:] if roles[box.role] > roles[box.parent.role]}
+        self.listed = repeated & {element.parent for element in page.elements if element.labelled}
+        articles = {element for element in page.elements if element.tag == "article"} - repeated - self.aside
+        self.essential = self.titled | self.major | _with_ancestors(articles)
+        # The main text is that of the articles and slots, or of the innermost box with the title and most of the text.
+        holders = [box for box in self.major if box.tag != "p" and (box in self.titled or not self.title)]
+        frames = articles | (slots or set(sorted(holders, key=attrgetter("position"))[-1:]))
+        self.main = page.within(frames.__contains__)
+
+    def gives_away(self, element: Element) -> bool:
+        """Whether an element's name shows that it is not the article.
+
+        A whole name does, unless the element opens the text and holds most of it. A hint needs a second reason: the
+        element consists of links, has controls, repeats with boxes of its own, or lies outside the main text.
+        """
+        if element.sign == Sign.HINTED:
+            apart = element not in self.main or bool(self.title) and element.position < self.title.position
+            odd = self.linked[element] >= self.plain[element] or element in self.controlled or element in self.listed
+            return (odd or apart) and element not in self.essential
+        if element not in self.major or element not in self.titled and element.tag != "form":
+            return True
+        earlier = (block for block in self.blocks if block.position < element.position)
+        return 2 * sum(block.plain for block in earlier if block.element not in self.aside) > self.plain[element]

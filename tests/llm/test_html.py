@@ -98,6 +98,10 @@ def test_a_misleading_name_removes_no_part_of_an_article_with_or_without_a_templ
         ("<div>teaser</div><article><header><h1>Title</h1>by X</header><p>Body<aside>no</aside>", "Title\nBody"),
         ("<form><div class='sidebar-layout'><main><p>Body</p></main></div></form>", "Body"),
         ("<div><a href=/>Home</a> | <a href=/>About</a></div><p>Some <a href=/>linked</a> prose", "Some linked prose"),
+        ("<div id=header><h1>Site</h1></div><div class=widget><h2>Title</h2>The body</div>", "Title\nThe body"),
+        ("<article class=comments-open>Body<form><input></form></article><p class=comment>A longer comment", "Body"),
+        ("<h1>Title</h1>Body<div id=comments><h3>Comments</h3>Far longer than the article</div>", "Title\nBody"),
+        ("<nav>Home</nav><div class=cookie-banner>Nothing but a notice</div>", ""),
         (20_000 * "<div><b>" + "deep" + 20_000 * "</i>", "deep"),
     ],
     ids=lambda value: value[:20],
