@@ -91,7 +91,7 @@ def _scan(rows: DataFrame, benchmark: DataFrame, window: int, gram: int) -> tupl
         raise ValueError("window and gram must be positive")
     tests = stored(_item_fingerprints(benchmark, window, gram))
     windows = sorted({window, *tests.agg(F.collect_set("test.window")).first()[0]})
-    sieve = docs.sparkSession.sparkContext.broadcast(_sieve(tests))
+    sieve = rows.sparkSession.sparkContext.broadcast(_sieve(tests))
 
     def scan(batch: pa.RecordBatch) -> Columns:
         words = Words(batch["text"], ALPHANUMERIC)
