@@ -5,10 +5,12 @@ size depends on the capacity and not on the corpus. Spark then numbers the piece
 piece looks up its place.
 
 An exact fill can use up short pieces that later sequences need. So the fills are tried with complements of up to one,
-two and three pieces, the later ones are undone again in steps, and the plan with the fewest sequences is kept.
+two and three pieces, with the later ones undone and with the longest pieces left out, and the plan with the fewest
+sequences is kept.
 """
 
 import math
+import re
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator, Sequence
@@ -27,6 +29,8 @@ LEAST_SALTS = 64
 PIECES_PER_SORT = 1 << 20
 # Exact fills are undone in so many steps.
 UNDO_STEPS = 4
+# The shares of the pieces, from the longest on, that are also tried without exact fills.
+WITHHELD_SHARES = (0.1, 0.2, 0.3, 0.4, 0.5)
 
 
 class Pattern(NamedTuple):
@@ -35,10 +39,6 @@ class Pattern(NamedTuple):
     pieces: Counter
     sequences: int
 
-    @property
-    def used(self) -> int:
-        return sum(length * count for length, count in self.pieces.items())
-
 
 class Stock:
     """The pieces still to be placed, indexed by their lengths and by the sums of two lengths."""
@@ -129,7 +129,7 @@ def _exact_fills(counts: np.ndarray, most: int) -> list[Pattern]:
 
 
 def _plans(counts: np.ndarray) -> Iterator[list[Pattern]]:
-    """Exact fills, with ever more of them undone, and best fit for the rest; at last, best fit alone."""
+    """Exact fills without their last or without the longest pieces, and best fit for the rest; best fit alone."""
 
     def completed(full: list[Pattern]) -> list[Pattern]:
         rest = Counter(dict(enumerate(counts.tolist()[1:], 1)))
@@ -141,6 +141,9 @@ def _plans(counts: np.ndarray) -> Iterator[list[Pattern]]:
         full = _exact_fills(counts, most)
         for kept in range(len(full), 0, -math.ceil(len(full) / UNDO_STEPS) or -1):
             yield completed(full[:kept])
+    longer = np.cumsum(counts[::-1])[::-1] / max(counts.sum(), 1)
+    for share in WITHHELD_SHARES:
+        yield completed(_exact_fills(counts * (longer > share), 2))
     yield completed([])
 
 
@@ -197,15 +200,16 @@ def _numbered_by_length(pieces: DataFrame, commonest: int) -> DataFrame:
 def pack(pieces: DataFrame, capacity: int, length_col: str = "length", ties: Sequence[str] | None = None) -> DataFrame:
     """Give every row a ``sequence_id`` and an ``offset``, so that each sequence is filled gaplessly from zero.
 
-    Rows of equal length take their places by the columns ``ties``, by default by all, so the partitioning of the
-    input changes nothing. The two results replace any columns of their names, and all others are carried along.
+    Rows of equal length take their places by the columns ``ties``, by default by all that can be sorted, so the
+    partitioning changes nothing. The two results replace any columns of their names, and all others are carried along.
     Repeated rows get places of their own. A row whose length is null or not from 1 to ``capacity`` fits nowhere and
     gets nulls, and an empty table gives an empty one.
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
     length = F.col(quoted(length_col)).cast("long").alias("length")
-    identity = F.struct(*(F.col("row")[name] for name in ties or pieces.columns))
+    sortable = [name for name, kind in pieces.dtypes if not re.search(r"\b(map<|variant\b)", kind)]
+    identity = F.struct(*(F.col("row")[name] for name in ties or sortable))
     rows = stored(pieces.select(F.struct("*").alias("row"), length)).withColumn("identity", identity)
     fits = F.coalesce(F.col("length").between(1, capacity), F.lit(False))
     histogram = rows.where(fits).groupBy("length").count().toArrow()

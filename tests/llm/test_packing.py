@@ -56,6 +56,11 @@ def test_a_plan_is_never_worse_than_best_fit(shape, sizes):
     assert len(plan_for(lengths, 4096)) <= best_fit_decreasing(lengths, 4096)
 
 
+def test_exact_fills_of_the_shorter_pieces_beat_best_fit_where_three_pieces_barely_fit():
+    lengths = np.random.default_rng(4).integers(1000, 2100, 20_000).tolist()
+    assert len(plan_for(lengths, 4096)) < 0.97 * best_fit_decreasing(lengths, 4096)
+
+
 def test_small_cases_nearly_always_reach_the_optimum(pick):
     cases = [tuple(sorted(pick.choices(range(3, 16), k=9))) for _ in range(150)]
     excess = Counter(len(plan_for(lengths, 24)) - fewest(lengths, 24) for lengths in cases)
@@ -103,7 +108,7 @@ def test_documents_are_cut_and_packed_without_gaps(frame, odd_documents, tokeniz
 def test_lengths_that_fit_nowhere_get_no_place_and_other_columns_stay(frame):
     rows = frame([(None, 1, 1), (0, 2, 2), (9, 3, 3), (8, 4, 4)], "length int, salt int, offset int")
     expected = [(None, 1, None, None), (0, 2, None, None), (9, 3, None, None), (8, 4, 0, 0)]
-    assert in_any_order(pack(rows, 8)) == in_any_order(expected)
+    assert in_any_order(pack(rows.selectExpr("*", "map(1, 2) AS m"), 8).drop("m")) == in_any_order(expected)
 
 
 def test_pieces_keep_their_places_however_the_documents_are_partitioned(spark, frame, pick, tmp_path, tokenizer_dir):
