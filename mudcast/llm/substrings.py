@@ -13,7 +13,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,7 +36,7 @@ from mudcast.llm.frames import (
     with_results,
 )
 from mudcast.llm.repeats import flat_spans, look_up, with_repeated_anchors, without_bytes
-from mudcast.llm.waves import SHARD, broadcast_waves, packed_shard, unpacked
+from mudcast.llm.waves import SHARD, Wave, broadcast_waves, packed_shard
 from mudcast.llm.words import VERBATIM, Words
 from mudcast.operators.columns import union_all, with_costly_column
 
@@ -105,12 +104,12 @@ def _long_matches(automaton: SuffixAutomaton, passages: pa.RecordBatch, length:
     return {**{name: passages[name].take(row) for name in KEY}, "start": end - matched[last], "end": end}
 
 
-def _streamed(passages: DataFrame, automata: Broadcast, length: int) -> DataFrame:
+def _streamed(passages: DataFrame, automata: Wave, length: int) -> DataFrame:
     def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for shard, own in (part for batch in batches for part in _by_shard(batch)):
-            yield _long_matches(SuffixAutomaton(*unpacked(automata.value[shard])), own, length)
+            yield _long_matches(SuffixAutomaton(*automata.arrays(shard)), own, length)
 
-    return map_tasks(passages, stream, SPAN)
+    return map_tasks(passages.where(F.col("shard").between(automata.first, automata.last)), stream, SPAN)
 
 
 def _earlier_spans(rows: DataFrame, length: int, shard_words: int, wave_bytes: int) -> DataFrame:
@@ -138,10 +137,7 @@ def _earlier_spans(rows: DataFrame, length: int, shard_words: int, wave_bytes: i
         # In the order of their shards, so that a wave reads only its own files; a shard may fill many.
         waiting = passages.select(*KEY, "start", "passage", shard)
         waiting = stored(waiting.repartitionByRange(size(passages)[1], "shard", *KEY).sortWithinPartitions("shard"))
-    matches = [
-        stored(_streamed(waiting.where(F.col("shard").between(first, last)), wave, length))
-        for first, last, wave in broadcast_waves(automata, wave_bytes)
-    ]
+    matches = [stored(_streamed(waiting, wave, length)) for wave in broadcast_waves(automata, wave_bytes)]
     none = waiting.select(*KEY, "start", F.col("start").alias("end")).limit(0)
     return stored(merged_spans(union_all([none, *matches])))
 
@@ -163,7 +159,7 @@ def remove_earlier_passages(
     id_col: str = "doc_id",
     text_col: str = "text",
     shard_words: int = 100_000,
-    wave_bytes: int = 128 << 20,
+    wave_bytes: int = 64 << 20,
 ) -> DataFrame:
     """Cut out every word in a run of ``length`` words that also occurs in a document with a smaller id.
 

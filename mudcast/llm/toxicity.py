@@ -13,14 +13,12 @@ a few clean examples are all clean has no toxic vote, and the search can end the
 
 import math
 from collections.abc import Iterator
-from functools import cached_property
 from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,7 +40,7 @@ from mudcast.llm.frames import (
     with_results,
     without,
 )
-from mudcast.llm.waves import SHARD, broadcast_waves, packed_shard, unpacked
+from mudcast.llm.waves import SHARD, Wave, broadcast_waves, packed_shard
 from mudcast.llm.words import ALPHANUMERIC, Words
 from mudcast.operators.columns import union_all
 
@@ -82,32 +80,25 @@ class ToxicityModel(NamedTuple):
     line: tuple[float, float] = (-math.inf, 0.0)
 
 
-class _Wave:
-    """Some blocks of the index, which each worker unpacks once."""
+class _Index:
+    """Some blocks of examples, whose terms are places in their common vocabulary."""
 
-    def __init__(self, shards: dict[int, bytes]):
-        self.shards = shards
-
-    @cached_property
-    def index(self) -> tuple[list[Block], pd.Index, np.ndarray, np.ndarray]:
-        """The blocks, whose terms are now places in the common vocabulary; that, its weights, and the toxic ids."""
-        parts = ((Block(*block), weights, toxic) for *block, weights, toxic in map(unpacked, self.shards.values()))
-        blocks, weights, toxic = zip(*parts)
-        coded = pa.array(np.concatenate([block.terms for block in blocks])).dictionary_encode()
-        places, common = coded.indices.to_numpy(), np.zeros(len(coded.dictionary))
-        common[places] = np.concatenate(weights)
-        terms = np.split(places, np.cumsum([len(block.terms) for block in blocks]))
-        renumbered = [block._replace(terms=own) for block, own in zip(blocks, terms)]
-        return renumbered, pd.Index(coded.dictionary.to_numpy()), common, np.concatenate(toxic)
+    def __init__(self, shards: list[tuple]):
+        blocks, weights, toxic = zip(*((Block(*block), weights, toxic) for *block, weights, toxic in shards))
+        places, self.vocabulary = pd.Index(np.concatenate([block.terms for block in blocks])).factorize()
+        terms = np.split(places.astype(np.int32), np.cumsum([len(block.terms) for block in blocks]))
+        self.blocks = [block._replace(terms=own) for block, own in zip(blocks, terms)]
+        self.weights, self.toxic = np.zeros(len(self.vocabulary)), np.concatenate(toxic)
+        self.weights[places] = np.concatenate(weights)
 
     def search(self, batch: pa.RecordBatch, k: int) -> Columns:
         """Each text's greatest ``products`` with examples, the ``mass`` of its known terms, and the ``unknown``."""
-        (hashes, rows), (blocks, vocabulary, weights, toxic) = term_frequencies(batch["text"]), self.index
-        place = vocabulary.get_indexer(hashes)
+        hashes, rows = term_frequencies(batch["text"])
+        place = self.vocabulary.get_indexer(hashes)
         known, unknown = rows.where(is_known := place[rows.terms] >= 0), rows.where(~is_known)
-        vectors = SparseRows(known.sizes, place[known.terms], known.weights * weights[place[known.terms]])
-        row, ids, product = nearest(blocks, vectors, k, batch["floor"].to_numpy())
-        products = as_structs(product=product, doc_id=ids, toxic=np.isin(ids, toxic))
+        vectors = SparseRows(known.sizes, place[known.terms], known.weights * self.weights[place[known.terms]])
+        row, ids, product = nearest(self.blocks, vectors, k, batch["floor"].to_numpy())
+        products = as_structs(product=product, doc_id=ids, toxic=np.isin(ids, self.toxic))
         return {
             "products": as_lists(products, np.bincount(row, minlength=len(batch))),
             "mass": vectors.sums(vectors.weights**2),
@@ -115,18 +106,18 @@ class _Wave:
         }
 
 
-def _search_wave(rows: DataFrame, wave: Broadcast, k: int) -> DataFrame:
+def _search_wave(rows: DataFrame, wave: Wave, k: int) -> DataFrame:
     return map_texts(
         rows,
-        lambda batch: {**{name: batch[name] for name in KEY}, **wave.value.search(batch, k)},
+        lambda batch: {**{name: batch[name] for name in KEY}, **wave.assembled(_Index).search(batch, k)},
         "doc long, version long, products array<struct<product: double, doc_id: long, toxic: boolean>>,"
         " mass double, unknown array<struct<term: long, frequency: double>>",
     )
 
 
-def _screen_wave(rows: DataFrame, wave: Broadcast, k: int) -> DataFrame:
+def _screen_wave(rows: DataFrame, wave: Wave, k: int) -> DataFrame:
     def screen(batch: pa.RecordBatch) -> Columns:
-        products = wave.value.search(batch, k)["products"]
+        products = wave.assembled(_Index).search(batch, k)["products"]
         near, sizes = products.flatten(), list_sizes(products)
         suspects = np.unique(owners(sizes)[near.field("toxic").to_numpy(zero_copy_only=False)])
         last = near.field("product").to_numpy()[np.cumsum(sizes)[suspects] - 1]
@@ -137,14 +128,14 @@ def _screen_wave(rows: DataFrame, wave: Broadcast, k: int) -> DataFrame:
 
 def _suspects(rows: DataFrame, model: ToxicityModel) -> DataFrame:
     """The texts that may have a toxic neighbour, each with a ``floor`` that its k-th greatest product reaches."""
-    waves = broadcast_waves(model.blocks.where(F.col("shard") <= model.last_toxic_block), model.wave_bytes, _Wave)
-    return union_all([rows.limit(0), *(stored(_screen_wave(rows, wave, model.k)) for _, _, wave in waves)])
+    waves = broadcast_waves(model.blocks.where(F.col("shard") <= model.last_toxic_block), model.wave_bytes)
+    return union_all([rows.limit(0), *(stored(_screen_wave(rows, wave, model.k)) for wave in waves)])
 
 
 def _evidence(rows: DataFrame, model: ToxicityModel) -> DataFrame:
     """The k nearest examples of each distinct keyed text."""
     found = []
-    for _, _, wave in broadcast_waves(model.blocks, model.wave_bytes, _Wave):
+    for wave in broadcast_waves(model.blocks, model.wave_bytes):
         searched = _search_wave(rows, wave, model.k)
         found.append(stored(searched.drop("mass", "unknown") if found else searched))
     if not found:
@@ -153,9 +144,9 @@ def _evidence(rows: DataFrame, model: ToxicityModel) -> DataFrame:
     unknown = found[0].select(*KEY, F.inline("unknown")).join(model.terms, "term", "left")
     square = (F.col("frequency") * F.coalesce("weight", F.lit(model.unseen_weight))) ** 2
     # Decimals add up alike in any order, and the rows of a repeated document count once.
-    squares = unknown.select(*KEY, "term", square.cast("decimal(28, 9)").alias("rest")).repartition(*KEY).distinct()
+    squares = unknown.select(*KEY, "term", square.cast("decimal(28, 9)").alias("rest")).distinct()
     rests = squares.groupBy(KEY).agg(F.sum("rest").cast("double").alias("rest"))
-    merged = union_all([rests, *(part.drop("unknown") for part in found)]).repartition(*KEY).groupBy(KEY)
+    merged = union_all([rests, *(part.drop("unknown") for part in found)]).groupBy(KEY)
     totals = merged.agg(
         F.array_distinct(F.flatten(F.collect_set("products"))).alias("products"),
         F.sqrt(F.max("mass") + F.coalesce(F.max("rest"), F.lit(0.0))).alias("norm"),

@@ -2,15 +2,16 @@
 
 import pickle
 from collections.abc import Callable, Iterator
-from typing import Any
+from typing import Any, NamedTuple
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from mudcast.llm.arrays import slices
-from mudcast.llm.frames import Columns, share
+from mudcast.llm.frames import Columns
+from mudcast.sources import files
 
 SHARD = "shard long, bytes long, packed binary"
 
@@ -22,23 +23,43 @@ def packed_shard(number: int, arrays: tuple) -> Columns:
     return {"shard": [number], "bytes": [len(plain)], "packed": [packed]}
 
 
-def unpacked(packed: bytes) -> tuple:
-    """The arrays of a shard."""
-    return pickle.loads(pa.decompress(*pickle.loads(packed), "zstd"))
+class Wave(NamedTuple):
+    """A broadcast of the packed shards from ``first`` to ``last``, by their numbers."""
 
+    first: int
+    last: int
+    shards: Broadcast
 
-def broadcast_waves(
-    shards: DataFrame, wave_bytes: int, assemble: Callable[[dict[int, bytes]], Any] = dict
-) -> Iterator[tuple[int, int, Broadcast]]:
-    """The first and last shard of each wave of a stored table, and a broadcast of what ``assemble`` makes of them.
+    def arrays(self, shard: int) -> tuple:
+        """The arrays of one shard."""
+        return pickle.loads(pa.decompress(*pickle.loads(self.shards.value[shard]), "zstd"))
 
-    Unpacked, a wave has at most ``wave_bytes`` plus one shard. Its broadcast is destroyed when the next is asked for,
-    so store what was computed from it first.
+    def assembled(self, assemble: Callable[[list[tuple]], Any]) -> Any:
+        """What ``assemble`` makes of the arrays of all shards. A worker keeps that as long as the broadcast."""
+        if "assembled" not in (held := self.shards.value):
+            held["assembled"] = assemble(list(map(self.arrays, held)))
+        return held["assembled"]
+
+
+def _packed_in(uri: str) -> Iterator[tuple[int, bytes]]:
+    """The shards in a file. Collecting them would put several copies on the JVM's heap."""
+    system, path = files.in_arrow(uri)
+    with pq.ParquetFile(path, filesystem=system) as file:
+        for batch in file.iter_batches(1, use_threads=False):
+            yield batch["shard"][0].as_py(), batch["packed"][0].as_py()
+    pa.default_memory_pool().release_unused()
+
+
+def broadcast_waves(shards: DataFrame, wave_bytes: int) -> Iterator[Wave]:
+    """The shards of a stored table in waves, each of which has at most ``wave_bytes`` plus one shard when unpacked.
+
+    A wave is destroyed when the next is asked for, so store what was computed from it first.
     """
-    sizes = shards.select("shard", "bytes").toArrow().sort_by("shard")
-    for wave in slices(sizes["bytes"].to_numpy(), wave_bytes):
-        first, last = sizes["shard"].to_numpy()[wave][[0, -1]].tolist()
-        own = shards.where(F.col("shard").between(first, last)).select("shard", "packed")
-        shared = share(shards.sparkSession, assemble(dict(own.collect())))
-        yield first, last, shared
-        shared.destroy()
+    context = shards.sparkSession.sparkContext
+    listing = shards.select("shard", "bytes", "_metadata.file_path").toArrow().sort_by("shard")
+    for some in slices(listing["bytes"].to_numpy(), wave_bytes):
+        first, last = listing["shard"].to_numpy()[some][[0, -1]].tolist()
+        found = (pair for uri in listing["file_path"][some].unique().to_pylist() for pair in _packed_in(uri))
+        own = context.broadcast({shard: packed for shard, packed in found if first <= shard <= last})
+        yield Wave(first, last, own)
+        own.destroy()
