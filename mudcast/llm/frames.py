@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from mudcast.llm.arrays import byte_sizes, slices
+from mudcast.llm.sieve import Sieve
 from mudcast.runtime import new_folder, setting
 from mudcast.sources import files
 
@@ -64,12 +65,23 @@ def with_findings(docs: DataFrame, findings: DataFrame, id_col: str, text_col: s
     return joined.select(*findings.columns, as_text(row[text_col]).alias("text"), row.alias("row"))
 
 
-def without(docs: DataFrame, unwanted: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """The rows of ``docs`` whose keys are not ``unwanted``.
+def may_be_among(keys: DataFrame) -> Column:
+    """Whether a keyed row passes a sieve of some stored keys. Only those that do need be shuffled to meet them."""
+    sieve = share(keys.sparkSession, Sieve.of(keys.select("version")))
 
-    The keys are stored first. So Spark knows their size, and leaves the texts where they are if the keys are few.
-    """
-    return keyed(docs, id_col, text_col).join(stored(unwanted.select(KEY)), KEY, "left_anti").select("row.*")
+    @F.arrow_udf("boolean")
+    def passes(versions: pa.Array) -> pa.Array:
+        return pa.array(sieve.value.holds(versions.to_numpy()))
+
+    return passes("version")
+
+
+def without(docs: DataFrame, unwanted: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """The rows of ``docs`` whose keys are not ``unwanted``. Nearly all of them stay where they are."""
+    rows, keys = keyed(docs, id_col, text_col), stored(unwanted.select(KEY))
+    doubtful = may_be_among(keys)
+    cleared = rows.where(doubtful).join(keys.hint("shuffle_hash"), KEY, "left_anti")
+    return rows.where(~doubtful).unionByName(cleared).select("row.*")
 
 
 def with_results(rows: DataFrame, /, *names: str, **values: Column) -> DataFrame:

@@ -27,6 +27,7 @@ from mudcast.llm.frames import (
     keyed,
     map_partitions,
     map_texts,
+    may_be_among,
     scratch,
     stored,
     task_count,
@@ -140,8 +141,9 @@ def _full_sets(rows: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
         sets = ShingleSets(batch["text"], width)
         return {"node": batch["node"], "shingles": as_lists(sets.hashes.view(np.int64), sets.sizes)}
 
-    texts = rows.join(stored(nodes.select(*KEY, "node")), KEY).select("node", "text").dropDuplicates(["node"])
-    return map_texts(texts, shingle, "node long, shingles array<long>")
+    wanted = stored(nodes.select(*KEY, "node"))
+    texts = rows.where(may_be_among(wanted)).join(wanted.hint("shuffle_hash"), KEY).select("node", "text")
+    return map_texts(texts.dropDuplicates(["node"]), shingle, "node long, shingles array<long>")
 
 
 def _confirmed(candidates: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFrame:
