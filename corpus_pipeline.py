@@ -4,7 +4,7 @@ Each stage is a function of a session, the documents that the stage before it ke
 tables. All but the last return the columns that they were given, whatever these are called. Null and empty texts
 pass every stage, and an empty table gives an empty result. A text of any length is judged whole, and only packing
 cuts it. Where texts tie, the smaller id stays, and of rows with the same id and text one outlives the second stage.
-The stages that only drop rows look up the keys to drop, and move no text if those are few.
+The stages that only drop rows shuffle little more than those rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
