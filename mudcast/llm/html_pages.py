@@ -5,6 +5,7 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Set
 from dataclasses import dataclass
 from enum import IntEnum
+from functools import cached_property
 from html import unescape
 from operator import attrgetter
 from typing import NamedTuple
@@ -263,8 +264,8 @@ class Page:
             doubted = element.parent.doubtful or element.sign in WEIGHED and judge.gives_away(element)
             element.doubtful = doubted and element not in spared
         for heading in judge.headings[:1]:
-            in_article = any(box.tag == "article" or box in slots for box in _with_ancestors([heading]))
-            heading.doubtful &= not (heading.tag == "h1" and in_article)
+            if heading.doubtful and heading.tag == "h1":
+                heading.doubtful = not any(box.tag == "article" or box in slots for box in _with_ancestors([heading]))
 
     def within(self, chosen: Callable[[Element], bool]) -> set[Element]:
         """The chosen elements and all inside them."""
@@ -279,39 +280,55 @@ class _NameJudge:
     """Where a page's text lies, against which the names of its elements are weighed."""
 
     def __init__(self, page: Page, slots: Set[Element]):
+        self.page, self.slots = page, slots
         self.blocks = [block for block in page.blocks if not block.element.furniture]
-        self.plain, self.linked, roles = Counter(), Counter(), Counter(element.role for element in page.elements)
-        for block in self.blocks:
-            self.plain[block.element] += block.plain
-            self.linked[block.element] += block.linked
-        for element in reversed(page.elements[1:]):
-            self.plain[element.parent] += self.plain[element]
-            self.linked[element.parent] += self.linked[element]
+        self.plain = self._totals(attrgetter("plain"))
         self.major = {element for element in page.elements if 2 * self.plain[element] > self.plain[page.elements[0]]}
-        self.aside = page.within(lambda element: element.sign == Sign.NAMED and element not in self.major)
-        headings = (block.element for block in self.blocks if block.element.tag in HEADINGS)
-        self.headings = sorted(headings, key=attrgetter("tag"))
-        self.title = next((heading for heading in self.headings if heading not in self.aside), None)
-        self.titled, self.controlled = _with_ancestors([self.title]), _with_ancestors(page.controlled)
+
+    def _totals(self, amount: Callable[[Block], int]) -> dict[Element, int]:
+        totals = dict.fromkeys(self.page.elements, 0)
+        for block in self.blocks:
+            totals[block.element] += amount(block)
+        for element in reversed(self.page.elements[1:]):
+            totals[element.parent] += totals[element]
+        return totals
+
+    @cached_property
+    def aside(self) -> set[Element]:
+        """What lies in elements with a whole name and less than half of the text."""
+        return self.page.within(lambda element: element.sign == Sign.NAMED and element not in self.major)
+
+    @cached_property
+    def headings(self) -> list[Element]:
+        return sorted((block.element for block in self.blocks if block.element.tag in HEADINGS), key=attrgetter("tag"))
+
+    @cached_property
+    def titled(self) -> set[Element]:
+        """The highest heading that is not aside, and what holds it."""
+        return _with_ancestors([heading for heading in self.headings if heading not in self.aside][:1])
+
+    @cached_property
+    def suspicious(self) -> set[Element]:
+        """What consists of links, has controls, repeats with boxes of its own or lies outside the main text."""
+        page, titled, linked = self.page, self.titled, self._totals(attrgetter("linked"))
+        roles, title_at = Counter(box.role for box in page.elements), max((box.position for box in titled), default=0)
         repeated = {box for box in page.elements[1:] if roles[box.role] > roles[box.parent.role]}
-        self.listed = repeated & {element.parent for element in page.elements if element.labelled}
-        articles = {element for element in page.elements if element.tag == "article"} - repeated - self.aside
-        self.essential = self.titled | self.major | _with_ancestors(articles)
+        articles = {box for box in page.elements if box.tag == "article"} - repeated - self.aside
         # The main text is that of the articles and slots, or of the innermost box with the title and most of the text.
-        holders = [box for box in self.major if box.tag != "p" and (box in self.titled or not self.title)]
-        frames = articles | (slots or set(sorted(holders, key=attrgetter("position"))[-1:]))
-        self.main = page.within(frames.__contains__)
+        holders = [box for box in self.major if box.tag != "p" and (box in titled or not titled)]
+        frames = articles | (self.slots or set(sorted(holders, key=attrgetter("position"))[-1:]))
+        main = {box for box in page.within(frames.__contains__) if box.position > title_at}
+        odd = {box for box in page.elements if linked[box] >= self.plain[box] or box not in main}
+        odd |= _with_ancestors(page.controlled) | repeated & {box.parent for box in page.elements if box.labelled}
+        return odd - titled - self.major - _with_ancestors(articles)
 
     def gives_away(self, element: Element) -> bool:
         """Whether an element's name shows that it is not the article.
 
-        A whole name does, unless the element opens the text and holds most of it. A hint needs a second reason: the
-        element consists of links, has controls, repeats with boxes of its own, or lies outside the main text.
+        A whole name does, unless the element opens the text and holds most of it. A hint needs a second reason.
         """
         if element.sign == Sign.HINTED:
-            apart = element not in self.main or bool(self.title) and element.position < self.title.position
-            odd = self.linked[element] >= self.plain[element] or element in self.controlled or element in self.listed
-            return (odd or apart) and element not in self.essential
+            return element in self.suspicious
         if element not in self.major or element not in self.titled and element.tag != "form":
             return True
         earlier = (block for block in self.blocks if block.position < element.position)
