@@ -1,7 +1,8 @@
 """Exact nearest neighbours by cosine among sparse vectors, with a block-max inverted index (Ding and Suel, 2011).
 
-Weights are held in fixed point, so fine that a similarity is right to six decimals, and so coarse that sums of
-their products up to 2,048 are exact in double precision. So the order of a sum decides no tie.
+Indexed vectors have unit length, and a query's weights are at least one. Both are held in fixed point, so fine that a
+cosine is right to about six decimals, and so coarse that sums of their products up to 2,048 are exact in double
+precision. So the order of a sum decides no tie.
 """
 
 from collections.abc import Sequence

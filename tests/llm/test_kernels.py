@@ -84,7 +84,7 @@ def test_the_block_max_index_finds_the_exact_neighbours_without_opening_every_bl
     random = np.random.default_rng(2)
     dense = random.integers(1, 3, (700, 30)) * (random.random((700, 30)) < 0.07)
     dense = np.floor(dense / np.linalg.norm(dense, axis=1, keepdims=True).clip(min=1) * 2**20) / 2**20
-    examples, queries, opened, score = dense[:600], dense[600:], [], Block.similarities
+    examples, queries, opened, score = dense[:600], 8 * dense[600:], [], Block.similarities
     order = [row for row in np.lexsort((examples.max(axis=1), examples.argmax(axis=1))) if examples[row].any()]
     blocks = [Block.of(rows, sparse(examples[rows])) for rows in np.array_split(np.array(order), 66)]
     monkeypatch.setattr(Block, "similarities", lambda block, rows: opened.extend(rows.sizes) or score(block, rows))
