@@ -32,7 +32,7 @@ class Sieve(NamedTuple):
         def fill(words: pa.Table) -> pa.Table:
             strip = np.zeros(strip_bits // 64, "<i8")
             strip[words["word"].to_numpy() % len(strip)] = words["bits"].to_numpy()
-            return pa.table({"strip": words["strip"][:1], "bits": [strip.tobytes()]})
+            return pa.table({"strip": words["strip"][:1], "bits": [pa.compress(strip, "zstd", asbytes=True)]})
 
         places = hashes.toDF("hash").select(F.col("hash").bitwiseAND(size - 1).alias("place"))
         bit = F.expr("shiftleft(1L, int(place & 63))")
@@ -40,7 +40,7 @@ class Sieve(NamedTuple):
         strips = words.withColumn("strip", F.expr(f"word div {strip_bits // 64}")).groupBy("strip")
         bits = self.bits.copy().reshape(-1, strip_bits // 8)
         for strip, filled in strips.applyInArrow(fill, "strip long, bits binary").collect():
-            bits[strip] |= np.frombuffer(filled, np.uint8)
+            bits[strip] |= np.frombuffer(pa.decompress(filled, strip_bits // 8, "zstd"), np.uint8)
         return Sieve(bits.ravel())
 
     def holds(self, hashes: np.ndarray) -> np.ndarray:
