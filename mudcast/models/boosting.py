@@ -8,6 +8,7 @@ in the search as on its own.
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -26,10 +27,10 @@ UNITS = 2**30
 DECIMALS = 6
 
 # The splits of so many nodes are rated together, which keeps their arrays in the processor's cache.
-NODES_AT_ONCE = 96
+NODES_AT_ONCE = 128
 
 # Running sums are taken in strips of so many rows, all strips at once.
-STRIP_ROWS = 16
+STRIP_ROWS = 32
 
 
 class Setting(NamedTuple):
@@ -78,7 +79,7 @@ class SortedRows:
         borders = np.searchsorted(cuts.feature, np.arange(values.shape[1] + 1))
         spans = list(map(slice, borders, borders[1:]))
         places = [span.start + np.searchsorted(-cuts.threshold[span], -own) for span, own in zip(spans, distinct.T)]
-        self.cuts, self.place = cuts, np.array(places, np.int32)
+        self.cuts, self.place = cuts, np.array(places, np.min_scalar_type(len(cuts.feature)))
         orders, ends, first_strips = [], [], []
         for span, place in zip(spans, self.place):
             order = np.argsort(place)[: np.count_nonzero(place < span.stop)]
@@ -95,15 +96,16 @@ class SortedRows:
 
     def no_sums(self, amounts: np.ndarray) -> np.ndarray:
         """From integers by kind, node and row, their sums on the no side by kind, cut and node."""
-        running = amounts.transpose(0, 2, 1).take(self._order, axis=1, mode="clip")
-        for step in range(1, STRIP_ROWS):
-            for kind in running:
-                np.add(kind[step], kind[step - 1], out=kind[step])
-        before = np.cumsum(running[:, -1], axis=1, dtype=amounts.dtype) - running[:, -1]
-        before -= before.take(self._first_strip, axis=1)
-        sums = running.reshape(len(amounts), -1, amounts.shape[1]).take(self._end, axis=1, mode="clip")
-        sums += before.take(self._strip, axis=1, mode="clip")
-        return sums
+        kinds, nodes, _ = amounts.shape
+        running = amounts.reshape(kinds * nodes, -1).T.take(self._order, axis=0, mode="clip")
+        for earlier, step in pairwise(running):
+            step += earlier
+        before = running[-1].cumsum(axis=0, dtype=amounts.dtype)
+        before -= running[-1]
+        before -= before.take(self._first_strip, axis=0)
+        sums = running.reshape(-1, kinds * nodes).take(self._end, axis=0, mode="clip")
+        sums += before.take(self._strip, axis=0, mode="clip")
+        return sums.reshape(-1, kinds, nodes).transpose(1, 0, 2)
 
 
 class Step(NamedTuple):
@@ -115,15 +117,26 @@ class Step(NamedTuple):
     splits: list[tuple[np.ndarray, ...]]  # per level: the fit, node, cut and gain of each split
 
 
+def _blocks(count: int) -> list[slice]:
+    """Even runs of at most ``NODES_AT_ONCE`` out of so many nodes or fits."""
+    parts = -(-count // NODES_AT_ONCE)
+    return [slice(count * part // parts, count * (part + 1) // parts) for part in range(parts)]
+
+
 def _slopes(margin: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The loss's first and second derivatives in whole units, given the units that each class weighs in each row."""
     slopes = np.empty((2, *margin.shape), np.int32)
-    for low in range(0, len(margin), NODES_AT_ONCE):
-        some = slice(low, low + NODES_AT_ONCE)
-        chance = np.tanh(margin[some].astype("f4") * 0.5) * 0.5 + 0.5
-        push, pull = weights[0, some] * chance, weights[1, some] * (1 - chance)
-        slopes[0, some] = gradient = push - pull
-        slopes[1, some] = push - gradient * chance
+    for some in _blocks(len(margin)):
+        chance = margin[some].astype("f4")
+        chance *= 0.5
+        np.tanh(chance, out=chance)
+        chance *= 0.5
+        chance += 0.5
+        push, pull = weights[0, some] * chance, 1 - chance
+        pull *= weights[1, some]
+        slopes[0, some] = gradient = np.subtract(push, pull, out=pull)
+        gradient *= chance
+        slopes[1, some] = np.subtract(push, gradient, out=push)
     return slopes
 
 
@@ -146,7 +159,7 @@ def _worth(gradient: np.ndarray, cover: np.ndarray, l2: np.ndarray, l1: np.ndarr
 def _best_cuts(no_sums: np.ndarray, total: np.ndarray, penalties: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each node's best cut, ranked in single precision, and the sums on its no side; zero if none is allowed."""
     least_cover, l2, l1, _ = penalties.astype("f4", order="C")
-    no = no_sums.astype("f4")
+    no = no_sums.astype("f4", order="C")
     yes = total.astype("f4", order="C")[:, None] - no
     worth = _worth(*no, l2, l1)
     worth += _worth(*yes, l2, l1)
@@ -159,34 +172,34 @@ def _grow(slopes: np.ndarray, rows: SortedRows, depth: np.ndarray, penalties: np
     """Grow each fit's next tree level by level; return each row's leaf, the sums by node, and the splits."""
     sums, leaf_of, splits = np.zeros((2, len(depth), 2 ** (depth.max() + 1))), np.ones(slopes.shape[1:], "u1"), []
     sums[:, :, 1], fit, node = slopes.sum(axis=2, dtype="i4"), np.arange(len(depth)), np.ones(len(depth), "u1")
+    total = sums[:, :, 1]
     for level in range(depth.max() if len(rows.cuts.feature) else 0):
         # A node is open if it has depth left and weight enough for two leaves.
-        is_open = (sums[1, fit, node] >= 2 * penalties[0, fit]) & (depth[fit] > level)
+        is_open = (total[1] >= 2 * penalties[0][fit]) & (depth[fit] > level)
         if not is_open.any():
             break
-        fit, node = fit[is_open], node[is_open]
-        total, inside, found = sums[:, fit, node], leaf_of[fit] == node[:, None], []
-        for low in range(0, len(fit), NODES_AT_ONCE):
-            some = slice(low, low + NODES_AT_ONCE)
-            own = slopes.take(fit[some], axis=1)
+        fit, node, total = fit[is_open], node[is_open], total.compress(is_open, axis=1)
+        own_penalties, inside, found = penalties.take(fit, axis=1), leaf_of[fit] == node[:, None], []
+        for some in _blocks(len(fit)):
+            own = slopes.take(fit[some], axis=1, mode="clip")
             if level:
                 own *= inside[some].astype("i4")
-            found.append(_best_cuts(rows.no_sums(own), total[:, some], penalties[:, fit[some]]))
+            found.append(_best_cuts(rows.no_sums(own), total[:, some], own_penalties[:, some]))
         cut, no_side = map(np.hstack, zip(*found))
         parts = np.stack([total - no_side, no_side, total], axis=1)
-        yes_worth, no_worth, own_worth = _worth(*parts, *penalties[1:3, fit])
+        yes_worth, no_worth, own_worth = _worth(*parts, *own_penalties[1:3])
 
         # The rows of the nodes whose best cut gains anything move from node n to 2n, or on its no side to 2n + 1.
         gain = yes_worth + no_worth - own_worth
-        chosen = gain > penalties[3, fit]
-        fit, node, cut = fit[chosen], node[chosen], cut[chosen].astype("i4")
+        chosen = gain > own_penalties[3]
+        fit, node, cut = fit[chosen], node[chosen], cut[chosen].astype(rows.place.dtype)
         splits.append((fit, node, cut, gain[chosen]))
         on_no_side = rows.place[rows.cuts.feature[cut]] <= cut[:, None]
-        moves = np.zeros((2**level, *leaf_of.shape), "u1")
-        moves[node - 2**level, fit] = (on_no_side.view("u1") + node[:, None]) * inside[chosen].view("u1")
-        leaf_of += moves.sum(axis=0, dtype="u1")
-        fit, node = np.tile(fit, 2), np.concatenate([2 * node, 2 * node + 1])
-        sums[:, fit, node] = parts[:, :2, chosen].reshape(2, -1)
+        moves = (on_no_side.view("u1") + node[:, None]) * inside[chosen].view("u1")
+        for alike in (node == number for number in set(node.tolist())):
+            leaf_of[fit[alike]] += moves[alike]
+        fit, node = np.concatenate([fit, fit]), np.concatenate([2 * node, 2 * node + 1])
+        sums[:, fit, node] = total = parts[:, :2].compress(chosen, axis=2).reshape(2, -1)
     return leaf_of, sums, splits
 
 
@@ -212,7 +225,9 @@ def boost(rows: SortedRows, counts: np.ndarray, weight: float, settings: Sequenc
         slopes = _slopes(margin, weights[:, :live])
         leaf_of, (gradient, cover), splits = _grow(slopes, rows, depth[:live].astype(int), penalties[:, :live])
         value = rate[:live, None] * _pull(gradient, own_l1) / (cover + own_l2)
-        margin += value.take(leaf_of + np.arange(0, value.size, value.shape[1])[:, None], mode="clip")
+        first_node = np.arange(0, value.size, value.shape[1], np.min_scalar_type(value.size))[:, None]
+        for some in _blocks(live):
+            margin[some] += value.take(leaf_of[some] + first_node[some], mode="clip")
         gains = [(fit, node, cut, gain * unit[fit]) for fit, node, cut, gain in splits]
         yield Step(margin, value, cover * unit[:live, None], gains)
 

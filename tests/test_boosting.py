@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from mudcast.models import boosting
 from mudcast.models.boosting import Cuts, Setting, SortedRows, fit_nodes
 from mudcast.models.ensemble import Ensemble
 from mudcast.models.tuning import SEARCH_SPACE, draw_candidates, held_out_losses
@@ -102,6 +103,26 @@ def test_a_fit_depends_neither_on_the_fits_nor_on_the_rows_that_run_with_it(samp
     assert fit_together(values, target, counts, 0.73, settings) == alone
 
 
+@pytest.mark.parametrize(("nodes_at_once", "strip_rows"), [(1, 1), (7, 5), (1000, 1000)])
+def test_the_sizes_of_blocks_and_strips_change_no_tree(sample, monkeypatch, nodes_at_once, strip_rows):
+    settings = [Setting(6 - number // 10, 1 + number % 7, 1 + number % 3, 0.3) for number in range(40)]
+    counts = np.random.default_rng(5).integers(0, 3, (40, 400))
+    usual = fit_together(*sample, counts, 0.73, settings)
+    monkeypatch.setattr(boosting, "NODES_AT_ONCE", nodes_at_once)
+    monkeypatch.setattr(boosting, "STRIP_ROWS", strip_rows)
+    assert fit_together(*sample, counts, 0.73, settings) == usual
+
+
+@pytest.mark.parametrize("cuts", [255, 256, 257, 2**16 - 1, 2**16, 2**16 + 1])
+def test_the_last_cut_is_found_where_its_number_needs_another_byte(cuts):
+    values = np.zeros((cuts + 1, 5))
+    values[:, 0] = np.arange(cuts + 1)
+    nodes = fit(values, values[:, 0] == 0, Setting(2, 1, 0, 0.1, 0, 0))
+    assert [node["threshold"] for node in nodes if "feature" in node] == pytest.approx([1, 1], abs=1e-6)
+    first, second = (node["leaf"] for node in nodes if node["node"] == 1)
+    assert (first, second) == pytest.approx((0.2, 0.1 * (1 + np.exp(-0.2))), rel=1e-2)
+
+
 def test_a_planted_half_inch_rule_is_learned_to_the_hundredth():
     values = np.random.default_rng(2).normal(size=(600, 5))
     values[:, 0] = np.append(np.zeros(450), np.arange(1, 151) / 100)
