@@ -1,5 +1,6 @@
 """Typed input tables from a user's own CSV files."""
 
+from collections.abc import Mapping
 from functools import partial
 from typing import NamedTuple
 
@@ -8,12 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType
 
 from mudcast.functions.dates import parse_date
-from mudcast.functions.text import csv_field
 from mudcast.operators.columns import union_all
 from mudcast.operators.station_csv import HEADERS
 from mudcast.runtime import materialise, run_together
 from mudcast.schemas import FILLED, MEASURES, SCHEMAS
 from mudcast.sources.csv_files import READ_OPTIONS, read_header
+from mudcast.sources.csv_records import read_records
 from mudcast.sources.tables import Table
 
 # The columns that a file may lack.
@@ -21,7 +22,6 @@ OPTIONAL = {"status_updates": ("update_id", "note"), "station_days": MEASURES, "
 
 # How a number or a date may be written as missing.
 _MISSING = ("", "NaN")
-_DAMAGED = "_damaged record"
 
 
 class CsvInputs(NamedTuple):
@@ -43,27 +43,38 @@ def _typed(text: Column, field: StructField) -> Column:
     return F.when(F.abs(value) < float("inf"), value) if field.dataType == DoubleType() else value
 
 
+def _data_records(records: DataFrame, headers: Mapping[str, str]) -> DataFrame:
+    """The records below the header, with a text column for each of ``headers``. A file with others fails the job."""
+    layout = ", ".join(f"{name} string" for name in (*headers, "damaged"))
+    options = READ_OPTIONS | {"multiLine": False, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "damaged"}
+    parsed = records.select("*", F.inline(F.array(F.from_csv("record", layout, options))))
+    conforms = F.col("damaged").isNull()
+    for place, (name, header) in enumerate(headers.items()):
+        # Spark adds their place to unnamed and repeated headers.
+        found = F.lower(F.when(F.col(name) != "", F.col(name)).otherwise("_c"))
+        conforms &= F.lower(F.lit(header)).isin(found, F.concat(found, F.lit(str(place))))
+    refusal = F.raise_error(F.concat(F.lit(f"The header does not conform to {[*headers.values()]} in "), "file"))
+    return parsed.where(F.when(~F.col("is_header"), True).when(conforms, False).otherwise(refusal))
+
+
 def import_csv(spark: SparkSession, path: str, data_dir: str, table: str, **headers: str) -> DataFrame:
     """Create an input table from headed CSV files of one layout, and return the records that could not be read.
 
     A column comes from the header given for it, or else from the one of its own name in any case. An ``update_id``
     that the files lack follows the order of their lines, and the other ``OPTIONAL`` columns are then null. Text is
-    kept as it is. A record is unreadable if it has too few or too many fields, a value that is not of its column's
-    type, or none where one is needed. Fails if the table exists.
+    kept as it is. A record is unreadable if it has an unclosed quote, too few or too many fields, a value that is not
+    of its column's type, or none where one is needed; it comes with its file and line. A large file is read by many
+    tasks, even if its fields hold line breaks. Fails if the table exists.
     """
     fields, present = StructType.fromDDL(SCHEMAS[table]), read_header(spark, path)
     places = {header.lower(): place for place, header in enumerate(present)}
     places |= {name: present.index(header) for name, header in headers.items() if header in present}
     if absent := [name for name in fields.names if name not in places and name not in OPTIONAL.get(table, ())]:
         raise ValueError(f"The CSV files at {path} have no header for {absent}.")
-    layout = StructType([StructField(header, StringType()) for header in (*present, _DAMAGED)])
-    # Spark refuses a file with other headers than the first, but can compare only those that have names.
-    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _DAMAGED, "enforceSchema": "_c0" in present}
-    records = spark.read.options(header=True, **READ_OPTIONS | options).schema(layout).csv(path)
     texts = [f"text_{place}" for place in range(len(present))]
-    records = records.select("*", "_metadata.file_path").toDF(*texts, "damaged", "file")
+    records = _data_records(read_records(spark, path), dict(zip(texts, present)))
 
-    values, reason = [], F.when(F.col("damaged").isNotNull(), "field_count")
+    values, reason = [], F.when(F.col("unclosed"), "unclosed_quote").when(F.col("damaged").isNotNull(), "field_count")
     for field in fields:
         if field.name in places:
             text = F.col(texts[places[field.name]])
@@ -71,10 +82,9 @@ def import_csv(spark: SparkSession, path: str, data_dir: str, table: str, **head
             is_wanted = ~text.isin(*_MISSING) | (field.name in FILLED[table])
             reason = reason.when(value.isNull() & is_wanted, f"bad_{field.name}")
         else:
-            value = F.monotonically_increasing_id() if field.name == "update_id" else F.lit(None).cast(field.dataType)
+            value = F.col("position") if field.name == "update_id" else F.lit(None).cast(field.dataType)
         values.append(value.alias(field.name))
-    record = F.coalesce("damaged", F.array_join(F.transform(F.array(*texts), csv_field), ",", ""))
-    rejection = F.when(reason.isNotNull(), F.struct("file", record.alias("record"), reason.alias("reason")))
+    rejection = F.when(reason.isNotNull(), F.struct("file", "line_no", "record", reason.alias("reason")))
     judged = materialise(records.select(*values, rejection.alias("rejection")))
     judged.where(F.col("rejection").isNull()).drop("rejection").write.parquet(f"{data_dir}/{table}.parquet")
     return judged.where(F.col("rejection").isNotNull()).select(F.lit(table).alias("table"), "rejection.*")

@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from urllib.parse import unquote
 
 from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
@@ -74,6 +75,18 @@ def read(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def head(spark: SparkSession, uri: str, size: int) -> bytes:
+    """The first ``size`` bytes of a file, unpacked if its name says that it is compressed."""
+    system, location = _locate(spark, unquote(uri))
+    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(spark._jsc.hadoopConfiguration())
+    codec, stream = codecs.getCodec(location), system.open(location)
+    try:
+        stream = codec.createInputStream(stream) if codec else stream
+        return bytes(stream.readNBytes(size))
+    finally:
+        stream.close()
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a file that this run wrote its final name."""
     system, location = _locate(spark, path)
