@@ -79,3 +79,13 @@ def test_a_file_with_only_a_header_gives_an_empty_table(spark, tmp_path):
     (tmp_path / "trails.csv").write_text(",Trail,Latitude,Longitude,remark,remark")
     assert import_csv(spark, f"{tmp_path}/trails.csv", str(tmp_path), "trail_locations").isEmpty()
     assert read_input(spark, str(tmp_path), "trail_locations").isEmpty()
+
+
+def test_files_without_line_breaks_in_fields_are_not_searched_for_them_again(spark, tmp_path, capsys):
+    for name in "ab":
+        (tmp_path / f"{name}.csv").write_text(f'trail,note\n"{name}, North",dry\n')
+    records = read_records(spark, str(tmp_path))
+    records.explain()
+    assert capsys.readouterr().out.count("FileScan") == 1
+    found = records.where("not is_header").select(F.right("file", F.lit(5)), "line_no", "position", "record")
+    assert sorted(found.collect()) == [("a.csv", 2, 2, '"a, North",dry'), ("b.csv", 2, 4, '"b, North",dry')]
