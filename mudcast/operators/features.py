@@ -14,7 +14,7 @@ from mudcast.functions.weather import RainWeighting
 from mudcast.operators.replies import FORECAST, most_trusted
 from mudcast.operators.stations import daily_weather, of_station, of_station_name, with_home_station
 from mudcast.operators.timeseries import Span, repeat_until_next, trailing_window
-from mudcast.runtime import materialise, spread
+from mudcast.runtime import materialise, spread, tasks_for
 
 # The lengths of the trailing windows, in days.
 LOOKBACKS = (2, 3, 5)
@@ -86,17 +86,24 @@ def _with_target(days: DataFrame) -> DataFrame:
 
 
 def label_with_one_station(
-    daily: DataFrame, readings: DataFrame, labelling: Labelling, span: Span | None = None
+    daily: DataFrame, readings: DataFrame, labelling: Labelling, span: Span | None = None, *, fan_out: int = 0
 ) -> DataFrame:
     """A row with features and ``target`` for each trail and weather day, from the trail's first status on.
 
     ``daily`` holds the statuses as posted, one per trail and day at most. Weather days lie in the feed's
     ``span``, which by default is that of ``daily``; the feed is then still read only once.
+
+    A caller that turns each row into ``fan_out`` rows and groups those by trail gets the trails dealt out to enough
+    tasks for that. Spark would size the tasks by the few bytes of the statuses.
     """
     # With each trail's days side by side, the shuffle by trail compresses far better.
     daily = daily if span else materialise(daily.sortWithinPartitions("trail", "day"))
     weather, with_weather = _one_station_weather(readings, span or Span.of(daily), labelling)
-    panel = repeat_until_next(daily.where(F.col("day") < labelling.cutoff), "trail", *with_weather.ends)
+    posted = daily.where(F.col("day") < labelling.cutoff)
+    if fan_out:
+        trails = posted.select(F.approx_count_distinct("trail")).first()[0]
+        posted = spread(posted, "trail", at_least=min(tasks_for(trails * with_weather.days * fan_out), trails))
+    panel = repeat_until_next(posted, "trail", *with_weather.ends)
     return _with_target(panel.join(weather, "day"))
 
 

@@ -18,11 +18,11 @@ from mudcast.sources.store import Store
 from mudcast.sources.tables import DatedTable
 
 
-def labelled_days(spark: SparkSession, data_dir: str, labelling: Labelling = LABELLING) -> DataFrame:
+def labelled_days(spark: SparkSession, data_dir: str, labelling: Labelling = LABELLING, fan_out: int = 0) -> DataFrame:
     """The training rows with all that went into them: ``status``, ``rain_rule`` and every weather column."""
     valid = read_valid_updates(spark, data_dir)
     readings = read_input(spark, data_dir, "station_days")
-    return features.label_with_one_station(status.daily_status(valid), readings, labelling)
+    return features.label_with_one_station(status.daily_status(valid), readings, labelling, fan_out=fan_out)
 
 
 def unlabelled_days(spark: SparkSession, data_dir: str, labelling: Labelling = LABELLING) -> DataFrame:

@@ -62,12 +62,13 @@ def lookback_screening(
     Each window is rated by the AUC of its value alone; ``best`` marks the highest, ties going to the shortest.
     """
     lengths = range(1, longest + 1)
-    days = labelled_days(spark, data_dir, labelling._replace(lookbacks=sorted({*lengths, *labelling.lookbacks})))
+    labelling = labelling._replace(lookbacks=sorted({*lengths, *labelling.lookbacks}))
     windows = [
         F.struct(F.lit(measure), F.lit(length), sign * F.round(f"{measure}_{length}d", RAIN_DECIMALS))
         for measure, sign in TOWARDS_OPEN.items()
         for length in lengths
     ]
+    days = labelled_days(spark, data_dir, labelling, fan_out=len(windows))
     values = F.inline(F.array(*windows)).alias("measure", "days", "value")
     train = with_split(days).where(in_train()).select("trail", "target", values)
     rated = trail_auc(train, ["trail", "measure", "days"], F.col("value")).dropna(subset="auc")
