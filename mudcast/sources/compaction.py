@@ -90,9 +90,10 @@ class CompactableTable(Table):
         holder = archive._next_folder()
         if sizes:
             rows = self._read([f"{self.path}/{folder}" for folder in moved]).withColumnRenamed("load", "delivery")
-            # Files hold ranges of run dates, so that filters on them still skip most of the table.
+            # Files hold ranges of run dates, so that filters on them still skip most of the table. Their rows are
+            # streamed and not sorted, since in memory they take some twenty times the bytes of the file.
             ranges = rows.repartitionByRange(math.ceil(sum(sizes) / file_bytes), "run_date", *rows.columns)
-            archive._write(ranges.sortWithinPartitions("run_date", *rows.columns), f"{archive.path}/{holder}")
+            archive._write(ranges, f"{archive.path}/{holder}")
         count = sum(len(own) for own in (*loose.values(), *held.values()))
         counts = Compaction(len(old), count, count - len(sizes) + len(self._files(archive, [holder], "part-*")[holder]))
         merged |= {folder: _Merged(label, holder) for folder, label in moved.items()}

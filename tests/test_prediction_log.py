@@ -3,6 +3,7 @@
 import csv
 import shutil
 from datetime import datetime
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -14,7 +15,7 @@ from mudcast.plans.predictions_sql import LOG_BY_TRAIL
 from mudcast.schemas import SCHEMAS
 from mudcast.sources.inputs import read_input
 from mudcast.sources.store import Store
-from mudcast.sources.tables import load_folder
+from mudcast.sources.tables import Table, load_folder
 from tests.comparison import assert_same_rows, run_sql
 from tests.helpers import column, day, input_table, stopped_before_marking, unreadable
 
@@ -105,3 +106,21 @@ def test_the_csv_history_gets_each_load_once_across_stops_and_compactions(spark,
     for _ in range(2):
         history.follow(log)
     assert column(history.read(), "trail") == [' a, "b" ', "1", "1"]
+
+
+def test_merged_files_hold_ranges_of_dates_without_being_sorted_in_memory(log, monkeypatch, capsys):
+    log_runs(log, 12)
+    loose_bytes, write = sum(file.stat().st_size for file in Path(log.path).rglob("*.parquet")), Table._write
+
+    def explaining(table, rows, folder):
+        rows.explain()
+        write(table, rows, folder)
+
+    monkeypatch.setattr(Table, "_write", explaining)
+    assert log.compact(day(13), file_bytes=loose_bytes // 3 + 1) == (12, 12, 3)
+    plan = capsys.readouterr().out
+    assert "rangepartitioning" in plan and "Sort " not in plan
+    merged = Path(log.path, "compacted").rglob("*.parquet")
+    dates = sorted(sorted(pq.ParquetFile(file).read()["run_date"].to_pylist()) for file in merged)
+    assert all(earlier[-1] < later[0] for earlier, later in pairwise(dates))
+    assert trails(log.read()) == list(range(1, 13))
