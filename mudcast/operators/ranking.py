@@ -6,10 +6,17 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mudcast.runtime import materialise
+from mudcast.defaults import SEED
+from mudcast.runtime import materialise, spread, tasks_for
 
 Order = Sequence[Column | str]
 
+# Takes rows, the columns that group them and those that order them, and gives one row of the same form per group.
+Merge = Callable[[DataFrame, Sequence[str], Sequence[str]], DataFrame]
+
+# This share of the rows is counted to plan the tasks. No result depends on it.
+PLANNING_SHARE = 0.002
+
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Order, count: int, place: str = "place") -> DataFrame:
     """The first ``count`` rows of each key, numbered from 1 in the column ``place``.
@@ -25,13 +32,28 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFra
     return top_per_key(rows, keys, order, 1, "_place").drop("_place")
 
 
-def ordered_slices(rows: DataFrame, order: Order) -> DataFrame:
+def ordered_slices(rows: DataFrame, order: Order, slices: int | None = None) -> DataFrame:
     """Cut the sorted rows into slices of similar size, numbered in order in the column ``slice``.
 
     A group of any size can then be summarised slice by slice and the summaries stitched together.
     The cuts come from a sample, so use the result once or materialise it.
     """
-    return rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id())
+    ranges = rows.repartitionByRange(slices, *order) if slices else rows.repartitionByRange(*order)
+    return ranges.withColumn("slice", F.spark_partition_id())
+
+
+def merge_in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str], merge: Merge) -> DataFrame:
+    """``merge`` all rows of each key into one, in tasks whose size does not grow with the table.
+
+    If some key has too many rows for one task, the rows merge into slices first, and then the slices into keys.
+    """
+    sampled = rows.select(*keys).sample(PLANNING_SHARE, SEED).groupBy(*keys).count()
+    total, largest = ((size or 0) / PLANNING_SHARE for size in sampled.agg(F.sum("count"), F.max("count")).first())
+    tasks = tasks_for(total)
+    if tasks_for(largest) > 1:
+        sliced, group = ordered_slices(rows, [*keys, *order], tasks), [*keys, "slice"]
+        rows, order = merge(spread(sliced, *group, at_least=tasks), group, order), ["slice"]
+    return merge(spread(rows, *keys, at_least=tasks), keys, order)
 
 
 def summarise_sequences(
@@ -55,8 +77,8 @@ def summarise_sequences(
         )
 
     alone = {"count": 1, "first": F.col(value), "last": F.col(value), "largest_step": None, "changes": 0}
-    singles = ordered_slices(rows, [*keys, *order]).withColumns({name: F.lit(start) for name, start in alone.items()})
-    return merge(merge(singles, [*keys, "slice"], order), keys, ["slice"])
+    singles = rows.withColumns({name: F.lit(start) for name, start in alone.items()})
+    return merge_in_order(singles, keys, order, merge)
 
 
 def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
