@@ -217,3 +217,10 @@ def test_a_model_of_forty_features_is_explained():
     names, nodes = [f"x{number}" for number in range(40)], fit(values, values.sum(axis=1) > 0, Setting(20, 4, 2))
     model, rows = Ensemble(names, 0.0, pa.array(nodes, NODE)), pa.table(dict(zip(names, values.T)))
     np.testing.assert_allclose(model.expected_margin() + sum(model.attributions(rows)), model.margins(rows), atol=1e-12)
+
+
+@pytest.mark.parametrize("cuts_at_once", [1, 7, 10_000])
+def test_the_number_of_cuts_that_are_rated_together_changes_no_tree(sample, monkeypatch, cuts_at_once):
+    usual = fit(*sample, Setting(6, 4, 2, 0.3))
+    monkeypatch.setattr(boosting, "CUTS_AT_ONCE", cuts_at_once)
+    assert fit(*sample, Setting(6, 4, 2, 0.3)) == usual

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mudcast.defaults import FEATURES, RUN_DATE
-from mudcast.models import pooled, tuning
+from mudcast.models import fitting, pooled, tuning
 from mudcast.models.boosting import Setting
 from mudcast.models.fitting import TrainingSet, fit_models
 from mudcast.models.scoring import score
@@ -248,3 +248,33 @@ def test_a_model_without_test_rows_is_reported(spark, planted):
     store.training.replace(with_split(planted).where("trail <> 'Clay' OR split <> 'test'").drop("split"))
     DailyRun(store, "no inputs", candidates=1).train()
     assert column(store.csv("reports/models_without_test_rows").read(), "trail") == ["Clay"]
+
+
+@pytest.mark.parametrize(("stations", "blocks"), [(1, [40]), (40, 8 * [5])])
+def test_trails_share_large_blocks_only_if_they_share_weather_and_get_the_same_trees(
+    spark, monkeypatch, tmp_path, stations, blocks
+):
+    weather = np.random.default_rng(6).random((stations, 120, 4)).round(3).tolist()
+    records = [
+        (day(number), str(trail), int(values[0] < values[3] + trail / 200), *values)
+        for trail in range(40)
+        for number, values in enumerate(weather[trail % stations])
+    ]
+    trails = TrainingSet.of(spark.createDataFrame(records, Store(spark).training.schema))
+    trails, setting, fit_nodes = trails._replace(trails=trails.trails.coalesce(1)), Setting(5, 3, 3), fitting.fit_nodes
+
+    def with_every_cut(rows, counts, weight, settings):
+        return rows.cuts
+
+    def recording(rows, counts, weight, settings):
+        with open(tmp_path / "blocks", "a") as sizes:
+            print(len(settings), file=sizes)
+        return fit_nodes(rows, counts, weight, settings)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(fitting, "fit_nodes", recording)
+        together = sorted(fit_models(trails, setting).collect())
+    assert list(map(int, (tmp_path / "blocks").read_text().split())) == blocks
+    monkeypatch.setattr(fitting, "TRAILS_PER_BLOCK", 1)
+    monkeypatch.setattr(fitting, "usable_cuts", with_every_cut)
+    assert sorted(fit_models(trails, setting).collect()) == together
