@@ -278,3 +278,13 @@ def test_trails_share_large_blocks_only_if_they_share_weather_and_get_the_same_t
     monkeypatch.setattr(fitting, "TRAILS_PER_BLOCK", 1)
     monkeypatch.setattr(fitting, "usable_cuts", with_every_cut)
     assert sorted(fit_models(trails, setting).collect()) == together
+
+
+def test_feature_sets_are_ranked_without_their_trees(planted, capsys):
+    feature_sets = {"rain": ["prcp"], "warmth": ["tmax_5d"]}
+    compared = training.compare_feature_sets(TrainingSet.of(planted), planted, feature_sets, Setting(trees=3))
+    compared.explain("formatted")
+    windows = [step for step in capsys.readouterr().out.split("\n\n") if ") Window\n" in step]
+    assert windows and not any("nodes" in step for step in windows)
+    best = compared.where("best").select("trail", "feature_set", F.col("features")[0])
+    assert sorted(best.collect()) == [("Alpine", "warmth", "tmax_5d"), ("Clay", "rain", "prcp")]
