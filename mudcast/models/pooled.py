@@ -1,23 +1,96 @@
-"""One model for all trails together. Its rows fit no single task, so MLlib boosts it across the cluster."""
+"""One model for all trails together. Its rows fit no single task, so it is boosted across the cluster."""
 
-from collections.abc import Sequence
+import pickle
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mudcast.defaults import FEATURES, SEED
+from mudcast.models.binned_boosting import Borders, Tree, bins_of, boost_blocks
 from mudcast.models.boosting import Setting
 from mudcast.models.fitting import DEFAULT_SETTING
 from mudcast.operators.sampling import balancing_weight, class_counts
 from mudcast.runtime import materialise, spread
 
-# MLlib splits a feature at the borders of so many bins of equal weight.
+# A feature is split at the borders of so many bins of equal weight.
 BINS = 256
 
+# The borders are placed by as many rows as the square of the bins, and at least by so many. The trees use every row.
+LEAST_BORDER_ROWS = 10_000
+
+
+def _drawn(rows: DataFrame, share: float) -> DataFrame:
+    """The rows by which MLlib's trees place their borders. ``DataFrame.sample`` would draw others."""
+    spark = rows.sparkSession
+    seed = spark._jvm.org.apache.spark.util.random.XORShiftRandom(SEED).nextInt()
+    drawn = rows._jdf.javaRDD().sample(False, share, seed)
+    return DataFrame(spark._jsparkSession.createDataFrame(drawn, rows._jdf.schema()), spark)
+
+
+def _even_borders(weights: dict[float, float], total: float, bins: int) -> list[float]:
+    """Borders of evenly filled bins, from the ``weights`` of all values but 0, which has the rest of the ``total``."""
+    rest = total - sum(weights.values())
+    ordered = sorted((weights | {0.0: rest} if rest > total * 1e-12 else weights).items())
+    borders, below, wanted = [], 0.0, total / bins
+    for (value, weight), (following, its_weight) in pairwise(ordered):
+        below += weight
+        if len(ordered) <= bins or abs(below - wanted) < abs(below + its_weight - wanted):
+            borders.append((value + following) / 2)
+            wanted += total / bins
+    return borders
+
+
+def _borders(cells: DataFrame, features: Sequence[str], bins: int) -> Borders:
+    rows = cells.select(*features, F.explode(F.array("negatives", "positives")).alias("weight")).where("weight > 0")
+    count, total = rows.agg(F.count("*"), F.sum("weight")).first()
+    bins = min(bins, count)
+    share = min(max(bins**2, LEAST_BORDER_ROWS) / count, 1.0)
+    values = _drawn(rows, share).select("weight", F.posexplode(F.array(*features)).alias("feature", "value"))
+    weights = [{} for _ in features]
+    for feature, value, weight in values.where("value <> 0").groupBy("feature", "value").sum("weight").collect():
+        weights[feature][float(value)] = weight
+    return [_even_borders(own, share * total, bins) for own in weights]
+
+
+def _blocks(cells: DataFrame, features: Sequence[str], borders: Borders) -> RDD:
+    """All ``cells``, binned and packed, in a partition per core."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            negatives, positives, *values = np.array([own.to_numpy(zero_copy_only=False) for own in batch], float)
+            if not np.isfinite(values).all():
+                raise ValueError("The features of the pooled model must be finite.")
+            binned = np.array(list(map(bins_of, borders, values)))
+            block = binned, positives + negatives, positives - negatives, np.zeros(len(batch))
+            yield pa.record_batch({"block": [pickle.dumps(block)]})
+
+    packed = cells.select("negatives", "positives", *features).mapInArrow(pack, "block binary")
+    return packed.coalesce(cells.sparkSession.sparkContext.defaultParallelism).rdd.map(lambda row: pickle.loads(row[0]))
+
+
+def _as_model(trees: Sequence[Tree], features: Sequence[str], borders: Borders) -> PipelineModel:
+    """A model that states the trees in SQL and, like MLlib's classifiers, adds each class's ``probability``."""
+
+    def stated(tree: Tree) -> str:
+        parts = [f"{value}D" for value in tree.values.tolist()]
+        for leaf, feature, last_bin in reversed(tree.splits):
+            above = parts.pop()
+            parts[leaf] = f"if(`{features[feature]}` <= {borders[feature][last_bin]}D, {parts[leaf]}, {above})"
+        return parts[0]
+
+    margin = f"aggregate(array({', '.join(map(stated, trees))}), 0D, (total, step) -> total + step)"
+    closed = f"SELECT *, 1 / (1 + exp(2 * {margin})) AS _closed FROM __THIS__"
+    chances = SQLTransformer(statement=f"SELECT *, 1 - _closed AS _open FROM ({closed})")
+    return PipelineModel([chances, VectorAssembler(inputCols=["_closed", "_open"], outputCol="probability")])
+
 
 def fit_pooled(
     train: DataFrame, setting: Setting = DEFAULT_SETTING, features: Sequence[str] = FEATURES, bins: int = BINS
@@ -25,26 +98,20 @@ def fit_pooled(
     """A model fitted on all ``train`` rows with balanced classes; None if there are none.
 
     Of ``setting``, the trees, depth and learning rate apply. Rows with equal features, such as those of trails
-    that share a station, enter as one weighted row per class.
+    that share a station, enter as one row with a weight for each class.
     """
+    if bins < 2 or setting.trees < 1 or setting.depth < 0 or not 0 < setting.learning_rate <= 1:
+        raise ValueError("Boosting needs two bins, a tree, a depth from 0 and a learning rate above 0 and up to 1.")
     cells = train.groupBy(*features).agg(*class_counts())
     cells = materialise(spread(cells, *features).sortWithinPartitions(*features))
     totals = cells.agg(*(F.sum(name).alias(name) for name in ("positives", "negatives")))
     weight, positives = totals.select(balancing_weight(), "positives").first()
     if positives is None:
         return None
-    classes = F.posexplode(F.array("negatives", weight * F.col("positives"))).alias("label", "weight")
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    booster = GBTClassifier(
-        maxIter=setting.trees,
-        maxDepth=setting.depth,
-        stepSize=setting.learning_rate,
-        maxBins=bins,
-        weightCol="weight",
-        seed=SEED,
-    )
-    rows = assembler.transform(cells.select(*features, classes).where("weight > 0"))
-    return PipelineModel([assembler, booster.fit(rows)])
+    cells = cells.withColumn("positives", weight * F.col("positives"))
+    borders = _borders(cells, features, bins)
+    trees = boost_blocks(_blocks(cells, features, borders), borders, setting)
+    return _as_model(trees, features, borders)
 
 
 def score_pooled(rows: DataFrame, pooled: PipelineModel | None) -> DataFrame:
