@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from mudcast.models import boosting
+from mudcast.models import boosting, tuning
 from mudcast.models.boosting import Cuts, Setting, SortedRows, fit_nodes
 from mudcast.models.ensemble import Ensemble
 from mudcast.models.tuning import SEARCH_SPACE, draw_candidates, held_out_losses
@@ -166,6 +166,35 @@ def test_the_short_cuts_of_the_search_give_the_losses_of_separate_fits(sample, l
     assert held_out_losses(values, target, fold, 0.73, candidates) == pytest.approx(expected, abs=1e-11)
 
 
+@pytest.mark.parametrize(("least_weight", "boosted_rows"), [(39.9, 6), (41, 2)], ids=["three cuts", "no cut"])
+def test_the_search_boosts_rows_that_no_usable_cut_separates_as_one(monkeypatch, least_weight, boosted_rows):
+    """Only the cuts around rows 199 and 200 halve a fit's cover of 80. On each side, one row per target remains."""
+    number, sizes = np.arange(400), []
+
+    def measured(rows, *others):
+        sizes.append(len(rows))
+        return boosting.boost(rows, *others)
+
+    monkeypatch.setattr(tuning, "boost", measured)
+    held_out_losses(number[:, None].astype(float), number % 2, number % 5, 1.0, [Setting(3, 2, least_weight)])
+    assert sizes == [boosted_rows]
+
+
+@pytest.mark.parametrize("least_weight", [2, 15, 30, 49])
+def test_condensed_rows_get_the_same_margins_to_the_last_bit(sample, least_weight):
+    """The coarse values repeat across folds and targets, so a merged row counts differently from fit to fit."""
+    values, target, settings = sample[0].round(), sample[1], 5 * [Setting(20, 4, least_weight, 0.1)]
+    rows = SortedRows(Cuts.of(values), values)
+    held_out = np.zeros((2, 5, len(rows)), int)
+    np.add.at(held_out, (target, np.arange(400) % 5, rows.merged), 1)
+    counts = held_out.sum(axis=1, keepdims=True) - held_out
+    few, each, copies = boosting.condense(boosting.usable_cuts(rows, counts, 0.73, settings), values, counts)
+    *_, whole = boosting.boost(rows, counts, 0.73, settings)
+    *_, condensed = boosting.boost(few, each, 0.73, settings, copies)
+    assert len(few) < len(rows)
+    np.testing.assert_array_equal(condensed.margin[:, few.merged], whole.margin)
+
+
 def test_candidates_are_distinct_repeatable_and_cover_the_space():
     candidates = draw_candidates()
     assert len(set(candidates)) == 700
