@@ -6,6 +6,7 @@ import pytest
 from mudcast.models import tuning
 from mudcast.models.boosting import Setting
 from mudcast.models.fitting import TrainingSet
+from mudcast.runtime import setting
 from mudcast.sources.ledger import Ledger
 from mudcast.sources.store import Store
 from tests.helpers import bag, column, day
@@ -45,6 +46,16 @@ def test_a_stopped_search_does_only_its_unfinished_units(rows, out_dir, monkeypa
     assert resume(rows.where("prcp > 0.05")) != unbroken and begun[3:] == ["AABB", "CCDD"]
 
 
+def test_many_shuffle_partitions_do_not_splinter_the_chunks_of_a_search(spark, rows, tmp_path, monkeypatch):
+    monkeypatch.setattr(tuning, "CANDIDATES_PER_BATCH", 1)
+    cores = spark.sparkContext.defaultParallelism
+    search = tuning.Search(TrainingSet.of(rows), [Setting(trees=2, l2=1 + number) for number in range(cores)])
+    with setting(spark, "spark.sql.shuffle.partitions", str(4 * cores)):
+        losses = search.resume(str(tmp_path))
+    assert losses.count() == 4 * cores
+    assert 0 < len(list(tmp_path.rglob("*.parquet"))) <= cores
+
+
 def test_chunks_that_run_side_by_side_are_each_committed_once(spark, out_dir):
     ledger, units = Ledger(spark, out_dir, "id bigint"), spark.range(40)
 
