@@ -253,3 +253,36 @@ def test_the_number_of_cuts_that_are_rated_together_changes_no_tree(sample, monk
     usual = fit(*sample, Setting(6, 4, 2, 0.3))
     monkeypatch.setattr(boosting, "CUTS_AT_ONCE", cuts_at_once)
     assert fit(*sample, Setting(6, 4, 2, 0.3)) == usual
+
+
+def test_nodes_that_a_tree_never_reaches_cost_nothing(sample, monkeypatch):
+    """A cover of 100 fills two leaves of 40, so each tree has three nodes of the 255 that its depth allows."""
+    pull, sizes = boosting._pull, []
+
+    def measured(gradient, l1):
+        sizes.append(gradient.size)
+        return pull(gradient, l1)
+
+    monkeypatch.setattr(boosting, "_pull", measured)
+    assert len(fit(*sample, Setting(4, 7, 40))) == 4 * 3
+    assert max(sizes) == 3
+
+
+@pytest.mark.parametrize("strip_rows", [1, 16, 100])
+def test_sums_on_the_no_side_are_exact_however_many_rows_tie(monkeypatch, strip_rows):
+    monkeypatch.setattr(boosting, "STRIP_ROWS", strip_rows)
+    random, tied = np.random.default_rng(6), np.repeat(np.arange(40), np.arange(40, 0, -1))
+    values = np.column_stack([tied, np.ones(len(tied)), random.permutation(len(tied))])
+    amounts, cuts = random.integers(-(2**19), 2**21, (2, 3, len(tied)), "i4"), Cuts.of(values)
+    rows = SortedRows(cuts, values)
+    expected = amounts[:, :, rows.merged] @ (values[:, cuts.feature] >= cuts.threshold).astype(int)
+    np.testing.assert_array_equal(rows.no_sums(amounts), expected.transpose(0, 2, 1))
+
+
+@pytest.mark.parametrize("cells_at_once", [1, 1000])
+def test_the_number_of_margins_that_advance_together_changes_no_tree(sample, monkeypatch, cells_at_once):
+    settings = [Setting(7 - number, 3, 2, 0.3) for number in range(7)]
+    counts = np.random.default_rng(7).integers(0, 3, (7, 400))
+    usual = fit_together(*sample, counts, 0.73, settings)
+    monkeypatch.setattr(boosting, "CELLS_AT_ONCE", cells_at_once)
+    assert fit_together(*sample, counts, 0.73, settings) == usual
