@@ -286,3 +286,17 @@ def test_the_number_of_margins_that_advance_together_changes_no_tree(sample, mon
     usual = fit_together(*sample, counts, 0.73, settings)
     monkeypatch.setattr(boosting, "CELLS_AT_ONCE", cells_at_once)
     assert fit_together(*sample, counts, 0.73, settings) == usual
+
+
+def test_held_out_rows_are_scored_only_where_a_candidate_ends(sample, monkeypatch):
+    log1p, scored, fold = np.log1p, [], np.arange(400) % 5
+    candidates = [Setting(trees, 2, 5, l2=l2) for trees, l2 in [(2, 1), (4, 2), (6, 3), (2, 3)]]
+    alone = [held_out_losses(*sample, fold, 0.73, [candidate])[0] for candidate in candidates]
+
+    def measured(odds):
+        scored.append(len(odds))
+        return log1p(odds)
+
+    monkeypatch.setattr(np, "log1p", measured)
+    assert held_out_losses(*sample, fold, 0.73, candidates) == alone
+    assert scored == [2, 1, 1]
