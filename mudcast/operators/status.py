lookback_screening: shuffle shorter posts, ordered by trail

Symptom: lookback_screening wrote and read 125 MB of shuffle for 0.06 GB of input.
Evidence: 102 MB came from picking each day's last post: 2,666,129 rows carried the status text and the whole posted text, ordered by day, so neighbouring rows never shared a trail name.
Fix: daily_status sends the status as a number and posted without the date that a day's posts share; last_posts orders rows by trail, which compresses better and saves a later sort.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1379 -> 1036 s, shuffle 1.38 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 26 -> 20 s, peak JVM execution memory of a task 638 -> 537 MB; at 6 GB of input CPU 7335 -> 5649 s, shuffle 9.75 -> 7.95 GB, spill 0.00 -> 0.00 GB, read 2.60 -> 2.60 GB, longest task 32 -> 26 s, peak JVM execution memory of a task 738 -> 604 MB; with hot keys, at 1 GB of input CPU 1154 -> 1136 s, shuffle 1.23 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 638 -> 537 MB.

@@ -64,12 +64,21 @@ def valid_updates(updates: DataFrame) -> DataFrame:
 
 def last_posts(valid: DataFrame) -> DataFrame:
     """The last post of each trail on each day on which it posted."""
-    return first_per_key(valid, DAY_AND_TRAIL, [F.desc(name) for name in POSTING_ORDER])
+    # The keys' order is the rows' order. With each trail's days side by side, a shuffle compresses far better.
+    return first_per_key(valid, ["trail", "day"], [F.desc(name) for name in POSTING_ORDER])
 
 
 def daily_status(valid: DataFrame) -> DataFrame:
-    """The ``status`` of the ``last_posts``."""
-    return last_posts(valid).select("trail", "day", "status")
+    """The ``status`` of the ``last_posts``.
+
+    Posts are sorted and shuffled in short: the status as a number, and ``posted`` without the leading date,
+    which all posts of a day share.
+    """
+    names = F.lit(list(STATUSES))
+    after_date = F.substr("posted", F.lit(len("yyyy-MM-dd") + 1))
+    number = F.array_position(names, F.col("status")).cast("int")
+    short = valid.select("trail", after_date.alias("posted"), number.alias("status"), "day", "update_id")
+    return last_posts(short).select("trail", "day", F.element_at(names, F.col("status")).alias("status"))
 
 
 def daily_status_with_next_closure(valid: DataFrame) -> DataFrame:

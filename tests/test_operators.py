@@ -2,7 +2,7 @@
 
 from collections import Counter
 from datetime import datetime
-from itertools import groupby
+from itertools import groupby, product
 
 import numpy as np
 import pytest
@@ -10,6 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from mudcast.functions.labels import RIDEABLE
 from mudcast.operators import metrics, predictions, ranking, status, timeseries
 from mudcast.operators.columns import select_existing
 from mudcast.operators.features import with_trailing_weather
@@ -42,6 +43,22 @@ def test_the_panel_takes_each_days_last_post_and_never_another_trails(spark):
     assert column(panel, "status", "trail", "day") == [*3 * ["closed"], "open", None, None, "caution", "caution"]
 
 
+def test_the_daily_status_follows_the_whole_posted_text_however_odd(spark):
+    # Made-up posts with deliberately odd text. Each pair of endings meets on a trail of its own.
+    endings = ["", " ", "0", " 23:59", "T08:00", "T08:00Z", "T08:00-04:00", "T8", "é", "\n", "🚲"]
+    posts, expected = [], Counter()
+    for number, (closing, opening) in enumerate(product(endings, repeat=2)):
+        trail, other = str(number or ""), RIDEABLE[number % 3]
+        posts += [(2 * number, f"{day(1)}{closing}", trail, "closed", None)]
+        posts += [(2 * number + 1, f"{day(1)}{opening}", trail, other, None)]
+        expected[trail, day(1), "closed" if closing > opening else other] = 1
+    unusable = [(None, "A", "open"), ("2023-02-30", "A", "open"), (f"{day(1)}", None, "open"), (f"{day(1)}", "A", None)]
+    posts += [(-1, *post, None) for post in unusable]
+    updates = spark.createDataFrame(2 * posts, SCHEMAS["status_updates"])
+    assert bag(status.daily_status(status.valid_updates(updates))) == expected
+    assert status.daily_status(status.valid_updates(updates.limit(0))).isEmpty()
+
+
 def test_trailing_windows_by_days_and_by_rows(spark):
     readings = [("A", day(1), 1.0, 60.0), ("A", day(2), 2.0, None), ("A", day(5), 4.0, None), ("B", day(5), None, 8.0)]
     days = spark.createDataFrame(readings, "station string, day date, prcp double, tmax double")

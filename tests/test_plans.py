@@ -7,8 +7,10 @@ import pytest
 
 from mudcast import runtime
 from mudcast.defaults import RUN_DATE
-from mudcast.operators.status import daily_status
+from mudcast.operators.status import daily_status, valid_updates
 from mudcast.plans import features, predictions, status, stored_models
+from mudcast.schemas import SCHEMAS
+from tests.helpers import bag, day
 
 
 @pytest.fixture
@@ -34,6 +36,19 @@ def test_daily_statuses_push_filters_down_and_reduce_hot_trails_before_the_shuff
     assert "row_number(), 1, Partial" in text and steps(text, "Window") == 1
 
 
+def test_daily_statuses_are_chosen_among_shortened_posts(spark, monkeypatch):
+    ranked = []
+    monkeypatch.setattr("mudcast.operators.status.last_posts", lambda posts: ranked.append(posts) or posts)
+    updates = spark.createDataFrame([(7, "2023-01-01T08:00", "A", "closed", "Mud")], SCHEMAS["status_updates"])
+    assert bag(daily_status(valid_updates(updates))) == {("A", day(1), "closed"): 1}
+    assert ranked[0].first().asDict() == {"trail": "A", "day": day(1), "posted": "T08:00", "update_id": 7, "status": 4}
+
+
+def test_daily_statuses_need_no_further_sort_to_lie_by_trail(spark, awkward_dir, plan):
+    daily = daily_status(status.read_valid_updates(spark, awkward_dir))
+    assert steps(plan(daily.sortWithinPartitions("trail", "day")), "Sort") == steps(plan(daily), "Sort")
+
+
 def test_training_rows_read_the_updates_only_for_the_daily_statuses(spark, sample_dir, plan):
     text = plan(features.labelled_days(spark, sample_dir))
     assert "status_updates" not in text and "status_updates" not in plan(status.status_panel(spark, sample_dir))
