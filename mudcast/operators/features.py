@@ -141,11 +141,15 @@ def scoring_features(days: DataFrame) -> DataFrame:
 
 
 def reweighted_scoring_features(days: DataFrame, weightings: Mapping[str, RainWeighting]) -> DataFrame:
-    """The ``scoring_features`` once for each named ``weighting`` of forecast rain. Observed rain never changes."""
+    """The ``scoring_features`` once for each named ``weighting`` of forecast rain. Observed rain never changes.
+
+    ``days`` is counted first, as Spark would size the tasks by the bytes of the rows before they are repeated.
+    """
+    tasks = tasks_for(days.count() * len(weightings))
     inches, pop, is_forecast = F.col("prcp_raw"), F.col("pop"), F.col("kind") == FORECAST
     rain = {name: F.when(is_forecast, weigh(inches, pop)).otherwise(inches) for name, weigh in weightings.items()}
     variants = (F.struct(F.lit(name).alias("weighting"), value.alias("prcp")) for name, value in rain.items())
     # The rows are chosen and brought together once, and only then repeated.
-    kept = most_trusted(days, ["day", "run_date", "trail"]).repartition("trail")
+    kept = spread(most_trusted(days, ["day", "run_date", "trail"]), "trail", at_least=tasks)
     repeated = kept.select("run_date", "trail", "day", "awnd", "tmax", F.inline(F.array(*variants)))
     return with_trailing_weather(repeated, ["trail", "run_date", "weighting"]).where(F.col("day") >= F.col("run_date"))

@@ -79,9 +79,9 @@ def with_outcomes(entries: DataFrame, valid: DataFrame) -> DataFrame:
 
 def with_posted_target(rows: DataFrame, valid: DataFrame) -> DataFrame:
     """The rows on whose trail and day the ``valid`` updates put a status in force, with that as ``target``."""
-    paired = asof_join(rows, daily_status(valid), ["trail"])
-    past = paired.where(F.col("status").isNotNull() & (F.col("day") <= day_span(valid)["last_day"]))
-    return past.withColumn("target", status_label(F.col("status"))).drop("status")
+    past = rows.where(F.col("day") <= day_span(valid)["last_day"])
+    paired = asof_join(past, daily_status(valid), ["trail"]).where(F.col("status").isNotNull())
+    return paired.withColumn("target", status_label(F.col("status"))).drop("status")
 
 
 def log_summary(log: DataFrame) -> DataFrame:

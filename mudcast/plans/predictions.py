@@ -20,6 +20,8 @@ from mudcast.operators.features import reweighted_scoring_features
 from mudcast.operators.metrics import mean_log_loss, pooled_auc
 from mudcast.operators.ranking import top_per_key
 from mudcast.operators.replies import FORECAST_DAYS, weather_days
+from mudcast.operators.status import posts_in_force
+from mudcast.operators.timeseries import Span
 from mudcast.plans.status import read_valid_updates
 from mudcast.plans.weather import read_replies
 from mudcast.runtime import materialise, run_together
@@ -113,9 +115,11 @@ def rain_weighting_replay(
     lowest loss is marked ``best``; ties go to the first name.
     """
     models, manifest = Store(spark, out_dir).current_models(data_dir)
-    days = reweighted_scoring_features(weather_days(read_replies(spark, data_dir, zone=zone)), weightings)
+    weather = materialise(weather_days(read_replies(spark, data_dir, zone=zone)))
+    days = reweighted_scoring_features(weather, weightings)
     rows = manifest.inputs(days.withColumn("lead_days", F.datediff("day", "run_date")), "weighting", "lead_days")
-    pairs = score(predictions.with_posted_target(rows, read_valid_updates(spark, data_dir)), models, manifest.features)
+    posts = posts_in_force(read_valid_updates(spark, data_dir), Span.of(weather, "run_date").first)
+    pairs = score(predictions.with_posted_target(rows, posts), models, manifest.features)
     ranking = Window.partitionBy("lead_days").orderBy(for_ranking(F.col("log_loss")), "weighting")
     graded = pairs.groupBy("weighting", "lead_days").agg(*_track_record())
     return graded.withColumn("best", F.row_number().over(ranking) == 1)

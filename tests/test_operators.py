@@ -59,6 +59,28 @@ def test_the_daily_status_follows_the_whole_posted_text_however_odd(spark):
     assert status.daily_status(status.valid_updates(updates.limit(0))).isEmpty()
 
 
+@pytest.mark.parametrize("groups", [1, 2**16], ids=["one group of trails", "a group per trail"])
+def test_only_a_trails_last_earlier_post_stays_in_force(spark, monkeypatch, groups):
+    monkeypatch.setattr(status, "TRAIL_GROUPS", groups)
+    posts = [
+        (1, "0001-01-01", "", "closed", None),
+        (2, "2023-01-01", "A", "closed", None),
+        (3, "2023-01-03T17:00", "A", "closed", None),
+        (4, "2023-01-03T17:00", "A", "open", None),
+        (4, "2023-01-03T17:00", "A", "open", None),
+        (5, "2023-01-03T08:00", "A", "closed", None),
+        (6, "2023-01-04", "A", None, None),
+        (7, "2023-01-05", "A", "closed", None),
+        (8, "2023-01-06T08:00", "B", "open", None),
+        (9, "2023-01-04", None, "open", None),
+        (10, None, "A", "open", None),
+    ]
+    valid = status.valid_updates(spark.createDataFrame(posts, SCHEMAS["status_updates"]))
+    assert column(status.posts_in_force(valid, day(5)), "update_id") == [1, 4, 7, 8]
+    assert column(status.posts_in_force(valid, day(9)), "update_id") == [1, 7, 8]
+    assert status.posts_in_force(valid, None).isEmpty()
+
+
 def test_trailing_windows_by_days_and_by_rows(spark):
     readings = [("A", day(1), 1.0, 60.0), ("A", day(2), 2.0, None), ("A", day(5), 4.0, None), ("B", day(5), None, 8.0)]
     days = spark.createDataFrame(readings, "station string, day date, prcp double, tmax double")
