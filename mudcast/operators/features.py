training_table_home_station: shuffle status runs and home weather only

Symptom: training_table_home_station wrote and read 327 MB of shuffle for 0.06 GB of input.
Evidence: every station's weather was shuffled three times (37 and 43 MB for the last two), even where no trail uses it, and statuses were expanded to 4,910,422 daily rows (49 MB) before they met the weather.
Fix: one shuffle by station picks the home stations, drops repeats and runs the windows, and a run of one status travels once a month and gets its days in the join; jobs whose sketches or samples depend on row order keep the daily join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 872 -> 834 s, shuffle 4.14 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.67 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 638 -> 537 MB; at 6 GB of input CPU 4108 -> 3297 s, shuffle 23.90 -> 12.50 GB, spill 1.38 -> 0.00 GB, read 5.56 -> 4.27 GB, longest task 24 -> 30 s, peak JVM execution memory of a task 973 -> 604 MB; with hot keys, at 1 GB of input CPU 907 -> 816 s, shuffle 3.91 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.66 GB, longest task 17 -> 21 s, peak JVM execution memory of a task 638 -> 537 MB.

@@ -13,7 +13,7 @@ from mudcast.functions.labels import RAIN_LIMITS, RainLimits, corrected_label, r
 from mudcast.functions.weather import RainWeighting
 from mudcast.operators.replies import FORECAST, most_trusted
 from mudcast.operators.stations import daily_weather, of_station, of_station_name, with_home_station
-from mudcast.operators.timeseries import Span, repeat_until_next, trailing_window
+from mudcast.operators.timeseries import Span, changes_of, repeat_until_next, trailing_window
 from mudcast.runtime import materialise, spread, tasks_for
 
 # The lengths of the trailing windows, in days.
@@ -120,15 +120,55 @@ def weather_of_training_days(valid: DataFrame, readings: DataFrame, labelling: L
     return days.select("trail", F.explode("days").alias("day")).join(weather, "day")
 
 
+def _home_station_weather(readings: DataFrame, locations: DataFrame, labelling: Labelling) -> tuple[DataFrame, Span]:
+    """The weather of the stations that can be a trail's home, and a span beyond which no status need be carried.
+
+    One shuffle by station serves to choose the stations, to drop repeated readings and to run the windows.
+    """
+    sizes = readings.groupBy("station").agg(
+        F.min("obs_date").alias("first"), F.max("obs_date").alias("last"), F.count("*").alias("size")
+    )
+    first, last, total, largest = sizes.agg(F.min("first"), F.max("last"), F.sum("size"), F.max("size")).first()
+    if tasks_for(largest or 0) > 1:
+        # Only repeats can make a station too large for one task, so they go before its readings meet.
+        readings = readings.dropDuplicates(["station", "obs_date"])
+    default = locations.sparkSession.range(1).select(F.lit(labelling.station))
+    homes = locations.select("station").union(default).distinct()
+    own = spread(readings, "station", at_least=tasks_for(total or 0)).join(homes.hint("shuffle_hash"), "station")
+    return _with_features(daily_weather(own), "station", labelling), Span(first, last)
+
+
+def _join_by_runs(daily: DataFrame, readings: DataFrame, locations: DataFrame, labelling: Labelling) -> DataFrame:
+    """Each trail's status and weather on the days on which its home station has ``readings``.
+
+    An unbroken run of one status, which began on ``since``, is shuffled once per month; the join gives it its days.
+    The join is on station and month together, which spreads a station shared by most trails over its months.
+    """
+    weather, with_weather = _home_station_weather(readings, locations, labelling)
+    first, last = with_weather.ends
+    day, month, next_change = F.col("day"), F.trunc("day", "month"), F.col("next_change")
+    posted = daily.where(day < labelling.cutoff)
+    # Spark would size the tasks by the few bytes of the statuses.
+    changes = changes_of(spread(posted, "trail", at_least=tasks_for(posted.count())), "trail", "status")
+    panel = repeat_until_next(with_home_station(changes, locations, labelling.station), "trail", first, last)
+    runs = panel.where(day == F.greatest("since", month, first)).withColumn("month", month).drop("day")
+    in_run = (day >= F.col("since")) & (next_change.isNull() | (day < next_change))
+    days = runs.join(weather.withColumn("month", month), ["station", "month"]).where(in_run)
+    return days.drop("month", "next_change")
+
+
 def label_with_home_stations(
-    daily: DataFrame, readings: DataFrame, locations: DataFrame, labelling: Labelling
+    daily: DataFrame, readings: DataFrame, locations: DataFrame, labelling: Labelling, *, any_order: bool = False
 ) -> DataFrame:
     """As ``label_with_one_station``, with each trail's own station if ``locations`` lists one.
 
     The join is on station and day together, which spreads a station shared by most trails over its days.
+    ``any_order`` allows a far cheaper join that lays the rows out differently, which moves sketches and seeded samples.
     """
     daily = materialise(daily)
     readings = _in_training(readings, Span.of(daily), labelling)
+    if any_order:
+        return _with_target(_join_by_runs(daily, readings, locations, labelling))
     placed = with_home_station(daily.where(F.col("day") < labelling.cutoff), locations, labelling.station)
     panel = repeat_until_next(placed, "trail", *Span.of(readings, "obs_date").ends)
     return _with_target(panel.join(_with_features(daily_weather(readings), "station", labelling), ["station", "day"]))

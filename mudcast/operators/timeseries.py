@@ -62,6 +62,17 @@ def trailing_window(keys: Sequence[str], length: int, *, by_rows: bool = False)
     return series.rowsBetween(1 - length, 0) if by_rows else series.rangeBetween(1 - length, 0)
 
 
+def changes_of(rows: DataFrame, key: str, column: str) -> DataFrame:
+    """Drop the rows that only repeat their key's previous value of ``column``, and add the day of the ``next_change``.
+
+    ``rows`` has one row per key and day.
+    """
+    history = Window.partitionBy(key).orderBy("day")
+    marked = rows.withColumn("_repeats", F.lag(column).over(history) == F.col(column))
+    changes = marked.where(~F.col("_repeats").eqNullSafe(True)).drop("_repeats")
+    return changes.withColumn("next_change", F.lead("day").over(history))
+
+
 def repeat_until_next(
     changes: DataFrame, key: str, first_day: Column, last_day: Column, *, backfill: bool = False
 ) -> DataFrame:

@@ -31,11 +31,15 @@ def unlabelled_days(spark: SparkSession, data_dir: str, labelling: Labelling = L
     return features.weather_of_training_days(read_valid_updates(spark, data_dir), readings, labelling)
 
 
-def labelled_days_at_home(spark: SparkSession, data_dir: str, labelling: Labelling = LABELLING) -> DataFrame:
+def labelled_days_at_home(
+    spark: SparkSession, data_dir: str, labelling: Labelling = LABELLING, *, any_order: bool = False
+) -> DataFrame:
     """As ``labelled_days``, with the weather of each trail's own ``station``."""
     valid = read_valid_updates(spark, data_dir)
     readings, locations = (read_input(spark, data_dir, table) for table in ("station_days", "trail_locations"))
-    return features.label_with_home_stations(status.daily_status(valid), readings, locations, labelling)
+    return features.label_with_home_stations(
+        status.daily_status(valid), readings, locations, labelling, any_order=any_order
+    )
 
 
 def coming_days(
@@ -93,7 +97,8 @@ def training_table_home_station(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, labelling: Labelling = LABELLING
 ) -> DataFrame:
     """Store and return the training table for widely spread trails, each with the weather of its own station."""
-    rows = labelled_days_at_home(spark, data_dir, labelling).select("trail", "day", "station", "target", *FEATURES)
+    days = labelled_days_at_home(spark, data_dir, labelling, any_order=True)
+    rows = days.select("trail", "day", "station", "target", *FEATURES)
     return Store(spark, out_dir).table("training_table_home_station").replace(rows).read()
 
 

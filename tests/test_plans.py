@@ -62,6 +62,14 @@ def test_nothing_is_broadcast_when_every_trail_has_its_own_station(spark, sample
     assert "Cartesian" not in text and "NestedLoop" not in text
 
 
+def test_home_station_weather_is_shuffled_once_for_its_features_and_once_to_meet_the_trails(spark, awkward_dir, plan):
+    text = plan(features.labelled_days_at_home(spark, awkward_dir, any_order=True))
+    assert "Broadcast" not in text and "Cartesian" not in text
+    shuffles = [step for step in text.split("\n\n") if re.match(r"\(\d+\) Exchange", step)]
+    assert sum("tmax" in step for step in shuffles) == 2
+    assert sum("month" in step for step in shuffles) == 2
+
+
 def test_a_run_parses_only_its_own_replies_and_each_of_them_once(spark, sample_dir, plan):
     text = plan(features.coming_days(spark, sample_dir, [RUN_DATE]))
     assert text.count("EqualTo(run_date,2023-04-30)") == text.count("from_json(") == 2

@@ -5,7 +5,7 @@ from datetime import date, datetime, time
 
 import pytest
 
-from mudcast.plans import datasets, labels, predictions, stations, status, stored_models
+from mudcast.plans import datasets, features, labels, predictions, stations, status, stored_models
 from mudcast.sources.store import Store
 from tests.helpers import day, deliver, leaf_node, split_node
 
@@ -31,6 +31,25 @@ def test_closure_spells(spark, tmp_path):
     ]
 
 
+def test_training_table_home_station(spark, tmp_path):
+    # A is closed from before the first reading into March, says so twice, and changes on the month's second day.
+    updates = posts((1, "closed"), (31, "closed"), (61, "open"), (62, "caution"), (63, None), (64, "closed"))
+    others = ["unlisted", "no station", "silent station", None]
+    updates += [(at, str(day(59)), trail, "open", None) for at, trail in enumerate(others, 10)]
+    homes = [("A", "S"), ("A", "S"), ("A", "T"), ("A", None), ("no station", None), ("silent station", "U")]
+    reported = {"S": (30, 31, 32, 32, 60, 61, 63, 64, 65), "T": (31,), "WX0000000": (58, 60)}
+    readings = [(code, "N", day(on), 1.0, 0.25, 0.0, None, None, None) for code in reported for on in reported[code]]
+    locations = [(trail, 0.0, 0.0, code) for trail, code in homes]
+    data_dir = deliver(tmp_path, status_updates=updates, station_days=readings, trail_locations=locations)
+    table = features.training_table_home_station(spark, data_dir).select("trail", "day", "station", "target", "prcp_3d")
+    own = [(30, 0, 0.25), (31, 0, 0.5), (32, 0, 0.75), (60, 0, 0.25), (61, 1, 0.5), (63, 1, 0.5), (64, 0, 0.5)]
+    assert rows_of(table, "trail", "day") == [
+        *(("A", day(on), "S", target, rain) for on, target, rain in own),
+        ("no station", day(60), "WX0000000", 1, 0.5),
+        ("unlisted", day(60), "WX0000000", 1, 0.5),
+    ]
+
+
 def test_lookback_screening(spark, tmp_path):
     # Days 1, 4 and 8 are the train rows. Day 4 is closed: dry itself, but the wettest over two days and over three.
     updates = posts((1, "open"), (4, "closed"), (5, "open"), (8, "open"))
